@@ -12,6 +12,9 @@ from pyspark.sql import functions as F
 
 from millbook.functions import ColumnOrName, as_column
 
+# The type of a quantity times a price or rate, and of sums of these.
+PRODUCT = "decimal(38,8)"
+
 # Plain or scientific notation with a decimal point. Spark's own cast would also take "NaN", "1d" and hexadecimals.
 _NUMBER = r"\A *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
 

@@ -29,6 +29,11 @@ def decode(code: ColumnOrName, meanings: Mapping[object, object], default: objec
     return cases.otherwise(default)
 
 
+def label(*parts: str | Column) -> Column:
+    """Constant words and columns joined by underscores, as in a column name; null if any part is."""
+    return F.concat(*[piece for part in parts for piece in (F.lit("_"), F.lit(part))][1:])
+
+
 def progress(done: ColumnOrName, total: ColumnOrName) -> Column:
     """Two counts as text like 2/3; a missing count is 0."""
     return F.concat_ws("/", F.coalesce(done, F.lit(0)), F.coalesce(total, F.lit(0)))

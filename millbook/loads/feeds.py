@@ -69,9 +69,9 @@ def _build_item_targets(run: Run, run_no: int) -> DataFrame:
             F.lit(run_no).alias("run_no"),
             "figure_id",
             month_start("month_date"),
-            *("cost_center", "party_id"),
+            "cost_center", "party_id",
             F.trim("user_name").alias("user_name"),
-            *("item_code", "quantity"),
+            "item_code", "quantity",
         )
     )
 
@@ -97,7 +97,8 @@ def targets_monthly_load(
 
 
 def _build_item_changes(run: Run) -> DataFrame:
-    return run.sources.items().where(run.high_water_slice("modified_at")).select("item_code", "item_name", "modified_at")
+    changed = run.sources.items().where(run.high_water_slice("modified_at"))
+    return changed.select("item_code", "item_name", "modified_at")
 
 
 ITEM_CHANGES = Report("item_changes", _build_item_changes, key=("item_code",))

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -50,13 +52,19 @@ def load_night(
     *,
     rules: Rules = Rules(),
     full_refresh: bool = False,
+    concurrency: int = 4,
 ) -> dict[str, PartitionedTable]:
     """Load ``reports`` for one run date, each as a first or an incremental load according to its own table.
 
-    The night keeps no progress of its own. Every load is safe to repeat, so after a stop it is simply started again.
+    Reports don't depend on each other, so up to ``concurrency`` share the cluster at a time, and one that fails is
+    reported only after the others have loaded. The night keeps no progress of its own: every load is safe to repeat, so
+    after a stop it is simply started again.
     """
     run = Run.of(spark, source, run_date, rules)
-    return {report.name: report.load(run, target_dir, full_refresh) for report in reports}
+    load = inheritable_thread_target(spark)(lambda report: report.load(run, target_dir, full_refresh))
+    with ThreadPoolExecutor(concurrency) as pool:
+        loads = {report.name: pool.submit(load, report) for report in dict.fromkeys(reports)}
+    return {name: table.result() for name, table in loads.items()}
 
 
 def nightly_run(
@@ -74,7 +82,8 @@ def nightly_run(
     """
     sources, target_dir = Sources.of(spark, source), target_dir or scratch_folder(spark, "nightly")
     first, middle, last = days_ending(run_date, 3)
-    nights = [(first, CONTROL_REPORTS), (middle, CONTROL_REPORTS[:1]), (middle, CONTROL_REPORTS), (last, CONTROL_REPORTS)]
+    whole, stopped = CONTROL_REPORTS, CONTROL_REPORTS[:1]
+    nights = [(first, whole), (middle, stopped), (middle, whole), (last, whole)]
     tables = {}
     for day, reports in nights:
         tables |= load_night(spark, sources.as_loaded_by(day), target_dir, day, reports, rules=rules)

@@ -75,8 +75,8 @@ def forecast_demand(history: DataFrame, horizon: int) -> DataFrame:
         .withColumn("month", F.explode(F.sequence(F.lit(0), F.lit(horizon - 1))))
         .withColumn("month_of_year", _month_of_year())
     )
-    predicted = or_zero(F.exp(F.col("level") + or_zero("season")))
-    return attach(coming_months, seasons, _SEASON_KEY).select("item_code", "month", "baseline", predicted.alias("predicted"))
+    predicted = or_zero(F.exp(F.col("level") + or_zero("season"))).alias("predicted")
+    return attach(coming_months, seasons, _SEASON_KEY).select("item_code", "month", "baseline", predicted)
 
 
 def demand_forecast_model(

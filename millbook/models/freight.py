@@ -84,5 +84,5 @@ def freight_cost_model(
     is_history = F.col("delivered_on") < (cutoff or default_cutoff(run.date))
     whole_vehicle = run.sources.deliveries().where(F.col("charge_type") == "NET")
     lines = once_per_id(whole_vehicle, "delivery_line_id", "delivered_on", "allocated_cost", *_PREDICTORS)
-    model = FreightModel.fit(lines.where(is_history))
-    return lines.where(~is_history).select("delivery_line_id", "allocated_cost", model.predicted_cost().alias("predicted_cost"))
+    predicted = FreightModel.fit(lines.where(is_history)).predicted_cost()
+    return lines.where(~is_history).select("delivery_line_id", "allocated_cost", predicted.alias("predicted_cost"))

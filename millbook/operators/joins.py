@@ -13,7 +13,7 @@ from millbook.functions.text import or_empty
 
 Keys = str | Sequence[str]
 
-KEY_HASH = "_key_hash"
+_KEY_HASH = "_key_hash"
 
 
 def key_list(keys: Keys) -> list[str]:
@@ -30,16 +30,16 @@ def attach(rows: DataFrame, per_key: DataFrame, on: Keys, how: str = "left", whe
     """
     keys = key_list(on)
     key_hash = F.xxhash64(*keys)
-    theirs = {key: f"_their_{key}" for key in [*keys, KEY_HASH]}
+    theirs = {key: f"_their_{key}" for key in [*keys, _KEY_HASH]}
     conditions = [F.col(key) == F.col(other) for key, other in theirs.items()]
     return (
-        rows.withColumn(KEY_HASH, key_hash)
+        rows.withColumn(_KEY_HASH, key_hash)
         .join(
-            per_key.withColumn(KEY_HASH, key_hash).withColumnsRenamed(theirs),
+            per_key.withColumn(_KEY_HASH, key_hash).withColumnsRenamed(theirs),
             conditions if where is None else [*conditions, where],
             how,
         )
-        .drop(KEY_HASH, *theirs.values())
+        .drop(_KEY_HASH, *theirs.values())
     )
 
 
@@ -54,17 +54,17 @@ def assemble(spine: DataFrame, parts: Sequence[DataFrame], on: Keys) -> DataFram
     return spine.fillna(0, [name for part in parts for name in part.columns if name not in keys])
 
 
-def without_keys(rows: DataFrame, other: DataFrame, on: Keys) -> DataFrame:
-    """The rows whose key doesn't occur in ``other``. Unlike in a plain anti join, null matches null."""
-    keys = key_list(on)
-    taken = other.select(F.struct(*keys).alias("_key")).distinct()
-    return attach(rows.withColumn("_key", F.struct(*keys)), taken, "_key", "left_anti").drop("_key")
+def replace_by_key(rows: DataFrame, batch: DataFrame, on: Keys) -> DataFrame:
+    """All of ``batch``, and those ``rows`` whose key it lacks. Unlike in a plain anti join, null matches null."""
+    key = F.struct(*key_list(on))
+    replaced = batch.select(key.alias("_key")).distinct()
+    return attach(rows.withColumn("_key", key), replaced, "_key", "left_anti").drop("_key").unionByName(batch)
 
 
 def flag_member(rows: DataFrame, members: DataFrame, on: Keys, flag: str) -> DataFrame:
     """Add the boolean ``flag``: whether the row's key is in ``members``, which has one row per key."""
     keys = key_list(on)
-    return rows.join(members.select(*keys, F.lit(True).alias(flag)), keys, "left").fillna(False, [flag])
+    return attach(rows, members.select(*keys, F.lit(True).alias(flag)), keys).fillna(False, [flag])
 
 
 def latest_per_key(rows: DataFrame, on: Keys, order: Sequence[ColumnOrName], *values: ColumnOrName) -> DataFrame:

@@ -13,16 +13,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from millbook.functions import ColumnOrName, as_column
+from millbook.functions import ColumnOrName
 from millbook.operators.joins import Keys, attach, key_list, latest_per_key
 
-_CELLS_PER_DOUBLING = 2
 
-
-def _cell(value: ColumnOrName) -> Column:
-    """The number's cell on a logarithmic grid. It keeps order, and the widest band spans only a few hundred cells."""
-    number = as_column(value).cast("double")
-    return (F.signum(number) * F.floor(F.log2(F.abs(number) + 1) * _CELLS_PER_DOUBLING)).cast("int")
+def _cell(value: str, cell_ratio: float) -> Column:
+    """The number's cell on a logarithmic grid. It keeps order, and even the widest band spans few cells."""
+    number = F.col(value).cast("double")
+    return (F.signum(number) * F.floor(F.log(cell_ratio, F.abs(number) + 1))).cast("int")
 
 
 def band_lookup(
@@ -34,22 +32,25 @@ def band_lookup(
     order: Sequence[ColumnOrName],
     on: Keys = (),
     greatest_wins: bool = True,
+    cell_ratio: float = 4.0,
 ) -> DataFrame:
     """Add column ``result`` of the best band whose two inclusive ``edges`` hold ``value``; null if none does.
 
     Bands may overlap: the greatest in ``order`` wins, or the smallest. ``on`` names keys that must be equal too. Rows
     and bands meet in the cells of a grid, and all bands that span a cell from end to end collapse into the best one.
+    Each cell is ``cell_ratio`` times as wide as the one before; go closer to 1 where a key has very many bands.
     """
     keys = [*key_list(on), "_cell"]
     low, high = map(F.col, edges)
     best, best_in_array = (F.max, F.array_max) if greatest_wins else (F.min, F.array_min)
     per_cell = (
         bands.where(low <= high)
-        .withColumn("_cell", F.explode(F.sequence(_cell(low), _cell(high))))
+        .withColumns({"_first": _cell(edges[0], cell_ratio), "_last": _cell(edges[1], cell_ratio)})
+        .withColumn("_cell", F.explode(F.sequence("_first", "_last")))
         .groupBy(
             *keys,
-            F.when(_cell(low) == F.col("_cell"), low).alias("low"),
-            F.when(_cell(high) == F.col("_cell"), high).alias("high"),
+            F.when(F.col("_cell") == F.col("_first"), low).alias("low"),
+            F.when(F.col("_cell") == F.col("_last"), high).alias("high"),
         )
         .agg(best(F.struct(F.struct(*order).alias("rank"), F.col(result).alias("result"))).alias("winner"))
         .groupBy(*keys)
@@ -59,7 +60,7 @@ def band_lookup(
     def holds(band: Column) -> Column:
         return F.col(value).between(F.coalesce(band["low"], value), F.coalesce(band["high"], value))
 
-    matched = attach(rows.withColumn("_cell", _cell(value)), per_cell, keys)
+    matched = attach(rows.withColumn("_cell", _cell(value, cell_ratio)), per_cell, keys)
     winner = best_in_array(F.filter("_bands", holds))["winner"]
     return matched.withColumn(result, winner["result"]).drop("_cell", "_bands")
 

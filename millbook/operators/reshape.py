@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millbook.functions import ColumnOrName, as_column
-from millbook.functions.aggregates import TOTAL, totals
-from millbook.functions.numbers import add_up, positive_part, rounded_ratio
+from millbook.functions.aggregates import TOTAL, total, totals
+from millbook.functions.numbers import add_up, positive_part, rounded_ratio, whole
 from millbook.operators.joins import Keys, key_list
 
 _COPIES_PER_CHUNK = 100_000
@@ -36,6 +36,25 @@ def merge_measures(frames: Iterable[DataFrame], on: Keys, as_type: str = TOTAL)
     return rows.groupBy(*keys).agg(*totals(*(name for name in rows.columns if name not in keys), as_type=as_type))
 
 
+def as_cells(rows: DataFrame, key: ColumnOrName, value: ColumnOrName, *measures: Column) -> DataFrame:
+    """Rows of key, ``measure`` and ``value``: each input row once for every one of ``measures`` that isn't null."""
+    measure = measures[0] if len(measures) == 1 else F.explode(F.array(*measures))
+    cells = rows.select(key, measure.alias("measure"), as_column(value).alias("value"))
+    return cells.where(F.col("measure").isNotNull())
+
+
+def widen(cells: DataFrame, key: str, measures: Sequence[str], in_whole_units: bool = False) -> DataFrame:
+    """One row per key of ``cells`` and one column per listed measure, holding its total, else 0.
+
+    Cells stay narrow through both shuffles, and a key has at most one per measure in the second. Conditional sums would
+    shuffle a buffer for every column with every row.
+    """
+    value = whole(total("value")) if in_whole_units else total("value")
+    summed = cells.groupBy(key, "measure").agg(value.alias("value"))
+    wide = summed.repartition(key).groupBy(key).pivot("measure", list(measures)).agg(F.max("value"))
+    return wide.fillna(0, list(measures))
+
+
 def once_per_id(rows: DataFrame, id_column: str, *columns: ColumnOrName) -> DataFrame:
     """The id and ``columns`` with repeated rows dropped. Rows that share an id must be exact copies."""
     return rows.select(id_column, *columns).distinct()
@@ -44,7 +63,8 @@ def once_per_id(rows: DataFrame, id_column: str, *columns: ColumnOrName) -> Data
 def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     """Each row as often as its column ``times`` says. A very large count is expanded by many tasks, in chunks."""
     count = F.col(times)
-    chunks = rows.where(count > 0).withColumn("_first", F.explode(F.sequence(F.lit(1), count, F.lit(_COPIES_PER_CHUNK))))
+    chunk_starts = F.sequence(F.lit(1), count, F.lit(_COPIES_PER_CHUNK))
+    chunks = rows.where(count > 0).withColumn("_first", F.explode(chunk_starts))
     copies = F.sequence("_first", F.least(count, F.col("_first") + (_COPIES_PER_CHUNK - 1)))
     return chunks.repartition(*chunks.columns).withColumn("_copy", F.explode(copies)).drop(times, "_first", "_copy")
 

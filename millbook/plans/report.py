@@ -14,8 +14,8 @@ from millbook.rules import Rules
 from millbook.sources import PartitionedTable, Sources
 from millbook.sources.storage import materialize, scratch_folder
 
-# An empty file in the table's folder; the rest of its name is the date whose partition holds the first load.
-_FIRST_LOAD = "_first_load_"
+# The table's note of the date whose partition holds the first load.
+_FIRST_LOAD = "first_load"
 
 
 def stamp(rows: DataFrame, data_date: dt.date) -> DataFrame:
@@ -56,8 +56,7 @@ class Report:
         table.recover()
         stored_days = table.partitions()
         if stored_days and not (full_refresh or self.always_rebuilt):
-            marked = [name.removeprefix(_FIRST_LOAD) for name in table.location.names() if name.startswith(_FIRST_LOAD)]
-            is_first_day = str(run.date) == (marked or stored_days)[0]
+            is_first_day = str(run.date) == (table.note(_FIRST_LOAD) or stored_days[0])
             run = replace(run, incremental=run.incremental or not is_first_day, target=table.read())
             batch = stamp(self.build(run), run.date)
             if self.key:
@@ -71,7 +70,7 @@ class Report:
         table.rebuild(materialize(batch) if stored_days else batch)
         if not table.exists():
             table.replace_partition(batch.limit(0), run.date)
-        (table.location / f"{_FIRST_LOAD}{run.date}").touch()
+        table.add_note(_FIRST_LOAD, run.date)
         return table
 
     def shown(self, table: PartitionedTable) -> DataFrame:

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from millbook.functions import ColumnOrName, as_column
 from millbook.functions.numbers import parse_number, unsigned_zero
+from millbook.functions.text import decode
 from millbook.operators.joins import latest_per_key
 from millbook.operators.ranges import band_lookup
 from millbook.plans import Run
+from millbook.rules import REGIONS
 
 # Transaction types of ledger entries that have really happened, as opposed to planned (B) and void (V) ones.
 BOOKED_TYPES = ("N", "C", "P", "X")
@@ -56,6 +58,16 @@ def is_featured_part(run: Run) -> Column:
     return (F.col("item_group") == _SPARE_PARTS_GROUP) & (F.col("class1") == run.rules.featured_class)
 
 
+def region_name(*names: str) -> Column:
+    """The name of the row's ``region`` if it is among ``names`` (by default, all), else null."""
+    return decode("region", {REGIONS[name]: name for name in names or REGIONS})
+
+
+def group_code() -> Column:
+    """An item's group number as the text under which the code lists keep it."""
+    return F.col("item_group").cast("string").alias("group")
+
+
 def unit_m3() -> Column:
     """An item's volume. It is kept as free text, and whatever isn't a number counts as 0."""
     return parse_number("unit_volume").alias("unit_m3")

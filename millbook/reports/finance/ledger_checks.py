@@ -39,14 +39,16 @@ def screen_ledger(run: Run) -> DataFrame:
     # Copies are counted, not ranked, so an entry that was delivered a billion times is checked as one row.
     entries = ledger.groupBy(*ledger.columns).agg((F.count("*") - 1).alias("repeats"))
     for rule, master in masters.items():
+        # Unknown codes are usually few enough to be broadcast, which a whole master table is not.
         column = _RULE_SCOPES[rule]
-        entries = flag_member(entries, master, column, f"knows_{column}")
-        broken[rule] = F.col(column).isNotNull() & ~F.col(f"knows_{column}")
+        unknown = ledger.select(column).dropna().distinct().join(master, column, "left_anti")
+        entries = flag_member(entries, unknown, column, rule)
+        broken[rule] = F.col(rule)
     rules = F.array_compact(F.array(*(F.when(condition, rule) for rule, condition in broken.items())))
     entries = entries.select(*ledger.columns, rules.alias("broken_rules"), "repeats")
 
-    repeats = repeat_rows(entries, "repeats").withColumn("broken_rules", F.array_prepend("broken_rules", "repeated_entry"))
-    return stack([entries.drop("repeats"), repeats])
+    as_repeat = F.array_prepend("broken_rules", "repeated_entry")
+    return stack([entries.drop("repeats"), repeat_rows(entries, "repeats").withColumn("broken_rules", as_repeat)])
 
 
 def source_checks(spark: SparkSession, source: str | Sources, *, target_dir: str | None = None, **options) -> DataFrame:

@@ -71,7 +71,7 @@ def receivables_aging(spark: SparkSession, source: str | Sources, **options) ->
         .agg(total("amount").alias("balance"), *charges)
         .where(balance != 0)
         .select(
-            *("division", "party_id", "balance"),
+            "division", "party_id", "balance",
             *fill_in_order(balance, list(_AGE_BANDS)),
             positive_part(-balance).alias("overpaid"),
         )

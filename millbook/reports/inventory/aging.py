@@ -56,7 +56,7 @@ def build_stock_aging(run: Run) -> DataFrame:
         stock.join(items.where(F.col("industry").isNotNull()), "item_code")
         .join(suppliers, "item_code", "left")
         .select(
-            *("data_date", "item_code", "grade", "region", "industry", "supplier_id"),
+            "data_date", "item_code", "grade", "region", "industry", "supplier_id",
             *valued.values(),
             *(exact_product(quantity, "cost").cast("double").alias(name) for name, quantity in valued.items()),
         )

@@ -66,7 +66,7 @@ def build_item_position(run: Run) -> DataFrame:
         .agg(*totals("previous", "received", "issued", "packs_due", "sales_due", "demand"))
         .select(
             *place,
-            *("previous", "received", "issued"),
+            "previous", "received", "issued",
             add_up(["previous", "received", "issued"]).cast(TOTAL).alias("actual"),
             exact_product("packs_due", "pack_size").alias("to_receive"),
             F.when(F.col("demand") > 0, F.col("sales_due")).otherwise(0).alias("to_ship"),
@@ -120,8 +120,8 @@ def build_stock_by_day(run: Run) -> DataFrame:
         .join(items, "item_code")
         .join(common.class_names(run), "class1", "left")
         .select(
-            *("warehouse", "item_code", "period", "stock_date", "division", "region"),
-            *("quantity", "unit_m3", "class_name", "state", "category"),
+            "warehouse", "item_code", "period", "stock_date", "division", "region",
+            "quantity", "unit_m3", "class_name", "state", "category",
         )
     )
 
@@ -168,7 +168,8 @@ def build_inbound_outbound(run: Run) -> DataFrame:
     monthly = (
         common.stock_movements(run)
         .where(F.col("posted_on").isNotNull() & (F.col("quantity") != 0))
-        .groupBy("item_code", month_start("posted_on"), "warehouse", "sub_type", F.isnotnull("order_no").alias("has_order"))
+        .withColumn("has_order", F.isnotnull("order_no"))
+        .groupBy("item_code", month_start("posted_on"), "warehouse", "sub_type", "has_order")
         .agg(F.sum("quantity").alias("net"), F.sum(F.abs("quantity")).alias("moved"))
         .join(items.where(F.col("industry").isNotNull()), "item_code")
         .groupBy("month_start", "industry", "warehouse")
@@ -185,7 +186,7 @@ def build_inbound_outbound(run: Run) -> DataFrame:
         monthly.withColumn("stock", F.sum("net").over(through_month).cast(TOTAL))
         .where(run.month_slice("month_start"))
         .select(
-            *("month_start", "industry", "warehouse", "qty_in", "qty_out", "stock"),
+            "month_start", "industry", "warehouse", "qty_in", "qty_out", "stock",
             *flows,
             or_zero(percent("qty_out", "stock")).alias("out_pct"),
             or_zero(percent("qty_in", "qty_out")).alias("in_out_pct"),
@@ -209,7 +210,7 @@ def stock_running_balance(spark: SparkSession, source: str | Sources, **options)
     run = Run.of(spark, source, **options)
     movements = once_per_id(
         common.stock_movements(run).where(F.col("item_code").isNotNull() & F.col("posted_on").isNotNull()),
-        *("entry_id", "item_code", "warehouse", "posted_on"),
+        "entry_id", "item_code", "warehouse", "posted_on",
         or_zero("quantity").alias("quantity"),
     )
     balances = {"item_balance": [], "warehouse_balance": ["warehouse"]}

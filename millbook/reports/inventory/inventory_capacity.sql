@@ -9,8 +9,8 @@ WITH warehouses AS (
 ), sections AS (
     SELECT 'StockData' AS section, region, warehouse, industry, NULL::INTEGER AS quota_year,
            coalesce(sum(quantity), 0)::DECIMAL(28, 4) AS quantity, NULL::DECIMAL(18, 4) AS area_m2,
-           coalesce(sum(quantity * try_cast(unit_volume AS DOUBLE)) FILTER (isfinite(try_cast(unit_volume AS DOUBLE))), 0)
-               AS volume_m3
+           coalesce(sum(quantity * try_cast(unit_volume AS DOUBLE))
+                    FILTER (isfinite(try_cast(unit_volume AS DOUBLE))), 0) AS volume_m3
     FROM ledger_entries JOIN warehouses USING (warehouse) JOIN item_master USING (item_code)
     WHERE trans_type = 'N' AND trim(account) LIKE '156%' AND grade IS NOT NULL AND industry <> 'SAMPLE'
     GROUP BY region, warehouse, industry

@@ -16,7 +16,8 @@ WITH items AS (
 ), ordered AS (
     SELECT item_code, warehouse,
            sum(rest * coalesce(nullif(pack_factor, 0), 1)) FILTER (order_type = 'B' AND approved_at IS NOT NULL) AS buy,
-           CASE WHEN sum(rest) FILTER (order_type IN ('V', 'M')) > 0 THEN sum(rest) FILTER (order_type = 'V') END AS sell
+           CASE WHEN sum(rest) FILTER (order_type IN ('V', 'M')) > 0
+                THEN sum(rest) FILTER (order_type = 'V') END AS sell
     FROM open_lines GROUP BY 1, 2
 )
 SELECT DATE '2025-06-18' AS data_date, item_code, warehouse,

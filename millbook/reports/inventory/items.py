@@ -1,15 +1,16 @@
-"""The item master, decoded for people."""
+"""The item master decoded for people, and each item's life in stock."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millbook.functions.aggregates import total
 from millbook.functions.numbers import add_up, or_zero
 from millbook.functions.text import decode
 from millbook.operators.joins import role_lookup
 from millbook.plans import Report, Run
-from millbook.reports.common import with_band_industry
+from millbook.reports.common import ISSUE, RECEIPT, of_known_items, stock_movements, with_band_industry
 from millbook.rules import DOMESTIC_ORIGINS
 from millbook.sources import Sources
 
@@ -58,3 +59,29 @@ ITEM_CATALOG = Report("item_catalog", build_item_catalog, key=("item_code",))
 def item_catalog(spark: SparkSession, source: str | Sources, **options) -> DataFrame:
     """Load the item master with status, group, industry, class names and lead times. Later runs take changed items."""
     return ITEM_CATALOG.publish(spark, source, **options)
+
+
+def item_stock_dates(spark: SparkSession, source: str | Sources, **options) -> DataFrame:
+    """When each item first came into stock, first left and last left it, and how long its stock has lain idle.
+
+    Transfers are neither receipts nor issues. Idle days run from the last issue, or else the first receipt, to the run
+    date, and are null for an item that is out of stock.
+    """
+    run = Run.of(spark, source, **options)
+    received_on, issued_on = (
+        F.when((F.col("sub_type") == sub_type) & F.col("transfer_no").isNull(), F.col("posted_on"))
+        for sub_type in (RECEIPT, ISSUE)
+    )
+    dates = (
+        stock_movements(run)
+        .where(F.col("posted_on") <= run.date)
+        .groupBy("item_code")
+        .agg(
+            F.min(received_on).alias("first_received_on"),
+            F.min(issued_on).alias("first_issued_on"),
+            F.max(issued_on).alias("last_issued_on"),
+            total("quantity").alias("stock"),
+        )
+    )
+    idle_days = F.datediff(F.lit(run.date), F.coalesce("last_issued_on", "first_received_on"))
+    return of_known_items(dates, run).withColumn("idle_days", F.when(F.col("stock") > 0, idle_days))

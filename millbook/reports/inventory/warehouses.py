@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from millbook.functions.aggregates import total
-from millbook.functions.dates import month_start
-from millbook.functions.numbers import or_zero
+from millbook.functions.dates import first_of_month, month_start
+from millbook.functions.numbers import PRODUCT, or_zero, percent
 from millbook.functions.text import decode
 from millbook.operators.joins import latest_per_key
+from millbook.operators.ranges import asof_join
 from millbook.operators.reshape import stack_sections
 from millbook.plans import Report, Run
 from millbook.reports.common import class_names, stock_movements, unit_m3, volume_of
@@ -79,8 +80,40 @@ def inventory_capacity(spark: SparkSession, source: str | Sources, **options) ->
     return INVENTORY_CAPACITY.publish(spark, source, **options)
 
 
+def warehouse_utilisation(spark: SparkSession, source: str | Sources, **options) -> DataFrame:
+    """Each warehouse's stock volume at every month's end up to the run date, against its capacity on that day.
+
+    Months without movements carry the volume forward. Capacity is the active setting then in force, else the warehouse
+    master's.
+    """
+    run = Run.of(spark, source, **options)
+    by_month = Window.partitionBy("warehouse").orderBy("month_start")
+    next_change = F.coalesce(F.lead("month_start").over(by_month), F.lit(first_of_month(run.date, 1)))
+    volumes = (
+        stock_movements(run)
+        .where(F.col("posted_on") <= run.date)
+        .groupBy("warehouse", "item_code", month_start("posted_on"))
+        .agg(total("quantity").alias("units"))
+        .join(run.sources.items().select("item_code", unit_m3()), "item_code")
+        .groupBy("warehouse", "month_start")
+        .agg(F.sum(volume_of("units")).alias("change"))
+        .withColumns({"volume_m3": F.sum("change").over(by_month), "last_month": F.add_months(next_change, -1)})
+        .withColumn("month_start", F.explode(F.sequence("month_start", "last_month", F.expr("INTERVAL 1 MONTH"))))
+        .withColumn("measured_on", F.least(F.last_day("month_start"), F.lit(run.date)))
+        .join(run.sources.lookup("WAREHOUSE", "warehouse", "capacity_m3"), "warehouse")
+    )
+    settings, capacity = run.sources.terms("SPACE").where("is_active"), F.coalesce("rate", "capacity_m3")
+    return asof_join(volumes, "measured_on", settings, "warehouse", "term_id", "rate").select(
+        "warehouse",
+        "measured_on",
+        "volume_m3",
+        capacity.alias("capacity_m3"),
+        percent("volume_m3", capacity).alias("used_pct"),
+    )
+
+
 def build_storage_costs(run: Run) -> DataFrame:
-    item_cost = (F.col("amount") * F.coalesce("rate", F.lit(1))).cast("decimal(38,8)")
+    item_cost = (F.col("amount") * F.coalesce("rate", F.lit(1))).cast(PRODUCT)
     return (
         run.sources.figures("STORAGE")
         .where(run.month_slice("month_date") & (item_cost != 0))
@@ -91,9 +124,9 @@ def build_storage_costs(run: Run) -> DataFrame:
         .select(
             "figure_id",
             month_start("month_date"),
-            *("item_code", "cost_center", "site"),
+            "item_code", "cost_center", "site",
             decode("site", _SITES).alias("site_label"),
-            *("industry", "class_name", "region"),
+            "industry", "class_name", "region",
             decode("channel", {"GT": "GT"}, "OTHER").alias("channel_group"),
             item_cost.alias("item_cost"),
         )

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millbook.functions.aggregates import TOTAL, reversed_id, total
+from millbook.functions.dates import up_to
 from millbook.functions.numbers import exact_product, rounded_ratio
 from millbook.functions.text import decode, display_list
 from millbook.operators.joins import attach, latest_per_key
@@ -22,8 +24,16 @@ _FLAT_RATE_VOLUME = Decimal("0.5")
 _RURAL_FACTORS = {"MB": 1.4, "MT": 1.3, "MN": 1.3}
 
 
+def _charged_cost_center(run: Run) -> Column:
+    reassigned = (
+        F.when((F.col("party_id") == party_id) & up_to("delivered_on", dt.date.fromisoformat(last_day)), cost_center)
+        for party_id, cost_center, last_day in run.rules.freight_reassignments
+    )
+    return F.coalesce(*reassigned, F.trim("cost_center"))
+
+
 def build_delivery_cost(run: Run) -> DataFrame:
-    lines = run.sources.deliveries().withColumn("cost_center", F.trim("cost_center"))
+    lines = run.sources.deliveries().withColumn("cost_center", _charged_cost_center(run))
     drop = ["delivery_no", "party_id"]
     reported = ["delivered_on", "cost_center", "order_type", "carrier_id"]
     consignments = (
@@ -85,7 +95,7 @@ def build_truck_load(run: Run) -> DataFrame:
     capacity = F.coalesce("rate", "vehicle_m3")
     load_pct = F.when(capacity > 0, rounded_ratio(F.col("volume_m3") * 100, capacity, places=2)).otherwise(0)
     return attach(rated, farthest, "delivery_no").select(
-        *("trip_no", "delivery_no", "delivered_on", "tonnage", "distance_km", "volume_m3"),
+        "trip_no", "delivery_no", "delivered_on", "tonnage", "distance_km", "volume_m3",
         capacity.alias("capacity_m3"),
         load_pct.alias("load_pct"),
         "far_address",

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from millbook.functions.aggregates import pivot_totals, total
 from millbook.functions.dates import day_of, elapsed, elapsed_hours, midnight, month_start, time_of_day
-from millbook.functions.numbers import or_zero, rounded_ratio
+from millbook.functions.numbers import PRODUCT, or_zero, rounded_ratio
 from millbook.operators.joins import attach
 from millbook.operators.ordering import number_rows
 from millbook.operators.reshape import stack
@@ -60,7 +60,7 @@ def build_fulfilment_sla(run: Run) -> DataFrame:
     shipped = (
         _regular_shipments(run, "industry", "class1")
         .groupBy(*grain)
-        .agg(total(common.line_value(), as_type="decimal(38,8)").alias("amount"), F.min("created_at").alias("shipped_at"))
+        .agg(total(common.line_value(), as_type=PRODUCT).alias("amount"), F.min("created_at").alias("shipped_at"))
         .join(run.sources.parties().select("party_id", "chain", "province"), "party_id")
     )
     invoices = common.documents(run, SALES, "INVOICE").groupBy(*_NOTE).agg(F.max("created_at").alias("invoiced_at"))
@@ -142,7 +142,7 @@ def shipment_listing(spark: SparkSession, source: str | Sources, **options) -> D
     lines = common.shipments(Run.of(spark, source, **options)).select(
         "doc_line_id",
         day_of("created_at").alias("shipped_on"),
-        *("order_no", "item_code", "quantity"),
+        "order_no", "item_code", "quantity",
         F.trim("cost_center").alias("cost_center"),
     )
     order = [F.desc_nulls_last("shipped_on"), F.asc_nulls_last("cost_center"), F.asc("order_no"), F.asc("doc_line_id")]
@@ -159,7 +159,7 @@ def order_to_invoice(spark: SparkSession, source: str | Sources, **options) -> D
     issues = (
         common.stock_movements(run)
         .where(F.col("sub_type") == ISSUE)
-        .select(*item, F.lit("ISSUE").alias("kind"), F.col("entry_id").alias("id"), F.negate("quantity").alias("quantity"))
+        .selectExpr(*item, "'ISSUE' AS kind", "entry_id AS id", "-quantity AS quantity")
     )
     steps = {"ordered": "ORDER", "shipped": "NOTE", "issued": "ISSUE", "invoiced": "INVOICE"}
     ordered, shipped, issued, invoiced = map(F.col, steps)

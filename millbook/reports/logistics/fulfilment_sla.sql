@@ -12,7 +12,8 @@ WITH shipped AS (
 ), invoiced AS (
     SELECT *, worth < if(near, 3000000, 5000000) AS exempt,
            (SELECT max(created_at) FROM document_lines
-            WHERE kind = 'INVOICE' AND order_type = 'V' AND order_no = s.order_no AND note_no = s.note_no) AS invoiced_at
+            WHERE kind = 'INVOICE' AND order_type = 'V'
+              AND order_no = s.order_no AND note_no = s.note_no) AS invoiced_at
     FROM shipped s
 )
 SELECT DATE '2025-06-18' AS data_date, order_no, note_no, party_id, industry, class1, worth::DOUBLE AS amount,

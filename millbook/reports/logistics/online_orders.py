@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from millbook.functions.aggregates import last_by, reversed_id, total
 from millbook.functions.dates import ONE_DAY, day_of, month_start
-from millbook.functions.numbers import exact_product
+from millbook.functions.numbers import PRODUCT, exact_product
 from millbook.functions.text import decode
 from millbook.operators.joins import attach, flag_member, latest_per_key
 from millbook.operators.ranges import interval_join
@@ -79,7 +79,7 @@ def build_order_status(run: Run) -> DataFrame:
     )
     packed = run.sources.steps("PACK").groupBy("order_no", "item_code").agg(F.max("quantity").alias("packed"))
     return attach(resolved, packed, ["order_no", "item_code"]).select(
-        *("order_no", "ordered_item", "status", "event_at", "item_code"),
+        "order_no", "ordered_item", "status", "event_at", "item_code",
         F.coalesce("packed", "quantity").alias("quantity"),
         F.coalesce("event_tracking_no", "tracking_no").alias("tracking_no"),
     )
@@ -108,9 +108,10 @@ def order_status(
 
 
 def order_status_full(spark: SparkSession, source: str | Sources, **options) -> DataFrame:
-    """Every online order line that the warehouse has touched, with the time of each stage and of marketplace readiness."""
+    """Every online order line that the warehouse has touched, with each stage's time and the marketplace's."""
     run = Run.of(spark, source, **options)
-    steps = flag_member(run.sources.steps(*STAGES, "MARKET"), run.sources.lookup("USER", "user_name"), "user_name", "by_user")
+    users = run.sources.lookup("USER", "user_name")
+    steps = flag_member(run.sources.steps(*STAGES, "MARKET"), users, "user_name", "by_user")
     stage, acted_at = F.col("stage"), F.col("acted_at")
     stage_times = {"picked_at": 1, "packed_at": 2, "handed_at": 3}
     orders = (
@@ -130,7 +131,7 @@ def order_status_full(spark: SparkSession, source: str | Sources, **options) ->
         .where(F.col("furthest").isNotNull())
     )
     return attach(_ordered_items(run, "marketplace", "quantity"), orders, "order_no", "inner").select(
-        *("order_no", "item_code", "marketplace", "quantity", "status"),
+        "order_no", "item_code", "marketplace", "quantity", "status",
         *stage_times,
         decode("marketplace", {marketplace: F.col(marketplace) for marketplace in _READY_STATUSES}).alias("ready_at"),
     )
@@ -155,6 +156,6 @@ def bundle_component_demand(spark: SparkSession, source: str | Sources, **option
         .groupBy(F.coalesce("component", "item_code").alias("item_code"), month_start("ordered_on"))
         .agg(
             total("quantity", F.col("component").isNull()).alias("direct_units"),
-            total(exact_product("quantity", "per_bundle"), as_type="decimal(38,8)").alias("bundle_units"),
+            total(exact_product("quantity", "per_bundle"), as_type=PRODUCT).alias("bundle_units"),
         )
     )

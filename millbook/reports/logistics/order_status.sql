@@ -22,6 +22,7 @@ WITH events AS (
 SELECT DATE '2025-06-18' AS data_date, r.order_no, r.item_code AS ordered_item, status, acted_at AS event_at,
        real_item AS item_code,
        coalesce((SELECT max(p.quantity) FROM process_steps p
-                 WHERE p.kind = 'PACK' AND p.order_no = r.order_no AND p.item_code = r.real_item), r.quantity) AS quantity,
+                 WHERE p.kind = 'PACK' AND p.order_no = r.order_no AND p.item_code = r.real_item),
+                r.quantity) AS quantity,
        coalesce(e.tracking_no, r.tracking_no) AS tracking_no
 FROM resolved r JOIN events e ON e.order_no = r.order_no

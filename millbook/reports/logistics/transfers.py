@@ -1,19 +1,19 @@
-"""Goods that arrive at the branches."""
+"""Goods that move between warehouses and arrive at the branches."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millbook.functions.aggregates import total, totals
+from millbook.functions.aggregates import first_by, total, totals
+from millbook.functions.dates import month_start
+from millbook.functions.numbers import PRODUCT
 from millbook.operators.joins import attach
-from millbook.operators.reshape import merge_measures
+from millbook.operators.reshape import merge_measures, once_per_id
 from millbook.plans import Report, Run
-from millbook.reports.common import RECEIPT, line_value, shipments
+from millbook.reports.common import ISSUE, RECEIPT, line_value, shipments
 from millbook.sources import Sources
 
-_VALUE = "decimal(38,8)"
-
 
 def _goods_by_document(run: Run) -> DataFrame:
     """Units and value per note and order, from ledger receipts and from shipped sales lines."""
@@ -39,7 +39,7 @@ def _goods_by_document(run: Run) -> DataFrame:
         .where(F.col("quantity") != 0)
         .select("note_no", "order_no", F.abs("quantity").alias("units"), F.abs(line_value()).alias("goods_value"))
     )
-    return merge_measures([receipts, shipped], ["note_no", "order_no"], _VALUE)
+    return merge_measures([receipts, shipped], ["note_no", "order_no"], PRODUCT)
 
 
 def build_branch_transfers(run: Run) -> DataFrame:
@@ -54,7 +54,7 @@ def build_branch_transfers(run: Run) -> DataFrame:
     deliveries = (
         attach(inbound, _goods_by_document(run), ["note_no", "order_no"], "inner")
         .groupBy(*route, "delivery_no")
-        .agg(*totals("volume_m3", "units"), *totals("goods_value", as_type=_VALUE))
+        .agg(*totals("volume_m3", "units"), *totals("goods_value", as_type=PRODUCT))
         .join(carriers, "carrier_id", "left_semi")
         .withColumn("is_numbered", F.isnotnull("delivery_no"))
     )
@@ -79,3 +79,41 @@ def branch_transfers(spark: SparkSession, source: str | Sources, **options) -> D
     Matches are added up per document before the join, so a line's volume counts once however many it has.
     """
     return BRANCH_TRANSFERS.publish(spark, source, **options)
+
+
+def transfer_lanes(spark: SparkSession, source: str | Sources, **options) -> DataFrame:
+    """Per month and pair of warehouses: the transfers sent, how much of them arrived and how many days they took.
+
+    A transfer starts at the warehouse of its first issue. It ends at that of its first receipt or, while nothing has
+    arrived, of its first planned receipt. Its days run to its last receipt. Repeats count once.
+    """
+    run = Run.of(spark, source, **options)
+    is_posted, is_receipt = F.col("trans_type") == "N", F.col("sub_type") == RECEIPT
+    is_sent, has_arrived = is_posted & (F.col("sub_type") == ISSUE), is_posted & is_receipt
+    entries = run.sources.ledger().where(
+        F.col("transfer_no").isNotNull()
+        & F.trim("account").startswith(run.rules.stock_accounts)
+        & (F.col("warehouse") != run.rules.transit_warehouse)
+        & (is_sent | has_arrived | ((F.col("trans_type") == "B") & is_receipt))
+    )
+    transfers = (
+        once_per_id(entries, "entry_id", "transfer_no", "trans_type", "sub_type", "warehouse", "posted_on", "quantity")
+        .groupBy("transfer_no")
+        .agg(
+            first_by("warehouse", "posted_on", "entry_id", where=is_sent).alias("origin"),
+            first_by("warehouse", ~is_posted, "posted_on", "entry_id", where=is_receipt).alias("destination"),
+            F.min(F.when(is_sent, F.col("posted_on"))).alias("sent_on"),
+            F.max(F.when(has_arrived, F.col("posted_on"))).alias("arrived_on"),
+            (-total("quantity", is_sent)).alias("sent"),
+            total("quantity", has_arrived).alias("received"),
+        )
+        .where(F.col("origin").isNotNull())
+    )
+    days = F.datediff("arrived_on", "sent_on")
+    return transfers.groupBy(month_start("sent_on"), "origin", "destination").agg(
+        F.count("*").alias("transfers"),
+        F.count_if(F.col("received") < F.col("sent")).alias("short_transfers"),
+        *totals("sent", "received"),
+        F.avg(days).alias("mean_days"),
+        F.max(days).alias("max_days"),
+    )

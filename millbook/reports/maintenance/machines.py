@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millbook.functions.aggregates import any_row, first_by
-from millbook.functions.dates import elapsed, midnight
-from millbook.functions.numbers import or_zero
+from millbook.functions.dates import elapsed, elapsed_hours, midnight
+from millbook.functions.numbers import or_zero, ratio
 from millbook.functions.text import or_empty
 from millbook.operators.joins import attach
 from millbook.operators.reshape import stack
@@ -34,7 +34,11 @@ def build_maintenance_requests(run: Run) -> DataFrame:
     steps = (
         run.sources.steps("WORKFLOW")
         .groupBy("request_id")
-        .agg(F.count("*").alias("step_count"), F.count_if(action != "WAIT").alias("acted_count"), pending.alias("pending"))
+        .agg(
+            F.count("*").alias("step_count"),
+            F.count_if(action != "WAIT").alias("acted_count"),
+            pending.alias("pending"),
+        )
     )
     lines = (
         repair_requests(run)
@@ -70,7 +74,7 @@ def build_machine_downtime(run: Run) -> DataFrame:
     fleet_size = run.sources.codes("MACHINE").where("is_active").select(F.count("*")).scalar()
     reported = incidents.where((F.col("status") != "REJECTED") & run.high_water_slice("created_at"))
     return attach(reported, per_machine, "machine", "inner").select(
-        *("line_id", "machine", "created_at"),
+        "line_id", "machine", "created_at",
         elapsed("HOUR", "created_at", F.coalesce("approved_at", midnight(run.date))).alias("hours_down"),
         "machine_incidents",
         fleet_size.alias("active_machines"),
@@ -88,6 +92,29 @@ def machine_downtime(spark: SparkSession, source: str | Sources, **options) -> D
     return MACHINE_DOWNTIME.publish(spark, source, **options)
 
 
+def machine_reliability(spark: SparkSession, source: str | Sources, **options) -> DataFrame:
+    """Each active machine's incidents, its mean hours between them and its mean hours to repair.
+
+    Rejected and undated requests are no incidents. A repair ends with its approval; one that was approved before it
+    was requested is a recording error and is left out of the mean.
+    """
+    run = Run.of(spark, source, **options)
+    repair_hours = elapsed_hours("created_at", "approved_at")
+    history = (
+        repair_requests(run)
+        .where((F.col("status") != "REJECTED") & F.col("created_at").isNotNull())
+        .groupBy("machine")
+        .agg(
+            F.count("*").alias("incidents"),
+            F.count_if(F.isnull("approved_at")).alias("open_incidents"),
+            ratio(elapsed_hours(F.min("created_at"), F.max("created_at")), F.count("*") - 1).alias("hours_between"),
+            F.avg(F.when(repair_hours >= 0, repair_hours)).alias("hours_to_repair"),
+        )
+    )
+    machines = run.sources.codes("MACHINE").where("is_active").select(F.col("code").alias("machine"))
+    return machines.join(history, "machine", "left").fillna(0, ["incidents", "open_incidents"])
+
+
 def build_machine_register(run: Run) -> DataFrame:
     handovers = run.sources.steps("CUSTODY").select(
         "machine", F.col("acted_at").alias("handed_at"), "step_id", "user_name", "cost_center"
@@ -105,9 +132,9 @@ def build_machine_register(run: Run) -> DataFrame:
         stack([held, machines.where(F.col("handed_at").isNull())])
         .join(cost_centers, "cost_center", "left")
         .select(
-            *("machine", "machine_name", "step_id"),
+            "machine", "machine_name", "step_id",
             or_empty("user_name").alias("holder"),
-            *("cost_center", "cost_center_name", "handed_at", "modified_at"),
+            "cost_center", "cost_center_name", "handed_at", "modified_at",
         )
     )
 

@@ -2,18 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millbook.functions.aggregates import TOTAL, pivot_totals, total, totals
+from millbook.functions.aggregates import pivot_totals, total, totals
 from millbook.functions.dates import in_months, month_offset
-from millbook.functions.numbers import add_up, or_zero, percent, rounded_ratio, whole
-from millbook.functions.text import decode
+from millbook.functions.numbers import add_up, or_zero, percent, rounded_ratio
+from millbook.functions.text import decode, label
 from millbook.operators.joins import assemble
-from millbook.operators.reshape import merge_measures
+from millbook.operators.reshape import as_cells, merge_measures, widen
 from millbook.plans import Run
-from millbook.reports.common import LAST_PRODUCT_GROUP, SALES, documents, is_featured_part, of_known_items, shipments
-from millbook.rules import REGIONS
+from millbook.reports.common import (
+    LAST_PRODUCT_GROUP,
+    SALES,
+    documents,
+    is_featured_part,
+    of_known_items,
+    region_name,
+    shipments,
+)
 from millbook.sources import Sources
 
 HISTORY_MONTHS = 12
@@ -23,6 +30,14 @@ FORWARD_MONTHS = 6
 RECENT_MONTHS = 6
 DAYS_PER_MONTH = 30
 
+# The regions that are planned on their own.
+PLANNED_REGIONS = ("north", "south")
+
+# Columns of the past count months back from 1, and columns of the future count months ahead from 0.
+FORECASTS = [f"forecast_{k}" for k in range(1, HISTORY_MONTHS + 1)]
+ACTUALS = [f"actual_{k}" for k in range(1, HISTORY_MONTHS + 1)]
+OUTLOOK = [f"{area}_{k}" for area in ("all", *PLANNED_REGIONS) for k in range(FORWARD_MONTHS)]
+
 _FIRST_PRODUCT_GROUP = 100
 
 
@@ -51,90 +66,73 @@ def month_figures(run: Run, first: int, last: int, *kinds: str) -> DataFrame:
     return rows.withColumn("month", month_offset("month_date", run.date))
 
 
-def monthly_demand(run: Run, first: int, last: int) -> DataFrame:
-    """``forecast`` and ``actual`` units per item and month.
-
-    Months become columns only after this step, so the large shuffle carries two measures and not two per month.
-    """
-    is_forecast = F.col("kind") == "FORECAST"
-    return (
-        month_figures(run, first, last, "FORECAST", "SALE")
-        .groupBy("item_code", "month")
-        .agg(total("quantity", is_forecast).alias("forecast"), total("quantity", ~is_forecast).alias("actual"))
-    )
+def history_cells(run: Run) -> DataFrame:
+    """The cells of ``FORECASTS`` and ``ACTUALS``."""
+    series = decode("kind", {"FORECAST": "forecast", "SALE": "actual"})
+    figures = month_figures(run, -HISTORY_MONTHS, -1, "FORECAST", "SALE")
+    return as_cells(figures, "item_code", "quantity", label(series, -F.col("month")))
 
 
-def history_by_item(run: Run) -> DataFrame:
-    """Whole units ``forecast_K`` and ``actual_K`` of the Kth month back, and the recent sales per day."""
-    months_back = range(1, HISTORY_MONTHS + 1)
-    history = (
-        monthly_demand(run, -HISTORY_MONTHS, -1)
-        .withColumns({name: whole(name) for name in ("forecast", "actual")})
-        .groupBy("item_code")
-        .agg(
-            *pivot_totals("forecast", "month", {f"forecast_{k}": -k for k in months_back}, as_type="bigint"),
-            *pivot_totals("actual", "month", {f"actual_{k}": -k for k in months_back}, as_type="bigint"),
-        )
-    )
-    recent = add_up(f"actual_{k}" for k in range(1, RECENT_MONTHS + 1))
-    return history.withColumn("past_daily", rounded_ratio(recent, RECENT_MONTHS * DAYS_PER_MONTH))
+def past_daily() -> Column:
+    """Recent sales per day, from the columns ``ACTUALS``."""
+    return rounded_ratio(add_up(ACTUALS[:RECENT_MONTHS]), RECENT_MONTHS * DAYS_PER_MONTH)
 
 
 def demand_history(spark: SparkSession, source: str | Sources, **options) -> DataFrame:
     """Twelve months of forecast beside actual sales for every item under stock control, even without figures."""
     run = Run.of(spark, source, **options)
-    return assemble(controlled_items(run).select("item_code"), [history_by_item(run)], "item_code")
+    history = widen(history_cells(run), "item_code", [*FORECASTS, *ACTUALS], in_whole_units=True)
+    items = controlled_items(run).select("item_code")
+    return assemble(items, [history], "item_code").withColumn("past_daily", past_daily())
 
 
-def forecast_by_item(run: Run) -> DataFrame:
-    """The coming months' forecast. A cost centre whose plan for the item nets to 0 has withdrawn it and is left out."""
-    months = range(FORWARD_MONTHS)
-    planned_month = F.when(is_month_figure(), month_offset("month_date", run.date))
-    per_cost_center = (
+def outlook_cells(run: Run) -> DataFrame:
+    """The cells of ``OUTLOOK``. A cost centre whose plan for an item nets to 0 has withdrawn it and is left out."""
+    # Rows of other days than the 15th count toward that net, under a month that no column shows.
+    month = F.when(is_month_figure(), month_offset("month_date", run.date)).otherwise(-1).alias("month")
+    plans = (
         run.sources.figures("FORECAST")
-        .where(in_months("month_date", run.date, 0, months[-1]))
-        .groupBy("item_code", "cost_center")
-        .agg(total("quantity").alias("net"), *pivot_totals("quantity", planned_month, {f"m{k}": k for k in months}))
+        .where(in_months("month_date", run.date, 0, FORWARD_MONTHS - 1))
+        .groupBy("item_code", "cost_center", month)
+        .agg(total("quantity").alias("quantity"))
+        # The window holds one row per month.
+        .withColumn("net", F.sum("quantity").over(Window.partitionBy("item_code", "cost_center")))
         .where(F.col("net") != 0)
         .join(run.sources.lookup("COST_CENTER", "cost_center", "region"), "cost_center")
     )
-    areas = {"all": None} | {name: F.col("region") == REGIONS[name] for name in ("north", "south")}
-    return per_cost_center.groupBy("item_code").agg(
-        *(total(f"m{k}", in_area).alias(f"{area}_{k}") for area, in_area in areas.items() for k in months)
-    )
+    areas = ("all", region_name(*PLANNED_REGIONS))
+    return as_cells(plans, "item_code", "quantity", *(label(area, F.col("month")) for area in areas))
 
 
 def forward_forecast(spark: SparkSession, source: str | Sources, **options) -> DataFrame:
     """Six months of coming forecast per item: nationwide, north and south."""
     run = Run.of(spark, source, **options)
-    return of_known_items(forecast_by_item(run), run)
+    return of_known_items(widen(outlook_cells(run), "item_code", OUTLOOK), run)
 
 
-def fulfilment_by_region(run: Run) -> DataFrame:
-    """Per item and cost centre's region: units ``shipped`` and still open this month, and sold a year ago."""
+def fulfilment_facts(run: Run) -> dict[str, DataFrame]:
+    """Units shipped and still open this month, and sold a year ago: each with its item and cost centre's region."""
 
-    def measure(name: str, rows: DataFrame, value: Column, cost_centers: Column | None = None) -> DataFrame:
+    def regional(rows: DataFrame, units: Column, cost_centers: Column | None = None) -> DataFrame:
         regions = run.sources.lookup("COST_CENTER", "cost_center", "region", where=cost_centers)
-        rows = rows.select("item_code", F.trim("cost_center").alias("cost_center"), value.alias(name))
+        rows = rows.select("item_code", F.trim("cost_center").alias("cost_center"), units.alias("units"))
         return rows.join(regions, "cost_center").drop("cost_center")
 
     shipped = shipments(run).where(in_months("created_at", run.date))
     due = documents(run, SALES, "ORDER").where(F.col("approved_at").isNotNull() & in_months("due_on", run.date))
     sold = run.sources.figures("SALE").where(in_months("month_date", run.date, -12, -12))
-    return merge_measures(
-        [
-            measure("shipped", shipped, F.col("quantity"), F.col("division") == run.rules.main_division),
-            measure("open_quantity", due, or_zero("quantity") - or_zero("delivered"), F.col("channel") != "TL"),
-            measure("year_ago", sold, F.col("quantity")),
-        ],
-        ["item_code", "region"],
-    )
+    return {
+        "shipped": regional(shipped, F.col("quantity"), F.col("division") == run.rules.main_division),
+        "open_quantity": regional(due, or_zero("quantity") - or_zero("delivered"), F.col("channel") != "TL"),
+        "year_ago": regional(sold, F.col("quantity")),
+    }
 
 
 def month_fulfilment(spark: SparkSession, source: str | Sources, **options) -> DataFrame:
     """This month's shipped and still open sales units per item and region, beside the same month a year ago."""
     run = Run.of(spark, source, **options)
-    return of_known_items(fulfilment_by_region(run), run)
+    facts = (rows.withColumnRenamed("units", name) for name, rows in fulfilment_facts(run).items())
+    return of_known_items(merge_measures(facts, ["item_code", "region"]), run)
 
 
 def forecast_accuracy(spark: SparkSession, source: str | Sources, **options) -> DataFrame:
@@ -145,14 +143,16 @@ def forecast_accuracy(spark: SparkSession, source: str | Sources, **options) ->
     run = Run.of(spark, source, **options)
     measures = ("forecast", "actual", "abs_error")
     per_class = (
-        monthly_demand(run, -HISTORY_MONTHS, -1)
+        month_figures(run, -HISTORY_MONTHS, -1, "FORECAST", "SALE")
+        .groupBy("item_code", "month")
+        .agg(*pivot_totals("quantity", "kind", {"forecast": "FORECAST", "actual": "SALE"}))
         .withColumn("abs_error", F.abs(F.col("forecast") - F.col("actual")))
         .join(run.sources.items().select("item_code", "industry", "class1"), "item_code")
         .groupBy("industry", "class1")
         .agg(F.count("*").alias("cells"), *totals(*measures))
     )
     levels = per_class.rollup("industry", "class1").agg(
-        F.grouping_id().alias("level"), F.sum("cells").alias("cells"), *totals(*measures, as_type=TOTAL)
+        F.grouping_id().alias("level"), F.sum("cells").alias("cells"), *totals(*measures)
     )
     return levels.select(
         decode("level", {0: "CLASS", 1: "INDUSTRY"}, "ALL").alias("level_name"),

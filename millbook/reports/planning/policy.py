@@ -5,24 +5,29 @@ Planners work in whole units, so every level is rounded before the next is deriv
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millbook.functions import ColumnOrName
 from millbook.functions.aggregates import total
 from millbook.functions.numbers import or_zero, rounded_ratio, whole
+from millbook.functions.text import label
 from millbook.operators.joins import assemble
+from millbook.operators.reshape import as_cells, stack, widen
 from millbook.plans import Report, Run
 from millbook.reports.planning.demand import (
+    ACTUALS,
     DAYS_PER_MONTH,
-    HISTORY_MONTHS,
+    FORECASTS,
     RECENT_MONTHS,
+    history_cells,
     is_plannable,
     is_product,
     month_figures,
-    monthly_demand,
 )
-from millbook.reports.planning.supply import is_purchase_on_the_way, rate_by_item, stock_by_item
+from millbook.reports.planning.supply import purchase_cells, rate_by_item, stock_cells
 from millbook.rules import REGIONS
 from millbook.sources import Sources
 
@@ -39,32 +44,30 @@ def _products(run: Run) -> DataFrame:
     return run.sources.items().where(is_product() & is_plannable()).select("item_code", "is_off", *lead_times())
 
 
-def with_replenishment(items: DataFrame, run: Run) -> DataFrame:
-    """Add the purchase advice to rows that have an ``item_code`` and lead times.
+def with_replenishment(
+    items: DataFrame, run: Run, more_cells: Sequence[DataFrame] = (), more_measures: Sequence[str] = ()
+) -> DataFrame:
+    """Add the purchase advice, and the figures behind it, to rows that have an ``item_code`` and lead times.
 
     Safety stock is the mean absolute forecast error (``mad``) of the past year times the item's safety factor. The
     reorder point covers demand over the lead time on top of that. ``need`` is what stock and purchases on the way fall
-    short of it, and ``days_left`` how long until they do.
+    short of it, and ``days_left`` how long until they do. Further cells can ride along in the same shuffle.
     """
-    is_past = F.col("month") < 0
-    forecast, actual = whole("forecast"), whole("actual")
-    demand = (
-        monthly_demand(run, -HISTORY_MONTHS, _OUTLOOK_MONTHS - 1)
-        .groupBy("item_code")
-        .agg(
-            rounded_ratio(total(forecast, ~is_past, "bigint"), _OUTLOOK_MONTHS * DAYS_PER_MONTH).alias("daily"),
-            rounded_ratio(total(F.abs(forecast - actual), is_past, "bigint"), HISTORY_MONTHS).alias("mad"),
-        )
-    )
-    stock = stock_by_item(run).select("item_code", whole("usable").alias("stock"))
-    inbound = (
-        run.sources.documents("ORDER")
-        .where(is_purchase_on_the_way(run))
-        .groupBy("item_code")
-        .agg(whole(total("quantity")).alias("inbound"))
-    )
+    plans = [f"plan_{k}" for k in range(_OUTLOOK_MONTHS)]
+    forecasts = month_figures(run, 0, _OUTLOOK_MONTHS - 1, "FORECAST")
+    plan_cells = as_cells(forecasts, "item_code", "quantity", label("plan", F.col("month")))
+    cells = stack([history_cells(run), plan_cells, stock_cells(run), purchase_cells(run), *more_cells])
+    measures = dict.fromkeys([*FORECASTS, *ACTUALS, *plans, "stock", "inbound", *more_measures])
+    figures = widen(cells, "item_code", list(measures), in_whole_units=True)
+
+    errors = (f"abs({forecast} - {actual})" for forecast, actual in zip(FORECASTS, ACTUALS))
+    rates = {
+        "daily": rounded_ratio(F.expr(" + ".join(plans)), _OUTLOOK_MONTHS * DAYS_PER_MONTH),
+        "mad": rounded_ratio(F.expr(" + ".join(errors)), len(ACTUALS)),
+    }
     return (
-        assemble(items, [demand, stock, inbound, rate_by_item(run, "SAFETY", "safety_factor")], "item_code")
+        assemble(items, [figures, rate_by_item(run, "SAFETY", "safety_factor")], "item_code")
+        .withColumns(rates)
         .withColumn("safety", whole(F.col("mad") * F.col("safety_factor")))
         .withColumn("reorder_point", F.expr("daily * (make_days + road_days) + safety"))
         .withColumn("need", F.expr("reorder_point - stock - inbound"))
@@ -145,7 +148,7 @@ def stock_alerts(spark: SparkSession, source: str | Sources, **options) -> DataF
         .select(
             "item_code",
             direction.alias("alert"),
-            *("daily", "past_daily", "on_hand", "min_stock", "max_stock"),
+            "daily", "past_daily", "on_hand", "min_stock", "max_stock",
             gap.alias("gap"),
             days_of_cover("min_stock").alias("min_days"),
             days_of_cover("max_stock").alias("max_days"),

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millbook.functions.aggregates import pivot_totals, total, totals
-from millbook.functions.numbers import add_up, positive_part, whole
+from millbook.functions.numbers import positive_part
+from millbook.functions.text import label
 from millbook.operators.joins import assemble
+from millbook.operators.reshape import as_cells
 from millbook.plans import Report, Run
-from millbook.reports.common import class_names, last_purchases
+from millbook.reports.common import class_names, last_purchases, region_name
 from millbook.reports.planning import demand, policy, supply
 from millbook.reports.planning.trend import with_trend
 from millbook.rules import REGIONS
@@ -20,79 +21,53 @@ _ORDER_HORIZON_DAYS = 10_000
 
 _DESCRIPTION = ("item_code", "item_name", "item_group", "industry", "class1", "class5", "class7")
 
-
-def _regional(prefix: str) -> dict[str, str]:
-    return {f"{prefix}_{name}": code for name, code in REGIONS.items()}
-
-
-def _in_whole_units(block: DataFrame) -> DataFrame:
-    return block.withColumns({name: whole(name) for name in block.columns if name != "item_code"})
-
-
-def _regional_sales(run: Run) -> DataFrame:
-    months_back = range(1, demand.RECENT_MONTHS + 1)
-    areas = {name: REGIONS[name] for name in ("north", "south")}
-    return (
-        demand.month_figures(run, -demand.RECENT_MONTHS, -1, "SALE")
-        .drop("region")
-        .join(run.sources.lookup("COST_CENTER", "cost_center", "region"), "cost_center")
-        .groupBy("item_code", "month")
-        .agg(*pivot_totals("quantity", "region", areas))
-        .groupBy("item_code")
-        .agg(
-            *(
-                total(whole(area), F.col("month") == -k, "bigint").alias(f"actual_{area}_{k}")
-                for area in areas
-                for k in months_back
-            )
-        )
-    )
-
-
-def _quantity_blocks(run: Run) -> list[DataFrame]:
-    """The sheet's blocks of figures, left to right, each with one row per item."""
-    forecast = demand.forecast_by_item(run)
-    outlook = forecast.withColumnsRenamed({name: f"outlook_{name}" for name in forecast.columns[1:]})
-    fulfilment = (
-        demand.fulfilment_by_region(run)
-        .groupBy("item_code")
-        .agg(
-            *totals("shipped", "open_quantity", "year_ago"),
-            *pivot_totals("shipped", "region", _regional("shipped")),
-            *pivot_totals("open_quantity", "region", _regional("open")),
-        )
-    )
-    transit = (
-        supply.transit_by_destination(run)
-        .groupBy("item_code")
-        .agg(*pivot_totals("quantity", "region", _regional("transit")))
-    )
-    stock = supply.stock_by_item(run).drop("usable").withColumnsRenamed({name: f"stock_{name}" for name in REGIONS})
-    decimal_blocks = [outlook, fulfilment, supply.supply_by_item(run), transit, stock]
-    return [demand.history_by_item(run), _regional_sales(run), *map(_in_whole_units, decimal_blocks)]
-
-
-def build_stock_control_sheet(run: Run) -> DataFrame:
-    items = demand.controlled_items(run).select(*_DESCRIPTION, "is_off", *policy.lead_times())
-    items = with_trend(items.join(class_names(run), "class1", "left"), run).drop("s1", "s2", "s3", "s4")
-    items = policy.with_replenishment(items, run).where(policy.is_still_planned())
-    items = items.join(last_purchases(run), "item_code", "left")
-    blocks = _quantity_blocks(run)
-    sheet = assemble(items, [supply.rate_by_item(run, "COST", "unit_cost"), *blocks], "item_code")
-
-    # The pipeline is stock plus purchases on the way. Bookings and transfers are shown but not counted in it.
-    levels = {
-        "booked": add_up(supply.BOOKINGS),
-        "lead_days": F.expr("make_days + road_days"),
-        **policy.shelf_levels(),
-        "pipeline": F.expr("stock + inbound"),
-        "min_pipeline": F.expr("daily * (make_days + road_days)"),
-        "max_pipeline": F.expr("2 * daily * (make_days + road_days)"),
-    }
-    is_on = F.col("is_off").eqNullSafe(False)
+# The sheet's quantities, left to right.
+_QUANTITIES = [
+    *demand.FORECASTS,
+    *demand.ACTUALS,
+    *(f"actual_{area}_{k}" for area in demand.PLANNED_REGIONS for k in range(1, demand.RECENT_MONTHS + 1)),
+    *(f"outlook_{name}" for name in demand.OUTLOOK),
+    "shipped",
+    *(f"shipped_{area}" for area in REGIONS),
+    "open_quantity",
+    *(f"open_quantity_{area}" for area in REGIONS),
+    "year_ago",
+    *supply.PURCHASES,
+    "inbound",
+    *supply.BOOKINGS,
+    "booked",
+    *(f"transit_{area}" for area in REGIONS),
+    *REGIONS,
+    "on_hand",
+    *(f"rework_{area}" for area in REGIONS),
+    "rework",
+    "online",
+    "stock",
+]
+
+
+def _cells_beyond_policy(run: Run) -> list[DataFrame]:
+    """The cells of the quantities that the purchase advice doesn't need."""
+    sales = demand.month_figures(run, -demand.RECENT_MONTHS, -1, "SALE").drop("region")
+    sales = sales.join(run.sources.lookup("COST_CENTER", "cost_center", "region"), "cost_center")
+    regional_actual = label("actual", region_name(*demand.PLANNED_REGIONS), -F.col("month"))
+    return [
+        as_cells(sales, "item_code", "quantity", regional_actual),
+        demand.outlook_cells(run).withColumn("measure", label("outlook", F.col("measure"))),
+        *(
+            as_cells(rows, "item_code", "units", F.lit(name), label(name, region_name()))
+            for name, rows in demand.fulfilment_facts(run).items()
+        ),
+        supply.booking_cells(run),
+        as_cells(supply.transit_by_destination(run), "item_code", "quantity", label("transit", region_name())),
+    ]
+
+
+def _advice(run: Run) -> dict[str, Column]:
+    """When to order, what is out of range, how long each level lasts and what it is worth."""
     has_order_date = (F.col("daily") != 0) & (F.abs("need") <= _ORDER_HORIZON_DAYS * F.abs("daily"))
     advice = {
-        "reorder_now": is_on & (F.col("need") > 0),
+        "reorder_now": (F.col("state") == "ON") & (F.col("need") > 0),
         "order_on": F.when(has_order_date, F.date_add(F.lit(run.date), F.col("days_left").cast("int"))),
     }
     advice["stock_alert"], advice["stock_gap"] = policy.alert("on_hand", "min_stock", "max_stock")
@@ -103,16 +78,41 @@ def build_stock_control_sheet(run: Run) -> DataFrame:
     for level in ("on_hand", "min_stock", "max_stock"):
         advice[f"{level}_value"] = F.col(level) * F.col("unit_cost")
     advice["need_value"] = positive_part("need") * F.col("unit_cost")
+    return advice
+
+
+def build_stock_control_sheet(run: Run) -> DataFrame:
+    state = F.when(~F.col("is_off"), "ON").otherwise("OFF").alias("state")
+    items = (
+        demand.controlled_items(run)
+        .select(*_DESCRIPTION, "is_off", state, *policy.lead_times())
+        .join(class_names(run), "class1", "left")
+        .join(last_purchases(run), "item_code", "left")
+    )
+    items = assemble(items, [supply.rate_by_item(run, "COST", "unit_cost")], "item_code")
+    sheet = policy.with_replenishment(items, run, _cells_beyond_policy(run), _QUANTITIES)
+    sheet = with_trend(sheet.where(policy.is_still_planned()), run, demand.ACTUALS[:4])
 
+    # The pipeline is stock plus purchases on the way. Bookings and transfers are shown but not counted in it.
+    levels = {
+        "past_daily": demand.past_daily(),
+        "lead_days": F.expr("make_days + road_days"),
+        **policy.shelf_levels(),
+        "pipeline": F.expr("stock + inbound"),
+        "min_pipeline": F.expr("daily * (make_days + road_days)"),
+        "max_pipeline": F.expr("2 * daily * (make_days + road_days)"),
+    }
+    terms = ["supplier_id", "supplier_name", "unit_cost", "safety_factor", "make_days", "road_days"]
+    purchase_advice = ["daily", "mad", "safety", "reorder_point", "need", "days_left"]
     return sheet.withColumns(levels).select(
         *_DESCRIPTION,
         "class_name",
-        F.when(is_on, "ON").otherwise("OFF").alias("state"),
-        *("supplier_id", "supplier_name", "unit_cost", "safety_factor", "make_days", "road_days"),
-        *(name for block in blocks for name in block.columns[1:]),
-        *("daily", "mad", "safety", "stock", "inbound", "reorder_point", "need", "days_left"),
+        "state",
+        *terms,
+        *_QUANTITIES,
         *levels,
-        *(column.alias(name) for name, column in advice.items()),
+        *purchase_advice,
+        *(column.alias(name) for name, column in _advice(run).items()),
         "year_average",
         "trend",
     )

@@ -2,99 +2,88 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millbook.functions.aggregates import any_row, pivot_totals, total
+from millbook.functions.aggregates import any_row, total
 from millbook.functions.dates import between_days, first_of_month, in_months, month_offset
+from millbook.functions.text import label
 from millbook.operators.joins import assemble, attach
 from millbook.operators.ranges import version_as_of
+from millbook.operators.reshape import as_cells, stack, widen
 from millbook.plans import Run
-from millbook.reports.common import BOOKING, PURCHASE, RECEIPT, last_purchases, of_known_items
+from millbook.reports.common import BOOKING, PURCHASE, RECEIPT, documents, last_purchases, of_known_items, region_name
 from millbook.rules import DOMESTIC_ORIGINS, IMPORTED_ORIGIN, REGIONS
 from millbook.sources import Sources
 
-PURCHASES = {f"purchase_{k}": k for k in range(6)}
-BOOKINGS = {f"booked_{k}": k for k in range(4)}
+# Columns by month due, starting with the current one.
+PURCHASES = [f"purchase_{k}" for k in range(6)]
+BOOKINGS = [f"booked_{k}" for k in range(4)]
 
 _LAST_BOOKED_GROUP = 400
 
 
-def is_purchase_on_the_way(run: Run) -> Column:
-    """An approved purchase line of which nothing has arrived, due within the planning horizon."""
-    return (
-        (F.col("order_type") == PURCHASE)
-        & F.col("approved_at").isNotNull()
+def purchase_cells(run: Run) -> DataFrame:
+    """The cells of ``PURCHASES`` and their sum ``inbound``: approved purchase lines of which nothing has arrived."""
+    lines = documents(run, PURCHASE, "ORDER").where(
+        F.col("approved_at").isNotNull()
         & (F.col("delivered") == 0)
         & in_months("due_on", run.date, 0, len(PURCHASES) - 1)
     )
+    due = month_offset("due_on", run.date)
+    return as_cells(lines, "item_code", "quantity", label("purchase", due), F.lit("inbound"))
 
 
-def supply_by_item(run: Run) -> DataFrame:
-    """Purchases and open bookings by month due. An imported item's booking counts only in the month it was made."""
-    is_purchase = F.col("order_type") == PURCHASE
-    is_booking = (
-        (F.col("order_type") == BOOKING) & ~F.col("is_closed") & in_months("due_on", run.date, 0, len(BOOKINGS) - 1)
-    )
+def booking_cells(run: Run) -> DataFrame:
+    """The cells of ``BOOKINGS`` and their sum ``booked``. An import's booking counts only in the month it was made."""
     origin = F.col("class7")
-    bookable = (F.col("item_group") <= _LAST_BOOKED_GROUP) & (
-        origin.isin(*DOMESTIC_ORIGINS) | ((origin == IMPORTED_ORIGIN) & F.col("is_new"))
-    )
-    return (
-        run.sources.documents("ORDER")
-        .where(is_purchase_on_the_way(run) | is_booking)
-        .groupBy(
-            "item_code",
-            "order_type",
-            month_offset("due_on", run.date).alias("month"),
-            in_months("created_at", run.date).alias("is_new"),
-        )
+    items = run.sources.items().where(F.col("item_group") <= _LAST_BOOKED_GROUP).select("item_code", "class7")
+    bookings = (
+        documents(run, BOOKING, "ORDER")
+        .where(~F.col("is_closed") & in_months("due_on", run.date, 0, len(BOOKINGS) - 1))
+        .withColumns({"month": month_offset("due_on", run.date), "is_new": in_months("created_at", run.date)})
+        .groupBy("item_code", "month", "is_new")
         .agg(total("quantity").alias("quantity"))
-        .join(run.sources.items().select("item_code", "item_group", "class7"), "item_code")
-        .where(is_purchase | bookable)
-        .groupBy("item_code")
-        .agg(
-            *pivot_totals("quantity", "month", PURCHASES, is_purchase),
-            *pivot_totals("quantity", "month", BOOKINGS, ~is_purchase),
-        )
+        .join(items, "item_code")
+        .where(origin.isin(*DOMESTIC_ORIGINS) | ((origin == IMPORTED_ORIGIN) & F.col("is_new")))
     )
+    return as_cells(bookings, "item_code", "quantity", label("booked", F.col("month")), F.lit("booked"))
 
 
 def inbound_supply(spark: SparkSession, source: str | Sources, **options) -> DataFrame:
-    """Purchases on the way for six months, and booked orders for four, per item."""
-    return supply_by_item(Run.of(spark, source, **options))
+    """Purchases on the way for six months, and open booked orders for four, per item."""
+    run = Run.of(spark, source, **options)
+    cells = stack([purchase_cells(run), booking_cells(run)])
+    return of_known_items(widen(cells, "item_code", [*PURCHASES, *BOOKINGS]), run)
 
 
-def stock_by_item(run: Run) -> DataFrame:
-    """The run date's snapshot in the main company's warehouses of grades A, T and K.
+def stock_cells(run: Run) -> DataFrame:
+    """Cells of the run date's snapshot in the main company's warehouses of grades A, T and K.
 
-    Regional stock, which adds up to ``on_hand``, is what can be sold now: it leaves out grade K and rework. ``usable``
-    is all that will be sellable: grades A and T wherever they lie, and rework.
+    Stock by region, which adds up to ``on_hand``, is what can be sold now: it leaves out grade K and ``rework``.
+    ``stock`` is all that will be sellable: grades A and T wherever they lie, and rework.
     """
     held = (F.col("division") == run.rules.main_division) & F.col("grade").isin("A", "T", "K")
     warehouses = run.sources.lookup("WAREHOUSE", "warehouse", "region", "grade", "purpose", where=held)
-    is_rework = F.col("purpose").eqNullSafe("REWORK")
+    area, is_rework = region_name(), F.col("purpose").eqNullSafe("REWORK")
     is_sellable = (F.col("grade") != "K") & ~is_rework
-    return (
-        run.sources.snapshots()
-        .where(F.col("snapshot_on") == run.date)
-        .join(warehouses, "warehouse")
-        .groupBy(F.trim("item_code").alias("item_code"))
-        .agg(
-            *pivot_totals("quantity", "region", REGIONS, is_sellable),
-            total("quantity", is_sellable & F.col("region").isin(*REGIONS.values())).alias("on_hand"),
-            total("quantity", is_rework).alias("rework"),
-            *pivot_totals("quantity", "region", {f"rework_{name}": code for name, code in REGIONS.items()}, is_rework),
-            total("quantity", F.col("purpose") == "ONLINE").alias("online"),
-            total("quantity", is_sellable | is_rework).alias("usable"),
-        )
+    return as_cells(
+        run.sources.snapshots().where(F.col("snapshot_on") == run.date).join(warehouses, "warehouse"),
+        F.trim("item_code").alias("item_code"),
+        "quantity",
+        F.when(is_sellable, area),
+        F.when(is_sellable & area.isNotNull(), "on_hand"),
+        F.when(is_rework, "rework"),
+        F.when(is_rework, label("rework", area)),
+        F.when(F.col("purpose") == "ONLINE", "online"),
+        F.when(is_sellable | is_rework, "stock").otherwise("blocked"),
     )
 
 
 def stock_on_hand(spark: SparkSession, source: str | Sources, **options) -> DataFrame:
     """A day's stock per item: by region, in rework, and held for online channels (which also counts in its region)."""
     run = Run.of(spark, source, **options)
-    return of_known_items(stock_by_item(run).select("item_code", *REGIONS, "on_hand", "rework", "online"), run)
+    return of_known_items(widen(stock_cells(run), "item_code", [*REGIONS, "on_hand", "rework", "online"]), run)
 
 
 def transit_by_destination(run: Run) -> DataFrame:
@@ -119,7 +108,10 @@ def transit_by_destination(run: Run) -> DataFrame:
         entries.where(~in_transit & (is_recent | is_planned_receipt))
         .join(stops, "warehouse", "left")
         .groupBy("transfer_no")
-        .agg(any_row(is_recent).alias("is_recent"), F.collect_set(F.when(is_planned_receipt, F.col("stop"))).alias("stops"))
+        .agg(
+            any_row(is_recent).alias("is_recent"),
+            F.collect_set(F.when(is_planned_receipt, F.col("stop"))).alias("stops"),
+        )
         .where("is_recent")
     )
     balances = (

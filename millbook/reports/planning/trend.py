@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from millbook.functions.aggregates import pivot_totals, total, totals
 from millbook.functions.dates import between_days, first_of_month, in_months, month_offset
-from millbook.functions.numbers import add_up, rounded_ratio
+from millbook.functions.numbers import add_up, or_zero, rounded_ratio
 from millbook.operators.joins import assemble, attach
 from millbook.plans import Run
 from millbook.reports.common import shipments
@@ -40,16 +40,18 @@ def _every_step(series: Sequence[str], compare: Callable[[Column, int], Column],
     return reduce(operator.and_, steps)
 
 
-def with_trend(items: DataFrame, run: Run) -> DataFrame:
-    """Add sales ``s1`` to ``s4``, ``year_average`` and ``trend`` to rows that have an ``item_code`` and ``class1``."""
-    sales = month_figures(run, -4, -1, "SALE").groupBy("item_code").agg(*pivot_totals("quantity", "month", _SALES))
+def with_trend(items: DataFrame, run: Run, sales: Sequence[str]) -> DataFrame:
+    """Add ``year_average`` and ``trend`` to rows with an ``item_code``, a ``class1`` and four months of ``sales``."""
     year_average = (
         shipments(run)
         .where(between_days("created_at", run.date.replace(month=1, day=1), first_of_month(run.date)))
         .groupBy("item_code")
         .agg(rounded_ratio(total("quantity"), F.month(F.max("created_at"))).alias("year_average"))
     )
-    sell_out = (
+    class_trend = F.coalesce(
+        *(F.when(_every_step(list(_SELL_OUT), compare, bound), name) for name, (compare, _, bound) in _TRENDS.items())
+    )
+    class_trends = (
         run.sources.figures("SELLOUT")
         .where(in_months("month_date", run.date, -4, -1))
         .groupBy("item_code")
@@ -57,15 +59,19 @@ def with_trend(items: DataFrame, run: Run) -> DataFrame:
         .join(run.sources.items().select("item_code", "class1"), "item_code")
         .groupBy("class1")
         .agg(*totals(*_SELL_OUT))
+        .select("class1", class_trend.alias("class_trend"))
     )
 
-    above_average = add_up(["s1", "s2", "s3"]) - 3 * F.col("year_average")
-    trend = F.when(F.col("s1") == 0, "")
-    for name, (compare, sales_bound, sell_out_bound) in _TRENDS.items():
-        moving = _every_step(list(_SALES), compare, sales_bound) & _every_step(list(_SELL_OUT), compare, sell_out_bound)
-        trend = trend.when(moving & compare(above_average, 0), name)
-    rows = assemble(attach(items, sell_out, "class1"), [sales, year_average], "item_code")
-    return rows.withColumn("trend", trend.otherwise("")).drop(*_SELL_OUT)
+    above_average = add_up(sales[:3]) - 3 * or_zero("year_average")
+    trend = F.when(F.col(sales[0]) == 0, "")
+    for name, (compare, sales_bound, _) in _TRENDS.items():
+        agrees = (F.col("class_trend") == name) & compare(above_average, 0)
+        trend = trend.when(agrees & _every_step(sales, compare, sales_bound), name)
+    return (
+        attach(items.join(year_average, "item_code", "left"), class_trends, "class1")
+        .withColumns({"year_average": or_zero("year_average"), "trend": trend.otherwise("")})
+        .drop("class_trend")
+    )
 
 
 def sales_trend(spark: SparkSession, source: str | Sources, **options) -> DataFrame:
@@ -75,4 +81,5 @@ def sales_trend(spark: SparkSession, source: str | Sources, **options) -> DataFr
     """
     run = Run.of(spark, source, **options)
     products = run.sources.items().where(is_product()).select("item_code", "class1")
-    return with_trend(products, run).drop("class1")
+    sales = month_figures(run, -4, -1, "SALE").groupBy("item_code").agg(*pivot_totals("quantity", "month", _SALES))
+    return with_trend(assemble(products, [sales], "item_code"), run, list(_SALES)).drop("class1")

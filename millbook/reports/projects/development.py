@@ -40,7 +40,7 @@ def build_development_requests(run: Run) -> DataFrame:
     )
     approvals = run.sources.steps("WORKFLOW").groupBy("request_id").agg(*approval_summary())
     return attach(lines, approvals, "request_id").select(
-        *("line_id", "request_id", "item_code", "cost_center_name"),
+        "line_id", "request_id", "item_code", "cost_center_name",
         F.coalesce("request_status", F.lit("WAITSEND")).alias("request_status"),
         progress("decided", "started").alias("progress"),
         "modified_at",
@@ -68,7 +68,7 @@ def build_plan_steps(run: Run) -> DataFrame:
         .join(_granted_deadlines(run), "task_id", "left")
         .join(deadlines, "node")
         .select(
-            *("task_id", "plan_due_on", "cost_center"),
+            "task_id", "plan_due_on", "cost_center",
             or_zero("deadline_count").alias("deadline_count"),
             F.datediff("end_on", "start_on").alias("planned_days"),
             F.datediff(F.lit(run.date), "start_on").alias("elapsed_days"),
@@ -119,7 +119,7 @@ def build_development_tracking(run: Run) -> DataFrame:
             total("deadline_count", F.col("deadline_count") >= 2, "bigint").alias("deadline_changes"),
         )
         .select(
-            *("line_id", "cost_center", "task_count", "planned_days", "overrun_days"),
+            "line_id", "cost_center", "task_count", "planned_days", "overrun_days",
             F.abs(100 - or_zero(lost_pct)).alias("efficiency"),
             "deadline_changes",
             *_CHANGE_TIMES,

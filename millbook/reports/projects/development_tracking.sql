@@ -23,7 +23,8 @@ WITH grants AS (
 )
 SELECT DATE '2025-06-18' AS data_date, line_id, cost_center, count(*) AS task_count,
        sum(planned)::BIGINT AS planned_days, (sum(overrun) FILTER (planned IS NOT NULL))::BIGINT AS overrun_days,
-       coalesce(abs(100 - round(100 * overrun_days / nullif(planned_days + overrun_days, 0))), 100)::BIGINT AS efficiency,
+       coalesce(abs(100 - round(100 * overrun_days / nullif(planned_days + overrun_days, 0))), 100)::BIGINT
+           AS efficiency,
        coalesce(sum(changes) FILTER (changes >= 2), 0)::BIGINT AS deadline_changes
 FROM timed
 GROUP BY line_id, cost_center

@@ -25,7 +25,7 @@ def build_staff_performance(run: Run) -> DataFrame:
         .select(
             "figure_id",
             month_start("month_date"),
-            *("user_name", "full_name", "cost_center", "user_cost_center"),
+            "user_name", "full_name", "cost_center", "user_cost_center",
             F.col("quantity").alias("task_count"),
             F.col("rate").alias("score"),
         )

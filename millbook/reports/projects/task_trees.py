@@ -28,14 +28,14 @@ def task_subtree_hours(spark: SparkSession, source: str | Sources, **options) ->
     """
     tasks = task_forest(Run.of(spark, source, **options)).where("is_active")
     own = tasks.select(
-        *("node", "parent", "task_id"),
+        "node", "parent", "task_id",
         F.lit(1).cast("bigint").alias("task_count"),
         F.isnull("completed_on").cast("bigint").alias("open_count"),
         or_zero("work_hours").cast("decimal(38,4)").alias("total_hours"),
         F.col("end_on").alias("last_end_on"),
     )
     return subtree_totals(own, ["task_count", "open_count", "total_hours"], ["last_end_on"]).select(
-        *("task_id", "task_count", "open_count"),
+        "task_id", "task_count", "open_count",
         F.col("total_hours").cast(TOTAL).alias("total_hours"),
         "last_end_on",
         (F.col("task_count") == 1).alias("is_leaf"),
@@ -61,7 +61,7 @@ def build_task_history(run: Run) -> DataFrame:
             "performer",
             F.coalesce(F.try_element_at(entries, F.lit(1)), "cost_center").alias("cost_center"),
             rounded_ratio("work_hours", F.greatest(F.size(entries), F.lit(1)), places=2).alias("work_hours"),
-            *("parent_name", "root.*", "created_at"),
+            "parent_name", "root.*", "created_at",
         )
     )
 

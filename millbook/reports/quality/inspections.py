@@ -119,7 +119,7 @@ def build_test_requests(run: Run) -> DataFrame:
     )
     is_periodic = F.col("sub_type").isin(*_PERIODIC_TESTS)
     return attach(lines, approvals, "request_id").select(
-        *("line_id", "request_id", "status", "requester", "cost_center"),
+        "line_id", "request_id", "status", "requester", "cost_center",
         progress("decided", "steps").alias("progress"),
         F.when(is_periodic, F.col("item_name")).otherwise(F.col("item_code")).alias("item_text"),
         F.when(is_periodic, F.col("party_name")).otherwise(F.col("vendor_text")).alias("vendor"),
@@ -142,7 +142,7 @@ def build_quality_costs(run: Run) -> DataFrame:
         .where((unit.isin(*run.rules.quality_cost_units) | unit.like("Q%")) & run.day_slice("posted_on"))
         .join(run.sources.lookup("COST_UNIT", "cost_unit", F.col("name").alias("unit_name")), "cost_unit")
         .select(
-            *("entry_id", "posted_on", "invoice_no", "cost_center", "cost_unit", "unit_name", "description"),
+            "entry_id", "posted_on", "invoice_no", "cost_center", "cost_unit", "unit_name", "description",
             positive_part("amount").alias("debit"),
             negative_part("amount").alias("credit"),
         )

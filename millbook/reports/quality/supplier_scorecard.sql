@@ -3,7 +3,8 @@ WITH purchases AS (
     SELECT DISTINCT * FROM document_lines WHERE order_type = 'B' AND kind = 'ORDER'
 ), notes AS (
     SELECT DISTINCT doc_line_id, party_id, created_at::DATE <= (
-               SELECT min(due_on) FROM purchases o WHERE o.order_no = n.order_no AND o.item_code = n.item_code) AS punctual
+               SELECT min(due_on) FROM purchases o WHERE o.order_no = n.order_no AND o.item_code = n.item_code
+           ) AS punctual
     FROM document_lines n WHERE order_type = 'B' AND kind = 'NOTE'
 ), inspected AS (
     SELECT * FROM request_lines WHERE kind = 'INSPECTION' AND is_active AND status = 'COMPLETE'

@@ -32,6 +32,10 @@ def warranted_items(run: Run) -> DataFrame:
     return run.sources.items().where(~F.col("is_off") & (F.col("industry") != run.rules.unwarranted_industry))
 
 
+def _sells_goods() -> Column:
+    return F.col("grade").isin(*_SELLING_GRADES)
+
+
 def _of_both_years(rows: DataFrame, run: Run) -> DataFrame:
     return rows.where(run.year_ago_slice("created_at")).withColumn("is_now", in_years("created_at", run.date))
 
@@ -40,7 +44,7 @@ def graded_shipments(run: Run) -> DataFrame:
     """Shipped lines with the ``grade`` of each selling warehouse they name; this year's may use its former code."""
     codes = F.array_compact(F.array_distinct(F.array("code", "old_code")))
     warehouses = run.sources.lookup(
-        "WAREHOUSE", "current_code", "grade", F.explode(codes).alias("warehouse"), where=F.col("grade").isin(*_SELLING_GRADES)
+        "WAREHOUSE", "current_code", "grade", F.explode(codes).alias("warehouse"), where=_sells_goods()
     )
     lines = _of_both_years(shipments(run), run).join(warehouses, "warehouse")
     return lines.where(F.col("is_now") | (F.col("warehouse") == F.col("current_code")))
@@ -114,7 +118,8 @@ def classify_intake(lines: DataFrame, run: Run, *group: str | Column) -> DataFra
     route, is_now, is_covered = F.col("kind"), F.col("is_now"), F.col("is_covered")
     outcome = or_empty("outcome")
     in_fault_group = F.col("fault_group") == "TECH"
-    is_confirmed_visit = (F.col("status") == "OK") & in_fault_group & ~(is_now & F.col("sub_type").eqNullSafe("Services"))
+    is_paid_service = is_now & F.col("sub_type").eqNullSafe("Services")
+    is_confirmed_visit = (F.col("status") == "OK") & in_fault_group & ~is_paid_service
     repaired_nothing = (route == "ONSITE") & (outcome.isin(_GRADING, _REPLACEMENT) | (is_now & (outcome == _ADVICE)))
     centre_faults = F.when(is_covered, F.col("faults") - F.when(is_now, F.col("advised")).otherwise(0))
 
@@ -174,10 +179,10 @@ def build_warranty_rate(run: Run) -> DataFrame:
             "item_code", F.when(~is_now, quantity).alias(f"{name}_last"), F.when(is_now, quantity).alias(f"{name}_now")
         )
 
-    selling = run.sources.lookup("WAREHOUSE", "warehouse", where=F.col("grade").isin(*_SELLING_GRADES))
+    selling = run.sources.lookup("WAREHOUSE", "warehouse", where=_sells_goods())
     sold = _of_both_years(shipments(run), run).join(selling, "warehouse")
-    units = merge_measures([by_year(sold, "sold"), returns_by_item(run), by_year(intake_lines(run), "intake")], "item_code")
-    return warranted_items(run).select("item_code", "industry").join(units, "item_code")
+    facts = [by_year(sold, "sold"), returns_by_item(run), by_year(intake_lines(run), "intake")]
+    return warranted_items(run).select("item_code", "industry").join(merge_measures(facts, "item_code"), "item_code")
 
 
 WARRANTY_RATE = Report("warranty_rate", build_warranty_rate, key=("item_code",))

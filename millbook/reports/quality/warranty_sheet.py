@@ -59,15 +59,16 @@ def _intake(run: Run) -> DataFrame:
     # An exchange belongs to its requester's channel. Other intake is modern trade (MT) if it came through a chain.
     channel = F.when(F.col("kind") == "EXCHANGE", F.col("channel")).when(is_blank("chain"), "GT").otherwise("MT")
     in_key_chain = (F.col("kind") != "EXCHANGE") & F.col("chain").eqNullSafe(run.rules.key_chain)
-    lines = _with_channel(warranty.intake_lines(run), run).withColumns({"channel": channel, "in_key_chain": in_key_chain})
-    is_now = F.col("is_now")
+    lines = _with_channel(warranty.intake_lines(run), run)
+    lines = lines.withColumns({"channel": channel, "in_key_chain": in_key_chain})
+    is_now, routes = F.col("is_now"), {f"{route.lower()}_technical": route for route in warranty.ROUTES}
     return (
         warranty.classify_intake(lines, run, "is_now", "channel", "in_key_chain", _listed_dealer(run))
         .groupBy("item_code")
         .agg(
             *pivot_totals("received", is_now, {"received_last": False, "received_now": True}),
             *pivot_totals("technical", is_now, {"technical_last": False, "technical_now": True}),
-            *pivot_totals("technical", "route", {f"{route.lower()}_technical": route for route in warranty.ROUTES}, is_now),
+            *pivot_totals("technical", "route", routes, is_now),
             total("technical", is_now & (F.col("channel") == "MT")).alias("mt_technical"),
             *_general_trade(run, "technical", "technical"),
             total("technical", is_now & F.col("in_key_chain")).alias("key_chain_technical"),
@@ -85,7 +86,7 @@ def build_warranty_rate_sheet(run: Run) -> DataFrame:
         .agg(total("quantity").alias("mt_sell_out"))
     )
     items = warranty.warranted_items(run).select(
-        *("item_code", "item_name", "industry", "class1", "class3"),
+        "item_code", "item_name", "industry", "class1", "class3",
         F.col("class6").alias("segment"),
         F.col("class7").alias("origin"),
     )
@@ -97,8 +98,8 @@ def build_warranty_rate_sheet(run: Run) -> DataFrame:
         .join(last_purchases(run), "item_code", "left")
     )
     return assemble(items, [sell_out], "item_code").select(
-        *("item_code", "item_name", "industry", "industry_name", "class1", "class_name", "segment", "origin"),
-        *("supplier_id", "supplier_name", "quota_pct"),
+        "item_code", "item_name", "industry", "industry_name", "class1", "class_name", "segment", "origin",
+        "supplier_id", "supplier_name", "quota_pct",
         *((F.col(f"a_{year}") + F.col(f"b_{year}")).cast(TOTAL).alias(f"sold_{year}") for year in ("last", "now")),
         *units.columns[1:],
         "mt_sell_out",

@@ -17,7 +17,8 @@ SELECT *,
                  ORDER BY valid_from DESC NULLS LAST, term_id DESC LIMIT 1), 0) AS base_price,
        coalesce((SELECT rate FROM prices WHERE item_code = c.item_code AND price_list = 'RETAIL' AND party_id IS NULL
                  ORDER BY valid_from DESC NULLS LAST, term_id DESC LIMIT 1), 0) AS retail_price,
-       coalesce((SELECT max(rate) FROM prices WHERE item_code = c.item_code AND price_list = 'PROMO'), 0) AS promo_price,
+       coalesce((SELECT max(rate) FROM prices WHERE item_code = c.item_code AND price_list = 'PROMO'), 0)
+           AS promo_price,
        coalesce((SELECT max(rate) FROM prices
                  WHERE item_code = c.item_code AND price_list = 'NET' AND price_group = c.price_group), 0) AS net_price
 FROM chains c

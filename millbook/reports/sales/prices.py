@@ -13,21 +13,22 @@ from millbook.operators.joins import attach
 from millbook.operators.ranges import interval_join
 from millbook.operators.reshape import once_per_id
 from millbook.plans import Report, Run
-from millbook.reports.common import SALES, class_names, documents
+from millbook.reports.common import SALES, class_names, documents, group_code
 from millbook.sources import Sources
 
 
 def prices_in_force(run: Run) -> DataFrame:
     """Price terms that have a quantity tier and whose two dates enclose the run date."""
     is_valid = (F.col("valid_from") <= run.date) & (F.col("valid_to") >= run.date)
-    return run.sources.terms("PRICE").where(F.col("min_quantity").isNotNull() & is_valid).withColumnRenamed("rate", "price")
+    terms = run.sources.terms("PRICE").where(F.col("min_quantity").isNotNull() & is_valid)
+    return terms.withColumnRenamed("rate", "price")
 
 
 def build_price_agreements(run: Run) -> DataFrame:
     items = (
         run.sources.items()
         .where((F.col("item_status") == "A") & ~F.col("is_discount"))
-        .select("item_code", "item_group", "class1", F.col("item_group").cast("string").alias("group"))
+        .select("item_code", "item_group", "class1", group_code())
     )
     return (
         prices_in_force(run)
@@ -36,8 +37,8 @@ def build_price_agreements(run: Run) -> DataFrame:
         .join(run.sources.lookup("GROUP", "group", F.col("name").alias("group_name")), "group", "left")
         .join(class_names(run), "class1", "left")
         .select(
-            *("term_id", "price_list", "item_code", "item_group", "group_name", "class_name"),
-            *("valid_from", "valid_to", "price"),
+            "term_id", "price_list", "item_code", "item_group", "group_name", "class_name",
+            "valid_from", "valid_to", "price",
         )
     )
 
@@ -114,7 +115,8 @@ def order_price_check(spark: SparkSession, source: str | Sources, **options) ->
     terms = _price_terms(run, "BASE").where(F.col("rate").isNotNull())
 
     def agreed(name: str, candidates: DataFrame, keys: list[str]) -> DataFrame:
-        versions = candidates.groupBy(*keys, "valid_from", "valid_to").agg(F.max(F.struct("term_id", "rate")).alias(name))
+        highest_id = F.max(F.struct("term_id", "rate")).alias(name)
+        versions = candidates.groupBy(*keys, "valid_from", "valid_to").agg(highest_id)
         days = lines.select(*keys, "ordered_on").distinct()
         in_force = interval_join(days, "ordered_on", versions, keys, "inner")
         return in_force.groupBy(*keys, "ordered_on").agg(F.max(name).alias(name))

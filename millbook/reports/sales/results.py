@@ -6,9 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millbook.functions.aggregates import total, totals
-from millbook.functions.dates import month_start
-from millbook.functions.numbers import exact_product, or_zero, ratio
+from millbook.functions.dates import in_months, month_start
+from millbook.functions.numbers import exact_product, or_zero, percent, ratio
 from millbook.functions.text import decode, or_empty
+from millbook.operators.joins import attach
+from millbook.operators.ordering import running_totals
 from millbook.plans import Report, Run
 from millbook.reports import common
 from millbook.reports.common import ISSUE, RECEIPT
@@ -20,6 +22,9 @@ _REGION_DIVISIONS = {"MB": 101, "MT": 200, "MN": 302}
 # Item groups from this one up are parts and materials, not merchandise.
 _FIRST_PARTS_GROUP = 500
 
+# An item is in a class while the items ahead of it make up less than this percentage of revenue. The rest is class C.
+_REVENUE_CLASSES = {"A": 80, "B": 95}
+
 # 2^14 buckets give a standard error of 0.8% in at most 8 KB per sketch.
 _SKETCH_BITS = 14
 
@@ -28,7 +33,7 @@ def build_revenue_per_m3(run: Run) -> DataFrame:
     merchandise = (
         run.sources.items()
         .where(F.col("item_group") < _FIRST_PARTS_GROUP)
-        .select("item_code", "item_group", "class1", common.unit_m3(), F.col("item_group").cast("string").alias("group"))
+        .select("item_code", "item_group", "class1", common.unit_m3(), common.group_code())
         .join(run.sources.lookup("GROUP", "group"), "group")
         .join(common.class_names(run), "class1")
     )
@@ -47,7 +52,7 @@ def build_revenue_per_m3(run: Run) -> DataFrame:
         .join(cost_centers, "cost_center")
         .join(common.with_band_industry(merchandise, run).where(F.col("industry").isNotNull()), "item_code")
         .select(
-            *("month_start", "cost_center", "item_code", "division", "industry", "class_name", "quantity", "amount"),
+            "month_start", "cost_center", "item_code", "division", "industry", "class_name", "quantity", "amount",
             volume.alias("volume_m3"),
             or_zero(ratio("amount", volume)).alias("revenue_per_m3"),
         )
@@ -112,6 +117,34 @@ def item_sales(spark: SparkSession, source: str | Sources, **options) -> DataFra
     return ITEM_SALES.publish(spark, source, **options)
 
 
+def revenue_classes(spark: SparkSession, source: str | Sources, **options) -> DataFrame:
+    """Rank each industry's items by the last twelve months' revenue into classes A, B and C, to focus planning.
+
+    Items need an industry and positive revenue. Ties go by item code.
+    """
+    run = Run.of(spark, source, **options)
+    revenues = (
+        run.sources.figures("SALE")
+        .where(in_months("month_date", run.date, -12, -1))
+        .groupBy("item_code")
+        .agg(total("amount").alias("revenue"))
+        .where(F.col("revenue") > 0)
+        .join(run.sources.items().select("item_code", "industry").dropna(), "item_code")
+    )
+    ranked = running_totals(
+        revenues.withColumn("rank", -F.col("revenue")), "revenue", "industry", ["rank", "item_code"], {"so_far": []}
+    )
+    ahead = (F.col("so_far") - F.col("revenue")) * 100
+    classes = (F.when(ahead < F.col("overall") * limit, name) for name, limit in _REVENUE_CLASSES.items())
+    return attach(ranked, revenues.groupBy("industry").agg(total("revenue").alias("overall")), "industry").select(
+        "item_code",
+        "industry",
+        "revenue",
+        percent("so_far", "overall").alias("cumulative_pct"),
+        F.coalesce(*classes, F.lit("C")).alias("revenue_class"),
+    )
+
+
 def approx_customer_reach(spark: SparkSession, source: str | Sources, **options) -> DataFrame:
     """The approximate number of buying customers per industry: by month, by year and over all time.
 

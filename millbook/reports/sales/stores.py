@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millbook.functions.aggregates import any_row, total
-from millbook.functions.dates import month_start
-from millbook.functions.numbers import or_zero
+from millbook.functions.aggregates import TOTAL, any_row, total
+from millbook.functions.dates import day_of, month_start, up_to
+from millbook.functions.numbers import or_zero, percent, positive_part
 from millbook.functions.text import decode
 from millbook.operators.joins import attach
 from millbook.plans import Report, Run
+from millbook.reports.common import of_known_items, shipments
 from millbook.sources import Sources
 
 # How much a store of each size counts for.
@@ -33,7 +36,7 @@ def build_sales_targets(run: Run) -> DataFrame:
         .select(
             "figure_id",
             month_start("month_date"),
-            *("cost_center", "party_id", "party_name", "chain", "user_name", "full_name", "region"),
+            "cost_center", "party_id", "party_name", "chain", "user_name", "full_name", "region",
             F.when(by_item, F.col("item_code")).otherwise("").alias("item_code"),
             F.when(~by_item, F.col("industry")).otherwise("").alias("industry"),
             F.when(by_item, F.col("quantity")).otherwise(0).alias("quantity"),
@@ -89,7 +92,7 @@ def build_store_coverage(run: Run) -> DataFrame:
             total(weight, F.col("is_planned"), "bigint").alias("planned_weight"),
             F.count_if("is_covered").alias("covered"),
             total(weight, F.col("is_covered"), "bigint").alias("covered_weight"),
-            F.sum("target").cast("decimal(28,4)").alias("target"),
+            F.sum("target").cast(TOTAL).alias("target"),
         )
         .where("is_present")
         .join(run.sources.items().select("item_code", "item_name", "industry", "class1"), "item_code")
@@ -98,9 +101,9 @@ def build_store_coverage(run: Run) -> DataFrame:
     return attach(shelves, chain_sizes, ["cost_center", "chain"]).select(
         *_SHELF,
         F.replace("item_name", F.lit('"')).alias("item_name"),
-        *("listed", "planned", "planned_weight", "covered", "covered_weight"),
+        "listed", "planned", "planned_weight", "covered", "covered_weight",
         or_zero("chain_stores").alias("chain_stores"),
-        *("target", "industry", "class1"),
+        "target", "industry", "class1",
     )
 
 
@@ -116,6 +119,44 @@ def store_coverage(spark: SparkSession, source: str | Sources, **options) -> Dat
     return STORE_COVERAGE.publish(spark, source, **options)
 
 
+def store_coverage_by_size(spark: SparkSession, source: str | Sources, **options) -> DataFrame:
+    """The counts of ``store_coverage`` per store size, with the share of planned stores that do display the item."""
+    run = Run.of(spark, source, **options)
+    return (
+        of_known_items(_presence_by_store(run).where(F.col("is_listed") | F.col("sells")), run)
+        .groupBy(*_SHELF, "store_size")
+        .agg(
+            F.count_if("is_listed").alias("listed"),
+            F.count_if("is_planned").alias("planned"),
+            F.count_if("is_covered").alias("covered"),
+            percent(F.count_if(F.col("is_planned") & F.col("is_covered")), F.count_if("is_planned")).alias("cover_pct"),
+        )
+    )
+
+
+def listing_deliveries(spark: SparkSession, source: str | Sources, **options) -> DataFrame:
+    """Whether each item that a chain has listed was first shipped to that chain by its latest listing deadline.
+
+    An item that hasn't been shipped by the run date is OVERDUE once the deadline has passed, and PENDING until then.
+    """
+    run = Run.of(spark, source, **options)
+    stores = run.sources.parties().where(F.col("chain").isNotNull()).select("party_id", "chain")
+
+    def per_chain(rows: DataFrame, pick: Callable[[str], Column], day: str) -> DataFrame:
+        per_store = rows.groupBy("item_code", "party_id").agg(pick(day).alias(day))
+        return per_store.join(stores, "party_id").groupBy("item_code", "chain").agg(pick(day).alias(day))
+
+    listings = run.sources.figures("LISTING").where(F.col("is_active") & F.col("month_date").isNotNull())
+    shipped = shipments(run).where(up_to("created_at", run.date)).withColumn("first_shipped_on", day_of("created_at"))
+    deadlines = per_chain(listings.withColumnRenamed("month_date", "deadline"), F.max, "deadline")
+
+    days_late = positive_part(F.datediff(F.coalesce("first_shipped_on", F.lit(run.date)), "deadline"))
+    is_shipped, is_late = F.col("first_shipped_on").isNotNull(), days_late > 0
+    status = F.when(is_shipped & is_late, "LATE").when(is_shipped, "ON_TIME").when(is_late, "OVERDUE")
+    rows = deadlines.join(per_chain(shipped, F.min, "first_shipped_on"), ["item_code", "chain"], "left")
+    return of_known_items(rows, run).withColumns({"days_late": days_late, "status": status.otherwise("PENDING")})
+
+
 def cover_target_roles(spark: SparkSession, source: str | Sources, **options) -> DataFrame:
     """Monthly display targets per responsible person. A target counts once for each of its four roles."""
     return (

@@ -54,5 +54,7 @@ class Rules:
 
     #: Books sales between the group's own companies.
     internal_cost_center: str = "CC21"
+    #: (party_id, cost centre, last day as YYYY-MM-DD): freight to that recipient is charged there up to that day.
+    freight_reassignments: tuple[tuple[int, str, str], ...] = ()
     #: The maintenance department itself.
     maintenance_cost_center: str = "CC17"

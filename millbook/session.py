@@ -18,6 +18,10 @@ RECOMMENDED_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Iterative jobs checkpoint every pass. This frees a pass once nothing refers to it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # A night's reports and a job's passes and micro-batches reuse far more generated classes than the default 100.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression makes wide reports slow to declare.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -37,10 +37,11 @@ class CatalogTable:
     name: str
 
 
+# A DataFrame is taken as it is, and need only have the columns that its readers use.
 Binding = Files | CatalogTable | DataFrame
 
 
-def conform(rows: DataFrame, name: str) -> DataFrame:
+def _conform(rows: DataFrame, name: str) -> DataFrame:
     """Give ``rows`` the declared column names, order and types of source ``name``."""
     declared = StructType.fromDDL(SCHEMAS[name])
     stored = {column.lower(): column for column in rows.columns}
@@ -75,6 +76,11 @@ class Sources:
         """The sources bound under ``group``. Another group doesn't fall back to this one's folder."""
         return self if group == self.group else replace(self, group=group, folder=None)
 
+    def rebound(self, **bindings: Binding) -> Sources:
+        """These sources, with some names of the current group bound anew."""
+        changed = {(self.group, name): binding for name, binding in bindings.items()}
+        return replace(self, bindings={**self.bindings, **changed})
+
     def as_loaded_by(self, day: dt.date) -> Sources:
         """The sources as they stood at the end of ``day``, without the rows that arrived later."""
         return replace(self, loaded_by=day)
@@ -95,9 +101,9 @@ class Sources:
                 case Files(path, file_format, options):
                     rows = self.spark.read.schema(SCHEMAS[name]).format(file_format).options(**options).load(path)
                 case CatalogTable(table):
-                    rows = conform(self.spark.table(table), name)
+                    rows = _conform(self.spark.table(table), name)
                 case frame:
-                    rows = conform(frame, name)
+                    rows = frame
             if self.loaded_by is not None and "loaded_at" in rows.columns:
                 rows = rows.where(up_to("loaded_at", self.loaded_by))
             self._opened[name] = rows

@@ -6,13 +6,13 @@ overwrite, so failed tasks leave nothing behind and repeating a write is harmles
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millbook.operators.joins import without_keys
+from millbook.operators.joins import replace_by_key
 from millbook.sources.storage import Location, OwnLocation
 
 # Readers skip names that start with an underscore.
@@ -61,9 +61,18 @@ class PartitionedTable:
             rows.drop(self.partition_by).limit(0).write.mode("overwrite").parquet(partition.path)
 
     def delete_insert(self, batch: DataFrame, keys: Sequence[str], values: Sequence[object] | None = None) -> None:
-        """Drop the rows that equal a batch row in partition and ``keys`` (nulls match), then add every batch row.
-
-        Only the batch's own partitions are read and rewritten. ``values`` names them if the caller knows them.
+        """Drop the rows that equal a batch row in partition and ``keys`` (nulls match), then add every batch row."""
+        self.merge(batch, lambda stored, new: replace_by_key(stored, new, [self.partition_by, *keys]), values)
+
+    def merge(
+        self,
+        batch: DataFrame,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+        values: Sequence[object] | None = None,
+    ) -> None:
+        """Replace the batch's partitions by ``combine(their stored rows, batch)``, or by the batch if all are new.
+
+        No other partition is read or written. Naming the batch's partitions in ``values`` saves a pass if they are new.
         """
         stored = set(self.partitions())
         if not stored or (values is not None and stored.isdisjoint(map(str, values))):
@@ -71,16 +80,23 @@ class PartitionedTable:
             return
         batch = batch.persist()
         try:
-            if values is None:
-                values = [row[0] for row in batch.select(self.partition_by).distinct().collect()]
-            touched = self.read().where(F.col(self.partition_by).isin(values))
-            merged = without_keys(touched, batch, [self.partition_by, *keys]).unionByName(batch)
-            self._stage_and_publish(merged)
+            # One value per partition folder.
+            touched = [row[0] for row in batch.select(self.partition_by).distinct().collect()]
+            if touched:
+                self._stage_and_publish(combine(self.read().where(F.col(self.partition_by).isin(touched)), batch))
         finally:
             batch.unpersist()
 
+    def note(self, name: str) -> str | None:
+        """A small fact about the table, kept in the name of an empty file."""
+        prefix = f"_{name}_"
+        return next((file.removeprefix(prefix) for file in self.location.names() if file.startswith(prefix)), None)
+
+    def add_note(self, name: str, value: object) -> None:
+        (self.location / f"_{name}_{value}").touch()
+
     def recover(self) -> None:
-        """Finish a ``delete_insert`` that stopped while it was swapping partitions. Call before reading or writing."""
+        """Finish a ``merge`` that stopped while it was swapping partitions. Call it before reading or writing."""
         pending = self.location / _PENDING
         names = pending.names()
         for stage in (name.partition(_READY)[0] for name in names if _READY in name):

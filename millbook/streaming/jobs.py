@@ -20,24 +20,20 @@ from millbook.reports.logistics.online_orders import STAGES, stage_reached
 from millbook.reports.workflow import approval_summary
 from millbook.sources import Sources
 from millbook.sources.storage import scratch_folder
-from millbook.streaming.live_table import LiveTable
+from millbook.streaming.live_table import AdditiveLiveTable, LiveTable
 
+_MOVEMENT = ("trans_type", "account", "posted_on", "item_code", "warehouse", "quantity")
 
-def hash_segment(column: str, segments: int) -> Column:
-    """Spread keys evenly. The number of segments must stay the same for the life of a table."""
-    return F.pmod(F.xxhash64(column), F.lit(segments))
 
-
-def serial_segment(column: str) -> Column:
-    """Keep runs of about a million serial numbers together, in at most 4,096 segments, so recent keys share few."""
-    return F.pmod(F.shiftright(column, 20), F.lit(4096))
+def _by_serial_number(column: str) -> Column:
+    """Keep runs of about a million serial numbers together, so that the keys of one batch share few segments."""
+    return F.shiftright(column, 20)
 
 
 def _build_stock_balance(run: Run) -> DataFrame:
     return (
         stock_movements(run)
         .where(F.col("item_code").isNotNull() & F.col("warehouse").isNotNull())
-        .select("entry_id", "item_code", "warehouse", "quantity", "amount", "posted_on")
         .dropDuplicates(["entry_id"])
         .groupBy("item_code", "warehouse")
         .agg(
@@ -52,9 +48,8 @@ def _build_stock_balance(run: Run) -> DataFrame:
 STOCK_BALANCE = LiveTable(
     "stock_balance",
     _build_stock_balance,
-    streamed=("ledger_entries",),
+    streamed={"ledger_entries": (*_MOVEMENT, "entry_id", "amount")},
     key=("item_code", "warehouse"),
-    segment=lambda: hash_segment("item_code", 8),
 )
 
 
@@ -80,12 +75,12 @@ def _build_daily_postings(run: Run) -> DataFrame:
     )
 
 
-DAILY_POSTINGS = LiveTable(
+DAILY_POSTINGS = AdditiveLiveTable(
     "daily_postings",
     _build_daily_postings,
-    streamed=("ledger_entries",),
+    streamed={"ledger_entries": (*_MOVEMENT, "sub_type")},
     key=("posted_on", "warehouse", "industry"),
-    segment=lambda: F.year("posted_on"),
+    locality=lambda: F.year("posted_on"),
 )
 
 
@@ -119,9 +114,12 @@ def _build_order_progress(run: Run) -> DataFrame:
 ORDER_PROGRESS = LiveTable(
     "order_progress",
     _build_order_progress,
-    streamed=("document_lines", "process_steps"),
+    streamed={
+        "document_lines": ("kind", "order_no", "created_at"),
+        "process_steps": ("kind", "order_no", "action_key", "acted_at"),
+    },
     key=("order_no",),
-    segment=lambda: serial_segment("order_no"),
+    locality=lambda: _by_serial_number("order_no"),
 )
 
 
@@ -136,7 +134,6 @@ def _build_workflow_status(run: Run) -> DataFrame:
     return (
         run.sources.steps("WORKFLOW")
         .where(F.col("request_id").isNotNull())
-        .select("step_id", "request_id", "action_key", "step_level", "acted_at")
         .dropDuplicates(["step_id"])
         .groupBy("request_id")
         .agg(*approval_summary(), F.max("acted_at").alias("last_acted_at"))
@@ -146,9 +143,9 @@ def _build_workflow_status(run: Run) -> DataFrame:
 WORKFLOW_STATUS = LiveTable(
     "workflow_status",
     _build_workflow_status,
-    streamed=("process_steps",),
+    streamed={"process_steps": ("step_id", "kind", "request_id", "action_key", "step_level", "acted_at")},
     key=("request_id",),
-    segment=lambda: serial_segment("request_id"),
+    locality=lambda: _by_serial_number("request_id"),
 )
 
 

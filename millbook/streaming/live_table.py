@@ -1,20 +1,24 @@
-"""A streaming aggregate, upserted into a partitioned Parquet table."""
+"""Streaming aggregates, upserted into partitioned Parquet tables."""
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from millbook.operators.joins import replace_by_key
 from millbook.plans import Run
 from millbook.sources import PartitionedTable
 from millbook.sources.schemas import SCHEMAS
 from millbook.sources.storage import Location
 
 _SEGMENT = "segment"
+_BATCH_ID = "batch_id"
+_REPLAY_WAVES = 3
+_POLL_SECONDS = 0.05
 
 
 @dataclass(frozen=True)
@@ -24,14 +28,18 @@ class LiveTable:
     ``build`` is an ordinary aggregate over the run's sources, of which those in ``streamed`` are then streams. Spark
     keeps its state, without a watermark because no row is ever too late, and emits the new value of each changed key.
     Writing those values twice does no harm, so a batch that is repeated after a stop doubles nothing.
+
+    The table is cut into as many segments as the session has shuffle partitions when it is first started. A batch
+    rewrites only the segments that it changes.
     """
 
     name: str
     build: Callable[[Run], DataFrame]
-    streamed: tuple[str, ...]
+    #: The columns that ``build`` reads, per streamed source.
+    streamed: Mapping[str, tuple[str, ...]]
     key: tuple[str, ...]
-    #: A small, non-null integer derived from the key. A batch rewrites only the segments that it changes.
-    segment: Callable[[], Column]
+    #: A non-null integer, derived from the key, that is equal for keys which tend to change together.
+    locality: Callable[[], Column] | None = None
 
     def start(
         self,
@@ -47,57 +55,107 @@ class LiveTable:
         With an ``interval`` such as "1 minute" the query runs until it is stopped; without, until it has caught up.
         """
         spark = run.sources.spark
+        table = self._table(run, target_dir)
+        table.recover()
+        if table.note("segments") is None:
+            table.add_note("segments", spark.conf.get("spark.sql.shuffle.partitions"))
+        locality = self.locality() if self.locality else F.hash(*self.key)
+        segment = F.pmod(locality, F.lit(int(table.note("segments")))).cast("int")
+
         streams = {}
-        for name in self.streamed:
+        for name, columns in self.streamed.items():
             reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
             if files_per_batch:
                 reader = reader.option("maxFilesPerTrigger", files_per_batch[name])
-            streams[run.sources.group, name] = reader.parquet(f"{inbox}/{name}")
-        sources = replace(run.sources, bindings={**run.sources.bindings, **streams})
-        changes = self.build(replace(run, sources=sources)).withColumn(_SEGMENT, self.segment().cast("int"))
-
-        table = self._table(spark, target_dir)
-        table.recover()
+            streams[name] = reader.parquet(f"{inbox}/{name}").select(*columns)
 
-        def upsert(batch: DataFrame, _batch_id: int) -> None:
-            target = PartitionedTable(batch.sparkSession, table.location.path, _SEGMENT, batch.schema)
-            target.delete_insert(batch, self.key)
+        def upsert(batch: DataFrame, batch_id: int) -> None:
+            bookkeeping = {_BATCH_ID: F.lit(batch_id).cast("bigint"), _SEGMENT: segment}
+            changes = self._changes(run, batch).withColumns(bookkeeping)
+            table.merge(changes, lambda stored, new: self._combine(stored, new).hint("rebalance", _SEGMENT))
 
-        writer = changes.writeStream.outputMode("update").foreachBatch(upsert)
+        writer = self._stream(run, streams).writeStream.outputMode("update").foreachBatch(upsert)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
         return writer.option("checkpointLocation", f"{target_dir}/_progress/{self.name}").start()
 
     def read(self, run: Run, target_dir: str) -> DataFrame:
         """The table as it stands; empty before the first row arrives."""
-        table = self._table(run.sources.spark, target_dir)
-        return table.read().drop(_SEGMENT) if table.exists() else self.build(run).limit(0)
+        table = self._table(run, target_dir)
+        return table.read().drop(_BATCH_ID, _SEGMENT) if table.exists() else self.build(run).limit(0)
 
     def replay(self, run: Run, target_dir: str) -> DataFrame:
         """Build the table and its state from the stored history of its sources, and return it.
 
-        The history is delivered to ``<target_dir>/inbox`` in three waves, in the order it once arrived. The query takes
-        two in separate batches, stops, and resumes for the third. Live files can follow in the same inbox.
+        The history is copied to ``<target_dir>/inbox/<name>``, where live files can follow it, and is taken in about
+        three batches. The query is stopped after the first and resumed, which proves early on that its saved progress
+        can be read back.
         """
-        spark, inbox = run.sources.spark, f"{target_dir}/inbox/{self.name}"
-        history = {name: _in_waves(run.sources.read(name), 3) for name in self.streamed}
-        for delivery, waves in enumerate([(0, 1), (2,)]):
-            files_per_batch = {}
-            for name, rows in history.items():
-                folder = Location(spark, f"{inbox}/{name}/history-{delivery}")
-                # A delivery that is complete stays as it is: the query would take rewritten files for new ones.
-                if not (folder / "_SUCCESS").exists():
-                    rows.where(F.col("wave").isin(*waves)).write.mode("overwrite").partitionBy("wave").parquet(folder.path)
-                files_per_batch[name] = max(1, *(len((folder / f"wave={wave}").names()) for wave in waves))
-            self.start(run, inbox, target_dir, files_per_batch=files_per_batch).awaitTermination()
+        inbox = f"{target_dir}/inbox/{self.name}"
+        files_per_batch = {
+            name: _deliver_history(run.sources.read(name), columns, f"{inbox}/{name}/history")
+            for name, columns in self.streamed.items()
+        }
+        query = self.start(run, inbox, target_dir, files_per_batch=files_per_batch, interval="1 day")
+        try:
+            while query.lastProgress is None and not query.awaitTermination(_POLL_SECONDS):
+                continue
+        finally:
+            query.stop()
+        self.start(run, inbox, target_dir, files_per_batch=files_per_batch).awaitTermination()
         return self.read(run, target_dir)
 
-    def _table(self, spark: SparkSession, target_dir: str) -> PartitionedTable:
-        return PartitionedTable(spark, f"{target_dir}/{self.name}", _SEGMENT)
+    def _table(self, run: Run, target_dir: str) -> PartitionedTable:
+        return PartitionedTable(run.sources.spark, f"{target_dir}/{self.name}", _SEGMENT)
+
+    def _stream(self, run: Run, streams: Mapping[str, DataFrame]) -> DataFrame:
+        """The streaming plan."""
+        return self.build(replace(run, sources=run.sources.rebound(**streams)))
+
+    def _changes(self, run: Run, batch: DataFrame) -> DataFrame:
+        """One row per changed key, from one batch of the streaming plan."""
+        return batch
+
+    def _combine(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        """The new contents of the changed segments."""
+        return replace_by_key(stored, changes, self.key)
+
 
+class AdditiveLiveTable(LiveTable):
+    """A live table over one stream whose columns, apart from the key, are all sums.
 
-def _in_waves(rows: DataFrame, count: int) -> DataFrame:
-    """Number the rows' ``wave`` from 0, in ``count`` spans of arrival time that hold about equally many."""
-    arrival = F.col("loaded_at")
-    cuts = rows.select(F.percentile_approx(arrival, [k / count for k in range(1, count)], 100).cast("array<string>"))
-    later = ((arrival > F.lit(cut).cast("timestamp_ntz")).cast("int") for cut in cuts.first()[0] or ())
-    return rows.withColumn("wave", sum(later, F.lit(0)))
+    Each batch is aggregated on its own and added to the table, which is the only state. ``build`` therefore runs as a
+    batch plan, where adaptive execution can split a hot key in a join with master data; in a stateful stream it can't.
+    A row remembers the last batch that was added to it, so a repeated batch isn't added again.
+    """
+
+    def _stream(self, run: Run, streams: Mapping[str, DataFrame]) -> DataFrame:
+        (stream,) = streams.values()
+        return stream
+
+    def _changes(self, run: Run, batch: DataFrame) -> DataFrame:
+        return super()._stream(run, dict.fromkeys(self.streamed, batch))
+
+    def _combine(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
+        def side(name: str, is_stored: bool) -> Column:
+            return F.max(F.when(F.col("is_stored") == is_stored, F.col(name)))
+
+        is_repeat = side(_BATCH_ID, True) >= side(_BATCH_ID, False)
+        sums = (
+            F.when(is_repeat, side(name, True)).otherwise(F.sum(name)).cast(data_type).alias(name)
+            for name, data_type in changes.dtypes
+            if name not in (*self.key, _BATCH_ID, _SEGMENT)
+        )
+        both = stored.withColumn("is_stored", F.lit(True)).unionByName(changes.withColumn("is_stored", F.lit(False)))
+        return both.groupBy(*self.key, _SEGMENT).agg(*sums, F.max(_BATCH_ID).alias(_BATCH_ID))
+
+
+def _deliver_history(rows: DataFrame, columns: tuple[str, ...], path: str) -> int:
+    """Copy ``columns`` to ``path`` in waves of about equal size, and return how many files make up one wave.
+
+    A copy that is complete stays as it is, because a query would take rewritten files for new ones.
+    """
+    folder = Location(rows.sparkSession, path)
+    if not (folder / "_SUCCESS").exists():
+        wave = F.width_bucket(F.hash(*columns), F.lit(-(2**31)), F.lit(2**31), _REPLAY_WAVES)
+        rows.select(*columns, wave.alias("wave")).write.mode("overwrite").partitionBy("wave").parquet(folder.path)
+    return max((len((folder / name).names()) for name in folder.names() if name.startswith("wave=")), default=1)
