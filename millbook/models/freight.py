@@ -28,10 +28,10 @@ _RIDGE = 1e-4
 
 
 def _features(typical_volume: float, typical_distance: float) -> list[Column]:
-    """Each cost driver overall, and once more per segment. A missing size is taken to be the typical one."""
+    """Each basis of a charge overall, and once more per segment. A missing size is taken to be the typical one."""
     volume = positive_part(F.coalesce(F.col("volume_m3").cast("double"), F.lit(typical_volume)))
     distance = positive_part(F.coalesce(F.col("distance_km").cast("double"), F.lit(typical_distance)))
-    drivers = [volume * distance, volume, F.lit(1.0)]
+    charges = [F.lit(1.0), volume, volume * distance]
     segments = [
         ~F.col("is_urban"),
         F.col("region") == REGIONS["centre"],
@@ -39,12 +39,12 @@ def _features(typical_volume: float, typical_distance: float) -> list[Column]:
         F.col("delivery_type") == "COURIER",
         F.col("delivery_type") == "RAIL",
     ]
-    return [*drivers, *(F.when(segment, driver).otherwise(0.0) for segment in segments for driver in drivers)]
+    return [*charges, *(F.when(segment, charge).otherwise(0.0) for segment in segments for charge in charges)]
 
 
 @dataclass(frozen=True)
 class FreightModel:
-    """A fitted tariff. Without coefficients it predicts 0."""
+    """A fitted tariff. With a single coefficient it is a flat fee."""
 
     typical_volume: float = 0.0
     typical_distance: float = 0.0
@@ -54,18 +54,20 @@ class FreightModel:
     def fit(cls, lines: DataFrame) -> FreightModel:
         """Learn from the delivery lines that have an ``allocated_cost``."""
         lines = lines.where(F.col("allocated_cost").isNotNull())
-        count, volume, distance = lines.select(
-            F.count("*"), *(F.exp(F.avg(F.log(name))) for name in ("volume_m3", "distance_km"))
+        cost = F.col("allocated_cost").cast("double")
+        lowest, highest, volume, distance = lines.select(
+            F.min(cost), F.max(cost), *(F.exp(F.avg(F.log(name))) for name in ("volume_m3", "distance_km"))
         ).first()
-        if count == 0:
-            return cls()
+        if lowest == highest:
+            return cls(coefficients=(lowest or 0.0,))
         volume, distance = volume or 1.0, distance or 1.0
         features = _features(volume, distance)
         # Errors grow with the size of a job. Unweighted, the few largest jobs would decide the price of all.
-        weight = 1 / F.pow(1 + features[0] / (volume * distance), 2)
+        _, _, m3_km, *_ = features
+        weight = 1 / F.pow(1 + m3_km / (volume * distance), 2)
         examples = lines.select(
             array_to_vector(F.array(*features)).alias("features"),
-            F.col("allocated_cost").cast("double").alias("label"),
+            cost.alias("label"),
             weight.alias("weight"),
         )
         regression = LinearRegression(solver="normal", fitIntercept=False, regParam=_RIDGE, weightCol="weight")

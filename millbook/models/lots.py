@@ -1,8 +1,8 @@
 """The risk that an incoming lot fails inspection.
 
-A logistic regression learns the part of the risk that comes from the lot's size and its item. Suppliers are too many
-to be features; each gets an offset to the log-odds instead, from how far its own lots departed from the regression,
-shrunk toward none while it has had few (one Newton step for a random intercept).
+A logistic regression learns the part of the risk that comes from the lot's size and its item's attributes. Suppliers
+and items are too many to be features. Each gets an offset to the log-odds instead, from how far its own lots departed
+from the regression, shrunk toward none while it has had few (one Newton step for a random intercept).
 """
 
 from __future__ import annotations
@@ -28,8 +28,8 @@ _FEATURES = [*_ITEM_ATTRIBUTES, "log_size", "has_size"]
 _HASHED_FEATURES = 1024
 _PENALTY = 0.01
 
-# One over the variance that supplier offsets are expected to have.
-_SUPPLIER_PRECISION = 1.5
+# One over the variance that offsets are expected to have: suppliers differ more than items do.
+_OFFSET_PRECISIONS = {"party_id": 1.5, "item_code": 5.0}
 
 
 def _probability(log_odds: Column) -> Column:
@@ -39,8 +39,8 @@ def _probability(log_odds: Column) -> Column:
 def score_lots(history: DataFrame, lots: DataFrame) -> DataFrame:
     """Add ``risk`` to ``lots``, learned from ``is_failed`` in ``history``.
 
-    Both have ``party_id``, ``quantity`` and the item's attributes. Sizes are rounded to half powers of two, so the
-    regression iterates over counts of like lots and not over the lots themselves.
+    Both have ``party_id``, ``item_code``, ``quantity`` and the item's attributes. Sizes are rounded to half powers of
+    two, so the regression iterates over counts of like lots and not over the lots themselves.
     """
     size = {"log_size": F.round(2 * F.log2(1 + positive_part("quantity"))) / 2, "has_size": F.isnotnull("quantity")}
     history = history.withColumns(size).withColumn("label", F.col("is_failed").cast("double"))
@@ -50,17 +50,19 @@ def score_lots(history: DataFrame, lots: DataFrame) -> DataFrame:
         return lots.withColumn("risk", F.lit((failed + 1) / (inspected + 2)))
 
     hasher = FeatureHasher(inputCols=_FEATURES, outputCol="features", numFeatures=_HASHED_FEATURES)
-    regression = LogisticRegression(weightCol="lots", regParam=_PENALTY, tol=1e-4).fit(hasher.transform(alike))
+    regression = LogisticRegression(weightCol="lots", regParam=_PENALTY).fit(hasher.transform(alike))
 
     def with_log_odds(rows: DataFrame) -> DataFrame:
         scored = regression.transform(hasher.transform(rows))
         return scored.select(*rows.columns, vector_to_array("rawPrediction")[1].alias("log_odds"))
 
     expected = _probability(F.col("log_odds"))
-    offset = F.sum(F.col("label") - expected) / (F.sum(expected * (1 - expected)) + _SUPPLIER_PRECISION)
-    suppliers = with_log_odds(history).groupBy("party_id").agg(offset.alias("offset"))
-    scored = attach(with_log_odds(lots.withColumns(size)), suppliers, "party_id")
-    return scored.select(*lots.columns, _probability(F.col("log_odds") + or_zero("offset")).alias("risk"))
+    fitted, scored = with_log_odds(history), with_log_odds(lots.withColumns(size))
+    for key, precision in _OFFSET_PRECISIONS.items():
+        offset = F.sum(F.col("label") - expected) / (F.sum(expected * (1 - expected)) + precision)
+        scored = attach(scored, fitted.groupBy(key).agg(offset.alias("offset")), key)
+        scored = scored.withColumn("log_odds", F.col("log_odds") + or_zero("offset")).drop("offset")
+    return scored.select(*lots.columns, expected.alias("risk"))
 
 
 def lot_failure_model(

@@ -52,7 +52,7 @@ def _climb(
     """Fold a ``value`` along every node's path upward. ``up`` stays set where the walk ended before the path did.
 
     ``merge(own, above)`` joins the values of two consecutive stretches of a path; ``above`` is null at a missing
-    parent. The walk ends when a hop brings no node any news, as judged by ``is_news(before, after)``: whatever lay
+    parent. The walk ends when a hop brings no node any news, according to ``is_news(before, after)``: whatever lay
     further up for some node would have been at exactly this distance for one of its ancestors.
     """
     state = nodes.select("node", F.col("parent").alias("up"), start.alias("value"))

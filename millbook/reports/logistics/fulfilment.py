@@ -95,7 +95,7 @@ FULFILMENT_SLA = Report("fulfilment_sla", build_fulfilment_sla, key=("order_no",
 def fulfilment_sla(spark: SparkSession, source: str | Sources, **options) -> DataFrame:
     """Load whether each shipment was invoiced within the days allowed for its customer, province and value.
 
-    A note is judged per industry and class of its goods. One that isn't invoiced yet runs up to the run date. ``rate``
+    A note is rated per industry and class of its goods. One that isn't invoiced yet runs up to the run date. ``rate``
     is the percentage of the allowance used, so higher is worse.
     """
     return FULFILMENT_SLA.publish(spark, source, **options)

@@ -3,7 +3,7 @@ WITH findings AS (
     SELECT * FROM process_steps
     WHERE kind = 'WARRANTY' AND acted_at IS NOT NULL
     QUALIFY rank() OVER (PARTITION BY line_id ORDER BY acted_at DESC) = 1
-), judged AS (
+), classified AS (
     SELECT r.item_code, r.kind AS route, r.quantity, r.chain,
            CASE r.kind
                WHEN 'CENTRE' THEN is_covered AND f.action_key = 'OK' AND f.fault_group = 'TECH'
@@ -21,5 +21,5 @@ WITH findings AS (
 SELECT item_code, route, coalesce(sum(quantity), 0)::DECIMAL(28, 4) AS received,
        coalesce(sum(quantity) FILTER (is_technical), 0)::DECIMAL(28, 4) AS technical,
        coalesce(sum(quantity) FILTER (is_technical AND chain <> ''), 0)::DECIMAL(28, 4) AS chain_technical
-FROM judged
+FROM classified
 GROUP BY 1, 2

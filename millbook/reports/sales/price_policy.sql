@@ -1,4 +1,4 @@
--- Each chain's units of an item in 2024 and 2025, its listing deadline and four reference prices.
+-- Each chain's units of an item in 2024 and 2025, its listing deadline and four list prices.
 WITH chains AS (
     SELECT item_code, chain, f.cost_center,
            coalesce(sum(quantity) FILTER (f.kind = 'SALE' AND year(month_date) = 2024), 0)::DECIMAL(28, 4) AS last_year,

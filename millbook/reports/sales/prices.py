@@ -57,7 +57,7 @@ def _price_terms(run: Run, *price_lists: str) -> DataFrame:
 
 
 def price_policy(spark: SparkSession, source: str | Sources, **options) -> DataFrame:
-    """Each retail chain's units of an item this year and last, its listing deadline, and four reference prices.
+    """Each retail chain's units of an item this year and last, its listing deadline, and four list prices.
 
     Base and retail are the newest general prices, future ones included. Promotion and net are the highest, net for the
     price group of the chain's buying stores.

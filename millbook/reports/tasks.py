@@ -10,7 +10,7 @@ from millbook.rules import FACTORY_REGION
 
 
 def task_forest(run: Run) -> DataFrame:
-    """All tasks with ``node`` and ``parent``: their ids in one case, since references are written in either."""
+    """All tasks with ``node`` and ``parent``: their ids in one case, since parent ids are written in either."""
     return run.sources.tasks().withColumns({"node": F.upper("task_id"), "parent": F.upper("parent_id")})
 
 

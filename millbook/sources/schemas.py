@@ -2,7 +2,7 @@
 
 Sources of like shape are stacked in one table and told apart by ``kind``. Fact tables may repeat a row; a repeat is
 an exact copy, id included. Master tables have one row per id, and ``master_codes`` one per code and kind. Any other
-column may be null and any reference may lead nowhere.
+column may be null and any foreign key may lead nowhere.
 """
 
 SCHEMAS = {

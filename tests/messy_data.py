@@ -105,7 +105,7 @@ _TABLES = {
     "monthly_figures": (6000, ["kind", "loaded_at"], {
         "kind": ["SALE", "FORECAST"] * 5 + ["SELLOUT"] * 3
         + ["LISTING", "COVER", "ITEM_TARGET", "AMOUNT_TARGET", "STORAGE", "SCORE", "SPACE_QUOTA"],
-        "month_date": MONTHS * 4 + DAYS,
+        "month_date": MONTHS * 4 + DAYS + ["2025-06-18"] * 4,
         "site": ["S1", "S2", "S3", "s1"],
     }),
     "stock_ages": (900, ["snapshot_on", "loaded_at"], {
@@ -140,7 +140,7 @@ _TABLES = {
         "item_type": ["S"] * 8 + ["B", "L", "P", "R"],
         "item_status": ["A"] * 8 + [" A", "B", "D", "E", "F"],
         "item_group": GROUPS,
-        "unit_volume": ["0.145", "0.5", " 0.25 ", "5e-3", ".5", "-0.05", "0", "n/a", "0,5", "1d", "NaN", "Infinity", "1e999"],
+        "unit_volume": ["0.145", "0.5", " 0.25 ", "5e-3", ".5", "-0.05", "0", "n/a", "0,5", "1d", "NaN", "1e999"],
         "is_off": [False, False, True],
         "is_discount": [False, False, True],
         "stock_account": ["156100", "156100", "156200"],
@@ -213,13 +213,16 @@ def write_messy_extracts(folder: Path, seed: int) -> str:
     for position, task in enumerate(tables["work_tasks"]):
         # Mostly the task before, which makes long chains; otherwise anything, which makes loops and orphans.
         near = [TASKS[position - 1], TASKS[position - 1].upper()] * 5
-        task["parent_id"] = draw([*near, TASKS[(position + rng.randrange(4)) % len(TASKS)], rng.choice([*TASKS, "", "x"])])
+        ahead = TASKS[(position + rng.randrange(4)) % len(TASKS)]
+        task["parent_id"] = draw([*near, ahead, rng.choice([*TASKS, "", "x"])])
     tables["work_tasks"][7]["parent_id"] = ""
     tables["master_codes"] = [
         row("master_codes", _CODE_VALUES | {"purpose": _PURPOSES.get(kind)}) | {"kind": kind, "code": code}
         for kind, codes in _CODES.items()
         for code in codes
     ]
+    selling = next(code for code in tables["master_codes"] if code["code"] == COST_CENTERS[0])
+    selling.update(is_active=True, purpose="SALES", channel="GT")
     for source in _REPEATING:
         tables[source] += rng.choices(tables[source], k=len(tables[source]) // 10)
     for rows in tables.values():

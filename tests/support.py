@@ -5,7 +5,8 @@ from __future__ import annotations
 import datetime as dt
 import math
 import re
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from decimal import Decimal
 from pathlib import Path
@@ -57,11 +58,16 @@ def write_extracts(folder: Path, tables: Mapping[str, Sequence[Mapping]]) -> str
     return str(folder)
 
 
-def run_sql(sql: str, folder: str) -> pa.Table:
+def sql_of(name: str) -> str:
+    return SQL_FILES[name].read_text(encoding="utf-8")
+
+
+def run_sql(sql: str, folder: str, views: Mapping[str, str] | None = None) -> pa.Table:
+    """Run SQL in DuckDB over a folder of extracts. ``views`` may redefine a source as a query on ``stored``."""
     with duckdb.connect() as connection:
         for source in SCHEMAS:
-            path = Path(folder) / f"{source}.parquet"
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(source)
+            view = (views or {}).get(source, "FROM stored")
+            connection.sql(f"CREATE VIEW {source} AS WITH stored AS (FROM '{folder}/{source}.parquet') {view}")
         return connection.sql(sql).to_arrow_table()
 
 
@@ -81,16 +87,33 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     got, wanted = (sorted(zip(*table.to_pydict().values()), key=_order_key) for table in (actual, expected))
     for got_row, wanted_row in zip(got, wanted):
-        differences = {name: pair for name, *pair in zip(actual.column_names, got_row, wanted_row) if not _is_same(*pair)}
+        cells = zip(actual.column_names, got_row, wanted_row)
+        differences = {name: pair for name, *pair in cells if not _is_same(*pair)}
         assert not differences, f"{differences} in {got_row[:4]}; {len(got)} rows against {len(wanted)}"
     assert len(got) == len(wanted)
 
 
-def assert_matches_sql(result: DataFrame, name: str, folder: str) -> int:
-    """Compare a result with the SQL file of that name, and return the number of rows."""
-    expected = run_sql(SQL_FILES[name].read_text(encoding="utf-8"), folder)
-    assert_same_table(result.toArrow(), expected)
-    return expected.num_rows
+@contextmanager
+def started_together(request, work: Callable[..., object]) -> Iterator[dict[tuple, Future]]:
+    """Start ``work(**parameters)`` for all selected tests of a module or class, keyed by their sorted parameters.
+
+    A Spark job on a small table is mostly planning, so a few side by side finish much sooner than one after another.
+    """
+    cases = [item.callspec.params for item in request.session.items if request.node in item.listchain()]
+    pool = ThreadPoolExecutor(4)
+    try:
+        yield {tuple(case[name] for name in sorted(case)): pool.submit(work, **case) for case in cases}
+    finally:
+        pool.shutdown(cancel_futures=True)
+
+
+def plan_of(result: DataFrame) -> str:
+    """The physical plan; after an action on ``result``, the one that adaptive execution ended up with."""
+    return result._jdf.queryExecution().executedPlan().toString()
+
+
+def files_in(folder: str | Path) -> set[Path]:
+    return set(Path(folder).rglob("*.parquet"))
 
 
 def rows_of(result: DataFrame, *columns: str) -> list[tuple]:

@@ -3,16 +3,24 @@
 import pytest
 
 from millbook import catalog
-from tests.support import SQL_FILES, assert_matches_sql
+from tests.support import SQL_FILES, assert_same_table, run_sql, sql_of, started_together
 
 QUERIES = catalog.queries()
 
 
-@pytest.mark.parametrize("name", SQL_FILES)
-def test_sample_extracts(spark, sample, name):
-    assert assert_matches_sql(QUERIES[name](spark, sample), name, sample) > 0
+@pytest.fixture(scope="module")
+def comparisons(request, spark, sample, messy):
+    def compute(data, name):
+        folder = {"sample": sample, "messy": messy}[data]
+        return QUERIES[name](spark, folder).toArrow(), run_sql(sql_of(name), folder)
+
+    with started_together(request, compute) as futures:
+        yield futures
 
 
 @pytest.mark.parametrize("name", SQL_FILES)
-def test_messy_extracts(spark, messy, name):
-    assert assert_matches_sql(QUERIES[name](spark, messy), name, messy) > 0
+@pytest.mark.parametrize("data", ["sample", "messy"])
+def test_query_equals_its_sql(comparisons, data, name):
+    actual, expected = comparisons[data, name].result()
+    assert expected.num_rows > 0
+    assert_same_table(actual, expected)
