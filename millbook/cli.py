@@ -6,6 +6,7 @@ import argparse
 import datetime as dt
 import inspect
 import json
+import logging
 from collections.abc import Sequence
 from pathlib import Path
 
@@ -80,6 +81,8 @@ def main(argv: Sequence[str] | None = None) -> None:
         _print_catalog()
         return
 
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("millbook").setLevel(logging.INFO)
     spark = create_session(args.master)
     sources, rules = _configure(spark, args)
     if args.command == "follow":

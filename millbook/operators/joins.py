@@ -21,12 +21,13 @@ def key_list(keys: Keys) -> list[str]:
 
 
 def attach(rows: DataFrame, per_key: DataFrame, on: Keys, how: str = "left", where: Column | None = None) -> DataFrame:
-    """Join detail rows, among which one key may be hot, to a result that was aggregated by that key.
+    """Join detail rows, among which one key may be hot, to a side with few rows per key.
 
-    Adaptive execution spreads a hot key over many tasks, but only if both sides come straight out of a shuffle made
-    for that join. An aggregate that is already partitioned by the key gets no such shuffle, and the hot key would stay
-    in one task. Joining on a hash of the key as well makes the shuffle necessary. A side that measures small is still
-    broadcast. ``where`` is a further join condition; the key columns must have the same types on both sides.
+    Adaptive execution splits a hot key over many tasks, but only in a join that has both its shuffles to itself. Next
+    to an aggregate by the same key it hasn't, and the hot key would stay in one task. Joining on a hash of the key as
+    well gives the join its own shuffles. A side that measures small is still broadcast.
+
+    ``where`` is a further join condition. The key columns must have the same types on both sides.
     """
     keys = key_list(on)
     key_hash = F.xxhash64(*keys)

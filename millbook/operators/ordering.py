@@ -54,9 +54,12 @@ def running_totals(
         so_far = window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
         return add_up([F.max(name).over(so_far), F.sum(value).over(so_far)]).cast(TOTAL)
 
-    # Only a key that is cut by a slice boundary has opening rows. They sort first and are dropped afterwards.
+    # Only the last key of a slice can go on in the next one, where it needs opening rows. These sort first and are
+    # dropped afterwards.
+    last_keys = [row[1] for row in sliced.groupBy("_slice").agg(F.max(key)).collect()]
     openings = (
-        sliced.groupBy("_slice", key, *sorted({column for within in balances.values() for column in within}))
+        sliced.where(F.col(key).isNull() | F.col(key).isin(last_keys))
+        .groupBy("_slice", key, *sorted({column for within in balances.values() for column in within}))
         .agg(F.sum(value).alias("_subtotal"))
         .withColumns({name: earlier_slices(within) for name, within in balances.items()})
         .dropna(how="all", subset=list(balances))

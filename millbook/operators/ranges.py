@@ -8,7 +8,7 @@ many rows it has.
 from __future__ import annotations
 
 import datetime as dt
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -105,3 +105,14 @@ def interval_join(rows: DataFrame, day: str, versions: DataFrame, on: Keys, how:
     started = attach(rows, starts, keys, how).withColumn("valid_from", F.array_max(holding)["valid_from"])
     running = F.col(day) <= F.col("valid_to")
     return attach(started.drop("_starts"), versions, [*keys, "valid_from"], how, running).drop("valid_from", "valid_to")
+
+
+def best_in_force(rows: DataFrame, day: str, versions: DataFrame, on: Keys, value: str, pick: Callable) -> DataFrame:
+    """Per key and ``day`` of ``rows``: the ``pick`` (``F.min`` or ``F.max``) of ``value`` over the versions in force.
+
+    However many rows a key has, each of its days is resolved once. Attach the result to the rows by key and day.
+    """
+    keys = key_list(on)
+    distinct_versions = versions.groupBy(*keys, "valid_from", "valid_to").agg(pick(value).alias(value))
+    in_force = interval_join(rows.select(*keys, day).distinct(), day, distinct_versions, keys, "inner")
+    return in_force.groupBy(*keys, day).agg(pick(value).alias(value))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
@@ -14,6 +15,8 @@ from millbook.rules import Rules
 from millbook.sources import PartitionedTable, Sources
 from millbook.sources.storage import materialize, scratch_folder
 
+_log = logging.getLogger(__name__)
+
 # The table's note of the date whose partition holds the first load.
 _FIRST_LOAD = "first_load"
 
@@ -54,24 +57,30 @@ class Report:
         """
         table = self.table(run.sources.spark, target_dir)
         table.recover()
-        stored_days = table.partitions()
-        if stored_days and not (full_refresh or self.always_rebuilt):
-            is_first_day = str(run.date) == (table.note(_FIRST_LOAD) or stored_days[0])
-            run = replace(run, incremental=run.incremental or not is_first_day, target=table.read())
-            batch = stamp(self.build(run), run.date)
-            if self.key:
-                table.delete_insert(batch, self.key, [run.date])
-            else:
-                table.replace_partition(batch, run.date)
-            return table
-
-        batch = stamp(self.build(replace(run, incremental=False, target=None)), run.date)
+        if full_refresh or self.always_rebuilt or not table.exists():
+            self._rebuild(table, run)
+        else:
+            self._update(table, run)
+        return table
+
+    def _rebuild(self, table: PartitionedTable, run: Run) -> None:
+        _log.info("%s: loading all history for %s", self.name, run.date)
+        batch = stamp(self.build(replace(run, incremental=False, read_target=None)), run.date)
         # An existing table is given up only once its replacement has been computed.
-        table.rebuild(materialize(batch) if stored_days else batch)
+        table.rebuild(materialize(batch) if table.exists() else batch)
         if not table.exists():
             table.replace_partition(batch.limit(0), run.date)
         table.add_note(_FIRST_LOAD, run.date)
-        return table
+
+    def _update(self, table: PartitionedTable, run: Run) -> None:
+        is_first_day = str(run.date) == (table.note(_FIRST_LOAD) or table.partitions()[0])
+        run = replace(run, incremental=run.incremental or not is_first_day, read_target=table.read)
+        _log.info("%s: %s for %s", self.name, "incremental load" if run.incremental else "first load again", run.date)
+        batch = stamp(self.build(run), run.date)
+        if self.key:
+            table.delete_insert(batch, self.key, [run.date])
+        else:
+            table.replace_partition(batch, run.date)
 
     def shown(self, table: PartitionedTable) -> DataFrame:
         """The stored rows, without the columns that only serve the table."""

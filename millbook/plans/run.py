@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import datetime as dt
 import operator
-from dataclasses import dataclass, replace
+from collections.abc import Callable
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -31,8 +32,8 @@ class Run:
     rules: Rules = Rules()
     #: False on a first load and on a full refresh.
     incremental: bool = False
-    #: The report's own table before this run, if it has one.
-    target: DataFrame | None = None
+    #: Opens the report's own table, if it has one. Most slices never need it, and it can be slow to list.
+    read_target: Callable[[], DataFrame] | None = None
 
     @classmethod
     def of(
@@ -63,26 +64,26 @@ class Run:
             return dates.on_day(column, self.date) | dates.on_day(column, dates.add_months(self.date, -12))
         return dates.in_years(column, self.date, -1, 0)
 
-    def high_water_slice(self, *columns: str, mark: str | None = None) -> Column:
+    def high_water_slice(self, *columns: str, mark: str | None = None, ignore_own_day: bool = False) -> Column:
         """Rows in which any of ``columns`` is at or above the highest value that the target holds for it.
 
-        ``mark`` names one column of the target to compare all of them with instead. If a mark is missing, because
-        there is no target, no row or only nulls, every row is kept.
+        ``mark`` names one column of the target to compare all of them with instead. With ``ignore_own_day``, earlier
+        runs for the same date don't raise the marks. If a mark is missing, because there is no target, no row or only
+        nulls, every row is kept.
         """
-        if self.target is None:
+        if self.read_target is None:
             return F.lit(True)
+        target = self.read_target()
+        if ignore_own_day:
+            target = target.where(F.col("data_date") != self.date)
         stored = [mark or column for column in columns]
         # As text, a value comes back from the JVM without any time zone being applied.
-        highest = self.target.select(*(F.max(name).cast("string") for name in stored)).first()
+        highest = target.select(*(F.max(name).cast("string") for name in stored)).first()
         if None in tuple(highest):
             return F.lit(True)
-        marks = (F.lit(value).cast(self.target.schema[name].dataType) for name, value in zip(stored, highest))
+        marks = (F.lit(value).cast(target.schema[name].dataType) for name, value in zip(stored, highest))
         return reduce(operator.or_, (F.col(column) >= value for column, value in zip(columns, marks)))
 
     def new_keys(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows whose ``key`` is in no partition of the target."""
-        return rows if self.target is None else rows.join(self.target.select(key), key, "left_anti")
-
-    def before_own_day(self) -> Run:
-        """This run, blind to what earlier runs for the same date have written."""
-        return self if self.target is None else replace(self, target=self.target.where(F.col("data_date") != self.date))
+        return rows if self.read_target is None else rows.join(self.read_target().select(key), key, "left_anti")

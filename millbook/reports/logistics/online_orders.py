@@ -12,7 +12,7 @@ from millbook.functions.dates import ONE_DAY, day_of, month_start
 from millbook.functions.numbers import PRODUCT, exact_product
 from millbook.functions.text import decode
 from millbook.operators.joins import attach, flag_member, latest_per_key
-from millbook.operators.ranges import interval_join
+from millbook.operators.ranges import best_in_force, interval_join
 from millbook.plans import DEFAULT_RUN_DATE, Report, Run
 from millbook.reports.common import of_known_items
 from millbook.sources import Sources
@@ -43,10 +43,13 @@ def _furthest_then_latest() -> list[Column | str]:
     return [stage_reached(), "acted_at", "step_id"]
 
 
+def _online_lines(run: Run) -> DataFrame:
+    return run.sources.documents("ONLINE").withColumn("ordered_on", day_of("created_at"))
+
+
 def _ordered_items(run: Run, *columns: str | Column) -> DataFrame:
     """One row per online order and known item, from the first of its lines."""
-    lines = run.sources.documents("ONLINE")
-    first_lines = latest_per_key(lines, ["order_no", "item_code"], [reversed_id("doc_line_id")], *columns)
+    first_lines = latest_per_key(_online_lines(run), ["order_no", "item_code"], [reversed_id("doc_line_id")], *columns)
     return of_known_items(first_lines, run)
 
 
@@ -68,14 +71,11 @@ def build_order_status(run: Run) -> DataFrame:
         F.col("acted_at").alias("event_at"),
         F.col("tracking_no").alias("event_tracking_no"),
     )
-    lines = _ordered_items(run, day_of("created_at").alias("ordered_on"), "quantity", "tracking_no")
-    bundles = _bundle_terms(run).groupBy("item_code", "valid_from", "valid_to").agg(F.min("component").alias("part"))
+    lines = _ordered_items(run, "ordered_on", "quantity", "tracking_no")
     moving = attach(lines, leading, "order_no", "inner")
-    resolved = (
-        interval_join(moving, "ordered_on", bundles, "item_code")
-        .groupBy(*moving.columns)
-        .agg(F.min("part").alias("part"))
-        .withColumns({"ordered_item": F.col("item_code"), "item_code": F.coalesce("part", "item_code")})
+    components = best_in_force(_online_lines(run), "ordered_on", _bundle_terms(run), "item_code", "component", F.min)
+    resolved = attach(moving, components, ["item_code", "ordered_on"]).withColumns(
+        {"ordered_item": F.col("item_code"), "item_code": F.coalesce("component", "item_code")}
     )
     packed = run.sources.steps("PACK").groupBy("order_no", "item_code").agg(F.max("quantity").alias("packed"))
     return attach(resolved, packed, ["order_no", "item_code"]).select(
@@ -141,9 +141,9 @@ def bundle_component_demand(spark: SparkSession, source: str | Sources, **option
     """Monthly online demand per real item: each bundle gives way to the components valid when it was ordered."""
     run = Run.of(spark, source, **options)
     daily = (
-        run.sources.documents("ONLINE")
+        _online_lines(run)
         .where(F.col("item_code").isNotNull())
-        .groupBy("item_code", day_of("created_at").alias("ordered_on"))
+        .groupBy("item_code", "ordered_on")
         .agg(total("quantity").alias("quantity"))
     )
     components = (

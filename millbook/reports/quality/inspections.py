@@ -108,7 +108,7 @@ def build_test_requests(run: Run) -> DataFrame:
         .agg(F.count_if(is_decided()).alias("decided"), F.count("*").alias("steps"))
     )
     # A batch replaces whole requests. A mark raised by today's own rows would bring back only some of their lines.
-    is_changed = run.before_own_day().high_water_slice("modified_at")
+    is_changed = run.high_water_slice("modified_at", ignore_own_day=True)
     lines = (
         run.sources.requests("TEST")
         .where(F.col("is_active") & is_changed)

@@ -10,7 +10,7 @@ from millbook.functions.dates import day_of, in_years
 from millbook.functions.numbers import or_zero
 from millbook.functions.text import or_empty
 from millbook.operators.joins import attach
-from millbook.operators.ranges import interval_join
+from millbook.operators.ranges import best_in_force
 from millbook.operators.reshape import once_per_id
 from millbook.plans import Report, Run
 from millbook.reports.common import SALES, class_names, documents, group_code
@@ -65,7 +65,7 @@ def price_policy(spark: SparkSession, source: str | Sources, **options) -> DataF
     run = Run.of(spark, source, **options)
     is_sale = F.col("kind") == "SALE"
     stores = run.sources.parties().where(F.col("chain").isNotNull()).select("party_id", "chain", "price_group")
-    chains = (
+    per_store = (
         run.sources.figures("SALE", "LISTING")
         .where(is_sale | F.col("is_active"))
         .join(run.sources.lookup("COST_CENTER", "cost_center"), "cost_center")
@@ -76,7 +76,9 @@ def price_policy(spark: SparkSession, source: str | Sources, **options) -> DataF
             F.max(F.when(~is_sale, F.col("month_date"))).alias("deadline"),
         )
         .join(stores, "party_id")
-        .join(run.sources.items().select("item_code", "industry"), "item_code")
+    )
+    chains = (
+        attach(per_store, run.sources.items().select("item_code", "industry"), "item_code", "inner")
         .where(~is_sale | F.col("industry").isNotNull())
         .groupBy("item_code", "chain", "cost_center")
         .agg(
@@ -114,18 +116,10 @@ def order_price_check(spark: SparkSession, source: str | Sources, **options) ->
     lines = documents(run, SALES, "ORDER").withColumn("ordered_on", day_of("created_at"))
     terms = _price_terms(run, "BASE").where(F.col("rate").isNotNull())
 
-    def agreed(name: str, candidates: DataFrame, keys: list[str]) -> DataFrame:
-        highest_id = F.max(F.struct("term_id", "rate")).alias(name)
-        versions = candidates.groupBy(*keys, "valid_from", "valid_to").agg(highest_id)
-        days = lines.select(*keys, "ordered_on").distinct()
-        in_force = interval_join(days, "ordered_on", versions, keys, "inner")
-        return in_force.groupBy(*keys, "ordered_on").agg(F.max(name).alias(name))
-
-    own = agreed("own", terms.where(F.col("party_id").isNotNull()), ["item_code", "party_id"])
-    general = agreed("general", terms.where(F.col("party_id").isNull()), ["item_code"])
     checked = once_per_id(lines, "doc_line_id", "item_code", "party_id", "ordered_on", "unit_price")
-    checked = attach(checked, own, ["item_code", "party_id", "ordered_on"])
-    checked = attach(checked, general, ["item_code", "ordered_on"])
+    for name, keys in {"own": ["item_code", "party_id"], "general": ["item_code"]}.items():
+        offers = terms.where(F.isnull("party_id") == (name == "general")).withColumn(name, F.struct("term_id", "rate"))
+        checked = attach(checked, best_in_force(lines, "ordered_on", offers, keys, name, F.max), [*keys, "ordered_on"])
 
     term = F.coalesce("own", "general")
     paid, listed = F.col("unit_price"), term["rate"]

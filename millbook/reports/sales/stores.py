@@ -122,8 +122,9 @@ def store_coverage(spark: SparkSession, source: str | Sources, **options) -> Dat
 def store_coverage_by_size(spark: SparkSession, source: str | Sources, **options) -> DataFrame:
     """The counts of ``store_coverage`` per store size, with the share of planned stores that do display the item."""
     run = Run.of(spark, source, **options)
-    return (
-        of_known_items(_presence_by_store(run).where(F.col("is_listed") | F.col("sells")), run)
+    by_size = (
+        _presence_by_store(run)
+        .where(F.col("is_listed") | F.col("sells"))
         .groupBy(*_SHELF, "store_size")
         .agg(
             F.count_if("is_listed").alias("listed"),
@@ -132,6 +133,7 @@ def store_coverage_by_size(spark: SparkSession, source: str | Sources, **options
             percent(F.count_if(F.col("is_planned") & F.col("is_covered")), F.count_if("is_planned")).alias("cover_pct"),
         )
     )
+    return of_known_items(by_size, run)
 
 
 def listing_deliveries(spark: SparkSession, source: str | Sources, **options) -> DataFrame:

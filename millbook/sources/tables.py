@@ -9,7 +9,6 @@ from __future__ import annotations
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millbook.operators.joins import replace_by_key
@@ -53,7 +52,7 @@ class PartitionedTable:
 
     def replace_partition(self, rows: DataFrame, value: object) -> None:
         """Make ``rows``, which all belong to partition ``value``, that whole partition, even if there are none."""
-        partition = self.location / f"{self.partition_by}={value}"
+        partition = self._partition(value)
         before = partition.names()
         self._write(rows, self.location, "dynamic")
         if partition.names() == before:
@@ -81,9 +80,13 @@ class PartitionedTable:
         batch = batch.persist()
         try:
             # One value per partition folder.
-            touched = [row[0] for row in batch.select(self.partition_by).distinct().collect()]
-            if touched:
-                self._stage_and_publish(combine(self.read().where(F.col(self.partition_by).isin(touched)), batch))
+            touched = {str(row[0]) for row in batch.select(self.partition_by).distinct().collect()}
+            if touched & stored:
+                reader = self.spark.read.schema(batch.schema).option("basePath", self.location.path)
+                rows = reader.parquet(*(self._partition(value).path for value in sorted(touched & stored)))
+                self._stage_and_publish(combine(rows, batch))
+            elif touched:
+                self._write(batch, self.location, "dynamic")
         finally:
             batch.unpersist()
 
@@ -104,6 +107,9 @@ class PartitionedTable:
                 self._write(self.spark.read.parquet((pending / stage).path), self.location, "dynamic")
                 (pending / (stage + _DONE)).touch()
 
+    def _partition(self, value: object) -> Location:
+        return self.location / f"{self.partition_by}={value}"
+
     def _stage_and_publish(self, partitions: DataFrame) -> None:
         """Overwrite partitions with rows derived from them, keeping a complete copy until the swap is over."""
         pending = self.location / _PENDING

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import threading
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -17,9 +19,17 @@ from millbook.sources.storage import Location
 
 _SEGMENT = "segment"
 _BATCH_ID = "batch_id"
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# Bounds a batch, and with it the copies of one row that can meet in a task, since streams drop them after the shuffle.
+_MAX_FILES_PER_BATCH = 1000
+
 _REPLAY_WAVES = 3
+_BYTES_PER_SEGMENT = 32 * 1024 * 1024
 _POLL_SECONDS = 0.05
 
+_starting = threading.Lock()
+
 
 @dataclass(frozen=True)
 class LiveTable:
@@ -29,8 +39,7 @@ class LiveTable:
     keeps its state, without a watermark because no row is ever too late, and emits the new value of each changed key.
     Writing those values twice does no harm, so a batch that is repeated after a stop doubles nothing.
 
-    The table is cut into as many segments as the session has shuffle partitions when it is first started. A batch
-    rewrites only the segments that it changes.
+    The table is cut into segments, and a batch rewrites only those that it changes.
     """
 
     name: str
@@ -49,24 +58,25 @@ class LiveTable:
         *,
         files_per_batch: Mapping[str, int] | None = None,
         interval: str | None = None,
+        segments: int | None = None,
     ) -> StreamingQuery:
         """Follow the Parquet files under ``<inbox>/<source name>``, from wherever an earlier start left off.
 
         With an ``interval`` such as "1 minute" the query runs until it is stopped; without, until it has caught up.
+        The first start fixes the ``segments`` of table and state, by default at the session's shuffle partitions.
         """
         spark = run.sources.spark
         table = self._table(run, target_dir)
         table.recover()
         if table.note("segments") is None:
-            table.add_note("segments", spark.conf.get("spark.sql.shuffle.partitions"))
-        locality = self.locality() if self.locality else F.hash(*self.key)
-        segment = F.pmod(locality, F.lit(int(table.note("segments")))).cast("int")
+            table.add_note("segments", segments or spark.conf.get(_PARTITIONS))
+        segments = int(table.note("segments"))
+        segment = F.pmod(self.locality() if self.locality else F.hash(*self.key), F.lit(segments)).cast("int")
 
         streams = {}
         for name, columns in self.streamed.items():
-            reader = spark.readStream.schema(SCHEMAS[name]).option("recursiveFileLookup", True)
-            if files_per_batch:
-                reader = reader.option("maxFilesPerTrigger", files_per_batch[name])
+            limit = (files_per_batch or {}).get(name, _MAX_FILES_PER_BATCH)
+            reader = spark.readStream.schema(SCHEMAS[name]).options(recursiveFileLookup=True, maxFilesPerTrigger=limit)
             streams[name] = reader.parquet(f"{inbox}/{name}").select(*columns)
 
         def upsert(batch: DataFrame, batch_id: int) -> None:
@@ -76,7 +86,8 @@ class LiveTable:
 
         writer = self._stream(run, streams).writeStream.outputMode("update").foreachBatch(upsert)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        return writer.option("checkpointLocation", f"{target_dir}/_progress/{self.name}").start()
+        with _state_partitions(spark, segments):
+            return writer.option("checkpointLocation", f"{target_dir}/_progress/{self.name}").start()
 
     def read(self, run: Run, target_dir: str) -> DataFrame:
         """The table as it stands; empty before the first row arrives."""
@@ -90,12 +101,15 @@ class LiveTable:
         three batches. The query is stopped after the first and resumed, which proves early on that its saved progress
         can be read back.
         """
-        inbox = f"{target_dir}/inbox/{self.name}"
+        spark, inbox = run.sources.spark, f"{target_dir}/inbox/{self.name}"
         files_per_batch = {
-            name: _deliver_history(run.sources.read(name), columns, f"{inbox}/{name}/history")
+            name: min(_deliver_history(run.sources.read(name), columns, f"{inbox}/{name}"), _MAX_FILES_PER_BATCH)
             for name, columns in self.streamed.items()
         }
-        query = self.start(run, inbox, target_dir, files_per_batch=files_per_batch, interval="1 day")
+        needed = max(spark.sparkContext.defaultParallelism, Location(spark, inbox).size() // _BYTES_PER_SEGMENT)
+        segments = min(needed, int(spark.conf.get(_PARTITIONS)))
+        # The long interval leaves the query idle after its first batch.
+        query = self.start(run, inbox, target_dir, files_per_batch=files_per_batch, interval="1 day", segments=segments)
         try:
             while query.lastProgress is None and not query.awaitTermination(_POLL_SECONDS):
                 continue
@@ -149,12 +163,24 @@ class AdditiveLiveTable(LiveTable):
         return both.groupBy(*self.key, _SEGMENT).agg(*sums, F.max(_BATCH_ID).alias(_BATCH_ID))
 
 
+@contextmanager
+def _state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
+    """A query takes its number of state partitions from the session at the moment it starts."""
+    with _starting:
+        before = spark.conf.get(_PARTITIONS)
+        spark.conf.set(_PARTITIONS, count)
+        try:
+            yield
+        finally:
+            spark.conf.set(_PARTITIONS, before)
+
+
 def _deliver_history(rows: DataFrame, columns: tuple[str, ...], path: str) -> int:
-    """Copy ``columns`` to ``path`` in waves of about equal size, and return how many files make up one wave.
+    """Copy ``columns`` into ``path`` in waves of about equal size, and return how many files make up one wave.
 
     A copy that is complete stays as it is, because a query would take rewritten files for new ones.
     """
-    folder = Location(rows.sparkSession, path)
+    folder = Location(rows.sparkSession, path) / "history"
     if not (folder / "_SUCCESS").exists():
         wave = F.width_bucket(F.hash(*columns), F.lit(-(2**31)), F.lit(2**31), _REPLAY_WAVES)
         rows.select(*columns, wave.alias("wave")).write.mode("overwrite").partitionBy("wave").parquet(folder.path)

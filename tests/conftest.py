@@ -14,7 +14,8 @@ from tests.support import write_extracts
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
-        "spark.driver.memory": "6g",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": "-Xms4g -XX:+AlwaysPreTouch -XX:+UseParallelGC",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
