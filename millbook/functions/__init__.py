@@ -1,5 +1,7 @@
 """Column expressions shared by the reports. All are built-in Spark functions; none runs Python per row."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,3 +13,8 @@ def as_column(value: ColumnOrName | int) -> Column:
     if isinstance(value, Column):
         return value
     return F.col(value) if isinstance(value, str) else F.lit(value)
+
+
+def bigint_array(values: Iterable[int]) -> Column:
+    """A constant array, sent to the JVM in one piece and not value by value."""
+    return F.expr(f"array({', '.join(f'{value:d}L' for value in values)})").cast("array<bigint>")

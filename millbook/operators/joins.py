@@ -7,40 +7,56 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from millbook.functions import ColumnOrName
+from millbook.functions import ColumnOrName, bigint_array
 from millbook.functions.aggregates import last_by
 from millbook.functions.text import or_empty
 
 Keys = str | Sequence[str]
 
-_KEY_HASH = "_key_hash"
+_ROUTE = "_route"
+
+# A key is hot if it holds this share of the rows.
+_HOT_SHARE = 0.01
 
 
 def key_list(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
-def attach(rows: DataFrame, per_key: DataFrame, on: Keys, how: str = "left", where: Column | None = None) -> DataFrame:
+def attach(
+    rows: DataFrame, per_key: DataFrame, on: Keys, how: str = "left", where: Column | None = None, salted: bool = False
+) -> DataFrame:
     """Join detail rows, among which one key may be hot, to a side with few rows per key.
 
     Adaptive execution splits a hot key over many tasks, but only in a join that has both its shuffles to itself. Next
     to an aggregate by the same key it hasn't, and the hot key would stay in one task. Joining on a hash of the key as
     well gives the join its own shuffles. A side that measures small is still broadcast.
 
+    Spark measures skew in compressed bytes, so it overlooks a mass of identical rows. Where ``rows`` may hold one, ask
+    for a ``salted`` join: an extra pass finds the frequent keys, and only those are spread and their matches repeated.
+
     ``where`` is a further join condition. The key columns must have the same types on both sides.
     """
     keys = key_list(on)
-    key_hash = F.xxhash64(*keys)
-    theirs = {key: f"_their_{key}" for key in [*keys, _KEY_HASH]}
+    own_route = their_route = key_hash = F.xxhash64(*keys)
+    if salted:
+        # At most 1 / _HOT_SHARE keys. They are fetched once, because both sides must agree on them.
+        frequent = rows.select(key_hash.alias(_ROUTE)).freqItems([_ROUTE], _HOT_SHARE).first()[0]
+        partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        salts = F.when(F.array_contains(bigint_array(frequent), key_hash), partitions).otherwise(1)
+        own_route = key_hash.bitwiseXOR(F.pmod(F.spark_partition_id(), salts))
+        their_route = F.explode(F.transform(F.sequence(F.lit(0), salts - 1), lambda salt: key_hash.bitwiseXOR(salt)))
+
+    theirs = {key: f"_their_{key}" for key in [*keys, _ROUTE]}
     conditions = [F.col(key) == F.col(other) for key, other in theirs.items()]
     return (
-        rows.withColumn(_KEY_HASH, key_hash)
+        rows.withColumn(_ROUTE, own_route)
         .join(
-            per_key.withColumn(_KEY_HASH, key_hash).withColumnsRenamed(theirs),
+            per_key.withColumn(_ROUTE, their_route).withColumnsRenamed(theirs),
             conditions if where is None else [*conditions, where],
             how,
         )
-        .drop(_KEY_HASH, *theirs.values())
+        .drop(_ROUTE, *theirs.values())
     )
 
 
@@ -55,11 +71,12 @@ def assemble(spine: DataFrame, parts: Sequence[DataFrame], on: Keys) -> DataFram
     return spine.fillna(0, [name for part in parts for name in part.columns if name not in keys])
 
 
-def replace_by_key(rows: DataFrame, batch: DataFrame, on: Keys) -> DataFrame:
+def replace_by_key(rows: DataFrame, batch: DataFrame, on: Keys, salted: bool = False) -> DataFrame:
     """All of ``batch``, and those ``rows`` whose key it lacks. Unlike in a plain anti join, null matches null."""
     key = F.struct(*key_list(on))
     replaced = batch.select(key.alias("_key")).distinct()
-    return attach(rows.withColumn("_key", key), replaced, "_key", "left_anti").drop("_key").unionByName(batch)
+    kept = attach(rows.withColumn("_key", key), replaced, "_key", "left_anti", salted=salted)
+    return kept.drop("_key").unionByName(batch)
 
 
 def flag_member(rows: DataFrame, members: DataFrame, on: Keys, flag: str) -> DataFrame:

@@ -13,6 +13,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from millbook.functions import bigint_array
 from millbook.functions.aggregates import TOTAL
 from millbook.functions.numbers import add_up
 from millbook.operators.reshape import stack
@@ -32,8 +33,7 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFram
 
     sizes = dict(sliced.groupBy(slice_no).count().collect())
     first_numbers = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
-    first_number = F.expr(f"array({', '.join(f'{number}L' for number in first_numbers)})")[slice_no]
-    return sliced.select((first_number + position).alias(name), *rows.columns)
+    return sliced.select((bigint_array(first_numbers)[slice_no] + position).alias(name), *rows.columns)
 
 
 def running_totals(

@@ -28,22 +28,20 @@ _RULE_SCOPES = {
 def screen_ledger(run: Run) -> DataFrame:
     """Every ledger row once, with the list of its ``broken_rules``."""
     ledger = run.sources.ledger()
-    masters = {
-        "unknown_item": run.sources.items(),
-        "unknown_party": run.sources.parties(),
-        "unknown_warehouse": run.sources.lookup("WAREHOUSE", "warehouse"),
-        "unknown_cost_center": run.sources.lookup("COST_CENTER", "cost_center"),
-    }
     broken = {"missing_date": F.col("posted_on").isNull(), "padded_account": F.trim("account") != F.col("account")}
 
     # Copies are counted, not ranked, so an entry that was delivered a billion times is checked as one row.
     entries = ledger.groupBy(*ledger.columns).agg((F.count("*") - 1).alias("repeats"))
-    for rule, master in masters.items():
-        # Unknown codes are usually few enough to be broadcast, which a whole master table is not.
+    for rule, master in {"unknown_item": run.sources.items(), "unknown_party": run.sources.parties()}.items():
+        # The unknown keys are usually few enough to be broadcast, which the whole master table is not.
         column = _RULE_SCOPES[rule]
         unknown = ledger.select(column).dropna().distinct().join(master, column, "left_anti")
         entries = flag_member(entries, unknown, column, rule)
         broken[rule] = F.col(rule)
+    for rule, kind in {"unknown_warehouse": "WAREHOUSE", "unknown_cost_center": "COST_CENTER"}.items():
+        column = _RULE_SCOPES[rule]
+        entries = flag_member(entries, run.sources.lookup(kind, column), column, f"known_{column}")
+        broken[rule] = F.col(column).isNotNull() & ~F.col(f"known_{column}")
     rules = F.array_compact(F.array(*(F.when(condition, rule) for rule, condition in broken.items())))
     entries = entries.select(*ledger.columns, rules.alias("broken_rules"), "repeats")
 

@@ -9,7 +9,7 @@ from millbook.functions.aggregates import total
 from millbook.functions.dates import first_of_month, month_start
 from millbook.functions.numbers import PRODUCT, or_zero, percent
 from millbook.functions.text import decode
-from millbook.operators.joins import latest_per_key
+from millbook.operators.joins import attach, latest_per_key
 from millbook.operators.ranges import asof_join
 from millbook.operators.reshape import stack_sections
 from millbook.plans import Report, Run
@@ -114,11 +114,10 @@ def warehouse_utilisation(spark: SparkSession, source: str | Sources, **options)
 
 def build_storage_costs(run: Run) -> DataFrame:
     item_cost = (F.col("amount") * F.coalesce("rate", F.lit(1))).cast(PRODUCT)
+    charges = run.sources.figures("STORAGE").where(run.month_slice("month_date") & (item_cost != 0))
+    items = run.sources.items().select("item_code", "industry", "class1")
     return (
-        run.sources.figures("STORAGE")
-        .where(run.month_slice("month_date") & (item_cost != 0))
-        .drop("industry", "region")
-        .join(run.sources.items().select("item_code", "industry", "class1"), "item_code", "left")
+        attach(charges.drop("industry", "region"), items, "item_code", salted=True)
         .join(class_names(run), "class1", "left")
         .join(run.sources.lookup("COST_CENTER", "cost_center", "region", "channel"), "cost_center", "left")
         .select(

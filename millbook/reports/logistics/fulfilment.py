@@ -45,12 +45,18 @@ _KEY_CHAIN_DAYS = 8
 
 
 def _regular_shipments(run: Run, *item_columns: str | Column) -> DataFrame:
-    """Shipped lines of known items out of the main company's grade A and D warehouses."""
+    """Per note, customer and known item: what was shipped out of the main company's grade A and D warehouses."""
     is_regular = (F.col("division") == run.rules.main_division) & F.col("grade").isin("A", "D")
     return (
         common.shipments(run)
         .where((F.col("quantity") != 0) & run.day_slice("created_at"))
         .join(run.sources.lookup("WAREHOUSE", "warehouse", where=is_regular), "warehouse")
+        .groupBy(*_NOTE, "party_id", "item_code")
+        .agg(
+            F.sum("quantity").alias("quantity"),
+            F.sum(common.line_value()).alias("value"),
+            F.min("created_at").alias("created_at"),
+        )
         .join(run.sources.items().select("item_code", *item_columns), "item_code")
     )
 
@@ -60,7 +66,7 @@ def build_fulfilment_sla(run: Run) -> DataFrame:
     shipped = (
         _regular_shipments(run, "industry", "class1")
         .groupBy(*grain)
-        .agg(total(common.line_value(), as_type=PRODUCT).alias("amount"), F.min("created_at").alias("shipped_at"))
+        .agg(total("value", as_type=PRODUCT).alias("amount"), F.min("created_at").alias("shipped_at"))
         .join(run.sources.parties().select("party_id", "chain", "province"), "party_id")
     )
     invoices = common.documents(run, SALES, "INVOICE").groupBy(*_NOTE).agg(F.max("created_at").alias("invoiced_at"))
@@ -105,7 +111,7 @@ def build_fulfilment_by_industry(run: Run) -> DataFrame:
     volumes, amounts = ({f"{name}_{n}": f"IND{n}" for n in _INDUSTRY_NUMBERS} for name in ("m3", "amount"))
     notes = (
         _regular_shipments(run, "industry", common.unit_m3())
-        .withColumns({"m3": common.volume_of("quantity"), "value": common.line_value()})
+        .withColumn("m3", common.volume_of("quantity"))
         .groupBy(*_NOTE)
         .agg(
             F.min("created_at").alias("shipped_at"),

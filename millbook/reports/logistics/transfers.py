@@ -48,13 +48,18 @@ def build_branch_transfers(run: Run) -> DataFrame:
         run.sources.deliveries()
         .where((F.col("direction") == "IN") & F.col("order_type").isin("SO", "IBT", "PO"))
         .where(run.day_slice("delivered_on"))
-        .select(*route, "delivery_no", "note_no", "order_no", "volume_m3")
+        .groupBy(*route, "delivery_no", "note_no", "order_no")
+        .agg(*totals("volume_m3"), F.count("*").alias("lines"))
     )
     carriers = run.sources.parties().select(F.col("party_id").alias("carrier_id"))
     deliveries = (
         attach(inbound, _goods_by_document(run), ["note_no", "order_no"], "inner")
         .groupBy(*route, "delivery_no")
-        .agg(*totals("volume_m3", "units"), *totals("goods_value", as_type=PRODUCT))
+        .agg(
+            *totals("volume_m3"),
+            total(F.col("units") * F.col("lines")).alias("units"),
+            F.sum(F.col("goods_value").cast("double") * F.col("lines")).alias("goods_value"),
+        )
         .join(carriers, "carrier_id", "left_semi")
         .withColumn("is_numbered", F.isnotnull("delivery_no"))
     )
@@ -76,7 +81,7 @@ BRANCH_TRANSFERS = Report("branch_transfers", build_branch_transfers, key=("deli
 def branch_transfers(spark: SparkSession, source: str | Sources, **options) -> DataFrame:
     """Load inbound deliveries that match a ledger receipt or a shipped sales line: per delivery and per carrier.
 
-    Matches are added up per document before the join, so a line's volume counts once however many it has.
+    A line's volume counts once however many matches it has, while a document's goods count for each of its lines.
     """
     return BRANCH_TRANSFERS.publish(spark, source, **options)
 

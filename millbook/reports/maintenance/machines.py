@@ -126,7 +126,7 @@ def build_machine_register(run: Run) -> DataFrame:
         .join(handovers.groupBy("machine").agg(F.max("handed_at").alias("handed_at")), "machine", "left")
     )
     # Joining back to the latest time keeps ties without gathering a machine's handovers in one task.
-    held = attach(handovers, machines, ["machine", "handed_at"], "inner")
+    held = attach(handovers, run.sources.broadcast_codes(machines), ["machine", "handed_at"], "inner")
     cost_centers = run.sources.lookup("COST_CENTER", "cost_center", F.col("name").alias("cost_center_name"))
     return (
         stack([held, machines.where(F.col("handed_at").isNull())])

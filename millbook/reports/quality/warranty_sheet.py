@@ -41,8 +41,13 @@ def _with_channel(rows: DataFrame, run: Run) -> DataFrame:
 
 def _sales(run: Run) -> DataFrame:
     key_stores = run.sources.parties().where(F.col("chain") == run.rules.key_chain)
+    per_customer = (
+        _with_channel(warranty.graded_shipments(run), run)
+        .groupBy("item_code", "is_now", "grade", "channel", "party_id")
+        .agg(total("quantity").alias("quantity"))
+    )
     return (
-        flag_member(_with_channel(warranty.graded_shipments(run), run), key_stores, "party_id", "in_key_chain")
+        flag_member(per_customer, key_stores, "party_id", "in_key_chain")
         .groupBy("item_code", "is_now", "grade", "channel", "in_key_chain", _listed_dealer(run))
         .agg(total("quantity").alias("quantity"))
         .join(run.sources.items().select("item_code", "industry"), "item_code")

@@ -154,9 +154,11 @@ def approx_customer_reach(spark: SparkSession, source: str | Sources, **options)
     monthly = (
         common.shipments(run)
         .where(F.col("party_id").isNotNull() & F.col("created_at").isNotNull())
+        .groupBy("item_code", month_start("created_at"), "party_id")
+        .agg(F.count("*").alias("lines"))
         .join(run.sources.items().select("item_code", "industry"), "item_code")
-        .groupBy("industry", month_start("created_at"))
-        .agg(F.count("*").alias("lines"), F.hll_sketch_agg("party_id", _SKETCH_BITS).alias("sketch"))
+        .groupBy("industry", "month_start")
+        .agg(F.sum("lines").alias("lines"), F.hll_sketch_agg("party_id", _SKETCH_BITS).alias("sketch"))
         .withColumn("year_start", F.trunc("month_start", "year"))
     )
     periods = [["industry", "month_start"], ["industry", "year_start"], ["industry"]]

@@ -26,12 +26,14 @@ _SHELF = ["cost_center", "chain", "item_code"]
 def build_sales_targets(run: Run) -> DataFrame:
     by_item = F.col("kind") == "ITEM_TARGET"
     is_set = F.when(by_item, F.col("quantity") > 0).otherwise((F.col("amount") > 0) & (F.col("industry") != "ALL"))
-    return (
+    targets = (
         run.sources.figures("ITEM_TARGET", "AMOUNT_TARGET")
         .where(is_set & run.month_slice("month_date"))
         .drop("region")
         .withColumn("user_name", F.trim("user_name"))
-        .join(run.sources.parties().select("party_id", "party_name", "chain"), "party_id", "left")
+    )
+    return (
+        attach(targets, run.sources.parties().select("party_id", "party_name", "chain"), "party_id", salted=True)
         .join(run.sources.lookup("USER", "user_name", F.col("name").alias("full_name"), "region"), "user_name", "left")
         .select(
             "figure_id",

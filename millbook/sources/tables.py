@@ -7,6 +7,7 @@ overwrite, so failed tasks leave nothing behind and repeating a write is harmles
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -61,7 +62,7 @@ class PartitionedTable:
 
     def delete_insert(self, batch: DataFrame, keys: Sequence[str], values: Sequence[object] | None = None) -> None:
         """Drop the rows that equal a batch row in partition and ``keys`` (nulls match), then add every batch row."""
-        self.merge(batch, lambda stored, new: replace_by_key(stored, new, [self.partition_by, *keys]), values)
+        self.merge(batch, partial(replace_by_key, on=[self.partition_by, *keys], salted=True), values)
 
     def merge(
         self,

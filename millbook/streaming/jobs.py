@@ -6,6 +6,10 @@ The ``stream_*`` functions build a table by replaying the stored history. To fol
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,11 +34,26 @@ def _by_serial_number(column: str) -> Column:
     return F.shiftright(column, 20)
 
 
+def first_arrivals(stream: DataFrame, id_column: str) -> DataFrame:
+    """Each id once, however far apart its copies arrive.
+
+    A stream drops duplicates only after the shuffle, so all copies of a row would travel to one task. Thinning out each
+    Arrow batch where it is read leaves about one copy in ten thousand to travel.
+    """
+
+    def thin_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            ids = batch.column(id_column)
+            yield batch.take(pc.index_in(pc.unique(ids), ids))
+
+    return stream.mapInArrow(thin_out, stream.schema).dropDuplicates([id_column])
+
+
 def _build_stock_balance(run: Run) -> DataFrame:
     return (
         stock_movements(run)
         .where(F.col("item_code").isNotNull() & F.col("warehouse").isNotNull())
-        .dropDuplicates(["entry_id"])
+        .transform(first_arrivals, "entry_id")
         .groupBy("item_code", "warehouse")
         .agg(
             total("quantity").alias("stock"),
@@ -65,10 +84,12 @@ def _build_daily_postings(run: Run) -> DataFrame:
     return (
         stock_movements(run)
         .where(F.col("posted_on").isNotNull() & sub_type.isin(RECEIPT, ISSUE))
+        .groupBy("posted_on", "warehouse", "item_code", "sub_type")
+        .agg(F.count("*").alias("entries"), F.sum("quantity").alias("quantity"))
         .join(run.sources.items().select("item_code", "industry"), "item_code", "left")
         .groupBy("posted_on", "warehouse", "industry")
         .agg(
-            F.count("*").alias("entries"),
+            F.sum("entries").alias("entries"),
             total("quantity", sub_type == RECEIPT).alias("qty_in"),
             (-total("quantity", sub_type == ISSUE)).alias("qty_out"),
         )
@@ -134,7 +155,7 @@ def _build_workflow_status(run: Run) -> DataFrame:
     return (
         run.sources.steps("WORKFLOW")
         .where(F.col("request_id").isNotNull())
-        .dropDuplicates(["step_id"])
+        .transform(first_arrivals, "step_id")
         .groupBy("request_id")
         .agg(*approval_summary(), F.max("acted_at").alias("last_acted_at"))
     )

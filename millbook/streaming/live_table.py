@@ -21,7 +21,7 @@ _SEGMENT = "segment"
 _BATCH_ID = "batch_id"
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
-# Bounds a batch, and with it the copies of one row that can meet in a task, since streams drop them after the shuffle.
+# Bounds the work that is lost, and done again, when a query stops in the middle of a backlog.
 _MAX_FILES_PER_BATCH = 1000
 
 _REPLAY_WAVES = 3
@@ -138,7 +138,7 @@ class AdditiveLiveTable(LiveTable):
     """A live table over one stream whose columns, apart from the key, are all sums.
 
     Each batch is aggregated on its own and added to the table, which is the only state. ``build`` therefore runs as a
-    batch plan, where adaptive execution can split a hot key in a join with master data; in a stateful stream it can't.
+    batch plan, which unlike a stateful stream can aggregate before a join with master data and split its hot keys.
     A row remembers the last batch that was added to it, so a repeated batch isn't added again.
     """
 

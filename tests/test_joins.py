@@ -18,21 +18,28 @@ LIKE_A_CLUSTER = {
 }
 
 
-def test_attach_spreads_a_hot_key_that_a_plain_join_leaves_in_one_task(spark):
-    key = F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key")
-    rows = spark.range(60_000, numPartitions=16).select(key, F.sha1(F.col("id").cast("string")).alias("payload"))
-    per_key = rows.groupBy("key").count()
+def largest_task_share(joined):
+    result = joined.withColumn("task", F.spark_partition_id()).toPandas()
+    assert len(result) == result["count"].count() == 60_000
+    return result["task"].value_counts(normalize=True).max()
 
-    def largest_task_share(joined):
-        tasks = joined.withColumn("task", F.spark_partition_id()).toPandas()["task"]
-        assert len(tasks) == 60_000
-        return tasks.value_counts(normalize=True).max()
 
+def test_attach_spreads_a_hot_key_that_a_plain_join_leaves_in_one_task(spark):
+    rows = spark.range(60_000, numPartitions=16).selectExpr("if(id % 3 = 0, 0, id) key", "sha1(string(id)) payload")
+    per_key = rows.groupBy("key").count()
     with settings(spark, LIKE_A_CLUSTER):
         assert largest_task_share(rows.join(per_key, "key", "left")) > 0.33
         assert largest_task_share(joins.attach(rows, per_key, "key")) < 0.1
 
 
+def test_salting_spreads_identical_rows_that_compress_too_well_to_look_skewed(spark):
+    keys = spark.range(60_000, numPartitions=32).selectExpr("if(id % 3 = 0, 0, id) key")
+    rows, per_key = keys.withColumn("payload", F.expr("sha1(string(key))")), keys.groupBy("key").count()
+    with settings(spark, LIKE_A_CLUSTER):
+        assert largest_task_share(joins.attach(rows, per_key, "key")) > 0.33
+        assert largest_task_share(joins.attach(rows, per_key, "key", salted=True)) < 0.1
+
+
 def test_assemble_keeps_the_spine_and_fills_only_the_parts_numbers(spark):
     spine = spark.createDataFrame([("a", None), ("b", 1)], "key string, own int")
     part = spark.createDataFrame([("b", 5, "x"), ("c", 6, "y")], "key string, units int, name string")
