@@ -37,6 +37,7 @@ def _parser() -> argparse.ArgumentParser:
 
     query = commands.add_parser("query", parents=[dated], help="run one query and print or save its result")
     query.add_argument("name", choices=catalog.queries(), metavar="QUERY")
+    query.add_argument("--target", help="folder for the tables that the query keeps; by default a scratch folder")
     query.add_argument("--output", help="new folder for the result as Parquet; without it the first rows are printed")
 
     load = commands.add_parser("load", parents=[dated], help="load report tables for one run date")
@@ -64,7 +65,8 @@ def _configure(spark: SparkSession, args: argparse.Namespace) -> tuple[Sources,
         for name, place in places.items()
     }
     rules = Rules(**{name: _as_tuples(value) for name, value in config.get("rules", {}).items()})
-    return Sources(spark, args.source, bindings, args.group), rules
+    loaded_by = args.run_date if getattr(args, "as_loaded", False) else None
+    return Sources(spark, args.source, bindings, args.group, loaded_by), rules
 
 
 def _print_catalog() -> None:
@@ -75,33 +77,39 @@ def _print_catalog() -> None:
     print("Live tables:", ", ".join(sorted(catalog.live_tables())))
 
 
+def _keeps_tables(name: str) -> bool:
+    return name in catalog.reports() or "target_dir" in inspect.signature(catalog.queries()[name]).parameters
+
+
+def _query(args: argparse.Namespace, sources: Sources, rules: Rules) -> None:
+    target = {"target_dir": args.target} if args.target else {}
+    result = catalog.queries()[args.name](sources.spark, sources, run_date=args.run_date, rules=rules, **target)
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show()
+
+
+def _load(args: argparse.Namespace, sources: Sources, rules: Rules) -> None:
+    reports = [catalog.reports()[name] for name in args.names]
+    load_night(sources.spark, sources, args.target, args.run_date, reports, rules=rules, full_refresh=args.full_refresh)
+
+
+def _follow(args: argparse.Namespace, sources: Sources, rules: Rules) -> None:
+    table = catalog.live_tables()[args.name]
+    table.start(Run(sources, rules=rules), args.inbox, args.target, interval=args.interval).awaitTermination()
+
+
 def main(argv: Sequence[str] | None = None) -> None:
-    args = _parser().parse_args(argv)
+    parser = _parser()
+    args = parser.parse_args(argv)
     if args.command == "list":
         _print_catalog()
         return
+    if args.command == "query" and args.target and not _keeps_tables(args.name):
+        parser.error(f"{args.name} keeps no table; use --output to save its result")
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("millbook").setLevel(logging.INFO)
-    spark = create_session(args.master)
-    sources, rules = _configure(spark, args)
-    if args.command == "follow":
-        table = catalog.live_tables()[args.name]
-        table.start(Run(sources, rules=rules), args.inbox, args.target, interval=args.interval).awaitTermination()
-        return
-
-    if args.as_loaded:
-        sources = sources.as_loaded_by(args.run_date)
-    if args.command == "load":
-        reports = [catalog.reports()[name] for name in args.names]
-        tables = load_night(
-            spark, sources, args.target, args.run_date, reports, rules=rules, full_refresh=args.full_refresh
-        )
-        for table in tables.values():
-            print(f"loaded {table.location.path} for {args.run_date}")
-    else:
-        result = catalog.queries()[args.name](spark, sources, run_date=args.run_date, rules=rules)
-        if args.output:
-            result.write.parquet(args.output)
-        else:
-            result.show()
+    commands = {"query": _query, "load": _load, "follow": _follow}
+    commands[args.command](args, *_configure(create_session(args.master), args))

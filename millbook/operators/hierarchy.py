@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from millbook.functions.aggregates import any_row
-from millbook.operators.joins import attach
+from millbook.operators.joins import attach, under_each_code
 from millbook.operators.reshape import stack
 from millbook.sources.storage import materialize
 
@@ -30,8 +30,7 @@ def leaves(nodes: DataFrame, children: DataFrame) -> DataFrame:
 
 def with_children(seeds: DataFrame, nodes: DataFrame) -> DataFrame:
     """Each seed's own node and its direct children, with the seed's other columns. A node has two such rows at most."""
-    own_and_parent = F.array_distinct(F.array_compact(F.array("node", "parent")))
-    members = nodes.withColumn("_seed", F.explode(own_and_parent))
+    members = under_each_code(nodes, "_seed", "node", "parent")
     return members.join(seeds.withColumnRenamed("node", "_seed"), "_seed").drop("_seed")
 
 

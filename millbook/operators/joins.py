@@ -94,6 +94,22 @@ def latest_per_key(rows: DataFrame, on: Keys, order: Sequence[ColumnOrName], *va
     return rows.groupBy(*keys).agg(last_by(F.struct(*values), *order).alias("_latest")).select(*keys, "_latest.*")
 
 
+def latest_with_ties(rows: DataFrame, on: Keys, time: str) -> DataFrame:
+    """Every row at its key's latest non-null ``time``. Unlike a rank, this leaves the tied rows where they are."""
+    keys = key_list(on)
+    return attach(rows, rows.groupBy(*keys).agg(F.max(time).alias(time)), [*keys, time], "left_semi", salted=True)
+
+
+def prefer(primary: DataFrame, fallback: DataFrame, on: Keys) -> DataFrame:
+    """All of ``primary``, and the rows of ``fallback`` for the keys that it lacks."""
+    return primary.unionByName(fallback.join(primary, key_list(on), "left_anti"))
+
+
+def under_each_code(entries: DataFrame, key: str, *codes: str) -> DataFrame:
+    """Each entry once per distinct value of its ``codes``, as ``key``. This turns "either code" into an equi-join."""
+    return entries.withColumn(key, F.explode(F.array_distinct(F.array_compact(F.array(*codes)))))
+
+
 def role_lookup(
     rows: DataFrame,
     codes: DataFrame,

@@ -55,6 +55,15 @@ def widen(cells: DataFrame, key: str, measures: Sequence[str], in_whole_units: b
     return wide.fillna(0, list(measures))
 
 
+def at_grains(rows: DataFrame, columns: Sequence[str], grains: Mapping[str, Sequence[Column]]) -> DataFrame:
+    """Each row once per ``grain``, with that grain's values for ``columns``, so one aggregate gives all grains."""
+    periods = (
+        F.struct(F.lit(grain).alias("grain"), *(value.alias(name) for name, value in zip(columns, values)))
+        for grain, values in grains.items()
+    )
+    return rows.select("*", F.inline(F.array(*periods)))
+
+
 def once_per_id(rows: DataFrame, id_column: str, *columns: ColumnOrName) -> DataFrame:
     """The id and ``columns`` with repeated rows dropped. Rows that share an id must be exact copies."""
     return rows.select(id_column, *columns).distinct()

@@ -29,6 +29,11 @@ def stamp(rows: DataFrame, data_date: dt.date) -> DataFrame:
     return dated.select("data_date", loaded_at, *(name for name in rows.columns if name != "data_date"))
 
 
+def awaits_first_load(table: PartitionedTable, day: dt.date) -> bool:
+    """Whether the table holds nothing, or only what a first load for ``day`` wrote before it was stopped."""
+    return table.note(_FIRST_LOAD) is None and set(table.partitions()) <= {str(day)}
+
+
 @dataclass(frozen=True)
 class Report:
     """A table ``<target folder>/<name>``, partitioned by ``data_date``.
@@ -57,10 +62,11 @@ class Report:
         """
         table = self.table(run.sources.spark, target_dir)
         table.recover()
-        if full_refresh or self.always_rebuilt or not table.exists():
+        if full_refresh or self.always_rebuilt or awaits_first_load(table, run.date):
             self._rebuild(table, run)
         else:
             self._update(table, run)
+        _log.info("%s: loaded into %s", self.name, table.location.path)
         return table
 
     def _rebuild(self, table: PartitionedTable, run: Run) -> None:

@@ -13,8 +13,9 @@ from millbook.operators.ranges import band_lookup
 from millbook.plans import Run
 from millbook.rules import REGIONS
 
-# Transaction types of ledger entries that have really happened, as opposed to planned (B) and void (V) ones.
-BOOKED_TYPES = ("N", "C", "P", "X")
+# Ledger transaction types. Booked entries have really happened, as opposed to planned and void ones.
+NORMAL, PLANNED = "N", "B"
+BOOKED_TYPES = (NORMAL, "C", "P", "X")
 
 # Ledger sub-types.
 RECEIPT, ISSUE, RETURN = "A", "B", "H"
@@ -30,7 +31,7 @@ _SPARE_PARTS_GROUP = 900
 def postings(run: Run, accounts: str, ledger: DataFrame | None = None) -> DataFrame:
     """Normal ledger entries on the accounts with the given prefix. Account numbers may be padded."""
     ledger = run.sources.ledger() if ledger is None else ledger
-    return ledger.where((F.col("trans_type") == "N") & F.trim("account").startswith(accounts))
+    return ledger.where((F.col("trans_type") == NORMAL) & F.trim("account").startswith(accounts))
 
 
 def stock_movements(run: Run, ledger: DataFrame | None = None) -> DataFrame:

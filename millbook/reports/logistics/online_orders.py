@@ -14,6 +14,7 @@ from millbook.functions.text import decode
 from millbook.operators.joins import attach, flag_member, latest_per_key
 from millbook.operators.ranges import best_in_force, interval_join
 from millbook.plans import DEFAULT_RUN_DATE, Report, Run
+from millbook.plans.report import awaits_first_load
 from millbook.reports.common import of_known_items
 from millbook.sources import Sources
 from millbook.sources.storage import scratch_folder
@@ -102,7 +103,7 @@ def order_status(
     ordered. A new table first gets all history under the day before, so the result is always one day's changes.
     """
     options["target_dir"] = target_dir or scratch_folder(spark, "reports")
-    if not ORDER_STATUS.table(spark, options["target_dir"]).exists():
+    if awaits_first_load(ORDER_STATUS.table(spark, options["target_dir"]), run_date - ONE_DAY):
         ORDER_STATUS.publish(spark, source, run_date=run_date - ONE_DAY, **options)
     return ORDER_STATUS.publish(spark, source, run_date=run_date, **options)
 

@@ -11,7 +11,7 @@ from millbook.functions.numbers import PRODUCT
 from millbook.operators.joins import attach
 from millbook.operators.reshape import merge_measures, once_per_id
 from millbook.plans import Report, Run
-from millbook.reports.common import ISSUE, RECEIPT, line_value, shipments
+from millbook.reports.common import ISSUE, NORMAL, PLANNED, RECEIPT, line_value, shipments
 from millbook.sources import Sources
 
 
@@ -20,7 +20,7 @@ def _goods_by_document(run: Run) -> DataFrame:
     receipts = (
         run.sources.ledger()
         .where(
-            (F.col("trans_type") == "N")
+            (F.col("trans_type") == NORMAL)
             & (F.col("sub_type") == RECEIPT)
             & (F.trim("account") == run.rules.goods_account)
             & (F.col("warehouse") != run.rules.transit_warehouse)
@@ -93,13 +93,13 @@ def transfer_lanes(spark: SparkSession, source: str | Sources, **options) -> Dat
     arrived, of its first planned receipt. Its days run to its last receipt. Repeats count once.
     """
     run = Run.of(spark, source, **options)
-    is_posted, is_receipt = F.col("trans_type") == "N", F.col("sub_type") == RECEIPT
+    is_posted, is_receipt = F.col("trans_type") == NORMAL, F.col("sub_type") == RECEIPT
     is_sent, has_arrived = is_posted & (F.col("sub_type") == ISSUE), is_posted & is_receipt
     entries = run.sources.ledger().where(
         F.col("transfer_no").isNotNull()
         & F.trim("account").startswith(run.rules.stock_accounts)
         & (F.col("warehouse") != run.rules.transit_warehouse)
-        & (is_sent | has_arrived | ((F.col("trans_type") == "B") & is_receipt))
+        & (is_sent | has_arrived | ((F.col("trans_type") == PLANNED) & is_receipt))
     )
     transfers = (
         once_per_id(entries, "entry_id", "transfer_no", "trans_type", "sub_type", "warehouse", "posted_on", "quantity")

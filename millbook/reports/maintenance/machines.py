@@ -9,7 +9,7 @@ from millbook.functions.aggregates import any_row, first_by
 from millbook.functions.dates import elapsed, elapsed_hours, midnight
 from millbook.functions.numbers import or_zero, ratio
 from millbook.functions.text import or_empty
-from millbook.operators.joins import attach
+from millbook.operators.joins import attach, latest_with_ties
 from millbook.operators.reshape import stack
 from millbook.plans import Report, Run
 from millbook.sources import Sources
@@ -123,13 +123,12 @@ def build_machine_register(run: Run) -> DataFrame:
         run.sources.codes("MACHINE")
         .where(F.col("is_active") & run.high_water_slice("modified_at"))
         .select(F.col("code").alias("machine"), F.col("name").alias("machine_name"), "modified_at")
-        .join(handovers.groupBy("machine").agg(F.max("handed_at").alias("handed_at")), "machine", "left")
     )
-    # Joining back to the latest time keeps ties without gathering a machine's handovers in one task.
-    held = attach(handovers, run.sources.broadcast_codes(machines), ["machine", "handed_at"], "inner")
+    held = latest_with_ties(handovers, "machine", "handed_at").join(run.sources.broadcast_codes(machines), "machine")
+    ever_held = handovers.where(F.col("handed_at").isNotNull()).select("machine").distinct()
     cost_centers = run.sources.lookup("COST_CENTER", "cost_center", F.col("name").alias("cost_center_name"))
     return (
-        stack([held, machines.where(F.col("handed_at").isNull())])
+        stack([held, machines.join(ever_held, "machine", "left_anti")])
         .join(cost_centers, "cost_center", "left")
         .select(
             "machine", "machine_name", "step_id",

@@ -12,7 +12,17 @@ from millbook.operators.joins import assemble, attach
 from millbook.operators.ranges import version_as_of
 from millbook.operators.reshape import as_cells, stack, widen
 from millbook.plans import Run
-from millbook.reports.common import BOOKING, PURCHASE, RECEIPT, documents, last_purchases, of_known_items, region_name
+from millbook.reports.common import (
+    BOOKING,
+    NORMAL,
+    PLANNED,
+    PURCHASE,
+    RECEIPT,
+    documents,
+    last_purchases,
+    of_known_items,
+    region_name,
+)
 from millbook.rules import DOMESTIC_ORIGINS, IMPORTED_ORIGIN, REGIONS
 from millbook.sources import Sources
 
@@ -92,10 +102,10 @@ def transit_by_destination(run: Run) -> DataFrame:
     A transfer's planned receipts name its destinations. Its balance counts in full for each of them.
     """
     entries = run.sources.ledger().where(F.col("transfer_no").isNotNull())
-    is_posted = F.col("trans_type") == "N"
+    is_posted = F.col("trans_type") == NORMAL
     in_transit = F.col("warehouse") == run.rules.transit_warehouse
     is_recent = is_posted & between_days("posted_on", first_of_month(run.date, -1), run.date)
-    is_planned_receipt = (F.col("trans_type") == "B") & (F.col("sub_type") == RECEIPT)
+    is_planned_receipt = (F.col("trans_type") == PLANNED) & (F.col("sub_type") == RECEIPT)
     stops = run.sources.lookup(
         "WAREHOUSE",
         "warehouse",

@@ -12,7 +12,7 @@ from millbook.functions.dates import day_of
 from millbook.functions.numbers import negative_part, positive_part
 from millbook.functions.text import progress
 from millbook.operators.joins import assemble, attach
-from millbook.operators.reshape import once_per_id
+from millbook.operators.reshape import at_grains, once_per_id
 from millbook.plans import Report, Run
 from millbook.reports.common import PURCHASE, documents, line_value, postings
 from millbook.reports.workflow import is_decided
@@ -40,17 +40,15 @@ def build_inspection_summary(run: Run) -> DataFrame:
         "WEEK": (F.concat(year, F.lit("/"), week), week),
         "DATE": (F.date_format(day, "yyyy/MM/dd"), F.date_format(day, "dd/MM")),
     }
-    periods = (
-        F.struct(F.lit(grain).alias("grain"), sort_key.alias("sort_key"), label.alias("label"))
-        for grain, (sort_key, label) in grains.items()
-    )
-    return (
+    daily = (
         inspected_lots(run)
         .where(F.col("created_at").isNotNull() & run.day_slice("created_at"))
         .join(run.sources.lookup("USER", "user_name"), "user_name", "left_semi")
         .groupBy(day_of("created_at").alias("day"))
         .agg(F.count("*").alias("lots"), F.count_if("is_failed").alias("failed"))
-        .select(F.inline(F.array(*periods)), "lots", "failed")
+    )
+    return (
+        at_grains(daily, ["sort_key", "label"], grains)
         .groupBy("grain", "sort_key", "label")
         .agg(*totals("lots", "failed", as_type="bigint"))
         .withColumn("limit_pct", F.lit(float(_FAILURE_LIMIT_PCT)))

@@ -13,7 +13,7 @@ from millbook.functions.aggregates import reversed_id, total, totals
 from millbook.functions.dates import in_years
 from millbook.functions.numbers import or_zero
 from millbook.functions.text import decode, is_blank, or_empty
-from millbook.operators.joins import fallback_lookup, latest_per_key
+from millbook.operators.joins import fallback_lookup, latest_per_key, under_each_code
 from millbook.operators.reshape import merge_measures
 from millbook.plans import Report, Run
 from millbook.reports.common import BOOKED_TYPES, RETURN, shipments
@@ -42,12 +42,10 @@ def _of_both_years(rows: DataFrame, run: Run) -> DataFrame:
 
 def graded_shipments(run: Run) -> DataFrame:
     """Shipped lines with the ``grade`` of each selling warehouse they name; this year's may use its former code."""
-    codes = F.array_compact(F.array_distinct(F.array("code", "old_code")))
-    warehouses = run.sources.lookup(
-        "WAREHOUSE", "current_code", "grade", F.explode(codes).alias("warehouse"), where=_sells_goods()
-    )
-    lines = _of_both_years(shipments(run), run).join(warehouses, "warehouse")
-    return lines.where(F.col("is_now") | (F.col("warehouse") == F.col("current_code")))
+    selling = run.sources.codes("WAREHOUSE").where(_sells_goods())
+    warehouses = under_each_code(selling, "warehouse", "code", "old_code").select("warehouse", "code", "grade")
+    lines = _of_both_years(shipments(run), run).join(run.sources.broadcast_codes(warehouses), "warehouse")
+    return lines.where(F.col("is_now") | (F.col("warehouse") == F.col("code")))
 
 
 def units_by_grade() -> list[Column]:

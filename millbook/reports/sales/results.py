@@ -9,11 +9,12 @@ from millbook.functions.aggregates import total, totals
 from millbook.functions.dates import in_months, month_start
 from millbook.functions.numbers import exact_product, or_zero, percent, ratio
 from millbook.functions.text import decode, or_empty
-from millbook.operators.joins import attach
+from millbook.operators.joins import attach, prefer
 from millbook.operators.ordering import running_totals
+from millbook.operators.reshape import at_grains
 from millbook.plans import Report, Run
 from millbook.reports import common
-from millbook.reports.common import ISSUE, RECEIPT
+from millbook.reports.common import ISSUE, PLANNED, RECEIPT
 from millbook.sources import Sources
 
 # The selling division of each region.
@@ -68,18 +69,22 @@ def revenue_per_m3(spark: SparkSession, source: str | Sources, **options) -> Dat
 
 
 def build_item_sales(run: Run) -> DataFrame:
+    items = run.sources.items().select("item_code", "industry", "standard_cost", or_empty("class1").alias("class1"))
     is_selling = F.col("is_active") & (F.col("purpose") == "SALES") & ~F.col("channel").eqNullSafe("TL")
     sales = (
         run.sources.figures("SALE")
         .where(run.day_slice("month_date"))
         .join(run.sources.lookup("COST_CENTER", "cost_center", where=is_selling), "cost_center")
         .groupBy("item_code")
-        .agg(total("quantity").alias("sold"), total("amount").alias("revenue"))
+        .agg(*totals("quantity"), *totals("amount", as_type="double"))
+        .join(items.where(F.col("industry").isNotNull()), "item_code")
+        .withColumn("origin", F.lit("SALES"))
     )
+    at_standard_cost = exact_product("quantity", or_zero("standard_cost")).cast("double")
     transfers = (
         run.sources.ledger()
         .where(
-            (F.col("trans_type") == "B")
+            (F.col("trans_type") == PLANNED)
             & F.col("sub_type").isin(RECEIPT, ISSUE)
             & (F.col("warehouse") == run.rules.launch_warehouse)
             & (F.col("budget_version") == "MRP")
@@ -87,25 +92,15 @@ def build_item_sales(run: Run) -> DataFrame:
             & run.day_slice("posted_on")
         )
         .groupBy("item_code")
-        .agg(total("quantity").alias("planned"))
+        .agg(*totals("quantity"))
+        .join(items, "item_code")
+        .withColumns({"origin": F.lit("TRANSFER"), "amount": at_standard_cost})
     )
-    has_sales = F.col("sold").isNotNull() & F.col("industry").isNotNull()
-    planned_value = exact_product("planned", or_zero("standard_cost"))
     return (
-        run.sources.items()
-        .select("item_code", "industry", "standard_cost", or_empty("class1").alias("class1"))
-        .join(sales, "item_code", "left")
-        .join(transfers, "item_code", "left")
-        .where(has_sales | F.col("planned").isNotNull())
+        prefer(sales, transfers, "item_code")
         .join(run.sources.lookup("CLASS1", "class1", "class_group"), "class1", "left")
-        .select(
-            "item_code",
-            F.when(has_sales, "SALES").otherwise("TRANSFER").alias("origin"),
-            "industry",
-            F.coalesce("class_group", "industry").alias("class_group"),
-            F.when(has_sales, F.col("sold")).otherwise(F.col("planned")).alias("quantity"),
-            F.when(has_sales, F.col("revenue")).otherwise(planned_value).cast("double").alias("amount"),
-        )
+        .withColumn("class_group", F.coalesce("class_group", "industry"))
+        .select("item_code", "origin", "industry", "class_group", "quantity", "amount")
     )
 
 
@@ -159,18 +154,10 @@ def approx_customer_reach(spark: SparkSession, source: str | Sources, **options)
         .join(run.sources.items().select("item_code", "industry"), "item_code")
         .groupBy("industry", "month_start")
         .agg(F.sum("lines").alias("lines"), F.hll_sketch_agg("party_id", _SKETCH_BITS).alias("sketch"))
-        .withColumn("year_start", F.trunc("month_start", "year"))
     )
-    periods = [["industry", "month_start"], ["industry", "year_start"], ["industry"]]
-    grain = F.when(F.isnotnull("month_start"), "MONTH").when(F.isnotnull("year_start"), "YEAR").otherwise("ALL")
+    starts = {"MONTH": F.col("month_start"), "YEAR": F.trunc("month_start", "year"), "ALL": F.lit(None).cast("date")}
     return (
-        monthly.groupingSets(periods, "industry", "month_start", "year_start")
+        at_grains(monthly, ["period_start"], {grain: [start] for grain, start in starts.items()})
+        .groupBy("industry", "grain", "period_start")
         .agg(F.sum("lines").alias("line_count"), F.hll_sketch_estimate(F.hll_union_agg("sketch")).alias("customers"))
-        .select(
-            "industry",
-            grain.alias("grain"),
-            F.coalesce("month_start", "year_start").alias("period_start"),
-            "line_count",
-            "customers",
-        )
     )

@@ -33,6 +33,9 @@ class Location:
         """Bytes stored at or below this location."""
         return self._file_system.getContentSummary(self._handle).getLength()
 
+    def file_count(self) -> int:
+        return self._file_system.getContentSummary(self._handle).getFileCount()
+
     def touch(self) -> None:
         """Create an empty file here, with any missing parent folders."""
         self._file_system.createNewFile(self._handle)

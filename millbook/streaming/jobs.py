@@ -23,8 +23,8 @@ from millbook.reports.common import ISSUE, RECEIPT, stock_movements
 from millbook.reports.logistics.online_orders import STAGES, stage_reached
 from millbook.reports.workflow import approval_summary
 from millbook.sources import Sources
-from millbook.sources.storage import scratch_folder
 from millbook.streaming.live_table import AdditiveLiveTable, LiveTable
+from millbook.streaming.replay import replay
 
 _MOVEMENT = ("trans_type", "account", "posted_on", "item_code", "warehouse", "quantity")
 
@@ -76,7 +76,7 @@ def stream_stock_balance(
     spark: SparkSession, source: str | Sources, *, target_dir: str | None = None, **options
 ) -> DataFrame:
     """Stock and its value per item and warehouse. An entry counts once, however far apart its copies arrive."""
-    return STOCK_BALANCE.replay(Run.of(spark, source, **options), target_dir or scratch_folder(spark, "live"))
+    return replay(STOCK_BALANCE, Run.of(spark, source, **options), target_dir)
 
 
 def _build_daily_postings(run: Run) -> DataFrame:
@@ -109,7 +109,7 @@ def stream_daily_postings(
     spark: SparkSession, source: str | Sources, *, target_dir: str | None = None, **options
 ) -> DataFrame:
     """Daily receipts and issues per warehouse and industry. A late posting corrects the day it was posted on."""
-    return DAILY_POSTINGS.replay(Run.of(spark, source, **options), target_dir or scratch_folder(spark, "live"))
+    return replay(DAILY_POSTINGS, Run.of(spark, source, **options), target_dir)
 
 
 def _build_order_progress(run: Run) -> DataFrame:
@@ -148,7 +148,7 @@ def stream_order_progress(
     spark: SparkSession, source: str | Sources, *, target_dir: str | None = None, **options
 ) -> DataFrame:
     """Each online order's furthest stage and its minutes to handover. Steps may arrive before their order."""
-    return ORDER_PROGRESS.replay(Run.of(spark, source, **options), target_dir or scratch_folder(spark, "live"))
+    return replay(ORDER_PROGRESS, Run.of(spark, source, **options), target_dir)
 
 
 def _build_workflow_status(run: Run) -> DataFrame:
@@ -174,4 +174,4 @@ def stream_workflow_status(
     spark: SparkSession, source: str | Sources, *, target_dir: str | None = None, **options
 ) -> DataFrame:
     """Every request's approval status and step counts. A step counts once, however often it arrives."""
-    return WORKFLOW_STATUS.replay(Run.of(spark, source, **options), target_dir or scratch_folder(spark, "live"))
+    return replay(WORKFLOW_STATUS, Run.of(spark, source, **options), target_dir)

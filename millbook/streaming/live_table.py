@@ -15,18 +15,13 @@ from millbook.operators.joins import replace_by_key
 from millbook.plans import Run
 from millbook.sources import PartitionedTable
 from millbook.sources.schemas import SCHEMAS
-from millbook.sources.storage import Location
 
 _SEGMENT = "segment"
 _BATCH_ID = "batch_id"
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
 # Bounds the work that is lost, and done again, when a query stops in the middle of a backlog.
-_MAX_FILES_PER_BATCH = 1000
-
-_REPLAY_WAVES = 3
-_BYTES_PER_SEGMENT = 32 * 1024 * 1024
-_POLL_SECONDS = 0.05
+MAX_FILES_PER_BATCH = 1000
 
 _starting = threading.Lock()
 
@@ -75,7 +70,7 @@ class LiveTable:
 
         streams = {}
         for name, columns in self.streamed.items():
-            limit = (files_per_batch or {}).get(name, _MAX_FILES_PER_BATCH)
+            limit = (files_per_batch or {}).get(name, MAX_FILES_PER_BATCH)
             reader = spark.readStream.schema(SCHEMAS[name]).options(recursiveFileLookup=True, maxFilesPerTrigger=limit)
             streams[name] = reader.parquet(f"{inbox}/{name}").select(*columns)
 
@@ -94,30 +89,6 @@ class LiveTable:
         table = self._table(run, target_dir)
         return table.read().drop(_BATCH_ID, _SEGMENT) if table.exists() else self.build(run).limit(0)
 
-    def replay(self, run: Run, target_dir: str) -> DataFrame:
-        """Build the table and its state from the stored history of its sources, and return it.
-
-        The history is copied to ``<target_dir>/inbox/<name>``, where live files can follow it, and is taken in about
-        three batches. The query is stopped after the first and resumed, which proves early on that its saved progress
-        can be read back.
-        """
-        spark, inbox = run.sources.spark, f"{target_dir}/inbox/{self.name}"
-        files_per_batch = {
-            name: min(_deliver_history(run.sources.read(name), columns, f"{inbox}/{name}"), _MAX_FILES_PER_BATCH)
-            for name, columns in self.streamed.items()
-        }
-        needed = max(spark.sparkContext.defaultParallelism, Location(spark, inbox).size() // _BYTES_PER_SEGMENT)
-        segments = min(needed, int(spark.conf.get(_PARTITIONS)))
-        # The long interval leaves the query idle after its first batch.
-        query = self.start(run, inbox, target_dir, files_per_batch=files_per_batch, interval="1 day", segments=segments)
-        try:
-            while query.lastProgress is None and not query.awaitTermination(_POLL_SECONDS):
-                continue
-        finally:
-            query.stop()
-        self.start(run, inbox, target_dir, files_per_batch=files_per_batch).awaitTermination()
-        return self.read(run, target_dir)
-
     def _table(self, run: Run, target_dir: str) -> PartitionedTable:
         return PartitionedTable(run.sources.spark, f"{target_dir}/{self.name}", _SEGMENT)
 
@@ -173,15 +144,3 @@ def _state_partitions(spark: SparkSession, count: int) -> Iterator[None]:
             yield
         finally:
             spark.conf.set(_PARTITIONS, before)
-
-
-def _deliver_history(rows: DataFrame, columns: tuple[str, ...], path: str) -> int:
-    """Copy ``columns`` into ``path`` in waves of about equal size, and return how many files make up one wave.
-
-    A copy that is complete stays as it is, because a query would take rewritten files for new ones.
-    """
-    folder = Location(rows.sparkSession, path) / "history"
-    if not (folder / "_SUCCESS").exists():
-        wave = F.width_bucket(F.hash(*columns), F.lit(-(2**31)), F.lit(2**31), _REPLAY_WAVES)
-        rows.select(*columns, wave.alias("wave")).write.mode("overwrite").partitionBy("wave").parquet(folder.path)
-    return max((len((folder / name).names()) for name in folder.names() if name.startswith("wave=")), default=1)

@@ -49,7 +49,14 @@ def test_follow_catches_up_with_the_inbox(spark, tmp_path):
     assert rows_of(spark.read.parquet(f"{tmp_path}/workflow_status"), "request_status") == [("STOP",)]
 
 
-def test_the_run_date_must_be_given(capsys):
+@pytest.mark.parametrize(
+    ("command", "complaint"),
+    [
+        ("load debt_summary --source in --target out", "required: --run-date"),
+        ("query late_postings --source in --target out --run-date 2025-06-18", "keeps no table"),
+    ],
+)
+def test_mistaken_commands_are_explained(capsys, command, complaint):
     with pytest.raises(SystemExit):
-        main(["load", "debt_summary", "--source", "in", "--target", "out"])
-    assert "--run-date" in capsys.readouterr().err
+        main(command.split())
+    assert complaint in capsys.readouterr().err

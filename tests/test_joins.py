@@ -46,6 +46,24 @@ def test_assemble_keeps_the_spine_and_fills_only_the_parts_numbers(spark):
     assert rows_of(joins.assemble(spine, [part], "key")) == [("a", None, 0, None), ("b", 1, 5, "x")]
 
 
+def test_ties_all_survive_or_give_way_to_one_row(spark):
+    rows = [("a", 1, "old"), ("a", 2, "x"), ("a", 2, "y"), ("a", 2, "y"), ("b", None, "undated")]
+    rows = spark.createDataFrame(rows, "key string, at int, name string")
+    assert rows_of(joins.latest_with_ties(rows, "key", "at"), "name") == [("x",), ("y",), ("y",)]
+    assert rows_of(joins.latest_per_key(rows, "key", ["at", "name"], "name")) == [("a", "y"), ("b", "undated")]
+
+
+def test_a_fallback_row_is_used_only_for_a_missing_key(spark):
+    primary, fallback = spark.sql("SELECT 'a' key, 0 n"), spark.sql("VALUES (1, 'a'), (2, 'b') t (n, key)")
+    assert rows_of(joins.prefer(primary, fallback, "key")) == [("a", 0), ("b", 2)]
+
+
+def test_an_entry_whose_codes_are_equal_matches_once(spark):
+    entries = spark.sql("VALUES ('A', 'A'), ('B', NULL), ('C', 'X') t (code, former)")
+    keyed = joins.under_each_code(entries, "key", "code", "former")
+    assert rows_of(keyed, "key", "code") == [("A", "A"), ("B", "B"), ("C", "C"), ("X", "C")]
+
+
 def test_role_lookup_keeps_kinds_apart_and_builds_its_table_once(spark):
     codes = spark.createDataFrame([("A", "1", "a1"), ("B", "1", "b1")], "kind string, code string, name string")
     rows = spark.createDataFrame([("1", "1"), ("2", None)], "a string, b string")

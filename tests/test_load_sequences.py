@@ -6,6 +6,7 @@ import pytest
 from millbook import Report, Run
 from millbook.loads import feeds
 from millbook.loads.nightly import CONTROL_REPORTS, load_night
+from millbook.plans.report import stamp
 from millbook.reports.finance.ledger_checks import source_checks
 from millbook.reports.inventory.aging import stock_aging
 from millbook.reports.quality.inspections import TEST_REQUESTS
@@ -37,6 +38,14 @@ def test_repeating_the_first_load_keeps_its_balances(load, extracts):
     assert rows_of(load(feeds.DEBT_MOVEMENTS, folder, 16), "debt") == [(105,)]
 
 
+def test_a_half_written_first_load_does_not_set_the_high_water_mark(spark, load, extracts, tmp_path):
+    items = [{"item_code": "A", "modified_at": "2025-01-01"}, {"item_code": "B", "modified_at": "2025-02-01"}]
+    folder = extracts(item_master=items)
+    half = stamp(feeds.ITEM_CHANGES.build(Run.of(spark, folder)), june(16)).where("item_code = 'B'")
+    feeds.ITEM_CHANGES.table(spark, str(tmp_path)).rebuild(half)
+    assert rows_of(load(feeds.ITEM_CHANGES, folder, 16), "item_code") == [("A",), ("B",)]
+
+
 def test_a_day_before_the_first_load_is_an_increment_and_stays_one(load, extracts):
     folder = extracts(ledger_entries=[posting(1, 100), posting(10, 20), posting(16, 5)])
     for day in (16, 10, 10, 16):

@@ -5,7 +5,8 @@ from dataclasses import replace
 
 import pytest
 
-from millbook import Run, catalog
+from millbook import Run, Sources, catalog
+from millbook.loads.feeds import DEBT_MOVEMENTS
 from millbook.reports.finance.receivables import DEBT_SUMMARY
 from millbook.reports.logistics.fulfilment import FULFILMENT_SLA
 from tests.support import plan_of, settings, started_together
@@ -52,3 +53,11 @@ def test_the_days_slice_and_the_columns_reach_the_scan(spark, sample, report, pu
         plan = plan_of(report.build(replace(Run.of(spark, sample), incremental=True)))
     assert pushed in plan
     assert unread not in plan
+
+
+def test_a_source_partitioned_by_date_is_pruned_to_the_run_date(spark, extracts, tmp_path):
+    folder = extracts(ledger_entries=[{"posted_on": "2025-06-17"}, {"posted_on": "2025-06-18"}])
+    Sources(spark, folder).ledger().write.partitionBy("posted_on").parquet(f"{tmp_path}/ledger_entries.parquet")
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        plan = plan_of(DEBT_MOVEMENTS.build(replace(Run.of(spark, str(tmp_path)), incremental=True)))
+    assert re.search(r"PartitionFilters: [^]]*posted_on#\d+ >= 2025-06-18", plan)
