@@ -13,6 +13,7 @@ from pathlib import Path
 from pyspark.sql import SparkSession
 
 from millbook import catalog
+from millbook.loads.feeds import daily_runs
 from millbook.loads.nightly import load_night
 from millbook.plans import Run
 from millbook.rules import Rules
@@ -40,10 +41,11 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("--target", help="folder for the tables that the query keeps; by default a scratch folder")
     query.add_argument("--output", help="new folder for the result as Parquet; without it the first rows are printed")
 
-    load = commands.add_parser("load", parents=[dated], help="load report tables for one run date")
+    load = commands.add_parser("load", parents=[dated], help="load report tables for a run date")
     load.add_argument("names", nargs="+", choices=catalog.reports(), metavar="REPORT")
     load.add_argument("--target", required=True, help="folder that holds one table per report")
-    load.add_argument("--full-refresh", action="store_true", help="rebuild the tables from all history")
+    load.add_argument("--full-refresh", action="store_true", help="start the tables anew from all history")
+    load.add_argument("--days", type=int, default=1, help="catch up this many days, ending with the run date")
 
     follow = commands.add_parser("follow", parents=[shared], help="keep a live table current from arriving files")
     follow.add_argument("name", choices=catalog.live_tables(), metavar="LIVE_TABLE")
@@ -92,7 +94,9 @@ def _query(args: argparse.Namespace, sources: Sources, rules: Rules) -> None:
 
 def _load(args: argparse.Namespace, sources: Sources, rules: Rules) -> None:
     reports = [catalog.reports()[name] for name in args.names]
-    load_night(sources.spark, sources, args.target, args.run_date, reports, rules=rules, full_refresh=args.full_refresh)
+    for position, run in enumerate(daily_runs(Run(sources, args.run_date), args.days, args.as_loaded)):
+        refresh = args.full_refresh and position == 0
+        load_night(sources.spark, run.sources, args.target, run.date, reports, rules=rules, full_refresh=refresh)
 
 
 def _follow(args: argparse.Namespace, sources: Sources, rules: Rules) -> None:

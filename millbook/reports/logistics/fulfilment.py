@@ -22,7 +22,7 @@ _NOTE = ["order_no", "note_no"]
 _INDUSTRY_NUMBERS = range(1, 8)
 
 # The rank error of an approximate quantile is at most 1 / this.
-_QUANTILE_ACCURACY = 10_000
+_QUANTILE_ACCURACY = 2_000
 
 
 @dataclass(frozen=True)

@@ -23,8 +23,8 @@ def test_two_nights_see_the_sources_as_they_stood(spark, extracts, tmp_path):
     days = {"2025-06-16": 100, "2025-06-17": 7}
     entries = [{**POSTING, "posted_on": day, "loaded_at": day, "amount": amount} for day, amount in days.items()]
     folder = extracts(ledger_entries=entries)
-    for day in days:
-        main(["load", "debt_summary", "--source", folder, "--target", str(tmp_path), "--run-date", day, "--as-loaded"])
+    options = ["--source", folder, "--target", str(tmp_path), "--run-date", "2025-06-17", "--days", "2", "--as-loaded"]
+    main(["load", "debt_summary", *options])
     assert rows_of(spark.read.parquet(f"{tmp_path}/debt_summary"), "data_date", "debt") == list(days.items())
 
 
