@@ -15,8 +15,9 @@ Keys = str | Sequence[str]
 
 _ROUTE = "_route"
 
-# A key is hot if it holds this share of the rows.
+# A key is hot if it holds this share of the rows. Salting adds at most _MAX_SALTS / _HOT_SHARE rows to the other side.
 _HOT_SHARE = 0.01
+_MAX_SALTS = 1000
 
 
 def key_list(keys: Keys) -> list[str]:
@@ -43,7 +44,7 @@ def attach(
         # At most 1 / _HOT_SHARE keys. They are fetched once, because both sides must agree on them.
         frequent = rows.select(key_hash.alias(_ROUTE)).freqItems([_ROUTE], _HOT_SHARE).first()[0]
         partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        salts = F.when(F.array_contains(bigint_array(frequent), key_hash), partitions).otherwise(1)
+        salts = F.when(F.array_contains(bigint_array(frequent), key_hash), min(partitions, _MAX_SALTS)).otherwise(1)
         own_route = key_hash.bitwiseXOR(F.pmod(F.spark_partition_id(), salts))
         their_route = F.explode(F.transform(F.sequence(F.lit(0), salts - 1), lambda salt: key_hash.bitwiseXOR(salt)))
 

@@ -40,10 +40,6 @@ def _status() -> Column:
     return F.when(F.col("kind") == "PACK", "PackingDone").otherwise(F.col("action_key"))
 
 
-def _furthest_then_latest() -> list[Column | str]:
-    return [stage_reached(), "acted_at", "step_id"]
-
-
 def _online_lines(run: Run) -> DataFrame:
     return run.sources.documents("ONLINE").withColumn("ordered_on", day_of("created_at"))
 
@@ -67,7 +63,7 @@ def build_order_status(run: Run) -> DataFrame:
     leading = latest_per_key(
         events,
         "order_no",
-        _furthest_then_latest(),
+        [stage_reached(), "acted_at", "step_id"],
         _status().alias("status"),
         F.col("acted_at").alias("event_at"),
         F.col("tracking_no").alias("event_tracking_no"),

@@ -1,4 +1,16 @@
-"""The planner's full sheet: every planning figure of an item in one row."""
+"""The planner's full sheet: every planning figure of an item in one row.
+
+After the item's description, supplier and terms come, in whole units:
+
+- history: ``forecast_K`` and ``actual_K`` of the Kth month back, the last six actuals also for north and south;
+- ``outlook_<area>_K``: the forecast K months ahead;
+- this month: units ``shipped`` and still open, also by region, and the sales of a ``year_ago``;
+- supply: ``purchase_K`` and ``booked_K`` due in K months with their sums, and ``transit_<region>`` by destination;
+- stock: by region, ``on_hand``, in ``rework``, held for ``online`` channels, and all usable ``stock``;
+- levels: the ranges for stock on hand and for the ``pipeline``, which is stock plus purchases on the way;
+- advice: ``need`` and ``order_on``, an alert and a gap per range, and each level's ``_days`` of cover and ``_value``;
+- the ``trend``.
+"""
 
 from __future__ import annotations
 
@@ -93,7 +105,7 @@ def build_stock_control_sheet(run: Run) -> DataFrame:
     sheet = policy.with_replenishment(items, run, _cells_beyond_policy(run), _QUANTITIES)
     sheet = with_trend(sheet.where(policy.is_still_planned()), run, demand.ACTUALS[:4])
 
-    # The pipeline is stock plus purchases on the way. Bookings and transfers are shown but not counted in it.
+    # Bookings and transfers are shown, but count toward no level.
     levels = {
         "past_daily": demand.past_daily(),
         "lead_days": F.expr("make_days + road_days"),

@@ -82,11 +82,16 @@ def supplier_scorecard(spark: SparkSession, source: str | Sources, **options) ->
             total(line_value(), as_type="double").alias("purchase_value"),
         )
     )
-    notes = once_per_id(documents(run, PURCHASE, "NOTE"), "doc_line_id", "party_id", *item, "created_at")
+    arrivals = (
+        once_per_id(documents(run, PURCHASE, "NOTE"), "doc_line_id", "party_id", *item, "created_at")
+        .groupBy("party_id", *item, day_of("created_at").alias("received_on"))
+        .agg(F.count("*").alias("lines"))
+    )
+    is_punctual = F.col("received_on") <= F.col("due_on")
     receipts = (
-        attach(notes, orders.groupBy(*item).agg(F.min("due_on").alias("due_on")), item)
+        attach(arrivals, orders.groupBy(*item).agg(F.min("due_on").alias("due_on")), item)
         .groupBy("party_id")
-        .agg(F.count("*").alias("receipts"), F.count_if(day_of("created_at") <= F.col("due_on")).alias("on_time"))
+        .agg(F.sum("lines").alias("receipts"), total("lines", is_punctual, "bigint").alias("on_time"))
     )
     lots = (
         inspected_lots(run)

@@ -1,4 +1,9 @@
-"""The national warranty sheet: an item's sales and faults, split every way the service department reads them."""
+"""The national warranty sheet: an item's sales and faults, split every way the service department reads them.
+
+Units are ``sold``, ``returned`` to a returns warehouse, ``received`` under warranty, found ``technical`` (the product's
+fault) or only ``appraised``. They are split by year (``_last``, ``_now``; without a suffix, this year), by warehouse
+grade (``a_``, ``b_``), by route, by general and modern trade (``gt_``, ``mt_``) and for the key chain.
+"""
 
 from __future__ import annotations
 

@@ -114,13 +114,17 @@ def order_price_check(spark: SparkSession, source: str | Sources, **options) ->
     """
     run = Run.of(spark, source, **options)
     lines = documents(run, SALES, "ORDER").withColumn("ordered_on", day_of("created_at"))
-    terms = _price_terms(run, "BASE").where(F.col("rate").isNotNull())
+    terms = _price_terms(run, "BASE").where(F.col("rate").isNotNull()).withColumn("term", F.struct("term_id", "rate"))
 
-    checked = once_per_id(lines, "doc_line_id", "item_code", "party_id", "ordered_on", "unit_price")
-    for name, keys in {"own": ["item_code", "party_id"], "general": ["item_code"]}.items():
-        offers = terms.where(F.isnull("party_id") == (name == "general")).withColumn(name, F.struct("term_id", "rate"))
-        checked = attach(checked, best_in_force(lines, "ordered_on", offers, keys, name, F.max), [*keys, "ordered_on"])
+    def with_term(rows: DataFrame, name: str, offers: DataFrame, *keys: str) -> DataFrame:
+        agreed = best_in_force(lines, "ordered_on", offers, keys, "term", F.max)
+        return attach(rows, agreed.withColumnRenamed("term", name), [*keys, "ordered_on"])
 
+    checked = (
+        once_per_id(lines, "doc_line_id", "item_code", "party_id", "ordered_on", "unit_price")
+        .transform(with_term, "own", terms.where(F.col("party_id").isNotNull()), "item_code", "party_id")
+        .transform(with_term, "general", terms.where(F.col("party_id").isNull()), "item_code")
+    )
     term = F.coalesce("own", "general")
     paid, listed = F.col("unit_price"), term["rate"]
     verdict = F.when(paid < listed, "BELOW").when(paid == listed, "EQUAL").when(paid > listed, "ABOVE")

@@ -78,18 +78,16 @@ class PartitionedTable:
         if not stored or (values is not None and stored.isdisjoint(map(str, values))):
             self._write(batch, self.location, "dynamic")
             return
-        batch = batch.persist()
+        # The batch is read several times below. Staging computes it once, and shows its partitions and its size.
+        stage, new = self._stage(batch)
         try:
-            # One value per partition folder.
-            touched = {str(row[0]) for row in batch.select(self.partition_by).distinct().collect()}
-            if touched & stored:
-                reader = self.spark.read.schema(batch.schema).option("basePath", self.location.path)
-                rows = reader.parquet(*(self._partition(value).path for value in sorted(touched & stored)))
-                self._stage_and_publish(combine(rows, batch))
-            elif touched:
-                self._write(batch, self.location, "dynamic")
+            shared = sorted(stored.intersection(new.partitions()))
+            if shared:
+                self._swap_in(combine(self._read_partitions(shared, batch.schema), new.read()))
+            elif new.exists():
+                self._write(new.read(), self.location, "dynamic")
         finally:
-            batch.unpersist()
+            stage.discard()
 
     def note(self, name: str) -> str | None:
         """A small fact about the table, kept in the name of an empty file."""
@@ -111,17 +109,22 @@ class PartitionedTable:
     def _partition(self, value: object) -> Location:
         return self.location / f"{self.partition_by}={value}"
 
-    def _stage_and_publish(self, partitions: DataFrame) -> None:
+    def _read_partitions(self, values: Sequence[str], schema: StructType) -> DataFrame:
+        reader = self.spark.read.schema(schema).option("basePath", self.location.path)
+        return reader.parquet(*(self._partition(value).path for value in values))
+
+    def _stage(self, rows: DataFrame) -> tuple[OwnLocation, PartitionedTable]:
+        stage = OwnLocation(self.location / _PENDING)
+        self._write(rows, stage, "static")
+        return stage, PartitionedTable(self.spark, stage.path, self.partition_by, rows.schema)
+
+    def _swap_in(self, partitions: DataFrame) -> None:
         """Overwrite partitions with rows derived from them, keeping a complete copy until the swap is over."""
-        pending = self.location / _PENDING
-        stage = OwnLocation(pending)
-        self._write(partitions, stage, "static")
-        staged = PartitionedTable(self.spark, stage.path, self.partition_by, partitions.schema)
-        if staged.exists():
-            ready = OwnLocation(pending, stage.name + _READY)
-            ready.touch()
-            self._write(staged.read(), self.location, "dynamic")
-            ready.discard()
+        stage, staged = self._stage(partitions)
+        ready = OwnLocation(self.location / _PENDING, stage.name + _READY)
+        ready.touch()
+        self._write(staged.read(), self.location, "dynamic")
+        ready.discard()
         stage.discard()
 
     def _write(self, rows: DataFrame, location: Location, overwrite_mode: str) -> None:

@@ -16,6 +16,8 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.driver.extraJavaOptions": "-Xms4g -XX:+AlwaysPreTouch -XX:+UseParallelGC",
+        # Some tests lose the same stage's output more often than a real cluster is allowed to.
+        "spark.stage.maxConsecutiveAttempts": "100",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
     }
