@@ -10,8 +10,6 @@ import logging
 from collections.abc import Sequence
 from pathlib import Path
 
-from pyspark.sql import SparkSession
-
 from millbook import catalog
 from millbook.loads.feeds import daily_runs
 from millbook.loads.nightly import load_night
@@ -25,7 +23,7 @@ from millbook.sources.bindings import DEFAULT_GROUP
 def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--source", help="folder that holds <name>.parquet for every source not bound in --config")
-    shared.add_argument("--config", type=Path, help="JSON file with 'sources' and 'rules'")
+    shared.add_argument("--config", type=Path, help="JSON file with 'sources', 'rules' and 'spark' settings")
     shared.add_argument("--group", default=DEFAULT_GROUP, help="which group of source bindings to read")
     shared.add_argument("--master", help="Spark master, unless spark-submit sets it")
     dated = argparse.ArgumentParser(add_help=False, parents=[shared])
@@ -59,8 +57,9 @@ def _as_tuples(value: object) -> object:
     return tuple(map(_as_tuples, value)) if isinstance(value, list) else value
 
 
-def _configure(spark: SparkSession, args: argparse.Namespace) -> tuple[Sources, Rules]:
+def _configure(args: argparse.Namespace) -> tuple[Sources, Rules]:
     config = json.loads(args.config.read_text(encoding="utf-8")) if args.config else {}
+    spark = create_session(args.master, config.get("spark"))
     bindings = {
         (group, name): CatalogTable(place["table"]) if "table" in place else Files(**place)
         for group, places in config.get("sources", {}).items()
@@ -116,4 +115,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("millbook").setLevel(logging.INFO)
     commands = {"query": _query, "load": _load, "follow": _follow}
-    commands[args.command](args, *_configure(create_session(args.master), args))
+    commands[args.command](args, *_configure(args))

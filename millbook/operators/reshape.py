@@ -75,7 +75,7 @@ def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
     chunk_starts = F.sequence(F.lit(1), count, F.lit(_COPIES_PER_CHUNK))
     chunks = rows.where(count > 0).withColumn("_first", F.explode(chunk_starts))
     copies = F.sequence("_first", F.least(count, F.col("_first") + (_COPIES_PER_CHUNK - 1)))
-    return chunks.repartition(*chunks.columns).withColumn("_copy", F.explode(copies)).drop(times, "_first", "_copy")
+    return chunks.repartition(*chunks.columns).withColumn("_copy", F.explode(copies)).drop("_first", "_copy")
 
 
 def allocate_evenly(rows: DataFrame, recipients: str, amount: str, places: int = 2) -> DataFrame:

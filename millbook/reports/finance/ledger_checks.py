@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from millbook.functions.aggregates import total
 from millbook.functions.dates import day_of
 from millbook.operators.joins import flag_member
-from millbook.operators.reshape import once_per_id, repeat_rows, stack
+from millbook.operators.reshape import once_per_id, repeat_rows
 from millbook.plans import Run
 from millbook.sources import PartitionedTable, Sources
-from millbook.sources.storage import scratch_folder
+from millbook.sources.storage import broadcast_if_few, scratch_folder
 
 # Each rule, and the column that a row must fill for the rule to apply to it.
 _RULE_SCOPES = {
@@ -26,7 +26,7 @@ _RULE_SCOPES = {
 
 
 def screen_ledger(run: Run) -> DataFrame:
-    """Every ledger row once, with the list of its ``broken_rules``."""
+    """Every ledger entry once, with the list of its ``broken_rules`` and the number of its ``repeats``."""
     ledger = run.sources.ledger()
     broken = {"missing_date": F.col("posted_on").isNull(), "padded_account": F.trim("account") != F.col("account")}
 
@@ -36,24 +36,21 @@ def screen_ledger(run: Run) -> DataFrame:
         # The unknown keys are usually few enough to be broadcast, which the whole master table is not.
         column = _RULE_SCOPES[rule]
         unknown = ledger.select(column).dropna().distinct().join(master, column, "left_anti")
-        entries = flag_member(entries, unknown, column, rule)
+        entries = flag_member(entries, broadcast_if_few(unknown), column, rule)
         broken[rule] = F.col(rule)
     for rule, kind in {"unknown_warehouse": "WAREHOUSE", "unknown_cost_center": "COST_CENTER"}.items():
         column = _RULE_SCOPES[rule]
         entries = flag_member(entries, run.sources.lookup(kind, column), column, f"known_{column}")
         broken[rule] = F.col(column).isNotNull() & ~F.col(f"known_{column}")
     rules = F.array_compact(F.array(*(F.when(condition, rule) for rule, condition in broken.items())))
-    entries = entries.select(*ledger.columns, rules.alias("broken_rules"), "repeats")
-
-    as_repeat = F.array_prepend("broken_rules", "repeated_entry")
-    return stack([entries.drop("repeats"), repeat_rows(entries, "repeats").withColumn("broken_rules", as_repeat)])
+    return entries.select(*ledger.columns, rules.alias("broken_rules"), "repeats")
 
 
 def source_checks(spark: SparkSession, source: str | Sources, *, target_dir: str | None = None, **options) -> DataFrame:
     """Check the ledger against master data, split it into clean and quarantined rows, and count each rule's failures.
 
-    One write fills ``screened_ledger/verdict=clean`` and ``screened_ledger/verdict=quarantine``, so the two always
-    hold every input row exactly once. The counts are taken from what was written.
+    Together, ``screened_ledger/verdict=clean`` and ``screened_ledger/verdict=quarantine`` hold every input row exactly
+    once. The counts are taken from what was written.
     """
     table = PartitionedTable(spark, f"{target_dir or scratch_folder(spark, 'checks')}/screened_ledger", "verdict")
     verdict = F.when(F.size("broken_rules") == 0, "clean").otherwise("quarantine")
@@ -62,6 +59,10 @@ def source_checks(spark: SparkSession, source: str | Sources, *, target_dir: str
     for missing in {"clean", "quarantine"}.difference(table.partitions()):
         table.replace_partition(screened.limit(0), missing)
 
+    # The further copies are made from the stored entries, which spares the ledger a second shuffle.
+    as_repeat = {"broken_rules": F.array_prepend("broken_rules", "repeated_entry"), "verdict": F.lit("quarantine")}
+    table.append(repeat_rows(table.read(), "repeats").withColumns(as_repeat))
+
     tallies = (
         F.struct(
             F.lit(rule).alias("rule_name"),

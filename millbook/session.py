@@ -30,6 +30,9 @@ RECOMMENDED_SETTINGS = {
 
 
 def create_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start or fetch a session. Without ``master``, the one given to ``spark-submit`` applies."""
+    """Start or fetch a session with the recommended settings, as far as ``settings`` doesn't override them.
+
+    Without ``master``, the one given to ``spark-submit`` applies.
+    """
     builder = SparkSession.builder.appName("millbook").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()

@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 class Location:
@@ -77,3 +78,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder. The result keeps its partitions and outlives any executor."""
     shared_folder(rows.sparkSession)
     return rows.checkpoint()
+
+
+def broadcast_if_few(keys: DataFrame, limit: int = 500_000) -> DataFrame:
+    """Materialize a set of keys and mark it for broadcast if it has at most ``limit``; otherwise it will be shuffled.
+
+    Adaptive execution would find out the size too, but only after it has begun to shuffle the other side of the join.
+    """
+    keys = materialize(keys)
+    return F.broadcast(keys) if keys.count() <= limit else keys

@@ -1,7 +1,7 @@
-"""Partitioned Parquet tables and the three ways of loading them.
+"""Partitioned Parquet tables and the ways of loading them.
 
-A table is an ordinary ``column=value`` folder tree that any Parquet reader understands. Every write is a Spark
-overwrite, so failed tasks leave nothing behind and repeating a write is harmless. One writer at a time is assumed.
+A table is an ordinary ``column=value`` folder tree that any Parquet reader understands. Loads are Spark
+overwrites, so failed tasks leave nothing behind and repeating a load is harmless. One writer at a time is assumed.
 """
 
 from __future__ import annotations
@@ -51,6 +51,10 @@ class PartitionedTable:
             raise ValueError(f"{self.location.path} is not a table partitioned by {self.partition_by}: {foreign[0]}")
         self._write(rows, self.location, "static")
 
+    def append(self, rows: DataFrame) -> None:
+        """Add ``rows``. Unlike the other writes this doubles them if it is repeated, so let it follow a rebuild."""
+        rows.write.mode("append").partitionBy(self.partition_by).parquet(self.location.path)
+
     def replace_partition(self, rows: DataFrame, value: object) -> None:
         """Make ``rows``, which all belong to partition ``value``, that whole partition, even if there are none."""
         partition = self._partition(value)

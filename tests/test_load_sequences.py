@@ -129,7 +129,8 @@ def test_a_night_with_a_failing_report_loads_the_others_and_can_be_started_again
 def test_clean_and_quarantined_rows_are_the_ledger_exactly_once(spark, messy, tmp_path):
     source_checks(spark, messy, target_dir=str(tmp_path))
     clean, quarantine = (spark.read.parquet(f"{tmp_path}/screened_ledger/verdict={v}") for v in ("clean", "quarantine"))
-    assert_same_table(clean.union(quarantine).drop("broken_rules").toArrow(), run_sql("FROM ledger_entries", messy))
+    stored = clean.union(quarantine).drop("broken_rules", "repeats")
+    assert_same_table(stored.toArrow(), run_sql("FROM ledger_entries", messy))
     assert clean.count() == clean.select("entry_id").distinct().count() > 0
     assert clean.where("posted_on IS NULL OR item_code = 'GONE' OR account LIKE ' %'").isEmpty()
     assert quarantine.where("size(broken_rules) = 0").isEmpty()

@@ -18,6 +18,9 @@ PLAIN_QUERIES = {
     if name not in REPORTS and query.__module__.startswith("millbook.reports")
 }
 
+# Queries that materialize a set of keys and broadcast it if its count is under a limit.
+COUNTS_ITS_KEYS = {"source_checks"}
+
 
 class TestEveryPlan:
     @pytest.fixture(scope="class")
@@ -32,11 +35,12 @@ class TestEveryPlan:
             yield futures
 
     @pytest.mark.parametrize("name", [*REPORTS, *PLAIN_QUERIES])
-    def test_has_only_equi_joins_and_broadcasts_only_code_lists(self, plans, name):
+    def test_has_only_equi_joins_and_broadcasts_only_what_was_measured(self, plans, name):
         plan = plans[(name,)].result()
         assert not re.search("CartesianProduct|NestedLoopJoin|EvalPython|InPandas", plan)
         for below_broadcast in plan.split("BroadcastExchange")[1:]:
-            assert "master_codes" in re.search(r"FileScan.*", below_broadcast)[0]
+            scan = re.search(r"Scan .*", below_broadcast)[0]
+            assert "master_codes" in scan or (name in COUNTS_ITS_KEYS and "ExistingRDD" in scan)
         for below_single_task in re.findall(r"Exchange SinglePartition.*\n(.*)", plan):
             assert "Aggregate(keys=[], functions=[partial_" in below_single_task
 

@@ -9,7 +9,7 @@ from millbook.reports.finance.consolidation import consolidated_balances
 from millbook.reports.logistics.fulfilment import fulfilment_by_industry
 from millbook.sources import bindings
 from millbook.sources.schemas import SCHEMAS
-from millbook.sources.storage import shared_folder
+from millbook.sources.storage import broadcast_if_few, shared_folder
 from tests.support import assert_same_table, plan_of, rows_of, run_sql, settings, sql_of
 
 
@@ -69,6 +69,14 @@ def test_code_lists_are_broadcast_only_under_the_size_limit(spark, sample, monke
         assert "Broadcast" not in plan()
 
 
+@pytest.mark.parametrize(("count", "is_broadcast"), [(3, True), (4, False)])
+def test_a_set_of_keys_is_broadcast_only_up_to_its_limit(spark, count, is_broadcast):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        joined = spark.range(10).join(broadcast_if_few(spark.range(count), limit=3), "id")
+        assert ("Broadcast" in plan_of(joined)) == is_broadcast
+        assert joined.count() == count
+
+
 def test_scratch_space_comes_from_the_session_and_a_cluster_must_name_it():
     def cluster_session(conf):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
