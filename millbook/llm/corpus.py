@@ -41,7 +41,7 @@ def row_key(*content: str) -> Column:
 
 
 def join_keys(docs: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFrame:
-    """Semi or anti join ``docs`` to the ``row_key`` column of ``keys``. Texts are shuffled only if the keys are many."""
+    """Semi or anti join ``docs`` to the ``row_key`` column of ``keys``. Texts are shuffled only for many keys."""
     keyed = docs.select(other_columns(docs), key)
     return keyed.join(broadcast_if_few(keys.select("row_key")), "row_key", how).select("row.*")
 

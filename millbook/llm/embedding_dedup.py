@@ -26,7 +26,8 @@ from millbook.llm.corpus import checkpoint
 from millbook.operators.joins import attach
 from millbook.sources.storage import broadcast_if_few
 
-_CELL = ["label", "dimension", "table", "cell"]
+_POOL = ["label", "dimension"]
+_CELL = [*_POOL, "table", "cell"]
 # Covers the rounding of estimates in single precision.
 _ROUNDING = 1e-4
 
@@ -75,9 +76,9 @@ def embedding_groups(vectors: DataFrame, search: CosineSearch = CosineSearch())
 
     Two rows are linked if they have the same ``label`` and the cosine of their ``embedding``, in double precision,
     reaches the threshold. ``component_id`` is the smallest id that links reach, and that row is ``kept``. A row links
-    with nothing if its id, label or vector is null, or if the vector is empty, zero or holds a null or non-finite value.
-    Vectors of different lengths never link. A repeated row is linked to its copies. Other columns are ignored, and no
-    vectors give no rows.
+    with nothing if its id, label or vector is null, or if the vector is empty, zero or holds a null or non-finite
+    value. Vectors of different lengths never link. A repeated row is linked to its copies. Other columns are ignored,
+    and no vectors give no rows.
 
     Equal vectors are reduced to one with a count. A mass of nearly equal ones is spread over tiles, but counting its
     links still takes time in the square of its size.
@@ -125,9 +126,11 @@ def _encode_distinct(rows: DataFrame, search: CosineSearch) -> DataFrame:
 
     use_small_batches(rows.sparkSession)
     distinct = rows.groupBy("label", "embedding").agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
-    distinct = checkpoint(distinct.withColumns({"dimension": F.size("embedding"), "node": F.monotonically_increasing_id()}))
+    # The checkpoint fixes the numbering. No result depends on it.
+    distinct = checkpoint(distinct.withColumn("node", F.monotonically_increasing_id()))
+    distinct = distinct.withColumn("dimension", F.size("embedding"))
     planes = F.greatest(F.ceil(F.log2(F.count("*") / search.cell_size)), F.lit(0))
-    pooled = attach(distinct, distinct.groupBy("label", "dimension").agg(planes.alias("planes")), ["label", "dimension"])
+    pooled = attach(distinct, distinct.groupBy(*_POOL).agg(planes.alias("planes")), _POOL)
     schema = StructType(pooled.schema.fields[:]).add("code", "binary").add("factor", "double")
     return checkpoint(pooled.mapInArrow(encode, schema.add("cells", ArrayType(LongType()))))
 

@@ -93,7 +93,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
             return map(_Scorer(LanguageModel(**shared.value)).predict, batches)
 
         prediction = F.when(F.col("row.text").rlike(r"\p{L}"), predict("row.text")).otherwise(prediction)
-    return rows.select("row.*", F.inline(F.array(prediction)))
+    return rows.select("row", F.inline(F.array(prediction))).select("row.*", "lang_pred", "score")
 
 
 def load_pieces(vocabulary: str) -> list[bytes]:
@@ -148,7 +148,8 @@ class _Scorer:
         is_word = pc.not_equal(split.flatten(), "")
         tokens = split.flatten().filter(is_word).dictionary_encode()
         text_of, word_of = split.value_parent_indices().filter(is_word).to_numpy(), tokens.indices.to_numpy()
-        scores = np.frombuffer(b"".join(self._memo(_spellings(tokens.dictionary)))).reshape(-1, len(self._model.languages))
+        packed = b"".join(self._memo(_spellings(tokens.dictionary)))
+        scores = np.frombuffer(packed).reshape(-1, len(self._model.languages))
 
         totals = np.column_stack([np.bincount(text_of, column.take(word_of), len(texts)) for column in scores.T])
         posterior = 1 / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)

@@ -28,7 +28,7 @@ class OpenBins:
         self.n_open = self.n_used = 0
 
     def place(self, length: int) -> tuple[int, int]:
-        """Bin and offset for an item: in the tightest bin that holds it, or in a new one, for which the fullest closes."""
+        """Bin and offset for an item: the tightest bin that holds it, or a new one, for which the fullest closes."""
         if fitting := self._free_spaces >> length:
             free = length + _lowest_bit(fitting)
             number = self._take(free)
@@ -89,12 +89,12 @@ def pack_pieces(
     """Add ``sequence_id`` and ``offset``, so that the pieces fill sequences of at most ``capacity`` without gaps.
 
     Pieces are dealt by the hash of ``doc_id`` and ``piece`` into streams, which are packed independently in one pass,
-    each with at most ``open_bins`` unfinished sequences. A stream is fed in waves of falling ``length`` about twice that
-    long, so short pieces arrive while the gaps that long ones left are still open. Ties go by id and piece, which
+    each with at most ``open_bins`` unfinished sequences. A stream is fed in waves of falling ``length``, about twice
+    that long, so short pieces arrive while the gaps that long ones left are still open. Ties go by id and piece, which
     makes the result independent of the cluster and of the input's order.
 
-    Columns of the new names are replaced and all others are kept. A length outside 1 to ``capacity`` is an error, and no
-    pieces give no rows.
+    Columns of the new names are replaced and all others are kept. A length outside 1 to ``capacity`` is an error, and
+    no pieces give no rows.
     """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -128,7 +128,7 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: ``sequence_id``, its packed ``ids``, and ``doc_ids`` and ``offsets`` for attention masks."""
+    """One row per sequence: ``sequence_id``, packed ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     ids = F.aggregate("parts.ids", F.lit(b""), lambda before, own: F.concat(before, own))
     return (

@@ -80,6 +80,7 @@ def drop_low_quality(docs: DataFrame, **options) -> DataFrame:
 def text_counts(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``row_key``, ``origin`` (language and source) and the ``COUNTS`` of every whole text."""
     text, tokens = or_empty("text"), F.col("words")
+    first_words = F.slice(tokens, 1, F.greatest(F.size(tokens) - 2, F.lit(0)))
 
     def tag(word: Column, start: Column) -> Column:
         return F.shiftleft(F.hash(word, tokens[start + 1], tokens[start + 2]).cast("long"), 32) + start
@@ -104,7 +105,7 @@ def text_counts(docs: DataFrame) -> DataFrame:
             F.regexp_count(text, F.lit(r"\p{Lu}")).alias("n_upper"),
             F.regexp_count(text, F.lit(r"[^\p{L}\p{M}\s]")).alias("n_non_letters"),
         )
-        .withColumn("tags", F.sort_array(F.transform(F.slice(tokens, 1, F.greatest(F.size(tokens) - 2, F.lit(0))), tag)))
+        .withColumn("tags", F.sort_array(F.transform(first_words, tag)))
         .withColumns(
             {
                 "suspects": F.sort_array(suspects),

@@ -59,7 +59,8 @@ def remove_repeated_bytes(
     return (
         attach(keyed, found, "key")
         .withColumns({"spans": F.coalesce("spans", F.array()), "data": data})
-        .select("row.*", "spans", F.array_join(kept, "").cast("binary").alias("kept_bytes"))
+        .withColumn("kept_bytes", F.array_join(kept, "").cast("binary"))
+        .select("row.*", "spans", "kept_bytes")
     )
 
 

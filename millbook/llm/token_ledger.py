@@ -67,7 +67,7 @@ class TokenLedger:
         return True
 
     def totals(self, as_of: int | None = None) -> DataFrame:
-        """``n_docs`` and ``n_tokens`` of each group that has documents, after the last batch or after batch ``as_of``."""
+        """``n_docs`` and ``n_tokens`` of each group that has documents, after the last batch or batch ``as_of``."""
         folders = [folder for batch, folder in self._folders().items() if as_of is None or batch <= as_of]
         return self._read(folders[-1:], "totals", _TOTALS)
 
