@@ -16,7 +16,11 @@ from millbook.functions import ColumnOrName, as_column
 PRODUCT = "decimal(38,8)"
 
 # Plain or scientific notation with a decimal point. Spark's own cast would also take "NaN", "1d" and hexadecimals.
-_NUMBER = r"\A *[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)? *\z"
+# The groups are the digits before the point, those after it and the exponent.
+_NUMBER = r"\A *[+-]?(?=\.?[0-9])([0-9]*)(?:\.([0-9]*))?(?:[eE]([+-]?[0-9]+))? *\z"
+
+# Holds twenty times a summed quantity in units of its last place.
+_STEPS_DIGITS = 30
 
 
 def or_zero(value: ColumnOrName) -> Column:
@@ -82,19 +86,39 @@ def exact_product(left: ColumnOrName, right: ColumnOrName) -> Column:
     return (integer * right).cast("decimal(37,8)") + fraction * right
 
 
-def parse_number(text: ColumnOrName) -> Column:
-    """The finite number that ``text`` spells, padding aside, as a double; 0 for any other text."""
+def finite_number(text: ColumnOrName) -> Column:
+    """The finite number that ``text`` spells, padding aside, as a double; null for any other text."""
     text = as_column(text)
     number = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER) & (F.abs(number) < float("inf")), number).otherwise(0.0)
+    return F.when(text.rlike(_NUMBER) & (F.abs(number) < float("inf")), number)
+
+
+def parse_number(text: ColumnOrName) -> Column:
+    """Like ``finite_number``, but 0 for any other text."""
+    return or_zero(finite_number(text))
 
 
 def whole_multiple(quantity: ColumnOrName, text: ColumnOrName) -> Column:
-    """``quantity`` (four places) × the number in ``text`` (up to 15 places), taken exactly and rounded to a bigint.
+    """``quantity`` (four places) × ``parse_number(text)``, taken exactly and rounded once to a bigint.
 
-    In doubles 100 × 0.145 falls just short of 14.5 and would round down.
+    In doubles 100 × 0.145 falls just short of 14.5, and a decimal type would round a long fraction before the product
+    is taken. So the fraction is multiplied digit by digit from its end, keeping only the carry. A product too large for
+    a bigint is an overflow error.
     """
-    text = as_column(text)
-    factor = or_zero(F.when(text.rlike(_NUMBER), F.trim(text).try_cast("decimal(34,15)")))
-    scaled = (as_column(quantity) * 10**4).cast("decimal(38,0)") * (factor * 10**15).cast("decimal(38,0)")
-    return rounded_ratio(scaled, F.lit(Decimal(10**19)))
+    integer, fraction, exponent = (F.regexp_extract(text, _NUMBER, group) for group in (1, 2, 3))
+    quantity, number, wide = or_zero(quantity), parse_number(text), f"decimal({_STEPS_DIGITS},0)"
+    half_steps = (F.abs(quantity) * (2 * 10**4)).cast(wide)
+
+    # The point moves four places left, to make up for counting in steps. Beyond a carry's width, zeros change nothing.
+    point = F.length(integer) + or_zero(exponent.try_cast("int")) - 4
+    leading, trailing = F.least(-point, F.lit(_STEPS_DIGITS)), point - F.length(F.concat(integer, fraction))
+    digits = F.concat(F.repeat(F.lit("0"), leading), integer, fraction, F.repeat(F.lit("0"), trailing))
+    before, after = F.left(digits, point), F.substr(digits, positive_part(point) + 1)
+
+    def carried(carry: Column, digit: Column) -> Column:
+        return F.floor((half_steps * digit.cast("decimal(1,0)") + carry) * F.lit(Decimal("0.1"))).cast(wide)
+
+    carry = F.aggregate(F.regexp_extract_all(F.reverse(after), F.lit("."), 0), F.lit(0).cast(wide), carried)
+    halves = half_steps * F.concat(F.lit("0"), before).cast("decimal(38,0)") + carry
+    sign = (F.signum(quantity) * F.signum(number)).cast("bigint")
+    return F.when(sign == 0, sign).otherwise(sign * whole(halves.cast("decimal(36,0)") * F.lit(Decimal("0.5"))))

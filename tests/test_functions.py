@@ -91,3 +91,20 @@ def test_nulls_lose_in_both_directions_but_a_winning_null_value_is_kept(spark):
         aggregates.first_by("name", "at", where=F.col("at") > 3).alias("none"),
     )
     assert rows_of(picks) == [("first", None, "second", None)]
+
+
+def test_whole_multiple_rounds_once_however_many_places_the_text_has(spark):
+    cases = [
+        (100, "0.14499999999999999", 14),
+        (-100, "0.145" + "0" * 60 + "1", -15),
+        (3, "0.1" + "6" * 80, 0),
+        (3, "0.1" + "6" * 80 + "7", 1),
+        ("0.0001", "-5e21", -5 * 10**17),
+        (10**20, "4.9999e-21", 0),
+        (10**20, ".5E-20", 1),
+        (7, "1e-300", 0),
+        (0, "1e300", 0),
+        (7, "0e99999999999", 0),
+    ]
+    rows = [(Decimal(quantity), text) for quantity, text, _ in cases]
+    assert evaluate(spark, "q decimal(28,4), v string", rows, numbers.whole_multiple("q", "v")) == [c[2] for c in cases]
