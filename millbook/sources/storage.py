@@ -30,6 +30,10 @@ class Location:
             return []
         return sorted(status.getPath().getName() for status in self._file_system.listStatus(self._handle))
 
+    def matching(self, pattern: str) -> list[str]:
+        """The names of the files below this folder that a glob pattern finds."""
+        return [status.getPath().getName() for status in self._file_system.globStatus((self / pattern)._handle) or []]
+
     def size(self) -> int:
         """Bytes stored at or below this location."""
         return self._file_system.getContentSummary(self._handle).getLength()

@@ -10,7 +10,7 @@ from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millbook.functions.aggregates import any_row, total
@@ -29,11 +29,6 @@ from millbook.streaming.replay import replay
 _MOVEMENT = ("trans_type", "account", "posted_on", "item_code", "warehouse", "quantity")
 
 
-def _by_serial_number(column: str) -> Column:
-    """Keep runs of about a million serial numbers together, so that the keys of one batch share few segments."""
-    return F.shiftright(column, 20)
-
-
 def first_arrivals(stream: DataFrame, id_column: str) -> DataFrame:
     """Each id once, however far apart its copies arrive.
 
@@ -76,7 +71,7 @@ def stream_stock_balance(
     spark: SparkSession, source: str | Sources, *, target_dir: str | None = None, **options
 ) -> DataFrame:
     """Stock and its value per item and warehouse. An entry counts once, however far apart its copies arrive."""
-    return replay(STOCK_BALANCE, Run.of(spark, source, **options), target_dir)
+    return replay(STOCK_BALANCE, spark, source, target_dir, **options)
 
 
 def _build_daily_postings(run: Run) -> DataFrame:
@@ -101,7 +96,6 @@ DAILY_POSTINGS = AdditiveLiveTable(
     _build_daily_postings,
     streamed={"ledger_entries": (*_MOVEMENT, "sub_type")},
     key=("posted_on", "warehouse", "industry"),
-    locality=lambda: F.year("posted_on"),
 )
 
 
@@ -109,7 +103,7 @@ def stream_daily_postings(
     spark: SparkSession, source: str | Sources, *, target_dir: str | None = None, **options
 ) -> DataFrame:
     """Daily receipts and issues per warehouse and industry. A late posting corrects the day it was posted on."""
-    return replay(DAILY_POSTINGS, Run.of(spark, source, **options), target_dir)
+    return replay(DAILY_POSTINGS, spark, source, target_dir, **options)
 
 
 def _build_order_progress(run: Run) -> DataFrame:
@@ -140,7 +134,6 @@ ORDER_PROGRESS = LiveTable(
         "process_steps": ("kind", "order_no", "action_key", "acted_at"),
     },
     key=("order_no",),
-    locality=lambda: _by_serial_number("order_no"),
 )
 
 
@@ -148,7 +141,7 @@ def stream_order_progress(
     spark: SparkSession, source: str | Sources, *, target_dir: str | None = None, **options
 ) -> DataFrame:
     """Each online order's furthest stage and its minutes to handover. Steps may arrive before their order."""
-    return replay(ORDER_PROGRESS, Run.of(spark, source, **options), target_dir)
+    return replay(ORDER_PROGRESS, spark, source, target_dir, **options)
 
 
 def _build_workflow_status(run: Run) -> DataFrame:
@@ -166,7 +159,6 @@ WORKFLOW_STATUS = LiveTable(
     _build_workflow_status,
     streamed={"process_steps": ("step_id", "kind", "request_id", "action_key", "step_level", "acted_at")},
     key=("request_id",),
-    locality=lambda: _by_serial_number("request_id"),
 )
 
 
@@ -174,4 +166,4 @@ def stream_workflow_status(
     spark: SparkSession, source: str | Sources, *, target_dir: str | None = None, **options
 ) -> DataFrame:
     """Every request's approval status and step counts. A step counts once, however often it arrives."""
-    return replay(WORKFLOW_STATUS, Run.of(spark, source, **options), target_dir)
+    return replay(WORKFLOW_STATUS, spark, source, target_dir, **options)

@@ -1,4 +1,4 @@
-"""Streaming aggregates, upserted into partitioned Parquet tables."""
+"""Streaming aggregates, upserted into Parquet tables."""
 
 from __future__ import annotations
 
@@ -7,16 +7,15 @@ from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from millbook.operators.joins import replace_by_key
+from millbook.operators.joins import latest_per_key
 from millbook.plans import Run
-from millbook.sources import PartitionedTable
 from millbook.sources.schemas import SCHEMAS
+from millbook.streaming.layers import LayeredTable
 
-_SEGMENT = "segment"
 _BATCH_ID = "batch_id"
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
@@ -32,9 +31,8 @@ class LiveTable:
 
     ``build`` is an ordinary aggregate over the run's sources, of which those in ``streamed`` are then streams. Spark
     keeps its state, without a watermark because no row is ever too late, and emits the new value of each changed key.
-    Writing those values twice does no harm, so a batch that is repeated after a stop doubles nothing.
-
-    The table is cut into segments, and a batch rewrites only those that it changes.
+    A batch writes only those values, however large the table is, and ``read`` takes each key's newest. A batch that is
+    repeated after a stop replaces itself and doubles nothing.
     """
 
     name: str
@@ -42,8 +40,6 @@ class LiveTable:
     #: The columns that ``build`` reads, per streamed source.
     streamed: Mapping[str, tuple[str, ...]]
     key: tuple[str, ...]
-    #: A non-null integer, derived from the key, that is equal for keys which tend to change together.
-    locality: Callable[[], Column] | None = None
 
     def start(
         self,
@@ -53,21 +49,15 @@ class LiveTable:
         *,
         files_per_batch: Mapping[str, int] | None = None,
         interval: str | None = None,
-        segments: int | None = None,
+        state_partitions: int | None = None,
     ) -> StreamingQuery:
         """Follow the Parquet files under ``<inbox>/<source name>``, from wherever an earlier start left off.
 
         With an ``interval`` such as "1 minute" the query runs until it is stopped; without, until it has caught up.
-        The first start fixes the ``segments`` of table and state, by default at the session's shuffle partitions.
+        The first start fixes the ``state_partitions`` for good, by default at the session's shuffle partitions.
         """
         spark = run.sources.spark
         table = self._table(run, target_dir)
-        table.recover()
-        if table.note("segments") is None:
-            table.add_note("segments", segments or spark.conf.get(_PARTITIONS))
-        segments = int(table.note("segments"))
-        segment = F.pmod(self.locality() if self.locality else F.hash(*self.key), F.lit(segments)).cast("int")
-
         streams = {}
         for name, columns in self.streamed.items():
             limit = (files_per_batch or {}).get(name, MAX_FILES_PER_BATCH)
@@ -75,22 +65,20 @@ class LiveTable:
             streams[name] = reader.parquet(f"{inbox}/{name}").select(*columns)
 
         def upsert(batch: DataFrame, batch_id: int) -> None:
-            bookkeeping = {_BATCH_ID: F.lit(batch_id).cast("bigint"), _SEGMENT: segment}
-            changes = self._changes(run, batch).withColumns(bookkeeping)
-            table.merge(changes, lambda stored, new: self._combine(stored, new).hint("rebalance", _SEGMENT))
+            table.write(self._changes(run, batch).withColumn(_BATCH_ID, F.lit(batch_id).cast("bigint")), batch_id)
 
         writer = self._stream(run, streams).writeStream.outputMode("update").foreachBatch(upsert)
         writer = writer.trigger(processingTime=interval) if interval else writer.trigger(availableNow=True)
-        with _state_partitions(spark, segments):
+        with _state_partitions(spark, state_partitions or int(spark.conf.get(_PARTITIONS))):
             return writer.option("checkpointLocation", f"{target_dir}/_progress/{self.name}").start()
 
     def read(self, run: Run, target_dir: str) -> DataFrame:
         """The table as it stands; empty before the first row arrives."""
-        table = self._table(run, target_dir)
-        return table.read().drop(_BATCH_ID, _SEGMENT) if table.exists() else self.build(run).limit(0)
+        rows = self._table(run, target_dir).read()
+        return self.build(run).limit(0) if rows is None else rows.drop(_BATCH_ID)
 
-    def _table(self, run: Run, target_dir: str) -> PartitionedTable:
-        return PartitionedTable(run.sources.spark, f"{target_dir}/{self.name}", _SEGMENT)
+    def _table(self, run: Run, target_dir: str) -> LayeredTable:
+        return LayeredTable(run.sources.spark, f"{target_dir}/{self.name}", self._combine)
 
     def _stream(self, run: Run, streams: Mapping[str, DataFrame]) -> DataFrame:
         """The streaming plan."""
@@ -100,9 +88,9 @@ class LiveTable:
         """One row per changed key, from one batch of the streaming plan."""
         return batch
 
-    def _combine(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        """The new contents of the changed segments."""
-        return replace_by_key(stored, changes, self.key)
+    def _combine(self, changes: DataFrame) -> DataFrame:
+        """One row per key, from the changes of several batches."""
+        return latest_per_key(changes, self.key, [_BATCH_ID], *changes.drop(*self.key).columns)
 
 
 class AdditiveLiveTable(LiveTable):
@@ -110,7 +98,6 @@ class AdditiveLiveTable(LiveTable):
 
     Each batch is aggregated on its own and added to the table, which is the only state. ``build`` therefore runs as a
     batch plan, which unlike a stateful stream can aggregate before a join with master data and split its hot keys.
-    A row remembers the last batch that was added to it, so a repeated batch isn't added again.
     """
 
     def _stream(self, run: Run, streams: Mapping[str, DataFrame]) -> DataFrame:
@@ -120,18 +107,9 @@ class AdditiveLiveTable(LiveTable):
     def _changes(self, run: Run, batch: DataFrame) -> DataFrame:
         return super()._stream(run, dict.fromkeys(self.streamed, batch))
 
-    def _combine(self, stored: DataFrame, changes: DataFrame) -> DataFrame:
-        def side(name: str, is_stored: bool) -> Column:
-            return F.max(F.when(F.col("is_stored") == is_stored, F.col(name)))
-
-        is_repeat = side(_BATCH_ID, True) >= side(_BATCH_ID, False)
-        sums = (
-            F.when(is_repeat, side(name, True)).otherwise(F.sum(name)).cast(data_type).alias(name)
-            for name, data_type in changes.dtypes
-            if name not in (*self.key, _BATCH_ID, _SEGMENT)
-        )
-        both = stored.withColumn("is_stored", F.lit(True)).unionByName(changes.withColumn("is_stored", F.lit(False)))
-        return both.groupBy(*self.key, _SEGMENT).agg(*sums, F.max(_BATCH_ID).alias(_BATCH_ID))
+    def _combine(self, changes: DataFrame) -> DataFrame:
+        sums = (F.sum(name).cast(kind).alias(name) for name, kind in changes.drop(*self.key, _BATCH_ID).dtypes)
+        return changes.groupBy(*self.key).agg(*sums, F.max(_BATCH_ID).alias(_BATCH_ID))
 
 
 @contextmanager

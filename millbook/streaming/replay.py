@@ -5,37 +5,47 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millbook.plans import Run
+from millbook.sources import Sources
 from millbook.sources.storage import Location, scratch_folder
 from millbook.streaming.live_table import MAX_FILES_PER_BATCH, LiveTable
 
 _WAVES = 3
-_BYTES_PER_SEGMENT = 32 * 1024 * 1024
+_BYTES_PER_PARTITION = 32 * 1024 * 1024
 _POLL_SECONDS = 0.05
 
 
-def replay(table: LiveTable, run: Run, target_dir: str | None = None) -> DataFrame:
+def replay(
+    table: LiveTable,
+    spark: SparkSession,
+    source: str | Sources,
+    target_dir: str | None = None,
+    state_partitions: int | None = None,
+    **options,
+) -> DataFrame:
     """Build ``table`` and its state by streaming the history through it, and return the table as written.
 
     The history is copied to ``<target_dir>/inbox/<table name>``, where live files can follow it, and is taken in
     several batches. The query is stopped after the first and resumed, which proves early on that its saved progress can
     be read back. A replay that was interrupted goes on where it stopped.
+
+    ``state_partitions`` cannot be changed later. The default suits the history, so name more if the stream will grow.
     """
-    spark = run.sources.spark
+    run = Run.of(spark, source, **options)
     target_dir = target_dir or scratch_folder(spark, "live")
     inbox = Location(spark, f"{target_dir}/inbox/{table.name}")
-    files_per_batch = {
+    wave_files = {
         name: min(_deliver(run.sources.read(name), columns, inbox / name / "history"), MAX_FILES_PER_BATCH)
         for name, columns in table.streamed.items()
     }
-    needed = max(spark.sparkContext.defaultParallelism, inbox.size() // _BYTES_PER_SEGMENT)
-    segments = min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    needed = max(spark.sparkContext.defaultParallelism, inbox.size() // _BYTES_PER_PARTITION)
+    partitions = state_partitions or min(needed, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
+    start = partial(table.start, run, inbox.path, target_dir, files_per_batch=wave_files, state_partitions=partitions)
     # The long interval leaves the query idle after its first batch.
-    start = partial(table.start, run, inbox.path, target_dir, files_per_batch=files_per_batch, segments=segments)
     query = start(interval="1 day")
     try:
         while query.lastProgress is None and not query.awaitTermination(_POLL_SECONDS):
