@@ -74,6 +74,10 @@ def month_offset(column: ColumnOrName, day: dt.date) -> Column:
     return (F.year(column) - day.year) * 12 + F.month(column) - day.month
 
 
+def display_date(column: ColumnOrName) -> Column:
+    return F.date_format(column, "dd/MM/yyyy")
+
+
 def time_of_day(column: ColumnOrName) -> Column:
     """A timestamp's time as HH:mm:ss."""
     return F.substring(F.substring_index(as_column(column).cast("string"), " ", -1), 1, 8)

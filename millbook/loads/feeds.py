@@ -14,7 +14,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millbook.functions.aggregates import any_row, last_by, total
+from millbook.functions.aggregates import last_by, total
 from millbook.functions.dates import ONE_DAY, days_ending, in_years, month_start
 from millbook.plans import Report, Run
 from millbook.reports.projects.development import development_lines
@@ -186,17 +186,11 @@ def warranty_year_ago_load(
 
 
 def _build_request_versions(run: Run) -> DataFrame:
+    steps = run.sources.steps("WORKFLOW").where(F.col("request_id").isNotNull())
     return (
-        run.sources.steps("WORKFLOW")
-        .where(F.col("request_id").isNotNull())
+        run.history_of(steps.where(run.day_slice("loaded_at")), steps, "request_id")
         .groupBy("request_id")
-        .agg(
-            F.count("*").alias("step_count"),
-            F.count_if(is_decided()).alias("decided"),
-            any_row(run.day_slice("loaded_at")).alias("has_news"),
-        )
-        .where("has_news")
-        .drop("has_news")
+        .agg(F.count("*").alias("step_count"), F.count_if(is_decided()).alias("decided"))
     )
 
 

@@ -16,6 +16,8 @@ from millbook.functions.numbers import or_zero
 from millbook.operators.reshape import stack_sections
 from millbook.plans import DEFAULT_RUN_DATE, Report, Run
 from millbook.reports.common import postings
+from millbook.reports.inventory.balances import INBOUND_OUTBOUND
+from millbook.reports.logistics.freight import DELIVERY_COST, TRUCK_LOAD
 from millbook.rules import Rules
 from millbook.sources import PartitionedTable, Sources
 from millbook.sources.storage import scratch_folder
@@ -92,3 +94,25 @@ def nightly_run(
         .groupBy("data_date", "report")
         .agg(F.count("*").alias("row_count"), total("amount").alias("total"))
     )
+
+
+def second_day_loads(
+    spark: SparkSession,
+    source: str | Sources,
+    *,
+    run_date: dt.date = DEFAULT_RUN_DATE,
+    target_dir: str | None = None,
+    rules: Rules = Rules(),
+) -> DataFrame:
+    """Start the freight, truck and stock-flow tables as of yesterday, load the run date twice, and stack their rows.
+
+    Each night sees the ledger and the deliveries as they stood then, and master data whole. The second night reports
+    only its own day or month, while its totals read all history. Repeating it changes nothing.
+    """
+    sources, target_dir = Sources.of(spark, source), target_dir or scratch_folder(spark, "nightly")
+    for day in (*days_ending(run_date, 2), run_date):
+        facts = {name: sources.as_loaded_by(day).read(name) for name in ("delivery_lines", "ledger_entries")}
+        reports = (DELIVERY_COST, TRUCK_LOAD, INBOUND_OUTBOUND)
+        tables = load_night(spark, sources.rebound(**facts), target_dir, day, reports, rules=rules)
+    rows = stack_sections({name: table.read().drop("loaded_at") for name, table in tables.items()}, "report")
+    return rows.select("report", "data_date", *rows.drop("report", "data_date").columns)

@@ -36,10 +36,8 @@ def with_children(seeds: DataFrame, nodes: DataFrame) -> DataFrame:
 
 def _follow(rows: DataFrame, pointer: str, targets: DataFrame) -> DataFrame:
     """Add the struct ``above``: the row of ``targets`` that ``pointer`` names, or null."""
-    above = targets.select(F.col("node").alias("_target"), F.struct(*targets.columns).alias("above"))
-    # A row without a pointer looks itself up, so that such rows spread evenly and don't pile up on the null key.
-    joined = rows.drop("above").join(above, F.coalesce(pointer, "node") == F.col("_target"), "left")
-    return joined.withColumn("above", F.when(F.col(pointer).isNotNull(), F.col("above"))).drop("_target")
+    above = targets.select(F.col("node").alias(pointer), F.struct(*targets.columns).alias("above"))
+    return attach(rows.drop("above"), above, pointer, spread_by="node")
 
 
 def _climb(

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Callable, Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +12,7 @@ from pyspark.sql import functions as F
 from millbook.functions import ColumnOrName, bigint_array
 from millbook.functions.aggregates import last_by
 from millbook.functions.text import or_empty
+from millbook.sources.storage import materialize
 
 Keys = str | Sequence[str]
 
@@ -19,13 +22,22 @@ _ROUTE = "_route"
 _HOT_SHARE = 0.01
 _MAX_SALTS = 1000
 
+# Words of 64 bits. Only those with a bit set are stored, and all of them would take about 100 MB as a broadcast.
+_BITMAP_WORDS = 1 << 21
+
 
 def key_list(keys: Keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
 def attach(
-    rows: DataFrame, per_key: DataFrame, on: Keys, how: str = "left", where: Column | None = None, salted: bool = False
+    rows: DataFrame,
+    per_key: DataFrame,
+    on: Keys,
+    how: str = "left",
+    where: Column | None = None,
+    salted: bool = False,
+    spread_by: str | None = None,
 ) -> DataFrame:
     """Join detail rows, among which one key may be hot, to a side with few rows per key.
 
@@ -36,6 +48,9 @@ def attach(
     Spark measures skew in compressed bytes, so it overlooks a mass of identical rows. Where ``rows`` may hold one, ask
     for a ``salted`` join: an extra pass finds the frequent keys, and only those are spread and their matches repeated.
 
+    Rows with a null key match nothing, yet would all go to one task. Where they are common, name a column with many
+    values to ``spread_by``.
+
     ``where`` is a further join condition. The key columns must have the same types on both sides.
     """
     keys = key_list(on)
@@ -47,6 +62,9 @@ def attach(
         salts = F.when(F.array_contains(bigint_array(frequent), key_hash), min(partitions, _MAX_SALTS)).otherwise(1)
         own_route = key_hash.bitwiseXOR(F.pmod(F.spark_partition_id(), salts))
         their_route = F.explode(F.transform(F.sequence(F.lit(0), salts - 1), lambda salt: key_hash.bitwiseXOR(salt)))
+    if spread_by:
+        has_key = reduce(operator.and_, map(F.isnotnull, keys))
+        own_route = F.when(has_key, own_route).otherwise(F.xxhash64(spread_by))
 
     theirs = {key: f"_their_{key}" for key in [*keys, _ROUTE]}
     conditions = [F.col(key) == F.col(other) for key, other in theirs.items()]
@@ -80,10 +98,24 @@ def replace_by_key(rows: DataFrame, batch: DataFrame, on: Keys, salted: bool = F
     return kept.drop("_key").unionByName(batch)
 
 
-def flag_member(rows: DataFrame, members: DataFrame, on: Keys, flag: str) -> DataFrame:
+def flag_member(rows: DataFrame, members: DataFrame, on: Keys, flag: str, spread_by: str | None = None) -> DataFrame:
     """Add the boolean ``flag``: whether the row's key is in ``members``, which has one row per key."""
     keys = key_list(on)
-    return attach(rows, members.select(*keys, F.lit(True).alias(flag)), keys).fillna(False, [flag])
+    flagged = members.select(*keys, F.lit(True).alias(flag))
+    return attach(rows, flagged, keys, spread_by=spread_by).fillna(False, [flag])
+
+
+def flag_possible_member(rows: DataFrame, members: DataFrame, on: Keys, flag: str) -> DataFrame:
+    """Add the boolean ``flag``, which is false only if the row's key is not in ``members``. ``rows`` aren't shuffled.
+
+    Each member sets one bit of a bitmap of fixed size, which is broadcast. More members only mean more false alarms.
+    """
+    key_hash = F.xxhash64(*key_list(on))
+    word, bit = F.pmod(key_hash, _BITMAP_WORDS).alias("_word"), F.shiftrightunsigned(key_hash, 58).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    bitmap = F.broadcast(materialize(members.groupBy(word).agg(F.bit_or(mask).alias("_bits"))))
+    matched = rows.select("*", word).join(bitmap, "_word", "left")
+    return matched.withColumn(flag, F.getbit("_bits", bit).eqNullSafe(1)).drop("_word", "_bits")
 
 
 def latest_per_key(rows: DataFrame, on: Keys, order: Sequence[ColumnOrName], *values: ColumnOrName) -> DataFrame:

@@ -1,8 +1,7 @@
 """Lookups by range: numeric bands and effective-dated versions.
 
-Each is an equi-join, never a nested loop. The side that holds the ranges is first reduced to its distinct edges, so
-the work per looked-up row depends on how many edges a key has (for dates, at most one per calendar day) and not on how
-many rows it has.
+Each is an equi-join, never a nested loop. Overlapping ranges are resolved once, before they meet the rows that look
+them up, so a row's work is constant for bands and for dates at most one comparison per calendar day.
 """
 
 from __future__ import annotations
@@ -23,6 +22,34 @@ def _cell(value: str, cell_ratio: float) -> Column:
     return (F.signum(number) * F.floor(F.log(cell_ratio, F.abs(number) + 1))).cast("int")
 
 
+def _best_at_points(entries: DataFrame, keys: Sequence[str], best: Callable[[str], Column]) -> DataFrame:
+    """Per key and ``_point``: the ``best`` ``_offer`` of the ranges that hold the point; null if none does.
+
+    An entry is a range from ``_low`` through ``_high`` with an ``_offer``, or a point, whose edges are equal and which
+    has none. A key's edges are numbered in order and covered with aligned blocks of 1, 2, 4, … numbers, as in a segment
+    tree. A range offers itself to at most two blocks of each size and a point asks one, so however much the ranges
+    overlap, an entry becomes a logarithmic number of rows. All steps share one shuffle.
+    """
+    by_key, is_point = Window.partitionBy(*keys), F.col("_offer").isNull()
+    numbered = (
+        entries.withColumn("_edge", F.explode(F.array_distinct(F.array("_low", "_high"))))
+        .withColumn("_number", F.dense_rank().over(by_key.orderBy("_edge")))
+        .groupBy(*keys, "_low", "_high", "_offer")
+        .agg(F.min("_number").alias("_from"), (F.max("_number") + 1).alias("_until"))
+        .withColumn("_levels", F.log2(F.max(F.col("_until") - F.col("_from")).over(by_key) + 0.5).cast("int"))
+    )
+    own, first, last = (F.expr(f"shiftright({edge}, _level)") for edge in ("_from", "_from - 1", "_until"))
+    inner = F.when(first + 1 < last, F.array_distinct(F.array(first + 1, last - 1)))
+    return (
+        numbered.withColumn("_level", F.explode(F.sequence(F.lit(0), "_levels")))
+        .withColumn("_block", F.explode(F.when(is_point, F.array(own)).otherwise(inner)))
+        .withColumn("_best", best("_offer").over(Window.partitionBy(*keys, "_level", "_block")))
+        .where(is_point)
+        .groupBy(*keys, F.col("_low").alias("_point"))
+        .agg(best("_best").alias("_offer"))
+    )
+
+
 def band_lookup(
     rows: DataFrame,
     value: str,
@@ -36,33 +63,30 @@ def band_lookup(
 ) -> DataFrame:
     """Add column ``result`` of the best band whose two inclusive ``edges`` hold ``value``; null if none does.
 
-    Bands may overlap: the greatest in ``order`` wins, or the smallest. ``on`` names keys that must be equal too. Rows
-    and bands meet in the cells of a grid, and all bands that span a cell from end to end collapse into the best one.
-    Each cell is ``cell_ratio`` times as wide as the one before; go closer to 1 where a key has very many bands.
+    Bands may overlap: the greatest in ``order`` wins, or the smallest. ``on`` names keys that must be equal too. Each
+    distinct value is resolved once. A busy key is spread over the cells of a grid, each ``cell_ratio`` times as wide as
+    the one before, and all bands that span a cell from end to end collapse into the best one.
     """
     keys = [*key_list(on), "_cell"]
     low, high = map(F.col, edges)
-    best, best_in_array = (F.max, F.array_max) if greatest_wins else (F.min, F.array_min)
+    best = F.max if greatest_wins else F.min
     per_cell = (
         bands.where(low <= high)
         .withColumns({"_first": _cell(edges[0], cell_ratio), "_last": _cell(edges[1], cell_ratio)})
         .withColumn("_cell", F.explode(F.sequence("_first", "_last")))
-        .groupBy(
-            *keys,
-            F.when(F.col("_cell") == F.col("_first"), low).alias("low"),
-            F.when(F.col("_cell") == F.col("_last"), high).alias("high"),
+        .groupBy(*keys, F.when(F.col("_cell") == F.col("_first"), low), F.when(F.col("_cell") == F.col("_last"), high))
+        .agg(
+            F.min(low).alias("_low"),
+            F.max(high).alias("_high"),
+            best(F.struct(F.struct(*order).alias("rank"), F.col(result).alias("result"))).alias("_offer"),
         )
-        .agg(best(F.struct(F.struct(*order).alias("rank"), F.col(result).alias("result"))).alias("winner"))
-        .groupBy(*keys)
-        .agg(F.collect_list(F.struct("winner", "low", "high")).alias("_bands"))
+        .select(*keys, "_low", "_high", "_offer")
     )
-
-    def holds(band: Column) -> Column:
-        return F.col(value).between(F.coalesce(band["low"], value), F.coalesce(band["high"], value))
-
-    matched = attach(rows.withColumn("_cell", _cell(value, cell_ratio)), per_cell, keys)
-    winner = best_in_array(F.filter("_bands", holds))["winner"]
-    return matched.withColumn(result, winner["result"]).drop("_cell", "_bands")
+    values = rows.select(*key_list(on), value).dropna().distinct()
+    points = values.withColumns({"_cell": _cell(value, cell_ratio), "_low": F.col(value), "_high": F.col(value)})
+    winners = _best_at_points(per_cell.unionByName(points.drop(value), allowMissingColumns=True), keys, best)
+    winners = winners.select(*key_list(on), F.col("_point").cast(rows.schema[value].dataType).alias(value), "_offer")
+    return attach(rows, winners, [*key_list(on), value]).withColumn(result, F.col("_offer.result")).drop("_offer")
 
 
 def version_as_of(versions: DataFrame, on: Keys, day: dt.date, tie_break: str, *values: ColumnOrName) -> DataFrame:
@@ -70,19 +94,52 @@ def version_as_of(versions: DataFrame, on: Keys, day: dt.date, tie_break: str, *
     return latest_per_key(versions.where(F.col("valid_from") <= day), on, ["valid_from", tie_break], *values)
 
 
-def asof_join(
-    rows: DataFrame, day: str, versions: DataFrame, on: Keys, tie_break: str, *values: ColumnOrName
-) -> DataFrame:
-    """Add ``values`` of the key's version with the latest ``valid_from`` on or before the row's own ``day``.
+def latest_spans(versions: DataFrame, on: Keys, tie_break: str, *values: ColumnOrName) -> DataFrame:
+    """Spans with ``values`` for ``span_join``, from versions that last until the key's next ``valid_from``.
 
-    A version lasts until the next one starts. Of those that start together, the greatest ``tie_break`` wins.
+    Of those that start together, the greatest ``tie_break`` wins.
     """
     keys = key_list(on)
     starts = latest_per_key(versions.dropna(subset=[*keys, "valid_from"]), [*keys, "valid_from"], [tie_break], *values)
     successor = F.lead("valid_from").over(Window.partitionBy(*keys).orderBy("valid_from"))
-    spans = starts.withColumn("_until", successor).withColumnRenamed("valid_from", "_from")
+    return starts.withColumn("_until", successor).withColumnRenamed("valid_from", "_from")
+
+
+def winning_spans(versions: DataFrame, on: Keys, value: str) -> DataFrame:
+    """Spans with ``value`` for ``span_join``, from versions that run from ``valid_from`` through ``valid_to``.
+
+    A null end is open. Where versions overlap, the latest start wins and then the greatest value; when that version
+    ends, an older one takes over again.
+    """
+    keys, start, end = key_list(on), F.col("valid_from"), F.col("valid_to")
+    distinct = (
+        versions.withColumn("valid_to", F.coalesce(end, F.lit(dt.date.max)))
+        .where(start <= end)
+        .groupBy(*keys, start, end)
+        .agg(F.max(value).alias(value))
+    )
+    after, nothing = F.date_add(end, 1), F.lit(None)
+    entries = (
+        F.struct(low.alias("_low"), high.alias("_high"), offer.alias("_offer"))
+        for low, high, offer in ((start, end, F.struct(start, value)), (start, start, nothing), (after, after, nothing))
+    )
+    changes = _best_at_points(distinct.select(*keys, F.inline(F.array(*entries))), keys, F.max)
+    successor = F.lead("_point").over(Window.partitionBy(*keys).orderBy("_point"))
+    spans = changes.select(*keys, F.col("_point").alias("_from"), successor.alias("_until"), f"_offer.{value}")
+    return spans.dropna(subset=[value])
+
+
+def span_join(rows: DataFrame, day: str, spans: DataFrame, on: Keys) -> DataFrame:
+    """Add the values of the key's span that holds the row's ``day``. A key's spans don't overlap."""
     holds = (F.col(day) >= F.col("_from")) & (F.col("_until").isNull() | (F.col(day) < F.col("_until")))
-    return attach(rows, spans, keys, where=holds).drop("_from", "_until")
+    return attach(rows, spans, on, where=holds).drop("_from", "_until")
+
+
+def asof_join(
+    rows: DataFrame, day: str, versions: DataFrame, on: Keys, tie_break: str, *values: ColumnOrName
+) -> DataFrame:
+    """Add ``values`` of the key's version with the latest ``valid_from`` on or before the row's own ``day``."""
+    return span_join(rows, day, latest_spans(versions, on, tie_break, *values), on)
 
 
 def interval_join(rows: DataFrame, day: str, versions: DataFrame, on: Keys, how: str = "left") -> DataFrame:

@@ -2,15 +2,17 @@
 
 from __future__ import annotations
 
+import operator
 from collections.abc import Iterable, Mapping, Sequence
+from dataclasses import dataclass
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millbook.functions import ColumnOrName, as_column
 from millbook.functions.aggregates import TOTAL, total, totals
-from millbook.functions.numbers import add_up, positive_part, rounded_ratio, whole
+from millbook.functions.numbers import add_up, exact_product, positive_part, rounded_ratio, whole
 from millbook.operators.joins import Keys, key_list
 
 _COPIES_PER_CHUNK = 100_000
@@ -43,14 +45,42 @@ def as_cells(rows: DataFrame, key: ColumnOrName, value: ColumnOrName, *measures:
     return cells.where(F.col("measure").isNotNull())
 
 
+@dataclass(frozen=True)
+class Block:
+    """Cells to take from a table: each row that meets ``where`` adds ``value`` to its non-null ``measures``."""
+
+    where: Column
+    value: ColumnOrName
+    measures: Sequence[Column]
+
+
+def block_cells(rows: DataFrame, on: Keys, *blocks: Block) -> DataFrame:
+    """The cells of all ``blocks``, from one pass over ``rows``."""
+    cells = (
+        F.struct(F.when(block.where, measure).alias("measure"), as_column(block.value).alias("value"))
+        for block in blocks
+        for measure in block.measures
+    )
+    wanted = rows.where(reduce(operator.or_, (block.where for block in blocks)))
+    return wanted.select(*key_list(on), F.inline(F.array(*cells))).where(F.col("measure").isNotNull())
+
+
+def sum_cells(cells: DataFrame, key: str) -> DataFrame:
+    return cells.groupBy(key, "measure").agg(total("value").alias("value"))
+
+
 def widen(cells: DataFrame, key: str, measures: Sequence[str], in_whole_units: bool = False) -> DataFrame:
     """One row per key of ``cells`` and one column per listed measure, holding its total, else 0.
 
     Cells stay narrow through both shuffles, and a key has at most one per measure in the second. Conditional sums would
     shuffle a buffer for every column with every row.
     """
-    value = whole(total("value")) if in_whole_units else total("value")
-    summed = cells.groupBy(key, "measure").agg(value.alias("value"))
+    return widen_sums(sum_cells(cells, key), key, measures, in_whole_units)
+
+
+def widen_sums(summed: DataFrame, key: str, measures: Sequence[str], in_whole_units: bool = False) -> DataFrame:
+    """``widen`` for the result of ``sum_cells``."""
+    summed = summed.withColumn("value", whole("value")) if in_whole_units else summed
     wide = summed.repartition(key).groupBy(key).pivot("measure", list(measures)).agg(F.max("value"))
     return wide.fillna(0, list(measures))
 
@@ -69,13 +99,13 @@ def once_per_id(rows: DataFrame, id_column: str, *columns: ColumnOrName) -> Data
     return rows.select(id_column, *columns).distinct()
 
 
-def repeat_rows(rows: DataFrame, times: str) -> DataFrame:
-    """Each row as often as its column ``times`` says. A very large count is expanded by many tasks, in chunks."""
+def repeat_rows(rows: DataFrame, times: str, number: str = "copy") -> DataFrame:
+    """Each row as often as its column ``times`` says, with a ``number`` from 1. Many tasks expand a large count."""
     count = F.col(times)
     chunk_starts = F.sequence(F.lit(1), count, F.lit(_COPIES_PER_CHUNK))
     chunks = rows.where(count > 0).withColumn("_first", F.explode(chunk_starts))
     copies = F.sequence("_first", F.least(count, F.col("_first") + (_COPIES_PER_CHUNK - 1)))
-    return chunks.repartition(*chunks.columns).withColumn("_copy", F.explode(copies)).drop("_first", "_copy")
+    return chunks.repartition(*chunks.columns).withColumn(number, F.explode(copies)).drop("_first")
 
 
 def allocate_evenly(rows: DataFrame, recipients: str, amount: str, places: int = 2) -> DataFrame:
@@ -91,6 +121,30 @@ def allocate_evenly(rows: DataFrame, recipients: str, amount: str, places: int =
     )
 
 
+def portion(weight: Column, group: str, order: str) -> Column:
+    """A row's place among its ``group``, for ``share_of``. Weights under 0 are 0. If all are 0, all are equal."""
+    everyone = Window.partitionBy(group)
+    so_far = everyone.orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
+
+    def place(own: Column) -> Column:
+        through, overall = F.sum(own).over(so_far), F.sum(own).over(everyone)
+        return F.struct((through - own).alias("before"), through.alias("through"), overall.alias("overall"))
+
+    weighted, equal = place(positive_part(weight).cast(TOTAL)), place(F.lit(1).cast(TOTAL))
+    return F.when(F.max(weight).over(everyone) > 0, weighted).otherwise(equal)
+
+
+def share_of(amount: Column, place: str) -> Column:
+    """The part of ``amount``, to four places, that falls to a ``portion``; all of it if there is none.
+
+    Running totals are rounded, not the parts, so a group's parts add up to the amount exactly.
+    """
+    before, through = (
+        rounded_ratio(exact_product(amount, f"{place}.{edge}"), f"{place}.overall", 4) for edge in ("before", "through")
+    )
+    return F.coalesce(through - before, amount).cast(TOTAL)
+
+
 def fill_in_order(amount: ColumnOrName, capacities: Sequence[str]) -> list[Column]:
     """Spread ``amount`` over the named columns, filling each up to its own value before the next gets any.
 

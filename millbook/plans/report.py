@@ -29,9 +29,9 @@ def stamp(rows: DataFrame, data_date: dt.date) -> DataFrame:
     return dated.select("data_date", loaded_at, *(name for name in rows.columns if name != "data_date"))
 
 
-def awaits_first_load(table: PartitionedTable, day: dt.date) -> bool:
-    """Whether the table holds nothing, or only what a first load for ``day`` wrote before it was stopped."""
-    return table.note(_FIRST_LOAD) is None and set(table.partitions()) <= {str(day)}
+def awaits_first_load(table: PartitionedTable) -> bool:
+    """Whether no first load has finished. The table may hold what a stopped one wrote, for whichever date."""
+    return table.note(_FIRST_LOAD) is None
 
 
 @dataclass(frozen=True)
@@ -58,11 +58,17 @@ class Report:
         """Build the batch for ``run`` and load it. It is safe to repeat, also after a stop at any point.
 
         The first load of a table reads all history and later ones are incremental. Running the first load's date again
-        repeats the first load, unless ``run`` asks to be incremental: a day's slice would overwrite its balances.
+        repeats the first load, unless ``run`` asks to be incremental: a day's slice would overwrite its balances. A
+        first load that was stopped is done again by the next run, under that run's date.
         """
         table = self.table(run.sources.spark, target_dir)
         table.recover()
-        if full_refresh or self.always_rebuilt or awaits_first_load(table, run.date):
+        if full_refresh or self.always_rebuilt:
+            self._rebuild(table, run)
+        elif awaits_first_load(table):
+            # A stopped first load leaves one date at most. More are history that a rebuild would throw away.
+            if len(table.partitions()) > 1:
+                raise ValueError(f"{table.location.path} has no finished first load; it needs a full refresh")
             self._rebuild(table, run)
         else:
             self._update(table, run)
@@ -79,7 +85,7 @@ class Report:
         table.add_note(_FIRST_LOAD, run.date)
 
     def _update(self, table: PartitionedTable, run: Run) -> None:
-        is_first_day = str(run.date) == (table.note(_FIRST_LOAD) or table.partitions()[0])
+        is_first_day = str(run.date) == table.note(_FIRST_LOAD)
         run = replace(run, incremental=run.incremental or not is_first_day, read_target=table.read)
         _log.info("%s: %s for %s", self.name, "incremental load" if run.incremental else "first load again", run.date)
         batch = stamp(self.build(run), run.date)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from millbook.functions import dates
 from millbook.rules import Rules
 from millbook.sources import Sources
+from millbook.sources.storage import broadcast_if_few
 
 # The business date for callers that name none. Jobs never read the clock for it, so a run can always be repeated.
 DEFAULT_RUN_DATE = dt.date(2025, 6, 18)
@@ -24,7 +25,7 @@ class Run:
     """What a report is built from.
 
     A first load reads all history, so every slice below keeps all rows. A report applies a slice to the inputs that it
-    concerns; its totals and lookups still read everything.
+    concerns; its totals and lookups still read all history, of the keys in that slice.
     """
 
     sources: Sources
@@ -64,18 +65,15 @@ class Run:
             return dates.on_day(column, self.date) | dates.on_day(column, dates.add_months(self.date, -12))
         return dates.in_years(column, self.date, -1, 0)
 
-    def high_water_slice(self, *columns: str, mark: str | None = None, ignore_own_day: bool = False) -> Column:
+    def high_water_slice(self, *columns: str, mark: str | None = None) -> Column:
         """Rows in which any of ``columns`` is at or above the highest value that the target holds for it.
 
-        ``mark`` names one column of the target to compare all of them with instead. With ``ignore_own_day``, earlier
-        runs for the same date don't raise the marks. If a mark is missing, because there is no target, no row or only
-        nulls, every row is kept.
+        ``mark`` names one column of the target to compare all of them with instead. If a mark is missing, because
+        there is no target, no row or only nulls, every row is kept.
         """
         if self.read_target is None:
             return F.lit(True)
         target = self.read_target()
-        if ignore_own_day:
-            target = target.where(F.col("data_date") != self.date)
         stored = [mark or column for column in columns]
         # As text, a value comes back from the JVM without any time zone being applied.
         highest = target.select(*(F.max(name).cast("string") for name in stored)).first()
@@ -87,3 +85,17 @@ class Run:
     def new_keys(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows whose ``key`` is in no partition of the target."""
         return rows if self.read_target is None else rows.join(self.read_target().select(key), key, "left_anti")
+
+    def history_of(self, batch: DataFrame, history: DataFrame, *keys: str) -> DataFrame:
+        """As much of ``history``, of any date, as a later join to ``batch`` on ``keys`` can need.
+
+        A later run's keys are usually few enough to be broadcast, so all other history is dropped where it is read.
+        """
+        return self.batch_filter(batch, *keys)(history)
+
+    def batch_filter(self, batch: DataFrame, *keys: str) -> Callable[[DataFrame], DataFrame]:
+        """``history_of`` for several histories, with the batch's keys found once."""
+        if not self.incremental:
+            return lambda history: history
+        wanted = broadcast_if_few(batch.select(*keys).distinct())
+        return lambda history: history.join(wanted, list(keys), "left_semi")

@@ -38,6 +38,21 @@ def stock_movements(run: Run, ledger: DataFrame | None = None) -> DataFrame:
     return postings(run, run.rules.stock_accounts, ledger)
 
 
+def booked_entries(run: Run) -> DataFrame:
+    """The entries up to the run date that have really moved an item in a warehouse, on any account."""
+    is_booked = F.col("trans_type").isin(*BOOKED_TYPES) & (F.col("posted_on") <= run.date)
+    return run.sources.ledger().where(is_booked).dropna(subset=["item_code", "warehouse", "account"])
+
+
+def stocked_items(run: Run) -> DataFrame:
+    """Active stock items and bundles."""
+    return run.sources.items().where((F.col("item_status") == "A") & F.col("item_type").isin("S", "B"))
+
+
+def is_document(order_type: str, kind: str) -> Column:
+    return (F.col("kind") == kind) & (F.col("order_type") == order_type)
+
+
 def documents(run: Run, order_type: str, *kinds: str) -> DataFrame:
     return run.sources.documents(*kinds).where(F.col("order_type") == order_type)
 
@@ -90,11 +105,11 @@ def class_names(run: Run) -> DataFrame:
     return run.sources.lookup("CLASS1", "class1", F.col("name").alias("class_name"))
 
 
-def last_purchases(run: Run) -> DataFrame:
-    """Per item: supplier and time of its newest purchase order line that names a known party."""
+def last_purchases(run: Run, *columns: str) -> DataFrame:
+    """Per item: supplier, time and further ``columns`` of its newest purchase order line with a known party."""
     newest = ["created_at", "doc_line_id"]
     lines = documents(run, PURCHASE, "ORDER").where(F.col("created_at").isNotNull())
-    per_supplier = latest_per_key(lines, ["item_code", "party_id"], newest, *newest)
+    per_supplier = latest_per_key(lines, ["item_code", "party_id"], newest, *newest, *columns)
     return latest_per_key(
         per_supplier.join(run.sources.parties().select("party_id", "party_name"), "party_id"),
         "item_code",
@@ -102,4 +117,5 @@ def last_purchases(run: Run) -> DataFrame:
         F.col("party_id").alias("supplier_id"),
         F.col("party_name").alias("supplier_name"),
         F.col("created_at").alias("purchased_at"),
+        *columns,
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from millbook.functions.aggregates import total
 from millbook.functions.dates import day_of
-from millbook.operators.joins import flag_member
+from millbook.operators.joins import flag_member, flag_possible_member
 from millbook.operators.reshape import once_per_id, repeat_rows
 from millbook.plans import Run
 from millbook.sources import PartitionedTable, Sources
@@ -25,13 +25,25 @@ _RULE_SCOPES = {
 }
 
 
+def _number_copies(ledger: DataFrame) -> DataFrame:
+    """Every row with the number of its ``copy``, from 1. Only ids, and the rows whose id may repeat, are shuffled."""
+    repeated = ledger.groupBy("entry_id").count().where("count > 1")
+    rows = flag_possible_member(ledger, repeated, "entry_id", "may_repeat")
+    # Copies are counted, not ranked, so an entry that was delivered a billion times is shuffled as one row.
+    counted = rows.where("may_repeat").groupBy(*ledger.columns).count()
+    single = rows.where("NOT may_repeat").select(*ledger.columns, F.lit(1).alias("copy"))
+    return single.unionByName(repeat_rows(counted, "count").drop("count"))
+
+
 def screen_ledger(run: Run) -> DataFrame:
-    """Every ledger entry once, with the list of its ``broken_rules`` and the number of its ``repeats``."""
+    """Every ledger row with the list of its ``broken_rules``."""
     ledger = run.sources.ledger()
-    broken = {"missing_date": F.col("posted_on").isNull(), "padded_account": F.trim("account") != F.col("account")}
-
-    # Copies are counted, not ranked, so an entry that was delivered a billion times is checked as one row.
-    entries = ledger.groupBy(*ledger.columns).agg((F.count("*") - 1).alias("repeats"))
+    entries = _number_copies(ledger)
+    broken = {
+        "repeated_entry": F.col("copy") > 1,
+        "missing_date": F.col("posted_on").isNull(),
+        "padded_account": F.trim("account") != F.col("account"),
+    }
     for rule, master in {"unknown_item": run.sources.items(), "unknown_party": run.sources.parties()}.items():
         # The unknown keys are usually few enough to be broadcast, which the whole master table is not.
         column = _RULE_SCOPES[rule]
@@ -43,7 +55,7 @@ def screen_ledger(run: Run) -> DataFrame:
         entries = flag_member(entries, run.sources.lookup(kind, column), column, f"known_{column}")
         broken[rule] = F.col(column).isNotNull() & ~F.col(f"known_{column}")
     rules = F.array_compact(F.array(*(F.when(condition, rule) for rule, condition in broken.items())))
-    return entries.select(*ledger.columns, rules.alias("broken_rules"), "repeats")
+    return entries.select(*ledger.columns, rules.alias("broken_rules"))
 
 
 def source_checks(spark: SparkSession, source: str | Sources, *, target_dir: str | None = None, **options) -> DataFrame:
@@ -59,10 +71,6 @@ def source_checks(spark: SparkSession, source: str | Sources, *, target_dir: str
     for missing in {"clean", "quarantine"}.difference(table.partitions()):
         table.replace_partition(screened.limit(0), missing)
 
-    # The further copies are made from the stored entries, which spares the ledger a second shuffle.
-    as_repeat = {"broken_rules": F.array_prepend("broken_rules", "repeated_entry"), "verdict": F.lit("quarantine")}
-    table.append(repeat_rows(table.read(), "repeats").withColumns(as_repeat))
-
     tallies = (
         F.struct(
             F.lit(rule).alias("rule_name"),

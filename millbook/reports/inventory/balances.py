@@ -20,24 +20,21 @@ from millbook.operators.ordering import running_totals
 from millbook.operators.reshape import merge_measures, once_per_id
 from millbook.plans import Report, Run
 from millbook.reports import common
-from millbook.reports.common import BOOKED_TYPES, ISSUE, PRODUCTION, PURCHASE, RECEIPT, RETURN, SALES
+from millbook.reports.common import ISSUE, PRODUCTION, PURCHASE, RECEIPT, RETURN, SALES
 from millbook.sources import Sources
 
+_POSITION_FILTERS = ("region", "item_group", "class1")
+
 
 def build_item_position(run: Run) -> DataFrame:
     place = ["item_code", "warehouse"]
     is_today = F.col("posted_on") == run.date
-    movements = (
-        run.sources.ledger()
-        .where(F.col("trans_type").isin(*BOOKED_TYPES) & (F.col("posted_on") <= run.date))
-        .dropna(subset=[*place, "account"])
-        .select(
-            *place,
-            F.trim("account").alias("account"),
-            F.when(~is_today, F.col("quantity")).alias("previous"),
-            F.when(is_today, positive_part("quantity")).alias("received"),
-            F.when(is_today, negative_part("quantity")).alias("issued"),
-        )
+    movements = common.booked_entries(run).select(
+        *place,
+        F.trim("account").alias("account"),
+        F.when(~is_today, F.col("quantity")).alias("previous"),
+        F.when(is_today, positive_part("quantity")).alias("received"),
+        F.when(is_today, negative_part("quantity")).alias("issued"),
     )
     order_type, outstanding = F.col("order_type"), or_zero("quantity") - or_zero("delivered")
     open_orders = (
@@ -51,31 +48,32 @@ def build_item_position(run: Run) -> DataFrame:
             F.when(order_type != PURCHASE, outstanding).alias("demand"),
         )
     )
-    items = (
-        run.sources.items()
-        .where((F.col("item_status") == "A") & F.col("item_type").isin("S", "B"))
-        .select("item_code", "stock_account", F.coalesce(F.nullifzero("pack_factor"), F.lit(1)).alias("pack_size"))
-    )
+    pack_size = F.coalesce(F.nullifzero("pack_factor"), F.lit(1)).alias("pack_size")
+    items = common.stocked_items(run).select("item_code", "stock_account", "item_group", "class1", pack_size)
 
     # Only the item's own stock account counts. Order rows are the ones without an account.
     position = (
         merge_measures([movements, open_orders], [*place, "account"])
         .join(items, "item_code")
         .where(F.col("account").isNull() | (F.col("account") == F.col("stock_account")))
-        .groupBy(*place, "pack_size")
+        .groupBy(*place, "pack_size", "item_group", "class1")
         .agg(*totals("previous", "received", "issued", "packs_due", "sales_due", "demand"))
+        .join(run.sources.lookup("WAREHOUSE", "warehouse", "region"), "warehouse", "left")
         .select(
             *place,
             "previous", "received", "issued",
             add_up(["previous", "received", "issued"]).cast(TOTAL).alias("actual"),
             exact_product("packs_due", "pack_size").alias("to_receive"),
             F.when(F.col("demand") > 0, F.col("sales_due")).otherwise(0).alias("to_ship"),
+            *_POSITION_FILTERS,
         )
     )
     return position.where(F.col("to_receive") != -(F.col("actual") + F.col("to_ship")))
 
 
-ITEM_POSITION = Report("item_position", build_item_position, key=("item_code", "warehouse"))
+ITEM_POSITION = Report(
+    "item_position", build_item_position, key=("item_code", "warehouse"), stored_only=_POSITION_FILTERS
+)
 
 
 def item_position(spark: SparkSession, source: str | Sources, **options) -> DataFrame:
@@ -141,8 +139,9 @@ def build_warehouse_usage(run: Run) -> DataFrame:
     return (
         _opening_and_day(run)
         .join(items, "item_code")
+        .withColumn("volume_m3", whole_multiple("quantity", "unit_volume"))
         .groupBy(*group)
-        .agg(total("quantity").alias("quantity"), F.sum(whole_multiple("quantity", "unit_volume")).alias("volume_m3"))
+        .agg(total("quantity").alias("quantity"), F.sum("volume_m3").alias("volume_m3"))
         .join(common.class_names(run), "class1", "left")
         .select(*group, view_name.alias("view_name"), "quantity", "volume_m3")
     )
@@ -182,6 +181,7 @@ def build_inbound_outbound(run: Run) -> DataFrame:
     )
     # An industry has one row per month and warehouse here, however long the ledger is.
     through_month = Window.partitionBy("industry").orderBy("month_start")
+    volume_ratio = percent(F.expr("m3_in + m3_in_transfer"), F.expr("m3_out + m3_out_transfer"))
     return (
         monthly.withColumn("stock", F.sum("net").over(through_month).cast(TOTAL))
         .where(run.month_slice("month_start"))
@@ -190,11 +190,17 @@ def build_inbound_outbound(run: Run) -> DataFrame:
             *flows,
             or_zero(percent("qty_out", "stock")).alias("out_pct"),
             or_zero(percent("qty_in", "qty_out")).alias("in_out_pct"),
+            or_zero(volume_ratio).alias("m3_in_out_pct"),
         )
     )
 
 
-INBOUND_OUTBOUND = Report("inbound_outbound", build_inbound_outbound, key=("month_start", "industry", "warehouse"))
+INBOUND_OUTBOUND = Report(
+    "inbound_outbound",
+    build_inbound_outbound,
+    key=("month_start", "industry", "warehouse"),
+    stored_only=("m3_in_out_pct",),
+)
 
 
 def inbound_outbound(spark: SparkSession, source: str | Sources, **options) -> DataFrame:

@@ -8,14 +8,15 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millbook.functions.aggregates import TOTAL, reversed_id, total
-from millbook.functions.dates import up_to
-from millbook.functions.numbers import exact_product, rounded_ratio
+from millbook.functions.aggregates import TOTAL, reversed_id, total, totals
+from millbook.functions.dates import display_date, month_start, up_to
+from millbook.functions.numbers import exact_product, percent, ratio, rounded_ratio
 from millbook.functions.text import decode, display_list
 from millbook.operators.joins import attach, latest_per_key
-from millbook.operators.ranges import asof_join, band_lookup
+from millbook.operators.ranges import band_lookup, latest_spans, span_join
 from millbook.plans import Report, Run
 from millbook.sources import Sources
+from millbook.sources.storage import broadcast_if_few
 
 # A part load under this many cubic metres pays its tariff once, not per cubic metre.
 _FLAT_RATE_VOLUME = Decimal("0.5")
@@ -36,12 +37,11 @@ def build_delivery_cost(run: Run) -> DataFrame:
     lines = run.sources.deliveries().withColumn("cost_center", _charged_cost_center(run))
     drop = ["delivery_no", "party_id"]
     reported = ["delivered_on", "cost_center", "order_type", "carrier_id"]
-    consignments = (
-        lines.where(run.day_slice("delivered_on"))
-        .groupBy(*drop, *reported, "charge_type", "province", "region", "is_urban")
-        .agg(*(F.sum(name).alias(name) for name in ("volume_m3", "goods_value", "allocated_cost")))
+    batch = lines.where(run.day_slice("delivered_on"))
+    consignments = batch.groupBy(*drop, *reported, "charge_type", "province", "region", "is_urban").agg(
+        *(F.sum(name).alias(name) for name in ("volume_m3", "goods_value", "allocated_cost"))
     )
-    drop_volumes = lines.groupBy(*drop).agg(F.sum("volume_m3").alias("drop_m3"))
+    drop_volumes = run.history_of(batch, lines, *drop).groupBy(*drop).agg(F.sum("volume_m3").alias("drop_m3"))
     priced = band_lookup(
         attach(consignments, drop_volumes, drop),
         "drop_m3",
@@ -78,25 +78,35 @@ def delivery_cost(spark: SparkSession, source: str | Sources, **options) -> Data
     return DELIVERY_COST.publish(spark, source, **options)
 
 
-def build_truck_load(run: Run) -> DataFrame:
-    lines = run.sources.deliveries().where(F.col("delivery_no").isNotNull())
+def _truck_lines(run: Run) -> DataFrame:
+    is_truck = F.col("delivery_type").isin("TRUCK", "TRUCK_SERVICE")
+    return run.sources.deliveries().where(is_truck & F.col("delivery_no").isNotNull() & run.day_slice("delivered_on"))
+
+
+def _loads(run: Run) -> DataFrame:
+    """One row per trip and delivery, with its volume and the truck's ``capacity_m3``."""
     loads = (
-        lines.where(F.col("delivery_type").isin("TRUCK", "TRUCK_SERVICE") & run.day_slice("delivered_on"))
+        _truck_lines(run)
         .groupBy("trip_no", "delivery_no")
         .agg(
             *(F.max(name).alias(name) for name in ("delivered_on", "tonnage", "distance_km", "vehicle_m3")),
             total("volume_m3").alias("volume_m3"),
         )
     )
+    sizes = broadcast_if_few(latest_spans(run.sources.terms("TRUCK"), "tonnage", "term_id", "rate"))
+    rated = span_join(loads, "delivered_on", sizes, "tonnage")
+    return rated.withColumn("capacity_m3", F.coalesce("rate", "vehicle_m3"))
+
+
+def build_truck_load(run: Run) -> DataFrame:
+    lines = run.history_of(_truck_lines(run), run.sources.deliveries(), "delivery_no")
     farthest = latest_per_key(
         lines, "delivery_no", ["distance_km", reversed_id("delivery_line_id")], F.col("address").alias("far_address")
     )
-    rated = asof_join(loads, "delivered_on", run.sources.terms("TRUCK"), "tonnage", "term_id", "rate")
-    capacity = F.coalesce("rate", "vehicle_m3")
+    capacity = F.col("capacity_m3")
     load_pct = F.when(capacity > 0, rounded_ratio(F.col("volume_m3") * 100, capacity, places=2)).otherwise(0)
-    return attach(rated, farthest, "delivery_no").select(
-        "trip_no", "delivery_no", "delivered_on", "tonnage", "distance_km", "volume_m3",
-        capacity.alias("capacity_m3"),
+    return attach(_loads(run), farthest, "delivery_no").select(
+        "trip_no", "delivery_no", "delivered_on", "tonnage", "distance_km", "volume_m3", "capacity_m3",
         load_pct.alias("load_pct"),
         "far_address",
     )
@@ -113,6 +123,41 @@ def truck_load(spark: SparkSession, source: str | Sources, **options) -> DataFra
     return TRUCK_LOAD.publish(spark, source, **options)
 
 
+def carrier_scorecard(spark: SparkSession, source: str | Sources, **options) -> DataFrame:
+    """How full each carrier's trucks ran and what a cubic metre cost, per month, cost centre and charge type.
+
+    Volume and cost are those of the row's own lines. A load, as in ``truck_load``, counts whole in every row that has a
+    share of it, under the month of its last day. Only loads with a positive capacity are rated.
+    """
+    run = Run.of(spark, source, **options)
+    load, account = F.struct("trip_no", "delivery_no").alias("load"), ["carrier_id", "cost_center", "charge_type"]
+    shares = (
+        _truck_lines(run)
+        .withColumn("cost_center", F.trim("cost_center"))
+        .groupBy(load, *account)
+        .agg(*totals("volume_m3", "allocated_cost"))
+    )
+    loads = _loads(run).select(load, month_start("delivered_on"), F.col("volume_m3").alias("load_m3"), "capacity_m3")
+    is_rated = F.col("capacity_m3") > 0
+    scores = {
+        "loads": F.count("*"),
+        "rated_loads": F.count_if(is_rated),
+        "overloads": F.count_if(is_rated & (F.col("load_m3") > F.col("capacity_m3"))),
+        "volume_m3": total("volume_m3"),
+        "allocated_cost": total("allocated_cost"),
+        "cost_per_m3": ratio(total("allocated_cost"), total("volume_m3")),
+        "fill_pct": percent(total("load_m3", is_rated), total("capacity_m3", is_rated)),
+    }
+    names = run.sources.parties().selectExpr("party_id AS carrier_id", "party_name AS carrier_name")
+    return (
+        attach(shares, loads, "load")
+        .groupBy("month_start", *account)
+        .agg(*(score.alias(name) for name, score in scores.items()))
+        .join(names, "carrier_id", "left")
+        .select("month_start", *account, "carrier_name", *scores)
+    )
+
+
 def delivery_document_lists(spark: SparkSession, source: str | Sources, **options) -> DataFrame:
     """The distinct notes, orders, cost centres and dates on each delivery, as sorted display lists.
 
@@ -127,7 +172,7 @@ def delivery_document_lists(spark: SparkSession, source: str | Sources, **option
             display_list(F.collect_set("note_no")).alias("notes"),
             display_list(F.collect_set("order_no")).alias("orders"),
             display_list(F.collect_set(F.nullif(F.trim("cost_center"), F.lit("")))).alias("cost_centers"),
-            display_list(F.collect_set("delivered_on"), lambda day: F.date_format(day, "dd/MM/yyyy")).alias("dates"),
+            display_list(F.collect_set("delivered_on"), display_date).alias("dates"),
             total("volume_m3").alias("volume_m3"),
         )
     )

@@ -19,6 +19,7 @@ from millbook.reports.common import ISSUE, SALES
 from millbook.sources import Sources
 
 _NOTE = ["order_no", "note_no"]
+_FILTERS = ("cost_center", "region", "channel")
 _INDUSTRY_NUMBERS = range(1, 8)
 
 # The rank error of an approximate quantile is at most 1 / this.
@@ -44,14 +45,17 @@ _FAR = _Deadlines(exempt_under=5_000_000, small_under=30_000_000, small_days=6,
 _KEY_CHAIN_DAYS = 8
 
 
+def _days_shipments(run: Run) -> DataFrame:
+    return common.shipments(run).where((F.col("quantity") != 0) & run.day_slice("created_at"))
+
+
 def _regular_shipments(run: Run, *item_columns: str | Column) -> DataFrame:
     """Per note, customer and known item: what was shipped out of the main company's grade A and D warehouses."""
     is_regular = (F.col("division") == run.rules.main_division) & F.col("grade").isin("A", "D")
     return (
-        common.shipments(run)
-        .where((F.col("quantity") != 0) & run.day_slice("created_at"))
+        _days_shipments(run)
         .join(run.sources.lookup("WAREHOUSE", "warehouse", where=is_regular), "warehouse")
-        .groupBy(*_NOTE, "party_id", "item_code")
+        .groupBy(*_NOTE, "party_id", "item_code", F.trim("cost_center").alias("cost_center"))
         .agg(
             F.sum("quantity").alias("quantity"),
             F.sum(common.line_value()).alias("value"),
@@ -66,10 +70,16 @@ def build_fulfilment_sla(run: Run) -> DataFrame:
     shipped = (
         _regular_shipments(run, "industry", "class1")
         .groupBy(*grain)
-        .agg(total("value", as_type=PRODUCT).alias("amount"), F.min("created_at").alias("shipped_at"))
+        .agg(
+            total("value", as_type=PRODUCT).alias("amount"),
+            F.min("created_at").alias("shipped_at"),
+            F.min("cost_center").alias("cost_center"),
+        )
         .join(run.sources.parties().select("party_id", "chain", "province"), "party_id")
+        .join(run.sources.lookup("COST_CENTER", *_FILTERS), "cost_center", "left")
     )
-    invoices = common.documents(run, SALES, "INVOICE").groupBy(*_NOTE).agg(F.max("created_at").alias("invoiced_at"))
+    invoice_lines = run.history_of(_days_shipments(run), common.documents(run, SALES, "INVOICE"), *_NOTE)
+    invoices = invoice_lines.groupBy(*_NOTE).agg(F.max("created_at").alias("invoiced_at"))
 
     amount, is_near = F.col("amount"), F.trim("province").isin(*run.rules.near_provinces)
     allowed = (
@@ -91,18 +101,20 @@ def build_fulfilment_sla(run: Run) -> DataFrame:
             "allowed",
             (is_exempt | (F.col("elapsed") <= F.col("allowed"))).alias("passed"),
             rate.cast("int").alias("rate"),
+            *_FILTERS,
         )
     )
 
 
-FULFILMENT_SLA = Report("fulfilment_sla", build_fulfilment_sla, key=("order_no", "note_no"))
+FULFILMENT_SLA = Report("fulfilment_sla", build_fulfilment_sla, key=("order_no", "note_no"), stored_only=_FILTERS)
 
 
 def fulfilment_sla(spark: SparkSession, source: str | Sources, **options) -> DataFrame:
     """Load whether each shipment was invoiced within the days allowed for its customer, province and value.
 
     A note is rated per industry and class of its goods. One that isn't invoiced yet runs up to the run date. ``rate``
-    is the percentage of the allowance used, so higher is worse.
+    is the percentage of the allowance used, so higher is worse. The table also keeps the row's smallest cost centre,
+    with its region and channel, to filter on.
     """
     return FULFILMENT_SLA.publish(spark, source, **options)
 
@@ -120,7 +132,8 @@ def build_fulfilment_by_industry(run: Run) -> DataFrame:
             *pivot_totals("value", "industry", amounts, as_type="double"),
         )
     )
-    approvals = run.sources.documents("ORDER").groupBy("order_no").agg(F.max("approved_at").alias("approved_at"))
+    orders = run.history_of(_days_shipments(run), run.sources.documents("ORDER"), "order_no")
+    approvals = orders.groupBy("order_no").agg(F.max("approved_at").alias("approved_at"))
     return attach(notes, approvals, "order_no").select(
         *_NOTE,
         "shipped_at",
@@ -189,7 +202,8 @@ def order_to_invoice(spark: SparkSession, source: str | Sources, **options) -> D
 def approx_invoice_lag(spark: SparkSession, source: str | Sources, **options) -> DataFrame:
     """Approximate median and tail hours from shipment to its last invoice, per month and (null month) overall.
 
-    Quantile sketches are merged across partitions, so the lags are never sorted as a whole.
+    Quantile sketches are merged across partitions, so the lags are never sorted as a whole. The overall row is always
+    there; without shipments it counts 0 and has no quantiles.
     """
     run = Run.of(spark, source, **options)
     quantiles = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
@@ -204,10 +218,14 @@ def approx_invoice_lag(spark: SparkSession, source: str | Sources, **options) ->
         )
         .dropna(subset=["shipped_at", "invoiced_at"])
         .select(month_start("shipped_at"), elapsed_hours("shipped_at", "invoiced_at").alias("lag"))
+        # A rollup of nothing has no overall row, so one row without a lag takes part.
+        .unionByName(spark.range(1, numPartitions=1).select(), allowMissingColumns=True)
         .rollup("month_start")
         .agg(
-            F.count("*").alias("shipments"),
+            F.grouping_id().alias("level"),
+            F.count("lag").alias("shipments"),
             F.percentile_approx("lag", list(quantiles.values()), _QUANTILE_ACCURACY).alias("lags"),
         )
+        .where("level = 1 OR shipments > 0")
         .select("month_start", "shipments", *(F.col("lags")[place].alias(name) for place, name in enumerate(quantiles)))
     )

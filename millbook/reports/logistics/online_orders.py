@@ -44,9 +44,9 @@ def _online_lines(run: Run) -> DataFrame:
     return run.sources.documents("ONLINE").withColumn("ordered_on", day_of("created_at"))
 
 
-def _ordered_items(run: Run, *columns: str | Column) -> DataFrame:
+def _ordered_items(lines: DataFrame, run: Run, *columns: str | Column) -> DataFrame:
     """One row per online order and known item, from the first of its lines."""
-    first_lines = latest_per_key(_online_lines(run), ["order_no", "item_code"], [reversed_id("doc_line_id")], *columns)
+    first_lines = latest_per_key(lines, ["order_no", "item_code"], [reversed_id("doc_line_id")], *columns)
     return of_known_items(first_lines, run)
 
 
@@ -68,21 +68,27 @@ def build_order_status(run: Run) -> DataFrame:
         F.col("acted_at").alias("event_at"),
         F.col("tracking_no").alias("event_tracking_no"),
     )
-    lines = _ordered_items(run, "ordered_on", "quantity", "tracking_no")
-    moving = attach(lines, leading, "order_no", "inner")
-    components = best_in_force(_online_lines(run), "ordered_on", _bundle_terms(run), "item_code", "component", F.min)
+    of_moving_orders = run.batch_filter(events, "order_no")
+    lines = of_moving_orders(_online_lines(run))
+    items = _ordered_items(lines, run, "ordered_on", "quantity", "tracking_no", "marketplace")
+    moving = attach(items, leading, "order_no", "inner")
+    components = best_in_force(lines, "ordered_on", _bundle_terms(run), "item_code", "component", F.min)
     resolved = attach(moving, components, ["item_code", "ordered_on"]).withColumns(
         {"ordered_item": F.col("item_code"), "item_code": F.coalesce("component", "item_code")}
     )
-    packed = run.sources.steps("PACK").groupBy("order_no", "item_code").agg(F.max("quantity").alias("packed"))
+    packings = of_moving_orders(run.sources.steps("PACK"))
+    packed = packings.groupBy("order_no", "item_code").agg(F.max("quantity").alias("packed"))
     return attach(resolved, packed, ["order_no", "item_code"]).select(
         "order_no", "ordered_item", "status", "event_at", "item_code",
         F.coalesce("packed", "quantity").alias("quantity"),
         F.coalesce("event_tracking_no", "tracking_no").alias("tracking_no"),
+        "marketplace",
     )
 
 
-ORDER_STATUS = Report("order_status", build_order_status, key=("order_no", "ordered_item"))
+ORDER_STATUS = Report(
+    "order_status", build_order_status, key=("order_no", "ordered_item"), stored_only=("marketplace",)
+)
 
 
 def order_status(
@@ -99,7 +105,7 @@ def order_status(
     ordered. A new table first gets all history under the day before, so the result is always one day's changes.
     """
     options["target_dir"] = target_dir or scratch_folder(spark, "reports")
-    if awaits_first_load(ORDER_STATUS.table(spark, options["target_dir"]), run_date - ONE_DAY):
+    if awaits_first_load(ORDER_STATUS.table(spark, options["target_dir"])):
         ORDER_STATUS.publish(spark, source, run_date=run_date - ONE_DAY, **options)
     return ORDER_STATUS.publish(spark, source, run_date=run_date, **options)
 
@@ -127,7 +133,8 @@ def order_status_full(spark: SparkSession, source: str | Sources, **options) ->
         )
         .where(F.col("furthest").isNotNull())
     )
-    return attach(_ordered_items(run, "marketplace", "quantity"), orders, "order_no", "inner").select(
+    items = _ordered_items(_online_lines(run), run, "marketplace", "quantity")
+    return attach(items, orders, "order_no", "inner").select(
         "order_no", "item_code", "marketplace", "quantity", "status",
         *stage_times,
         decode("marketplace", {marketplace: F.col(marketplace) for marketplace in _READY_STATUSES}).alias("ready_at"),

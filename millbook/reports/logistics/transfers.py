@@ -2,65 +2,87 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from decimal import Decimal
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from millbook.functions.aggregates import first_by, total, totals
-from millbook.functions.dates import month_start
-from millbook.functions.numbers import PRODUCT
+from millbook.functions.aggregates import total, totals
+from millbook.functions.dates import day_of, display_date, month_start
+from millbook.functions.numbers import PRODUCT, or_zero
+from millbook.functions.text import display_list
 from millbook.operators.joins import attach
-from millbook.operators.reshape import merge_measures, once_per_id
+from millbook.operators.reshape import once_per_id, portion, share_of, stack
 from millbook.plans import Report, Run
 from millbook.reports.common import ISSUE, NORMAL, PLANNED, RECEIPT, line_value, shipments
 from millbook.sources import Sources
 
+_DOCUMENT = ["note_no", "order_no"]
+_TRANSFER = ["transfer_no", "invoice_no"]
+
+# Equal amounts can come out this far apart after they have been shared out.
+_ROUNDING = Decimal("0.0001")
+
+
+def _inbound_lines(run: Run) -> DataFrame:
+    is_inbound = (F.col("direction") == "IN") & F.col("order_type").isin("SO", "IBT", "PO")
+    return run.sources.deliveries().where(is_inbound & run.day_slice("delivered_on"))
+
 
-def _goods_by_document(run: Run) -> DataFrame:
-    """Units and value per note and order, from ledger receipts and from shipped sales lines."""
+def _carriers(run: Run) -> DataFrame:
+    return run.sources.parties().select(F.col("party_id").alias("carrier_id"))
+
+
+def _warehouse_postings(run: Run, sub_type: str) -> DataFrame:
+    entries = run.sources.ledger().where(F.col("warehouse") != run.rules.transit_warehouse)
+    return entries.where((F.col("trans_type") == NORMAL) & (F.col("sub_type") == sub_type))
+
+
+def _delivered_goods(run: Run) -> DataFrame:
+    """The ledger receipts and shipped sales lines that inbound lines can match, with their units and value."""
     receipts = (
-        run.sources.ledger()
-        .where(
-            (F.col("trans_type") == NORMAL)
-            & (F.col("sub_type") == RECEIPT)
-            & (F.trim("account") == run.rules.goods_account)
-            & (F.col("warehouse") != run.rules.transit_warehouse)
-            & run.day_slice("posted_on")
-        )
+        _warehouse_postings(run, RECEIPT)
+        .where((F.trim("account") == run.rules.goods_account) & run.day_slice("posted_on"))
         .select(
             F.col("voucher_no").alias("note_no"),
             # A transfer keeps its order number in the invoice column.
             F.coalesce("order_no", "invoice_no").alias("order_no"),
+            "warehouse", "posted_on", *_TRANSFER,
             F.abs("quantity").alias("units"),
             F.abs("amount").alias("goods_value"),
         )
     )
-    shipped = (
-        shipments(run)
-        .where(F.col("quantity") != 0)
-        .select("note_no", "order_no", F.abs("quantity").alias("units"), F.abs(line_value()).alias("goods_value"))
+    shipped = run.history_of(_inbound_lines(run), shipments(run).where(F.col("quantity") != 0), *_DOCUMENT).select(
+        *_DOCUMENT, "warehouse",
+        F.array("warehouse").alias("shipped_from"),
+        F.array(day_of("created_at")).alias("shipped_on"),
+        F.abs("quantity").alias("units"),
+        F.abs(line_value()).alias("goods_value"),
     )
-    return merge_measures([receipts, shipped], ["note_no", "order_no"], PRODUCT)
+    return stack([receipts, shipped])
+
+
+def _goods_of_all_lines() -> list[Column]:
+    """A document's goods count once for each of the delivery ``lines`` that match it."""
+    return [
+        total(F.col("units") * F.col("lines")).alias("units"),
+        F.sum(F.col("goods_value").cast("double") * F.col("lines")).alias("goods_value"),
+    ]
 
 
 def build_branch_transfers(run: Run) -> DataFrame:
     route = ["carrier_id", "delivery_type", "region"]
     inbound = (
-        run.sources.deliveries()
-        .where((F.col("direction") == "IN") & F.col("order_type").isin("SO", "IBT", "PO"))
-        .where(run.day_slice("delivered_on"))
-        .groupBy(*route, "delivery_no", "note_no", "order_no")
+        _inbound_lines(run)
+        .groupBy(*route, "delivery_no", *_DOCUMENT)
         .agg(*totals("volume_m3"), F.count("*").alias("lines"))
     )
-    carriers = run.sources.parties().select(F.col("party_id").alias("carrier_id"))
+    goods = _delivered_goods(run).groupBy(*_DOCUMENT).agg(*totals("units", "goods_value", as_type=PRODUCT))
     deliveries = (
-        attach(inbound, _goods_by_document(run), ["note_no", "order_no"], "inner")
+        attach(inbound, goods, _DOCUMENT, "inner")
         .groupBy(*route, "delivery_no")
-        .agg(
-            *totals("volume_m3"),
-            total(F.col("units") * F.col("lines")).alias("units"),
-            F.sum(F.col("goods_value").cast("double") * F.col("lines")).alias("goods_value"),
-        )
-        .join(carriers, "carrier_id", "left_semi")
+        .agg(*totals("volume_m3"), *_goods_of_all_lines())
+        .join(_carriers(run), "carrier_id", "left_semi")
         .withColumn("is_numbered", F.isnotnull("delivery_no"))
     )
     return (
@@ -86,39 +108,116 @@ def branch_transfers(spark: SparkSession, source: str | Sources, **options) -> D
     return BRANCH_TRANSFERS.publish(spark, source, **options)
 
 
+def build_inbound_delivery_trace(run: Run) -> DataFrame:
+    inbound = (
+        _inbound_lines(run)
+        .where(F.col("delivery_no").isNotNull())
+        .groupBy("delivery_no", *_DOCUMENT, "carrier_id")
+        .agg(F.count("*").alias("lines"))
+        .transform(attach, _carriers(run), "carrier_id", "left_semi")
+    )
+    goods = (
+        _delivered_goods(run)
+        .groupBy(*_DOCUMENT, "warehouse", "posted_on", *_TRANSFER, "shipped_from", "shipped_on")
+        .agg(*totals("units", "goods_value", as_type=PRODUCT))
+    )
+    receipts = _warehouse_postings(run, RECEIPT).where(run.day_slice("posted_on"))
+    # A transfer's sets are no longer than the list of warehouses and the calendar.
+    issues = (
+        run.history_of(receipts, _warehouse_postings(run, ISSUE).dropna(subset=_TRANSFER), *_TRANSFER)
+        .select(*_TRANSFER, "item_code", "warehouse", "posted_on")
+        .distinct()
+        .transform(attach, run.sources.items().select("item_code"), "item_code", "left_semi")
+        .groupBy(*_TRANSFER)
+        .agg(F.collect_set("warehouse").alias("issued_from"), F.collect_set("posted_on").alias("issued_on"))
+    )
+    sets = {
+        "origins": F.flatten(F.collect_set(F.coalesce("shipped_from", "issued_from"))),
+        "issue_dates": F.flatten(F.collect_set(F.coalesce("shipped_on", "issued_on"))),
+        "receipt_dates": F.collect_set("posted_on"),
+        "transfers": F.collect_set("transfer_no"),
+    }
+
+    def of_whole_delivery(name: str) -> Column:
+        values = F.flatten(F.collect_list(name).over(Window.partitionBy("delivery_no")))
+        return display_list(F.array_compact(F.array_distinct(values)), display_date if "dates" in name else None)
+
+    return (
+        attach(inbound, goods, _DOCUMENT, "inner")
+        .transform(attach, issues, _TRANSFER, spread_by="delivery_no")
+        .groupBy("delivery_no", "warehouse")
+        .agg(*(F.array_distinct(values).alias(name) for name, values in sets.items()), *_goods_of_all_lines())
+        .withColumns({name: of_whole_delivery(name) for name in sets})
+    )
+
+
+INBOUND_DELIVERY_TRACE = Report("inbound_delivery_trace", build_inbound_delivery_trace, key=("delivery_no",))
+
+
+def inbound_delivery_trace(spark: SparkSession, source: str | Sources, **options) -> DataFrame:
+    """Load each inbound delivery's goods per warehouse, traced back to where and when they were issued.
+
+    Lines match goods as in ``branch_transfers``. A receipt was issued by the ledger issues of known items with its
+    transfer and order number, of any date; a sales line is its own issue. The four lists cover the whole delivery.
+    """
+    return INBOUND_DELIVERY_TRACE.publish(spark, source, **options)
+
+
 def transfer_lanes(spark: SparkSession, source: str | Sources, **options) -> DataFrame:
     """Per month and pair of warehouses: the transfers sent, how much of them arrived and how many days they took.
 
-    A transfer starts at the warehouse of its first issue. It ends at that of its first receipt or, while nothing has
-    arrived, of its first planned receipt. Its days run to its last receipt. Repeats count once.
+    A transfer has a lane from each warehouse that issued goods for it to each that received some or is planned to. What
+    a warehouse received is shared among the origins by what they sent. What a warehouse sent is shared among the
+    destinations by their plans or, without any plan, by what they received. Shares add up to the ledger exactly, and a
+    missing end is null.
+
+    A lane falls in the month of its first issue, and its days run to its last receipt. It is open without a receipt,
+    and short if less has arrived than was sent. Postings count up to the run date, and repeats once.
     """
     run = Run.of(spark, source, **options)
-    is_posted, is_receipt = F.col("trans_type") == NORMAL, F.col("sub_type") == RECEIPT
-    is_sent, has_arrived = is_posted & (F.col("sub_type") == ISSUE), is_posted & is_receipt
+    is_posted = (F.col("trans_type") == NORMAL) & (F.col("posted_on") <= run.date)
+    is_sent, has_arrived = (is_posted & (F.col("sub_type") == sub_type) for sub_type in (ISSUE, RECEIPT))
+    is_planned = (F.col("trans_type") == PLANNED) & (F.col("sub_type") == RECEIPT)
     entries = run.sources.ledger().where(
         F.col("transfer_no").isNotNull()
         & F.trim("account").startswith(run.rules.stock_accounts)
         & (F.col("warehouse") != run.rules.transit_warehouse)
-        & (is_sent | has_arrived | ((F.col("trans_type") == PLANNED) & is_receipt))
     )
-    transfers = (
-        once_per_id(entries, "entry_id", "transfer_no", "trans_type", "sub_type", "warehouse", "posted_on", "quantity")
-        .groupBy("transfer_no")
+    columns = ("transfer_no", "trans_type", "sub_type", "warehouse", "posted_on", "quantity")
+    moves = once_per_id(entries, "entry_id", *columns)
+
+    # A transfer has one row per warehouse in these windows and in the join.
+    origins = (
+        moves.where(is_sent)
+        .groupBy("transfer_no", F.col("warehouse").alias("origin"))
+        .agg((-total("quantity")).alias("sent"), F.min("posted_on").alias("sent_on"))
+        .withColumn("of_receipts", portion(F.col("sent"), "transfer_no", "origin"))
+    )
+    has_plan = F.max("planned").over(Window.partitionBy("transfer_no")) > 0
+    destinations = (
+        moves.where(has_arrived | is_planned)
+        .groupBy("transfer_no", F.col("warehouse").alias("destination"))
         .agg(
-            first_by("warehouse", "posted_on", "entry_id", where=is_sent).alias("origin"),
-            first_by("warehouse", ~is_posted, "posted_on", "entry_id", where=is_receipt).alias("destination"),
-            F.min(F.when(is_sent, F.col("posted_on"))).alias("sent_on"),
-            F.max(F.when(has_arrived, F.col("posted_on"))).alias("arrived_on"),
-            (-total("quantity", is_sent)).alias("sent"),
+            total("quantity", is_planned).alias("planned"),
             total("quantity", has_arrived).alias("received"),
+            F.max(F.when(has_arrived, F.col("posted_on"))).alias("arrived_on"),
         )
-        .where(F.col("origin").isNotNull())
+        .withColumn("expected", F.when(has_plan, F.col("planned")).otherwise(F.col("received")))
+        .withColumn("of_issues", portion(F.col("expected"), "transfer_no", "destination"))
     )
-    days = F.datediff("arrived_on", "sent_on")
-    return transfers.groupBy(month_start("sent_on"), "origin", "destination").agg(
-        F.count("*").alias("transfers"),
-        F.count_if(F.col("received") < F.col("sent")).alias("short_transfers"),
-        *totals("sent", "received"),
-        F.avg(days).alias("mean_days"),
-        F.max(days).alias("max_days"),
+    shares = {"sent": share_of(or_zero("sent"), "of_issues"), "received": share_of(or_zero("received"), "of_receipts")}
+    days, is_open = F.datediff("arrived_on", "sent_on"), F.col("arrived_on").isNull()
+    return (
+        origins.join(destinations, "transfer_no", "full")
+        .where(F.col("origin").isNotNull() | ~is_open)
+        .withColumns(shares)
+        .groupBy(month_start(F.coalesce("sent_on", "arrived_on")), "origin", "destination")
+        .agg(
+            F.count("*").alias("transfers"),
+            F.count_if(is_open).alias("open_transfers"),
+            F.count_if(~is_open & (F.col("received") < F.col("sent") - F.lit(_ROUNDING))).alias("short_transfers"),
+            *totals("sent", "received"),
+            F.avg(days).alias("mean_days"),
+            F.max(days).alias("max_days"),
+        )
     )

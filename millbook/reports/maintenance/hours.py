@@ -27,7 +27,7 @@ def _maintenance_work(run: Run) -> DataFrame:
     """
     live = task_forest(run).where(is_live())
     candidates = live.where((F.col("beneficiaries") != "") & run.day_slice("end_on"))
-    candidates = flag_member(candidates, repair_requests(run), "line_id", "is_repair")
+    candidates = flag_member(candidates, repair_requests(run), "line_id", "is_repair", spread_by="node")
     candidates = flag_member(candidates, factory_performers(run), "performer", "in_factory")
     origin = F.when(F.col("is_repair"), "repair").when(is_project() & F.col("in_factory"), "other")
     candidates = candidates.withColumn("origin", origin).where(F.col("origin").isNotNull())

@@ -13,6 +13,7 @@ from millbook.operators.joins import attach, latest_with_ties
 from millbook.operators.reshape import stack
 from millbook.plans import Report, Run
 from millbook.sources import Sources
+from millbook.sources.storage import broadcast_if_few
 
 
 def repair_requests(run: Run) -> DataFrame:
@@ -20,8 +21,9 @@ def repair_requests(run: Run) -> DataFrame:
 
 
 def build_maintenance_requests(run: Run) -> DataFrame:
+    requests = repair_requests(run).where(run.high_water_slice("created_at"))
     tasks = (
-        run.sources.tasks()
+        run.history_of(requests, run.sources.tasks(), "line_id")
         .groupBy("line_id")
         .agg(
             F.count("*").alias("task_count"),
@@ -32,7 +34,7 @@ def build_maintenance_requests(run: Run) -> DataFrame:
     action = F.col("action_key")
     pending = first_by(F.struct(action, "step_level"), "step_level", "step_id", where=action.isin("WAIT", "REJECT"))
     steps = (
-        run.sources.steps("WORKFLOW")
+        run.history_of(requests, run.sources.steps("WORKFLOW"), "request_id")
         .groupBy("request_id")
         .agg(
             F.count("*").alias("step_count"),
@@ -40,12 +42,8 @@ def build_maintenance_requests(run: Run) -> DataFrame:
             pending.alias("pending"),
         )
     )
-    lines = (
-        repair_requests(run)
-        .where(run.high_water_slice("created_at"))
-        .join(run.sources.lookup("MACHINE", "machine", F.col("name").alias("machine_name")), "machine", "left")
-        .join(tasks, "line_id", "left")
-    )
+    machines = run.sources.lookup("MACHINE", "machine", F.col("name").alias("machine_name"))
+    lines = requests.join(machines, "machine", "left").join(tasks, "line_id", "left")
     return attach(lines, steps, "request_id").select(
         "line_id",
         "machine_name",
@@ -73,7 +71,7 @@ def build_machine_downtime(run: Run) -> DataFrame:
     per_machine = incidents.groupBy("machine").agg(F.count("*").alias("machine_incidents"))
     fleet_size = run.sources.codes("MACHINE").where("is_active").select(F.count("*")).scalar()
     reported = incidents.where((F.col("status") != "REJECTED") & run.high_water_slice("created_at"))
-    return attach(reported, per_machine, "machine", "inner").select(
+    return attach(reported, broadcast_if_few(per_machine), "machine", "inner").select(
         "line_id", "machine", "created_at",
         elapsed("HOUR", "created_at", F.coalesce("approved_at", midnight(run.date))).alias("hours_down"),
         "machine_incidents",

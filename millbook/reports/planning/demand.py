@@ -10,16 +10,15 @@ from millbook.functions.dates import in_months, month_offset
 from millbook.functions.numbers import add_up, or_zero, percent, rounded_ratio
 from millbook.functions.text import decode, label
 from millbook.operators.joins import assemble
-from millbook.operators.reshape import as_cells, merge_measures, widen
+from millbook.operators.reshape import Block, as_cells, block_cells, stack, widen
 from millbook.plans import Run
 from millbook.reports.common import (
     LAST_PRODUCT_GROUP,
     SALES,
-    documents,
+    is_document,
     is_featured_part,
     of_known_items,
     region_name,
-    shipments,
 )
 from millbook.sources import Sources
 
@@ -66,11 +65,16 @@ def month_figures(run: Run, first: int, last: int, *kinds: str) -> DataFrame:
     return rows.withColumn("month", month_offset("month_date", run.date))
 
 
-def history_cells(run: Run) -> DataFrame:
-    """The cells of ``FORECASTS`` and ``ACTUALS``."""
-    series = decode("kind", {"FORECAST": "forecast", "SALE": "actual"})
-    figures = month_figures(run, -HISTORY_MONTHS, -1, "FORECAST", "SALE")
-    return as_cells(figures, "item_code", "quantity", label(series, -F.col("month")))
+def month_block(run: Run, first: int, last: int, kind: str, *name: str | Column) -> Block:
+    """The figures of months ``first`` through ``last``, as measures of ``name`` and the distance in months."""
+    in_block = (F.col("kind") == kind) & in_months("month_date", run.date, first, last) & is_month_figure()
+    return Block(in_block, "quantity", [label(*name, F.abs(month_offset("month_date", run.date)))])
+
+
+def history_blocks(run: Run) -> list[Block]:
+    """``FORECASTS`` and ``ACTUALS``, from the monthly figures."""
+    series = {"FORECAST": "forecast", "SALE": "actual"}
+    return [month_block(run, -HISTORY_MONTHS, -1, kind, name) for kind, name in series.items()]
 
 
 def past_daily() -> Column:
@@ -81,7 +85,8 @@ def past_daily() -> Column:
 def demand_history(spark: SparkSession, source: str | Sources, **options) -> DataFrame:
     """Twelve months of forecast beside actual sales for every item under stock control, even without figures."""
     run = Run.of(spark, source, **options)
-    history = widen(history_cells(run), "item_code", [*FORECASTS, *ACTUALS], in_whole_units=True)
+    cells = block_cells(run.sources.figures("FORECAST", "SALE"), "item_code", *history_blocks(run))
+    history = widen(cells, "item_code", [*FORECASTS, *ACTUALS], in_whole_units=True)
     items = controlled_items(run).select("item_code")
     return assemble(items, [history], "item_code").withColumn("past_daily", past_daily())
 
@@ -110,29 +115,40 @@ def forward_forecast(spark: SparkSession, source: str | Sources, **options) -> D
     return of_known_items(widen(outlook_cells(run), "item_code", OUTLOOK), run)
 
 
-def fulfilment_facts(run: Run) -> dict[str, DataFrame]:
-    """Units shipped and still open this month, and sold a year ago: each with its item and cost centre's region."""
+def with_cost_center(rows: DataFrame, run: Run) -> DataFrame:
+    """Add ``division``, ``region`` and ``channel`` of the trimmed cost centre, and its ``known_center`` code."""
+    centers = run.sources.lookup("COST_CENTER", "known_center", "division", "region", "channel")
+    return rows.drop("region").join(centers, F.trim("cost_center") == F.col("known_center"), "left")
+
+
+def fulfilment_blocks(run: Run, by_region: bool = False) -> list[Block]:
+    """Units ``shipped`` this month and its ``open_quantity``, from document lines ``with_cost_center``."""
 
-    def regional(rows: DataFrame, units: Column, cost_centers: Column | None = None) -> DataFrame:
-        regions = run.sources.lookup("COST_CENTER", "cost_center", "region", where=cost_centers)
-        rows = rows.select("item_code", F.trim("cost_center").alias("cost_center"), units.alias("units"))
-        return rows.join(regions, "cost_center").drop("cost_center")
+    def measures(name: str) -> list[Column]:
+        return [F.lit(name), label(name, region_name())] if by_region else [F.lit(name)]
 
-    shipped = shipments(run).where(in_months("created_at", run.date))
-    due = documents(run, SALES, "ORDER").where(F.col("approved_at").isNotNull() & in_months("due_on", run.date))
-    sold = run.sources.figures("SALE").where(in_months("month_date", run.date, -12, -12))
-    return {
-        "shipped": regional(shipped, F.col("quantity"), F.col("division") == run.rules.main_division),
-        "open_quantity": regional(due, or_zero("quantity") - or_zero("delivered"), F.col("channel") != "TL"),
-        "year_ago": regional(sold, F.col("quantity")),
-    }
+    is_shipped = is_document(SALES, "NOTE") & in_months("created_at", run.date)
+    is_due = is_document(SALES, "ORDER") & F.col("approved_at").isNotNull() & in_months("due_on", run.date)
+    outstanding = or_zero("quantity") - or_zero("delivered")
+    return [
+        Block(is_shipped & (F.col("division") == run.rules.main_division), "quantity", measures("shipped")),
+        Block(is_due & (F.col("channel") != "TL"), outstanding, measures("open_quantity")),
+    ]
+
+
+def year_ago_block(run: Run) -> Block:
+    """The same month's sales a ``year_ago``, from monthly figures ``with_cost_center``."""
+    is_sold = (F.col("kind") == "SALE") & in_months("month_date", run.date, -12, -12)
+    return Block(is_sold & F.col("known_center").isNotNull(), "quantity", [F.lit("year_ago")])
 
 
 def month_fulfilment(spark: SparkSession, source: str | Sources, **options) -> DataFrame:
     """This month's shipped and still open sales units per item and region, beside the same month a year ago."""
-    run = Run.of(spark, source, **options)
-    facts = (rows.withColumnRenamed("units", name) for name, rows in fulfilment_facts(run).items())
-    return of_known_items(merge_measures(facts, ["item_code", "region"]), run)
+    run, grain = Run.of(spark, source, **options), ["item_code", "region"]
+    now = block_cells(with_cost_center(run.sources.documents("NOTE", "ORDER"), run), grain, *fulfilment_blocks(run))
+    before = block_cells(with_cost_center(run.sources.figures("SALE"), run), grain, year_ago_block(run))
+    columns = pivot_totals("value", "measure", {name: name for name in ("shipped", "open_quantity", "year_ago")})
+    return of_known_items(stack([now, before]).groupBy(*grain).agg(*columns), run)
 
 
 def forecast_accuracy(spark: SparkSession, source: str | Sources, **options) -> DataFrame:

@@ -13,21 +13,21 @@ from pyspark.sql import functions as F
 from millbook.functions import ColumnOrName
 from millbook.functions.aggregates import total
 from millbook.functions.numbers import or_zero, rounded_ratio, whole
-from millbook.functions.text import label
 from millbook.operators.joins import assemble
-from millbook.operators.reshape import as_cells, stack, widen
+from millbook.operators.reshape import Block, block_cells, stack, sum_cells, widen_sums
 from millbook.plans import Report, Run
 from millbook.reports.planning.demand import (
     ACTUALS,
     DAYS_PER_MONTH,
     FORECASTS,
     RECENT_MONTHS,
-    history_cells,
+    history_blocks,
     is_plannable,
     is_product,
+    month_block,
     month_figures,
 )
-from millbook.reports.planning.supply import purchase_cells, rate_by_item, stock_cells
+from millbook.reports.planning.supply import purchase_block, rate_by_item, stock_cells
 from millbook.rules import REGIONS
 from millbook.sources import Sources
 
@@ -44,21 +44,23 @@ def _products(run: Run) -> DataFrame:
     return run.sources.items().where(is_product() & is_plannable()).select("item_code", "is_off", *lead_times())
 
 
-def with_replenishment(
-    items: DataFrame, run: Run, more_cells: Sequence[DataFrame] = (), more_measures: Sequence[str] = ()
-) -> DataFrame:
+def demand_blocks(run: Run) -> list[Block]:
+    """What the purchase advice needs from the monthly figures."""
+    return [*history_blocks(run), month_block(run, 0, _OUTLOOK_MONTHS - 1, "FORECAST", "plan")]
+
+
+def with_replenishment(items: DataFrame, run: Run, summed: DataFrame, more_measures: Sequence[str] = ()) -> DataFrame:
     """Add the purchase advice, and the figures behind it, to rows that have an ``item_code`` and lead times.
 
     Safety stock is the mean absolute forecast error (``mad``) of the past year times the item's safety factor. The
     reorder point covers demand over the lead time on top of that. ``need`` is what stock and purchases on the way fall
-    short of it, and ``days_left`` how long until they do. Further cells can ride along in the same shuffle.
+    short of it, and ``days_left`` how long until they do.
+
+    ``summed`` holds the summed cells of ``demand_blocks``, ``purchase_block`` and ``stock_cells``, and may hold more.
     """
     plans = [f"plan_{k}" for k in range(_OUTLOOK_MONTHS)]
-    forecasts = month_figures(run, 0, _OUTLOOK_MONTHS - 1, "FORECAST")
-    plan_cells = as_cells(forecasts, "item_code", "quantity", label("plan", F.col("month")))
-    cells = stack([history_cells(run), plan_cells, stock_cells(run), purchase_cells(run), *more_cells])
     measures = dict.fromkeys([*FORECASTS, *ACTUALS, *plans, "stock", "inbound", *more_measures])
-    figures = widen(cells, "item_code", list(measures), in_whole_units=True)
+    figures = widen_sums(summed, "item_code", list(measures), in_whole_units=True)
 
     errors = (f"abs({forecast} - {actual})" for forecast, actual in zip(FORECASTS, ACTUALS))
     rates = {
@@ -100,8 +102,10 @@ def days_of_cover(level: ColumnOrName) -> Column:
 
 
 def build_stock_control(run: Run) -> DataFrame:
+    demand = block_cells(run.sources.figures("FORECAST", "SALE"), "item_code", *demand_blocks(run))
+    purchases = block_cells(run.sources.documents("ORDER"), "item_code", purchase_block(run))
     return (
-        with_replenishment(_products(run), run)
+        with_replenishment(_products(run), run, sum_cells(stack([demand, purchases, stock_cells(run)]), "item_code"))
         .where(is_still_planned())
         .select("item_code", "daily", "mad", "safety", "stock", "inbound", "reorder_point", "need", "days_left")
     )

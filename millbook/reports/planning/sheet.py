@@ -20,13 +20,13 @@ from pyspark.sql import functions as F
 from millbook.functions.numbers import positive_part
 from millbook.functions.text import label
 from millbook.operators.joins import assemble
-from millbook.operators.reshape import as_cells
+from millbook.operators.reshape import as_cells, block_cells, stack, sum_cells
 from millbook.plans import Report, Run
 from millbook.reports.common import class_names, last_purchases, region_name
-from millbook.reports.planning import demand, policy, supply
-from millbook.reports.planning.trend import with_trend
+from millbook.reports.planning import demand, policy, supply, trend
 from millbook.rules import REGIONS
 from millbook.sources import Sources
+from millbook.sources.storage import materialize
 
 # An order date further off than this says nothing.
 _ORDER_HORIZON_DAYS = 10_000
@@ -58,21 +58,26 @@ _QUANTITIES = [
 ]
 
 
-def _cells_beyond_policy(run: Run) -> list[DataFrame]:
-    """The cells of the quantities that the purchase advice doesn't need."""
-    sales = demand.month_figures(run, -demand.RECENT_MONTHS, -1, "SALE").drop("region")
-    sales = sales.join(run.sources.lookup("COST_CENTER", "cost_center", "region"), "cost_center")
-    regional_actual = label("actual", region_name(*demand.PLANNED_REGIONS), -F.col("month"))
-    return [
-        as_cells(sales, "item_code", "quantity", regional_actual),
+def sheet_cells(run: Run) -> DataFrame:
+    """The summed cells of every block. Those of one table share a scan, unless they need an aggregate of their own."""
+    # Regional history goes by the cost centre exactly as it is written.
+    figures = demand.with_cost_center(run.sources.figures("FORECAST", "SALE", "SELLOUT"), run).drop("region")
+    figures = figures.join(run.sources.lookup("COST_CENTER", "cost_center", "region"), "cost_center", "left")
+    area = region_name(*demand.PLANNED_REGIONS)
+    regional = demand.month_block(run, -demand.RECENT_MONTHS, -1, "SALE", "actual", area)
+    of_figures = [*policy.demand_blocks(run), regional, demand.year_ago_block(run), trend.sell_out_block(run)]
+
+    lines = demand.with_cost_center(run.sources.documents("ORDER", "NOTE"), run)
+    of_orders = [supply.purchase_block(run), supply.booking_block(run)]
+    of_sales = [*demand.fulfilment_blocks(run, by_region=True), trend.year_shipments_block(run)]
+    cells = [
+        block_cells(figures, "item_code", *of_figures),
+        block_cells(lines, "item_code", *of_orders, *of_sales),
         demand.outlook_cells(run).withColumn("measure", label("outlook", F.col("measure"))),
-        *(
-            as_cells(rows, "item_code", "units", F.lit(name), label(name, region_name()))
-            for name, rows in demand.fulfilment_facts(run).items()
-        ),
-        supply.booking_cells(run),
+        supply.stock_cells(run),
         as_cells(supply.transit_by_destination(run), "item_code", "quantity", label("transit", region_name())),
     ]
+    return sum_cells(stack(cells), "item_code")
 
 
 def _advice(run: Run) -> dict[str, Column]:
@@ -102,8 +107,11 @@ def build_stock_control_sheet(run: Run) -> DataFrame:
         .join(last_purchases(run), "item_code", "left")
     )
     items = assemble(items, [supply.rate_by_item(run, "COST", "unit_cost")], "item_code")
-    sheet = policy.with_replenishment(items, run, _cells_beyond_policy(run), _QUANTITIES)
-    sheet = with_trend(sheet.where(policy.is_still_planned()), run, demand.ACTUALS[:4])
+    # A few dozen numbers per item, which four steps read.
+    cells = materialize(sheet_cells(run))
+    bookings = sum_cells(supply.counted_bookings(cells, run), "item_code")
+    sheet = policy.with_replenishment(items, run, stack([cells, bookings]), _QUANTITIES)
+    sheet = trend.with_trend(sheet.where(policy.is_still_planned()), run, demand.ACTUALS[:4], cells, cells)
 
     # Bookings and transfers are shown, but count toward no level.
     levels = {

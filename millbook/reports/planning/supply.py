@@ -10,7 +10,7 @@ from millbook.functions.dates import between_days, first_of_month, in_months, mo
 from millbook.functions.text import label
 from millbook.operators.joins import assemble, attach
 from millbook.operators.ranges import version_as_of
-from millbook.operators.reshape import as_cells, stack, widen
+from millbook.operators.reshape import Block, as_cells, block_cells, stack, sum_cells, widen
 from millbook.plans import Run
 from millbook.reports.common import (
     BOOKING,
@@ -18,7 +18,7 @@ from millbook.reports.common import (
     PLANNED,
     PURCHASE,
     RECEIPT,
-    documents,
+    is_document,
     last_purchases,
     of_known_items,
     region_name,
@@ -33,37 +33,39 @@ BOOKINGS = [f"booked_{k}" for k in range(4)]
 _LAST_BOOKED_GROUP = 400
 
 
-def purchase_cells(run: Run) -> DataFrame:
-    """The cells of ``PURCHASES`` and their sum ``inbound``: approved purchase lines of which nothing has arrived."""
-    lines = documents(run, PURCHASE, "ORDER").where(
-        F.col("approved_at").isNotNull()
-        & (F.col("delivered") == 0)
-        & in_months("due_on", run.date, 0, len(PURCHASES) - 1)
-    )
-    due = month_offset("due_on", run.date)
-    return as_cells(lines, "item_code", "quantity", label("purchase", due), F.lit("inbound"))
+def purchase_block(run: Run) -> Block:
+    """``PURCHASES`` and their sum ``inbound``: approved purchase lines of which nothing has arrived."""
+    is_awaited = is_document(PURCHASE, "ORDER") & F.col("approved_at").isNotNull() & (F.col("delivered") == 0)
+    measures = [label("purchase", month_offset("due_on", run.date)), F.lit("inbound")]
+    return Block(is_awaited & in_months("due_on", run.date, 0, len(PURCHASES) - 1), "quantity", measures)
+
+
+def booking_block(run: Run) -> Block:
+    """Open booked orders by month due, ``new`` or ``old`` according to whether they were made this month."""
+    is_open = is_document(BOOKING, "ORDER") & ~F.col("is_closed") & in_months("due_on", run.date, 0, len(BOOKINGS) - 1)
+    age = F.when(in_months("created_at", run.date), "new").otherwise("old")
+    return Block(is_open, "quantity", [label("booking", age, month_offset("due_on", run.date))])
+
 
+def counted_bookings(summed: DataFrame, run: Run) -> DataFrame:
+    """The cells of ``BOOKINGS`` and their sum ``booked``, from the summed cells of ``booking_block``.
 
-def booking_cells(run: Run) -> DataFrame:
-    """The cells of ``BOOKINGS`` and their sum ``booked``. An import's booking counts only in the month it was made."""
-    origin = F.col("class7")
+    An import's booking counts only in the month it was made.
+    """
+    origin, measure = F.col("class7"), F.col("measure")
     items = run.sources.items().where(F.col("item_group") <= _LAST_BOOKED_GROUP).select("item_code", "class7")
-    bookings = (
-        documents(run, BOOKING, "ORDER")
-        .where(~F.col("is_closed") & in_months("due_on", run.date, 0, len(BOOKINGS) - 1))
-        .withColumns({"month": month_offset("due_on", run.date), "is_new": in_months("created_at", run.date)})
-        .groupBy("item_code", "month", "is_new")
-        .agg(total("quantity").alias("quantity"))
-        .join(items, "item_code")
-        .where(origin.isin(*DOMESTIC_ORIGINS) | ((origin == IMPORTED_ORIGIN) & F.col("is_new")))
-    )
-    return as_cells(bookings, "item_code", "quantity", label("booked", F.col("month")), F.lit("booked"))
+    counts = origin.isin(*DOMESTIC_ORIGINS) | ((origin == IMPORTED_ORIGIN) & measure.startswith("booking_new"))
+    bookings = summed.where(measure.startswith("booking_")).join(items, "item_code").where(counts)
+    month = F.substring_index(measure, "_", -1)
+    return as_cells(bookings, "item_code", "value", label("booked", month), F.lit("booked"))
 
 
 def inbound_supply(spark: SparkSession, source: str | Sources, **options) -> DataFrame:
     """Purchases on the way for six months, and open booked orders for four, per item."""
     run = Run.of(spark, source, **options)
-    cells = stack([purchase_cells(run), booking_cells(run)])
+    orders = run.sources.documents("ORDER")
+    bookings = counted_bookings(sum_cells(block_cells(orders, "item_code", booking_block(run)), "item_code"), run)
+    cells = stack([block_cells(orders, "item_code", purchase_block(run)), bookings])
     return of_known_items(widen(cells, "item_code", [*PURCHASES, *BOOKINGS]), run)
 
 
@@ -155,3 +157,25 @@ def item_latest_terms(spark: SparkSession, source: str | Sources, **options) ->
     rates = [rate_by_item(run, "COST", "unit_cost"), rate_by_item(run, "SAFETY", "safety_factor")]
     items = assemble(run.sources.items().select("item_code"), rates, "item_code")
     return items.join(last_purchases(run), "item_code", "left")
+
+
+def item_purchase_terms(spark: SparkSession, source: str | Sources, **options) -> DataFrame:
+    """How each item is bought: its last supplier, buyer and currency, its order sizes and its service level.
+
+    Buyer and currency are those of the newest purchase order line with a known supplier. The service level belongs to
+    the safety factor in force on the run date. Whatever is not recorded is null.
+    """
+    run = Run.of(spark, source, **options)
+    buyers = run.sources.lookup("USER", "buyer", F.col("name").alias("buyer_name"))
+    purchases = attach(last_purchases(run, "order_no"), run.sources.read("purchase_headers"), "order_no")
+    safety = version_as_of(run.sources.terms("SAFETY"), "item_code", run.date, "term_id", "term_id")
+    return (
+        run.sources.items()
+        .join(purchases.join(buyers, "buyer", "left"), "item_code", "left")
+        .join(run.sources.read("item_ordering"), "item_code", "left")
+        .join(safety.join(run.sources.read("term_levels"), "term_id"), "item_code", "left")
+        .select(
+            "item_code", "supplier_id", "order_no", "buyer", "buyer_name", "currency",
+            "min_order", "order_size", "service_level",
+        )
+    )

@@ -14,15 +14,19 @@ from pyspark.sql import functions as F
 from millbook.functions.aggregates import pivot_totals, total, totals
 from millbook.functions.dates import between_days, first_of_month, in_months, month_offset
 from millbook.functions.numbers import add_up, or_zero, rounded_ratio
+from millbook.functions.text import label
 from millbook.operators.joins import assemble, attach
+from millbook.operators.reshape import Block, block_cells
 from millbook.plans import Run
-from millbook.reports.common import shipments
+from millbook.reports.common import SALES, is_document
 from millbook.reports.planning.demand import is_product, month_figures
 from millbook.sources import Sources
 
 # Column names by month, newest first: the item's own sales and its class's sell-out in the stores.
 _SALES = {f"s{k}": -k for k in range(1, 5)}
-_SELL_OUT = {f"c{k}": -k for k in range(1, 5)}
+_SELL_OUT = [f"sell_out_{k}" for k in range(1, 5)]
+
+_SHIPPED_IN = "shipped_in_month"
 
 # Per trend: the comparison, and the month-on-month ratio that sales and sell-out must each reach.
 _TRENDS = {
@@ -40,22 +44,36 @@ def _every_step(series: Sequence[str], compare: Callable[[Column, int], Column],
     return reduce(operator.and_, steps)
 
 
-def with_trend(items: DataFrame, run: Run, sales: Sequence[str]) -> DataFrame:
-    """Add ``year_average`` and ``trend`` to rows with an ``item_code``, a ``class1`` and four months of ``sales``."""
+def year_shipments_block(run: Run) -> Block:
+    """Units shipped from the start of the year through the first of this month, by calendar month."""
+    in_year = between_days("created_at", run.date.replace(month=1, day=1), first_of_month(run.date))
+    return Block(is_document(SALES, "NOTE") & in_year, "quantity", [label(_SHIPPED_IN, F.month("created_at"))])
+
+
+def sell_out_block(run: Run) -> Block:
+    """The stores' sell-out in each of the last four months."""
+    is_recent = (F.col("kind") == "SELLOUT") & in_months("month_date", run.date, -len(_SELL_OUT), -1)
+    return Block(is_recent, "quantity", [label("sell_out", -month_offset("month_date", run.date))])
+
+
+def with_trend(items: DataFrame, run: Run, sales: Sequence[str], shipped: DataFrame, sell_out: DataFrame) -> DataFrame:
+    """Add ``year_average`` and ``trend`` to rows with an ``item_code``, a ``class1`` and four months of ``sales``.
+
+    ``shipped`` and ``sell_out`` hold the cells of the two blocks above, and may hold others.
+    """
+    last_month = F.max(F.substring_index("measure", "_", -1).cast("int"))
     year_average = (
-        shipments(run)
-        .where(between_days("created_at", run.date.replace(month=1, day=1), first_of_month(run.date)))
+        shipped.where(F.col("measure").startswith(_SHIPPED_IN))
         .groupBy("item_code")
-        .agg(rounded_ratio(total("quantity"), F.month(F.max("created_at"))).alias("year_average"))
+        .agg(rounded_ratio(total("value"), last_month).alias("year_average"))
     )
     class_trend = F.coalesce(
-        *(F.when(_every_step(list(_SELL_OUT), compare, bound), name) for name, (compare, _, bound) in _TRENDS.items())
+        *(F.when(_every_step(_SELL_OUT, compare, bound), name) for name, (compare, _, bound) in _TRENDS.items())
     )
     class_trends = (
-        run.sources.figures("SELLOUT")
-        .where(in_months("month_date", run.date, -4, -1))
+        sell_out.where(F.col("measure").isin(_SELL_OUT))
         .groupBy("item_code")
-        .agg(*pivot_totals("quantity", month_offset("month_date", run.date), _SELL_OUT))
+        .agg(*pivot_totals("value", "measure", {name: name for name in _SELL_OUT}))
         .join(run.sources.items().select("item_code", "class1"), "item_code")
         .groupBy("class1")
         .agg(*totals(*_SELL_OUT))
@@ -82,4 +100,6 @@ def sales_trend(spark: SparkSession, source: str | Sources, **options) -> DataFr
     run = Run.of(spark, source, **options)
     products = run.sources.items().where(is_product()).select("item_code", "class1")
     sales = month_figures(run, -4, -1, "SALE").groupBy("item_code").agg(*pivot_totals("quantity", "month", _SALES))
-    return with_trend(assemble(products, [sales], "item_code"), run, list(_SALES)).drop("class1")
+    shipped = block_cells(run.sources.documents("NOTE"), "item_code", year_shipments_block(run))
+    sell_out = block_cells(run.sources.figures("SELLOUT"), "item_code", sell_out_block(run))
+    return with_trend(assemble(products, [sales], "item_code"), run, list(_SALES), shipped, sell_out).drop("class1")

@@ -38,7 +38,8 @@ def build_development_requests(run: Run) -> DataFrame:
         .where(run.high_water_slice(*_CHANGE_TIMES, mark="modified_at"))
         .join(run.sources.lookup("COST_CENTER", "cost_center", F.col("name").alias("cost_center_name")), "cost_center")
     )
-    approvals = run.sources.steps("WORKFLOW").groupBy("request_id").agg(*approval_summary())
+    steps = run.history_of(lines, run.sources.steps("WORKFLOW"), "request_id")
+    approvals = steps.groupBy("request_id").agg(*approval_summary())
     return attach(lines, approvals, "request_id").select(
         "line_id", "request_id", "item_code", "cost_center_name",
         F.coalesce("request_status", F.lit("WAITSEND")).alias("request_status"),
@@ -60,7 +61,7 @@ def development_requests(spark: SparkSession, source: str | Sources, **options)
 def build_plan_steps(run: Run) -> DataFrame:
     tasks = task_forest(run)
     plans = development_lines(run).select("line_id", F.col("due_on").alias("plan_due_on"), F.lit(True).alias("is_plan"))
-    deadlines = inherit(tasks.join(plans, "line_id", "left"), F.col("is_plan"), "plan_due_on")
+    deadlines = inherit(attach(tasks, plans, "line_id", spread_by="node"), F.col("is_plan"), "plan_due_on")
     completion_days = F.when(F.col("completed_on").isNull(), 0).otherwise(F.datediff("completed_on", "start_on"))
     return (
         tasks.where(run.high_water_slice("modified_at"))

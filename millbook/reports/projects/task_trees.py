@@ -9,6 +9,7 @@ from millbook.functions.aggregates import TOTAL
 from millbook.functions.numbers import or_zero, rounded_ratio
 from millbook.functions.text import list_entries
 from millbook.operators.hierarchy import find_roots, leaves, subtree_totals
+from millbook.operators.joins import attach
 from millbook.plans import Report, Run
 from millbook.reports.tasks import factory_performers, is_live, is_project, task_forest
 from millbook.sources import Sources
@@ -55,7 +56,7 @@ def build_task_history(run: Run) -> DataFrame:
         .join(factory_performers(run), "performer")
         .join(run.sources.lookup("USER", "manager", "cost_center"), "manager")
         .join(roots, "node")
-        .join(parents, "parent", "left")
+        .transform(attach, parents, "parent", spread_by="node")
         .select(
             "task_id",
             "performer",

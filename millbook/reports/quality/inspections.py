@@ -104,21 +104,22 @@ def supplier_scorecard(spark: SparkSession, source: str | Sources, **options) ->
 
 
 def build_test_requests(run: Run) -> DataFrame:
+    tests = run.sources.requests("TEST")
+    # A batch replaces whole requests, so one changed line brings all the others along.
+    of_changed_requests = run.batch_filter(tests.where(run.high_water_slice("modified_at")), "request_id")
     approvals = (
-        run.sources.steps("WORKFLOW")
+        of_changed_requests(run.sources.steps("WORKFLOW"))
         .where(F.col("step_level") == 3)
         .groupBy("request_id")
         .agg(F.count_if(is_decided()).alias("decided"), F.count("*").alias("steps"))
     )
-    # A batch replaces whole requests. A mark raised by today's own rows would bring back only some of their lines.
-    is_changed = run.high_water_slice("modified_at", ignore_own_day=True)
     lines = (
-        run.sources.requests("TEST")
-        .where(F.col("is_active") & is_changed)
+        of_changed_requests(tests)
+        .where("is_active")
         .drop("cost_center")
         .join(run.sources.lookup("USER", "user_name", F.col("name").alias("requester"), "cost_center"), "user_name")
-        .join(run.sources.items().select("item_code", "item_name"), "item_code", "left")
-        .join(run.sources.parties().select("party_id", "party_name"), "party_id", "left")
+        .transform(attach, run.sources.items().select("item_code", "item_name"), "item_code", spread_by="line_id")
+        .transform(attach, run.sources.parties().select("party_id", "party_name"), "party_id", spread_by="line_id")
     )
     is_periodic = F.col("sub_type").isin(*_PERIODIC_TESTS)
     return attach(lines, approvals, "request_id").select(
@@ -134,7 +135,10 @@ TEST_REQUESTS = Report("test_requests", build_test_requests, key=("request_id",)
 
 
 def test_requests(spark: SparkSession, source: str | Sources, **options) -> DataFrame:
-    """Load product test requests with the progress of their third approval level. Later runs take changed lines."""
+    """Load product test requests with the progress of their third approval level.
+
+    Later runs take all lines of each request in which any line has changed.
+    """
     return TEST_REQUESTS.publish(spark, source, **options)
 
 

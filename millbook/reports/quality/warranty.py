@@ -152,15 +152,21 @@ def warranty_faults_by_route(spark: SparkSession, source: str | Sources, **optio
     )
 
 
-def with_quota(items: DataFrame, run: Run) -> DataFrame:
-    """Add the newest quota for the item's class and sub-class, else the newest for its class as a whole."""
-    newest = ["created_at", reversed_id("term_id")]
-    matched = fallback_lookup(items, run.sources.terms("QUOTA"), "class1", "class3", newest, "term_id", "rate")
+def with_quota(items: DataFrame, run: Run, *levels: str) -> DataFrame:
+    """Add the newest quota for the item's class and sub-class, else the newest for its class as a whole.
+
+    ``levels`` names further percentages of that quota to add. Missing ones are 0.
+    """
+    newest, quotas = ["created_at", reversed_id("term_id")], run.sources.terms("QUOTA")
+    if levels:
+        quotas = quotas.join(run.sources.read("term_levels"), "term_id", "left")
+    matched = fallback_lookup(items, quotas, "class1", "class3", newest, "term_id", "rate", *levels)
     return matched.select(
         *items.columns,
         decode("is_exact", {True: "EXACT", False: "WILDCARD"}, "NONE").alias("match_type"),
         "term_id",
         or_zero("rate").alias("quota_pct"),
+        *(or_zero(name).alias(name) for name in levels),
     )
 
 

@@ -1,8 +1,12 @@
--- The warranty sheet of 2025-06-18, with no dealers listed.
+-- The warranty sheet of 2025-06-18.
 WITH channels AS (
     SELECT code, channel FROM master_codes WHERE kind = 'COST_CENTER'
+), dealers AS (
+    SELECT DISTINCT w.party_id AS dealer, i.item_code AS dealt
+    FROM warranty_records w JOIN item_master i USING (industry) WHERE kind = 'DEALER'
 ), shipped AS (
-    SELECT item_code, year(created_at) = 2025 AS is_now, w.grade = 'B' AS is_b, c.channel, p.chain, quantity
+    SELECT item_code, year(created_at) = 2025 AS is_now, w.grade = 'B' AS is_b, c.channel, p.chain, quantity,
+           EXISTS (FROM dealers WHERE dealer = d.party_id AND dealt = d.item_code) AS listed
     FROM document_lines d
     JOIN master_codes w ON w.kind = 'WAREHOUSE' AND w.grade IN ('A', 'B', 'D')
          AND (w.code = warehouse OR (year(created_at) = 2025 AND w.old_code = warehouse))
@@ -17,6 +21,7 @@ WITH channels AS (
     SELECT r.item_code, year(created_at) = 2025 AS is_now, r.kind AS route, r.quantity,
            if(r.kind = 'EXCHANGE', c.channel, if(r.chain <> '', 'MT', 'GT')) AS channel,
            r.kind <> 'EXCHANGE' AND r.chain = 'CH01' AS is_key,
+           EXISTS (FROM dealers WHERE dealer = r.party_id AND dealt = r.item_code) AS listed,
            CASE r.kind
                WHEN 'CENTRE' THEN f.action_key = 'OK' AND f.fault_group = 'TECH'
                WHEN 'ONSITE' THEN status = 'OK' AND r.fault_group = 'TECH'
@@ -36,7 +41,8 @@ WITH channels AS (
     SELECT item_code, if(NOT is_now, quantity, 0) AS sold_last, if(is_now, quantity, 0) AS sold_now,
            if(is_b, 0, sold_last) AS a_last, if(is_b, sold_last, 0) AS b_last,
            if(is_b, 0, sold_now) AS a_now, if(is_b, sold_now, 0) AS b_now,
-           if(channel = 'GT', sold_now, 0) AS gt_sold, 0 AS gt_sold_listed, gt_sold AS gt_sold_unlisted,
+           if(channel = 'GT', sold_now, 0) AS gt_sold,
+           if(listed, gt_sold, 0) AS gt_sold_listed, if(listed, 0, gt_sold) AS gt_sold_unlisted,
            if(chain = 'CH01', sold_now, 0) AS key_chain_sold
     FROM shipped
     UNION ALL BY NAME
@@ -51,12 +57,23 @@ WITH channels AS (
            if(route = 'ONSITE', technical_now, 0) AS onsite_technical,
            if(route = 'EXCHANGE', technical_now, 0) AS exchange_technical,
            if(channel = 'MT', technical_now, 0) AS mt_technical, if(channel = 'GT', technical_now, 0) AS gt_technical,
-           0 AS gt_technical_listed, gt_technical AS gt_technical_unlisted,
+           if(listed, gt_technical, 0) AS gt_technical_listed, if(listed, 0, gt_technical) AS gt_technical_unlisted,
            if(is_key, technical_now, 0) AS key_chain_technical,
            if(is_key AND confirmed AND result = 'RatingClassify', received_now, 0) AS key_chain_appraised
     FROM taken_in
+    UNION ALL BY NAME
+    SELECT item_code, if(code IS NULL, 0, quantity) AS technical_returns,
+           if(division = 223, quantity, 0) AS key_chain_technical_returns
+    FROM warranty_records LEFT JOIN channels ON code = cost_center
+    WHERE kind = 'RETURN' AND fault_group = 'TECH' AND year(received_on) = 2025 AND (code IS NOT NULL OR division = 223)
 ), per_item AS (
     SELECT item_code, coalesce(sum(COLUMNS(* EXCLUDE (item_code))), 0)::DECIMAL(28, 4) AS '\0' FROM units GROUP BY 1
+), quotas AS (
+    SELECT i.item_code, rate, improve_pct, max_pct
+    FROM item_master i
+    JOIN dated_terms q ON q.kind = 'QUOTA' AND q.class1 = i.class1 AND coalesce(q.class3, '') IN ('', i.class3)
+    LEFT JOIN term_levels USING (term_id)
+    QUALIFY row_number() OVER (PARTITION BY i.item_code ORDER BY coalesce(q.class3, '') = '', created_at DESC, term_id) = 1
 ), suppliers AS (
     SELECT item_code, party_id AS supplier_id, party_name AS supplier_name
     FROM document_lines d JOIN parties USING (party_id)
@@ -65,16 +82,15 @@ WITH channels AS (
 )
 SELECT DATE '2025-06-18' AS data_date, item_code, item_name, industry, b.name AS industry_name, class1,
        k.name AS class_name, class6 AS segment, class7 AS origin, supplier_id, supplier_name,
-       coalesce((SELECT rate FROM dated_terms q
-                 WHERE q.kind = 'QUOTA' AND q.class1 = i.class1 AND coalesce(q.class3, '') IN ('', i.class3)
-                 ORDER BY coalesce(q.class3, '') = '', created_at DESC, term_id LIMIT 1), 0) AS quota_pct,
+       coalesce(rate, 0) AS quota_pct, coalesce(improve_pct, 0) AS improve_pct, coalesce(max_pct, 0) AS max_pct,
        per_item.* EXCLUDE (item_code),
        (SELECT coalesce(sum(quantity), 0) FROM monthly_figures f JOIN channels c ON c.code = trim(f.cost_center)
         WHERE f.kind = 'SELLOUT' AND f.item_code = i.item_code AND c.channel = 'MT' AND year(month_date) = 2025
-       )::DECIMAL(28, 4) AS mt_sell_out
+       )::DECIMAL(28, 4) AS mt_sell_out_year_total
 FROM item_master i
 JOIN per_item USING (item_code)
 LEFT JOIN suppliers USING (item_code)
+LEFT JOIN quotas USING (item_code)
 JOIN master_codes b ON b.kind = 'INDUSTRY' AND b.code = industry
 JOIN master_codes k ON k.kind = 'CLASS1' AND k.code = class1
 WHERE is_off IS FALSE AND industry <> 'IND7'

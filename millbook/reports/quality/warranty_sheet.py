@@ -13,25 +13,28 @@ from pyspark.sql import functions as F
 from millbook.functions.aggregates import TOTAL, pivot_totals, total
 from millbook.functions.dates import in_years
 from millbook.functions.text import is_blank
-from millbook.operators.joins import assemble, flag_member
+from millbook.operators.joins import assemble, attach, flag_member
 from millbook.operators.reshape import merge_measures
 from millbook.plans import Report, Run
 from millbook.reports.common import class_names, last_purchases
 from millbook.reports.quality import warranty
 from millbook.sources import Sources
 
+# Beside its target, a quota names the percentage to improve on and the most that is tolerated.
+_QUOTA_LEVELS = ("improve_pct", "max_pct")
 
-def _listed_dealer(run: Run) -> Column:
-    """The row's party if it is listed for any industry, else null, so that grouping by it adds few groups."""
-    dealers = sorted({party for party, _ in run.rules.listed_dealers})
-    return F.when(F.col("party_id").isin(dealers), F.col("party_id")).alias("dealer")
 
+def _with_dealership(rows: DataFrame, run: Run, spread_by: str) -> DataFrame:
+    """Add ``deals_in``, the industries for which the row's party is a listed dealer. Few such lists differ."""
+    listings = run.sources.warranty_records("DEALER").groupBy("party_id")
+    dealers = listings.agg(F.sort_array(F.collect_set("industry")).alias("deals_in"))
+    return attach(rows, dealers, "party_id", spread_by=spread_by)
 
-def _general_trade(run: Run, value: str, name: str) -> list[Column]:
+
+def _general_trade(value: str, name: str) -> list[Column]:
     """This year's total in the general trade (GT), and its split into listed dealers and the others."""
     in_trade = F.col("is_now") & (F.col("channel") == "GT")
-    pairs = [f"{party}/{industry}" for party, industry in run.rules.listed_dealers]
-    is_listed = F.concat_ws("/", "dealer", "industry").isin(pairs)
+    is_listed = F.array_contains("deals_in", F.col("industry")).eqNullSafe(True)
     return [
         total(value, in_trade).alias(f"gt_{name}"),
         total(value, in_trade & is_listed).alias(f"gt_{name}_listed"),
@@ -53,13 +56,14 @@ def _sales(run: Run) -> DataFrame:
     )
     return (
         flag_member(per_customer, key_stores, "party_id", "in_key_chain")
-        .groupBy("item_code", "is_now", "grade", "channel", "in_key_chain", _listed_dealer(run))
+        .transform(_with_dealership, run, "item_code")
+        .groupBy("item_code", "is_now", "grade", "channel", "in_key_chain", "deals_in")
         .agg(total("quantity").alias("quantity"))
         .join(run.sources.items().select("item_code", "industry"), "item_code")
         .groupBy("item_code")
         .agg(
             *warranty.units_by_grade(),
-            *_general_trade(run, "quantity", "sold"),
+            *_general_trade("quantity", "sold"),
             total("quantity", F.col("is_now") & F.col("in_key_chain")).alias("key_chain_sold"),
         )
     )
@@ -69,31 +73,48 @@ def _intake(run: Run) -> DataFrame:
     # An exchange belongs to its requester's channel. Other intake is modern trade (MT) if it came through a chain.
     channel = F.when(F.col("kind") == "EXCHANGE", F.col("channel")).when(is_blank("chain"), "GT").otherwise("MT")
     in_key_chain = (F.col("kind") != "EXCHANGE") & F.col("chain").eqNullSafe(run.rules.key_chain)
-    lines = _with_channel(warranty.intake_lines(run), run)
+    lines = _with_dealership(_with_channel(warranty.intake_lines(run), run), run, "line_id")
     lines = lines.withColumns({"channel": channel, "in_key_chain": in_key_chain})
     is_now, routes = F.col("is_now"), {f"{route.lower()}_technical": route for route in warranty.ROUTES}
     return (
-        warranty.classify_intake(lines, run, "is_now", "channel", "in_key_chain", _listed_dealer(run))
+        warranty.classify_intake(lines, run, "is_now", "channel", "in_key_chain", "deals_in")
         .groupBy("item_code")
         .agg(
             *pivot_totals("received", is_now, {"received_last": False, "received_now": True}),
             *pivot_totals("technical", is_now, {"technical_last": False, "technical_now": True}),
             *pivot_totals("technical", "route", routes, is_now),
             total("technical", is_now & (F.col("channel") == "MT")).alias("mt_technical"),
-            *_general_trade(run, "technical", "technical"),
+            *_general_trade("technical", "technical"),
             total("technical", is_now & F.col("in_key_chain")).alias("key_chain_technical"),
             total("appraised", is_now & F.col("in_key_chain")).alias("key_chain_appraised"),
         )
     )
 
 
+def _technical_returns(run: Run) -> DataFrame:
+    """This year's goods that were taken back and found faulty: through a known cost centre, and by the key chain."""
+    is_recent = in_years("received_on", run.date) & run.day_slice("received_on")
+    returns = run.sources.warranty_records("RETURN").where((F.col("fault_group") == "TECH") & is_recent)
+    is_own, by_key_chain = F.col("is_own"), F.col("division") == run.rules.key_chain_division
+    return (
+        flag_member(returns, run.sources.lookup("COST_CENTER", "cost_center"), "cost_center", "is_own")
+        .where(is_own | by_key_chain)
+        .select(
+            "item_code",
+            F.when(is_own, F.col("quantity")).alias("technical_returns"),
+            F.when(by_key_chain, F.col("quantity")).alias("key_chain_technical_returns"),
+        )
+    )
+
+
 def build_warranty_rate_sheet(run: Run) -> DataFrame:
-    units = merge_measures([_sales(run), warranty.returns_by_item(run), _intake(run)], "item_code")
+    facts = [_sales(run), warranty.returns_by_item(run), _intake(run), _technical_returns(run)]
+    units = merge_measures(facts, "item_code")
     sell_out = (
         _with_channel(run.sources.figures("SELLOUT"), run)
         .where((F.col("channel") == "MT") & in_years("month_date", run.date))
         .groupBy("item_code")
-        .agg(total("quantity").alias("mt_sell_out"))
+        .agg(total("quantity").alias("mt_sell_out_year_total"))
     )
     items = warranty.warranted_items(run).select(
         "item_code", "item_name", "industry", "class1", "class3",
@@ -101,7 +122,7 @@ def build_warranty_rate_sheet(run: Run) -> DataFrame:
         F.col("class7").alias("origin"),
     )
     items = (
-        warranty.with_quota(items, run)
+        warranty.with_quota(items, run, *_QUOTA_LEVELS)
         .join(class_names(run), "class1")
         .join(run.sources.lookup("INDUSTRY", "industry", F.col("name").alias("industry_name")), "industry")
         .join(units, "item_code")
@@ -109,10 +130,10 @@ def build_warranty_rate_sheet(run: Run) -> DataFrame:
     )
     return assemble(items, [sell_out], "item_code").select(
         "item_code", "item_name", "industry", "industry_name", "class1", "class_name", "segment", "origin",
-        "supplier_id", "supplier_name", "quota_pct",
+        "supplier_id", "supplier_name", "quota_pct", *_QUOTA_LEVELS,
         *((F.col(f"a_{year}") + F.col(f"b_{year}")).cast(TOTAL).alias(f"sold_{year}") for year in ("last", "now")),
         *units.columns[1:],
-        "mt_sell_out",
+        "mt_sell_out_year_total",
     )
 
 
@@ -123,6 +144,7 @@ def warranty_rate_sheet(spark: SparkSession, source: str | Sources, **options) -
     """Load per item: sales by grade and channel, returns, faults by route, channel and chain, supplier and quota.
 
     It lists warranted items of a known class and industry that had sales, returns or intake. Later runs read their own
-    day and the same day a year before; ``mt_sell_out`` is always the modern trade's sell-out for the year.
+    day and the same day a year before, so the quantities add up over load days. The exception is
+    ``mt_sell_out_year_total``: stores report by month, so every load restates the modern trade's whole year.
     """
     return WARRANTY_RATE_SHEET.publish(spark, source, **options)

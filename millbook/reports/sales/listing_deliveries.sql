@@ -7,7 +7,7 @@ WITH deadlines AS (
 ), shipped AS (
     SELECT item_code, chain, min(created_at)::DATE AS first_shipped_on
     FROM document_lines d JOIN parties USING (party_id)
-    WHERE d.kind = 'NOTE' AND order_type = 'V' AND created_at::DATE <= DATE '2025-06-18'
+    WHERE d.kind = 'NOTE' AND order_type = 'V' AND quantity > 0 AND created_at::DATE <= DATE '2025-06-18'
     GROUP BY 1, 2
 )
 SELECT *, greatest(coalesce(first_shipped_on, DATE '2025-06-18') - deadline, 0)::INTEGER AS days_late,

@@ -10,7 +10,7 @@ from millbook.functions.dates import day_of, in_years
 from millbook.functions.numbers import or_zero
 from millbook.functions.text import or_empty
 from millbook.operators.joins import attach
-from millbook.operators.ranges import best_in_force
+from millbook.operators.ranges import span_join, winning_spans
 from millbook.operators.reshape import once_per_id
 from millbook.plans import Report, Run
 from millbook.reports.common import SALES, class_names, documents, group_code
@@ -109,16 +109,15 @@ def price_policy(spark: SparkSession, source: str | Sources, **options) -> DataF
 def order_price_check(spark: SparkSession, source: str | Sources, **options) -> DataFrame:
     """Each sales order line against the base price agreed for its order date.
 
-    The customer's own price beats the general one; then the latest start wins, then the highest term id. Prices are
-    resolved once per item and day, not per line, so a best seller's lines never meet its price history.
+    The customer's own price beats the general one; then the latest start wins, then the highest term id.
     """
     run = Run.of(spark, source, **options)
     lines = documents(run, SALES, "ORDER").withColumn("ordered_on", day_of("created_at"))
-    terms = _price_terms(run, "BASE").where(F.col("rate").isNotNull()).withColumn("term", F.struct("term_id", "rate"))
+    terms = _price_terms(run, "BASE").where(F.col("rate").isNotNull())
 
     def with_term(rows: DataFrame, name: str, offers: DataFrame, *keys: str) -> DataFrame:
-        agreed = best_in_force(lines, "ordered_on", offers, keys, "term", F.max)
-        return attach(rows, agreed.withColumnRenamed("term", name), [*keys, "ordered_on"])
+        spans = winning_spans(offers.withColumn(name, F.struct("term_id", "rate")), keys, name)
+        return span_join(rows, "ordered_on", spans, keys)
 
     checked = (
         once_per_id(lines, "doc_line_id", "item_code", "party_id", "ordered_on", "unit_price")

@@ -142,6 +142,7 @@ def listing_deliveries(spark: SparkSession, source: str | Sources, **options) ->
     """Whether each item that a chain has listed was first shipped to that chain by its latest listing deadline.
 
     An item that hasn't been shipped by the run date is OVERDUE once the deadline has passed, and PENDING until then.
+    A note line without a positive quantity is no shipment.
     """
     run = Run.of(spark, source, **options)
     stores = run.sources.parties().where(F.col("chain").isNotNull()).select("party_id", "chain")
@@ -151,7 +152,8 @@ def listing_deliveries(spark: SparkSession, source: str | Sources, **options) ->
         return per_store.join(stores, "party_id").groupBy("item_code", "chain").agg(pick(day).alias(day))
 
     listings = run.sources.figures("LISTING").where(F.col("is_active") & F.col("month_date").isNotNull())
-    shipped = shipments(run).where(up_to("created_at", run.date)).withColumn("first_shipped_on", day_of("created_at"))
+    shipped = shipments(run).where((F.col("quantity") > 0) & up_to("created_at", run.date))
+    shipped = shipped.withColumn("first_shipped_on", day_of("created_at"))
     deadlines = per_chain(listings.withColumnRenamed("month_date", "deadline"), F.max, "deadline")
 
     days_late = positive_part(F.datediff(F.coalesce("first_shipped_on", F.lit(run.date)), "deadline"))

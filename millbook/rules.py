@@ -47,10 +47,10 @@ class Rules:
 
     #: The retail chain with its own invoicing deadline and its own warranty columns.
     key_chain: str = "CH01"
+    #: Receives the goods that the key chain takes back.
+    key_chain_division: int = 223
     #: Provinces close to an office, where invoices are due sooner.
     near_provinces: tuple[str, ...] = ("P01", "P02", "P03")
-    #: (party_id, industry) pairs of dealers whose sales and faults the warranty sheet shows apart.
-    listed_dealers: tuple[tuple[int, str], ...] = ()
 
     #: Books sales between the group's own companies.
     internal_cost_center: str = "CC21"

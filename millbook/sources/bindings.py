@@ -145,6 +145,9 @@ class Sources:
     def terms(self, *kinds: str) -> DataFrame:
         return self._of_kind("dated_terms", kinds)
 
+    def warranty_records(self, *kinds: str) -> DataFrame:
+        return self._of_kind("warranty_records", kinds)
+
     def codes(self, *kinds: str) -> DataFrame:
         return self._of_kind("master_codes", kinds)
 

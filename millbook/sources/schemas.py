@@ -86,6 +86,17 @@ SCHEMAS = {
         class3 string, rate decimal(18,4), valid_from date, valid_to date, is_active boolean,
         created_at timestamp_ntz
     """,
+    # Goods taken back and examined, or a customer's listing as a dealer for an industry.
+    "warranty_records": """
+        record_id bigint, kind string, item_code string, cost_center string, division int, fault_group string,
+        quantity decimal(18,4), received_on date, party_id bigint, industry string, loaded_at timestamp_ntz
+    """,
+    # Further percentages of one safety factor or quota.
+    "term_levels": "term_id bigint, service_level decimal(18,4), improve_pct decimal(18,4), max_pct decimal(18,4)",
+    # Further header values of one purchase order.
+    "purchase_headers": "order_no bigint, buyer string, currency string",
+    # How one item is bought: its smallest order and its lot size.
+    "item_ordering": "item_code string, min_order decimal(18,4), order_size decimal(18,4)",
     # One entry of a code list: classes, groups, industries, cost centres, warehouses, users, machines, gates.
     "master_codes": """
         code string, kind string, name string, division int, region string, channel string, grade string,

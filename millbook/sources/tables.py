@@ -6,8 +6,7 @@ overwrites, so failed tasks leave nothing behind and repeating a load is harmles
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import partial
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -51,10 +50,6 @@ class PartitionedTable:
             raise ValueError(f"{self.location.path} is not a table partitioned by {self.partition_by}: {foreign[0]}")
         self._write(rows, self.location, "static")
 
-    def append(self, rows: DataFrame) -> None:
-        """Add ``rows``. Unlike the other writes this doubles them if it is repeated, so let it follow a rebuild."""
-        rows.write.mode("append").partitionBy(self.partition_by).parquet(self.location.path)
-
     def replace_partition(self, rows: DataFrame, value: object) -> None:
         """Make ``rows``, which all belong to partition ``value``, that whole partition, even if there are none."""
         partition = self._partition(value)
@@ -65,16 +60,7 @@ class PartitionedTable:
             rows.drop(self.partition_by).limit(0).write.mode("overwrite").parquet(partition.path)
 
     def delete_insert(self, batch: DataFrame, keys: Sequence[str], values: Sequence[object] | None = None) -> None:
-        """Drop the rows that equal a batch row in partition and ``keys`` (nulls match), then add every batch row."""
-        self.merge(batch, partial(replace_by_key, on=[self.partition_by, *keys], salted=True), values)
-
-    def merge(
-        self,
-        batch: DataFrame,
-        combine: Callable[[DataFrame, DataFrame], DataFrame],
-        values: Sequence[object] | None = None,
-    ) -> None:
-        """Replace the batch's partitions by ``combine(their stored rows, batch)``, or by the batch if all are new.
+        """Drop the rows that equal a batch row in partition and ``keys`` (nulls match), then add every batch row.
 
         No other partition is read or written. Naming the batch's partitions in ``values`` saves a pass if they are new.
         """
@@ -87,7 +73,8 @@ class PartitionedTable:
         try:
             shared = sorted(stored.intersection(new.partitions()))
             if shared:
-                self._swap_in(combine(self._read_partitions(shared, batch.schema), new.read()))
+                old, on = self._read_partitions(shared, batch.schema), [self.partition_by, *keys]
+                self._swap_in(replace_by_key(old, new.read(), on, salted=True))
             elif new.exists():
                 self._write(new.read(), self.location, "dynamic")
         finally:
@@ -102,7 +89,7 @@ class PartitionedTable:
         (self.location / f"_{name}_{value}").touch()
 
     def recover(self) -> None:
-        """Finish a ``merge`` that stopped while it was swapping partitions. Call it before reading or writing."""
+        """Finish a ``delete_insert`` that stopped while swapping partitions. Call it before reading or writing."""
         pending = self.location / _PENDING
         names = pending.names()
         for stage in (name.partition(_READY)[0] for name in names if _READY in name):

@@ -157,6 +157,13 @@ _TABLES = {
         "created_at": TIMES[:3],
     }),
 }
+# Per table: its ids and its own values.
+_SIDE_TABLES = {
+    "warranty_records": (range(900), {"kind": ["RETURN"] * 12 + ["DEALER"], "division": [101, 223]}),
+    "term_levels": (range(1, 1500), {}),
+    "purchase_headers": (range(1, 80), {"buyer": [*USERS, "nobody"]}),
+    "item_ordering": (ITEMS[:30], {}),
+}
 _ACTIONS = {
     "WORKFLOW": ["APPROVAL"] * 12 + ["NEW"] * 4 + ["WAIT", "WAIT", "REJECT", "REJECT", "STOP", "WAITSTOP", "FORWARD"],
     "WARRANTY": ["OK", "OK", "OPEN"],
@@ -227,4 +234,8 @@ def write_messy_extracts(folder: Path, seed: int) -> str:
         tables[source] += rng.choices(tables[source], k=len(tables[source]) // 10)
     for rows in tables.values():
         rng.shuffle(rows)
+    for source, (ids, own) in _SIDE_TABLES.items():
+        id_column = next(iter(columns_of(source)))
+        tables[source] = [row(source, own, ["kind", "loaded_at"]) | {id_column: row_id} for row_id in ids]
+    tables["warranty_records"] += tables["warranty_records"][:100]
     return write_extracts(folder, tables)

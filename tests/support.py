@@ -32,7 +32,7 @@ _TYPES = {
     "decimal(18,4)": (pa.decimal128(18, 4), lambda value: Decimal(str(value))),
 }
 
-_ROW_IDS = {"entry_id", "doc_line_id", "delivery_line_id", "figure_id", "step_id", "term_id"}
+_ROW_IDS = {"entry_id", "doc_line_id", "delivery_line_id", "figure_id", "step_id", "term_id", "record_id"}
 
 
 def columns_of(source: str) -> dict[str, str]:
@@ -112,6 +112,21 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
+def shuffled_rows(result: DataFrame) -> list[tuple[str, int]]:
+    """Compute ``result``, and give the columns and the number of rows of each shuffle in its final plan."""
+
+    def shuffles(node) -> Iterator[tuple[str, int]]:
+        if node.nodeName() == "Exchange":
+            yield node.output().toString(), node.metrics().apply("shuffleRecordsWritten").value()
+        if node.nodeName().endswith("QueryStage"):
+            yield from shuffles(node.plan())
+        for position in range(node.children().size()):
+            yield from shuffles(node.children().apply(position))
+
+    result.collect()
+    return list(shuffles(result._jdf.queryExecution().executedPlan().executedPlan()))
+
+
 def files_in(folder: str | Path) -> set[Path]:
     return set(Path(folder).rglob("*.parquet"))
 

@@ -252,8 +252,9 @@ def test_a_dealer_is_listed_for_one_industry_only(spark, extracts):
             {**fact, "kind": "NOTE", "order_type": "V", "warehouse": "W", "party_id": n} for n in (1, 2, 3, None)
         ],
         request_lines=[{**fact, "kind": "EXCHANGE", "fault_group": "TECH", "party_id": party} for party in (1, 1, 2)],
+        warranty_records=[{"kind": "DEALER", "party_id": n, "industry": f"IND{n}"} for n in (1, 1, 2)],
     )
-    sheet = warranty_rate_sheet(spark, folder, rules=Rules(listed_dealers=((1, "IND1"), (2, "IND2"))))
+    sheet = warranty_rate_sheet(spark, folder)
     shown = ("gt_sold_listed", "gt_sold_unlisted", "gt_technical_listed", "gt_technical_unlisted")
     assert rows_of(sheet, *shown) == [(1, 3, 2, 1)]
 

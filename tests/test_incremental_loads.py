@@ -22,6 +22,7 @@ NOTES_DAY = {"document_lines": only(f"kind <> 'NOTE' OR created_at{DAY}")}
 BOTH_YEARS = LEDGER_DAY | {
     "document_lines": only(f"kind <> 'NOTE' OR created_at{DAY} OR created_at{YEAR_AGO}"),
     "request_lines": only(f"created_at{DAY} OR created_at{YEAR_AGO}"),
+    "warranty_records": only(f"kind <> 'RETURN' OR received_on{DAY}"),
 }
 
 # The second day's batch is the report's SQL over these views of its sources...
@@ -61,7 +62,7 @@ SLICED_OUTPUTS = {
     "gate_config": "gate NOT IN (SELECT gate FROM first_day)",
     "item_catalog": MODIFIED,
     "machine_register": MODIFIED,
-    "test_requests": MODIFIED,
+    "test_requests": f"request_id IN (SELECT request_id FROM request_lines WHERE kind = 'TEST' AND {MODIFIED})",
     "machine_downtime": CREATED,
     "maintenance_requests": CREATED,
     "warehouse_config": VALID,

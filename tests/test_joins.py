@@ -40,6 +40,20 @@ def test_salting_spreads_identical_rows_that_compress_too_well_to_look_skewed(sp
         assert largest_task_share(joins.attach(rows, per_key, "key", salted=True)) < 0.1
 
 
+def test_rows_without_a_key_are_spread_even_without_adaptive_execution(spark):
+    rows = spark.range(60_000, numPartitions=4).selectExpr("id", "if(id % 3 = 0, id, NULL) key")
+    per_key = rows.groupBy("key").count()
+    with settings(spark, LIKE_A_CLUSTER | {"spark.sql.adaptive.enabled": "false"}):
+        assert largest_task_share(joins.attach(rows, per_key, "key").fillna(0)) > 0.66
+        assert largest_task_share(joins.attach(rows, per_key, "key", spread_by="id").fillna(0)) < 0.1
+
+
+def test_a_crowded_bitmap_raises_false_alarms_but_misses_no_member(spark, monkeypatch):
+    monkeypatch.setattr(joins, "_BITMAP_WORDS", 4)
+    flagged = joins.flag_possible_member(spark.range(1000), spark.range(100), "id", "maybe").where("maybe")
+    assert set(range(100)) < {row.id for row in flagged.collect()} < set(range(1000))
+
+
 def test_assemble_keeps_the_spine_and_fills_only_the_parts_numbers(spark):
     spine = spark.createDataFrame([("a", None), ("b", 1)], "key string, own int")
     part = spark.createDataFrame([("b", 5, "x"), ("c", 6, "y")], "key string, units int, name string")
@@ -144,3 +158,14 @@ def test_interval_join_equals_brute_force(timeline, how):
 
     found = ranges.interval_join(probe_rows, "day", version_rows, "key", how).collect()
     assert sorted(map(tuple, found), key=repr) == sorted(expected, key=repr)
+
+
+def test_winning_spans_equal_brute_force(timeline):
+    probes, versions, probe_rows, version_rows = timeline
+
+    def winner(key, day):
+        holding = [(s, n) for k, s, end, n in versions if k == key and s and day and s <= day <= (end or dt.date.max)]
+        return max(holding, default=(None, None))[1]
+
+    found = ranges.span_join(probe_rows, "day", ranges.winning_spans(version_rows, "key", "id"), "key").collect()
+    assert sorted(map(tuple, found), key=repr) == sorted(((*probe, winner(*probe)) for probe in probes), key=repr)

@@ -46,6 +46,24 @@ def test_a_half_written_first_load_does_not_set_the_high_water_mark(spark, load,
     assert rows_of(load(feeds.ITEM_CHANGES, folder, 16), "item_code") == [("A",), ("B",)]
 
 
+def test_a_half_written_first_load_is_done_again_on_a_later_day(spark, load, extracts, tmp_path):
+    folder = extracts(ledger_entries=[posting(1, 100), {**posting(1, 30), "party_id": 2}, posting(17, 5)])
+    half = stamp(feeds.DEBT_MOVEMENTS.build(Run.of(spark, folder)), june(16)).where("party_id = 1")
+    feeds.DEBT_MOVEMENTS.table(spark, str(tmp_path)).rebuild(half)
+    table = load(feeds.DEBT_MOVEMENTS, folder, 17)
+    assert rows_of(table, "data_date", "party_id", "debt") == [("2025-06-17", 1, 105), ("2025-06-17", 2, 30)]
+
+
+def test_several_days_without_a_finished_first_load_are_refused(load, extracts, tmp_path):
+    folder = extracts(ledger_entries=[posting(16, 100), posting(17, 5)])
+    for day in (16, 17):
+        load(feeds.DEBT_MOVEMENTS, folder, day)
+    (tmp_path / "debt_movements" / "_first_load_2025-06-16").unlink()
+    with pytest.raises(ValueError, match="full refresh"):
+        load(feeds.DEBT_MOVEMENTS, folder, 18)
+    assert rows_of(load(feeds.DEBT_MOVEMENTS, folder, 18, full_refresh=True), "debt") == [(105,)]
+
+
 def test_a_day_before_the_first_load_is_an_increment_and_stays_one(load, extracts):
     folder = extracts(ledger_entries=[posting(1, 100), posting(10, 20), posting(16, 5)])
     for day in (16, 10, 10, 16):
@@ -129,7 +147,7 @@ def test_a_night_with_a_failing_report_loads_the_others_and_can_be_started_again
 def test_clean_and_quarantined_rows_are_the_ledger_exactly_once(spark, messy, tmp_path):
     source_checks(spark, messy, target_dir=str(tmp_path))
     clean, quarantine = (spark.read.parquet(f"{tmp_path}/screened_ledger/verdict={v}") for v in ("clean", "quarantine"))
-    stored = clean.union(quarantine).drop("broken_rules", "repeats")
+    stored = clean.union(quarantine).drop("broken_rules")
     assert_same_table(stored.toArrow(), run_sql("FROM ledger_entries", messy))
     assert clean.count() == clean.select("entry_id").distinct().count() > 0
     assert clean.where("posted_on IS NULL OR item_code = 'GONE' OR account LIKE ' %'").isEmpty()

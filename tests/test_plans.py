@@ -8,8 +8,10 @@ import pytest
 from millbook import Run, Sources, catalog
 from millbook.loads.feeds import DEBT_MOVEMENTS
 from millbook.reports.finance.receivables import DEBT_SUMMARY
+from millbook.reports.finance.ledger_checks import screen_ledger
 from millbook.reports.logistics.fulfilment import FULFILMENT_SLA
-from tests.support import plan_of, settings, started_together
+from millbook.reports.planning.sheet import build_stock_control_sheet, sheet_cells
+from tests.support import plan_of, settings, shuffled_rows, started_together, write_extracts
 
 REPORTS = catalog.reports()
 PLAIN_QUERIES = {
@@ -19,7 +21,7 @@ PLAIN_QUERIES = {
 }
 
 # Queries that materialize a set of keys and broadcast it if its count is under a limit.
-COUNTS_ITS_KEYS = {"source_checks"}
+COUNTS_ITS_KEYS = {"carrier_scorecard", "machine_downtime", "source_checks", "truck_load"}
 
 
 class TestEveryPlan:
@@ -65,3 +67,67 @@ def test_a_source_partitioned_by_date_is_pruned_to_the_run_date(spark, extracts,
     with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
         plan = plan_of(DEBT_MOVEMENTS.build(replace(Run.of(spark, str(tmp_path)), incremental=True)))
     assert re.search(r"PartitionFilters: [^]]*posted_on#\d+ >= 2025-06-18", plan)
+
+
+def test_the_sheet_and_the_price_check_scan_no_table_more_than_twice(spark, sample):
+    run = Run.of(spark, sample)
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "2000"}):
+        sheet = plan_of(sheet_cells(run)) + plan_of(build_stock_control_sheet(run))
+        prices = plan_of(PLAIN_QUERIES["order_price_check"](spark, sample))
+    for table in ("document_lines", "monthly_figures", "ledger_entries", "stock_ages", "dated_terms"):
+        assert 0 < sheet.count(f"{table}.parquet") <= 2 and prices.count(f"{table}.parquet") <= 2
+
+
+def test_only_repeated_ledger_rows_are_shuffled_whole(spark, extracts):
+    entries = [{"entry_id": n % 2000, "description": "long text"} for n in range(2003)]
+    shuffles = shuffled_rows(screen_ledger(Run.of(spark, extracts(ledger_entries=entries))))
+    assert {count for columns, count in shuffles if "description" in columns} == {3}
+
+
+def orders_with_history(count):
+    """Made-up orders and requests, each with a row of every kind. Only number 0 has news on the run date."""
+    tables = {name: [] for name in ("document_lines", "delivery_lines", "process_steps", "request_lines", "work_tasks")}
+    for n in range(count):
+        day, numbers = "2025-01-01" if n else "2025-06-18", {"order_no": n, "note_no": n, "party_id": 1}
+        line = {**numbers, "order_type": "V", "item_code": "A", "warehouse": "W", "quantity": 1, "created_at": day}
+        tables["document_lines"] += [{**line, "kind": kind} for kind in ("ORDER", "NOTE", "INVOICE", "ONLINE")]
+        truck = {"direction": "IN", "order_type": "SO", "delivery_type": "TRUCK", "carrier_id": 1}
+        tables["delivery_lines"].append({**numbers, **truck, "delivery_no": n, "delivered_on": day})
+        step = {"order_no": n, "request_id": n, "user_name": "u", "step_level": 3, "acted_at": day, "loaded_at": day}
+        tables["process_steps"] += [{**step, "item_code": "A", "kind": kind} for kind in ("PICK", "PACK", "WORKFLOW")]
+        request = {"request_id": n, "is_active": True, "user_name": "u", "cost_center": "C"}
+        for place, kind in enumerate(("REPAIR", "TEST", "DEVELOPMENT")):
+            dates = {"created_at": day, "modified_at": day}
+            tables["request_lines"].append({**request, **dates, "kind": kind, "line_id": 3 * n + place})
+        tables["work_tasks"].append({"task_id": n, "line_id": 3 * n})
+    codes = [{"kind": "USER", "code": "u"}, {"kind": "COST_CENTER", "code": "C"}]
+    codes.append({"kind": "WAREHOUSE", "code": "W", "division": 101, "grade": "A"})
+    return {**tables, "master_codes": codes, "item_master": [{"item_code": "A"}], "parties": [{"party_id": 1}]}
+
+
+class TestLaterRuns:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def shuffled(request, spark, tmp_path_factory):
+        folders = [write_extracts(tmp_path_factory.mktemp("history"), orders_with_history(n)) for n in (30, 300)]
+        marks = spark.sql("SELECT TIMESTAMP_NTZ '2025-06-17' AS created_at, created_at AS modified_at")
+
+        def measure(name):
+            runs = (replace(Run.of(spark, folder), incremental=True, read_target=lambda: marks) for folder in folders)
+            return [sum(count for _, count in shuffled_rows(REPORTS[name].build(run))) for run in runs]
+
+        nothing_is_small = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+        with settings(spark, nothing_is_small), started_together(request, measure) as futures:
+            yield futures
+
+    @pytest.mark.parametrize(
+        "name",
+        [
+            *("order_status", "fulfilment_sla", "fulfilment_by_industry", "delivery_cost", "truck_load"),
+            *("branch_transfers", "inbound_delivery_trace", "shipment_punctuality", "request_versions"),
+            *("maintenance_requests", "development_requests", "test_requests"),
+        ],
+    )
+    def test_ten_times_the_unrelated_history_shuffles_no_more_rows(self, shuffled, name):
+        short, long = shuffled[(name,)].result()
+        assert 0 < short == long < 30
