@@ -5,36 +5,20 @@ from __future__ import annotations
 import codecs
 import json
 import re
-from array import array
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import numpy as np
-from tokenizers import Regex, normalizers
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
+
+from millbook.llm.arrays import binary_slices, flat_bytes, offsets_of
+from millbook.llm.word_splitting import SPLIT_LOOKAHEAD, word_starts
 
 # Bytes that a byte-level vocabulary writes as themselves. The others are written as U+0100 onwards.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-_REMEMBERED_WORDS = 400_000
-_REMEMBERED_LENGTH = 32
-# The splitting pattern looks at most this many characters past the end of a word.
-_SPLIT_LOOKAHEAD = 2
-_BEYOND_BASIC_PLANE = re.compile("[\U00010000-\U0010ffff]")
-
-
-def splitting_pattern(characters: str) -> str:
-    """The byte-level word pattern for texts made of ``characters``.
-
-    Its classes are spelled out from the ``tokenizers`` library, whose Unicode version need not be Python's.
-    """
-
-    def spelled_out(name: str) -> str:
-        members = normalizers.Replace(Regex(f"[^{name}]+"), "").normalize_str(characters)
-        codes = np.frombuffer(members.encode("utf-32-le"), "<u4")
-        runs = np.split(codes, np.flatnonzero(np.diff(codes) > 1) + 1)
-        return "".join(rf"\U{run[0]:08x}-\U{run[-1]:08x}" for run in runs)
-
-    letter, digit, space = map(spelled_out, (r"\p{L}", r"\p{N}", r"\s"))
-    runs = f" ?[{letter}]+| ?[{digit}]+| ?[^{space}{letter}{digit}]+|[{space}]+(?![^{space}])|[{space}]+"
-    return f"'(?:[stmd]|re|ve|ll)|{runs}"
+# Words up to this many bytes are merged side by side. A longer one would keep all others waiting.
+_SHORT_WORD = 128
 
 
 def sufficient_lookahead(merges: Sequence[tuple[bytes, bytes]]) -> int:
@@ -76,33 +60,21 @@ class Vocabulary:
         return [by_id.get(number, b"") for number in range(max(by_id) + 1)]
 
 
-class Merger(dict):
-    """Applies a merge list through a window of fixed size. As a mapping, it gives a word's packed ids."""
+class Merger:
+    """Applies a merge list to words, to a long one through a window of fixed size."""
 
     def __init__(self, ids: dict[bytes, int], merges: Sequence[tuple[bytes, bytes]]):
-        super().__init__()
         self.lookahead = sufficient_lookahead(merges)
         self.window = self.lookahead + max(self.lookahead, *map(len, ids))
         self._lengths = {number: len(token) for token, number in ids.items()}
-        self._of_byte = [ids[bytes([byte])] for byte in range(256)]
-        self._made = [ids[left + right] for left, right in merges]
-        self._ranks: list[dict[int, int]] = [{} for _ in range(max(ids.values()) + 1)]
-        for rank, (left, right) in enumerate(merges):
-            self._ranks[ids[left]][ids[right]] = rank
-
-    def __missing__(self, word: str) -> bytes:
-        packed = self.finish(word.encode())
-        if len(word) <= _REMEMBERED_LENGTH:
-            if len(self) >= _REMEMBERED_WORDS:
-                # Frequent words come up early, so the newest entries are the ones to forget.
-                for _ in range(_REMEMBERED_WORDS // 3):
-                    self.popitem()
-            self[word] = packed
-        return packed
-
-    def advance(self, data: bytes) -> tuple[array, bytes]:
-        """The stable ids at the start of an unfinished word, and its remaining bytes, fewer than ``window``."""
-        stable, start = array("i"), 0
+        self._of_byte = np.array([ids[bytes([byte])] for byte in range(256)])
+        self._made = np.array([ids[left + right] for left, right in merges])
+        self._ranks = {ids[left] << 32 | ids[right]: rank for rank, (left, right) in enumerate(merges)}
+        self._pairs = pd.Index(list(self._ranks))
+
+    def advance(self, data: bytes) -> tuple[list[int], int]:
+        """The stable ids at the start of an unfinished word, and their bytes. Fewer than ``window`` bytes are left."""
+        stable, start = [], 0
         while len(data) - start >= self.window:
             limit = start + self.window - self.lookahead
             for token in self.merge(data[start : start + self.window]):
@@ -110,93 +82,124 @@ class Merger(dict):
                     break
                 stable.append(token)
                 start += self._lengths[token]
-        return stable, data[start:]
+        return stable, start
 
-    def finish(self, data: bytes) -> bytes:
-        """The packed ids of a word that ends with ``data``."""
-        ids, rest = self.advance(data)
-        ids.fromlist(self.merge(rest))
-        return ids.tobytes()
+    def finish(self, data: bytes) -> list[int]:
+        """The ids of a word that ends with ``data``."""
+        stable, taken = self.advance(data)
+        return stable + self.merge(data[taken:])
 
     def merge(self, data: bytes) -> list[int]:
         """Merge the leftmost pair of the lowest rank until no pair has a rank."""
-        ranks, made, never = self._ranks, self._made, len(self._made)
-        tokens = [self._of_byte[byte] for byte in data]
-        pending = [ranks[left].get(right, never) for left, right in zip(tokens, tokens[1:])]
+        ranks, never = self._ranks, len(self._ranks)
+        tokens = self._of_byte[list(data)].tolist()
+        pending = [ranks.get(left << 32 | right, never) for left, right in zip(tokens, tokens[1:])]
         while pending and (best := min(pending)) < never:
             place = pending.index(best)
             del pending[place], tokens[place]
-            tokens[place] = token = made[best]
-            if place:
-                pending[place - 1] = ranks[tokens[place - 1]].get(token, never)
-            if place < len(pending):
-                pending[place] = ranks[token].get(tokens[place + 1], never)
+            tokens[place] = self._made.item(best)
+            for left in range(max(place - 1, 0), min(place + 1, len(pending))):
+                pending[left] = ranks.get(tokens[left] << 32 | tokens[left + 1], never)
         return tokens
 
+    def merge_each(self, words: pa.Array) -> pa.BinaryArray:
+        """``merge`` for many words at once, as packed 32-bit ids. A step makes one merge in every unfinished word."""
+        data, offsets = flat_bytes(words)
+        # Tokens form linked lists. Place ``outside`` lies beyond both ends of every word and holds no token.
+        outside, never = len(data), len(self._ranks) << 32
+        tokens, places = np.append(self._of_byte[data], -1), np.arange(len(data) + 1)
+        after, before = places + 1, places - 1
+        after[offsets - 1] = before[offsets] = outside
+
+        def priorities(lefts: np.ndarray) -> np.ndarray:
+            ranks = self._pairs.get_indexer(tokens[lefts] << 32 | tokens[after[lefts]])
+            return np.where(ranks < 0, never, ranks << 32 | lefts)
+
+        pending, bounds = priorities(places), np.column_stack([offsets[:-1], offsets[1:]])
+        while len(bounds):
+            best = np.minimum.reduceat(pending, bounds.ravel())[::2]
+            bounds, best = bounds.compress(best < never, axis=0), best[best < never]
+            left = best & 0xFFFFFFFF
+            right = after[left]
+            tokens[left], tokens[right], pending[right] = self._made[best >> 32], -1, never
+            after[left] = after[right]
+            before[after[left]] = left
+            changed = np.concatenate([before[left], left])
+            pending[changed] = priorities(changed)
+        return binary_slices(tokens[tokens >= 0].astype(np.int32), offsets_of(tokens >= 0)[offsets])
+
 
 class StreamEncoder:
-    """Takes a text in parts of any size and emits each token as soon as no further text can change it.
+    """Takes UTF-8 texts, end to end, in parts of any size, and emits each token once no further byte can change it.
 
-    Between calls it holds a few characters whose splitting is still open, and less than a window of an unfinished word.
-    ``patterns`` split texts within the basic plane, which is much faster, and all texts.
+    Between calls it holds a few bytes whose splitting is still open, and less than a window of an unfinished word.
+    ``kinds`` is the result of ``character_kinds``.
     """
 
-    def __init__(self, merger: Merger, specials: dict[str, int], patterns: tuple[str, str]):
-        self._merger = merger
-        self._basic_words, self._all_words = map(re.compile, patterns)
-        self._specials = {token: array("i", [number]).tobytes() for token, number in specials.items()}
-        longest_first = sorted(specials, key=len, reverse=True)
-        self._special = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
-        self._undecided = max(map(len, specials), default=1) + _SPLIT_LOOKAHEAD
-        self._text, self._word = "", b""
-
-    @property
-    def held(self) -> int:
-        """Characters and bytes taken in but not yet emitted."""
-        return len(self._text) + len(self._word)
-
-    def feed(self, text: str, final: bool = False) -> bytes:
-        """The ids that ``text`` settles, as native 32-bit integers. ``final`` ends the text and resets the encoder."""
-        *closed, rest = self._special.split(self._text + text)
-        emitted = []
-        for stretch, special in zip(closed[::2], closed[1::2]):
-            emitted += self._finish_words(self._split(stretch)), self._specials[special]
-
-        words, settled = self._split(rest), len(rest)
-        while not final and words and settled > len(rest) - self._undecided:
-            settled -= len(words.pop())
-        emitted.append(self._finish_words(words))
+    def __init__(self, merger: Merger, specials: dict[str, int], kinds: np.ndarray):
+        self._merger, self._kinds = merger, kinds
+        self._specials = {token.encode(): number for token, number in specials.items()}
+        self._special = re.compile(b"|".join(map(re.escape, sorted(self._specials, key=len, reverse=True))) or b"(?!)")
+        self._undecided = max(map(len, self._specials), default=0) + SPLIT_LOOKAHEAD
+        #: Bytes taken in but not yet emitted. The first ``_in_word`` of them are known to be inside one word.
+        self.held, self._in_word = b"", 0
+
+    def feed(self, part: bytes, ends: Sequence[int] = ()) -> tuple[np.ndarray, np.ndarray]:
+        """The ids that ``part`` settles. Texts end at its offsets ``ends``, returned too as offsets in the ids."""
+        data, ends = self.held + part, np.asarray(ends, np.int64) + len(self.held)
+        cuts = self._word_starts(data[self._in_word :], ends - self._in_word) + self._in_word
+        cuts[0] = 0
+        cuts = cuts[cuts <= max(len(data) - self._undecided, ends.max(initial=0))]
+        words = binary_slices(np.frombuffer(data, np.uint8), cuts).dictionary_encode()
+        packed, offsets = flat_bytes(self._encode_words(words.dictionary).take(words.indices))
 
         # A long word is passed on before it ends. Enough of it stays behind to be split as the same kind of word.
-        cut = len(rest) - self._undecided - _SPLIT_LOOKAHEAD
-        if cut - settled > _SPLIT_LOOKAHEAD:
-            stable, self._word = self._merger.advance(self._word + rest[settled:cut].encode())
-            emitted.append(stable.tobytes())
-            settled = cut
-        self._text = rest[settled:]
-        return b"".join(emitted)
-
-    def _split(self, text: str) -> list[str]:
-        basic = text.isascii() or not _BEYOND_BASIC_PLANE.search(text)
-        return (self._basic_words if basic else self._all_words).findall(text)
-
-    def _finish_words(self, words: list[str]) -> bytes:
-        if not (self._word and words):
-            return b"".join(map(self._merger.__getitem__, words))
-        first, self._word = self._word + words[0].encode(), b""
-        return self._merger.finish(first) + self._finish_words(words[1:])
+        rest = data[cuts[-1] :]
+        certain = len(rest) - self._undecided - SPLIT_LOOKAHEAD
+        while certain > 0 and 0x80 <= rest[certain] < 0xC0:
+            certain -= 1
+        if certain < SPLIT_LOOKAHEAD:
+            certain = 0 if cuts[-1] else self._in_word
+        stable, taken = self._merger.advance(rest[:certain])
+        self.held, self._in_word = rest[taken:], certain - taken
+
+        ids = np.concatenate([packed.view(np.int32), np.array(stable, np.int32)])
+        return ids, offsets[np.searchsorted(cuts, ends)] // ids.itemsize
+
+    def _word_starts(self, data: bytes, ends: np.ndarray) -> np.ndarray:
+        specials = np.array(list(self._special_spans(data, ends.tolist())), np.int64)
+        starts = word_starts(np.frombuffer(data, np.uint8), np.append(ends, specials), self._kinds)
+        for start, end in specials:
+            starts[start + 1 : end] = False
+        return np.flatnonzero(starts)
+
+    def _special_spans(self, data: bytes, ends: list[int]) -> Iterator[tuple[int, int]]:
+        for start, end in zip([0, *ends], [*ends, len(data)]):
+            yield from (match.span() for match in self._special.finditer(data, start, end))
+
+    def _encode_words(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        def packed_ids(word: bytes) -> bytes:
+            ids = [self._specials[word]] if word in self._specials else self._merger.finish(word)
+            return np.array(ids, np.int32).tobytes()
+
+        is_special = pc.is_in(words, pa.array(list(self._specials), pa.binary()))
+        apart = pc.or_(is_special, pc.greater(pc.binary_length(words), _SHORT_WORD))
+        together = self._merger.merge_each(pc.if_else(apart, b" ", words))
+        one_by_one = pa.array(map(packed_ids, words.filter(apart).to_pylist()), pa.binary())
+        return pc.replace_with_mask(together, apart, one_by_one)
 
 
 class StreamDecoder:
     """Takes ids in parts of any size and emits whole characters. Its state is the bytes of one unfinished character."""
 
     def __init__(self, spellings: Sequence[bytes]):
-        self._spellings = np.array([b"", *spellings, b""], object)
+        self._spellings = pa.array([*spellings, b""], pa.binary())
         self._characters = codecs.getincrementaldecoder("utf-8")("replace")
 
     def feed(self, ids: np.ndarray, final: bool = False) -> str:
         """Unknown ids are skipped, and invalid bytes become U+FFFD. ``final`` ends the text and resets the decoder."""
-        return self._characters.decode(b"".join(self._spellings.take(ids + 1, mode="clip").tolist()), final)
+        spelled = self._spellings.take(np.minimum(ids.astype(np.uint32), len(self._spellings) - 1))
+        return self._characters.decode(spelled.buffers()[2].to_pybytes()[: spelled.total_values_length], final)
 
 
 def _require_plain_byte_level(parsed: dict) -> None:

@@ -2,41 +2,39 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from functools import cache
-from itertools import chain, pairwise
+from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millbook.llm.arrays import offsets_of, use_small_batches
-from millbook.llm.bpe_transducer import Merger, StreamDecoder, StreamEncoder, Vocabulary, splitting_pattern
+from millbook.llm.arrays import flat_bytes, offsets_of, use_small_batches
+from millbook.llm.bpe_transducer import Merger, StreamDecoder, StreamEncoder, Vocabulary
 from millbook.llm.tokenizing import tokenizer_file
+from millbook.llm.word_splitting import character_kinds
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 
 
-def encode_texts(docs: DataFrame, tokenizer: str = DEFAULT_TOKENIZER, step: int = 8192) -> DataFrame:
+def encode_texts(docs: DataFrame, tokenizer: str = DEFAULT_TOKENIZER, step: int = 1 << 21) -> DataFrame:
     """Add ``token_ids``: what the ``tokenizers`` library makes of the whole ``text``, without adding special tokens.
 
-    A special token's string in a text becomes that token. The transducer reads ``step`` characters at a time, which
+    A special token's string in a text becomes that token. The transducer reads ``step`` bytes at a time, which
     doesn't change the result, so its memory is the same for any text. A null or empty text has no tokens. A column of
     the new name is replaced, all others are kept, and every row is treated on its own.
     """
     use_small_batches(docs.sparkSession)
     vocabulary = _vocabulary(tokenizer)
-    shared = docs.sparkSession.sparkContext.broadcast((vocabulary.ids, vocabulary.merges))
-    specials, patterns = vocabulary.specials, splitting_patterns()
+    shared = docs.sparkSession.sparkContext.broadcast((vocabulary.ids, vocabulary.merges, character_kinds()))
+    specials = vocabulary.specials
 
     @F.arrow_udf("array<int>")
     def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = StreamEncoder(Merger(*shared.value), specials, patterns)
-        for texts in batches:
-            packed = [b"".join(_stream(encoder, text or "", step)) for text in texts.to_pylist()]
-            ids = np.frombuffer(b"".join(packed), np.int32)
-            yield pa.ListArray.from_arrays(offsets_of(list(map(len, packed))) // ids.itemsize, ids)
+        ids, merges, kinds = shared.value
+        encoder = StreamEncoder(Merger(ids, merges), specials, kinds)
+        return (_encode(encoder, texts, step) for texts in batches)
 
     # Unless told that calls may differ, Spark inlines this one into each later use and encodes every text repeatedly.
     return docs.withColumn("token_ids", encode.asNondeterministic()("text"))
@@ -57,22 +55,27 @@ def decode_tokens(rows: DataFrame, tokenizer: str = DEFAULT_TOKENIZER, step: int
         for lists in batches:
             ids = lists.flatten().fill_null(-1).to_numpy()
             bounds = pairwise(offsets_of(lists.value_lengths().fill_null(0).to_numpy()))
-            yield pa.array(["".join(_stream(decoder, ids[start:end], step)) for start, end in bounds], pa.string())
+            yield pa.array([_decode(decoder, ids[start:end], step) for start, end in bounds], pa.string())
 
     return rows.withColumn("decoded", decode("token_ids"))
 
 
-@cache
-def splitting_patterns() -> tuple[str, str]:
-    """The word pattern for the basic plane, and for all text. Planes above the fourth hold no letters or digits."""
-    basic = "".join(map(chr, chain(range(0xD800), range(0xE000, 0x10000))))
-    return splitting_pattern(basic), splitting_pattern(basic + "".join(map(chr, range(0x10000, 0x40000))))
-
-
 def _vocabulary(tokenizer: str) -> Vocabulary:
     return Vocabulary(tokenizer_file(tokenizer).read_text(encoding="utf-8"))
 
 
-def _stream(machine: StreamEncoder | StreamDecoder, symbols: Sequence, step: int) -> Iterator:
-    for start in range(0, len(symbols), step):
-        yield machine.feed(symbols[start : start + step], final=start + step >= len(symbols))
+def _encode(encoder: StreamEncoder, texts: pa.Array, step: int) -> pa.ListArray:
+    data, offsets = flat_bytes(texts)
+    ends, emitted, bounds, count = offsets[1:], [], [[0]], 0
+    for start in range(0, len(data) + 1, step):
+        own_ends = ends[(ends >= start) & (ends < start + step)] - start
+        ids, id_ends = encoder.feed(data[start : start + step].tobytes(), own_ends)
+        emitted.append(ids)
+        bounds.append(count + id_ends)
+        count += len(ids)
+    return pa.ListArray.from_arrays(np.concatenate(bounds), np.concatenate(emitted))
+
+
+def _decode(decoder: StreamDecoder, ids: np.ndarray, step: int) -> str:
+    starts = range(0, len(ids), step)
+    return "".join(decoder.feed(ids[start : start + step], final=start == starts[-1]) for start in starts)

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-ODD_TEXTS = [None, "", " ", "\n\t\x0b\x0c\r", "one", "a\u00a0b\u2003c\x1cd\x85e", "\x00", "ÉÀ İß 語語 🙂🙂", " lead  trail "]
+ODD_TEXTS = [None, "", " ", "\n\t\x0b\x0c\r", "one", "a\u00a0b\u2003c\x1cd\x85e", "\x00", "ÉÀ İß 語語 🙂🙂", " x  y "]
 
 
 def prose(rng: random.Random, n_words: int, letters: str = "aeiounrstlé") -> str:

@@ -1,7 +1,6 @@
 import hashlib
 import random
-import re
-from itertools import product
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -12,8 +11,9 @@ from tokenizers import Tokenizer
 
 from millbook.llm.bpe_transducer import Merger, StreamDecoder, StreamEncoder, Vocabulary, sufficient_lookahead
 from millbook.llm.queries import bpe_round_trip
-from millbook.llm.streaming_bpe import decode_tokens, encode_texts, splitting_patterns
+from millbook.llm.streaming_bpe import decode_tokens, encode_texts
 from millbook.llm.tokenizing import TOKEN_ID, WordwiseTokenizer, tokenizer_file
+from millbook.llm.word_splitting import character_kinds, word_starts
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_columns_named
 
 FRAGMENTS = [*" \n\t\0\x1c\x85\u00a0\u2003'sl!=<|1é語🙂Σ\u0301", "  ", "'ll", " the", "<|endoftext|>", "<|endof"]
@@ -40,7 +40,7 @@ def merger(vocabulary):
 
 @pytest.fixture(scope="module")
 def encoder(vocabulary, merger):
-    return StreamEncoder(merger, vocabulary.specials, splitting_patterns())
+    return StreamEncoder(merger, vocabulary.specials, character_kinds())
 
 
 @pytest.fixture(scope="module")
@@ -57,9 +57,17 @@ def wordwise_and_whole(request):
 @given(TEXTS, st.integers(1, 40))
 @THOROUGH
 def test_any_text_in_parts_of_any_size_gives_the_ids_of_the_library(encoder, library, text, step):
-    emitted = [encoder.feed(text[start : start + step]) for start in range(0, len(text), step)]
-    packed = b"".join(emitted) + encoder.feed("", final=True)
-    assert np.frombuffer(packed, np.int32).tolist() == library.encode(text).ids
+    data = text.encode()
+    emitted = [encoder.feed(data[start : start + step])[0] for start in range(0, len(data), step)]
+    assert np.concatenate([*emitted, encoder.feed(b"", [0])[0]]).tolist() == library.encode(text).ids
+
+
+@given(TEXTS, st.lists(st.integers(0, 40), max_size=5))
+@THOROUGH
+def test_no_token_crosses_from_one_text_into_the_next(encoder, library, whole, cuts):
+    texts = [whole[start:end] for start, end in pairwise([0, *sorted(cuts), None])]
+    ids, ends = encoder.feed(whole.encode(), np.cumsum([len(text.encode()) for text in texts]))
+    assert [own.tolist() for own in np.split(ids, ends)] == [*(library.encode(text).ids for text in texts), []]
 
 
 @given(st.lists(st.integers(90, 255) | st.integers(0, 50_300) | st.just(50_256)))
@@ -79,11 +87,11 @@ def test_tokenizing_word_by_word_equals_tokenizing_whole_texts(wordwise_and_whol
 
 @pytest.mark.parametrize("alphabet", ["a", "etaoin", "=-", "0123", " \n", "語é"])
 def test_an_endless_word_is_emitted_as_it_arrives(encoder, merger, library, alphabet):
-    text, emitted = "".join(random.Random(21).choices(alphabet, k=8000)), b""
-    for start in range(0, len(text), 100):
-        emitted += encoder.feed(text[start : start + 100])
-        assert encoder.held < merger.window + 30 < len(text) / 4
-    assert np.frombuffer(emitted + encoder.feed("", final=True), np.int32).tolist() == library.encode(text).ids
+    text, emitted = "".join(random.Random(21).choices(alphabet, k=8000)), []
+    for start in range(0, len(text.encode()), 100):
+        emitted += encoder.feed(text.encode()[start : start + 100])[0].tolist()
+        assert len(encoder.held) < merger.window + 30 < len(text) / 4
+    assert emitted + encoder.feed(b"", [0])[0].tolist() == library.encode(text).ids
 
 
 def test_a_chain_of_merges_needs_its_whole_length_as_lookahead():
@@ -111,8 +119,9 @@ def test_the_lookahead_suffices_for_every_continuation(seed):
 
 def test_all_of_unicode_is_split_as_the_library_splits_it(library):
     text = "".join(chr(code) for code in range(0x110000) if not 0xD800 <= code < 0xE000)
-    expected = [span for _, span in library.pre_tokenizer.pre_tokenize_str(text)]
-    assert [match.span() for match in re.finditer(splitting_patterns()[1], text)] == expected
+    expected = [len(word) for word, _ in library.pre_tokenizer.pre_tokenize_str(text)]
+    starts = word_starts(np.frombuffer(text.encode(), np.uint8), [], character_kinds())
+    assert np.diff(np.flatnonzero(starts)).tolist() == expected
 
 
 def test_other_kinds_of_tokenizer_are_refused():
