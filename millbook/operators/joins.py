@@ -90,11 +90,15 @@ def assemble(spine: DataFrame, parts: Sequence[DataFrame], on: Keys) -> DataFram
     return spine.fillna(0, [name for part in parts for name in part.columns if name not in keys])
 
 
-def replace_by_key(rows: DataFrame, batch: DataFrame, on: Keys, salted: bool = False) -> DataFrame:
-    """All of ``batch``, and those ``rows`` whose key it lacks. Unlike in a plain anti join, null matches null."""
+def replace_by_key(rows: DataFrame, batch: DataFrame, on: Keys, is_small: bool = False) -> DataFrame:
+    """All of ``batch``, and those ``rows`` whose key it lacks. Unlike in a plain anti join, null matches null.
+
+    The keys of a batch that has been measured and ``is_small`` are broadcast, which spares the pass that salting takes.
+    """
     key = F.struct(*key_list(on))
     replaced = batch.select(key.alias("_key")).distinct()
-    kept = attach(rows.withColumn("_key", key), replaced, "_key", "left_anti", salted=salted)
+    replaced = F.broadcast(replaced) if is_small else replaced
+    kept = attach(rows.withColumn("_key", key), replaced, "_key", "left_anti", salted=not is_small)
     return kept.drop("_key").unionByName(batch)
 
 

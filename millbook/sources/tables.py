@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from millbook.operators.joins import replace_by_key
+from millbook.sources.bindings import BROADCAST_LIMIT_BYTES
 from millbook.sources.storage import Location, OwnLocation
 
 # Readers skip names that start with an underscore.
@@ -74,7 +75,7 @@ class PartitionedTable:
             shared = sorted(stored.intersection(new.partitions()))
             if shared:
                 old, on = self._read_partitions(shared, batch.schema), [self.partition_by, *keys]
-                self._swap_in(replace_by_key(old, new.read(), on, salted=True))
+                self._swap_in(replace_by_key(old, new.read(), on, is_small=stage.size() <= BROADCAST_LIMIT_BYTES))
             elif new.exists():
                 self._write(new.read(), self.location, "dynamic")
         finally:
