@@ -98,7 +98,12 @@ def with_band_industry(items: DataFrame, run: Run) -> DataFrame:
     """Set ``industry`` to the smallest industry code whose band of groups holds the item's group, else null."""
     bands = run.sources.codes("INDUSTRY").select(F.col("code").alias("industry"), "group_min", "group_max")
     edges = ("group_min", "group_max")
-    return band_lookup(items, "item_group", bands, edges, "industry", ["industry"], greatest_wins=False)
+    if not run.sources.codes_are_small:
+        return band_lookup(items, "item_group", bands, edges, "industry", ["industry"], greatest_wins=False)
+    # A short list of industries goes to every task as one value, so the items need no shuffle.
+    listed = items.withColumn("_bands", bands.select(F.collect_list(F.struct("*"))).scalar())
+    holding = F.filter("_bands", lambda band: F.col("item_group").between(*(band[edge] for edge in edges)))
+    return listed.withColumn("industry", F.array_min(holding["industry"])).drop("_bands")
 
 
 def class_names(run: Run) -> DataFrame:

@@ -158,10 +158,10 @@ class Sources:
 
     def broadcast_codes(self, codes: DataFrame) -> DataFrame:
         """Mark rows of the code lists for broadcast if these measure small; otherwise Spark plans the join itself."""
-        return F.broadcast(codes) if self._codes_are_small else codes
+        return F.broadcast(codes) if self.codes_are_small else codes
 
     @cached_property
-    def _codes_are_small(self) -> bool:
+    def codes_are_small(self) -> bool:
         binding = self.binding("master_codes")
         if not isinstance(binding, Files):
             return False

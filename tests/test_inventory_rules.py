@@ -1,5 +1,7 @@
 """Inventory and purchasing cases worked out by hand. The run date is 2025-06-18."""
 
+from millbook import Run, Sources
+from millbook.reports.common import with_band_industry
 from millbook.reports.inventory.balances import inbound_outbound, item_position, stock_by_day, warehouse_usage
 from millbook.reports.inventory.items import item_stock_dates
 from millbook.reports.inventory.stock_value import stock_valuation
@@ -81,6 +83,13 @@ def test_flows_split_by_order_while_stock_spans_warehouses_and_months(spark, ext
     assert rows_of(spark.read.parquet(f"{tmp_path}/inbound_outbound"), "m3_in_out_pct") == [(0,), (0,), (60,)]
 
 
+def test_industries_are_the_same_where_the_code_lists_cannot_be_measured(spark, messy):
+    measured = Sources(spark, messy)
+    unmeasured = measured.rebound(master_codes=measured.read("master_codes"))
+    found = [rows_of(with_band_industry(measured.items(), Run(sources))) for sources in (measured, unmeasured)]
+    assert found[0] == found[1]
+
+
 def test_a_transfer_does_not_end_an_items_idle_time(spark, extracts):
     def dated(item, quantity, day, **others):
         return move(item, quantity, f"2025-06-{day:02d}", sub_type="A" if quantity > 0 else "B", **others)
