@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from hashlib import blake2b
 from itertools import pairwise
 
 import numpy as np
@@ -24,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
-from xxhash import xxh3_64_intdigest
+from xxhash import xxh3_128_digest
 
 from millbook.llm.arrays import RollingHash, as_bytes, binary_slices, flat_bytes, offsets_of, ranges, true_runs
 from millbook.llm.corpus import other_columns, quoted
@@ -39,6 +38,8 @@ _BUCKET_BYTES = (6 << 20, 256 << 20)
 # Bytes of text that one message should stand for, so that its envelope doesn't matter.
 _TEXT_PER_MESSAGE = 400
 _ROW_BYTES = 64
+# Lets eight bytes be read at the last word.
+_PADDING = b" " * 8
 
 
 def remove_repeated_windows(docs: DataFrame, window: int = 35, bucket_bytes: int | None = None) -> DataFrame:
@@ -103,7 +104,7 @@ class _Bucket:
             copies[text] += count
         self._texts = sorted(copies)
 
-        self._data = np.frombuffer(b" ".join([*self._texts, b""]), np.uint8)
+        self._data = np.frombuffer(b" ".join([*self._texts, _PADDING]), np.uint8)
         self._in_word = (self._data != ord(" ")) & ((self._data < ord("\t")) | (self._data > ord("\r")))
         self._word_starts, self._word_ends = true_runs(self._in_word)
         self._text_starts = offsets_of([len(text) + 1 for text in self._texts])
@@ -149,8 +150,13 @@ class _Bucket:
 
     def _addresses(self) -> np.ndarray:
         """Each window's shard of the sketch in the upper 32 bits, and its key there in the lower ones."""
-        words = (np.fromiter(map(xxh3_64_intdigest, text.split()), np.uint64) for text in self._texts)
-        hashes = RollingHash(self._window, len(self._word_starts))(np.concatenate([*words]))[self._window_starts]
+        # A word stands in by its length and its first and last eight bytes. Confusing two words only overestimates.
+        eight_bytes = np.ndarray(len(self._data) - 7, "<u8", self._data, strides=1)
+        words = (self._word_ends - self._word_starts).view(np.uint64)
+        beyond_word = 64 - 8 * np.minimum(words, 8)
+        for start in (self._word_starts, np.maximum(self._word_starts, self._word_ends - 8)):
+            words = _mixed(words ^ eight_bytes[start] << beyond_word)
+        hashes = RollingHash(self._window, len(words))(words)[self._window_starts]
         return ((hashes >> 32) % self._shards << 32 | hashes & 0xFFFFFFFF).view(np.int64)
 
     def _sketch_entries(self, addresses: np.ndarray) -> np.ndarray:
@@ -167,13 +173,11 @@ class _Bucket:
         return np.flatnonzero(pc.is_in(addresses, pa.array(flagged)).to_numpy(zero_copy_only=False))
 
     def _digests(self, starts: np.ndarray) -> np.ndarray:
-        """BLAKE2 digests of windows, written with one space after each word."""
+        """XXH3-128 digests of windows, written with one space after each word."""
         spaced = np.where(self._in_word, self._data, ord(" "))[self._in_word | np.roll(self._in_word, 1)].tobytes()
         offsets = offsets_of(self._word_ends - self._word_starts + 1)
-        digests = bytearray()
-        for start, end in zip(memoryview(offsets[starts]), memoryview(offsets[starts + self._window])):
-            digests += blake2b(spaced[start:end], digest_size=16).digest()
-        return np.frombuffer(digests, "V16")
+        windows = map(slice, memoryview(offsets[starts]), memoryview(offsets[starts + self._window]))
+        return np.fromiter(map(xxh3_128_digest, map(spaced.__getitem__, windows)), "S16", len(starts)).view("V16")
 
     def _kept_text(self, number: int, removed: np.ndarray) -> bytes:
         """Each run of kept words with the white space after it, but for the last run's."""
@@ -189,6 +193,13 @@ class _Bucket:
         return pa.table({"bucket": np.full(len(starts), self._number), "shard": shards[starts], "body": bodies})
 
 
+def _mixed(values: np.ndarray) -> np.ndarray:
+    for multiplier in _ROW_MULTIPLIERS[:2]:
+        values ^= values >> 32
+        values *= multiplier
+    return values
+
+
 def count_min_estimates(keys: np.ndarray) -> np.ndarray:
     """For each of ``keys``, a number no smaller than how often it occurs: its least counter in the merged sketch."""
     bits = (_COUNTERS_PER_ENTRY * len(keys) + 1).bit_length()
