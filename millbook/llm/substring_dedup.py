@@ -26,7 +26,8 @@ from pyspark.sql.types import StructType
 from xxhash import xxh3_128_digest
 
 from millbook.llm.arrays import RollingHash, as_bytes, binary_slices, flat_bytes, offsets_of, ranges, true_runs
-from millbook.llm.corpus import other_columns, quoted
+from millbook.llm.corpus import checkpoint, other_columns, quoted
+from millbook.sources.storage import broadcast_if_few
 
 # Odd multipliers that pick a window's counter in each row of the sketch.
 _ROW_MULTIPLIERS = np.array([0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xFF51AFD7ED558CCD], np.uint64)
@@ -76,10 +77,10 @@ def remove_repeated_windows(docs: DataFrame, window: int = 35, bucket_bytes: int
 def _deal_into_buckets(docs: DataFrame, bucket_bytes: int | None) -> tuple[DataFrame, int]:
     """``row``, ``text``, ``copies`` and ``bucket`` of every document, and the number of buckets."""
     rows = docs.select(other_columns(docs, ["text", *_COUNTS]), "text")
-    identity = F.xxhash64("row.doc_id", "text")
+    content, identity = F.xxhash64("text").alias("content"), F.xxhash64("row.doc_id", "text")
     size = F.coalesce(F.octet_length("text"), F.lit(0)) + _ROW_BYTES
-    sizes = rows.groupBy(identity).agg(F.sum(size).alias("total"), (F.sum(size) - F.max(size)).alias("surplus"))
-    total, surplus = sizes.agg(F.sum("total"), F.max("surplus")).fillna(0).first()
+    sizes = checkpoint(rows.groupBy(content, identity).agg(F.sum(size).alias("total"), F.max(size).alias("each")))
+    total, surplus = sizes.selectExpr("sum(total)", "max(total - each)").fillna(0).first()
 
     least, most = _BUCKET_BYTES
     bucket_bytes = bucket_bytes or min(max(math.isqrt(total * _TEXT_PER_MESSAGE), least), most)
@@ -88,8 +89,12 @@ def _deal_into_buckets(docs: DataFrame, bucket_bytes: int | None) -> tuple[DataF
         rows = rows.groupBy("row", "text").agg(F.count("*").alias("copies"))
     else:
         rows = rows.withColumn("copies", F.lit(1).cast("long"))
+
+    # The copies of a text share a bucket too, where they cost as much as one, unless they are so many as to swell it.
+    frequent = sizes.groupBy("content").agg(F.sum("total").alias("bytes")).where(F.col("bytes") > bucket_bytes / 16)
+    marked = rows.select("*", content).join(broadcast_if_few(frequent), "content", "left")
     count = total // bucket_bytes + 1
-    return rows.withColumn("bucket", F.pmod(identity, count)), count
+    return marked.select(*rows.columns, F.pmod(F.nvl2("bytes", identity, "content"), count).alias("bucket")), count
 
 
 class _Bucket:
