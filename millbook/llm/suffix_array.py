@@ -6,6 +6,8 @@ import numpy as np
 
 from millbook.llm.arrays import offsets_of, ranges
 
+_FIRST_REACH = 256
+
 
 def suffix_array(data: np.ndarray) -> np.ndarray:
     """The starts of all suffixes in sorted order, by induced sorting (Nong, Zhang and Chan, 2009) in linear time."""
@@ -57,30 +59,42 @@ def _classify(text: np.ndarray) -> np.ndarray:
 
 
 def _induce(text: np.ndarray, smaller: np.ndarray, seeds: np.ndarray) -> np.ndarray:
-    """Put ``seeds`` at the ends of their buckets, then let every placed suffix place the one that starts before it."""
+    """Put ``seeds`` at the ends of their buckets, then induce the larger suffixes upward and the smaller downward."""
     bounds = offsets_of(np.bincount(text))
-    seeds = seeds[np.argsort(text[seeds].astype(np.min_scalar_type(len(bounds))), kind="stable")]
+    # numpy sorts narrow integers by radix.
+    text = text.astype(np.min_scalar_type(len(bounds)))
+    seeds = seeds[np.argsort(text[seeds], kind="stable")]
     symbols = text[seeds]
     # Suffix 0 places nothing, so 0 also serves for an empty slot.
-    order = np.zeros(len(text), np.int32)
+    order = np.zeros(len(text), np.intp)
     order[bounds[symbols + 1] - np.cumsum(np.bincount(symbols))[symbols] + np.arange(len(seeds))] = seeds
-    slots = memoryview(order)
-
-    heads, larger_before = bounds[:-1].tolist(), np.append(0, text[:-1] * ~smaller[:-1]).tolist()
-    for suffix in slots:
-        if symbol := larger_before[suffix]:
-            slot = heads[symbol]
-            slots[slot] = suffix - 1
-            heads[symbol] = slot + 1
-
-    tails, smaller_before = bounds[1:].tolist(), np.append(0, text[:-1] * smaller[:-1]).tolist()
-    for suffix in slots[::-1]:
-        if symbol := smaller_before[suffix]:
-            tails[symbol] = slot = tails[symbol] - 1
-            slots[slot] = suffix - 1
+    _scan(order, np.roll(text * ~smaller, 1), bounds[:-1].copy())
+    _scan(order[::-1], np.roll(text * smaller, 1), len(text) - bounds[1:])
     return order
 
 
+def _scan(order: np.ndarray, symbol_before: np.ndarray, heads: np.ndarray) -> None:
+    """Let each suffix in turn place the one before it at the head of that one's bucket, unless its symbol is 0.
+
+    All slots short of the nearest head that is about to be written are final, so they take their turns in one step.
+    """
+    heads[0] = len(order)
+    start, reach, counting = 0, _FIRST_REACH, np.arange(len(order))
+    while start < len(order):
+        suffixes = order[start : start + reach]
+        symbols = symbol_before.take(suffixes)
+        settled = min(int(heads.take(symbols).min()) - start, reach)
+        turns = symbols[:settled].argsort(kind="stable")
+        symbols = symbols.take(turns)
+        idle = len(symbols) - np.count_nonzero(symbols)
+        symbols = symbols[idle:].astype(np.intp)
+        slots = heads.take(symbols) + counting[: len(symbols)] - symbols.searchsorted(symbols)
+        order[slots] = suffixes[turns[idle:]] - 1
+        heads[symbols] = slots + 1
+        start += settled
+        reach = 2 * reach if settled == reach else (reach + settled) // 2
+
+
 def _name_substrings(text: np.ndarray, leftmost: np.ndarray, ranked: np.ndarray) -> np.ndarray:
     """The rank of each substring from one leftmost-smaller position to the next. Equal substrings share a rank."""
     by_start = np.zeros(len(text), np.int32)

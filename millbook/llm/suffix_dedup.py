@@ -26,10 +26,11 @@ from millbook.operators.joins import attach
 
 # Windows hashed at a time. Their arrays stay in the processor's cache.
 _BLOCK = 1 << 15
+_RANGES = "key binary, start int, end int"
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, length: int = 400, shard_bytes: int = 1 << 19, max_passages: int = 3000
+    docs: DataFrame, length: int = 400, shard_bytes: int = 2 << 20, max_passages: int = 3000
 ) -> DataFrame:
     """Cut from every UTF-8 ``text`` each byte that lies in a string of ``length`` bytes which also starts elsewhere.
 
@@ -101,10 +102,10 @@ class _RepeatSearch:
         """``key``, ``start`` and ``end`` of the ranges that repeated windows cover. They may overlap."""
         shards = (passages.agg(F.sum(F.length("data"))).first()[0] or 0) // self.shard_bytes + 1
         dealt = passages.select("key", "copies", "start", "data", F.pmod(F.xxhash64("anchor"), shards).alias("shard"))
-        length = self.length
-        return dealt.groupBy("shard").applyInArrow(
-            lambda shard: _repeated_ranges(shard, length), "key binary, start int, end int"
-        )
+        # Sorting takes long for its bytes, so the tasks must not be merged by size.
+        tasks = min(shards, int(passages.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        grouped = dealt.repartition(tasks, "shard").groupBy("shard")
+        return grouped.applyInArrow(lambda shard: _repeated_ranges(shard, self.length), _RANGES)
 
     def _search_crowded(self, passages: DataFrame, anchor_lengths: Sequence[int]) -> DataFrame:
         """Like ``_search_shards``, for anchors too frequent for one shard.
