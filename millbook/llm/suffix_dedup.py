@@ -19,10 +19,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millbook.functions.text import or_empty
-from millbook.llm.arrays import RollingHash, as_bytes, flat_bytes, ranges, true_runs, use_small_batches
+from millbook.llm.arrays import RollingHash, flat_bytes, ranges, true_runs, use_small_batches
 from millbook.llm.corpus import checkpoint, other_columns
 from millbook.llm.suffix_array import permuted_common_prefixes, suffix_array
 from millbook.operators.joins import attach
+from millbook.sources.storage import broadcast_if_few
 
 # Windows hashed at a time. Their arrays stay in the processor's cache.
 _BLOCK = 1 << 15
@@ -30,7 +31,7 @@ _RANGES = "key binary, start int, end int"
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, length: int = 400, shard_bytes: int = 2 << 20, max_passages: int = 3000
+    docs: DataFrame, length: int = 400, shard_bytes: int = 1 << 20, max_passages: int = 3000
 ) -> DataFrame:
     """Cut from every UTF-8 ``text`` each byte that lies in a string of ``length`` bytes which also starts elsewhere.
 
@@ -39,8 +40,8 @@ def remove_repeated_bytes(
     go, overlapping ones and those in one document too, but no match crosses documents. A null text is empty, and a
     repeated row is another occurrence. Ids may be null or repeated, and no documents give no rows.
 
-    ``shard_bytes`` is the mean size of a shard. An anchor with more than ``max_passages`` passages is split by longer
-    anchors. Neither changes the result.
+    ``shard_bytes`` is the mean size of a shard. An anchor with more than ``max_passages`` distinct passages is split by
+    longer anchors. Neither changes the result.
     """
     if length < 2:
         raise ValueError("length must be at least 2")
@@ -51,7 +52,8 @@ def remove_repeated_bytes(
 
     texts = keyed.select("key", data.alias("data"), F.lit(1).alias("copies")).where(F.length("data") >= length)
     anchor_lengths = sorted({math.ceil(length / 4), length - length // 12, length})
-    found = _RepeatSearch(length, shard_bytes, max_passages).spans(texts, anchor_lengths)
+    found = _RepeatSearch(length, shard_bytes, max_passages).ranges(texts, anchor_lengths)
+    found = checkpoint(found.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")))
 
     def between(start: Column, end: Column) -> Column:
         return F.substring("data", start + 1, end - start).cast("string")
@@ -67,71 +69,62 @@ def remove_repeated_bytes(
 
 @dataclass(frozen=True)
 class _RepeatSearch:
+    """Finds repeated windows in texts given as ``key``, bytes ``data`` and their number of ``copies``."""
+
     length: int
     shard_bytes: int
     max_passages: int
 
-    def spans(self, texts: DataFrame, anchor_lengths: Sequence[int]) -> DataFrame:
-        """``key`` and ``spans`` of the texts (``key``, ``data``, ``copies``) that hold a repeated window."""
+    def ranges(self, texts: DataFrame, anchor_lengths: Sequence[int]) -> DataFrame:
+        """``key``, ``start`` and ``end`` of the runs that repeated windows cover in ``texts``.
+
+        Equal passages are reduced to one with a count, and what is found in it goes back to all its occurrences.
+        """
         passages = self._passages(texts, anchor_lengths[0])
-        found = self._search_shards(passages.where(~F.col("crowded")))
-        crowded = passages.where("crowded")
-        if not crowded.isEmpty():
-            found = found.unionByName(self._search_crowded(crowded, anchor_lengths[1:]))
-        return checkpoint(_merge_ranges(found))
+        copies = F.least(F.sum("copies"), F.lit(2)).cast("int").alias("copies")
+        distinct = checkpoint(passages.groupBy(F.col("digest").alias("key"), "anchor", "data").agg(copies))
+        within = self._search(distinct, anchor_lengths[1:]).withColumnRenamed("key", "digest")
+        found = attach(passages.select("key", "digest", "offset"), within, "digest", "inner")
+        return _merge_ranges(found.selectExpr("key", "offset + start AS start", "offset + end AS end"))
 
     def _passages(self, texts: DataFrame, anchor_length: int) -> DataFrame:
-        """``key``, ``copies``, ``anchor``, ``crowded``, ``start`` and ``data`` of each passage whose anchor repeats."""
+        """``key``, ``copies``, ``anchor``, ``offset``, ``data`` and ``digest`` of each passage whose anchor repeats."""
         locate = partial(_locate_passages, length=self.length, anchor_length=anchor_length)
-        places = checkpoint(texts.mapInArrow(locate, "key binary, copies int, anchor long, start int, size int"))
-        repeated = (
-            places.groupBy("anchor")
-            .agg(F.sum("copies").alias("total"), (F.count("*") > self.max_passages).alias("crowded"))
-            .where("total > 1")
-        )
-        place = F.struct("anchor", "crowded", "start", "size")
+        places = checkpoint(texts.mapInArrow(locate, "key binary, copies int, anchor long, offset int, size int"))
+        repeated = places.groupBy("anchor").agg(F.sum("copies").alias("total")).where("total > 1")
+        place = F.struct("anchor", "offset", "size")
         wanted = attach(places, repeated, "anchor", "inner").groupBy("key").agg(F.collect_set(place).alias("places"))
 
         def cut(place: Column) -> Column:
-            return place.withField("data", F.substring("data", place["start"] + 1, place["size"])).dropFields("size")
+            return place.withField("data", F.substring("data", place["offset"] + 1, place["size"])).dropFields("size")
 
-        holders = attach(texts, wanted, "key", "inner")
-        return checkpoint(holders.select("key", "copies", F.inline(F.transform("places", cut))))
+        passages = attach(texts, wanted, "key", "inner").select("key", "copies", F.inline(F.transform("places", cut)))
+        return checkpoint(passages.withColumn("digest", F.unhex(F.sha2("data", 256))))
 
-    def _search_shards(self, passages: DataFrame) -> DataFrame:
-        """``key``, ``start`` and ``end`` of the ranges that repeated windows cover. They may overlap."""
+    def _search(self, distinct: DataFrame, longer_anchors: Sequence[int]) -> DataFrame:
+        """The repeated ranges of distinct passages.
+
+        Those of an anchor that has too many for one shard are searched as texts, with longer anchors. An anchor as long
+        as its window has just one passage, so that ends.
+        """
+        crowded = checkpoint(distinct.groupBy("anchor").count().where(F.col("count") > self.max_passages))
+        if not longer_anchors or crowded.isEmpty():
+            return self._sort_shards(distinct)
+        crowded = broadcast_if_few(crowded)
+        many, few = (distinct.join(crowded, "anchor", how) for how in ("left_semi", "left_anti"))
+        return self._sort_shards(few).union(self.ranges(checkpoint(many.drop("anchor")), longer_anchors))
+
+    def _sort_shards(self, passages: DataFrame) -> DataFrame:
         shards = (passages.agg(F.sum(F.length("data"))).first()[0] or 0) // self.shard_bytes + 1
-        dealt = passages.select("key", "copies", "start", "data", F.pmod(F.xxhash64("anchor"), shards).alias("shard"))
         # Sorting takes long for its bytes, so the tasks must not be merged by size.
         tasks = min(shards, int(passages.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-        grouped = dealt.repartition(tasks, "shard").groupBy("shard")
-        return grouped.applyInArrow(lambda shard: _repeated_ranges(shard, self.length), _RANGES)
-
-    def _search_crowded(self, passages: DataFrame, anchor_lengths: Sequence[int]) -> DataFrame:
-        """Like ``_search_shards``, for anchors too frequent for one shard.
-
-        Equal passages are reduced to one with a count, and those are searched as texts, with longer anchors. Once an
-        anchor is as long as its window, its passages are all equal and nothing is left to split.
-        """
-        named = passages.withColumn("digest", F.unhex(F.sha2("data", 256)))
-        distinct = checkpoint(
-            named.groupBy(F.col("digest").alias("key"), "anchor", "data").agg(
-                F.least(F.sum("copies"), F.lit(2)).cast("int").alias("copies")
-            )
-        )
-        if anchor_lengths:
-            within = self.spans(distinct.drop("anchor"), anchor_lengths)
-        else:
-            within = _merge_ranges(self._search_shards(distinct.withColumn("start", F.lit(0))))
-        return (
-            attach(named, within.withColumnRenamed("key", "digest"), "digest", "inner")
-            .select("key", F.col("start").alias("shift"), F.inline("spans"))
-            .selectExpr("key", "shift + start AS start", "shift + end AS end")
-        )
+        dealt = passages.withColumn("shard", F.pmod(F.xxhash64("anchor"), shards)).repartition(tasks, "shard")
+        length = self.length
+        return dealt.groupBy("shard").applyInArrow(lambda shard: _repeated_ranges(shard, length), _RANGES)
 
 
 def _merge_ranges(found: DataFrame) -> DataFrame:
-    """``key`` and sorted ``spans``, in which ranges that touch or overlap have become one."""
+    """Make one of each ``key``'s ranges that touch or overlap."""
     ordered = Window.partitionBy("key").orderBy("start", "end")
     opens = F.col("start") > F.max("end").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
     return (
@@ -139,9 +132,8 @@ def _merge_ranges(found: DataFrame) -> DataFrame:
         .withColumn("opens", opens)
         .withColumn("span", F.count_if("opens").over(ordered))
         .groupBy("key", "span")
-        .agg(F.struct(F.min("start").alias("start"), F.max("end").alias("end")).alias("bounds"))
-        .groupBy("key")
-        .agg(F.sort_array(F.collect_list("bounds")).alias("spans"))
+        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
+        .drop("span")
     )
 
 
@@ -159,7 +151,7 @@ def _locate_passages(batches: Iterator[pa.RecordBatch], length: int, anchor_leng
                 "key": batch["key"].take(text),
                 "copies": batch["copies"].take(text),
                 "anchor": anchors[np.searchsorted(changes, starts, "right") - 1],
-                "start": (starts - offsets[text]).astype(np.int32),
+                "offset": (starts - offsets[text]).astype(np.int32),
                 "size": (np.diff(cuts) + length - 1).astype(np.int32),
             }
         ).filter(starts < window_ends[text])
@@ -182,13 +174,10 @@ def _anchor_changes(data: np.ndarray, length: int, choices: int, hasher: Rolling
 
 
 def _repeated_ranges(shard: pa.Table, length: int) -> pa.Table:
-    """The ranges of a shard's passages that repeated windows cover, as offsets in the texts they came from."""
-    passages = as_bytes(shard["data"]).dictionary_encode()
-    passage_of_row = passages.indices.to_numpy()
-    data, offsets = flat_bytes(passages.dictionary)
-    copies = np.minimum(np.bincount(passage_of_row, shard["copies"].to_numpy()), 2).astype(np.int8)
-    weights = np.repeat(copies, np.diff(offsets))
-    weights[ranges(offsets[1:] - length + 1, np.full(len(copies), length - 1))] = 0
+    """The ranges of a shard's passages that repeated windows cover."""
+    data, offsets = flat_bytes(shard["data"])
+    weights = np.repeat(shard["copies"].to_numpy().astype(np.int8), np.diff(offsets))
+    weights[ranges(offsets[1:] - length + 1, np.full(len(shard), length - 1))] = 0
 
     # Suffixes that start with the same window are neighbours. Those that run past their passage weigh nothing.
     order = suffix_array(data)
@@ -196,14 +185,6 @@ def _repeated_ranges(shard: pa.Table, length: int) -> pa.Table:
     window[order] = np.cumsum(permuted_common_prefixes(data, order)[order] < length)
     first, after = true_runs((weights > 0) & (np.bincount(window, weights) > 1)[window])
 
-    runs_from = np.searchsorted(first, offsets)
-    counts = np.diff(runs_from)[passage_of_row]
-    row, run = np.repeat(np.arange(len(shard)), counts), ranges(runs_from[passage_of_row], counts)
-    shift = (shard["start"].to_numpy() - offsets[passage_of_row])[row]
-    return pa.table(
-        {
-            "key": shard["key"].take(row),
-            "start": (first[run] + shift).astype(np.int32),
-            "end": (after[run] + length - 1 + shift).astype(np.int32),
-        }
-    )
+    passage = np.searchsorted(offsets, first, "right") - 1
+    start, end = ((edge - offsets[passage]).astype(np.int32) for edge in (first, after + length - 1))
+    return pa.table({"key": shard["key"].take(passage), "start": start, "end": end})
