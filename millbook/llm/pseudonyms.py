@@ -207,8 +207,9 @@ def pseudonymize(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS,
     """Replace the valid card, account, phone and social security numbers, addresses and dates in ``text``.
 
     Adds ``pseudonyms``, the ``kind`` and new ``value`` of every replacement, in place of any column of that name.
-    Texts keep their length. Values that fail their check stay as they are, a null text stays null with no pseudonyms,
-    and every row is treated on its own. With ``reverse``, the same key restores the original texts.
+    Texts of any length are searched whole and keep that length. Values that fail their check stay as they are, and so
+    does a null or empty text, with no pseudonyms. Every row is treated on its own, repeated or not, and keeps its other
+    columns. With ``reverse``, the same key restores the original texts.
 
     A hash of the key appears in the query plan, so guard plans and event logs like the key itself. The formats' ranges
     are small: this hides values from readers of the corpus, not from someone who can have chosen texts processed.

@@ -45,8 +45,8 @@ def score_quality(
 
     A text fails the base rules if it has fewer than ``min_words`` words (null has none), or if more than
     ``max_repeat_percent`` of them lie in repeated three-word windows; it is then not kept and has no distance. The
-    others are kept if their Mahalanobis ``distance`` from their cohort's robust estimate lies within the ``confidence``
-    quantile of a normal population.
+    others are kept if their Mahalanobis ``distance`` from their cohort's robust estimate is at most the ``confidence``
+    quantile of a normal population. Texts are counted whole, and great length is never held against one.
 
     A cohort is a language and source, with null as a value like any other. If it has fewer than ``min_cohort``
     documents, the language as a whole judges them, and failing that the corpus. Repeated rows all count and get the

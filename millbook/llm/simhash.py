@@ -28,7 +28,8 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     other. Null ids rank last and tied ids rank by the hash of their text; rows equal in id and text are one document
     and get the same result. Other columns are ignored, and no documents give no rows.
 
-    Equal fingerprints are reduced to one before the search, so a mass of copies costs no more than one document.
+    Every shingle counts, however long the text. Equal fingerprints are reduced to one before the search, so a mass of
+    copies costs no more than one document.
     """
     use_small_batches(docs.sparkSession)
 

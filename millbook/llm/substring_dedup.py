@@ -49,7 +49,7 @@ def remove_repeated_windows(docs: DataFrame, window: int = 35, bucket_bytes: int
     Adds ``n_words`` and ``n_removed``, in place of any columns of those names, and keeps all others. All occurrences
     go, overlapping ones and those in one document too. The white space between kept words stays as it was, so a text
     without repeats is unchanged. A null text has no words and stays null, and a repeated row is another occurrence.
-    Ids may be null or repeated, and no documents give no rows.
+    Ids may be null or repeated, and no documents give no rows. A text longer than a bucket is still searched whole.
 
     ``bucket_bytes`` doesn't change the result. A task needs some thirty times as much memory. By default it grows
     with the square root of the corpus, from 6 MB up to 100 GB of text to 200 MB at 100 TB.

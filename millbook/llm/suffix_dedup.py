@@ -38,7 +38,8 @@ def remove_repeated_bytes(
     Adds ``spans``, the maximal removed runs as byte offsets ``start`` and exclusive ``end``, and ``kept_bytes``, which
     may end or begin inside a character. Columns of those names are replaced and all others are kept. All occurrences
     go, overlapping ones and those in one document too, but no match crosses documents. A null text is empty, and a
-    repeated row is another occurrence. Ids may be null or repeated, and no documents give no rows.
+    repeated row is another occurrence. Ids may be null or repeated, and no documents give no rows. A long text is
+    searched whole, in many shards.
 
     ``shard_bytes`` is the mean size of a shard. An anchor with more than ``max_passages`` distinct passages is split by
     longer anchors. Neither changes the result.

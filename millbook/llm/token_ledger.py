@@ -24,7 +24,10 @@ def tokenizer_version(tokenizer: str) -> str:
 
 
 def count_tokens(docs: DataFrame, tokenizer: str = "byte_bpe_50k.json") -> DataFrame:
-    """``doc_id``, ``source``, ``lang``, ``tokenizer`` and ``n_tokens`` of every row. A null text has no tokens."""
+    """``doc_id``, ``source``, ``lang``, ``tokenizer`` and ``n_tokens`` of every row, repeated ones too.
+
+    Texts are counted whole, and a null or empty one has no tokens. Other columns are ignored.
+    """
     n_tokens = F.length(packed_token_ids(docs.sparkSession, "text", tokenizer)) / TOKEN_ID.itemsize
     version = F.lit(tokenizer_version(tokenizer))
     return docs.select("doc_id", "source", "lang", version.alias("tokenizer"), n_tokens.cast("long").alias("n_tokens"))
