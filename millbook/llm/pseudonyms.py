@@ -123,11 +123,18 @@ def _iban(value: Column, cipher: Feistel) -> Column:
 
 
 def _north_american_phone(value: Column, cipher: Feistel) -> Column:
-    """Area code and exchange begin with 2 to 9."""
-    digits, lows = _numbers(value), [2, 0, 0, 2, 0, 0, 0, 0, 0, 0]
+    """Area code and exchange begin with 2 to 9.
+
+    After +1 or in brackets it is plainly a phone number even if they don't, and its pseudonym is wrong in the same way.
+    """
+    digits = _numbers(value)
     national = F.slice(digits, -10, 10)
-    other = cipher.permute(national, F.lit(lows), F.lit([10 - low for low in lows]))
-    valid = (national[0] >= 2) & (national[3] >= 2)
+    lows, sizes = [F.lit(0)] * 10, [F.lit(10)] * 10
+    for place in (0, 3):
+        lows[place] = F.when(national[place] >= 2, 2).otherwise(0)
+        sizes[place] = F.when(national[place] >= 2, 8).otherwise(2)
+    other = cipher.permute(national, F.array(*lows), F.array(*sizes))
+    valid = value.rlike(r"^[+(]") | ((national[0] >= 2) & (national[3] >= 2))
     return F.when(valid, _refill(value, F.concat(F.slice(digits, 1, F.size(digits) - 10), other)))
 
 
@@ -194,7 +201,7 @@ _IBAN_SHAPES = (f"{country}[0-9]{{2}}(?: ?[0-9A-Z]){{{length - 4}}}" for country
 FORMATS = (
     Format("email", r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
     Format("iban", "|".join(_IBAN_SHAPES), _iban),
-    Format("card", r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{4,5})", _card),
+    Format("card", r"\d{16}|\d{4}(?:[ -]\d{4}){3}|[2-6]\d{12,18}|3\d{3}[ -]\d{6}[ -]\d{4,5}", _card),
     Format("phone", r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1 ?\d{10}", _north_american_phone),
     Format("international phone", r"\+[2-9](?:[ .-]?\d){7,14}", _international_phone),
     Format("social security number", r"\d{3}-\d{2}-\d{4}", _social_security_number),

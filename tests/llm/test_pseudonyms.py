@@ -13,11 +13,13 @@ from tests.llm.support import ODD_TEXTS, by_id, documents, with_columns_named
 VALID = {
     "4111111111111111": "card",
     "4111 1111 1111 1111": "card",
+    "8000000000000003": "card",
     "3782-822463-10005": "card",
     "DE89 3704 0044 0532 0130 00": "iban",
     "GB82WEST12345698765432": "iban",
     "+1 (212) 555-0142": "phone",
     "212-555-0142": "phone",
+    "+1 (112) 555-0142": "phone",
     "+44 20 7946 0958": "international phone",
     "219-09-9999": "social security number",
     "192.0.2.77": "ip address",
@@ -30,7 +32,7 @@ VALID = {
 INVALID = [
     "4111111111111112",
     "DE88 3704 0044 0532 0130 00",
-    "(012) 555-0142",
+    "012-555-0142",
     "666-12-3456",
     "123-00-4567",
     "256.1.1.1",
