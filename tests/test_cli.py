@@ -4,8 +4,9 @@ import json
 import pyarrow.parquet as pq
 import pytest
 
-from millbook import catalog
+from millbook import Run, Sources, catalog
 from millbook.cli import main
+from millbook.streaming.jobs import WORKFLOW_STATUS
 from tests.support import SQL_FILES, as_arrow, rows_of
 
 POSTING = {"division": 101, "party_id": 1, "cost_center": "CC", "voucher_no": 1, "reminder_count": 0}
@@ -46,7 +47,7 @@ def test_follow_catches_up_with_the_inbox(spark, tmp_path):
     step = {"kind": "WORKFLOW", "request_id": 1, "action_key": "STOP"}
     pq.write_table(as_arrow("process_steps", [step]), inbox / "1.parquet")
     main(["follow", "workflow_status", "--inbox", str(inbox.parent), "--target", str(tmp_path)])
-    assert rows_of(spark.read.parquet(f"{tmp_path}/workflow_status"), "request_status") == [("STOP",)]
+    assert rows_of(WORKFLOW_STATUS.read(Run(Sources(spark)), str(tmp_path)), "request_status") == [("STOP",)]
 
 
 @pytest.mark.parametrize(
