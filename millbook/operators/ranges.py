@@ -31,8 +31,11 @@ def _best_at_points(entries: DataFrame, keys: Sequence[str], best: Callable[[str
     overlap, an entry becomes a logarithmic number of rows. All steps share one shuffle.
     """
     by_key, is_point = Window.partitionBy(*keys), F.col("_offer").isNull()
+    # The rows multiply after the shuffle, so its partitions must not be merged by their size.
+    partitions = int(entries.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     numbered = (
-        entries.withColumn("_edge", F.explode(F.array_distinct(F.array("_low", "_high"))))
+        entries.repartition(partitions, *keys)
+        .withColumn("_edge", F.explode(F.array_distinct(F.array("_low", "_high"))))
         .withColumn("_number", F.dense_rank().over(by_key.orderBy("_edge")))
         .groupBy(*keys, "_low", "_high", "_offer")
         .agg(F.min("_number").alias("_from"), (F.max("_number") + 1).alias("_until"))

@@ -113,17 +113,18 @@ def order_price_check(spark: SparkSession, source: str | Sources, **options) ->
     """
     run = Run.of(spark, source, **options)
     lines = documents(run, SALES, "ORDER").withColumn("ordered_on", day_of("created_at"))
-    terms = _price_terms(run, "BASE").where(F.col("rate").isNotNull())
-
-    def with_term(rows: DataFrame, name: str, offers: DataFrame, *keys: str) -> DataFrame:
-        spans = winning_spans(offers.withColumn(name, F.struct("term_id", "rate")), keys, name)
-        return span_join(rows, "ordered_on", spans, keys)
-
-    checked = (
-        once_per_id(lines, "doc_line_id", "item_code", "party_id", "ordered_on", "unit_price")
-        .transform(with_term, "own", terms.where(F.col("party_id").isNotNull()), "item_code", "party_id")
-        .transform(with_term, "general", terms.where(F.col("party_id").isNull()), "item_code")
-    )
+    terms = _price_terms(run, "BASE").dropna(subset=["item_code", "rate"])
+
+    # Nulls match inside a struct, so general prices are those of the null customer and both joins share one table.
+    def buyer(party_id: Column) -> Column:
+        return F.struct("item_code", party_id.cast("bigint").alias("party_id"))
+
+    offers = terms.withColumns({"buyer": buyer(F.col("party_id")), "term": F.struct("term_id", "rate")})
+    spans = winning_spans(offers, "buyer", "term")
+    checked = once_per_id(lines, "doc_line_id", "item_code", "party_id", "ordered_on", "unit_price")
+    for name, party_id in {"own": F.col("party_id"), "general": F.lit(None)}.items():
+        checked = span_join(checked.withColumn("buyer", buyer(party_id)), "ordered_on", spans, "buyer")
+        checked = checked.withColumnRenamed("term", name)
     term = F.coalesce("own", "general")
     paid, listed = F.col("unit_price"), term["rate"]
     verdict = F.when(paid < listed, "BELOW").when(paid == listed, "EQUAL").when(paid > listed, "ABOVE")
