@@ -26,10 +26,16 @@ class BinaryCoder:
 
     def estimate(self, codes: np.ndarray, factors: np.ndarray, queries: np.ndarray) -> np.ndarray:
         """Estimated inner products of every coded vector (rows) with every unit query (columns)."""
-        signs = 2.0 * np.unpackbits(codes, axis=1, count=self.dimension) - 1
-        corrected = signs / (np.sqrt(self.dimension) * factors[:, None])
+        corrected = self._signs(codes) / (np.sqrt(self.dimension) * factors[:, None])
         return corrected.astype(np.float32) @ (queries @ self._rotation).T.astype(np.float32)
 
+    def distances(self, codes: np.ndarray, others: np.ndarray) -> np.ndarray:
+        """The number of differing bits of every code (rows) and every other one (columns)."""
+        return (self.dimension - self._signs(codes) @ self._signs(others).T) / 2
+
     def standard_errors(self, factors: np.ndarray, product: float) -> np.ndarray:
         """The spread of each coded vector's estimates for queries whose true inner product is ``product``."""
         return np.sqrt((1 - product**2) * np.maximum(factors**-2 - 1, 0) / max(self.dimension - 1, 1))
+
+    def _signs(self, codes: np.ndarray) -> np.ndarray:
+        return 2 * np.unpackbits(codes, axis=1, count=self.dimension).astype(np.float32) - 1

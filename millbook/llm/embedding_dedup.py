@@ -2,7 +2,8 @@
 
 Vectors of one label and dimension form a *pool*. Random hyperplanes cut a pool into *cells* of a steady mean size, in
 as many independent *tables* as the wanted recall takes, so the work per vector grows only slowly with the pool. A cell
-that is still too large is compared in *tiles* of two blocks each. No pair leaves its tile: a tile returns one row per
+that is still too large is compared in *tiles* of two blocks each. Only the codes go to every table; a vector
+follows its code into those tiles in which another code comes close. No pair leaves its tile: a tile returns one row per
 linked vector, with its number of links and a representative of what it reaches.
 """
 
@@ -19,15 +20,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType, StructType
 
+from millbook.functions.numbers import or_zero
 from millbook.llm.arrays import binary_slices, flat_bytes, use_small_batches
 from millbook.llm.binary_codes import BinaryCoder
 from millbook.llm.components import connected_components, local_roots
 from millbook.llm.corpus import checkpoint
 from millbook.operators.joins import attach
+from millbook.operators.reshape import stack
 from millbook.sources.storage import broadcast_if_few
 
 _POOL = ["label", "dimension"]
 _CELL = [*_POOL, "table", "cell"]
+_TILE = [*_CELL, "low", "high"]
 # Covers the rounding of estimates in single precision.
 _ROUNDING = 1e-4
 
@@ -36,8 +40,9 @@ _ROUNDING = 1e-4
 class CosineSearch:
     """How to find the pairs with a cosine of at least ``threshold``.
 
-    A pair right at the threshold shares no cell with probability ``miss_rate``, and closer pairs far less often. A pair
-    is recomputed unless its estimate lies more than ``deviations`` standard errors below the threshold.
+    A pair right at the threshold shares no cell with probability ``miss_rate``, and as seldom has codes that lie too
+    far apart. Closer pairs are missed far less often. A pair is recomputed unless its estimate lies more than
+    ``deviations`` standard errors below the threshold.
     """
 
     threshold: float = 0.98
@@ -52,6 +57,11 @@ class CosineSearch:
         if not 0 < self.threshold < 1:
             raise ValueError("threshold must lie between 0 and 1")
 
+    @property
+    def parting_chance(self) -> float:
+        """The probability that a random hyperplane, or a bit of the code, parts a pair at the threshold."""
+        return math.acos(self.threshold) / math.pi
+
     def coder(self, dimension: int) -> BinaryCoder:
         if dimension not in self._coders:
             self._coders[dimension] = BinaryCoder(dimension, self.seed)
@@ -59,11 +69,18 @@ class CosineSearch:
 
     def cells(self, units: np.ndarray, planes: int) -> np.ndarray:
         """Each vector's cell in every table, if a table has this many hyperplanes."""
-        together = (1 - math.acos(self.threshold) / math.pi) ** planes
+        together = (1 - self.parting_chance) ** planes
         tables = math.ceil(math.log(self.miss_rate) / math.log1p(-together)) if planes else 1
         normals = np.random.default_rng([self.seed, planes, 1]).standard_normal((units.shape[1], tables * planes))
         return (units @ normals > 0).reshape(len(units), tables, planes) @ (1 << np.arange(planes))
 
+    def code_radius(self, dimension: int) -> int:
+        """The number of differing bits that a pair at the threshold exceeds with probability ``miss_rate`` at most."""
+        counts, chance = np.arange(dimension), self.parting_chance
+        steps = np.log((dimension - counts) / (counts + 1) * chance / (1 - chance))
+        binomial = np.exp(dimension * math.log1p(-chance) + np.append(0, steps.cumsum()))
+        return int(np.searchsorted(binomial.cumsum(), 1 - self.miss_rate))
+
     def undecided(self, codes: np.ndarray, factors: np.ndarray, queries: np.ndarray) -> np.ndarray:
         """For each coded vector and unit query, whether their upper confidence bound reaches the threshold."""
         coder = self.coder(queries.shape[1])
@@ -95,15 +112,20 @@ def embedding_groups(vectors: DataFrame, search: CosineSearch = CosineSearch())
 
     found = checkpoint(_link_in_tiles(nodes, search))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
-    rooted = nodes.join(links, "node", "left").join(connected_components(found.select("node", "root")), "node", "left")
-    rooted = rooted.withColumn("root", F.coalesce("root", "node"))
-    groups = attach(rooted, rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "root").select(
-        "label", "embedding", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), "component_id"
+    rooted = (
+        nodes.join(links, "node", "left")
+        .select("node", "first_id", (or_zero("links") + F.col("copies") - 1).alias("n_links"))
+        .where("n_links > 0")
+        .join(connected_components(found.select("node", "root")), "node", "left")
+        .withColumn("root", F.coalesce("root", "node"))
+    )
+    groups = attach(rooted, rooted.groupBy("root").agg(F.min("first_id").alias("component_id")), "root")
+    groups = groups.join(nodes.select("node", "label", "embedding"), "node")
+    return (
+        stack([attach(rows.where(usable), groups, ["label", "embedding"], salted=True), rows.where(~usable)])
+        .withColumns({"n_links": or_zero("n_links"), "component_id": F.coalesce("component_id", "vec_id")})
+        .selectExpr("vec_id", "n_links", "component_id", "vec_id <=> component_id AS kept")
     )
-
-    linked = attach(rows.where(usable), groups, ["label", "embedding"], salted=True)
-    alone = rows.where(~usable).selectExpr("vec_id", "0L AS n_links", "vec_id AS component_id")
-    return linked.select(alone.columns).union(alone).withColumn("kept", F.expr("vec_id <=> component_id"))
 
 
 def _encode_distinct(rows: DataFrame, search: CosineSearch) -> DataFrame:
@@ -130,32 +152,46 @@ def _encode_distinct(rows: DataFrame, search: CosineSearch) -> DataFrame:
     distinct = checkpoint(distinct.withColumn("node", F.monotonically_increasing_id()))
     distinct = distinct.withColumn("dimension", F.size("embedding"))
     planes = F.greatest(F.ceil(F.log2(F.count("*") / search.cell_size)), F.lit(0))
-    pooled = attach(distinct, distinct.groupBy(*_POOL).agg(planes.alias("planes")), _POOL)
+    pooled = attach(distinct, broadcast_if_few(distinct.groupBy(*_POOL).agg(planes.alias("planes"))), _POOL)
     schema = StructType(pooled.schema.fields[:]).add("code", "binary").add("factor", "double")
     return checkpoint(pooled.mapInArrow(encode, schema.add("cells", ArrayType(LongType()))))
 
 
 def _link_in_tiles(nodes: DataFrame, search: CosineSearch) -> DataFrame:
     """``node``, its ``links`` and a ``root`` that it reaches, once for every tile in which it has links."""
-    members = nodes.select("*", F.posexplode("cells").alias("table", "cell"))
+    members = nodes.select(*_POOL, "node", "code", F.posexplode("cells").alias("table", "cell"))
     sizes = members.groupBy(*_CELL).agg(F.ceil(F.count("*") / search.block_size).alias("blocks"))
     placed = members.join(broadcast_if_few(sizes.where("blocks > 1")), _CELL, "left").fillna(1, ["blocks"])
     tiled = (
         placed.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
         .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-        .withColumn("earlier_cells", F.slice("cells", 1, F.col("table")))
-        .select(*_CELL, "low", "high", "block", "node", "copies", "embedding", "code", "factor", "earlier_cells")
+        .select(*_TILE, "block", "node", "code")
     )
-    tiles = tiled.groupBy(*_CELL, "low", "high")
+    close = tiled.groupBy(*_TILE).applyInArrow(lambda tile: _close_codes(tile, search), tiled.schema)
+    filled = attach(close, nodes.select("node", "copies", "embedding", "factor", "cells"), "node", "inner")
+    tiles = filled.withColumn("earlier_cells", F.slice("cells", 1, F.col("table"))).drop("cells").groupBy(*_TILE)
     return tiles.applyInArrow(lambda tile: _link_tile(tile, search), "node long, links long, root long")
 
 
+def _codes_and_blocks(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """A tile's codes, and the rows of its lower and of its higher block, which may be the same."""
+    low, high = (np.flatnonzero(tile["block"].to_numpy() == tile[side].to_numpy()) for side in ("low", "high"))
+    return flat_bytes(tile["code"])[0].reshape(len(tile), -1), low, high
+
+
+def _close_codes(tile: pa.Table, search: CosineSearch) -> pa.Table:
+    """The rows whose code is close to another one that they are to be compared with."""
+    (codes, low, high), dimension = _codes_and_blocks(tile), tile["dimension"][0].as_py()
+    close = search.coder(dimension).distances(codes[low], codes[high]) <= search.code_radius(dimension)
+    close &= low[:, None] != high
+    return tile.take(np.union1d(low[close.any(axis=1)], high[close.any(axis=0)]))
+
+
 def _link_tile(tile: pa.Table, search: CosineSearch) -> pa.Table:
     nodes, copies, factors = (tile[name].to_numpy() for name in ("node", "copies", "factor"))
     vectors, norms = _scaled(tile["embedding"])
-    codes = flat_bytes(tile["code"])[0].reshape(len(tile), -1)
-    low, high = (np.flatnonzero(tile["block"].to_numpy() == tile[side].to_numpy()) for side in ("low", "high"))
+    codes, low, high = _codes_and_blocks(tile)
 
     first, second = np.nonzero(search.undecided(codes[low], factors[low], vectors[high] / norms[high, None]))
     first, second = low[first], high[second]

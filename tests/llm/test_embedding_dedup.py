@@ -35,6 +35,15 @@ def test_bounds_rule_out_unrelated_pairs_and_no_close_one():
     assert np.array_equal(undecided, np.eye(500, dtype=bool))
 
 
+def test_codes_of_pairs_at_the_threshold_lie_within_the_radius_and_unrelated_ones_beyond():
+    rng, search = np.random.default_rng(26), CosineSearch()
+    vectors, others = (unit(rng.normal(size=(2000, 64))) for _ in range(2))
+    sideways = unit(others - (others * vectors).sum(axis=1, keepdims=True) * vectors)
+    codes = (search.coder(64).encode(side)[0] for side in (vectors, 0.98 * vectors + math.sqrt(1 - 0.98**2) * sideways))
+    close = search.coder(64).distances(*codes) <= search.code_radius(64)
+    assert close.diagonal().all() and close.sum() < 2400
+
+
 @pytest.mark.parametrize("search", [CosineSearch(), CosineSearch(cell_size=60, block_size=80)], ids=["whole", "tiled"])
 def test_links_and_components_equal_brute_force(spark, search):
     rng = np.random.default_rng(15)
