@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import string
 from collections.abc import Iterator
 from pathlib import Path
 
@@ -21,6 +22,7 @@ _REMEMBERED_WORDS = 600_000
 _WORDS_PER_CALL = 256
 # Bytes that begin a white space character in UTF-8.
 _SPACE_LEADS = b"\t\n\x0b\x0c\r \xc2\xe1\xe2\xe3"
+_PUNCTUATION = b".,!"
 _SEPARATOR = " \x00"
 
 
@@ -32,8 +34,8 @@ def tokenizer_file(name: str) -> Path:
 def packed_token_ids(spark: SparkSession, text: ColumnOrName, tokenizer: str) -> Column:
     """The ids that the ``tokenizers`` library gives a text (null: empty), as little-endian unsigned 32-bit integers.
 
-    ``tokenizer`` is the JSON file of a tokenizer that starts a new token at the space before every word, as byte-level
-    and word-level BPE do. It is read on the submitting machine only.
+    ``tokenizer`` is the JSON file of a tokenizer that starts a new token at the space before every word and at
+    punctuation after a letter, as byte-level and word-level BPE do. It is read on the submitting machine only.
     """
     use_small_batches(spark)
     definition = spark.sparkContext.broadcast(tokenizer_file(tokenizer).read_text(encoding="utf-8"))
@@ -52,9 +54,10 @@ class WordwiseTokenizer:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        special_leads = [token.content.encode()[0] for token in self._tokenizer.get_added_tokens_decoder().values()]
+        specials = [token.content.encode() for token in self._tokenizer.get_added_tokens_decoder().values()]
         self._starts_word = np.ones(256, bool)
-        self._starts_word[[*_SPACE_LEADS, *special_leads]] = False
+        self._starts_word[[*_SPACE_LEADS, *(special[0] for special in specials)]] = False
+        self._marks = set(_PUNCTUATION).difference(*specials)
         self._separator = self._ids(_SEPARATOR)
         self._memo = WordMemo(self._encode_words, _REMEMBERED_WORDS)
 
@@ -63,6 +66,9 @@ class WordwiseTokenizer:
         is_cut = np.zeros(len(data) + 1, bool)
         spaces = np.flatnonzero(data[:-1] == ord(" "))
         is_cut[spaces] = self._starts_word[data[spaces + 1]]
+        for mark in self._marks:
+            before = np.flatnonzero(data[1:] == mark)
+            is_cut[before + 1] = np.isin(data[before], list(string.ascii_letters.encode()))
         # The byte after a text's last one belongs to another text.
         is_cut[text_offsets - 1] = False
         is_cut[text_offsets] = True

@@ -16,7 +16,7 @@ from millbook.llm.tokenizing import TOKEN_ID, WordwiseTokenizer, tokenizer_file
 from millbook.llm.word_splitting import character_kinds, word_starts
 from tests.llm.support import ODD_TEXTS, by_id, documents, prose, with_columns_named
 
-FRAGMENTS = [*" \n\t\0\x1c\x85\u00a0\u2003'sl!=<|1é語🙂Σ\u0301", "  ", "'ll", " the", "<|endoftext|>", "<|endof"]
+FRAGMENTS = [*" \n\t\0\x1c\x85\u00a0\u2003'sl!.=<|1é語🙂Σ\u0301", "  ", "'ll", " the", "<|endoftext|>", "<|endof"]
 TEXTS = st.lists(st.tuples(st.sampled_from(FRAGMENTS) | st.text(max_size=3), st.sampled_from([1, 1, 1, 2, 25]))).map(
     lambda runs: "".join(fragment * times for fragment, times in runs)
 )
