@@ -13,10 +13,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from millbook.llm.arrays import binary_slices, flat_bytes, offsets_of
-from millbook.llm.word_splitting import SPLIT_LOOKAHEAD, word_starts
+from millbook.llm.word_splitting import SPLIT_LOOKAHEAD, byte_symbols, word_starts
 
-# Bytes that a byte-level vocabulary writes as themselves. The others are written as U+0100 onwards.
-_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
 # Words up to this many bytes are merged side by side. A longer one would keep all others waiting.
 _SHORT_WORD = 128
 
@@ -42,8 +40,7 @@ class Vocabulary:
     def __init__(self, definition: str):
         parsed = json.loads(definition)
         _require_plain_byte_level(parsed)
-        others = sorted(set(range(256)) - set(_PRINTABLE))
-        to_byte = {0x100 + place: byte for place, byte in enumerate(others)}
+        to_byte = {ord(symbol): byte for byte, symbol in enumerate(byte_symbols())}
 
         def as_bytes(token: str) -> bytes:
             return token.translate(to_byte).encode("latin-1")

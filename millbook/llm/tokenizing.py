@@ -2,19 +2,23 @@
 
 from __future__ import annotations
 
+import codecs
 import os
+import re
 import string
 from collections.abc import Iterator
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, pre_tokenizers
 
 from millbook.functions import ColumnOrName
 from millbook.llm.arrays import WordMemo, binary_slices, flat_bytes, use_small_batches
+from millbook.llm.word_splitting import byte_symbols
 
 TOKEN_ID = np.dtype("<u4")
 
@@ -24,6 +28,9 @@ _WORDS_PER_CALL = 256
 _SPACE_LEADS = b"\t\n\x0b\x0c\r \xc2\xe1\xe2\xe3"
 _PUNCTUATION = b".,!"
 _SEPARATOR = " \x00"
+_WORD_GAPS = (b" ", b"\n")
+# Latin and Cyrillic letters that stay one letter in normal form and lower case, whatever letters stand beside them.
+_PLAIN_LETTER = "[A-Za-zÀ-ÖØ-öø-įı-žƠơƯưЀ-џẠ-ỹ]"
 
 
 def tokenizer_file(name: str) -> Path:
@@ -34,7 +41,7 @@ def tokenizer_file(name: str) -> Path:
 def packed_token_ids(spark: SparkSession, text: ColumnOrName, tokenizer: str) -> Column:
     """The ids that the ``tokenizers`` library gives a text (null: empty), as little-endian unsigned 32-bit integers.
 
-    ``tokenizer`` is the JSON file of a tokenizer that starts a new token at the space before every word and at
+    ``tokenizer`` is the JSON file of a tokenizer that starts a new token at the white space before every word and at
     punctuation after a letter, as byte-level and word-level BPE do. It is read on the submitting machine only.
     """
     use_small_batches(spark)
@@ -47,6 +54,51 @@ def packed_token_ids(spark: SparkSession, text: ColumnOrName, tokenizer: str) ->
     return tokenize(text)
 
 
+class PlainWords:
+    """Hands words of plain letters straight to the model of a lower-casing BPE tokenizer that marks word ends.
+
+    Normalizing and splitting take the library twice as long as merging, and their outcome is known for such words.
+    """
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._bare = Tokenizer(tokenizer.model)
+        self._bare.pre_tokenizer = pre_tokenizers.CharDelimiterSplit(" ")
+        vocabulary, suffix = self._bare.get_vocab(), tokenizer.model.end_of_word_suffix
+        self._ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self._ends_word[[number for token, number in vocabulary.items() if token.endswith(suffix)]] = True
+
+    @classmethod
+    def suits(cls, tokenizer: Tokenizer) -> bool:
+        """Whether ``tokenizer`` takes the plain letters for one word, spells them alike and can end a word on each."""
+        suffix = getattr(tokenizer.model, "end_of_word_suffix", None)
+        if not (suffix and tokenizer.normalizer is not None and tokenizer.pre_tokenizer is not None):
+            return False
+        letters = "".join(re.findall(_PLAIN_LETTER, "".join(map(chr, range(0x2000)))))
+        spelled = cls._spell(letters.encode())
+        words = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(f" {letters}\n{letters}"))
+        added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+        return (
+            [word for word, _ in words] == [spelled, spelled]
+            and all(tokenizer.token_to_id(symbol + suffix) is not None for symbol in set(spelled))
+            and not any(re.fullmatch(rf"\s?{_PLAIN_LETTER}*", token) for token in added)
+        )
+
+    @staticmethod
+    def accepts(words: pa.BinaryArray) -> pa.BooleanArray:
+        return pc.match_substring_regex(words.cast(pa.string()), rf"^[ \n]{_PLAIN_LETTER}+$")
+
+    def encode(self, words: pa.BinaryArray) -> pa.BinaryArray:
+        data, offsets = flat_bytes(words)
+        calls = (self._spell(part.tobytes()) for part in np.split(data, offsets[_WORDS_PER_CALL::_WORDS_PER_CALL]))
+        ids = np.concatenate([_ids(self._bare, call) for call in calls])
+        return binary_slices(ids, np.append(0, np.flatnonzero(self._ends_word[ids]) + 1))
+
+    @staticmethod
+    def _spell(words: bytes) -> str:
+        spelled = codecs.charmap_decode(words.decode().lower().replace("\n", " ").encode(), "strict", byte_symbols())[0]
+        return spelled.replace(byte_symbols()[ord(" ")], " ")
+
+
 class WordwiseTokenizer:
     """Cuts texts where no token can cross, so that the library sees each distinct word only once."""
 
@@ -58,13 +110,14 @@ class WordwiseTokenizer:
         self._starts_word = np.ones(256, bool)
         self._starts_word[[*_SPACE_LEADS, *(special[0] for special in specials)]] = False
         self._marks = set(_PUNCTUATION).difference(*specials)
-        self._separator = self._ids(_SEPARATOR)
-        self._memo = WordMemo(self._encode_words, _REMEMBERED_WORDS)
+        self._separator = _ids(self._tokenizer, _SEPARATOR)
+        self._plain = PlainWords(self._tokenizer) if PlainWords.suits(self._tokenizer) else None
+        self._memo = WordMemo(self._encode_by_kind if self._plain else self._encode_words, _REMEMBERED_WORDS)
 
     def encode(self, texts: pa.Array) -> pa.BinaryArray:
         data, text_offsets = flat_bytes(texts)
         is_cut = np.zeros(len(data) + 1, bool)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
+        spaces = np.flatnonzero((data[:-1] == ord(" ")) | (data[:-1] == ord("\n")))
         is_cut[spaces] = self._starts_word[data[spaces + 1]]
         for mark in self._marks:
             before = np.flatnonzero(data[1:] == mark)
@@ -78,20 +131,31 @@ class WordwiseTokenizer:
         ids, word_offsets = flat_bytes(known.take(words.indices))
         return binary_slices(ids, word_offsets[np.searchsorted(cuts, text_offsets)])
 
-    def _ids(self, text: str) -> np.ndarray:
-        return np.array(self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, TOKEN_ID)
+    def _encode_by_kind(self, words: list[bytes]) -> list[bytes]:
+        column, results = pa.array(words, pa.binary()), np.empty(len(words), object)
+        is_plain = self._plain.accepts(column).to_numpy(zero_copy_only=False)
+        results[is_plain] = self._plain.encode(column.filter(is_plain)).to_numpy(zero_copy_only=False)
+        results[~is_plain] = np.array(self._encode_words(column.filter(~is_plain).to_pylist()), object)
+        return results.tolist()
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        spaced = [word for word in words if word[:1] == b" "]
+        spaced = [word for word in words if word.startswith(_WORD_GAPS)]
         calls = (spaced[start : start + _WORDS_PER_CALL] for start in range(0, len(spaced), _WORDS_PER_CALL))
         results = (ids for call in calls for ids in self._encode_together(call))
-        return [next(results) if word[:1] == b" " else self._ids(word.decode()).tobytes() for word in words]
+        return [next(results) if word.startswith(_WORD_GAPS) else self._encode_alone(word) for word in words]
+
+    def _encode_alone(self, word: bytes) -> bytes:
+        return _ids(self._tokenizer, word.decode()).tobytes()
 
     def _encode_together(self, words: list[bytes]) -> list[bytes]:
         """One call for many words, since the call costs more than the word. Separators show where each one ends."""
-        ids = self._ids(_SEPARATOR.encode().join(words).decode() + _SEPARATOR)
+        ids = _ids(self._tokenizer, _SEPARATOR.encode().join(words).decode() + _SEPARATOR)
         ends = ((np.flatnonzero(ids == self._separator[-1]) + 1) * TOKEN_ID.itemsize).tolist()
         if len(ends) != len(words):
-            return [self._ids(word.decode()).tobytes() for word in words]
+            return list(map(self._encode_alone, words))
         packed, gap = ids.tobytes(), self._separator.nbytes
         return [packed[start : end - gap] for start, end in zip([0, *ends], ends)]
+
+
+def _ids(tokenizer: Tokenizer, text: str) -> np.ndarray:
+    return np.array(tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids, TOKEN_ID)
