@@ -1,20 +1,24 @@
-"""Each corpus operator applied to a folder's whole ``documents`` or ``embeddings``, with its production parameters.
+"""Each corpus operator applied to a whole table of a folder, with its production parameters.
 
 Long outputs are reduced to digests, which makes two runs easy to compare.
 """
 
 from __future__ import annotations
 
+import hashlib
 import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millbook.functions.text import or_empty
+from millbook.llm.conversation_repair import repair_conversations
 from millbook.llm.corpus import read_table
+from millbook.llm.decontamination import find_contamination
 from millbook.llm.embedding_dedup import CosineSearch, embedding_groups
 from millbook.llm.language_id import identify_language, train_language_model
 from millbook.llm.packing import cut_into_pieces, pack_pieces, with_checksums
+from millbook.llm.prefix_trie import gather_turns, prefix_trie, with_ending_digests
 from millbook.llm.pseudonyms import pseudonymize
 from millbook.llm.quality import score_quality
 from millbook.llm.simhash import simhash_groups
@@ -100,3 +104,51 @@ def repeated_windows(spark: SparkSession, folder: str) -> DataFrame:
     cleaned = remove_repeated_windows(read_table(spark, folder, "documents").select("doc_id", "text"), window=35)
     kept_words = F.trim(F.regexp_replace(or_empty("text"), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
+def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of every document's words lie in ten-word windows of ``benchmark``, and a digest of those items' ids."""
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    return find_contamination(docs, read_table(spark, folder, "benchmark"), window=10).select(
+        "doc_id", "n_words", "n_hit",
+        F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def shared_prefixes(spark: SparkSession, folder: str) -> DataFrame:
+    """Every node of the prefix trie of ``conversations``."""
+    return trie_summary(gather_turns(read_table(spark, folder, "conversations")))
+
+
+def trie_summary(conversations: DataFrame) -> DataFrame:
+    """The counts of every node of the conversations' prefix trie, and a digest of the ids that end there."""
+    return with_ending_digests(prefix_trie(conversations)).select(
+        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens", "ends_sha256"
+    )
+
+
+def conversation_repairs(spark: SparkSession, folder: str) -> DataFrame:
+    """The faults and the cheapest repair of each of ``conversations``."""
+    return repair_summary(read_table(spark, folder, "conversations"))
+
+
+def repair_summary(rows: DataFrame, expected: DataFrame | None = None) -> DataFrame:
+    """Each conversation's faults, cost and audit, and a digest of its repaired turns.
+
+    A ``conv_id`` of ``expected`` that has no rows is reported as a conversation without turns.
+    """
+    lines = F.transform("turns", lambda turn: F.concat(turn["role"], F.lit(":"), turn["text"]))
+    digest = F.sha2(F.array_join(lines, "\n"), 256)
+    summary = repair_conversations(rows).withColumn("repaired_sha256", digest).drop("turns")
+    if expected is None:
+        return summary
+    ids = expected.select(F.col("conv_id").alias("expected_id")).distinct()
+    return (
+        summary.join(ids, F.col("conv_id").eqNullSafe(F.col("expected_id")), "full")
+        .withColumn("conv_id", F.coalesce("conv_id", "expected_id"))
+        .drop("expected_id")
+        .fillna(0, summary.columns[1:])
+        .fillna({"audit": "", "repaired_sha256": hashlib.sha256().hexdigest()})
+    )
