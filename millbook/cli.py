@@ -1,4 +1,4 @@
-"""The command line: list, run and load reports, or follow a stream."""
+"""The command line: list, run and load reports, follow a stream, or lay out the sources."""
 
 from __future__ import annotations
 
@@ -18,6 +18,7 @@ from millbook.rules import Rules
 from millbook.session import create_session
 from millbook.sources import CatalogTable, Files, Sources
 from millbook.sources.bindings import DEFAULT_GROUP
+from millbook.sources.layout import SOURCE_LAYOUTS, arrange_source
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -50,6 +51,10 @@ def _parser() -> argparse.ArgumentParser:
     follow.add_argument("--inbox", required=True, help="folder with one subfolder of Parquet files per streamed source")
     follow.add_argument("--target", required=True, help="folder for the table and the stream's progress")
     follow.add_argument("--interval", help="such as '1 minute'; without it the job ends once it has caught up")
+
+    arrange = commands.add_parser("arrange", parents=[shared], help="copy sources in the order that later runs skip by")
+    arrange.add_argument("names", nargs="+", choices=SOURCE_LAYOUTS, metavar="SOURCE")
+    arrange.add_argument("--target", required=True, help="folder that gets a new <name>.parquet for each source")
     return parser
 
 
@@ -103,6 +108,11 @@ def _follow(args: argparse.Namespace, sources: Sources, rules: Rules) -> None:
     table.start(Run(sources, rules=rules), args.inbox, args.target, interval=args.interval).awaitTermination()
 
 
+def _arrange(args: argparse.Namespace, sources: Sources, rules: Rules) -> None:
+    for name in args.names:
+        arrange_source(sources, name, args.target)
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
@@ -114,5 +124,5 @@ def main(argv: Sequence[str] | None = None) -> None:
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("millbook").setLevel(logging.INFO)
-    commands = {"query": _query, "load": _load, "follow": _follow}
+    commands = {"query": _query, "load": _load, "follow": _follow, "arrange": _arrange}
     commands[args.command](args, *_configure(args))

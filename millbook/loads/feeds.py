@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from millbook.functions.aggregates import last_by, total
 from millbook.functions.dates import ONE_DAY, days_ending, in_years, month_start
 from millbook.plans import Report, Run
-from millbook.reports.projects.development import development_lines
+from millbook.reports.projects.development import CHANGE_TIMES, development_lines
 from millbook.reports.sales.prices import prices_in_force
 from millbook.reports.workflow import is_decided
 from millbook.sources import Sources
@@ -101,7 +101,7 @@ def _build_item_changes(run: Run) -> DataFrame:
     return changed.select("item_code", "item_name", "modified_at")
 
 
-ITEM_CHANGES = Report("item_changes", _build_item_changes, key=("item_code",))
+ITEM_CHANGES = Report("item_changes", _build_item_changes, key=("item_code",), marks=("modified_at",))
 
 
 def item_high_water_load(
@@ -116,11 +116,11 @@ def item_high_water_load(
 
 
 def _build_request_changes(run: Run) -> DataFrame:
-    times = ("modified_at", "line_modified_at")
-    return development_lines(run).where(run.high_water_slice(*times)).select("line_id", "request_id", *times)
+    changed = development_lines(run).where(run.high_water_slice(*CHANGE_TIMES, of="request_lines"))
+    return changed.select("line_id", "request_id", *CHANGE_TIMES)
 
 
-REQUEST_CHANGES = Report("request_changes", _build_request_changes, key=("line_id",))
+REQUEST_CHANGES = Report("request_changes", _build_request_changes, key=("line_id",), marks=CHANGE_TIMES)
 
 
 def request_change_load(
@@ -151,7 +151,7 @@ def _build_price_snapshot(run: Run, active_only: bool = False) -> DataFrame:
     return prices.select("term_id", "price_list", "item_code", "price")
 
 
-PRICE_SNAPSHOTS = Report("price_snapshots", _build_price_snapshot)
+PRICE_SNAPSHOTS = Report("price_snapshots", _build_price_snapshot, order=("item_code", "price_list"))
 
 
 def price_snapshot_backfill(
@@ -168,7 +168,7 @@ def _build_centre_intake(run: Run) -> DataFrame:
     is_now = in_years("created_at", run.date)
     return (
         run.sources.requests("CENTRE")
-        .where(F.col("item_code").isNotNull() & run.year_ago_slice("created_at"))
+        .where(F.col("item_code").isNotNull() & run.year_ago_slice("created_at", of="request_lines"))
         .groupBy("item_code")
         .agg(total("quantity", ~is_now).alias("intake_last"), total("quantity", is_now).alias("intake_now"))
     )
@@ -188,7 +188,7 @@ def warranty_year_ago_load(
 def _build_request_versions(run: Run) -> DataFrame:
     steps = run.sources.steps("WORKFLOW").where(F.col("request_id").isNotNull())
     return (
-        run.history_of(steps.where(run.day_slice("loaded_at")), steps, "request_id")
+        run.history_of(steps.where(run.day_slice("loaded_at", of="process_steps")), steps, "request_id")
         .groupBy("request_id")
         .agg(F.count("*").alias("step_count"), F.count_if(is_decided()).alias("decided"))
     )

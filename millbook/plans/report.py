@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from millbook.plans.run import DEFAULT_RUN_DATE, Run
 from millbook.rules import Rules
 from millbook.sources import PartitionedTable, Sources
+from millbook.sources.layout import Layout
 from millbook.sources.storage import materialize, scratch_folder
 
 _log = logging.getLogger(__name__)
@@ -50,9 +51,14 @@ class Report:
     stored_only: tuple[str, ...] = ()
     #: Whether every run is a full refresh.
     always_rebuilt: bool = False
+    #: Columns whose highest value is noted during each write, for ``Run.high_water_slice``.
+    marks: tuple[str, ...] = ()
+    #: What the rows of a file are sorted by, if not by ``key``.
+    order: tuple[str, ...] = ()
 
     def table(self, spark: SparkSession, target_dir: str) -> PartitionedTable:
-        return PartitionedTable(spark, f"{target_dir}/{self.name}")
+        layout = Layout(self.order or self.key)
+        return PartitionedTable(spark, f"{target_dir}/{self.name}", layout=layout, marks=self.marks)
 
     def load(self, run: Run, target_dir: str, full_refresh: bool = False) -> PartitionedTable:
         """Build the batch for ``run`` and load it. It is safe to repeat, also after a stop at any point.
@@ -77,7 +83,7 @@ class Report:
 
     def _rebuild(self, table: PartitionedTable, run: Run) -> None:
         _log.info("%s: loading all history for %s", self.name, run.date)
-        batch = stamp(self.build(replace(run, incremental=False, read_target=None)), run.date)
+        batch = stamp(self.build(replace(run, incremental=False, target=None)), run.date)
         # An existing table is given up only once its replacement has been computed.
         table.rebuild(materialize(batch) if table.exists() else batch)
         if not table.exists():
@@ -86,7 +92,7 @@ class Report:
 
     def _update(self, table: PartitionedTable, run: Run) -> None:
         is_first_day = str(run.date) == table.note(_FIRST_LOAD)
-        run = replace(run, incremental=run.incremental or not is_first_day, read_target=table.read)
+        run = replace(run, incremental=run.incremental or not is_first_day, target=table)
         _log.info("%s: %s for %s", self.name, "incremental load" if run.incremental else "first load again", run.date)
         batch = stamp(self.build(run), run.date)
         if self.key:

@@ -12,9 +12,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millbook.functions import dates
+from millbook.operators.skipping import KeySet, bridge_gaps, in_ranges
 from millbook.rules import Rules
-from millbook.sources import Sources
-from millbook.sources.storage import broadcast_if_few
+from millbook.sources import PartitionedTable, Sources
+from millbook.sources.key_index import KeyIndex
+from millbook.sources.schemas import ROW_IDS
 
 # The business date for callers that name none. Jobs never read the clock for it, so a run can always be repeated.
 DEFAULT_RUN_DATE = dt.date(2025, 6, 18)
@@ -26,6 +28,8 @@ class Run:
 
     A first load reads all history, so every slice below keeps all rows. A report applies a slice to the inputs that it
     concerns; its totals and lookups still read all history, of the keys in that slice.
+
+    A slice by a timestamp skips files only if it is told which source that column is ``of``.
     """
 
     sources: Sources
@@ -33,8 +37,8 @@ class Run:
     rules: Rules = Rules()
     #: False on a first load and on a full refresh.
     incremental: bool = False
-    #: Opens the report's own table, if it has one. Most slices never need it, and it can be slow to list.
-    read_target: Callable[[], DataFrame] | None = None
+    #: The report's own table, once it has had its first load.
+    target: PartitionedTable | None = None
 
     @classmethod
     def of(
@@ -45,13 +49,25 @@ class Run:
     def _slice(self, condition: Column) -> Column:
         return condition if self.incremental else F.lit(True)
 
-    def day_slice(self, column: str) -> Column:
+    def _skipping(self, source: str | None, column: str, first: dt.date, last: dt.date = dt.date.max) -> Column:
+        """A filter on row ids that Parquet can skip by, and that every row of those days passes."""
+        if source is None:
+            return F.lit(True)
+        stretches = self.sources.ids_of_days(source, column, first, last)
+        return in_ranges(ROW_IDS[source], bridge_gaps(stretches)) | F.isnull(ROW_IDS[source])
+
+    def _on_day(self, source: str | None, column: str, day: dt.date) -> Column:
+        return dates.on_day(column, day) & self._skipping(source, column, day, day)
+
+    def day_slice(self, column: str, of: str | None = None) -> Column:
         """Rows of the run date. One that arrives later is missed until its day is run again."""
-        return self._slice(dates.on_day(column, self.date))
+        return self._on_day(of, column, self.date) if self.incremental else F.lit(True)
 
-    def since_slice(self, column: str) -> Column:
+    def since_slice(self, column: str, of: str | None = None) -> Column:
         """Rows of the run date or later."""
-        return self._slice(F.col(column) >= F.lit(self.date))
+        if not self.incremental:
+            return F.lit(True)
+        return (F.col(column) >= F.lit(self.date)) & self._skipping(of, column, self.date)
 
     def month_slice(self, column: str) -> Column:
         return self._slice(dates.in_months(column, self.date))
@@ -59,43 +75,49 @@ class Run:
     def year_slice(self, column: str) -> Column:
         return self._slice(dates.in_years(column, self.date))
 
-    def year_ago_slice(self, column: str) -> Column:
+    def year_ago_slice(self, column: str, of: str | None = None) -> Column:
         """The run date and the same date a year before; on a first load, the whole of both years."""
         if self.incremental:
-            return dates.on_day(column, self.date) | dates.on_day(column, dates.add_months(self.date, -12))
+            return self._on_day(of, column, self.date) | self._on_day(of, column, dates.add_months(self.date, -12))
         return dates.in_years(column, self.date, -1, 0)
 
-    def high_water_slice(self, *columns: str, mark: str | None = None) -> Column:
+    def high_water_slice(self, *columns: str, mark: str | None = None, of: str | None = None) -> Column:
         """Rows in which any of ``columns`` is at or above the highest value that the target holds for it.
 
         ``mark`` names one column of the target to compare all of them with instead. If a mark is missing, because
-        there is no target, no row or only nulls, every row is kept.
+        there is no target, no row or only nulls, every row is kept. No stored row is read for a column that the report
+        lists among its ``marks``.
         """
-        if self.read_target is None:
+        if self.target is None:
             return F.lit(True)
-        target = self.read_target()
-        stored = [mark or column for column in columns]
-        # As text, a value comes back from the JVM without any time zone being applied.
-        highest = target.select(*(F.max(name).cast("string") for name in stored)).first()
-        if None in tuple(highest):
+        marks = [self.target.highest(mark)] * len(columns) if mark else list(map(self.target.highest, columns))
+        if any(value is None for value in marks):
             return F.lit(True)
-        marks = (F.lit(value).cast(target.schema[name].dataType) for name, value in zip(stored, highest))
-        return reduce(operator.or_, (F.col(column) >= value for column, value in zip(columns, marks)))
+        return reduce(operator.or_, (self._from_mark(of, column, value) for column, value in zip(columns, marks)))
+
+    def _from_mark(self, source: str | None, column: str, mark: Column) -> Column:
+        reached = F.col(column) >= mark
+        if source is None:
+            return reached
+        [day] = self.sources.spark.range(1, numPartitions=1).select(dates.day_of(mark)).first()
+        return reached & self._skipping(source, column, day)
 
     def new_keys(self, rows: DataFrame, key: str) -> DataFrame:
-        """The rows whose ``key`` is in no partition of the target."""
-        return rows if self.read_target is None else rows.join(self.read_target().select(key), key, "left_anti")
+        """The rows whose ``key`` is null or in no partition of the target.
+
+        Their keys alone are checked against the target's bucketed index, and only the new ones' rows are then fetched.
+        """
+        if self.target is None:
+            return rows
+        return KeySet(KeyIndex(self.target, key).absent(rows)).matching(rows).unionByName(rows.where(F.isnull(key)))
 
     def history_of(self, batch: DataFrame, history: DataFrame, *keys: str) -> DataFrame:
         """As much of ``history``, of any date, as a later join to ``batch`` on ``keys`` can need.
 
-        A later run's keys are usually few enough to be broadcast, so all other history is dropped where it is read.
+        A later run skips the files outside its keys' ranges, and drops other keys' rows where they are read.
         """
         return self.batch_filter(batch, *keys)(history)
 
     def batch_filter(self, batch: DataFrame, *keys: str) -> Callable[[DataFrame], DataFrame]:
         """``history_of`` for several histories, with the batch's keys found once."""
-        if not self.incremental:
-            return lambda history: history
-        wanted = broadcast_if_few(batch.select(*keys).distinct())
-        return lambda history: history.join(wanted, list(keys), "left_semi")
+        return KeySet(batch.select(*keys).distinct()).matching if self.incremental else lambda history: history

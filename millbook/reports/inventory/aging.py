@@ -63,7 +63,7 @@ def build_stock_aging(run: Run) -> DataFrame:
     )
 
 
-STOCK_AGING = Report("stock_aging", build_stock_aging, always_rebuilt=True)
+STOCK_AGING = Report("stock_aging", build_stock_aging, always_rebuilt=True, order=("item_code",))
 
 
 def stock_aging(spark: SparkSession, source: str | Sources, **options) -> DataFrame:

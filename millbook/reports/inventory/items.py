@@ -53,7 +53,7 @@ def build_item_catalog(run: Run) -> DataFrame:
     )
 
 
-ITEM_CATALOG = Report("item_catalog", build_item_catalog, key=("item_code",))
+ITEM_CATALOG = Report("item_catalog", build_item_catalog, key=("item_code",), marks=("modified_at",))
 
 
 def item_catalog(spark: SparkSession, source: str | Sources, **options) -> DataFrame:

@@ -112,12 +112,17 @@ def warehouse_utilisation(spark: SparkSession, source: str | Sources, **options)
     )
 
 
-def build_storage_costs(run: Run) -> DataFrame:
+def storage_charges(run: Run) -> DataFrame:
+    """The storage rows that charge their item anything, with that ``item_cost``."""
     item_cost = (F.col("amount") * F.coalesce("rate", F.lit(1))).cast(PRODUCT)
     charges = run.sources.figures("STORAGE").where(run.month_slice("month_date") & (item_cost != 0))
+    return charges.withColumn("item_cost", item_cost)
+
+
+def build_storage_costs(run: Run) -> DataFrame:
     items = run.sources.items().select("item_code", "industry", "class1")
     return (
-        attach(charges.drop("industry", "region"), items, "item_code", salted=True)
+        attach(storage_charges(run).drop("industry", "region"), items, "item_code", salted=True)
         .join(class_names(run), "class1", "left")
         .join(run.sources.lookup("COST_CENTER", "cost_center", "region", "channel"), "cost_center", "left")
         .select(
@@ -127,7 +132,7 @@ def build_storage_costs(run: Run) -> DataFrame:
             decode("site", _SITES).alias("site_label"),
             "industry", "class_name", "region",
             decode("channel", {"GT": "GT"}, "OTHER").alias("channel_group"),
-            item_cost.alias("item_cost"),
+            "item_cost",
         )
     )
 
@@ -155,7 +160,9 @@ def build_warehouse_config(run: Run) -> DataFrame:
     )
 
 
-WAREHOUSE_CONFIG = Report("warehouse_config", build_warehouse_config, key=("term_id", "valid_from"))
+WAREHOUSE_CONFIG = Report(
+    "warehouse_config", build_warehouse_config, key=("term_id", "valid_from"), marks=("valid_from",)
+)
 
 
 def warehouse_config(spark: SparkSession, source: str | Sources, **options) -> DataFrame:

@@ -46,7 +46,7 @@ _KEY_CHAIN_DAYS = 8
 
 
 def _days_shipments(run: Run) -> DataFrame:
-    return common.shipments(run).where((F.col("quantity") != 0) & run.day_slice("created_at"))
+    return common.shipments(run).where((F.col("quantity") != 0) & run.day_slice("created_at", of="document_lines"))
 
 
 def _regular_shipments(run: Run, *item_columns: str | Column) -> DataFrame:

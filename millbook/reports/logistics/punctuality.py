@@ -43,7 +43,7 @@ def _completions(ordered: DataFrame, shipped: DataFrame, notes: DataFrame) -> Da
 
 def build_shipment_punctuality(run: Run) -> DataFrame:
     shipped = shipments(run).where(F.col("quantity") > 0).dropna(subset=["note_no", "created_at"])
-    of_days_orders = run.batch_filter(shipped.where(run.day_slice("created_at")), "order_no")
+    of_days_orders = run.batch_filter(shipped.where(run.day_slice("created_at", of="document_lines")), "order_no")
     shipped = once_per_id(of_days_orders(shipped), "doc_line_id", *_NOTE, *_GOODS, "created_at")
     ordered = of_days_orders(documents(run, SALES, "ORDER"))
     ordered = once_per_id(ordered, "doc_line_id", "order_no", *_GOODS, "due_on", "party_id", "cost_center")

@@ -21,7 +21,7 @@ def repair_requests(run: Run) -> DataFrame:
 
 
 def build_maintenance_requests(run: Run) -> DataFrame:
-    requests = repair_requests(run).where(run.high_water_slice("created_at"))
+    requests = repair_requests(run).where(run.high_water_slice("created_at", of="request_lines"))
     tasks = (
         run.history_of(requests, run.sources.tasks(), "line_id")
         .groupBy("line_id")
@@ -55,7 +55,9 @@ def build_maintenance_requests(run: Run) -> DataFrame:
     )
 
 
-MAINTENANCE_REQUESTS = Report("maintenance_requests", build_maintenance_requests, key=("line_id",))
+MAINTENANCE_REQUESTS = Report(
+    "maintenance_requests", build_maintenance_requests, key=("line_id",), marks=("created_at",)
+)
 
 
 def maintenance_requests(spark: SparkSession, source: str | Sources, **options) -> DataFrame:
@@ -70,7 +72,7 @@ def build_machine_downtime(run: Run) -> DataFrame:
     incidents = repair_requests(run).join(run.sources.lookup("MACHINE", "machine"), "machine")
     per_machine = incidents.groupBy("machine").agg(F.count("*").alias("machine_incidents"))
     fleet_size = run.sources.codes("MACHINE").where("is_active").select(F.count("*")).scalar()
-    reported = incidents.where((F.col("status") != "REJECTED") & run.high_water_slice("created_at"))
+    reported = incidents.where((F.col("status") != "REJECTED") & run.high_water_slice("created_at", of="request_lines"))
     return attach(reported, broadcast_if_few(per_machine), "machine", "inner").select(
         "line_id", "machine", "created_at",
         elapsed("HOUR", "created_at", F.coalesce("approved_at", midnight(run.date))).alias("hours_down"),
@@ -79,7 +81,7 @@ def build_machine_downtime(run: Run) -> DataFrame:
     )
 
 
-MACHINE_DOWNTIME = Report("machine_downtime", build_machine_downtime, key=("line_id",))
+MACHINE_DOWNTIME = Report("machine_downtime", build_machine_downtime, key=("line_id",), marks=("created_at",))
 
 
 def machine_downtime(spark: SparkSession, source: str | Sources, **options) -> DataFrame:
@@ -136,7 +138,7 @@ def build_machine_register(run: Run) -> DataFrame:
     )
 
 
-MACHINE_REGISTER = Report("machine_register", build_machine_register, key=("machine",))
+MACHINE_REGISTER = Report("machine_register", build_machine_register, key=("machine",), marks=("modified_at",))
 
 
 def machine_register(spark: SparkSession, source: str | Sources, **options) -> DataFrame:

@@ -15,7 +15,7 @@ from millbook.reports.tasks import task_forest
 from millbook.reports.workflow import approval_summary
 from millbook.sources import Sources
 
-_CHANGE_TIMES = ("modified_at", "line_modified_at")
+CHANGE_TIMES = ("modified_at", "line_modified_at")
 
 
 def development_lines(run: Run) -> DataFrame:
@@ -35,7 +35,7 @@ def _granted_deadlines(run: Run) -> DataFrame:
 def build_development_requests(run: Run) -> DataFrame:
     lines = (
         development_lines(run)
-        .where(run.high_water_slice(*_CHANGE_TIMES, mark="modified_at"))
+        .where(run.high_water_slice(*CHANGE_TIMES, mark="modified_at", of="request_lines"))
         .join(run.sources.lookup("COST_CENTER", "cost_center", F.col("name").alias("cost_center_name")), "cost_center")
     )
     steps = run.history_of(lines, run.sources.steps("WORKFLOW"), "request_id")
@@ -49,7 +49,11 @@ def build_development_requests(run: Run) -> DataFrame:
 
 
 DEVELOPMENT_REQUESTS = Report(
-    "development_requests", build_development_requests, key=("request_id", "line_id"), stored_only=("modified_at",)
+    "development_requests",
+    build_development_requests,
+    key=("request_id", "line_id"),
+    stored_only=("modified_at",),
+    marks=("modified_at",),
 )
 
 
@@ -79,7 +83,9 @@ def build_plan_steps(run: Run) -> DataFrame:
     )
 
 
-PLAN_STEPS = Report("plan_steps", build_plan_steps, key=("task_id",), stored_only=("modified_at",))
+PLAN_STEPS = Report(
+    "plan_steps", build_plan_steps, key=("task_id",), stored_only=("modified_at",), marks=("modified_at",)
+)
 
 
 def plan_steps(spark: SparkSession, source: str | Sources, **options) -> DataFrame:
@@ -89,12 +95,13 @@ def plan_steps(spark: SparkSession, source: str | Sources, **options) -> DataFra
 
 def build_development_tracking(run: Run) -> DataFrame:
     tasks, granted = task_forest(run), _granted_deadlines(run)
-    lines = development_lines(run).where(run.high_water_slice(*_CHANGE_TIMES)).select("line_id", *_CHANGE_TIMES)
+    has_changed = run.high_water_slice(*CHANGE_TIMES, of="request_lines")
+    lines = development_lines(run).where(has_changed).select("line_id", *CHANGE_TIMES)
     linked = (
         tasks.select("node", "task_id", "line_id")
         .join(lines, "line_id")
         .join(granted, "task_id", "left")
-        .select("node", "line_id", *_CHANGE_TIMES, F.col("first_deadline").alias("deadline"))
+        .select("node", "line_id", *CHANGE_TIMES, F.col("first_deadline").alias("deadline"))
     )
     workers = (
         tasks.where("is_active")
@@ -112,7 +119,7 @@ def build_development_tracking(run: Run) -> DataFrame:
     lost_pct = rounded_ratio(F.col("overrun_days") * 100, F.col("planned_days") + F.col("overrun_days"))
     return (
         with_children(linked, workers)
-        .groupBy("line_id", "cost_center", *_CHANGE_TIMES)
+        .groupBy("line_id", "cost_center", *CHANGE_TIMES)
         .agg(
             F.count("*").alias("task_count"),
             F.sum(planned).alias("planned_days"),
@@ -123,13 +130,13 @@ def build_development_tracking(run: Run) -> DataFrame:
             "line_id", "cost_center", "task_count", "planned_days", "overrun_days",
             F.abs(100 - or_zero(lost_pct)).alias("efficiency"),
             "deadline_changes",
-            *_CHANGE_TIMES,
+            *CHANGE_TIMES,
         )
     )
 
 
 DEVELOPMENT_TRACKING = Report(
-    "development_tracking", build_development_tracking, key=("line_id",), stored_only=_CHANGE_TIMES
+    "development_tracking", build_development_tracking, key=("line_id",), stored_only=CHANGE_TIMES, marks=CHANGE_TIMES
 )
 
 

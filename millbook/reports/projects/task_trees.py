@@ -67,7 +67,9 @@ def build_task_history(run: Run) -> DataFrame:
     )
 
 
-TASK_HISTORY = Report("task_history", build_task_history, key=("task_id",), stored_only=("created_at",))
+TASK_HISTORY = Report(
+    "task_history", build_task_history, key=("task_id",), stored_only=("created_at",), marks=("created_at",)
+)
 
 
 def task_history(spark: SparkSession, source: str | Sources, **options) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millbook.functions.aggregates import total, totals
@@ -14,7 +14,7 @@ from millbook.functions.text import progress
 from millbook.operators.joins import assemble, attach
 from millbook.operators.reshape import at_grains, once_per_id
 from millbook.plans import Report, Run
-from millbook.reports.common import PURCHASE, documents, line_value, postings
+from millbook.reports.common import NORMAL, PURCHASE, documents, line_value
 from millbook.reports.workflow import is_decided
 from millbook.sources import Sources
 
@@ -42,7 +42,7 @@ def build_inspection_summary(run: Run) -> DataFrame:
     }
     daily = (
         inspected_lots(run)
-        .where(F.col("created_at").isNotNull() & run.day_slice("created_at"))
+        .where(F.col("created_at").isNotNull() & run.day_slice("created_at", of="request_lines"))
         .join(run.sources.lookup("USER", "user_name"), "user_name", "left_semi")
         .groupBy(day_of("created_at").alias("day"))
         .agg(F.count("*").alias("lots"), F.count_if("is_failed").alias("failed"))
@@ -106,7 +106,8 @@ def supplier_scorecard(spark: SparkSession, source: str | Sources, **options) ->
 def build_test_requests(run: Run) -> DataFrame:
     tests = run.sources.requests("TEST")
     # A batch replaces whole requests, so one changed line brings all the others along.
-    of_changed_requests = run.batch_filter(tests.where(run.high_water_slice("modified_at")), "request_id")
+    changed = tests.where(run.high_water_slice("modified_at", of="request_lines"))
+    of_changed_requests = run.batch_filter(changed, "request_id")
     approvals = (
         of_changed_requests(run.sources.steps("WORKFLOW"))
         .where(F.col("step_level") == 3)
@@ -131,7 +132,7 @@ def build_test_requests(run: Run) -> DataFrame:
     )
 
 
-TEST_REQUESTS = Report("test_requests", build_test_requests, key=("request_id",))
+TEST_REQUESTS = Report("test_requests", build_test_requests, key=("request_id",), marks=("modified_at",))
 
 
 def test_requests(spark: SparkSession, source: str | Sources, **options) -> DataFrame:
@@ -142,11 +143,16 @@ def test_requests(spark: SparkSession, source: str | Sources, **options) -> Data
     return TEST_REQUESTS.publish(spark, source, **options)
 
 
-def build_quality_costs(run: Run) -> DataFrame:
+def is_quality_expense(run: Run) -> Column:
     unit = F.trim("cost_unit")
+    is_quality_work = unit.isin(*run.rules.quality_cost_units) | unit.like("Q%")
+    return (F.col("trans_type") == NORMAL) & F.trim("account").startswith(run.rules.quality_accounts) & is_quality_work
+
+
+def build_quality_costs(run: Run) -> DataFrame:
     return (
-        postings(run, run.rules.quality_accounts)
-        .where((unit.isin(*run.rules.quality_cost_units) | unit.like("Q%")) & run.day_slice("posted_on"))
+        run.sources.ledger()
+        .where(is_quality_expense(run) & run.day_slice("posted_on"))
         .join(run.sources.lookup("COST_UNIT", "cost_unit", F.col("name").alias("unit_name")), "cost_unit")
         .select(
             "entry_id", "posted_on", "invoice_no", "cost_center", "cost_unit", "unit_name", "description",

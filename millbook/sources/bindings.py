@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millbook.functions.dates import up_to
-from millbook.sources.schemas import SCHEMAS
+from millbook.sources import footers
+from millbook.sources.schemas import ROW_IDS, SCHEMAS
 from millbook.sources.storage import Location
 
 DEFAULT_GROUP = "staging"
@@ -66,6 +67,7 @@ class Sources:
     group: str = DEFAULT_GROUP
     loaded_by: dt.date | None = None
     _opened: dict[str, DataFrame] = field(default_factory=dict, init=False, repr=False)
+    _located: dict[tuple, list[tuple[int, int]]] = field(default_factory=dict, init=False, repr=False)
 
     @classmethod
     def of(cls, spark: SparkSession, source: str | Sources) -> Sources:
@@ -109,6 +111,15 @@ class Sources:
             self._opened[name] = rows
         return self._opened[name]
 
+    def ids_of_days(self, name: str, column: str, first: dt.date, last: dt.date) -> list[tuple[int, int]]:
+        """Stretches of row ids that hold every row of a source whose ``column`` lies on those days. No row is read."""
+        binding, question = self.binding(name), (ROW_IDS[name], column, first, last)
+        if not (isinstance(binding, Files) and binding.format == "parquet"):
+            return [footers.EVERY_ID]
+        if question not in self._located:
+            self._located[question] = footers.ids_of_days(self.spark, self.read(name).inputFiles(), *question)
+        return self._located[question]
+
     def _of_kind(self, name: str, kinds: tuple[str, ...]) -> DataFrame:
         return self.read(name).where(F.col("kind").isin(*kinds))
 

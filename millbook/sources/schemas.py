@@ -5,6 +5,9 @@ an exact copy, id included. Master tables have one row per id, and ``master_code
 column may be null and any foreign key may lead nowhere.
 """
 
+# The row ids of the fact tables that runs slice by a timestamp.
+ROW_IDS = {"document_lines": "doc_line_id", "process_steps": "step_id", "request_lines": "line_id"}
+
 SCHEMAS = {
     # One signed posting of stock or money.
     "ledger_entries": """

@@ -5,9 +5,12 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# Narrow rows, such as keys, are broadcast only while they count no more than this.
+BROADCAST_LIMIT_ROWS = 500_000
+
 
 class Location:
     """A file or folder on any file system that Spark can reach."""
@@ -84,10 +87,40 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def broadcast_if_few(keys: DataFrame, limit: int = 500_000) -> DataFrame:
+class Measurement:
+    """Named integer or text aggregates that Spark takes on the side, while one action computes ``rows``.
+
+    They are read from the executed plan. An ``Observation`` would leave a Spark 4.1 session unserializable, and with it
+    every MLlib model that has a training summary.
+    """
+
+    def __init__(self, rows: DataFrame, **aggregates: Column):
+        self._name, self._labels = uuid.uuid4().hex, list(aggregates)
+        self.rows = rows.observe(self._name, *(value.alias(label) for label, value in aggregates.items()))
+
+    def for_writing(self) -> DataFrame:
+        """``rows``, tied to the plan that is measured. A writer would otherwise plan them anew."""
+        spark, frame = self.rows.sparkSession, self.rows._jdf
+        planned = spark._jsparkSession.internalCreateDataFrame(frame.queryExecution().toRdd(), frame.schema(), False)
+        return DataFrame(planned, spark)
+
+    def result(self) -> dict[str, object]:
+        """The aggregates after that action; none if the optimizer has done away with the measuring step."""
+        found = self.rows._jdf.queryExecution().observedMetrics().get(self._name)
+        return {label: found.get().get(place) for place, label in enumerate(self._labels)} if found.isDefined() else {}
+
+
+def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFrame, dict[str, object]]:
+    """``materialize``, with named aggregates of the rows from the same job."""
+    measurement = Measurement(rows, **aggregates)
+    rows = materialize(measurement.rows)
+    return rows, measurement.result() or dict(zip(aggregates, rows.agg(*aggregates.values()).first()))
+
+
+def broadcast_if_few(keys: DataFrame, limit: int = BROADCAST_LIMIT_ROWS) -> DataFrame:
     """Materialize a set of keys and mark it for broadcast if it has at most ``limit``; otherwise it will be shuffled.
 
     Adaptive execution would find out the size too, but only after it has begun to shuffle the other side of the join.
     """
-    keys = materialize(keys)
-    return F.broadcast(keys) if keys.count() <= limit else keys
+    keys, measured = materialize_measured(keys, count=F.count("*"))
+    return F.broadcast(keys) if measured["count"] <= limit else keys

@@ -6,14 +6,17 @@ overwrites, so failed tasks leave nothing behind and repeating a load is harmles
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from millbook.operators.joins import replace_by_key
 from millbook.sources.bindings import BROADCAST_LIMIT_BYTES
-from millbook.sources.storage import Location, OwnLocation
+from millbook.sources.layout import Layout, rebalanced
+from millbook.sources.storage import Location, Measurement, OwnLocation
 
 # Readers skip names that start with an underscore.
 _PENDING = "_pending"
@@ -22,15 +25,26 @@ _DONE = ".done"
 
 
 class PartitionedTable:
-    """A Parquet table at ``path``, partitioned by one column that is never null."""
+    """A Parquet table at ``path``, partitioned by one column that is never null.
+
+    With a ``layout``, the files are sized and sorted. For the columns ``marks``, each partition notes its highest value.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, partition_by: str = "data_date", schema: StructType | None = None
+        self,
+        spark: SparkSession,
+        path: str,
+        partition_by: str = "data_date",
+        schema: StructType | None = None,
+        layout: Layout | None = None,
+        marks: Sequence[str] = (),
     ):
         self.spark = spark
         self.location = Location(spark, path)
         self.partition_by = partition_by
         self._schema = schema
+        self._layout = layout
+        self._marks = marks
 
     def partitions(self) -> list[str]:
         """The stored values of the partition column, as sorted text."""
@@ -44,6 +58,26 @@ class PartitionedTable:
         reader = self.spark.read if self._schema is None else self.spark.read.schema(self._schema)
         return reader.parquet(self.location.path)
 
+    def read_partitions(self, values: Sequence[str], schema: StructType | None = None) -> DataFrame:
+        """Some stored partitions, without listing the files of the others."""
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.option("basePath", self.location.path).parquet(*(self._partition(value).path for value in values))
+
+    def highest(self, column: str) -> Column | None:
+        """The highest stored value of a date, time or number column, as a constant; None if there is none.
+
+        It comes from the partitions' notes. Only a partition without one, as after a stop, is read, and that only once.
+        """
+        notes = self.partition_notes(f"highest-{column}")
+        if unnoted := sorted(set(self.partitions()).difference(note[0] for note in notes)):
+            rows = self.read_partitions(unnoted)
+            found = dict(rows.groupBy(F.col(self.partition_by).cast("string")).agg(_highest_text(column)).collect())
+            for value in unnoted:
+                self._note_marks(value, {column: found.get(unquote(value))}, rows.schema)
+            notes = self.partition_notes(f"highest-{column}")
+        types = {text: data_type for _, data_type, text in notes if text}
+        return F.array_max(F.split(F.lit(",".join(types)), ",").cast(f"array<{max(types.values())}>")) if types else None
+
     def rebuild(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. Refuses a folder that holds anything but this table."""
         foreign = [name for name in self.location.names() if not name.startswith(("_", ".", f"{self.partition_by}="))]
@@ -74,7 +108,7 @@ class PartitionedTable:
         try:
             shared = sorted(stored.intersection(new.partitions()))
             if shared:
-                old, on = self._read_partitions(shared, batch.schema), [self.partition_by, *keys]
+                old, on = self.read_partitions(shared, batch.schema), [self.partition_by, *keys]
                 self._swap_in(replace_by_key(old, new.read(), on, is_small=stage.size() <= BROADCAST_LIMIT_BYTES))
             elif new.exists():
                 self._write(new.read(), self.location, "dynamic")
@@ -89,6 +123,14 @@ class PartitionedTable:
     def add_note(self, name: str, value: object) -> None:
         (self.location / f"_{name}_{value}").touch()
 
+    def partition_notes(self, name: str) -> list[list[str]]:
+        """Each partition's note ``name``: the partition, then the note's fields. Overwriting a partition drops its notes."""
+        files = self.location.matching(f"{self.partition_by}=*/_{name},*")
+        return [[unquote(field) for field in file.split(",")[1:]] for file in files]
+
+    def add_partition_note(self, name: str, value: str, *fields: str) -> None:
+        (self._partition(value) / ",".join([f"_{name}", *(quote(text, "") for text in (value, *fields))])).touch()
+
     def recover(self) -> None:
         """Finish a ``delete_insert`` that stopped while swapping partitions. Call it before reading or writing."""
         pending = self.location / _PENDING
@@ -101,10 +143,6 @@ class PartitionedTable:
     def _partition(self, value: object) -> Location:
         return self.location / f"{self.partition_by}={value}"
 
-    def _read_partitions(self, values: Sequence[str], schema: StructType) -> DataFrame:
-        reader = self.spark.read.schema(schema).option("basePath", self.location.path)
-        return reader.parquet(*(self._partition(value).path for value in values))
-
     def _stage(self, rows: DataFrame) -> tuple[OwnLocation, PartitionedTable]:
         stage = OwnLocation(self.location / _PENDING)
         self._write(rows, stage, "static")
@@ -120,6 +158,31 @@ class PartitionedTable:
         stage.discard()
 
     def _write(self, rows: DataFrame, location: Location, overwrite_mode: str) -> None:
-        writer = rows.write.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
+        """Staged copies are written as they come. Only the table itself is laid out and has marks."""
+        layout, marks = (self._layout, self._marks) if location is self.location else (None, ())
+        schema = rows.schema
+        if layout:
+            rows = rebalanced(rows, self.partition_by)
+        if marks:
+            partition = F.col(self.partition_by).cast("string")
+            highest = {name: _highest_text(name) for name in marks}
+            written = Measurement(rows, _first=F.min(partition), _last=F.max(partition), **highest)
+            rows = written.for_writing()
+        writer = layout.writer(layout.sorted(rows, self.partition_by)) if layout else rows.write
+        writer = writer.mode("overwrite").option("partitionOverwriteMode", overwrite_mode)
         writer.partitionBy(self.partition_by).parquet(location.path)
-        self._schema = rows.schema
+        self._schema = schema
+        if marks and (found := written.result()):
+            value = found.pop("_first")
+            # Marks taken over several partitions belong to none of them.
+            if value == found.pop("_last") and self._partition(value).exists():
+                self._note_marks(value, found, schema)
+
+    def _note_marks(self, value: str, highest: Mapping[str, str | None], schema: StructType) -> None:
+        for column, text in highest.items():
+            self.add_partition_note(f"highest-{column}", value, schema[column].dataType.simpleString(), text or "")
+
+
+def _highest_text(column: str) -> Column:
+    """As text, a value comes back from the JVM without any time zone being applied."""
+    return F.max(column).cast("string")

@@ -5,9 +5,11 @@ from __future__ import annotations
 import datetime as dt
 import math
 import re
+import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from dataclasses import dataclass
 from decimal import Decimal
 from pathlib import Path
 
@@ -112,19 +114,47 @@ def plan_of(result: DataFrame) -> str:
     return result._jdf.queryExecution().executedPlan().toString()
 
 
-def shuffled_rows(result: DataFrame) -> list[tuple[str, int]]:
-    """Compute ``result``, and give the columns and the number of rows of each shuffle in its final plan."""
+def executed_nodes(result: DataFrame) -> list:
+    """Compute ``result``, and give the operators of its final plan."""
 
-    def shuffles(node) -> Iterator[tuple[str, int]]:
-        if node.nodeName() == "Exchange":
-            yield node.output().toString(), node.metrics().apply("shuffleRecordsWritten").value()
+    def below(node) -> Iterator:
+        yield node
         if node.nodeName().endswith("QueryStage"):
-            yield from shuffles(node.plan())
+            yield from below(node.plan())
         for position in range(node.children().size()):
-            yield from shuffles(node.children().apply(position))
+            yield from below(node.children().apply(position))
 
     result.collect()
-    return list(shuffles(result._jdf.queryExecution().executedPlan().executedPlan()))
+    return list(below(result._jdf.queryExecution().executedPlan().executedPlan()))
+
+
+def shuffled_rows(result: DataFrame) -> list[tuple[str, int]]:
+    """Compute ``result``, and give the columns and the number of rows of each shuffle in its final plan."""
+    shuffles = (node for node in executed_nodes(result) if node.nodeName() == "Exchange")
+    return [(node.output().toString(), node.metrics().apply("shuffleRecordsWritten").value()) for node in shuffles]
+
+
+@dataclass
+class Work:
+    rows_read: int = 0
+    rows_shuffled: int = 0
+
+
+@contextmanager
+def work_done(spark: SparkSession) -> Iterator[Work]:
+    """What all jobs of this thread read from files and write to shuffles within the block, known once it has ended."""
+    context, group, work = spark.sparkContext, uuid.uuid4().hex, Work()
+    context.setJobGroup(group, "measured by a test")
+    try:
+        yield work
+    finally:
+        context._jsc.clearJobGroup()
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+    for stage in {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}:
+        attempt = store.lastStageAttempt(stage)
+        work.rows_read += attempt.inputRecords()
+        work.rows_shuffled += attempt.shuffleWriteRecords()
 
 
 def files_in(folder: str | Path) -> set[Path]:
