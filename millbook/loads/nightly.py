@@ -114,5 +114,6 @@ def second_day_loads(
         facts = {name: sources.as_loaded_by(day).read(name) for name in ("delivery_lines", "ledger_entries")}
         reports = (DELIVERY_COST, TRUCK_LOAD, INBOUND_OUTBOUND)
         tables = load_night(spark, sources.rebound(**facts), target_dir, day, reports, rules=rules)
-    rows = stack_sections({name: table.read().drop("loaded_at") for name, table in tables.items()}, "report")
-    return rows.select("report", "data_date", *rows.drop("report", "data_date").columns)
+    rows = stack_sections({name: table.read() for name, table in tables.items()}, "report")
+    figures = rows.drop("report", "data_date", "loaded_at", *TRUCK_LOAD.stored_only)
+    return rows.select("report", "data_date", *figures.columns)

@@ -1,25 +1,86 @@
 """Lookups by range: numeric bands and effective-dated versions.
 
 Each is an equi-join, never a nested loop. Overlapping ranges are resolved once, before they meet the rows that look
-them up, so a row's work is constant for bands and for dates at most one comparison per calendar day.
+them up. A key with very many bands or versions is measured and cut, so no task and no row has to go through them all.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millbook.functions import ColumnOrName
 from millbook.operators.joins import Keys, attach, key_list, latest_per_key
+from millbook.sources.storage import broadcast_if_few, materialize_measured
 
+# A crowded cell of bands is cut into this many parts at a time. Cell numbers have room for so many cuts.
+_PARTS, _MAX_CUTS = 32, 8
 
-def _cell(value: str, cell_ratio: float) -> Column:
+# A key with more spans than this gets time buckets.
+_FEW_SPANS = 32
+# So many of a busy key's first and last starts, such as a placeholder in 1900, don't count toward its bucket width.
+_STRAY_STARTS = 4
+_BROADCAST_LIMIT_SPANS = 100_000
+
+
+def _cell(value: Column, cell_ratio: float) -> Column:
     """The number's cell on a logarithmic grid. It keeps order, and even the widest band spans few cells."""
-    number = F.col(value).cast("double")
-    return (F.signum(number) * F.floor(F.log(cell_ratio, F.abs(number) + 1))).cast("int")
+    number = value.cast("double")
+    return (F.signum(number) * F.floor(F.log(cell_ratio, F.abs(number) + 1))).cast("bigint")
+
+
+def _entries(rows: DataFrame, keys: Sequence[str], low: str, high: str, *offer: Column) -> DataFrame:
+    """Ranges from ``_low`` through ``_high``. ``_start`` and ``_end`` are those edges while they lie in its cell."""
+    edges = {"_low": low, "_high": high, "_start": low, "_end": high}
+    return rows.select(*keys, *(F.col(edge).alias(name) for name, edge in edges.items()), *offer)
+
+
+def _deal(entries: DataFrame, keys: Sequence[str], cell_of: Callable[[Column], Column], best: Callable) -> DataFrame:
+    """Each entry in every ``_cell`` that it reaches. Bands that are alike within a cell collapse into the best one."""
+    cell = F.col("_cell")
+    return (
+        entries.withColumns({"_first": cell_of(F.col("_low")), "_last": cell_of(F.col("_high"))})
+        .withColumn("_cell", F.explode(F.sequence("_first", "_last")))
+        .groupBy(
+            *keys,
+            cell,
+            F.when(cell == F.col("_first"), F.col("_start")).alias("_start"),
+            F.when(cell == F.col("_last"), F.col("_end")).alias("_end"),
+            F.isnull("_offer").alias("_is_point"),
+        )
+        .agg(F.min("_low").alias("_low"), F.max("_high").alias("_high"), best("_offer").alias("_offer"))
+        .drop("_is_point")
+    )
+
+
+def _split_crowded(entries: DataFrame, keys: Sequence[str], best: Callable, max_entries: int) -> DataFrame:
+    """Cut every cell with more than ``max_entries`` at the quantiles of its edges, and again until none is left."""
+    cell, shares = [*keys, "_cell"], [part / _PARTS for part in range(1, _PARTS)]
+
+    def part_of(edge: Column) -> Column:
+        passed = F.filter(F.coalesce("_cuts", F.array()), lambda cut: cut <= edge.cast("double"))
+        return F.col("_cell") * _PARTS + F.size(passed)
+
+    for _ in range(_MAX_CUTS):
+        entries, overall = materialize_measured(entries, count=F.count("*"))
+        if overall["count"] <= max_entries:
+            break
+        crowded = broadcast_if_few(entries.groupBy(*cell).count().where(F.col("count") > max_entries).select(*cell))
+        if crowded.isEmpty():
+            break
+        cuts = (
+            attach(entries, crowded, cell, "left_semi")
+            .select(*cell, F.explode(F.array("_start", "_end").cast("array<double>")).alias("_edge"))
+            .groupBy(*cell)
+            .agg(F.array_distinct(F.percentile_approx("_edge", shares, 20 * _PARTS)).alias("_cuts"))
+        )
+        # Approximate quantiles can differ from one computation to the next, so they are materialized.
+        entries = _deal(attach(entries, broadcast_if_few(cuts), cell), keys, part_of, best)
+    return entries
 
 
 def _best_at_points(entries: DataFrame, keys: Sequence[str], best: Callable[[str], Column]) -> DataFrame:
@@ -63,33 +124,24 @@ def band_lookup(
     on: Keys = (),
     greatest_wins: bool = True,
     cell_ratio: float = 4.0,
+    max_entries: int = 20_000,
 ) -> DataFrame:
     """Add column ``result`` of the best band whose two inclusive ``edges`` hold ``value``; null if none does.
 
     Bands may overlap: the greatest in ``order`` wins, or the smallest. ``on`` names keys that must be equal too. Each
     distinct value is resolved once. A busy key is spread over the cells of a grid, each ``cell_ratio`` times as wide as
-    the one before, and all bands that span a cell from end to end collapse into the best one.
+    the one before, and all bands that span a cell from end to end collapse into the best one. A cell that still
+    has more than ``max_entries`` bands and values is split.
     """
-    keys = [*key_list(on), "_cell"]
-    low, high = map(F.col, edges)
-    best = F.max if greatest_wins else F.min
-    per_cell = (
-        bands.where(low <= high)
-        .withColumns({"_first": _cell(edges[0], cell_ratio), "_last": _cell(edges[1], cell_ratio)})
-        .withColumn("_cell", F.explode(F.sequence("_first", "_last")))
-        .groupBy(*keys, F.when(F.col("_cell") == F.col("_first"), low), F.when(F.col("_cell") == F.col("_last"), high))
-        .agg(
-            F.min(low).alias("_low"),
-            F.max(high).alias("_high"),
-            best(F.struct(F.struct(*order).alias("rank"), F.col(result).alias("result"))).alias("_offer"),
-        )
-        .select(*keys, "_low", "_high", "_offer")
-    )
-    values = rows.select(*key_list(on), value).dropna().distinct()
-    points = values.withColumns({"_cell": _cell(value, cell_ratio), "_low": F.col(value), "_high": F.col(value)})
-    winners = _best_at_points(per_cell.unionByName(points.drop(value), allowMissingColumns=True), keys, best)
-    winners = winners.select(*key_list(on), F.col("_point").cast(rows.schema[value].dataType).alias(value), "_offer")
-    return attach(rows, winners, [*key_list(on), value]).withColumn(result, F.col("_offer.result")).drop("_offer")
+    keys, best, cell_of = key_list(on), F.max if greatest_wins else F.min, partial(_cell, cell_ratio=cell_ratio)
+    offer = F.struct(F.struct(*order).alias("rank"), F.col(result).alias("result")).alias("_offer")
+    offers = _entries(bands, keys, *edges, offer).dropna().where(F.col("_low") <= F.col("_high"))
+    points = _entries(rows.select(*keys, value).dropna().distinct(), keys, value, value)
+    points = points.withColumn("_cell", cell_of(F.col("_low")))
+    entries = _deal(offers, keys, cell_of, best).unionByName(points, allowMissingColumns=True)
+    winners = _best_at_points(_split_crowded(entries, keys, best, max_entries), [*keys, "_cell"], best)
+    winners = winners.select(*keys, F.col("_point").cast(rows.schema[value].dataType).alias(value), "_offer")
+    return attach(rows, winners, [*keys, value]).withColumn(result, F.col("_offer.result")).drop("_offer")
 
 
 def version_as_of(versions: DataFrame, on: Keys, day: dt.date, tie_break: str, *values: ColumnOrName) -> DataFrame:
@@ -98,7 +150,7 @@ def version_as_of(versions: DataFrame, on: Keys, day: dt.date, tie_break: str, *
 
 
 def latest_spans(versions: DataFrame, on: Keys, tie_break: str, *values: ColumnOrName) -> DataFrame:
-    """Spans with ``values`` for ``span_join``, from versions that last until the key's next ``valid_from``.
+    """Spans with ``values`` for a ``Timeline``, from versions that last until the key's next ``valid_from``.
 
     Of those that start together, the greatest ``tie_break`` wins.
     """
@@ -109,7 +161,7 @@ def latest_spans(versions: DataFrame, on: Keys, tie_break: str, *values: ColumnO
 
 
 def winning_spans(versions: DataFrame, on: Keys, value: str) -> DataFrame:
-    """Spans with ``value`` for ``span_join``, from versions that run from ``valid_from`` through ``valid_to``.
+    """Spans with ``value`` for a ``Timeline``, from versions that run from ``valid_from`` through ``valid_to``.
 
     A null end is open. Where versions overlap, the latest start wins and then the greatest value; when that version
     ends, an older one takes over again.
@@ -132,39 +184,78 @@ def winning_spans(versions: DataFrame, on: Keys, value: str) -> DataFrame:
     return spans.dropna(subset=[value])
 
 
-def span_join(rows: DataFrame, day: str, spans: DataFrame, on: Keys) -> DataFrame:
-    """Add the values of the key's span that holds the row's ``day``. A key's spans don't overlap."""
-    holds = (F.col(day) >= F.col("_from")) & (F.col("_until").isNull() | (F.col(day) < F.col("_until")))
-    return attach(rows, spans, on, where=holds).drop("_from", "_until")
+class Timeline:
+    """Spans of days that don't overlap within a key, computed once and indexed for any number of lookups.
+
+    A span runs from ``_from`` until before ``_until``, or for good. Most keys have a handful, which a row simply tests.
+    A busy key's time is cut into about as many equal buckets as it has spans, and the bucket joins as part of the key.
+    That at most doubles its spans, and a row then tests no more than a bucket has days: one, for daily versions.
+    """
+
+    def __init__(self, spans: DataFrame, on: Keys):
+        self._keys = key_list(on)
+        is_busy = F.count("*").over(Window.partitionBy(*self._keys)) > _FEW_SPANS
+        spans, measured = materialize_measured(
+            spans.withColumn("_is_busy", is_busy), count=F.count("*"), busy=F.count_if("_is_busy")
+        )
+        self._grids = broadcast_if_few(self._fit_grids(spans.where("_is_busy"))) if measured["busy"] else None
+        last_day = F.coalesce(F.date_sub("_until", 1), F.lit(dt.date.max))
+        buckets = F.explode(F.sequence(self._bucket("_from"), self._bucket(last_day)))
+        spans = self._with_buckets(spans.drop("_is_busy"), buckets)
+        #: Each span once for every ``_bucket`` that it reaches.
+        self.spans = F.broadcast(spans) if measured["count"] <= _BROADCAST_LIMIT_SPANS else spans
+
+    def bucketed(self, rows: DataFrame, day: str) -> DataFrame:
+        """``rows`` with the ``_bucket`` of their ``day``."""
+        return self._with_buckets(rows, self._bucket(day))
+
+    def lookup(self, rows: DataFrame, day: str) -> DataFrame:
+        """Add the values of the key's span that holds the row's ``day``; nulls if none does."""
+        holds = (F.col(day) >= F.col("_from")) & (F.col("_until").isNull() | (F.col(day) < F.col("_until")))
+        found = attach(self.bucketed(rows, day), self.spans, [*self._keys, "_bucket"], where=holds)
+        return found.drop("_from", "_until", "_bucket")
+
+    def _fit_grids(self, busy: DataFrame) -> DataFrame:
+        """Per key, the days that its buckets cover and their width. Its list of starts is no longer than the calendar."""
+        starts = busy.groupBy(*self._keys).agg(F.sort_array(F.collect_list(F.unix_date("_from"))).alias("_starts"))
+        first, last = F.element_at("_starts", _STRAY_STARTS + 1), F.element_at("_starts", -_STRAY_STARTS - 1)
+        width = F.ceil((last - first + 1) / F.size("_starts"))
+        grid = F.struct(first.alias("first"), last.alias("last"), width.alias("width"))
+        return starts.select(*self._keys, grid.alias("_grid"))
+
+    def _with_buckets(self, rows: DataFrame, buckets: Column) -> DataFrame:
+        if self._grids is None:
+            return rows.withColumn("_bucket", F.lit(0))
+        return attach(rows, self._grids, self._keys).withColumn("_bucket", buckets).drop("_grid")
+
+    @staticmethod
+    def _bucket(day: ColumnOrName) -> Column:
+        """Days outside the key's ``_grid`` fall into its first or last bucket. Without a grid, all fall into 0."""
+        offset = F.least(F.greatest(F.unix_date(day), "_grid.first"), "_grid.last") - F.col("_grid.first")
+        return F.coalesce(F.call_function("div", offset, F.col("_grid.width")), F.lit(0))
 
 
 def asof_join(
     rows: DataFrame, day: str, versions: DataFrame, on: Keys, tie_break: str, *values: ColumnOrName
 ) -> DataFrame:
     """Add ``values`` of the key's version with the latest ``valid_from`` on or before the row's own ``day``."""
-    return span_join(rows, day, latest_spans(versions, on, tie_break, *values), on)
+    return Timeline(latest_spans(versions, on, tie_break, *values), on).lookup(rows, day)
 
 
 def interval_join(rows: DataFrame, day: str, versions: DataFrame, on: Keys, how: str = "left") -> DataFrame:
     """Join each row to the versions in force on its ``day``.
 
     A version runs from ``valid_from`` through ``valid_to``; a null end is open. Where versions overlap, those with the
-    latest start are in force, and the row is repeated for each of them. The start is found first, from a list with one
-    entry per start date, so a row never meets the versions that started on other days.
+    latest start are in force, and the row is repeated for each of them. The start is found first, in a timeline,
+    so a row never meets the versions that started on other days.
     """
     keys = key_list(on)
     versions = versions.withColumn("valid_to", F.coalesce("valid_to", F.lit(dt.date.max)))
     versions = versions.where(F.col("valid_from") <= F.col("valid_to"))
-    starts = (
-        versions.groupBy(*keys, "valid_from")
-        .agg(F.max("valid_to").alias("valid_to"))
-        .groupBy(*keys)
-        .agg(F.collect_list(F.struct("valid_from", "valid_to")).alias("_starts"))
-    )
-    holding = F.filter("_starts", lambda start: F.col(day).between(start["valid_from"], start["valid_to"]))
-    started = attach(rows, starts, keys, how).withColumn("valid_from", F.array_max(holding)["valid_from"])
+    starts = Timeline(winning_spans(versions.withColumn("_start", F.col("valid_from")), keys, "_start"), keys)
+    started = starts.lookup(rows, day).withColumnRenamed("_start", "valid_from")
     running = F.col(day) <= F.col("valid_to")
-    return attach(started.drop("_starts"), versions, [*keys, "valid_from"], how, running).drop("valid_from", "valid_to")
+    return attach(started, versions, [*keys, "valid_from"], how, running).drop("valid_from", "valid_to")
 
 
 def best_in_force(rows: DataFrame, day: str, versions: DataFrame, on: Keys, value: str, pick: Callable) -> DataFrame:

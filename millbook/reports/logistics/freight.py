@@ -13,10 +13,9 @@ from millbook.functions.dates import display_date, month_start, up_to
 from millbook.functions.numbers import exact_product, percent, ratio, rounded_ratio
 from millbook.functions.text import decode, display_list
 from millbook.operators.joins import attach, latest_per_key
-from millbook.operators.ranges import band_lookup, latest_spans, span_join
+from millbook.operators.ranges import asof_join, band_lookup
 from millbook.plans import Report, Run
 from millbook.sources import Sources
-from millbook.sources.storage import broadcast_if_few
 
 # A part load under this many cubic metres pays its tariff once, not per cubic metre.
 _FLAT_RATE_VOLUME = Decimal("0.5")
@@ -24,26 +23,34 @@ _FLAT_RATE_VOLUME = Decimal("0.5")
 # Surcharge factors on part loads delivered outside towns, by region.
 _RURAL_FACTORS = {"MB": 1.4, "MT": 1.3, "MN": 1.3}
 
+# A drop is all that a delivery leaves at one recipient. A consignment is the part of it that is priced as one.
+_DROP = ["delivery_no", "party_id"]
+_REPORTED = ["delivered_on", "cost_center", "order_type", "carrier_id"]
+_CONSIGNMENT = [*_DROP, *_REPORTED, "charge_type", "province", "region", "is_urban"]
+_PART_LOAD = "ODD"
 
-def _charged_cost_center(run: Run) -> Column:
+
+def _charged_lines(run: Run) -> DataFrame:
+    """All delivery lines, each with the cost centre that bears its freight."""
     reassigned = (
         F.when((F.col("party_id") == party_id) & up_to("delivered_on", dt.date.fromisoformat(last_day)), cost_center)
         for party_id, cost_center, last_day in run.rules.freight_reassignments
     )
-    return F.coalesce(*reassigned, F.trim("cost_center"))
+    return run.sources.deliveries().withColumn("cost_center", F.coalesce(*reassigned, F.trim("cost_center")))
 
 
-def build_delivery_cost(run: Run) -> DataFrame:
-    lines = run.sources.deliveries().withColumn("cost_center", _charged_cost_center(run))
-    drop = ["delivery_no", "party_id"]
-    reported = ["delivered_on", "cost_center", "order_type", "carrier_id"]
+def costed_consignments(run: Run) -> DataFrame:
+    """The run's consignments with their ``cost``, their number of ``lines`` and the sums of these."""
+    lines = _charged_lines(run)
     batch = lines.where(run.day_slice("delivered_on"))
-    consignments = batch.groupBy(*drop, *reported, "charge_type", "province", "region", "is_urban").agg(
-        *(F.sum(name).alias(name) for name in ("volume_m3", "goods_value", "allocated_cost"))
+    consignments = batch.groupBy(*_CONSIGNMENT).agg(
+        *(F.sum(name).alias(name) for name in ("volume_m3", "goods_value", "allocated_cost")),
+        total(F.abs("volume_m3")).alias("absolute_m3"),
+        F.count("*").alias("lines"),
     )
-    drop_volumes = run.history_of(batch, lines, *drop).groupBy(*drop).agg(F.sum("volume_m3").alias("drop_m3"))
+    drop_volumes = run.history_of(batch, lines, *_DROP).groupBy(*_DROP).agg(F.sum("volume_m3").alias("drop_m3"))
     priced = band_lookup(
-        attach(consignments, drop_volumes, drop),
+        attach(consignments, drop_volumes, _DROP),
         "drop_m3",
         run.sources.terms("TARIFF").withColumnsRenamed({"party_id": "carrier_id", "rate": "tariff"}),
         ("volume_from", "volume_to"),
@@ -55,17 +62,18 @@ def build_delivery_cost(run: Run) -> DataFrame:
     charged_m3 = F.when(F.col("drop_m3") < _FLAT_RATE_VOLUME, 1).otherwise(F.col("volume_m3"))
     factor = F.when(~F.col("is_urban"), decode("region", _RURAL_FACTORS, 1.0)).otherwise(1.0)
     charge_type = F.col("charge_type")
-    cost = F.when(charge_type == "ODD", exact_product(charged_m3, "tariff").cast("double") * factor).when(
+    cost = F.when(charge_type == _PART_LOAD, exact_product(charged_m3, "tariff").cast("double") * factor).when(
         charge_type != "HOS", F.col("allocated_cost").cast("double")
     )
-    return priced.groupBy(*reported).agg(
-        F.sum(cost).alias("cost"), *(F.sum(name).cast(TOTAL).alias(name) for name in ("volume_m3", "goods_value"))
-    )
+    return priced.withColumn("cost", cost)
 
 
-DELIVERY_COST = Report(
-    "delivery_cost", build_delivery_cost, key=("delivered_on", "cost_center", "order_type", "carrier_id")
-)
+def build_delivery_cost(run: Run) -> DataFrame:
+    sums = (F.sum(name).cast(TOTAL).alias(name) for name in ("volume_m3", "goods_value"))
+    return costed_consignments(run).groupBy(*_REPORTED).agg(F.sum("cost").alias("cost"), *sums)
+
+
+DELIVERY_COST = Report("delivery_cost", build_delivery_cost, key=tuple(_REPORTED))
 
 
 def delivery_cost(spark: SparkSession, source: str | Sources, **options) -> DataFrame:
@@ -78,51 +86,108 @@ def delivery_cost(spark: SparkSession, source: str | Sources, **options) -> Data
     return DELIVERY_COST.publish(spark, source, **options)
 
 
-def _truck_lines(run: Run) -> DataFrame:
+def _truck_lines(run: Run, lines: DataFrame | None = None) -> DataFrame:
+    lines = run.sources.deliveries() if lines is None else lines
     is_truck = F.col("delivery_type").isin("TRUCK", "TRUCK_SERVICE")
-    return run.sources.deliveries().where(is_truck & F.col("delivery_no").isNotNull() & run.day_slice("delivered_on"))
+    return lines.where(is_truck & F.col("delivery_no").isNotNull() & run.day_slice("delivered_on"))
 
 
 def _loads(run: Run) -> DataFrame:
-    """One row per trip and delivery, with its volume and the truck's ``capacity_m3``."""
+    """One row per trip and delivery, with its volume, its cost centres and carriers, and the truck's ``capacity_m3``."""
     loads = (
         _truck_lines(run)
         .groupBy("trip_no", "delivery_no")
         .agg(
             *(F.max(name).alias(name) for name in ("delivered_on", "tonnage", "distance_km", "vehicle_m3")),
             total("volume_m3").alias("volume_m3"),
+            F.sort_array(F.collect_set(F.trim("cost_center"))).alias("cost_centers"),
+            F.sort_array(F.collect_set("carrier_id")).alias("carrier_ids"),
         )
     )
-    sizes = broadcast_if_few(latest_spans(run.sources.terms("TRUCK"), "tonnage", "term_id", "rate"))
-    rated = span_join(loads, "delivered_on", sizes, "tonnage")
+    rated = asof_join(loads, "delivered_on", run.sources.terms("TRUCK"), "tonnage", "term_id", "rate")
     return rated.withColumn("capacity_m3", F.coalesce("rate", "vehicle_m3"))
 
 
+def _load_pct() -> Column:
+    capacity = F.col("capacity_m3")
+    filled = rounded_ratio(F.col("volume_m3") * 100, capacity, places=2)
+    return F.when(capacity > 0, filled).otherwise(0).alias("load_pct")
+
+
+def _carrier_names(run: Run) -> DataFrame:
+    return run.sources.parties().selectExpr("party_id AS carrier_id", "party_name AS carrier_name")
+
+
 def build_truck_load(run: Run) -> DataFrame:
     lines = run.history_of(_truck_lines(run), run.sources.deliveries(), "delivery_no")
     farthest = latest_per_key(
         lines, "delivery_no", ["distance_km", reversed_id("delivery_line_id")], F.col("address").alias("far_address")
     )
-    capacity = F.col("capacity_m3")
-    load_pct = F.when(capacity > 0, rounded_ratio(F.col("volume_m3") * 100, capacity, places=2)).otherwise(0)
     return attach(_loads(run), farthest, "delivery_no").select(
         "trip_no", "delivery_no", "delivered_on", "tonnage", "distance_km", "volume_m3", "capacity_m3",
-        load_pct.alias("load_pct"),
-        "far_address",
+        _load_pct(),
+        "far_address", "cost_centers", "carrier_ids",
     )
 
 
-TRUCK_LOAD = Report("truck_load", build_truck_load, key=("trip_no", "delivery_no"))
+TRUCK_LOAD = Report(
+    "truck_load", build_truck_load, key=("trip_no", "delivery_no"), stored_only=("cost_centers", "carrier_ids")
+)
 
 
 def truck_load(spark: SparkSession, source: str | Sources, **options) -> DataFrame:
     """Load each truck delivery's load factor and farthest address.
 
-    Capacity is the setting for the truck's tonnage that was in force on the day, else the vehicle's own size.
+    Capacity is the setting for the truck's tonnage that was in force on the day, else the vehicle's own size. The
+    table also lists all of a load's ``cost_centers`` and ``carrier_ids``, so that readers find it under any of them.
     """
     return TRUCK_LOAD.publish(spark, source, **options)
 
 
+def build_freight_audit(run: Run) -> DataFrame:
+    load, consignment = F.struct("trip_no", "delivery_no").alias("load"), F.struct(*_CONSIGNMENT).alias("consignment")
+    account, is_part_load = ["cost_center", "carrier_id", "charge_type"], F.col("charge_type") == _PART_LOAD
+    pieces = (
+        _truck_lines(run, _charged_lines(run))
+        .groupBy(load, consignment, *account)
+        .agg(*totals("volume_m3", "allocated_cost"), total(F.abs("volume_m3")).alias("own_m3"), F.count("*").alias("own"))
+    )
+    costs = costed_consignments(run).where(is_part_load).select(consignment, "cost", "absolute_m3", "lines")
+    share = F.coalesce(ratio("own_m3", "absolute_m3"), ratio("own", "lines"))
+    is_priced = F.col("cost").isNotNull()
+    return (
+        attach(pieces, costs, "consignment")
+        .groupBy("load", *account)
+        .agg(
+            *totals("volume_m3", "allocated_cost"),
+            total("allocated_cost", is_priced).alias("priced_charge"),
+            F.sum(F.col("cost") * share).alias("tariff_cost"),
+            total("own", is_part_load & ~is_priced, "bigint").alias("unpriced_lines"),
+        )
+        .transform(attach, _loads(run).select(load, "delivered_on", "capacity_m3"), "load")
+        .transform(attach, _carrier_names(run), "carrier_id")
+        .select(
+            "load.*", *account, "carrier_name", "delivered_on", "capacity_m3", "volume_m3",
+            _load_pct(),
+            "allocated_cost", "priced_charge", "tariff_cost",
+            percent("priced_charge", "tariff_cost").alias("charged_pct"),
+            "unpriced_lines",
+        )
+    )
+
+
+FREIGHT_AUDIT = Report("freight_audit", build_freight_audit, key=("trip_no", "delivery_no"))
+
+
+def freight_audit(spark: SparkSession, source: str | Sources, **options) -> DataFrame:
+    """Load each truck load by cost centre, carrier and charge type, with what part loads were charged against tariff.
+
+    A part load's cost, as in ``delivery_cost``, is shared among all lines of its consignment by absolute volume, or
+    equally if they have none. ``charged_pct`` compares only the lines that have a price; the others are counted.
+    """
+    return FREIGHT_AUDIT.publish(spark, source, **options)
+
+
 def carrier_scorecard(spark: SparkSession, source: str | Sources, **options) -> DataFrame:
     """How full each carrier's trucks ran and what a cubic metre cost, per month, cost centre and charge type.
 
@@ -148,12 +213,11 @@ def carrier_scorecard(spark: SparkSession, source: str | Sources, **options) ->
         "cost_per_m3": ratio(total("allocated_cost"), total("volume_m3")),
         "fill_pct": percent(total("load_m3", is_rated), total("capacity_m3", is_rated)),
     }
-    names = run.sources.parties().selectExpr("party_id AS carrier_id", "party_name AS carrier_name")
     return (
         attach(shares, loads, "load")
         .groupBy("month_start", *account)
         .agg(*(score.alias(name) for name, score in scores.items()))
-        .join(names, "carrier_id", "left")
+        .join(_carrier_names(run), "carrier_id", "left")
         .select("month_start", *account, "carrier_name", *scores)
     )
 

@@ -10,7 +10,7 @@ from millbook.functions.dates import day_of, in_years
 from millbook.functions.numbers import or_zero
 from millbook.functions.text import or_empty
 from millbook.operators.joins import attach
-from millbook.operators.ranges import span_join, winning_spans
+from millbook.operators.ranges import Timeline, winning_spans
 from millbook.operators.reshape import once_per_id
 from millbook.plans import Report, Run
 from millbook.reports.common import SALES, class_names, documents, group_code
@@ -43,7 +43,7 @@ def build_price_agreements(run: Run) -> DataFrame:
     )
 
 
-PRICE_AGREEMENTS = Report("price_agreements", build_price_agreements)
+PRICE_AGREEMENTS = Report("price_agreements", build_price_agreements, order=("item_code", "price_list"))
 
 
 def price_agreements(spark: SparkSession, source: str | Sources, **options) -> DataFrame:
@@ -120,10 +120,10 @@ def order_price_check(spark: SparkSession, source: str | Sources, **options) ->
         return F.struct("item_code", party_id.cast("bigint").alias("party_id"))
 
     offers = terms.withColumns({"buyer": buyer(F.col("party_id")), "term": F.struct("term_id", "rate")})
-    spans = winning_spans(offers, "buyer", "term")
+    prices = Timeline(winning_spans(offers, "buyer", "term"), "buyer")
     checked = once_per_id(lines, "doc_line_id", "item_code", "party_id", "ordered_on", "unit_price")
     for name, party_id in {"own": F.col("party_id"), "general": F.lit(None)}.items():
-        checked = span_join(checked.withColumn("buyer", buyer(party_id)), "ordered_on", spans, "buyer")
+        checked = prices.lookup(checked.withColumn("buyer", buyer(party_id)), "ordered_on")
         checked = checked.withColumnRenamed("term", name)
     term = F.coalesce("own", "general")
     paid, listed = F.col("unit_price"), term["rate"]

@@ -167,5 +167,5 @@ def test_winning_spans_equal_brute_force(timeline):
         holding = [(s, n) for k, s, end, n in versions if k == key and s and day and s <= day <= (end or dt.date.max)]
         return max(holding, default=(None, None))[1]
 
-    found = ranges.span_join(probe_rows, "day", ranges.winning_spans(version_rows, "key", "id"), "key").collect()
+    found = ranges.Timeline(ranges.winning_spans(version_rows, "key", "id"), "key").lookup(probe_rows, "day").collect()
     assert sorted(map(tuple, found), key=repr) == sorted(((*probe, winner(*probe)) for probe in probes), key=repr)
