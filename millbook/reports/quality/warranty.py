@@ -36,8 +36,13 @@ def _sells_goods() -> Column:
     return F.col("grade").isin(*_SELLING_GRADES)
 
 
-def _of_both_years(rows: DataFrame, run: Run) -> DataFrame:
-    return rows.where(run.year_ago_slice("created_at")).withColumn("is_now", in_years("created_at", run.date))
+def sold_lines(run: Run) -> DataFrame:
+    """Shipped lines of any date that name a selling warehouse by its current code."""
+    return shipments(run).join(run.sources.lookup("WAREHOUSE", "warehouse", where=_sells_goods()), "warehouse")
+
+
+def _of_both_years(rows: DataFrame, run: Run, source: str = "document_lines") -> DataFrame:
+    return rows.where(run.year_ago_slice("created_at", source)).withColumn("is_now", in_years("created_at", run.date))
 
 
 def graded_shipments(run: Run) -> DataFrame:
@@ -84,20 +89,20 @@ def intake_lines(run: Run) -> DataFrame:
     """Warranty intake by any route, without cancelled and imported visits. Exchanges count for this year only."""
     kind = F.col("kind")
     is_void = (kind == "ONSITE") & (F.col("status").eqNullSafe("CANCEL") | F.col("sub_type").eqNullSafe("IMPORT"))
-    return _of_both_years(run.sources.requests(*ROUTES), run).where(~is_void & ((kind != "EXCHANGE") | F.col("is_now")))
+    lines = _of_both_years(run.sources.requests(*ROUTES), run, "request_lines")
+    return lines.where(~is_void & ((kind != "EXCHANGE") | F.col("is_now")))
 
 
-def _latest_findings(run: Run) -> DataFrame:
+def _latest_findings(lines: DataFrame, run: Run) -> DataFrame:
     """Per service-centre line: how many findings share its latest time, and how many of those confirm a fault."""
     is_fault = (F.col("action_key") == "OK") & (F.col("fault_group") == "TECH")
     counts = {
         "findings": F.count("*"),
         "faults": F.count_if(is_fault),
         "advised": F.count_if(is_fault & (F.col("outcome") == _ADVICE)),
-        "graded": F.count_if(is_fault & (F.col("outcome") == _GRADING)),
     }
     per_time = (
-        run.sources.steps("WARRANTY")
+        run.history_of(lines, run.sources.steps("WARRANTY"), "line_id")
         .where(F.col("acted_at").isNotNull())
         .groupBy("line_id", "acted_at")
         .agg(*(count.alias(name) for name, count in counts.items()))
@@ -111,7 +116,7 @@ def classify_intake(lines: DataFrame, run: Run, *group: str | Column) -> DataFra
     A service-centre line counts once for each of its latest findings. A fault is technical if it was confirmed under
     warranty; an exchange needs only the fault group. Mere advice and paid services are excluded this year but were not
     last year. A visit that repaired nothing is technical only for the featured class. Appraised units are confirmed
-    faults that were only graded.
+    faults that a visit only graded.
     """
     route, is_now, is_covered = F.col("kind"), F.col("is_now"), F.col("is_covered")
     outcome = or_empty("outcome")
@@ -128,13 +133,11 @@ def classify_intake(lines: DataFrame, run: Run, *group: str | Column) -> DataFra
             {"CENTRE": centre_faults, "ONSITE": (is_covered & is_confirmed_visit).cast("int")},
             in_fault_group.cast("int"),
         ),
-        "appraised": decode(
-            route, {"CENTRE": F.col("graded"), "ONSITE": (is_confirmed_visit & (outcome == _GRADING)).cast("int")}
-        ),
+        "appraised": ((route == "ONSITE") & is_confirmed_visit & (outcome == _GRADING)).cast("int"),
     }
     is_excused = F.col("repaired_nothing") & ~F.col("class1").eqNullSafe(run.rules.featured_class)
     return (
-        lines.join(_latest_findings(run), "line_id", "left")
+        lines.join(_latest_findings(lines, run), "line_id", "left")
         .groupBy("item_code", route.alias("route"), repaired_nothing.alias("repaired_nothing"), *group)
         .agg(*(total(F.col("quantity") * count).alias(name) for name, count in times.items()))
         .join(run.sources.items().select("item_code", "class1", "industry"), "item_code")
@@ -183,8 +186,7 @@ def build_warranty_rate(run: Run) -> DataFrame:
             "item_code", F.when(~is_now, quantity).alias(f"{name}_last"), F.when(is_now, quantity).alias(f"{name}_now")
         )
 
-    selling = run.sources.lookup("WAREHOUSE", "warehouse", where=_sells_goods())
-    sold = _of_both_years(shipments(run), run).join(selling, "warehouse")
+    sold = _of_both_years(sold_lines(run), run)
     facts = [by_year(sold, "sold"), returns_by_item(run), by_year(intake_lines(run), "intake")]
     return warranted_items(run).select("item_code", "industry").join(merge_measures(facts, "item_code"), "item_code")
 

@@ -5,13 +5,12 @@ WITH channels AS (
     SELECT DISTINCT w.party_id AS dealer, i.item_code AS dealt
     FROM warranty_records w JOIN item_master i USING (industry) WHERE kind = 'DEALER'
 ), shipped AS (
-    SELECT item_code, year(created_at) = 2025 AS is_now, w.grade = 'B' AS is_b, c.channel, p.chain, quantity,
+    SELECT item_code, year(created_at) = 2025 AS is_now, w.grade = 'B' AS is_b, c.channel, quantity,
            EXISTS (FROM dealers WHERE dealer = d.party_id AND dealt = d.item_code) AS listed
     FROM document_lines d
     JOIN master_codes w ON w.kind = 'WAREHOUSE' AND w.grade IN ('A', 'B', 'D')
          AND (w.code = warehouse OR (year(created_at) = 2025 AND w.old_code = warehouse))
     LEFT JOIN channels c ON c.code = trim(d.cost_center)
-    LEFT JOIN parties p ON p.party_id = d.party_id
     WHERE d.kind = 'NOTE' AND order_type = 'V' AND year(created_at) IN (2024, 2025)
 ), findings AS (
     SELECT * FROM process_steps
@@ -42,8 +41,7 @@ WITH channels AS (
            if(is_b, 0, sold_last) AS a_last, if(is_b, sold_last, 0) AS b_last,
            if(is_b, 0, sold_now) AS a_now, if(is_b, sold_now, 0) AS b_now,
            if(channel = 'GT', sold_now, 0) AS gt_sold,
-           if(listed, gt_sold, 0) AS gt_sold_listed, if(listed, 0, gt_sold) AS gt_sold_unlisted,
-           if(chain = 'CH01', sold_now, 0) AS key_chain_sold
+           if(listed, gt_sold, 0) AS gt_sold_dealer, if(listed, 0, gt_sold) AS gt_sold_other
     FROM shipped
     UNION ALL BY NAME
     SELECT item_code, quantity AS returned_now FROM ledger_entries JOIN item_master USING (item_code)
@@ -57,17 +55,26 @@ WITH channels AS (
            if(route = 'ONSITE', technical_now, 0) AS onsite_technical,
            if(route = 'EXCHANGE', technical_now, 0) AS exchange_technical,
            if(channel = 'MT', technical_now, 0) AS mt_technical, if(channel = 'GT', technical_now, 0) AS gt_technical,
-           if(listed, gt_technical, 0) AS gt_technical_listed, if(listed, 0, gt_technical) AS gt_technical_unlisted,
-           if(is_key, technical_now, 0) AS key_chain_technical,
-           if(is_key AND confirmed AND result = 'RatingClassify', received_now, 0) AS key_chain_appraised
+           if(listed, gt_technical, 0) AS gt_technical_dealer, if(listed, 0, gt_technical) AS gt_technical_other,
+           if(is_key, technical_now, 0) AS key_technical,
+           if(is_key AND route = 'ONSITE' AND confirmed AND result = 'RatingClassify', received_now, 0) AS key_appraised
     FROM taken_in
-    UNION ALL BY NAME
-    SELECT item_code, if(code IS NULL, 0, quantity) AS technical_returns,
-           if(division = 223, quantity, 0) AS key_chain_technical_returns
-    FROM warranty_records LEFT JOIN channels ON code = cost_center
-    WHERE kind = 'RETURN' AND fault_group = 'TECH' AND year(received_on) = 2025 AND (code IS NOT NULL OR division = 223)
 ), per_item AS (
     SELECT item_code, coalesce(sum(COLUMNS(* EXCLUDE (item_code))), 0)::DECIMAL(28, 4) AS '\0' FROM units GROUP BY 1
+), undated AS (
+    SELECT item_code, quantity AS key_sold FROM document_lines d JOIN parties USING (party_id)
+    WHERE d.kind = 'NOTE' AND order_type = 'V' AND chain = 'CH01'
+      AND warehouse IN (SELECT code FROM master_codes WHERE kind = 'WAREHOUSE' AND grade IN ('A', 'B', 'D'))
+    UNION ALL BY NAME
+    SELECT item_code, round(quantity) AS mt_sellout FROM monthly_figures JOIN channels ON code = trim(cost_center)
+    WHERE kind = 'SELLOUT' AND channel = 'MT'
+    UNION ALL BY NAME
+    SELECT item_code, if(code IS NULL, 0, quantity) AS tech_returns, if(division = 223, quantity, 0) AS key_returns
+    FROM warranty_records LEFT JOIN channels ON code = cost_center WHERE kind = 'RETURN' AND fault_group = 'TECH'
+    UNION ALL BY NAME
+    SELECT item_code FROM item_master
+), all_time AS (
+    SELECT item_code, coalesce(sum(COLUMNS(* EXCLUDE (item_code))), 0)::DECIMAL(28, 4) AS '\0' FROM undated GROUP BY 1
 ), quotas AS (
     SELECT i.item_code, rate, improve_pct, max_pct
     FROM item_master i
@@ -80,17 +87,14 @@ WITH channels AS (
     WHERE d.kind = 'ORDER' AND order_type = 'B' AND created_at IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY item_code ORDER BY created_at DESC, doc_line_id DESC) = 1
 )
-SELECT DATE '2025-06-18' AS data_date, item_code, item_name, industry, b.name AS industry_name, class1,
-       k.name AS class_name, class6 AS segment, class7 AS origin, supplier_id, supplier_name,
-       coalesce(rate, 0) AS quota_pct, coalesce(improve_pct, 0) AS improve_pct, coalesce(max_pct, 0) AS max_pct,
-       per_item.* EXCLUDE (item_code),
-       (SELECT coalesce(sum(quantity), 0) FROM monthly_figures f JOIN channels c ON c.code = trim(f.cost_center)
-        WHERE f.kind = 'SELLOUT' AND f.item_code = i.item_code AND c.channel = 'MT' AND year(month_date) = 2025
-       )::DECIMAL(28, 4) AS mt_sell_out_year_total
-FROM item_master i
+SELECT DATE '2025-06-18' AS data_date, item_code, industry, supplier_id, supplier_name, a_last, b_last, sold_last, a_now,
+       b_now, returned_now, gt_sold, gt_sold_dealer, gt_sold_other, key_sold, mt_sellout, received_last, technical_last,
+       received_now AS received, technical_now AS technical, centre_technical, onsite_technical, exchange_technical,
+       mt_technical, gt_technical, gt_technical_dealer, gt_technical_other, key_technical, key_appraised, tech_returns,
+       key_returns, coalesce(rate, 0) AS quota_pct, coalesce(improve_pct, 0) AS improve_pct, coalesce(max_pct, 0) AS max_pct
+FROM item_master
 JOIN per_item USING (item_code)
+JOIN all_time USING (item_code)
 LEFT JOIN suppliers USING (item_code)
 LEFT JOIN quotas USING (item_code)
-JOIN master_codes b ON b.kind = 'INDUSTRY' AND b.code = industry
-JOIN master_codes k ON k.kind = 'CLASS1' AND k.code = class1
 WHERE is_off IS FALSE AND industry <> 'IND7'

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millbook.functions.aggregates import TOTAL, pivot_totals, total
+from millbook.functions.aggregates import pivot_totals, total
 from millbook.functions.dates import in_years
 from millbook.functions.text import is_blank
 from millbook.operators.joins import assemble, attach, flag_member
@@ -23,6 +23,16 @@ from millbook.sources import Sources
 # Beside its target, a quota names the percentage to improve on and the most that is tolerated.
 _QUOTA_LEVELS = ("improve_pct", "max_pct")
 
+_QUANTITIES = (
+    *("a_last", "b_last", "sold_last", "a_now", "b_now", "returned_now"),
+    *("gt_sold", "gt_sold_dealer", "gt_sold_other", "key_sold", "mt_sellout"),
+    *("received_last", "technical_last", "received", "technical"),
+    *("centre_technical", "onsite_technical", "exchange_technical"),
+    *("mt_technical", "gt_technical", "gt_technical_dealer", "gt_technical_other"),
+    *("key_technical", "key_appraised", "tech_returns", "key_returns"),
+)
+_DESCRIPTIONS = ("item_name", "industry_name", "class1", "class_name", "segment", "origin")
+
 
 def _with_dealership(rows: DataFrame, run: Run, spread_by: str) -> DataFrame:
     """Add ``deals_in``, the industries for which the row's party is a listed dealer. Few such lists differ."""
@@ -37,8 +47,8 @@ def _general_trade(value: str, name: str) -> list[Column]:
     is_listed = F.array_contains("deals_in", F.col("industry")).eqNullSafe(True)
     return [
         total(value, in_trade).alias(f"gt_{name}"),
-        total(value, in_trade & is_listed).alias(f"gt_{name}_listed"),
-        total(value, in_trade & ~is_listed).alias(f"gt_{name}_unlisted"),
+        total(value, in_trade & is_listed).alias(f"gt_{name}_dealer"),
+        total(value, in_trade & ~is_listed).alias(f"gt_{name}_other"),
     ]
 
 
@@ -48,23 +58,21 @@ def _with_channel(rows: DataFrame, run: Run) -> DataFrame:
 
 
 def _sales(run: Run) -> DataFrame:
-    key_stores = run.sources.parties().where(F.col("chain") == run.rules.key_chain)
     per_customer = (
         _with_channel(warranty.graded_shipments(run), run)
         .groupBy("item_code", "is_now", "grade", "channel", "party_id")
         .agg(total("quantity").alias("quantity"))
     )
     return (
-        flag_member(per_customer, key_stores, "party_id", "in_key_chain")
-        .transform(_with_dealership, run, "item_code")
-        .groupBy("item_code", "is_now", "grade", "channel", "in_key_chain", "deals_in")
+        _with_dealership(per_customer, run, "item_code")
+        .groupBy("item_code", "is_now", "grade", "channel", "deals_in")
         .agg(total("quantity").alias("quantity"))
         .join(run.sources.items().select("item_code", "industry"), "item_code")
         .groupBy("item_code")
         .agg(
             *warranty.units_by_grade(),
             *_general_trade("quantity", "sold"),
-            total("quantity", F.col("is_now") & F.col("in_key_chain")).alias("key_chain_sold"),
+            total("quantity", ~F.col("is_now")).alias("sold_last"),
         )
     )
 
@@ -80,42 +88,36 @@ def _intake(run: Run) -> DataFrame:
         warranty.classify_intake(lines, run, "is_now", "channel", "in_key_chain", "deals_in")
         .groupBy("item_code")
         .agg(
-            *pivot_totals("received", is_now, {"received_last": False, "received_now": True}),
-            *pivot_totals("technical", is_now, {"technical_last": False, "technical_now": True}),
+            *pivot_totals("received", is_now, {"received_last": False, "received": True}),
+            *pivot_totals("technical", is_now, {"technical_last": False, "technical": True}),
             *pivot_totals("technical", "route", routes, is_now),
             total("technical", is_now & (F.col("channel") == "MT")).alias("mt_technical"),
             *_general_trade("technical", "technical"),
-            total("technical", is_now & F.col("in_key_chain")).alias("key_chain_technical"),
-            total("appraised", is_now & F.col("in_key_chain")).alias("key_chain_appraised"),
+            total("technical", is_now & F.col("in_key_chain")).alias("key_technical"),
+            total("appraised", is_now & F.col("in_key_chain")).alias("key_appraised"),
         )
     )
 
 
-def _technical_returns(run: Run) -> DataFrame:
-    """This year's goods that were taken back and found faulty: through a known cost centre, and by the key chain."""
-    is_recent = in_years("received_on", run.date) & run.day_slice("received_on")
-    returns = run.sources.warranty_records("RETURN").where((F.col("fault_group") == "TECH") & is_recent)
-    is_own, by_key_chain = F.col("is_own"), F.col("division") == run.rules.key_chain_division
-    return (
-        flag_member(returns, run.sources.lookup("COST_CENTER", "cost_center"), "cost_center", "is_own")
-        .where(is_own | by_key_chain)
-        .select(
+def _all_time_totals(run: Run) -> DataFrame:
+    """Per item: sales to the key chain, the modern trade's sell-out, and goods taken back and found faulty."""
+    key_stores = run.sources.parties().where(F.col("chain") == run.rules.key_chain).select("party_id")
+    sold = warranty.sold_lines(run).groupBy("item_code", "party_id").agg(total("quantity").alias("key_sold"))
+    sell_out = _with_channel(run.sources.figures("SELLOUT"), run).where(F.col("channel") == "MT")
+    returns = run.sources.warranty_records("RETURN").where(F.col("fault_group") == "TECH")
+    facts = [
+        attach(sold, key_stores, "party_id", "left_semi").drop("party_id"),
+        sell_out.select("item_code", F.round("quantity").alias("mt_sellout")),
+        flag_member(returns, run.sources.lookup("COST_CENTER", "cost_center"), "cost_center", "is_own").select(
             "item_code",
-            F.when(is_own, F.col("quantity")).alias("technical_returns"),
-            F.when(by_key_chain, F.col("quantity")).alias("key_chain_technical_returns"),
-        )
-    )
+            F.when(F.col("is_own"), F.col("quantity")).alias("tech_returns"),
+            F.when(F.col("division") == run.rules.key_chain_division, F.col("quantity")).alias("key_returns"),
+        ),
+    ]
+    return merge_measures(facts, "item_code")
 
 
 def build_warranty_rate_sheet(run: Run) -> DataFrame:
-    facts = [_sales(run), warranty.returns_by_item(run), _intake(run), _technical_returns(run)]
-    units = merge_measures(facts, "item_code")
-    sell_out = (
-        _with_channel(run.sources.figures("SELLOUT"), run)
-        .where((F.col("channel") == "MT") & in_years("month_date", run.date))
-        .groupBy("item_code")
-        .agg(total("quantity").alias("mt_sell_out_year_total"))
-    )
     items = warranty.warranted_items(run).select(
         "item_code", "item_name", "industry", "class1", "class3",
         F.col("class6").alias("segment"),
@@ -123,28 +125,27 @@ def build_warranty_rate_sheet(run: Run) -> DataFrame:
     )
     items = (
         warranty.with_quota(items, run, *_QUOTA_LEVELS)
-        .join(class_names(run), "class1")
-        .join(run.sources.lookup("INDUSTRY", "industry", F.col("name").alias("industry_name")), "industry")
-        .join(units, "item_code")
+        .join(class_names(run), "class1", "left")
+        .join(run.sources.lookup("INDUSTRY", "industry", F.col("name").alias("industry_name")), "industry", "left")
+        .join(merge_measures([_sales(run), warranty.returns_by_item(run), _intake(run)], "item_code"), "item_code")
         .join(last_purchases(run), "item_code", "left")
     )
-    return assemble(items, [sell_out], "item_code").select(
-        "item_code", "item_name", "industry", "industry_name", "class1", "class_name", "segment", "origin",
-        "supplier_id", "supplier_name", "quota_pct", *_QUOTA_LEVELS,
-        *((F.col(f"a_{year}") + F.col(f"b_{year}")).cast(TOTAL).alias(f"sold_{year}") for year in ("last", "now")),
-        *units.columns[1:],
-        "mt_sell_out_year_total",
+    return assemble(items, [_all_time_totals(run)], "item_code").select(
+        "item_code", "industry", "supplier_id", "supplier_name", *_QUANTITIES, "quota_pct", *_QUOTA_LEVELS,
+        *_DESCRIPTIONS,
     )
 
 
-WARRANTY_RATE_SHEET = Report("warranty_rate_sheet", build_warranty_rate_sheet, key=("item_code",))
+WARRANTY_RATE_SHEET = Report(
+    "warranty_rate_sheet", build_warranty_rate_sheet, key=("item_code",), stored_only=_DESCRIPTIONS
+)
 
 
 def warranty_rate_sheet(spark: SparkSession, source: str | Sources, **options) -> DataFrame:
     """Load per item: sales by grade and channel, returns, faults by route, channel and chain, supplier and quota.
 
-    It lists warranted items of a known class and industry that had sales, returns or intake. Later runs read their own
-    day and the same day a year before, so the quantities add up over load days. The exception is
-    ``mt_sell_out_year_total``: stores report by month, so every load restates the modern trade's whole year.
+    It lists the warranted items that had sales, ledger returns or intake. Later runs read their own day and the same
+    day a year before, so the quantities add up over load days. The exceptions are ``key_sold``, ``mt_sellout`` (each
+    store's figure in whole units), ``tech_returns`` and ``key_returns``, which every load restates over all history.
     """
     return WARRANTY_RATE_SHEET.publish(spark, source, **options)

@@ -255,7 +255,7 @@ def test_a_dealer_is_listed_for_one_industry_only(spark, extracts):
         warranty_records=[{"kind": "DEALER", "party_id": n, "industry": f"IND{n}"} for n in (1, 1, 2)],
     )
     sheet = warranty_rate_sheet(spark, folder)
-    shown = ("gt_sold_listed", "gt_sold_unlisted", "gt_technical_listed", "gt_technical_unlisted")
+    shown = ("gt_sold_dealer", "gt_sold_other", "gt_technical_dealer", "gt_technical_other")
     assert rows_of(sheet, *shown) == [(1, 3, 2, 1)]
 
 

@@ -76,9 +76,10 @@ def test_the_sheet_shows_technical_returns_and_the_levels_of_its_own_quota(spark
         warranty_records=[{**taken_back, "cost_center": "C", "quantity": 2**n, **v} for n, v in enumerate(variants)],
         dated_terms=[{"kind": "QUOTA", "class1": "C02", "rate": n, "created_at": f"2025-01-0{n}"} for n in (1, 2)],
         term_levels=[{"term_id": 1, "improve_pct": 8, "max_pct": 9}, {"term_id": 2, "max_pct": 3}],
+        request_lines=[{"kind": "CENTRE", "item_code": "A", "created_at": "2025-01-01"}],
     )
-    shown = ("technical_returns", "key_chain_technical_returns", "quota_pct", "improve_pct", "max_pct")
-    assert rows_of(warranty_rate_sheet(spark, folder), *shown) == [(3, 6, 2, 0, 3)]
+    shown = ("tech_returns", "key_returns", "quota_pct", "improve_pct", "max_pct")
+    assert rows_of(warranty_rate_sheet(spark, folder), *shown) == [(19, 6, 2, 0, 3)]
 
 
 def test_reliability_skips_rejected_requests_and_repairs_that_end_before_they_begin(spark, extracts):
