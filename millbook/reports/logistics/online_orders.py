@@ -8,11 +8,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millbook.functions.aggregates import last_by, reversed_id, total
-from millbook.functions.dates import ONE_DAY, day_of, month_start
+from millbook.functions.dates import ONE_DAY, day_of, elapsed, month_start
 from millbook.functions.numbers import PRODUCT, exact_product
 from millbook.functions.text import decode
 from millbook.operators.joins import attach, flag_member, latest_per_key
 from millbook.operators.ranges import best_in_force, interval_join
+from millbook.operators.reshape import stack
 from millbook.plans import DEFAULT_RUN_DATE, Report, Run
 from millbook.plans.report import awaits_first_load
 from millbook.reports.common import of_known_items
@@ -25,6 +26,8 @@ STAGES = ("PICK", "PACK", "HANDOVER")
 # The status with which each marketplace says that an order is ready for collection.
 _READY_STATUSES = {"MK1": "PROCESSED", "MK2": "packed", "MK3": "AWAITING_COLLECTION"}
 
+_STATUS_FILTERS = ("marketplace", "warehouse", "handled_by")
+
 
 def stage_reached() -> Column:
     """1, 2 or 3 for a step that brings its order to that stage: any pick, a finished packing, a handover out."""
@@ -54,12 +57,14 @@ def _bundle_terms(run: Run) -> DataFrame:
     return run.sources.terms("BUNDLE").where(F.col("is_active") & F.col("component").isNotNull())
 
 
+def _events(run: Run) -> DataFrame:
+    """The steps by which a known user, with their full ``name``, brought an order to a stage."""
+    steps = run.sources.steps(*STAGES).where(stage_reached().isNotNull())
+    return steps.join(run.sources.lookup("USER", "user_name", "name"), "user_name")
+
+
 def build_order_status(run: Run) -> DataFrame:
-    events = (
-        run.sources.steps(*STAGES)
-        .where(stage_reached().isNotNull() & run.since_slice("acted_at"))
-        .join(run.sources.lookup("USER", "user_name"), "user_name", "left_semi")
-    )
+    events = _events(run).where(run.since_slice("acted_at", of="process_steps"))
     leading = latest_per_key(
         events,
         "order_no",
@@ -67,10 +72,11 @@ def build_order_status(run: Run) -> DataFrame:
         _status().alias("status"),
         F.col("acted_at").alias("event_at"),
         F.col("tracking_no").alias("event_tracking_no"),
+        F.col("user_name").alias("handled_by"),
     )
     of_moving_orders = run.batch_filter(events, "order_no")
     lines = of_moving_orders(_online_lines(run))
-    items = _ordered_items(lines, run, "ordered_on", "quantity", "tracking_no", "marketplace")
+    items = _ordered_items(lines, run, "ordered_on", "quantity", "tracking_no", "marketplace", "warehouse")
     moving = attach(items, leading, "order_no", "inner")
     components = best_in_force(lines, "ordered_on", _bundle_terms(run), "item_code", "component", F.min)
     resolved = attach(moving, components, ["item_code", "ordered_on"]).withColumns(
@@ -82,13 +88,11 @@ def build_order_status(run: Run) -> DataFrame:
         "order_no", "ordered_item", "status", "event_at", "item_code",
         F.coalesce("packed", "quantity").alias("quantity"),
         F.coalesce("event_tracking_no", "tracking_no").alias("tracking_no"),
-        "marketplace",
+        *_STATUS_FILTERS,
     )
 
 
-ORDER_STATUS = Report(
-    "order_status", build_order_status, key=("order_no", "ordered_item"), stored_only=("marketplace",)
-)
+ORDER_STATUS = Report("order_status", build_order_status, key=("order_no", "ordered_item"), stored_only=_STATUS_FILTERS)
 
 
 def order_status(
@@ -102,7 +106,8 @@ def order_status(
     """Load and return the online order lines that have moved since the start of the run date.
 
     A bundle is shown as its first component as of the day it was ordered, and what was packed overrides what was
-    ordered. A new table first gets all history under the day before, so the result is always one day's changes.
+    ordered. A new table first gets all history under the day before, so the result is always one day's changes. The
+    table also keeps the line's ``marketplace`` and ``warehouse``, and whom the order was last ``handled_by``.
     """
     options["target_dir"] = target_dir or scratch_folder(spark, "reports")
     if awaits_first_load(ORDER_STATUS.table(spark, options["target_dir"])):
@@ -141,6 +146,51 @@ def order_status_full(spark: SparkSession, source: str | Sources, **options) ->
     )
 
 
+def build_order_handling(run: Run) -> DataFrame:
+    lines, events, stages = _online_lines(run), _events(run), dict(zip(("picked", "packed", "handed"), STAGES))
+    news = [
+        lines.where(run.since_slice("created_at", of="document_lines")),
+        events.where(run.since_slice("acted_at", of="process_steps")),
+    ]
+    of_active_orders = run.batch_filter(stack(rows.select("order_no") for rows in news), "order_no")
+
+    header = ["warehouse", "marketplace", F.col("created_at").alias("ordered_at")]
+    orders = latest_per_key(of_active_orders(lines), "order_no", [reversed_id("doc_line_id")], *header)
+
+    def latest(stage: str) -> Column:
+        fields = {"by": "user_name", "name": "name", "at": "acted_at"}
+        event = F.struct(*(F.col(column).alias(f"{stage}_{field}") for field, column in fields.items()))
+        return last_by(event, "acted_at", "step_id", where=F.col("kind") == stages[stage]).alias(stage)
+
+    return (
+        orders.join(of_active_orders(events).groupBy("order_no").agg(*map(latest, stages)), "order_no", "left")
+        .select(*orders.columns, *(f"{stage}.*" for stage in stages))
+        # A line added to an older order is no news by itself.
+        .withColumn("active_at", F.greatest("ordered_at", *(f"{stage}_at" for stage in stages)))
+        .where(run.since_slice("active_at"))
+        .drop("active_at")
+        .select(
+            "*",
+            F.coalesce("handed_by", "packed_by", "picked_by").alias("last_handler"),
+            elapsed("MINUTE", "ordered_at", "picked_at").alias("pick_minutes"),
+            elapsed("MINUTE", "picked_at", "packed_at").alias("pack_minutes"),
+            elapsed("MINUTE", "packed_at", "handed_at").alias("handover_minutes"),
+        )
+    )
+
+
+ORDER_HANDLING = Report("order_handling", build_order_handling, key=("order_no",))
+
+
+def order_handling(spark: SparkSession, source: str | Sources, **options) -> DataFrame:
+    """Load who last picked, packed and handed over each online order, and the whole minutes that each stage took.
+
+    Warehouse, marketplace and order time are those of the order's first line. Steps logged out of order give negative
+    minutes. Later runs take the orders placed or moved since the start of the run date, with all their steps.
+    """
+    return ORDER_HANDLING.publish(spark, source, **options)
+
+
 def bundle_component_demand(spark: SparkSession, source: str | Sources, **options) -> DataFrame:
     """Monthly online demand per real item: each bundle gives way to the components valid when it was ordered."""
     run = Run.of(spark, source, **options)

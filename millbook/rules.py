@@ -29,6 +29,7 @@ class Rules:
 
     stock_accounts: str = "156"
     receivable_accounts: str = "131"
+    revenue_accounts: str = "511"
     quality_accounts: str = "6427"
     #: The stock account on which finished goods are received.
     goods_account: str = "156100"

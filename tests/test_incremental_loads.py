@@ -18,11 +18,15 @@ def only(condition):
 
 LEDGER_DAY = {"ledger_entries": only(f"posted_on{DAY}")}
 FIGURES_MONTH = {"monthly_figures": only(f"month_date{JUNE}")}
+TRUCKS_DAY = {
+    "delivery_lines": f"SELECT * REPLACE (if(delivered_on{DAY}, delivery_type, NULL) AS delivery_type) FROM stored"
+}
 NOTES_DAY = {"document_lines": only(f"kind <> 'NOTE' OR created_at{DAY}")}
+# Other days' notes lose only their date, because the totals over all history still count them.
 BOTH_YEARS = LEDGER_DAY | {
-    "document_lines": only(f"kind <> 'NOTE' OR created_at{DAY} OR created_at{YEAR_AGO}"),
+    "document_lines": f"""SELECT * REPLACE (
+        if(kind <> 'NOTE' OR created_at{DAY} OR created_at{YEAR_AGO}, created_at, NULL) AS created_at) FROM stored""",
     "request_lines": only(f"created_at{DAY} OR created_at{YEAR_AGO}"),
-    "warranty_records": only(f"kind <> 'RETURN' OR received_on{DAY}"),
 }
 
 # The second day's batch is the report's SQL over these views of its sources...
@@ -40,9 +44,8 @@ SLICED_INPUTS = {
     "staff_performance": FIGURES_MONTH,
     "storage_costs": FIGURES_MONTH,
     "store_coverage": {"monthly_figures": only(f"kind <> 'COVER' OR month_date{JUNE}")},
-    "truck_load": {
-        "delivery_lines": f"SELECT * REPLACE (if(delivered_on{DAY}, delivery_type, NULL) AS delivery_type) FROM stored"
-    },
+    "truck_load": TRUCKS_DAY,
+    "freight_audit": TRUCKS_DAY,
     "maintenance_hours": {
         "work_tasks": f"""SELECT * REPLACE (if(end_on{DAY}, line_id, NULL) AS line_id,
                                             if(end_on{DAY}, performer, NULL) AS performer) FROM stored"""
@@ -60,6 +63,7 @@ SLICED_OUTPUTS = {
     "delivery_cost": f"delivered_on{DAY}",
     "inbound_outbound": f"month_start{JUNE}",
     "gate_config": "gate NOT IN (SELECT gate FROM first_day)",
+    "order_handling": "greatest(ordered_at, picked_at, packed_at, handed_at) >= '2025-06-18'",
     "item_catalog": MODIFIED,
     "machine_register": MODIFIED,
     "test_requests": f"request_id IN (SELECT request_id FROM request_lines WHERE kind = 'TEST' AND {MODIFIED})",

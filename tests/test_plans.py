@@ -11,6 +11,7 @@ from millbook.reports.finance.receivables import DEBT_SUMMARY
 from millbook.reports.finance.ledger_checks import screen_ledger
 from millbook.reports.logistics.fulfilment import FULFILMENT_SLA
 from millbook.reports.planning.sheet import build_stock_control_sheet, sheet_cells
+from millbook.sources import PartitionedTable
 from tests.support import plan_of, settings, shuffled_rows, started_together, write_extracts
 
 REPORTS = catalog.reports()
@@ -20,8 +21,11 @@ PLAIN_QUERIES = {
     if name not in REPORTS and query.__module__.startswith("millbook.reports")
 }
 
-# Queries that materialize a set of keys and broadcast it if its count is under a limit.
-COUNTS_ITS_KEYS = {"carrier_scorecard", "machine_downtime", "source_checks", "truck_load"}
+# Queries that materialize keys or a timeline and broadcast them if their count is under a limit.
+COUNTS_ITS_KEYS = {
+    *("carrier_scorecard", "machine_downtime", "source_checks", "truck_load", "order_status", "order_price_check"),
+    *("bundle_component_demand", "issues_at_historic_cost", "warehouse_utilisation", "freight_audit", "stockout_spells"),
+}
 
 
 class TestEveryPlan:
@@ -110,10 +114,11 @@ class TestLaterRuns:
     @staticmethod
     def shuffled(request, spark, tmp_path_factory):
         folders = [write_extracts(tmp_path_factory.mktemp("history"), orders_with_history(n)) for n in (30, 300)]
-        marks = spark.sql("SELECT TIMESTAMP_NTZ '2025-06-17' AS created_at, created_at AS modified_at")
+        target = PartitionedTable(spark, str(tmp_path_factory.mktemp("target")), "day")
+        target.rebuild(spark.sql("SELECT 1 AS day, TIMESTAMP_NTZ '2025-06-17' AS created_at, created_at AS modified_at"))
 
         def measure(name):
-            runs = (replace(Run.of(spark, folder), incremental=True, read_target=lambda: marks) for folder in folders)
+            runs = (replace(Run.of(spark, folder), incremental=True, target=target) for folder in folders)
             return [sum(count for _, count in shuffled_rows(REPORTS[name].build(run))) for run in runs]
 
         nothing_is_small = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -125,7 +130,7 @@ class TestLaterRuns:
         [
             *("order_status", "fulfilment_sla", "fulfilment_by_industry", "delivery_cost", "truck_load"),
             *("branch_transfers", "inbound_delivery_trace", "shipment_punctuality", "request_versions"),
-            *("maintenance_requests", "development_requests", "test_requests"),
+            *("maintenance_requests", "development_requests", "test_requests", "order_handling", "freight_audit"),
         ],
     )
     def test_ten_times_the_unrelated_history_shuffles_no_more_rows(self, shuffled, name):
