@@ -13,7 +13,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from millbook.llm.arrays import binary_slices, flat_bytes, offsets_of
-from millbook.llm.word_splitting import SPLIT_LOOKAHEAD, byte_symbols, word_starts
+from millbook.llm.word_splitting import BYTE_SYMBOLS, SPLIT_LOOKAHEAD, word_starts
 
 # Words up to this many bytes are merged side by side. A longer one would keep all others waiting.
 _SHORT_WORD = 128
@@ -40,7 +40,7 @@ class Vocabulary:
     def __init__(self, definition: str):
         parsed = json.loads(definition)
         _require_plain_byte_level(parsed)
-        to_byte = {ord(symbol): byte for byte, symbol in enumerate(byte_symbols())}
+        to_byte = {ord(symbol): byte for byte, symbol in enumerate(BYTE_SYMBOLS)}
 
         def as_bytes(token: str) -> bytes:
             return token.translate(to_byte).encode("latin-1")

@@ -18,7 +18,7 @@ from tokenizers import Tokenizer, pre_tokenizers
 
 from millbook.functions import ColumnOrName
 from millbook.llm.arrays import WordMemo, binary_slices, flat_bytes, use_small_batches
-from millbook.llm.word_splitting import byte_symbols
+from millbook.llm.word_splitting import BYTE_SYMBOLS
 
 TOKEN_ID = np.dtype("<u4")
 
@@ -95,8 +95,8 @@ class PlainWords:
 
     @staticmethod
     def _spell(words: bytes) -> str:
-        spelled = codecs.charmap_decode(words.decode().lower().replace("\n", " ").encode(), "strict", byte_symbols())[0]
-        return spelled.replace(byte_symbols()[ord(" ")], " ")
+        spelled = codecs.charmap_decode(words.decode().lower().replace("\n", " ").encode(), "strict", BYTE_SYMBOLS)[0]
+        return spelled.replace(BYTE_SYMBOLS[ord(" ")], " ")
 
 
 class WordwiseTokenizer:

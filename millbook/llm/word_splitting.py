@@ -7,7 +7,7 @@ white space. Whether one starts at a character depends only on that character's
 from __future__ import annotations
 
 from functools import cache
-from itertools import chain, count
+from itertools import chain
 
 import numpy as np
 from tokenizers import Regex, normalizers
@@ -21,13 +21,9 @@ _OTHER, _LETTER, _DIGIT, _SPACE = range(4)
 _CONTRACTIONS = (b"'s", b"'t", b"'re", b"'ve", b"'m", b"'ll", b"'d")
 # Bytes that a byte-level vocabulary writes as themselves. The others are written as U+0100 onwards.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-
-
-@cache
-def byte_symbols() -> str:
-    """The character that stands for each byte in a byte-level vocabulary."""
-    spare = count(0x100)
-    return "".join(chr(byte if byte in _PRINTABLE else next(spare)) for byte in range(256))
+_UNPRINTABLE = [byte for byte in range(256) if byte not in _PRINTABLE]
+#: The character that stands for each byte in a byte-level vocabulary.
+BYTE_SYMBOLS = "".join(chr(byte if byte in _PRINTABLE else 0x100 + _UNPRINTABLE.index(byte)) for byte in range(256))
 
 
 @cache
