@@ -57,8 +57,14 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
-    """What every document loses to repeated strings of 400 bytes, and a digest of what remains."""
-    cleaned = remove_repeated_bytes(read_table(spark, folder, "documents").select("doc_id", "text"), length=400)
+    """What every document loses to repeated strings of 400 bytes, and a digest of what remains.
+
+    Passages of fifty to seventy words are often too short to be cut. ``n_repeated`` shows those too: it counts the bytes
+    in repeated strings of 250.
+    """
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    cleaned = remove_repeated_bytes(docs, length=400, flag_length=250)
+    flagged = F.aggregate("flagged_spans", F.lit(0).cast("long"), lambda sum_, span: sum_ + span["end"] - span["start"])
     n_bytes = F.octet_length(or_empty("text")).cast("long")
     return cleaned.select(
         "doc_id",
@@ -66,6 +72,7 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
         (n_bytes - F.length("kept_bytes")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        flagged.alias("n_repeated"),
     )
 
 

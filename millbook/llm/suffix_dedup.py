@@ -4,13 +4,16 @@ One suffix array of the whole corpus would need a global sort of every byte. Ins
 has an *anchor*: the smallest hash among its shorter substrings. Equal windows have equal anchors, so shards dealt by
 anchor hold all occurrences of their windows. Neighbouring windows mostly share their anchor and travel as one
 *passage*, and a passage whose anchor occurs only once need not travel at all.
+
+Windows of several lengths are judged from the same suffix arrays. A longer window goes with the shortest one that it
+begins with.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -27,11 +30,17 @@ from millbook.sources.storage import broadcast_if_few
 
 # Windows hashed at a time. Their arrays stay in the processor's cache.
 _BLOCK = 1 << 15
-_RANGES = "key binary, start int, end int"
+# Fewer bytes than this repeat by chance too often to make an anchor.
+_MIN_ANCHOR = 32
+_RANGES = "key binary, length int, start int, end int"
 
 
 def remove_repeated_bytes(
-    docs: DataFrame, length: int = 400, shard_bytes: int = 1 << 20, max_passages: int = 3000
+    docs: DataFrame,
+    length: int = 400,
+    flag_length: int | None = None,
+    shard_bytes: int = 1 << 20,
+    max_passages: int = 3000,
 ) -> DataFrame:
     """Cut from every UTF-8 ``text`` each byte that lies in a string of ``length`` bytes which also starts elsewhere.
 
@@ -41,20 +50,27 @@ def remove_repeated_bytes(
     repeated row is another occurrence. Ids may be null or repeated, and no documents give no rows. A long text is
     searched whole, in many shards.
 
+    With a ``flag_length``, the runs that repeated strings of that length cover are added as ``flagged_spans``. They are
+    for review, and decide nothing about what is cut.
+
     ``shard_bytes`` is the mean size of a shard. An anchor with more than ``max_passages`` distinct passages is split by
     longer anchors. Neither changes the result.
     """
-    if length < 2:
-        raise ValueError("length must be at least 2")
+    outputs = {"spans": length} | ({} if flag_length is None else {"flagged_spans": flag_length})
+    lengths = sorted(set(outputs.values()))
+    if lengths[0] < 2:
+        raise ValueError("lengths must be at least 2")
     use_small_batches(docs.sparkSession)
     key = F.unhex(F.md5(F.concat_ws(":", "doc_id", F.xxhash64("text"))))
-    keyed = docs.select(other_columns(docs, ["spans", "kept_bytes"]), key.alias("key"))
+    keyed = docs.select(other_columns(docs, [*outputs, "kept_bytes"]), key.alias("key"))
     data = or_empty("row.text").cast("binary")
 
-    texts = keyed.select("key", data.alias("data"), F.lit(1).alias("copies")).where(F.length("data") >= length)
-    anchor_lengths = sorted({math.ceil(length / 4), length - length // 12, length})
-    found = _RepeatSearch(length, shard_bytes, max_passages).ranges(texts, anchor_lengths)
-    found = checkpoint(found.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("start", "end"))).alias("spans")))
+    texts = keyed.select("key", data.alias("data"), F.lit(1).alias("copies"))
+    search = _RepeatSearch(lengths, shard_bytes, max_passages)
+    found = search.ranges(texts, min(_MIN_ANCHOR, math.ceil(lengths[0] / 4)))
+    runs = {name: F.when(F.col("length") == size, F.struct("start", "end")) for name, size in outputs.items()}
+    lists = (F.sort_array(F.collect_list(run)).alias(name) for name, run in runs.items())
+    found = checkpoint(found.groupBy("key").agg(*lists))
 
     def between(start: Column, end: Column) -> Column:
         return F.substring("data", start + 1, end - start).cast("string")
@@ -62,77 +78,84 @@ def remove_repeated_bytes(
     kept = F.zip_with(F.array_prepend("spans.end", 0), F.array_append("spans.start", F.length("data")), between)
     return (
         attach(keyed, found, "key")
-        .withColumns({"spans": F.coalesce("spans", F.array()), "data": data})
+        .withColumns({name: F.coalesce(name, F.array()) for name in outputs} | {"data": data})
         .withColumn("kept_bytes", F.array_join(kept, "").cast("binary"))
-        .select("row.*", "spans", "kept_bytes")
+        .select("row.*", *outputs, "kept_bytes")
     )
 
 
 @dataclass(frozen=True)
 class _RepeatSearch:
-    """Finds repeated windows in texts given as ``key``, bytes ``data`` and their number of ``copies``."""
+    """Finds repeated windows of some ascending ``lengths`` in texts given as ``key``, bytes ``data`` and ``copies``."""
 
-    length: int
+    lengths: Sequence[int]
     shard_bytes: int
     max_passages: int
 
-    def ranges(self, texts: DataFrame, anchor_lengths: Sequence[int]) -> DataFrame:
-        """``key``, ``start`` and ``end`` of the runs that repeated windows cover in ``texts``.
+    def ranges(self, texts: DataFrame, anchor_length: int) -> DataFrame:
+        """``key``, ``start`` and ``end`` of the runs that repeated windows of each ``length`` cover in ``texts``.
 
         Equal passages are reduced to one with a count, and what is found in it goes back to all its occurrences.
         """
-        passages = self._passages(texts, anchor_lengths[0])
+        passages = self._passages(texts.where(F.length("data") >= self.lengths[0]), anchor_length)
         copies = F.least(F.sum("copies"), F.lit(2)).cast("int").alias("copies")
-        distinct = checkpoint(passages.groupBy(F.col("digest").alias("key"), "anchor", "data").agg(copies))
-        within = self._search(distinct, anchor_lengths[1:]).withColumnRenamed("key", "digest")
+        distinct = checkpoint(passages.groupBy(F.col("digest").alias("key"), "anchor", "windows", "data").agg(copies))
+        within = self._search(distinct, anchor_length).withColumnRenamed("key", "digest")
         found = attach(passages.select("key", "digest", "offset"), within, "digest", "inner")
-        return _merge_ranges(found.selectExpr("key", "offset + start AS start", "offset + end AS end"))
+        return _merge_ranges(found.selectExpr("key", "length", "offset + start AS start", "offset + end AS end"))
 
     def _passages(self, texts: DataFrame, anchor_length: int) -> DataFrame:
-        """``key``, ``copies``, ``anchor``, ``offset``, ``data`` and ``digest`` of each passage whose anchor repeats."""
-        locate = partial(_locate_passages, length=self.length, anchor_length=anchor_length)
-        places = checkpoint(texts.mapInArrow(locate, "key binary, copies int, anchor long, offset int, size int"))
+        """Each passage whose ``anchor`` repeats: its ``offset``, ``data``, number of ``windows`` and their ``digest``."""
+        locate = partial(_locate_passages, length=self.lengths[0], anchor_length=anchor_length)
+        places = checkpoint(texts.mapInArrow(locate, "key binary, copies int, anchor long, offset int, windows int"))
         repeated = places.groupBy("anchor").agg(F.sum("copies").alias("total")).where("total > 1")
-        place = F.struct("anchor", "offset", "size")
+        place = F.struct("anchor", "offset", "windows")
         wanted = attach(places, repeated, "anchor", "inner").groupBy("key").agg(F.collect_set(place).alias("places"))
 
         def cut(place: Column) -> Column:
-            return place.withField("data", F.substring("data", place["offset"] + 1, place["size"])).dropFields("size")
+            size = place["windows"] + (self.lengths[-1] - 1)
+            return place.withField("data", F.substring("data", place["offset"] + 1, size))
 
         passages = attach(texts, wanted, "key", "inner").select("key", "copies", F.inline(F.transform("places", cut)))
-        return checkpoint(passages.withColumn("digest", F.unhex(F.sha2("data", 256))))
+        digest = F.sha2(F.concat(F.concat(F.col("windows").cast("string"), F.lit(":")).cast("binary"), "data"), 256)
+        return checkpoint(passages.withColumn("digest", F.unhex(digest)))
 
-    def _search(self, distinct: DataFrame, longer_anchors: Sequence[int]) -> DataFrame:
+    def _search(self, distinct: DataFrame, anchor_length: int) -> DataFrame:
         """The repeated ranges of distinct passages.
 
-        Those of an anchor that has too many for one shard are searched as texts, with longer anchors. An anchor as long
-        as its window has just one passage, so that ends.
+        Those of an anchor that has too many for one shard are searched as texts, for each length by itself and with a
+        longer anchor. An anchor as long as its window has just one passage, so that ends.
         """
         crowded = checkpoint(distinct.groupBy("anchor").count().where(F.col("count") > self.max_passages))
-        if not longer_anchors or crowded.isEmpty():
+        if anchor_length == self.lengths[-1] or crowded.isEmpty():
             return self._sort_shards(distinct)
         crowded = broadcast_if_few(crowded)
         many, few = (distinct.join(crowded, "anchor", how) for how in ("left_semi", "left_anti"))
-        return self._sort_shards(few).union(self.ranges(checkpoint(many.drop("anchor")), longer_anchors))
+        many, found = checkpoint(many), self._sort_shards(few)
+        for length in self.lengths:
+            texts = many.select("key", F.substring("data", 1, F.col("windows") + (length - 1)).alias("data"), "copies")
+            longer = min(size for size in (length - length // 12, length) if size > anchor_length)
+            found = found.union(replace(self, lengths=[length]).ranges(texts, longer))
+        return found
 
     def _sort_shards(self, passages: DataFrame) -> DataFrame:
         shards = (passages.agg(F.sum(F.length("data"))).first()[0] or 0) // self.shard_bytes + 1
         # Sorting takes long for its bytes, so the tasks must not be merged by size.
         tasks = min(shards, int(passages.sparkSession.conf.get("spark.sql.shuffle.partitions")))
         dealt = passages.withColumn("shard", F.pmod(F.xxhash64("anchor"), shards)).repartition(tasks, "shard")
-        length = self.length
-        return dealt.groupBy("shard").applyInArrow(lambda shard: _repeated_ranges(shard, length), _RANGES)
+        lengths = self.lengths
+        return dealt.groupBy("shard").applyInArrow(lambda shard: _repeated_ranges(shard, lengths), _RANGES)
 
 
 def _merge_ranges(found: DataFrame) -> DataFrame:
-    """Make one of each ``key``'s ranges that touch or overlap."""
-    ordered = Window.partitionBy("key").orderBy("start", "end")
+    """Make one of the ranges of a ``key`` and ``length`` that touch or overlap."""
+    ordered = Window.partitionBy("key", "length").orderBy("start", "end")
     opens = F.col("start") > F.max("end").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
     return (
         found.distinct()
         .withColumn("opens", opens)
         .withColumn("span", F.count_if("opens").over(ordered))
-        .groupBy("key", "span")
+        .groupBy("key", "length", "span")
         .agg(F.min("start").alias("start"), F.max("end").alias("end"))
         .drop("span")
     )
@@ -153,7 +176,7 @@ def _locate_passages(batches: Iterator[pa.RecordBatch], length: int, anchor_leng
                 "copies": batch["copies"].take(text),
                 "anchor": anchors[np.searchsorted(changes, starts, "right") - 1],
                 "offset": (starts - offsets[text]).astype(np.int32),
-                "size": (np.diff(cuts) + length - 1).astype(np.int32),
+                "windows": np.diff(cuts).astype(np.int32),
             }
         ).filter(starts < window_ends[text])
 
@@ -174,18 +197,22 @@ def _anchor_changes(data: np.ndarray, length: int, choices: int, hasher: Rolling
     return np.concatenate(changes), np.concatenate(anchors)
 
 
-def _repeated_ranges(shard: pa.Table, length: int) -> pa.Table:
-    """The ranges of a shard's passages that repeated windows cover."""
+def _repeated_ranges(shard: pa.Table, lengths: Sequence[int]) -> pa.Table:
+    """The ranges of a shard's passages that repeated windows of each length cover."""
     data, offsets = flat_bytes(shard["data"])
-    weights = np.repeat(shard["copies"].to_numpy().astype(np.int8), np.diff(offsets))
-    weights[ranges(offsets[1:] - length + 1, np.full(len(shard), length - 1))] = 0
-
-    # Suffixes that start with the same window are neighbours. Those that run past their passage weigh nothing.
+    sizes, copies = np.diff(offsets), shard["copies"].to_numpy().astype(np.int8)
     order = suffix_array(data)
-    window = np.empty_like(order)
-    window[order] = np.cumsum(permuted_common_prefixes(data, order)[order] < length)
-    first, after = true_runs((weights > 0) & (np.bincount(window, weights) > 1)[window])
-
-    passage = np.searchsorted(offsets, first, "right") - 1
-    start, end = ((edge - offsets[passage]).astype(np.int32) for edge in (first, after + length - 1))
-    return pa.table({"key": shard["key"].take(passage), "start": start, "end": end})
+    common, window, found = permuted_common_prefixes(data, order)[order], np.empty_like(order), []
+    for length in lengths:
+        # Suffixes that start with the same window are neighbours. Those past their passage's windows weigh nothing.
+        own = np.clip(sizes - length + 1, 0, shard["windows"].to_numpy())
+        weights = np.zeros(len(data), np.int8)
+        weights[ranges(offsets[:-1], own)] = np.repeat(copies, own)
+        window[order] = np.cumsum(common < length)
+        first, after = true_runs((weights > 0) & (np.bincount(window, weights) > 1)[window])
+
+        passage = np.searchsorted(offsets, first, "right") - 1
+        start, end = ((edge - offsets[passage]).astype(np.int32) for edge in (first, after + length - 1))
+        columns = {"key": shard["key"].take(passage), "length": np.full_like(start, length), "start": start, "end": end}
+        found.append(pa.table(columns))
+    return pa.concat_tables(found)

@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import groupby
 
 import numpy as np
+import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
 
@@ -54,16 +55,20 @@ def test_digests_equal_brute_force_at_the_production_length(spark, tmp_path):
     assert [row["n_removed"] for row in rows[len(ODD_TEXTS) :][:10]] == [400, 400, 0, 0, 0, 0, 0, 900, 0, 401]
     for row, text, (spans, kept) in zip(rows, texts, brute_force(texts, 400), strict=True):
         size = len((text or "").encode())
-        assert list(row.values())[1:] == [size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()]
+        assert list(row.values())[1:5] == [size, size - len(kept), len(spans), hashlib.sha256(kept).hexdigest()]
+    assert [row["n_repeated"] for row in rows[len(ODD_TEXTS) :][:7]] == [400, 400, 399, 399, 600, 300, 300]
+    assert [row["n_bytes"] - row["n_repeated"] for row in rows] == [len(kept) for _, kept in brute_force(texts, 250)]
 
 
-def test_crowded_anchors_are_split_without_changing_the_result(spark):
+@pytest.mark.parametrize("flag_length", [36, 19])
+def test_crowded_anchors_are_split_without_changing_the_result(spark, flag_length):
     rng = random.Random(10)
     common = prose(rng, 20)
     texts = [f"{prose(rng, 8)}{common[: rng.choice([20, 34, 36, 90])]}{prose(rng, 8)}" for _ in range(80)]
     texts += [texts[0]] * 30 + ["".join(rng.choices("ab", [9, 1], k=150)) for _ in range(20)]
-    rows = by_id(remove_repeated_bytes(documents(spark, texts), length=36, shard_bytes=3000, max_passages=4))
+    rows = by_id(remove_repeated_bytes(documents(spark, texts), 36, flag_length, shard_bytes=3000, max_passages=4))
     assert [(row["spans"], row["kept_bytes"]) for row in rows] == list(brute_force(texts, 36))
+    assert [row["flagged_spans"] for row in rows] == [spans for spans, _ in brute_force(texts, flag_length)]
 
 
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
