@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterable
+from typing import TypeVar
 
+from pyspark import Broadcast, cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +14,8 @@ from millbook.functions import ColumnOrName
 from millbook.functions.text import or_empty
 from millbook.sources.storage import broadcast_if_few, materialize
 
+Value = TypeVar("Value")
+
 WORD = r"[^\x20\x09-\x0D]+"
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -46,6 +51,21 @@ def join_keys(docs: DataFrame, key: Column, keys: DataFrame, how: str) -> DataFr
     return keyed.join(broadcast_if_few(keys.select("row_key")), "row_key", how).select("row.*")
 
 
+class _WithItsClass:
+    """Unpickles as ``value``. A plain broadcast would look that value's class up in a package on the executor."""
+
+    def __init__(self, value: object):
+        self._pickled = cloudpickle.dumps(value)
+
+    def __reduce__(self) -> tuple:
+        return pickle.loads, (self._pickled,)
+
+
+def share(spark: SparkSession, value: Value) -> Broadcast[Value]:
+    """Broadcast an object of this package together with its code."""
+    return spark.sparkContext.broadcast(_WithItsClass(value))
+
+
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Materialize ``rows`` in the shared folder and have Spark free the shuffle files that led to them at once."""
     settings = rows.sparkSession.conf

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from millbook.functions.text import or_empty
 from millbook.llm.arrays import as_bytes, binary_slices, flat_bytes, offsets_of, ranges, true_runs
-from millbook.llm.corpus import other_columns
+from millbook.llm.corpus import other_columns, share
 from millbook.llm.fm_index import FmIndex
 from millbook.sources.storage import materialize
 
@@ -83,7 +83,7 @@ def _item_blocks(benchmark: DataFrame, block_bytes: int) -> Iterator[pa.Table]:
 
 def _search(rows: DataFrame, phrases: _Phrases, shard_bytes: int) -> DataFrame:
     """Add the occurrences of ``phrases`` to what was ``found`` in each row before."""
-    shared = rows.sparkSession.sparkContext.broadcast(phrases)
+    shared = share(rows.sparkSession, phrases)
 
     @F.arrow_udf(_FINDINGS)
     def search(texts: pa.Array, earlier: pa.Array) -> pa.Array:

@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from millbook.functions.text import or_empty
 from millbook.llm.arrays import offsets_of
+from millbook.llm.corpus import share
 from millbook.llm.count_min import DIGEST_BYTES, CountMinSketch
 from millbook.operators.joins import attach
 from millbook.operators.reshape import stack
@@ -116,7 +117,7 @@ def _trace_paths(roles: pa.Array, texts: pa.Array) -> pa.Array:
 
 def _screened(paths: DataFrame, max_sketch_bytes: int) -> DataFrame:
     """Add ``tail``: the depth of the first prefix that is proved to be the path's own, else the path's length."""
-    sketch = paths.sparkSession.sparkContext.broadcast(CountMinSketch.of(paths, "path.prefix", max_sketch_bytes))
+    sketch = share(paths.sparkSession, CountMinSketch.of(paths, "path.prefix", max_sketch_bytes))
 
     @F.arrow_udf("int")
     def first_singleton(prefixes: pa.Array) -> pa.Array:
