@@ -9,30 +9,35 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from millbook.llm.arrays import WordMemo, offsets_of, use_small_batches
-from millbook.llm.corpus import checkpoint, other_columns, words
-from millbook.llm.piece_lattice import Lattice, PieceTrie
+from millbook.llm.corpus import checkpoint, other_columns, share, words
+from millbook.llm.piece_lattice import Lattice, PieceTrie, long_word_likelihoods
 from millbook.llm.tokenizing import tokenizer_file
 
 UNDETERMINED = "und"
-# Bounds the model, which is held by the submitting process and broadcast: 128 kB per language at 32,000 pieces.
-MAX_LANGUAGES = 512
 
 _LATTICE_CELLS = 1 << 18
 _MEMO_BYTES = 100 << 20
 _WORDS_PER_TASK = 100_000
+# A lattice takes a step for each byte of its longest word, so longer words than this are scored another way.
+_LONG_WORD = 512
+
+# The likeliest language so far, its log likelihood, and the logarithm of the sum of all likelihoods.
+_STANDING = "struct<lang: string, best: double, total: double>"
 
 
 @dataclass(frozen=True)
-class LanguageModel:
+class LanguageBlock:
     """``log_probabilities`` has a row for each of ``pieces`` and a column for each of ``languages``."""
 
     languages: list[str]
@@ -40,39 +45,39 @@ class LanguageModel:
     log_probabilities: np.ndarray
 
 
+@dataclass(frozen=True)
+class LanguageModel:
+    """Any number of languages, in broadcast blocks that are loaded one at a time."""
+
+    blocks: list[Broadcast[LanguageBlock]]
+
+
 def train_language_model(
     docs: DataFrame,
     vocabulary: str = "piece_bpe_32k.model",
     max_documents: int = 2000,
     iterations: int = 3,
     smoothing: float = 0.001,
+    block_languages: int = 256,
 ) -> LanguageModel:
     """Learn piece probabilities from ``text`` and ``lang`` by expectation maximization over all segmentations.
 
     Of each language at most ``max_documents`` whole texts are used, chosen by their hash. Repeated texts count once,
     and rows with a null language or without a letter not at all. ``smoothing`` is the probability that every language
     spreads evenly over the vocabulary. Without any usable row the model knows no language.
+
+    Languages are dealt by hash into blocks of about ``block_languages``, at 128 kB each. Every block takes its own pass
+    over the documents, here and in ``identify_language``, and the result is the same for any size.
     """
     labelled = docs.select("lang", "text").where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     labelled = labelled.withColumn("draw", F.pmod(F.xxhash64("text"), 1 << 53) / (1 << 53))
-    sizes = dict(labelled.groupBy("lang").agg(F.approx_count_distinct("draw")).limit(MAX_LANGUAGES + 1).collect())
-    if len(sizes) > MAX_LANGUAGES:
-        raise ValueError(f"lang has more than {MAX_LANGUAGES} values")
-
-    pieces = load_pieces(vocabulary)
-    uniform = np.full((len(pieces), len(sizes)), -math.log(len(pieces)), np.float32)
-    model = LanguageModel(sorted(sizes), pieces, uniform)
-    if not sizes:
-        return model
-
-    sample = _sample(labelled, sizes, max_documents)
-    counted = checkpoint(sample.select("lang", F.explode(words("text")).alias("word")).groupBy("lang", "word").count())
-    counted = counted.repartition(math.ceil(counted.count() / _WORDS_PER_TASK))
-    for _ in range(iterations):
-        counts = _expected_counts(counted, model)
-        probabilities = (1 - smoothing) * counts / counts.sum(axis=0) + smoothing / len(pieces)
-        model = replace(model, log_probabilities=np.log(probabilities).astype(np.float32))
-    return model
+    languages = checkpoint(labelled.groupBy("lang").agg(F.approx_count_distinct("draw").alias("texts")))
+    count, pieces, blocks = math.ceil(languages.count() / block_languages), load_pieces(vocabulary), []
+    for number in range(count):
+        if sizes := dict(languages.where(F.pmod(F.xxhash64("lang"), count) == number).collect()):
+            block = _fit_block(_sample(labelled, sizes, max_documents), sorted(sizes), pieces, iterations, smoothing)
+            blocks.append(share(docs.sparkSession, block))
+    return LanguageModel(blocks)
 
 
 def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
@@ -80,20 +85,20 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     All languages are equally likely beforehand, and a tie goes to the first in alphabetical order. A text that is null
     or has no letter gets ``und`` and score 0, as does every text if the model knows no language. Columns of the two
-    names are replaced and all others are kept. Every row is treated on its own, and nothing is shuffled.
+    names are replaced and all others are kept. Every row is treated on its own, nothing is shuffled, and no documents
+    give no rows.
     """
-    rows = docs.select(other_columns(docs, ["lang_pred", "score"]))
-    prediction = F.struct(F.lit(UNDETERMINED).alias("lang_pred"), F.lit(0.0).alias("score"))
-    if model.languages:
-        use_small_batches(docs.sparkSession)
-        shared = docs.sparkSession.sparkContext.broadcast(vars(model))
-
-        @F.arrow_udf("lang_pred string, score double")
-        def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-            return map(_Scorer(LanguageModel(**shared.value)).predict, batches)
-
-        prediction = F.when(F.col("row.text").rlike(r"\p{L}"), predict("row.text")).otherwise(prediction)
-    return rows.select("row", F.inline(F.array(prediction))).select("row.*", "lang_pred", "score")
+    use_small_batches(docs.sparkSession)
+    rows = docs.select(other_columns(docs, ["lang_pred", "score"]), F.lit(None).cast(_STANDING).alias("standing"))
+    for number, block in enumerate(model.blocks):
+        rows = checkpoint(rows) if number else rows
+        rows = rows.withColumn("new", _standing_in(block, "row.text")).select("row", _merged("standing", "new"))
+    is_decided = F.col("row.text").rlike(r"\p{L}") & F.col("standing").isNotNull()
+    return rows.select(
+        "row.*",
+        F.when(is_decided, F.col("standing.lang")).otherwise(UNDETERMINED).alias("lang_pred"),
+        F.when(is_decided, F.exp(F.col("standing.best") - F.col("standing.total"))).otherwise(0.0).alias("score"),
+    )
 
 
 def load_pieces(vocabulary: str) -> list[bytes]:
@@ -105,6 +110,34 @@ def load_pieces(vocabulary: str) -> list[bytes]:
     return sorted(pieces | {bytes([byte]) for byte in range(256)})
 
 
+def _standing_in(block: Broadcast[LanguageBlock], text: str) -> Column:
+    @F.arrow_udf(_STANDING)
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        return map(_Scorer(block.value).predict, batches)
+
+    return predict(text)
+
+
+def _merged(standing: str, new: str) -> Column:
+    old, new = F.col(standing), F.col(new)
+    leads = (new["best"] > old["best"]) | ((new["best"] == old["best"]) & (new["lang"] < old["lang"]))
+    total = F.greatest(old["total"], new["total"]) + F.log1p(F.exp(-F.abs(old["total"] - new["total"])))
+    return F.when(old.isNull(), new).otherwise(F.when(leads, new).otherwise(old).withField("total", total)).alias(standing)
+
+
+def _fit_block(
+    sample: DataFrame, languages: list[str], pieces: list[bytes], iterations: int, smoothing: float
+) -> LanguageBlock:
+    block = LanguageBlock(languages, pieces, np.full((len(pieces), len(languages)), -math.log(len(pieces)), np.float32))
+    counted = checkpoint(sample.select("lang", F.explode(words("text")).alias("word")).groupBy("lang", "word").count())
+    counted = counted.repartition(math.ceil(counted.count() / _WORDS_PER_TASK))
+    for _ in range(iterations):
+        counts = _expected_counts(counted, block)
+        probabilities = (1 - smoothing) * counts / counts.sum(axis=0) + smoothing / len(pieces)
+        block = replace(block, log_probabilities=np.log(probabilities).astype(np.float32))
+    return block
+
+
 def _sample(labelled: DataFrame, sizes: dict[str, int], max_documents: int) -> DataFrame:
     """Each language's distinct texts with the lowest ``draw``. A filter first leaves little more than those."""
     shares = [(2 * max_documents + 30) / size for size in sizes.values()]
@@ -114,12 +147,12 @@ def _sample(labelled: DataFrame, sizes: dict[str, int], max_documents: int) -> D
     return ranked.where(F.col("rank") <= max_documents)
 
 
-def _expected_counts(counted: DataFrame, model: LanguageModel) -> np.ndarray:
+def _expected_counts(counted: DataFrame, model: LanguageBlock) -> np.ndarray:
     """Expected uses of each piece in each language. Only this model-sized table leaves the cluster."""
-    shared = counted.sparkSession.sparkContext.broadcast(vars(model))
+    shared = share(counted.sparkSession, model)
 
     def expect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current = LanguageModel(**shared.value)
+        current = shared.value
         trie, totals = PieceTrie(current.pieces), np.zeros(current.log_probabilities.shape)
         for batch in batches:
             for language in batch["lang"].unique():
@@ -139,7 +172,7 @@ def _expected_counts(counted: DataFrame, model: LanguageModel) -> np.ndarray:
 class _Scorer:
     """Scores the texts of one task, and each distinct word among them once."""
 
-    def __init__(self, model: LanguageModel):
+    def __init__(self, model: LanguageBlock):
         self._model, self._trie = model, PieceTrie(model.pieces)
         self._memo = WordMemo(self._score_words, _MEMO_BYTES // (150 + 8 * len(model.languages)))
 
@@ -152,15 +185,19 @@ class _Scorer:
         scores = np.frombuffer(packed).reshape(-1, len(self._model.languages))
 
         totals = np.column_stack([np.bincount(text_of, column.take(word_of), len(texts)) for column in scores.T])
-        posterior = 1 / np.exp(totals - totals.max(axis=1, keepdims=True)).sum(axis=1)
-        best = pa.array(self._model.languages).take(totals.argmax(axis=1))
-        return pa.StructArray.from_arrays([best, posterior], ["lang_pred", "score"])
+        best = totals.max(axis=1)
+        total = best + np.log(np.exp(totals - best[:, None]).sum(axis=1))
+        likeliest = pa.array(self._model.languages).take(totals.argmax(axis=1))
+        return pa.StructArray.from_arrays([likeliest, best.astype(float), total], ["lang", "best", "total"])
 
     def _score_words(self, spellings: list[bytes]) -> list[bytes]:
-        languages, results = len(self._model.languages), []
-        for _, lattice in _lattices(self._trie, spellings, _LATTICE_CELLS // languages):
-            results += lattice.log_likelihoods(self._model.log_probabilities).view(f"V{8 * languages}").ravel().tolist()
-        return results
+        table, is_short = self._model.log_probabilities, np.array([len(word) <= _LONG_WORD for word in spellings], bool)
+        scores, short = np.empty((len(spellings), table.shape[1])), np.flatnonzero(is_short)
+        for part, lattice in _lattices(self._trie, list(compress(spellings, is_short)), _LATTICE_CELLS // table.shape[1]):
+            scores[short[part]] = lattice.log_likelihoods(table)
+        for place in np.flatnonzero(~is_short):
+            scores[place] = long_word_likelihoods(self._trie, spellings[place], table)
+        return scores.view(f"V{8 * table.shape[1]}").ravel().tolist()
 
 
 def _spellings(tokens: pa.Array) -> list[bytes]:

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 
 import numpy as np
 
 from millbook.llm.arrays import offsets_of
 
+# Bytes per transfer matrix. Few enough that their probabilities cannot underflow.
+_BLOCK = 16
+# Bytes times languages worked on at a time.
+_STRETCH_CELLS = 1 << 16
+
 
 class PieceTrie:
     """The prefixes of ``pieces``, which include every single byte, as a table of transitions."""
@@ -20,9 +25,22 @@ class PieceTrie:
         prefixes = list(states)[1:]
         self.transitions = np.zeros((len(inner), 256), np.min_scalar_type(len(states)))
         self.transitions[[states[one[:-1]] for one in prefixes], [one[-1] for one in prefixes]] = range(1, len(states))
+        self.longest = max(map(len, pieces))
         self.piece_of = np.full(len(states), -1, np.int32)
         self.piece_of[[states[piece] for piece in pieces]] = range(len(pieces))
 
+    def find(self, data: np.ndarray, goes_on: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For lengths 1, 2 and so on: where pieces end in ``data``, and which. They hold only bytes where it ``goes_on``."""
+        ends = np.flatnonzero(goes_on)
+        states = np.zeros(len(ends), np.intp)
+        while len(ends):
+            states, ends = self.transitions[states, data[ends]], ends + 1
+            pieces = self.piece_of[states]
+            found = np.flatnonzero(pieces >= 0)
+            yield ends[found], pieces[found]
+            alive = np.flatnonzero((states > 0) & (states < len(self.transitions)) & goes_on[ends])
+            states, ends = states[alive], ends[alive]
+
 
 class Lattice:
     """A graph with a node at every byte boundary of some words, and an edge for every piece found in them."""
@@ -36,15 +54,7 @@ class Lattice:
         goes_on = np.ones(len(data), bool)
         goes_on[self._lasts] = False
 
-        edges, ends = [], np.flatnonzero(goes_on)
-        states = np.zeros(len(ends), np.intp)
-        while len(ends):
-            states, ends = trie.transitions[states, data[ends]], ends + 1
-            pieces = trie.piece_of[states]
-            found = np.flatnonzero(pieces >= 0)
-            edges.append((np.full(len(found), len(edges) + 1), ends[found], pieces[found]))
-            alive = np.flatnonzero((states > 0) & (states < len(trie.transitions)) & goes_on[ends])
-            states, ends = states[alive], ends[alive]
+        edges = [(np.full(len(ends), size), ends, own) for size, (ends, own) in enumerate(trie.find(data, goes_on), 1)]
         lengths, ends, pieces = map(np.concatenate, zip(*edges))
 
         # Edges of one length that end equally far into their words share no node, so they are one vector step.
@@ -77,3 +87,60 @@ class Lattice:
             gap = np.abs(arriving - present).astype(np.float32)
             totals[targets[step]] = np.maximum(arriving, present) + np.log(1 + np.exp(-np.minimum(gap, 50)))
         return totals
+
+
+def long_word_likelihoods(trie: PieceTrie, word: bytes, log_probabilities: np.ndarray) -> np.ndarray:
+    """``Lattice.log_likelihoods`` for one word of any length, in bounded memory and without a step per byte.
+
+    The forward sums at the last few bytes of a block depend linearly on those before it. These transfer matrices are
+    computed for many blocks at once and then multiplied in pairs.
+    """
+    languages = log_probabilities.shape[1]
+    sums, scale = np.zeros((languages, trie.longest)), np.zeros(languages)
+    sums[:, -1], step = 1, max(_STRETCH_CELLS // languages, _BLOCK)
+    for start in range(0, len(word), step):
+        before = min(start, trie.longest)
+        pieces = _pieces_ending(trie, word[start - before : start + step])[before:]
+        # A piece that ends in the next stretch may start anywhere within its reach of this one's end.
+        reach = trie.longest if len(word) > step else trie.longest - np.flatnonzero((pieces >= 0).any(axis=0))[0]
+        whole = len(pieces) - len(pieces) % _BLOCK
+        for blocks in (pieces[:whole, -reach:].reshape(-1, _BLOCK, reach), pieces[None, whole:, -reach:]):
+            if blocks.size:
+                matrix, growth = _product(_transfer_matrices(blocks, log_probabilities))
+                sums[:, -reach:] = (matrix @ sums[:, -reach:, None])[..., 0]
+                scale += growth + np.log(sums.max(axis=1))
+                sums /= sums.max(axis=1, keepdims=True)
+    return scale + np.log(sums[:, -1])
+
+
+def _pieces_ending(trie: PieceTrie, text: bytes) -> np.ndarray:
+    """Per byte, the piece of each length that ends with it, from the longest length down; -1 where there is none."""
+    table = np.full((len(text), trie.longest), -1, np.int32)
+    found = trie.find(np.frombuffer(text + b"\0", np.uint8), np.arange(len(text) + 1) < len(text))
+    for length, (ends, pieces) in enumerate(found, 1):
+        table[ends - 1, -length] = pieces
+    return table
+
+
+def _transfer_matrices(blocks: np.ndarray, log_probabilities: np.ndarray) -> np.ndarray:
+    """Per block and language, what each of the sums before it adds to each of its last sums."""
+    count, size, reach = blocks.shape
+    weights = np.zeros((*blocks.shape, log_probabilities.shape[1]))
+    weights[blocks >= 0] = np.exp(log_probabilities[blocks[blocks >= 0]], dtype=float)
+    sums = np.zeros((count, log_probabilities.shape[1], reach + size, reach))
+    sums[:, :, :reach] = np.eye(reach)
+    for at, own in enumerate(np.ascontiguousarray(weights.transpose(1, 0, 3, 2))):
+        sums[:, :, reach + at] = (own[:, :, None] @ sums[:, :, at : reach + at])[:, :, 0]
+    return sums[:, :, -reach:]
+
+
+def _product(matrices: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per language, the product of its matrices with the first one rightmost, and the log of what it was divided by."""
+    scale = np.zeros(matrices.shape[1])
+    while True:
+        largest = matrices.max(axis=(2, 3))
+        matrices, scale = matrices / largest[:, :, None, None], scale + np.log(largest).sum(axis=0)
+        if len(matrices) == 1:
+            return matrices[0], scale
+        paired = len(matrices) // 2 * 2
+        matrices = np.concatenate([matrices[1:paired:2] @ matrices[:paired:2], matrices[paired:]])
