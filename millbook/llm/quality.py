@@ -12,21 +12,28 @@ from pyspark.sql import functions as F
 
 from millbook.functions.text import or_empty
 from millbook.llm.corpus import WORD, checkpoint, join_keys, row_key, words
-from millbook.llm.robust_covariance import chi_square_quantile, fit_estimates, squared_distance
+from millbook.llm.robust_covariance import (
+    chi_square_quantile,
+    fit_estimates,
+    shrunk,
+    squared_distance,
+    with_noisy_precision,
+)
+from millbook.operators.joins import attach
 from millbook.sources.storage import broadcast_if_few
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "n_lines", "n_upper", "n_non_letters")
 
-# Each coordinate of a document's point, with the least standard deviation assumed for it. Logarithms and square roots
-# make the rates roughly normal. The floors keep a stray symbol or a repeated heading from being an outlier where most
-# documents have none.
+# Each coordinate of a document's point, with its variance by mere chance in a document of that length. Logarithms and
+# square roots make the rates roughly normal: the root of a rate among n words or lines has a variance of 1 / 4n. That
+# keeps a stray symbol or a repeated heading from being an outlier where most documents have none.
 FEATURES = {
-    "ln(word_chars / n_words)": 0.06,
-    "sqrt(n_symbols / n_words)": 0.07,
-    "sqrt(n_dup_lines / n_lines)": 0.2,
-    "sqrt(n_repeat_words / n_words)": 0.2,
-    "sqrt(n_upper / word_chars)": 0.08,
-    "sqrt(n_non_letters / word_chars)": 0.08,
+    "ln(word_chars / n_words)": "1 / (4 * n_words)",
+    "sqrt(n_symbols / n_words)": "1 / (4 * n_words)",
+    "sqrt(n_dup_lines / n_lines)": "1 / (4 * n_lines)",
+    "sqrt(n_repeat_words / n_words)": "1 / (4 * n_lines)",
+    "sqrt(n_upper / word_chars)": "1 / (4 * n_words)",
+    "sqrt(n_non_letters / word_chars)": "1 / (4 * n_words)",
 }
 
 _CONTENT = ("text", "lang", "source")
@@ -39,7 +46,7 @@ def score_quality(
     max_repeat_percent: int = 50,
     confidence: float = 0.99999,
     support: float = 0.5,
-    min_cohort: int = 50,
+    language_weight: float = 200,
 ) -> DataFrame:
     """One row per row of ``docs``: ``doc_id``, the ``COUNTS``, ``base_failed``, ``kept``, ``distance`` and ``row_key``.
 
@@ -48,24 +55,22 @@ def score_quality(
     others are kept if their Mahalanobis ``distance`` from their cohort's robust estimate is at most the ``confidence``
     quantile of a normal population. Texts are counted whole, and great length is never held against one.
 
-    A cohort is a language and source, with null as a value like any other. If it has fewer than ``min_cohort``
-    documents, the language as a whole judges them, and failing that the corpus. Repeated rows all count and get the
-    same verdict. Other columns are ignored, and no documents give no rows.
+    A cohort is a language and source, with null as a value like any other. Its own estimate is mixed with that of its
+    whole language, which weighs as much as ``language_weight`` documents. So a source becomes its own norm gradually,
+    as it grows. Repeated rows all count and get the same verdict. Other columns are ignored, and no documents give no
+    rows.
     """
     n_words = F.col("n_words")
     failed = (n_words < max(min_words, 1)) | (100 * F.col("n_repeat_words") > max_repeat_percent * n_words)
     point = F.when(~failed, F.array(*map(F.expr, FEATURES)))
-    counted = checkpoint(text_counts(docs).withColumns({"base_failed": failed, "point": point, "cohorts": _cohorts()}))
-
-    candidates = counted.where(~F.col("base_failed")).withColumn("cohort", F.explode("cohorts"))
-    judges = broadcast_if_few(_judging_cohorts(candidates, min_cohort), _BROADCAST_COHORTS)
-    points = candidates.select("cohort", "point").join(judges, "cohort", "left_semi")
-    estimates = fit_estimates(points, list(FEATURES.values()), support)
+    counted = checkpoint(text_counts(docs).withColumns({"base_failed": failed, "point": point}))
+    estimates = _source_estimates(counted.where(~F.col("base_failed")), support, language_weight)
 
     limit = chi_square_quantile(confidence, len(FEATURES)) ** 0.5
     return (
-        counted.join(judges, "origin", "left")
-        .join(estimates, "cohort", "left")
+        attach(counted, broadcast_if_few(estimates, _BROADCAST_COHORTS), "origin")
+        .withColumn("noise", F.when(~F.col("base_failed"), F.array(*map(F.expr, FEATURES.values()))))
+        .transform(with_noisy_precision, len(FEATURES))
         .withColumn("distance", F.when(~F.col("base_failed"), F.round(F.sqrt(squared_distance(len(FEATURES))), 6)))
         .withColumn("kept", ~F.col("base_failed") & (F.col("distance") <= limit))
         .select("doc_id", *COUNTS, "base_failed", "kept", "distance", "row_key")
@@ -125,16 +130,16 @@ def _repeated(ordered: Column, key: Callable[[Column], Column]) -> Column:
     return F.filter(ordered, lambda one, place: key(one).isin(*(key(F.get(ordered, place + side)) for side in (-1, 1))))
 
 
-def _cohorts() -> Column:
-    """Names of a document's three cohorts. They sort from the corpus to the narrowest."""
-    lang, source = F.col("origin.lang"), F.col("origin.source")
-    levels = ([], [lang], [lang, source])
-    return F.array(*(F.to_json(F.struct(F.lit(len(fields)).alias("level"), *fields)) for fields in levels))
+def _source_estimates(scored: DataFrame, support: float, language_weight: float) -> DataFrame:
+    """``center`` and ``covariance`` per ``origin``. Sources and whole languages are fitted in the same passes."""
 
+    def cohort(origin: str, is_source: bool) -> Column:
+        source = F.when(F.lit(is_source), F.col(f"{origin}.source")).alias("source")
+        return F.struct(f"{origin}.lang", source, F.lit(is_source).alias("is_source"))
 
-def _judging_cohorts(candidates: DataFrame, min_cohort: int) -> DataFrame:
-    """For each ``origin``, its narrowest ``cohort`` that is large enough."""
-    origins = candidates.groupBy("origin", "cohort").count()
-    sizes = origins.groupBy("cohort").agg(F.sum("count").alias("size"))
-    narrowest = F.coalesce(F.max(F.when(F.col("size") >= min_cohort, F.col("cohort"))), F.min("cohort"))
-    return origins.join(sizes, "cohort").groupBy("origin").agg(narrowest.alias("cohort"))
+    cohorts = F.explode(F.array(cohort("origin", True), cohort("origin", False)))
+    fitted = fit_estimates(scored.select(cohorts.alias("cohort"), "point"), len(FEATURES), support)
+    sources = fitted.where("cohort.is_source").withColumn("language", cohort("cohort", False))
+    languages = fitted.where("NOT cohort.is_source").selectExpr("cohort AS language", "struct(center, covariance) AS prior")
+    origin = F.struct("cohort.lang", "cohort.source").alias("origin")
+    return attach(sources, languages, "language").select(origin, *shrunk(len(FEATURES), language_weight))

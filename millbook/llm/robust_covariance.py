@@ -7,44 +7,65 @@ themselves. It is found by concentration steps (Rousseeuw and Van Driessen, 1999
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
 from itertools import combinations_with_replacement, product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from millbook.llm.corpus import checkpoint
+from millbook.operators.reshape import stack
 
 _BINS_PER_LOG_UNIT = 64
-_SETTLED_LOG_DETERMINANT = 0.01
-# An estimate takes about half a kilobyte.
+# A step that lowers the logarithm of a determinant by less than this is its cohort's last.
+_LEAST_FALL = 0.01
+# Keeps a covariance invertible where a coordinate is constant.
+_RIDGE = 1e-6
+# An estimate takes about a kilobyte.
 _BROADCAST_COHORTS = 50_000
 
 
-def fit_estimates(points: DataFrame, floors: Sequence[float], support: float = 0.5, max_steps: int = 30) -> DataFrame:
-    """``cohort``, ``center`` and inverse covariance ``precision`` (row by row), given ``cohort`` and array ``point``.
+def fit_estimates(points: DataFrame, size: int, support: float = 0.5) -> DataFrame:
+    """Per ``cohort`` of arrays ``point``: their number ``n``, ``center``, ``covariance`` and its inverse ``precision``.
 
-    ``support`` is the share of a cohort that its estimate rests on. The squares of ``floors`` are added to the
-    variances, so a coordinate that is constant in that share does not make the covariance singular. The search starts
-    at the median of each coordinate and ends when no determinant changes any more. The result is marked for broadcast
-    if the cohorts are few.
+    Matrices are arrays, row by row. ``support`` is the share of a cohort that its estimate rests on. The search starts
+    from the quartiles of each coordinate, and a cohort takes part in it for as long as its determinant falls.
     """
-    size = len(floors)
-    # An exact median keeps one counter per distinct value, which rounding bounds.
-    medians = (F.median(F.round(F.col("point")[i] * (10 / floor))) * (floor / 10) for i, floor in enumerate(floors))
-    diagonal = [floors[i] ** -2 if i == j else 0.0 for i, j in product(range(size), repeat=2)]
-    estimates = checkpoint(
-        points.groupBy("cohort")
-        .agg(F.array(*medians).alias("center"))
-        .withColumns({"precision": F.lit(diagonal), "log_determinant": F.lit(math.inf)})
+    # An exact quantile keeps one counter per distinct value, which rounding bounds.
+    quartiles = (F.percentile(F.round(F.col("point")[i], 3), [0.25, 0.5, 0.75]).alias(f"q{i}") for i in range(size))
+    spreads = (f"{i == j:d} / (pow(q{i}[2] - q{i}[0], 2) + {_RIDGE:e})" for i, j in product(range(size), repeat=2))
+    start = points.groupBy("cohort").agg(*quartiles).select(
+        "cohort",
+        F.array(*(F.col(f"q{i}")[1] for i in range(size))).alias("center"),
+        F.array(*map(F.expr, spreads)).alias("precision"),
+        F.lit(math.inf).alias("log_determinant"),
+    )
+    falling, settled = checkpoint(start), []
+    falls = F.col("log_determinant") < F.col("previous") - _LEAST_FALL
+    hint = F.broadcast if falling.count() <= _BROADCAST_COHORTS else lambda rows: rows
+    while True:
+        moments = _moments_of_nearest(points.join(hint(falling.drop("n")), "cohort"), size, support)
+        estimates = checkpoint(stack([_estimates_from(moments, size, support), *settled]))
+        falling, settled = estimates.where(falls), [estimates.where(~falls)]
+        if falling.isEmpty():
+            return estimates.select("cohort", "n", "center", "covariance", "precision")
+
+
+def shrunk(size: int, prior_weight: float) -> list[Column]:
+    """``center`` and ``covariance`` of a cohort mixed with ``prior_weight`` points from the estimate ``prior``."""
+    own = f"(n / (n + {prior_weight:e}))"
+    apart = [f"(center[{i}] - prior.center[{i}])" for i in range(size)]
+    center = (f"prior.center[{i}] + {own} * {apart[i]}" for i in range(size))
+    covariance = (
+        f"{own} * covariance[{cell}] + (1 - {own}) * (prior.covariance[{cell}] + {own} * {apart[i]} * {apart[j]})"
+        for cell, (i, j) in enumerate(product(range(size), repeat=2))
     )
-    hint = F.broadcast if estimates.count() <= _BROADCAST_COHORTS else lambda rows: rows
-    for _ in range(max_steps):
-        moments = _moments_of_nearest(points.join(hint(estimates), "cohort"), size, support)
-        estimates = checkpoint(_estimates_from(moments, floors, support))
-        if estimates.where(F.abs(F.col("log_determinant") - F.col("previous")) > _SETTLED_LOG_DETERMINANT).isEmpty():
-            break
-    return hint(estimates.select("cohort", "center", "precision"))
+    return [F.array(*map(F.expr, center)).alias("center"), F.array(*map(F.expr, covariance)).alias("covariance")]
+
+
+def with_noisy_precision(rows: DataFrame, size: int) -> DataFrame:
+    """Add the ``precision`` for a point whose coordinates have the variances ``noise`` on top of ``covariance``."""
+    cells = (f"covariance[{i * size + j}]" + f" + noise[{i}]" * (i == j) for i, j in product(range(size), repeat=2))
+    return rows.select("*", F.inline(F.array(_invert(F.array(*map(F.expr, cells)), size))))
 
 
 def squared_distance(size: int) -> Column:
@@ -86,27 +107,24 @@ def _moments_of_nearest(points: DataFrame, size: int, support: float) -> DataFra
     cohort = Window.partitionBy("cohort")
     wanted = F.ceil(support * F.sum("n").over(cohort)) - (F.sum("n").over(cohort.orderBy("bin")) - F.col("n"))
     return (
-        bins.withColumn("share", F.least(F.lit(1.0), wanted / F.col("n")))
-        .where("share > 0")
+        bins.withColumn("share", F.greatest(F.lit(0.0), F.least(F.lit(1.0), wanted / F.col("n"))))
         .groupBy("cohort", "previous")
-        .agg(*(F.expr(f"sum(share * {name}) / sum(share * n) AS {name}") for name in terms))
+        .agg(F.sum("n").alias("n"), *(F.expr(f"sum(share * {name}) / sum(share * n) AS {name}") for name in terms))
     )
 
 
-def _estimates_from(moments: DataFrame, floors: Sequence[float], support: float) -> DataFrame:
-    size = len(floors)
+def _estimates_from(moments: DataFrame, size: int, support: float) -> DataFrame:
     # The inner part of a normal distribution is narrower than the whole by this factor.
     consistency = support / chi_square_probability(chi_square_quantile(support, size), size + 2)
     covariance = (
-        f"{consistency:e} * (x_{min(i, j)}_{max(i, j)} - x_{i} * x_{j}) + {floors[i] ** 2 * (i == j):e}"
+        f"{consistency:e} * (x_{min(i, j)}_{max(i, j)} - x_{i} * x_{j}) + {_RIDGE * (i == j):e}"
         for i, j in product(range(size), repeat=2)
     )
     return moments.select(
-        "cohort",
-        "previous",
+        "cohort", "previous", "n",
         F.array(*(f"x_{i}" for i in range(size))).alias("center"),
-        F.inline(F.array(_invert(F.array(*map(F.expr, covariance)), size))),
-    )
+        F.array(*map(F.expr, covariance)).alias("covariance"),
+    ).select("*", F.inline(F.array(_invert(F.col("covariance"), size))))
 
 
 def _invert(matrix: Column, size: int) -> Column:
