@@ -9,9 +9,11 @@ from __future__ import annotations
 import datetime as dt
 import hashlib
 import re
+import string
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,8 +22,39 @@ _ROUNDS = 10
 _FIRST_DAY = dt.date(1900, 1, 1)
 # The years 1900 to 2099 have 17 x 4297 days.
 _DAY_FACTORS = (17, 4297)
-# Length of an IBAN by country.
-_IBAN_LENGTHS = {"AT": 20, "BE": 16, "CH": 21, "DE": 22, "ES": 24, "FR": 27, "GB": 22, "IE": 22, "IT": 27, "NL": 18}
+# Countries by the length of their IBANs.
+_IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+# Calling codes by the length of their national numbers, where that is all but fixed.
+_CALLING_CODES = {
+    8: "45 47 65 216 356 357 370 371 852 965 968 973 974",
+    9: "27 31 33 34 40 41 48 56 61 94 212 351 380 420 421 966",
+    10: "7 30 44 52 57 90 91 98",
+}
+# A calling code has three digits unless it is one of these. A bracketed 0 after it is no part of the number.
+_CALLING_PREFIX = r"\+(?:7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d(?:\D{0,2}\d){2})(?: ?\(0\))?"
+# Accented Latin, Greek and Cyrillic letters, as ranges of code points.
+_SCRIPTS = ([(0xC0, 0xD6), (0xD8, 0xF6), (0xF8, 0x24F), (0x1E00, 0x1EFF)], [(0x386, 0x3CE)], [(0x400, 0x4FF)])
+# Of two dates in five that cannot be told from month first, the chance of this many in a row is nil.
+_DATE_WALKS = 64
 # A value is neither part of a word nor of a longer dotted number. A time of day may follow a date.
 _BEFORE = r"(?<![A-Za-z0-9_])(?<![0-9]\.)"
 _AFTER = r"(?:(?![A-Za-z0-9_]|\.[0-9])|(?=T[0-9]{2}:))"
@@ -105,6 +138,29 @@ def _card(value: Column, cipher: Feistel) -> Column:
     return F.when(valid, _let(body, lambda body: _refill(value, F.array_append(body, _luhn_digit(body)))))
 
 
+def _grouped_cards(value: Column, cipher: Feistel) -> Column:
+    """Any four groups in a row may be a card number, so all are checked before those that don't overlap are chosen.
+
+    Numbers that begin as the large networks' do go first, and then the leftmost.
+    """
+
+    def rating(number: Column) -> Column:
+        return F.when(number.isNull(), "-").when(number.rlike("^[3-6]"), "N").otherwise("n")
+
+    def written(numbers: Column) -> Column:
+        def group(part: Column, at: Column) -> Column:
+            back = part.try_cast("int")
+            digits = F.coalesce(F.substring(F.get(numbers, at - back), 5 * back + 1, 4), F.substring(value, 5 * at + 1, 4))
+            return F.concat(digits, F.substring(value, 5 * at + 5, 1))
+
+        ratings = F.concat(F.array_join(F.transform(numbers, rating), ""), F.lit("---"))
+        parts = F.regexp_replace(F.regexp_replace(ratings, "N...", "0123"), "n[n-]{3}", "0123")
+        return F.when(ratings.rlike("[Nn]"), F.array_join(F.transform(F.split(parts, ""), group), ""))
+
+    starts = F.sequence(F.lit(1), F.length(value) - 18, F.lit(5))
+    return _let(F.transform(starts, lambda at: _let(F.substring(value, at, 19), lambda one: _card(one, cipher))), written)
+
+
 def _iban_check(country: Column, account: Column) -> Column:
     def append(rest: Column, symbol: Column) -> Column:
         number = F.conv(symbol, 36, 10).cast("int")
@@ -139,9 +195,9 @@ def _north_american_phone(value: Column, cipher: Feistel) -> Column:
 
 
 def _international_phone(value: Column, cipher: Feistel) -> Column:
-    """The first two digits, which name the country or its region, stay."""
-    digits = _numbers(value)
-    return _refill(value, F.concat(F.slice(digits, 1, 2), cipher.permute_digits(F.slice(digits, 3, 13))))
+    """The calling code stays."""
+    prefix, national = F.regexp_extract(value, _CALLING_PREFIX, 0), F.regexp_replace(value, _CALLING_PREFIX, "")
+    return F.concat(prefix, _refill(national, cipher.permute_digits(_numbers(national))))
 
 
 def _social_security_number(value: Column, cipher: Feistel) -> Column:
@@ -176,19 +232,40 @@ def _date(layout: str, value: Column, cipher: Feistel) -> Column:
     return F.when(day.between(0, rows * columns - 1), F.regexp_replace(date.cast("string"), "(.+)-(.+)-(.+)", template))
 
 
+def _slash_date(value: Column, cipher: Feistel) -> Column:
+    """Month first where that is valid. A date that is valid only day first is permuted until it is another such date."""
+
+    def walk(date: Column, step: Column) -> Column:
+        return F.when((step > 0) & (date >= "13"), date).otherwise(_date("dd/MM/yyyy", date, cipher))
+
+    day_first = F.aggregate(F.sequence(F.lit(0), F.lit(_DATE_WALKS)), value, walk)
+    return F.when(value >= "13", day_first).otherwise(_date("MM/dd/yyyy", value, cipher))
+
+
+def _alphabet(script: Sequence[tuple[int, int]]) -> str:
+    """A script's small letters that have a capital of their own in it."""
+    letters = {chr(code) for first, last in script for code in range(first, last + 1)}
+    return "".join(sorted(one for one in letters if one.upper() in letters - {one} and one.upper().lower() == one))
+
+
 def _email(value: Column, cipher: Feistel) -> Column:
-    """Before the @, letters become letters of the same case and digits become digits. The domain stays."""
+    """Before the @, digits become digits, and letters become letters of their alphabet and case. The domain stays."""
+    alphabets = [string.digits, string.ascii_lowercase, *map(_alphabet, _SCRIPTS)]
+    small, bounds = "".join(alphabets), F.lit([0, *accumulate(map(len, alphabets))])
+    both_cases, symbol = F.lit(small + small.upper()), f"[{small}{small.upper()}]"
 
     def written(old: Column, code: Column) -> Column:
-        return F.when(old == F.lower(old), F.char(code)).otherwise(F.upper(F.char(code)))
+        return F.substring(both_cases, (old - old % len(small) + code + 1).cast("int"), 1)
+
+    def permuted(places: Column) -> Column:
+        codes = F.transform(places, lambda place: place % len(small))
+        lows = F.transform(codes, lambda code: F.array_max(F.filter(bounds, lambda bound: bound <= code)))
+        sizes = F.transform(lows, lambda low: F.array_min(F.filter(bounds, lambda bound: bound > low)) - low)
+        return F.zip_with(places, cipher.permute(codes, lows, sizes), written)
 
-    mailbox, symbol = F.substring_index(value, "@", 1), "[A-Za-z0-9]"
-    symbols = F.regexp_extract_all(mailbox, F.lit(symbol), 0)
-    codes = F.transform(symbols, lambda one: F.ascii(F.lower(one)))
-    lows = F.transform(symbols, lambda one: F.when(one <= "9", ord("0")).otherwise(ord("a")))
-    sizes = F.transform(symbols, lambda one: F.when(one <= "9", 10).otherwise(26))
-    other = F.zip_with(symbols, cipher.permute(codes, lows, sizes), written)
-    return F.concat_ws("@", _refill(mailbox, other, symbol), F.substring_index(value, "@", -1))
+    mailbox = F.substring_index(value, "@", 1)
+    places = F.transform(F.regexp_extract_all(mailbox, F.lit(symbol), 0), lambda one: F.instr(both_cases, one) - 1)
+    return F.concat_ws("@", _refill(mailbox, _let(places, permuted), symbol), F.substring_index(value, "@", -1))
 
 
 def date_format(layout: str) -> Format:
@@ -196,17 +273,29 @@ def date_format(layout: str) -> Format:
     return Format("date", re.sub("[yMd]", "[0-9]", re.escape(layout)), partial(_date, layout))
 
 
-_IBAN_SHAPES = (f"{country}[0-9]{{2}}(?: ?[0-9A-Z]){{{length - 4}}}" for country, length in _IBAN_LENGTHS.items())
+_IBAN_SHAPES = (f"(?:{codes.replace(' ', '|')})\\d\\d(?: ?[0-9A-Z]){{{n - 4}}}" for n, codes in _IBAN_COUNTRIES.items())
+# With combining accents.
+_LETTERS = "A-Za-z\u0300-\u036f" + "".join(f"{chr(first)}-{chr(last)}" for script in _SCRIPTS for first, last in script)
+_MAILBOX, _DOMAIN = rf"[{_LETTERS}\d][{_LETTERS}\d._%+-]{{0,63}}+", rf"(?:[{_LETTERS}\d-]{{1,63}}\.){{1,8}}[{_LETTERS}]{{2,24}}"
+_TRUNK, _GAP = r"(?: ?\(0\))?+", r"\)?[ .-]?\(?"
+# Where lengths vary, a number of ten digits or more ends before a short group that follows a long one, as in "24 hours".
+_PHONE_SHAPES = [
+    *(rf"(?:{codes.replace(' ', '|')}){_TRUNK}(?:{_GAP}\d){{{n}}}" for n, codes in _CALLING_CODES.items()),
+    rf"[2-9](?:{_TRUNK}{_GAP}\d){{7,9}}(?:(?!(?<=\d{{3}}) \d\d?(?![ .-]?\d))[ .-]?\d){{0,5}}",
+]
 
 FORMATS = (
-    Format("email", r"[A-Za-z0-9][A-Za-z0-9._%+-]{0,63}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}", _email),
-    Format("iban", "|".join(_IBAN_SHAPES), _iban),
-    Format("card", r"\d{16}|\d{4}(?:[ -]\d{4}){3}|[2-6]\d{12,18}|3\d{3}[ -]\d{6}[ -]\d{4,5}", _card),
+    Format("email", f"{_MAILBOX}@{_DOMAIN}", _email),
+    Format("iban", rf"(?=[A-Z]{{2}}\d)(?:{'|'.join(_IBAN_SHAPES)})", _iban),
+    # A group that goes on like a date is that date's year.
+    Format("card", r"\d{4}(?:[ -]\d{4}(?!-\d\d-|\w|\.\d)){3,}+", _grouped_cards),
+    Format("card", r"\d{16}|[2-6]\d{12,18}|3\d{3}[ -]\d{6}[ -]\d{4,5}", _card),
     Format("phone", r"(?:\+1[ .-]?)?(?:\(\d{3}\) ?|\d{3}[ .-])\d{3}[ .-]\d{4}|\+1 ?\d{10}", _north_american_phone),
-    Format("international phone", r"\+[2-9](?:[ .-]?\d){7,14}", _international_phone),
+    Format("international phone", rf"\+(?:{'|'.join(_PHONE_SHAPES)})", _international_phone),
     Format("social security number", r"\d{3}-\d{2}-\d{4}", _social_security_number),
     Format("ip address", r"\d{1,3}(?:\.\d{1,3}){3}", _ip_address),
-    *map(date_format, ("yyyy-MM-dd", "dd.MM.yyyy", "MM/dd/yyyy")),
+    *map(date_format, ("yyyy-MM-dd", "dd.MM.yyyy")),
+    Format("date", r"\d\d/\d\d/\d{4}", _slash_date),
 )
 
 
@@ -216,7 +305,8 @@ def pseudonymize(docs: DataFrame, key: str, formats: Sequence[Format] = FORMATS,
     Adds ``pseudonyms``, the ``kind`` and new ``value`` of every replacement, in place of any column of that name.
     Texts of any length are searched whole and keep that length. Values that fail their check stay as they are, and so
     does a null or empty text, with no pseudonyms. Every row is treated on its own, repeated or not, and keeps its other
-    columns. With ``reverse``, the same key restores the original texts.
+    columns. No documents give no rows. With ``reverse``, the same key restores the original texts, unless a card's
+    pseudonym happens to form another valid number with the digit groups beside it.
 
     A hash of the key appears in the query plan, so guard plans and event logs like the key itself. The formats' ranges
     are small: this hides values from readers of the corpus, not from someone who can have chosen texts processed.

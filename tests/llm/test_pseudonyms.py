@@ -1,11 +1,15 @@
 """All personal data and keys here are made up for the tests."""
 
 import datetime as dt
+import hashlib
 import ipaddress
+import random
 import re
+from contextlib import suppress
 
 import pytest
 from pyspark.sql import functions as F
+from xxhash import xxh64
 
 from millbook.llm.pseudonyms import Feistel, date_format, pseudonymize
 from tests.llm.support import ODD_TEXTS, by_id, documents, with_columns_named
@@ -17,15 +21,26 @@ VALID = {
     "3782-822463-10005": "card",
     "DE89 3704 0044 0532 0130 00": "iban",
     "GB82WEST12345698765432": "iban",
+    "NO93 8601 1117 947": "iban",
+    "PL61 1090 1014 0000 0712 1981 2874": "iban",
     "+1 (212) 555-0142": "phone",
     "212-555-0142": "phone",
     "+1 (112) 555-0142": "phone",
     "+44 20 7946 0958": "international phone",
+    "+44 (20) 7946 0958": "international phone",
+    "+44 (0)20 7946 0958": "international phone",
+    "+49 30 123456": "international phone",
+    "+46 8 123 456 78 90": "international phone",
+    "+351 21 234 5678": "international phone",
     "219-09-9999": "social security number",
     "192.0.2.77": "ip address",
     "1984-02-29": "date",
     "29.02.1984": "date",
     "02/29/1984": "date",
+    "25/12/1999": "date",
+    "josé.Núñez@example.com": "email",
+    "Émile@bücher.example": "email",
+    "Иван7@example.com": "email",
     "Jo.Doe42@mail.example.com": "email",
     "jo.doe42@mail.example.com": "email",
 }
@@ -40,6 +55,8 @@ INVALID = [
     "1.2.3.4.5",
     "1985-02-29",
     "1899-12-31",
+    "31/04/1999",
+    "2021 2022 2023 2025",
     "x4111111111111111",
     "version 4.0, page 12, @home",
 ]
@@ -50,7 +67,7 @@ def replace(spark, texts, key="test key", **options):
 
 
 def shape(text):
-    return re.sub("[a-z]", "a", re.sub("[A-Z]", "A", re.sub("[0-9]", "9", text)))
+    return [(one.isdigit(), one.isupper(), one.isascii()) if one.isalnum() else one for one in text]
 
 
 def digits(text):
@@ -88,6 +105,60 @@ def test_one_value_written_in_several_ways_stays_linked(pseudonyms):
     assert (pseudonyms["29.02.1984"], pseudonyms["02/29/1984"]) == (f"{day:%d.%m.%Y}", f"{day:%m/%d/%Y}")
 
 
+def test_numbers_beside_a_value_neither_hide_nor_change_it(spark, pseudonyms):
+    card, london, berlin = "4111 1111 1111 1111", "+44 20 7946 0958", "+49 30 123456"
+    cases = [("paid 2024 {} ok", card), ("{} 24 hours", london), ("{} 2024", london), ("{} 24 hours", berlin)]
+    cases += [("{} {} {}", card, card, "1984-02-29"), ("({}) (2)", berlin)]
+    cases += [(f"{year} {{}} {year}", card) for year in range(1990, 2030)]
+    rows = replace(spark, [text.format(*values) for text, *values in cases])
+    assert [row["text"] for row in rows] == [text.format(*map(pseudonyms.get, values)) for text, *values in cases]
+    assert len({digits(pseudonyms[f"+44 {area} 7946 0958"].replace("(0)", "")) for area in ("20", "(20)", "(0)20")}) == 1
+
+
+def plain_feistel(kind, ranks, sizes):
+    secret, ranks = hashlib.sha256(f"{kind}\ntest key".encode()).hexdigest(), list(ranks)
+    for step in range(10):
+        pad = hashlib.sha256(",".join(map(str, [secret, step, len(ranks), *ranks[1 - step % 2 :: 2]])).encode())
+        for place in range(step % 2, len(ranks), 2):
+            shift = xxh64(place.to_bytes(4, "little"), xxh64(pad.hexdigest().encode(), 42).intdigest()).digest()
+            ranks[place] = (ranks[place] + int.from_bytes(shift, "big", signed=True)) % sizes[place]
+    return ranks
+
+
+def plain_pseudonym(word):
+    """Of a card number, a date or an IP address that stands alone."""
+
+    def with_check_digit(body):
+        return body + str(-sum(sum(divmod(int(d) * (2 - i % 2), 10)) for i, d in enumerate(body[::-1])) % 10)
+
+    def moved(day):
+        row, column = plain_feistel("date", divmod((day - dt.datetime(1900, 1, 1)).days, 4297), (17, 4297))
+        return dt.datetime(1900, 1, 1) + dt.timedelta(row * 4297 + column)
+
+    if word.isdigit() and with_check_digit(word[:-1]) == word:
+        return with_check_digit(word[0] + "".join(map(str, plain_feistel("card", map(int, word[1:-1]), [10] * 14))))
+    for layout, first_day in (("%Y-%m-%d", 1), ("%m/%d/%Y", 1), ("%d/%m/%Y", 13)):
+        with suppress(ValueError):
+            day = moved(dt.datetime.strptime(word, layout))
+            while day.day < first_day:
+                day = moved(day)
+            return day.strftime(layout)
+    with suppress(ValueError):
+        octets = ipaddress.ip_address(word).packed
+        spans = [[range(10), range(10, 100), range(100, 256)][len(str(octet)) - 1] for octet in octets]
+        ranks = plain_feistel("ip address", map(range.index, spans, octets), list(map(len, spans)))
+        return ".".join(str(span[rank]) for span, rank in zip(spans, ranks))
+    return word
+
+
+def test_random_values_equal_a_plain_scanner_and_cipher(spark):
+    rng, layouts = random.Random(1), ["{0:04d}-{1:02d}-{2:02d}", "{1:02d}/{2:02d}/{0}", "{3}.{1}.{2}.7", "{4:016d}"]
+    limits = [(1900, 2100), (0, 20), (0, 33), (0, 300), (0, 10**16)]
+    texts = [[rng.choice(layouts).format(*(rng.randrange(*pair) for pair in limits)) for _ in range(30)] for _ in range(40)]
+    rows = replace(spark, [" ".join(words) for words in texts])
+    assert [row["text"].split() for row in rows] == [list(map(plain_pseudonym, words)) for words in texts]
+
+
 def test_invalid_values_and_odd_texts_stay_as_they_are(spark):
     texts = INVALID + ODD_TEXTS
     assert [(row["text"], row["pseudonyms"]) for row in replace(spark, texts)] == [(text, []) for text in texts]
