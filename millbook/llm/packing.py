@@ -128,7 +128,10 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per sequence: ``sequence_id``, packed ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
+    """One row per sequence: ``sequence_id``, packed ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces.
+
+    A null or repeated id is listed like any other. Other columns are ignored, and no pieces give no rows.
+    """
     parts = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
     ids = F.aggregate("parts.ids", F.lit(b""), lambda before, own: F.concat(before, own))
     return (

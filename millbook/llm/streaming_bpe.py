@@ -23,7 +23,7 @@ def encode_texts(docs: DataFrame, tokenizer: str = DEFAULT_TOKENIZER, step: int
 
     A special token's string in a text becomes that token. The transducer reads ``step`` bytes at a time, which
     doesn't change the result, so its memory is the same for any text. A null or empty text has no tokens. A column of
-    the new name is replaced, all others are kept, and every row is treated on its own.
+    the new name is replaced, all others are kept, and every row is treated on its own. No rows give no rows.
     """
     use_small_batches(docs.sparkSession)
     vocabulary = _vocabulary(tokenizer)
@@ -44,7 +44,7 @@ def decode_tokens(rows: DataFrame, tokenizer: str = DEFAULT_TOKENIZER, step: int
     """Add ``decoded``: the text of ``token_ids``, special tokens included, read ``step`` ids at a time.
 
     Null and unknown ids are skipped, a null list is empty, and bytes that form no character become U+FFFD. A column of
-    the new name is replaced, all others are kept, and every row is treated on its own.
+    the new name is replaced, all others are kept, and every row is treated on its own. No rows give no rows.
     """
     use_small_batches(rows.sparkSession)
     spellings = rows.sparkSession.sparkContext.broadcast(_vocabulary(tokenizer).spellings())

@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 
 from millbook.llm.corpus import checkpoint
 from millbook.llm.tokenizing import TOKEN_ID, packed_token_ids, tokenizer_file
-from millbook.sources.storage import Location, broadcast_if_few
+from millbook.operators.skipping import KeySet
+from millbook.sources.layout import Layout
+from millbook.sources.storage import Location
 
 _GROUP = ["source", "lang", "tokenizer"]
 _TOTALS = "source string, lang string, tokenizer string, n_docs long, n_tokens long"
@@ -26,7 +28,8 @@ def tokenizer_version(tokenizer: str) -> str:
 def count_tokens(docs: DataFrame, tokenizer: str = "byte_bpe_50k.json") -> DataFrame:
     """``doc_id``, ``source``, ``lang``, ``tokenizer`` and ``n_tokens`` of every row, repeated ones too.
 
-    Texts are counted whole, and a null or empty one has no tokens. Other columns are ignored.
+    Texts are counted whole, and a null or empty one has no tokens. Other columns are ignored, and no documents give
+    no rows.
     """
     n_tokens = F.length(packed_token_ids(docs.sparkSession, "text", tokenizer)) / TOKEN_ID.itemsize
     version = F.lit(tokenizer_version(tokenizer))
@@ -38,10 +41,13 @@ class TokenLedger:
 
     A batch writes its entries and the new totals to a fresh folder, and takes effect when an empty file names that
     folder. A batch that stopped before then is invisible and can simply be sent again. One writer at a time is assumed.
+
+    Entries are sorted by id, so a commit reads only the row groups of earlier batches that its documents fall into.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, row_group_bytes: int = 1 << 20):
         self._spark = spark
+        self._layout = Layout(("doc_id",), row_group_bytes)
         self._location = Location(spark, path)
 
     def commit(self, changes: DataFrame, batch_id: int) -> bool:
@@ -63,7 +69,8 @@ class TokenLedger:
 
         name = f"{batch_id}-{uuid.uuid4().hex}"
         folder = (self._location / "batches" / name).path
-        self._signed_entries(changes).write.parquet(f"{folder}/entries")
+        entries = self._signed_entries(changes).repartitionByRange("doc_id")
+        self._layout.writer(self._layout.sorted(entries)).parquet(f"{folder}/entries")
         added = self._read([folder], "entries", _ENTRIES).drop("doc_id")
         _net(self.totals().unionByName(added), _GROUP).write.parquet(f"{folder}/totals")
         (self._location / "commits" / name).touch()
@@ -88,7 +95,7 @@ class TokenLedger:
         winner = F.max(F.struct(F.col("n_tokens").isNull(), "n_tokens", "source", "lang")).alias("winner")
         latest = named.groupBy(key).agg(winner).select("key.*", "winner.n_tokens", "winner.source", "winner.lang")
         present = latest.unionByName(changes.where("doc_id IS NULL")).where("n_tokens IS NOT NULL")
-        earlier = self.entries().select("*", key).join(broadcast_if_few(named.select(key)), "key", "left_semi")
+        earlier = KeySet(named.select("doc_id", key)).matching(self.entries().select("*", key))
         withdrawn = earlier.drop("key").withColumns({"n_docs": -F.col("n_docs"), "n_tokens": -F.col("n_tokens")})
         return _net(present.withColumn("n_docs", F.lit(1)).unionByName(withdrawn), ["doc_id", *_GROUP])
 
