@@ -9,17 +9,24 @@ from collections.abc import Sequence
 from millbook.llm import queries
 from millbook.session import create_session
 
+QUERIES = {
+    name: query
+    for name, query in inspect.getmembers(queries, inspect.isfunction)
+    if inspect.getfullargspec(query).args == ["spark", "folder"]
+}
+
 
 def main(argv: Sequence[str] | None = None) -> None:
-    functions = inspect.getmembers(queries, inspect.isfunction)
-    choices = {name: query for name, query in functions if inspect.getfullargspec(query).args == ["spark", "folder"]}
     parser = argparse.ArgumentParser(prog="python -m millbook.llm", description=__doc__)
-    parser.add_argument("query", choices=choices)
-    parser.add_argument("--source", required=True, help="folder that holds documents.parquet or embeddings.parquet")
+    parser.add_argument("query", choices=QUERIES)
+    parser.add_argument("--source", required=True, help="folder that holds the tables, such as documents.parquet")
     parser.add_argument("--output", required=True, help="new folder for the result as Parquet")
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     args = parser.parse_args(argv)
-    choices[args.query](create_session(args.master), args.source).write.parquet(args.output)
+    spark, query = create_session(args.master), QUERIES[args.query]
+    if query is queries.pseudonymized_documents:
+        queries.pseudonym_key(spark)
+    query(spark, args.source).write.parquet(args.output)
 
 
 if __name__ == "__main__":

@@ -30,17 +30,19 @@ KEY_SETTING = "spark.millbook.pseudonym.secret"
 _TRIAL_KEY = "for trials only"
 
 
-def pseudonym_key(spark: SparkSession) -> str:
-    """The key that the session names in ``KEY_SETTING``. Without one, a warning is logged and a public key is used."""
-    key = spark.conf.get(KEY_SETTING, None)
-    if not key:
-        logging.getLogger(__name__).warning("%s is not set: anyone can reverse these pseudonyms", KEY_SETTING)
-    return key or _TRIAL_KEY
+def pseudonym_key(spark: SparkSession, is_trial: bool = False) -> str:
+    """The key that the session names in ``KEY_SETTING``. Only a trial goes on without one, warned, under a public key."""
+    if key := spark.conf.get(KEY_SETTING, None):
+        return key
+    if not is_trial:
+        raise ValueError(f"set {KEY_SETTING} to a secret key")
+    logging.getLogger(__name__).warning("%s is not set: anyone can reverse these pseudonyms", KEY_SETTING)
+    return _TRIAL_KEY
 
 
 def pseudonymized_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with pseudonyms in place of personal data, and the number of values replaced."""
-    replaced = pseudonymize(read_table(spark, folder, "documents"), pseudonym_key(spark))
+    replaced = pseudonymize(read_table(spark, folder, "documents"), pseudonym_key(spark, is_trial=True))
     return replaced.select("doc_id", "text", F.size("pseudonyms").cast("long").alias("n_replaced"))
 
 

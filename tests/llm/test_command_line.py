@@ -1,8 +1,16 @@
+import pytest
+
 from millbook.llm.__main__ import main
+from millbook.llm.queries import KEY_SETTING
 from tests.llm.support import documents
+from tests.support import settings
 
 
-def test_a_query_is_saved_as_parquet(spark, tmp_path):
+def test_a_query_is_saved_as_parquet_but_pseudonyms_only_with_a_key(spark, tmp_path):
     documents(spark, ["one two"]).write.parquet(f"{tmp_path}/documents.parquet")
-    main(["pseudonymized_documents", "--source", str(tmp_path), "--output", f"{tmp_path}/result"])
+    command = ["pseudonymized_documents", "--source", str(tmp_path), "--output", f"{tmp_path}/result"]
+    with pytest.raises(ValueError, match=KEY_SETTING):
+        main(command)
+    with settings(spark, {KEY_SETTING: "made up for the test"}):
+        main(command)
     assert list(map(tuple, spark.read.parquet(f"{tmp_path}/result").collect())) == [(0, "one two", 0)]

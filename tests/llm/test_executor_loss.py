@@ -2,15 +2,21 @@
 
 import pytest
 
-from millbook.llm.queries import packing_plan, repeated_windows, simhash_duplicates
-from tests.llm.support import by_id
+from millbook.llm.__main__ import QUERIES
+from tests.llm.conversation_models import sorted_rows
 from tests.support import settings
 from tests.test_executor_loss import EVERYTHING_SHUFFLES, losing_shuffle_output
 
 
-@pytest.mark.parametrize("query", [repeated_windows, simhash_duplicates, packing_plan])
-def test_result_survives_lost_shuffle_output(spark, data_dir, query):
-    folder = str(data_dir / "sf0.001")
+@pytest.mark.parametrize(
+    "name",
+    [
+        *("repeated_windows", "simhash_duplicates", "packing_plan", "embedding_duplicates", "repeated_bytes"),
+        *("shared_prefixes", "conversation_repairs"),
+    ],
+)
+def test_result_survives_lost_shuffle_output(spark, data_dir, name):
+    folder, query = str(data_dir / "sf0.001"), QUERIES[name]
     with settings(spark, EVERYTHING_SHUFFLES), losing_shuffle_output(spark):
-        disturbed = by_id(query(spark, folder))
-    assert disturbed == by_id(query(spark, folder))
+        disturbed = sorted_rows(query(spark, folder))
+    assert disturbed == sorted_rows(query(spark, folder))
