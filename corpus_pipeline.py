@@ -1,8 +1,12 @@
-"""From raw documents to a plan of training sequences, in five stages.
+"""From raw documents to training sequences, in five stages.
 
 Each stage takes ``(spark, docs, sf_dir)`` and works on all of ``docs``. All but the last return the documents that
-remain, with the columns they came with. Nulls in any column, repeated rows and empty tables are treated as each
-stage's operator describes. Set ``spark.millbook.pseudonym.secret`` before running it on real data.
+remain, with the columns they came with, even those that are named like an operator's own. Texts of any length are
+processed whole, and no documents give no rows. Nulls, ties and repeated rows are treated as each stage's operator
+describes.
+
+``run`` is a trial that returns the plan. ``prepare`` writes what can be trained on, and needs a key in
+``spark.millbook.pseudonym.secret``.
 """
 
 from __future__ import annotations
@@ -11,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millbook.llm.corpus import other_columns, quoted, read_table
-from millbook.llm.packing import cut_into_pieces, pack_pieces, with_checksums
+from millbook.llm.packing import assemble_sequences, cut_into_pieces, pack_pieces, with_checksums
 from millbook.llm.pseudonyms import pseudonymize
 from millbook.llm.quality import drop_low_quality
 from millbook.llm.queries import pseudonym_key
@@ -41,7 +45,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def replace_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put pseudonyms of the same length in place of personal data. Every row stays, and a null text stays null."""
-    return _like(docs, pseudonymize(_text_apart(docs), pseudonym_key(spark)))
+    return _like(docs, pseudonymize(_text_apart(docs), pseudonym_key(spark, is_trial=True)))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,7 +63,20 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``.
+    """Apply all stages to the folder's ``documents``."""
+    return STAGES[-1][1](spark, _cleaned(spark, sf_dir), sf_dir)
+
+
+def prepare(spark: SparkSession, sf_dir: str, output_dir: str) -> None:
+    """Write the cleaned documents and their packed tokens to the new ``documents.parquet`` and ``sequences.parquet``."""
+    pseudonym_key(spark)
+    _cleaned(spark, sf_dir).write.parquet(f"{output_dir}/documents.parquet")
+    packed = pack_pieces(cut_into_pieces(read_table(spark, output_dir, "documents")))
+    assemble_sequences(packed).write.parquet(f"{output_dir}/sequences.parquet")
+
+
+def _cleaned(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The folder's ``documents`` after all stages but the last.
 
     Each stage reads its predecessor's result from Parquet in the shared folder, which is freed once it has been used.
     The last one stays, because the returned DataFrame may read it.
@@ -71,7 +88,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         if previous:
             previous.discard()
         docs, previous = spark.read.schema(result.schema).parquet(folder.path), folder
-    return STAGES[-1][1](spark, docs, sf_dir)
+    return docs
 
 
 def _text_apart(docs: DataFrame) -> DataFrame:
