@@ -1,4 +1,5 @@
 import random
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -6,8 +7,9 @@ from pyspark.sql import functions as F
 import corpus_pipeline
 from millbook.llm.pseudonyms import pseudonymize
 from millbook.llm.quality import text_counts
-from millbook.llm.queries import bpe_round_trip, repeated_windows
+from millbook.llm.queries import KEY_SETTING, bpe_round_trip, repeated_windows
 from tests.llm.support import by_id, documents, prose, with_columns_named
+from tests.support import settings
 
 # Made up for the test.
 CARD = "4111111111111111"
@@ -64,6 +66,21 @@ def test_a_run_packs_what_the_stages_kept(spark, stages):
     assert by_id(corpus_pipeline.run(spark, folder)) == packed
 
 
+def test_prepared_sequences_hold_the_planned_pieces_of_the_written_documents(spark, stages, tmp_path):
+    folder, *_, private, _ = stages
+    with pytest.raises(ValueError, match=KEY_SETTING):
+        corpus_pipeline.prepare(spark, folder, str(tmp_path))
+    with settings(spark, {KEY_SETTING: "made up for the test"}):
+        corpus_pipeline.prepare(spark, folder, str(tmp_path))
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    assert ids(by_id(docs)) == ids(private) and list(changed(private, by_id(docs))) == [10]
+    sequences = dict(spark.read.parquet(f"{tmp_path}/sequences.parquet").select("sequence_id", "ids").collect())
+    pieces = corpus_pipeline.pack_sequences(spark, docs, folder).collect()
+    assert sum(map(len, sequences.values())) == 4 * sum(piece.length for piece in pieces)
+    for piece in pieces:
+        assert zlib.crc32(sequences[piece.sequence_id][4 * piece.offset :][: 4 * piece.length]) == piece.ids_crc32
+
+
 def test_an_empty_corpus(spark, tmp_path):
     documents(spark, []).write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).isEmpty()
