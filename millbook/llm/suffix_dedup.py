@@ -3,7 +3,8 @@
 One suffix array of the whole corpus would need a global sort of every byte. Instead, each window of the wanted length
 has an *anchor*: the smallest hash among its shorter substrings. Equal windows have equal anchors, so shards dealt by
 anchor hold all occurrences of their windows. Neighbouring windows mostly share their anchor and travel as one
-*passage*, and a passage whose anchor occurs only once need not travel at all.
+*passage*. Passages are first known only by a 128-bit digest, so that of equal ones just one travels, and none does
+unless another passage has its anchor.
 
 Windows of several lengths are judged from the same suffix arrays. A longer window goes with the shortest one that it
 begins with.
@@ -20,18 +21,17 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from xxhash import xxh3_128_digest
 
 from millbook.functions.text import or_empty
 from millbook.llm.arrays import RollingHash, flat_bytes, ranges, true_runs, use_small_batches
 from millbook.llm.corpus import checkpoint, other_columns
 from millbook.llm.suffix_array import permuted_common_prefixes, suffix_array
 from millbook.operators.joins import attach
-from millbook.sources.storage import broadcast_if_few
 
 # Windows hashed at a time. Their arrays stay in the processor's cache.
 _BLOCK = 1 << 15
-# Fewer bytes than this repeat by chance too often to make an anchor.
-_MIN_ANCHOR = 32
+_PLACES = "key binary, copies int, anchor long, offset int, windows int, size int, digest binary"
 _RANGES = "key binary, length int, start int, end int"
 
 
@@ -67,7 +67,7 @@ def remove_repeated_bytes(
 
     texts = keyed.select("key", data.alias("data"), F.lit(1).alias("copies"))
     search = _RepeatSearch(lengths, shard_bytes, max_passages)
-    found = search.ranges(texts, min(_MIN_ANCHOR, math.ceil(lengths[0] / 4)))
+    found = search.ranges(texts, math.ceil(lengths[0] / 4))
     runs = {name: F.when(F.col("length") == size, F.struct("start", "end")) for name, size in outputs.items()}
     lists = (F.sort_array(F.collect_list(run)).alias(name) for name, run in runs.items())
     found = checkpoint(found.groupBy("key").agg(*lists))
@@ -97,40 +97,35 @@ class _RepeatSearch:
 
         Equal passages are reduced to one with a count, and what is found in it goes back to all its occurrences.
         """
-        passages = self._passages(texts.where(F.length("data") >= self.lengths[0]), anchor_length)
-        copies = F.least(F.sum("copies"), F.lit(2)).cast("int").alias("copies")
-        distinct = checkpoint(passages.groupBy(F.col("digest").alias("key"), "anchor", "windows", "data").agg(copies))
-        within = self._search(distinct, anchor_length).withColumnRenamed("key", "digest")
-        found = attach(passages.select("key", "digest", "offset"), within, "digest", "inner")
-        return _merge_ranges(found.selectExpr("key", "length", "offset + start AS start", "offset + end AS end"))
-
-    def _passages(self, texts: DataFrame, anchor_length: int) -> DataFrame:
-        """Each passage whose ``anchor`` repeats: its ``offset``, ``data``, number of ``windows`` and their ``digest``."""
-        locate = partial(_locate_passages, length=self.lengths[0], anchor_length=anchor_length)
-        places = checkpoint(texts.mapInArrow(locate, "key binary, copies int, anchor long, offset int, windows int"))
+        texts = texts.where(F.length("data") >= self.lengths[0])
+        locate = partial(_locate_passages, lengths=self.lengths, anchor_length=anchor_length)
+        places = checkpoint(texts.mapInArrow(locate, _PLACES))
         repeated = places.groupBy("anchor").agg(F.sum("copies").alias("total")).where("total > 1")
-        place = F.struct("anchor", "offset", "windows")
-        wanted = attach(places, repeated, "anchor", "inner").groupBy("key").agg(F.collect_set(place).alias("places"))
+        places = checkpoint(attach(places, repeated, "anchor", "left_semi"))
 
-        def cut(place: Column) -> Column:
-            size = place["windows"] + (self.lengths[-1] - 1)
-            return place.withField("data", F.substring("data", place["offset"] + 1, size))
+        copies = F.least(F.sum("copies"), F.lit(2)).cast("int").alias("copies")
+        first = F.min(F.struct("key", "offset")).alias("first")
+        distinct = checkpoint(places.groupBy("anchor", "digest", "windows", "size").agg(copies, first))
+        distinct = checkpoint(attach(distinct, distinct.groupBy("anchor").count(), "anchor"))
+        searched = self._search(_with_bytes(distinct.where("count > 1"), texts), anchor_length)
+        within = self._whole(distinct.where("count = 1")).union(searched)
+        found = attach(places.select("key", "digest", "offset"), within, "digest", "inner")
+        return _merge_ranges(found.selectExpr("key", "length", "offset + start AS start", "offset + end AS end"))
 
-        passages = attach(texts, wanted, "key", "inner").select("key", "copies", F.inline(F.transform("places", cut)))
-        digest = F.sha2(F.concat(F.concat(F.col("windows").cast("string"), F.lit(":")).cast("binary"), "data"), 256)
-        return checkpoint(passages.withColumn("digest", F.unhex(digest)))
+    def _whole(self, passages: DataFrame) -> DataFrame:
+        """The ranges of passages that have their anchor to themselves, and so repeat only as a whole."""
+        lengths = passages.withColumn("length", F.explode(F.lit(self.lengths))).where("length <= size")
+        return lengths.selectExpr("digest", "length", "0 AS start", "least(size, windows + length - 1) AS end")
 
-    def _search(self, distinct: DataFrame, anchor_length: int) -> DataFrame:
-        """The repeated ranges of distinct passages.
+    def _search(self, passages: DataFrame, anchor_length: int) -> DataFrame:
+        """The repeated ranges of distinct passages, each with the ``count`` of those that have its anchor.
 
         Those of an anchor that has too many for one shard are searched as texts, for each length by itself and with a
         longer anchor. An anchor as long as its window has just one passage, so that ends.
         """
-        crowded = checkpoint(distinct.groupBy("anchor").count().where(F.col("count") > self.max_passages))
-        if anchor_length == self.lengths[-1] or crowded.isEmpty():
-            return self._sort_shards(distinct)
-        crowded = broadcast_if_few(crowded)
-        many, few = (distinct.join(crowded, "anchor", how) for how in ("left_semi", "left_anti"))
+        many, few = (passages.where(f"count {side} {self.max_passages}") for side in (">", "<="))
+        if anchor_length == self.lengths[-1] or many.isEmpty():
+            return self._sort_shards(passages)
         many, found = checkpoint(many), self._sort_shards(few)
         for length in self.lengths:
             texts = many.select("key", F.substring("data", 1, F.col("windows") + (length - 1)).alias("data"), "copies")
@@ -142,11 +137,24 @@ class _RepeatSearch:
         shards = (passages.agg(F.sum(F.length("data"))).first()[0] or 0) // self.shard_bytes + 1
         # Sorting takes long for its bytes, so the tasks must not be merged by size.
         tasks = min(shards, int(passages.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-        dealt = passages.withColumn("shard", F.pmod(F.xxhash64("anchor"), shards)).repartition(tasks, "shard")
+        dealt = passages.withColumn("shard", F.pmod(F.xxhash64("anchor"), shards)).repartitionByRange(tasks, "shard")
         lengths = self.lengths
         return dealt.groupBy("shard").applyInArrow(lambda shard: _repeated_ranges(shard, lengths), _RANGES)
 
 
+def _with_bytes(passages: DataFrame, texts: DataFrame) -> DataFrame:
+    """Distinct passages with their digest as ``key``, and their ``data`` cut from the ``first`` text that has them."""
+    place = F.struct(F.col("digest").alias("key"), "anchor", "count", "copies", "windows", "first.offset", "size")
+    wanted = passages.groupBy("first.key").agg(F.collect_list(place).alias("places"))
+
+    def cut_from(data: Column) -> Column:
+        return F.transform("places", lambda at: at.withField("data", F.substring(data, at["offset"] + 1, at["size"])))
+
+    # As the argument of a function, the text is copied out of its row once and not for every passage.
+    cut = F.flatten(F.transform(F.array("data"), cut_from))
+    return checkpoint(attach(texts, wanted, "key", "inner").select(F.inline(cut)).drop("offset", "size"))
+
+
 def _merge_ranges(found: DataFrame) -> DataFrame:
     """Make one of the ranges of a ``key`` and ``length`` that touch or overlap."""
     ordered = Window.partitionBy("key", "length").orderBy("start", "end")
@@ -161,24 +169,33 @@ def _merge_ranges(found: DataFrame) -> DataFrame:
     )
 
 
-def _locate_passages(batches: Iterator[pa.RecordBatch], length: int, anchor_length: int) -> Iterator[pa.RecordBatch]:
+def _locate_passages(
+    batches: Iterator[pa.RecordBatch], lengths: Sequence[int], anchor_length: int
+) -> Iterator[pa.RecordBatch]:
     """Divide the windows of each text, which has at least one, into runs that share one occurrence of their anchor."""
+    length = lengths[0]
     hasher = RollingHash(anchor_length, _BLOCK + length)
     for batch in batches:
         data, offsets = flat_bytes(batch["data"])
         changes, anchors = _anchor_changes(data, length, length - anchor_length + 1, hasher)
         window_ends = offsets[1:] - length + 1
         cuts = np.union1d(changes, np.concatenate([offsets[:-1], window_ends]))
-        starts, text = cuts[:-1], np.searchsorted(offsets, cuts[:-1], "right") - 1
+        text = np.searchsorted(offsets, cuts[:-1], "right") - 1
+        is_run = cuts[:-1] < window_ends[text]
+        text, starts, windows = text[is_run], cuts[:-1][is_run], np.diff(cuts)[is_run]
+        ends, whole = np.minimum(starts + windows + lengths[-1] - 1, offsets[text + 1]), data.tobytes()
+        spans = zip(starts.tolist(), ends.tolist(), windows.tolist())
         yield pa.record_batch(
             {
                 "key": batch["key"].take(text),
                 "copies": batch["copies"].take(text),
                 "anchor": anchors[np.searchsorted(changes, starts, "right") - 1],
                 "offset": (starts - offsets[text]).astype(np.int32),
-                "windows": np.diff(cuts).astype(np.int32),
+                "windows": windows.astype(np.int32),
+                "size": (ends - starts).astype(np.int32),
+                "digest": [xxh3_128_digest(whole[start:end], seed) for start, end, seed in spans],
             }
-        ).filter(starts < window_ends[text])
+        )
 
 
 def _anchor_changes(data: np.ndarray, length: int, choices: int, hasher: RollingHash) -> tuple[np.ndarray, np.ndarray]:
