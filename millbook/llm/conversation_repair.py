@@ -16,9 +16,8 @@ _FAULTS = {"blank": BLANK, "duplicate": DUPLICATE, "truncated": TRUNCATED}
 _ILLEGAL_PAIR = "(?!su|ua|au).(?=.)"
 
 _PLAN = "cost long, audit string, steps array<struct<source: int, role: string>>"
-_ARROW_PLAN = pa.struct(
-    {"cost": pa.int64(), "audit": pa.string(), "steps": pa.list_(pa.struct({"source": pa.int32(), "role": pa.string()}))}
-)
+_ARROW_STEP = pa.struct({"source": pa.int32(), "role": pa.string()})
+_ARROW_PLAN = pa.struct({"cost": pa.int64(), "audit": pa.string(), "steps": pa.list_(_ARROW_STEP)})
 
 
 def repair_conversations(rows: DataFrame) -> DataFrame:

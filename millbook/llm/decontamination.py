@@ -191,6 +191,6 @@ def _merge_spans(
     # A boundary is never hit, so no run goes on into the next text.
     first, after = true_runs(np.cumsum(opened - closed) > 0)
     text, first_runs = np.searchsorted(first_positions, first, "right") - 1, np.searchsorted(first, first_positions)
-    edges = [words.starts[first - text], words.ends[after - text - 1]]
-    runs = pa.StructArray.from_arrays([(at - words.first_bytes[text]).astype(np.int32) for at in edges], ["start", "end"])
+    edges = np.stack([words.starts[first - text], words.ends[after - text - 1]]) - words.first_bytes[text]
+    runs = pa.StructArray.from_arrays(list(edges.astype(np.int32)), ["start", "end"])
     return np.diff(offsets_of(after - first)[first_runs]), pa.ListArray.from_arrays(first_runs.astype(np.int32), runs)

@@ -122,7 +122,8 @@ def _merged(standing: str, new: str) -> Column:
     old, new = F.col(standing), F.col(new)
     leads = (new["best"] > old["best"]) | ((new["best"] == old["best"]) & (new["lang"] < old["lang"]))
     total = F.greatest(old["total"], new["total"]) + F.log1p(F.exp(-F.abs(old["total"] - new["total"])))
-    return F.when(old.isNull(), new).otherwise(F.when(leads, new).otherwise(old).withField("total", total)).alias(standing)
+    both = F.when(leads, new).otherwise(old).withField("total", total)
+    return F.when(old.isNull(), new).otherwise(both).alias(standing)
 
 
 def _fit_block(
@@ -193,7 +194,8 @@ class _Scorer:
     def _score_words(self, spellings: list[bytes]) -> list[bytes]:
         table, is_short = self._model.log_probabilities, np.array([len(word) <= _LONG_WORD for word in spellings], bool)
         scores, short = np.empty((len(spellings), table.shape[1])), np.flatnonzero(is_short)
-        for part, lattice in _lattices(self._trie, list(compress(spellings, is_short)), _LATTICE_CELLS // table.shape[1]):
+        size = _LATTICE_CELLS // table.shape[1]
+        for part, lattice in _lattices(self._trie, list(compress(spellings, is_short)), size):
             scores[short[part]] = lattice.log_likelihoods(table)
         for place in np.flatnonzero(~is_short):
             scores[place] = long_word_likelihoods(self._trie, spellings[place], table)

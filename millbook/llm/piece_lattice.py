@@ -30,7 +30,7 @@ class PieceTrie:
         self.piece_of[[states[piece] for piece in pieces]] = range(len(pieces))
 
     def find(self, data: np.ndarray, goes_on: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """For lengths 1, 2 and so on: where pieces end in ``data``, and which. They hold only bytes where it ``goes_on``."""
+        """For lengths 1, 2 and so on: where pieces end, and which. They lie where a word ``goes_on`` in ``data``."""
         ends = np.flatnonzero(goes_on)
         states = np.zeros(len(ends), np.intp)
         while len(ends):

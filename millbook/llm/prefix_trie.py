@@ -83,7 +83,7 @@ def prefix_trie(conversations: DataFrame, max_sketch_bytes: int = 64 << 20) -> P
 
 
 def with_ending_digests(trie: PrefixTrie) -> DataFrame:
-    """The nodes with ``ends_sha256``, the hash of the ascending, comma-joined ids that end there. Null ids are left out.
+    """The nodes with ``ends_sha256``, the hash of the ascending, comma-joined, non-null ids that end there.
 
     The ids of a large group of copies are listed in blocks by many tasks, and the blocks stream through the hash.
     """

@@ -53,7 +53,7 @@ _CALLING_CODES = {
 _CALLING_PREFIX = r"\+(?:7|2[07]|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]|\d(?:\D{0,2}\d){2})(?: ?\(0\))?"
 # Accented Latin, Greek and Cyrillic letters, as ranges of code points.
 _SCRIPTS = ([(0xC0, 0xD6), (0xD8, 0xF6), (0xF8, 0x24F), (0x1E00, 0x1EFF)], [(0x386, 0x3CE)], [(0x400, 0x4FF)])
-# Of two dates in five that cannot be told from month first, the chance of this many in a row is nil.
+# Two dates in five are valid month first too. The chance of drawing this many of them in a row is nil.
 _DATE_WALKS = 64
 # A value is neither part of a word nor of a longer dotted number. A time of day may follow a date.
 _BEFORE = r"(?<![A-Za-z0-9_])(?<![0-9]\.)"
@@ -150,15 +150,17 @@ def _grouped_cards(value: Column, cipher: Feistel) -> Column:
     def written(numbers: Column) -> Column:
         def group(part: Column, at: Column) -> Column:
             back = part.try_cast("int")
-            digits = F.coalesce(F.substring(F.get(numbers, at - back), 5 * back + 1, 4), F.substring(value, 5 * at + 1, 4))
-            return F.concat(digits, F.substring(value, 5 * at + 5, 1))
+            new = F.substring(F.get(numbers, at - back), 5 * back + 1, 4)
+            return F.concat(F.coalesce(new, F.substring(value, 5 * at + 1, 4)), F.substring(value, 5 * at + 5, 1))
 
+        # There is one character per group. Those of a chosen number become their places in it.
         ratings = F.concat(F.array_join(F.transform(numbers, rating), ""), F.lit("---"))
         parts = F.regexp_replace(F.regexp_replace(ratings, "N...", "0123"), "n[n-]{3}", "0123")
         return F.when(ratings.rlike("[Nn]"), F.array_join(F.transform(F.split(parts, ""), group), ""))
 
     starts = F.sequence(F.lit(1), F.length(value) - 18, F.lit(5))
-    return _let(F.transform(starts, lambda at: _let(F.substring(value, at, 19), lambda one: _card(one, cipher))), written)
+    candidates = F.transform(starts, lambda at: F.substring(value, at, 19))
+    return _let(F.transform(candidates, lambda one: _card(one, cipher)), written)
 
 
 def _iban_check(country: Column, account: Column) -> Column:
@@ -233,7 +235,7 @@ def _date(layout: str, value: Column, cipher: Feistel) -> Column:
 
 
 def _slash_date(value: Column, cipher: Feistel) -> Column:
-    """Month first where that is valid. A date that is valid only day first is permuted until it is another such date."""
+    """Month first where that is valid. A date valid only day first is permuted until it is another such date."""
 
     def walk(date: Column, step: Column) -> Column:
         return F.when((step > 0) & (date >= "13"), date).otherwise(_date("dd/MM/yyyy", date, cipher))
@@ -276,9 +278,10 @@ def date_format(layout: str) -> Format:
 _IBAN_SHAPES = (f"(?:{codes.replace(' ', '|')})\\d\\d(?: ?[0-9A-Z]){{{n - 4}}}" for n, codes in _IBAN_COUNTRIES.items())
 # With combining accents.
 _LETTERS = "A-Za-z\u0300-\u036f" + "".join(f"{chr(first)}-{chr(last)}" for script in _SCRIPTS for first, last in script)
-_MAILBOX, _DOMAIN = rf"[{_LETTERS}\d][{_LETTERS}\d._%+-]{{0,63}}+", rf"(?:[{_LETTERS}\d-]{{1,63}}\.){{1,8}}[{_LETTERS}]{{2,24}}"
+_MAILBOX = rf"[{_LETTERS}\d][{_LETTERS}\d._%+-]{{0,63}}+"
+_DOMAIN = rf"(?:[{_LETTERS}\d-]{{1,63}}\.){{1,8}}[{_LETTERS}]{{2,24}}"
 _TRUNK, _GAP = r"(?: ?\(0\))?+", r"\)?[ .-]?\(?"
-# Where lengths vary, a number of ten digits or more ends before a short group that follows a long one, as in "24 hours".
+# Where lengths vary, a number of ten digits or more ends before a short group after a long one, such as "24 hours".
 _PHONE_SHAPES = [
     *(rf"(?:{codes.replace(' ', '|')}){_TRUNK}(?:{_GAP}\d){{{n}}}" for n, codes in _CALLING_CODES.items()),
     rf"[2-9](?:{_TRUNK}{_GAP}\d){{7,9}}(?:(?!(?<=\d{{3}}) \d\d?(?![ .-]?\d))[ .-]?\d){{0,5}}",

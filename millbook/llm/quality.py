@@ -140,6 +140,7 @@ def _source_estimates(scored: DataFrame, support: float, language_weight: float)
     cohorts = F.explode(F.array(cohort("origin", True), cohort("origin", False)))
     fitted = fit_estimates(scored.select(cohorts.alias("cohort"), "point"), len(FEATURES), support)
     sources = fitted.where("cohort.is_source").withColumn("language", cohort("cohort", False))
-    languages = fitted.where("NOT cohort.is_source").selectExpr("cohort AS language", "struct(center, covariance) AS prior")
+    prior = F.struct("center", "covariance").alias("prior")
+    languages = fitted.where("NOT cohort.is_source").select(F.col("cohort").alias("language"), prior)
     origin = F.struct("cohort.lang", "cohort.source").alias("origin")
     return attach(sources, languages, "language").select(origin, *shrunk(len(FEATURES), language_weight))

@@ -31,7 +31,7 @@ _TRIAL_KEY = "for trials only"
 
 
 def pseudonym_key(spark: SparkSession, is_trial: bool = False) -> str:
-    """The key that the session names in ``KEY_SETTING``. Only a trial goes on without one, warned, under a public key."""
+    """The key that the session names in ``KEY_SETTING``. Without one, a trial warns and uses a public key."""
     if key := spark.conf.get(KEY_SETTING, None):
         return key
     if not is_trial:
@@ -61,8 +61,8 @@ def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     """What every document loses to repeated strings of 400 bytes, and a digest of what remains.
 
-    Passages of fifty to seventy words are often too short to be cut. ``n_repeated`` shows those too: it counts the bytes
-    in repeated strings of 250.
+    Passages of fifty to seventy words are often too short to be cut. ``n_repeated`` shows those too: it counts the
+    bytes in repeated strings of 250.
     """
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     cleaned = remove_repeated_bytes(docs, length=400, flag_length=250)

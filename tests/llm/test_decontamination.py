@@ -56,7 +56,9 @@ def test_wavelet_ranks_equal_counting(size):
     assert (np.argsort(tree.leaf_rank(positions[:-1])) == np.argsort(symbols, kind="stable")).all()
 
 
-@pytest.mark.parametrize(("size", "alphabet", "rate"), [(0, 1, 4), (300, 1, 7), (500, 2, 1), (700, 5, 16), (90, 40, 200)])
+@pytest.mark.parametrize(
+    ("size", "alphabet", "rate"), [(0, 1, 4), (300, 1, 7), (500, 2, 1), (700, 5, 16), (90, 40, 200)]
+)
 def test_the_index_locates_what_a_scan_finds(size, alphabet, rate):
     rng = np.random.default_rng(size)
     text, symbols = rng.integers(1, alphabet + 1, size), rng.integers(0, alphabet + 3, 200)

@@ -112,7 +112,9 @@ def test_numbers_beside_a_value_neither_hide_nor_change_it(spark, pseudonyms):
     cases += [(f"{year} {{}} {year}", card) for year in range(1990, 2030)]
     rows = replace(spark, [text.format(*values) for text, *values in cases])
     assert [row["text"] for row in rows] == [text.format(*map(pseudonyms.get, values)) for text, *values in cases]
-    assert len({digits(pseudonyms[f"+44 {area} 7946 0958"].replace("(0)", "")) for area in ("20", "(20)", "(0)20")}) == 1
+    assert len(
+        {digits(pseudonyms[f"+44 {area} 7946 0958"].replace("(0)", "")) for area in ("20", "(20)", "(0)20")}
+    ) == 1
 
 
 def plain_feistel(kind, ranks, sizes):
@@ -154,7 +156,9 @@ def plain_pseudonym(word):
 def test_random_values_equal_a_plain_scanner_and_cipher(spark):
     rng, layouts = random.Random(1), ["{0:04d}-{1:02d}-{2:02d}", "{1:02d}/{2:02d}/{0}", "{3}.{1}.{2}.7", "{4:016d}"]
     limits = [(1900, 2100), (0, 20), (0, 33), (0, 300), (0, 10**16)]
-    texts = [[rng.choice(layouts).format(*(rng.randrange(*pair) for pair in limits)) for _ in range(30)] for _ in range(40)]
+    texts = [
+        [rng.choice(layouts).format(*(rng.randrange(*pair) for pair in limits)) for _ in range(30)] for _ in range(40)
+    ]
     rows = replace(spark, [" ".join(words) for words in texts])
     assert [row["text"].split() for row in rows] == [list(map(plain_pseudonym, words)) for words in texts]
 
