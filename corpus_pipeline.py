@@ -68,7 +68,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def prepare(spark: SparkSession, sf_dir: str, output_dir: str) -> None:
-    """Write the cleaned documents and their packed tokens to the new ``documents.parquet`` and ``sequences.parquet``."""
+    """Write the cleaned ``documents.parquet`` and their packed ``sequences.parquet``. Neither may exist yet."""
     pseudonym_key(spark)
     _cleaned(spark, sf_dir).write.parquet(f"{output_dir}/documents.parquet")
     packed = pack_pieces(cut_into_pieces(read_table(spark, output_dir, "documents")))
