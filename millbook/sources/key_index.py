@@ -68,7 +68,7 @@ class KeyIndex:
     def _registered(self, generation: str, key_type: str) -> Iterator[str]:
         """Spark knows buckets only through its catalog. The entry is external, so dropping it leaves the files."""
         name = f"millbook_keys_{uuid.uuid4().hex}"
-        path = (self._location / generation).path.replace("\\", "\\\\").replace("'", "\\'")
+        path = (self._location / generation).absolute().replace("\\", "\\\\").replace("'", "\\'")
         self._spark.sql(
             f"CREATE TABLE {name} (key {key_type}, version string) USING parquet "
             f"CLUSTERED BY (key) SORTED BY (key) INTO {_buckets(generation)} BUCKETS LOCATION '{path}'"

@@ -24,6 +24,10 @@ class Location:
     def __truediv__(self, name: str) -> Location:
         return Location(self._spark, f"{self.path}/{name}")
 
+    def absolute(self) -> str:
+        """The path from the root, with its file system."""
+        return self._file_system.makeQualified(self._handle).toString()
+
     def exists(self) -> bool:
         return self._file_system.exists(self._handle)
 

@@ -27,7 +27,7 @@ _DONE = ".done"
 class PartitionedTable:
     """A Parquet table at ``path``, partitioned by one column that is never null.
 
-    With a ``layout``, the files are sized and sorted. For the columns ``marks``, each partition notes its highest value.
+    With a ``layout``, its files are sized and sorted. Each partition notes the highest value of the columns ``marks``.
     """
 
     def __init__(
@@ -75,8 +75,10 @@ class PartitionedTable:
             for value in unnoted:
                 self._note_marks(value, {column: found.get(unquote(value))}, rows.schema)
             notes = self.partition_notes(f"highest-{column}")
-        types = {text: data_type for _, data_type, text in notes if text}
-        return F.array_max(F.split(F.lit(",".join(types)), ",").cast(f"array<{max(types.values())}>")) if types else None
+        if not (texts := [text for _, _, text in notes if text]):
+            return None
+        _, newest_type, _ = max(notes)
+        return F.array_max(F.split(F.lit(",".join(texts)), ",").cast(f"array<{newest_type}>"))
 
     def rebuild(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table. Refuses a folder that holds anything but this table."""
@@ -124,7 +126,7 @@ class PartitionedTable:
         (self.location / f"_{name}_{value}").touch()
 
     def partition_notes(self, name: str) -> list[list[str]]:
-        """Each partition's note ``name``: the partition, then the note's fields. Overwriting a partition drops its notes."""
+        """Each partition's note ``name``: the partition, then the fields. Overwriting a partition drops its notes."""
         files = self.location.matching(f"{self.partition_by}=*/_{name},*")
         return [[unquote(field) for field in file.split(",")[1:]] for file in files]
 

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import inspect
+import os
 from decimal import Decimal
 
 import pyarrow.parquet as pq
@@ -171,6 +172,11 @@ class TestKeyIndex:
             check = KeyIndex(table, "key").absent(source)
             assert max(count for _, count in shuffled_rows(check)) == 1100 and "Bucketed: true" in plan_of(check)
 
+    def test_lies_in_its_table_also_under_a_relative_path(self, spark, rows, tmp_path):
+        table = PartitionedTable(spark, os.path.relpath(tmp_path), "day")
+        table.rebuild(rows(1, 1))
+        assert rows_of(KeyIndex(table, "key").absent(rows(2, 1, 2))) == [(2,)] and files_in(tmp_path / "_keys")
+
     def test_rows_without_a_key_are_always_new(self, spark, table, rows):
         table.rebuild(rows(1, None, 1))
         new = Run(Run.of(spark, "unused").sources, target=table).new_keys(rows(2, None, 1, 2, 2), "key")
@@ -180,7 +186,9 @@ class TestKeyIndex:
 class TestLayout:
     @pytest.fixture
     def scattered(self, spark):
-        return spark.range(200_000, numPartitions=40).selectExpr("1 AS day", "id * 7919 % 200000 AS key", "md5(string(id)) AS text")
+        return spark.range(200_000, numPartitions=40).selectExpr(
+            "1 AS day", "id * 7919 % 200000 AS key", "md5(string(id)) AS text"
+        )
 
     def test_a_report_from_many_tasks_is_one_file_in_the_order_of_its_key(self, spark, scattered, tmp_path):
         report = Report("scattered", lambda run: scattered, key=("key",), marks=("day",))
