@@ -216,7 +216,7 @@ class Timeline:
         return found.drop("_from", "_until", "_bucket")
 
     def _fit_grids(self, busy: DataFrame) -> DataFrame:
-        """Per key, the days that its buckets cover and their width. Its list of starts is no longer than the calendar."""
+        """Per key, the days that its buckets cover and their width. A key has at most one start a day."""
         starts = busy.groupBy(*self._keys).agg(F.sort_array(F.collect_list(F.unix_date("_from"))).alias("_starts"))
         first, last = F.element_at("_starts", _STRAY_STARTS + 1), F.element_at("_starts", -_STRAY_STARTS - 1)
         width = F.ceil((last - first + 1) / F.size("_starts"))

@@ -41,7 +41,7 @@ def _spells(run: Run) -> DataFrame:
 
 
 def stockout_spells(spark: SparkSession, source: str | Sources, **options) -> DataFrame:
-    """Every unbroken stretch of days that an item ended without stock in a warehouse, with the sales orders of those days.
+    """Every stretch of days that an item ended without stock in a warehouse, with the sales orders of those days.
 
     An item is followed from its first movement in the warehouse through the run date. Goods in transit are left out,
     repeated rows count once, and orders count whether or not they were approved.

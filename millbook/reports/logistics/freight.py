@@ -93,7 +93,7 @@ def _truck_lines(run: Run, lines: DataFrame | None = None) -> DataFrame:
 
 
 def _loads(run: Run) -> DataFrame:
-    """One row per trip and delivery, with its volume, its cost centres and carriers, and the truck's ``capacity_m3``."""
+    """One row per trip and delivery, with its volume, cost centres and carriers and the truck's ``capacity_m3``."""
     loads = (
         _truck_lines(run)
         .groupBy("trip_no", "delivery_no")
@@ -150,10 +150,14 @@ def build_freight_audit(run: Run) -> DataFrame:
     pieces = (
         _truck_lines(run, _charged_lines(run))
         .groupBy(load, consignment, *account)
-        .agg(*totals("volume_m3", "allocated_cost"), total(F.abs("volume_m3")).alias("own_m3"), F.count("*").alias("own"))
+        .agg(
+            *totals("volume_m3", "allocated_cost"),
+            total(F.abs("volume_m3")).alias("own_m3"),
+            F.count("*").alias("own_lines"),
+        )
     )
     costs = costed_consignments(run).where(is_part_load).select(consignment, "cost", "absolute_m3", "lines")
-    share = F.coalesce(ratio("own_m3", "absolute_m3"), ratio("own", "lines"))
+    share = F.coalesce(ratio("own_m3", "absolute_m3"), ratio("own_lines", "lines"))
     is_priced = F.col("cost").isNotNull()
     return (
         attach(pieces, costs, "consignment")
@@ -162,7 +166,7 @@ def build_freight_audit(run: Run) -> DataFrame:
             *totals("volume_m3", "allocated_cost"),
             total("allocated_cost", is_priced).alias("priced_charge"),
             F.sum(F.col("cost") * share).alias("tariff_cost"),
-            total("own", is_part_load & ~is_priced, "bigint").alias("unpriced_lines"),
+            total("own_lines", is_part_load & ~is_priced, "bigint").alias("unpriced_lines"),
         )
         .transform(attach, _loads(run).select(load, "delivered_on", "capacity_m3"), "load")
         .transform(attach, _carrier_names(run), "carrier_id")

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millbook.functions.aggregates import pivot_totals, total
-from millbook.functions.dates import in_years
 from millbook.functions.text import is_blank
 from millbook.operators.joins import assemble, attach, flag_member
 from millbook.operators.reshape import merge_measures

@@ -16,7 +16,9 @@ from tests.support import plan_of, rows_of, settings
 def resolved(monkeypatch):
     """Collects the entries that reach the step which works through one cell in one task."""
     seen, resolve = [], ranges._best_at_points
-    monkeypatch.setattr(ranges, "_best_at_points", lambda entries, *rest: seen.append(entries) or resolve(entries, *rest))
+    monkeypatch.setattr(
+        ranges, "_best_at_points", lambda entries, *rest: seen.append(entries) or resolve(entries, *rest)
+    )
     return seen
 
 
@@ -37,7 +39,9 @@ def assert_finds_the_best_bands(spark, lows, highs, values, **options):
 def test_no_task_holds_most_of_a_hundred_thousand_bands_in_one_cell(spark, resolved):
     rng = np.random.default_rng(1)
     lows = rng.integers(5_000_000, 16_000_000, 100_000)
-    assert_finds_the_best_bands(spark, lows, lows + rng.integers(0, 400, len(lows)), [*lows[:200], *(lows[200:400] - 1)])
+    assert_finds_the_best_bands(
+        spark, lows, lows + rng.integers(0, 400, len(lows)), [*lows[:200], *(lows[200:400] - 1)]
+    )
     [entries] = resolved
     assert entries.groupBy("carrier", "_cell").count().agg(F.max("count")).first()[0] < 10_000
     per_task = entries.repartition(8, "carrier", "_cell").groupBy(F.spark_partition_id()).count()
@@ -85,7 +89,9 @@ def history(spark):
 def test_a_row_is_compared_with_few_of_its_items_versions(history):
     _, versions, probe_rows, version_rows = history
     timeline = ranges.Timeline(ranges.latest_spans(version_rows, "item", "id", "id"), "item")
-    compared = timeline.bucketed(probe_rows, "day").join(timeline.spans, ["item", "_bucket"]).groupBy("item", "day").count()
+    compared = timeline.bucketed(probe_rows, "day").join(
+        timeline.spans, ["item", "_bucket"]
+    ).groupBy("item", "day").count()
     figures = {item: rest for item, *rest in compared.groupBy("item").agg(F.avg("count"), F.max("count")).collect()}
     assert figures["daily"][0] < 1.5 and figures["daily"][1] <= 6
     assert figures["bursts"][0] < 3 and figures["bursts"][1] <= 15

@@ -19,7 +19,9 @@ def step(kind, order_no, user_name, acted_at, action_key=None):
 
 def test_a_stored_load_is_found_under_each_of_its_cost_centres_and_carriers(spark, extracts, tmp_path):
     accounts = [(1, "C2 ", 9), (1, "C1", 10), (1, "C2", 9), (1, None, None), (2, None, None)]
-    lines = [{"delivery_type": "TRUCK", "delivery_no": n, "cost_center": code, "carrier_id": by} for n, code, by in accounts]
+    lines = [
+        {"delivery_type": "TRUCK", "delivery_no": n, "cost_center": code, "carrier_id": by} for n, code, by in accounts
+    ]
     lines.append({"delivery_type": "RAIL", "delivery_no": 1, "cost_center": "C3", "carrier_id": 3})
     shown = truck_load(spark, extracts(delivery_lines=lines), target_dir=str(tmp_path))
     stored = spark.read.parquet(f"{tmp_path}/truck_load")
@@ -45,8 +47,10 @@ def test_each_stage_goes_to_its_latest_known_user_and_minutes_are_cut_toward_zer
     steps = [step("PICK", 1, user, "2025-06-10 08:01:59") for user in ("bo", "an")]
     steps += [step("PICK", 1, "bo", None), step("PICK", 1, "stranger", "2025-06-11")]
     steps += [step("PACK", 1, "bo", "2025-06-10 08:00:00", "End"), step("PACK", 1, "an", "2025-06-11", "Start")]
-    steps += [step("HANDOVER", 1, "an", "2025-06-11", "IN"), step("HANDOVER", 2, "an", None, "OUT"), step("PICK", 4, "an", None)]
-    lines = [online(1, "2025-06-10 08:00", warehouse="W1"), online(1, "2025-06-09", warehouse="W2"), online(2, None), online(3, None)]
+    steps += [step("HANDOVER", 1, "an", "2025-06-11", "IN"), step("HANDOVER", 2, "an", None, "OUT")]
+    steps += [step("PICK", 4, "an", None)]
+    lines = [online(1, "2025-06-10 08:00", warehouse="W1"), online(1, "2025-06-09", warehouse="W2")]
+    lines += [online(2, None), online(3, None)]
     handled = order_handling(spark, extracts(document_lines=lines, process_steps=steps, master_codes=USERS))
     shown = ("warehouse", "picked_name", "packed_by", "handed_by", "last_handler", "pick_minutes", "pack_minutes")
     assert rows_of(handled, "order_no", *shown, "handover_minutes") == [
@@ -69,7 +73,8 @@ def test_a_later_run_takes_new_and_moving_orders_with_all_their_steps(spark, ext
 def test_a_tariff_is_shared_by_absolute_volume_with_lines_of_any_transport(spark, extracts):
     def line(delivery_no, volume_m3, **others):
         fixed = {"delivery_type": "TRUCK", "charge_type": "ODD", "party_id": 1, "carrier_id": 9, "province": "P"}
-        return {**fixed, "delivery_no": delivery_no, "volume_m3": volume_m3, "allocated_cost": 100, "vehicle_m3": 16, **others}
+        fixed |= {"allocated_cost": 100, "vehicle_m3": 16}
+        return {**fixed, "delivery_no": delivery_no, "volume_m3": volume_m3, **others}
 
     # The first consignment has 4 m³ and costs 400. The second has none and pays the tariff once.
     lines = [line(1, 4, trip_no=1), line(1, -2), line(1, 2, delivery_type="RAIL"), line(1, 1, trip_no=1, province="Q")]
@@ -77,7 +82,9 @@ def test_a_tariff_is_shared_by_absolute_volume_with_lines_of_any_transport(spark
     lines += [line(3, 1, party_id=None)] * 2
     tariff = {"kind": "TARIFF", "party_id": 9, "province": "P", "volume_from": 0, "volume_to": 8, "rate": 100}
     folder = extracts(delivery_lines=lines, dated_terms=[tariff], parties=[{"party_id": 9, "party_name": "Nine"}])
-    shown = ("carrier_name", "load_pct", "allocated_cost", "priced_charge", "tariff_cost", "charged_pct", "unpriced_lines")
+    shown = (
+        "carrier_name", "load_pct", "allocated_cost", "priced_charge", "tariff_cost", "charged_pct", "unpriced_lines"
+    )
     assert rows_of(freight_audit(spark, folder), "delivery_no", "trip_no", *shown) == [
         (1, None, "Nine", -12.5, 100, 100, 100, 100, 0),
         (1, 1, None, 18.75, 100, 0, None, None, 0),
@@ -88,7 +95,8 @@ def test_a_tariff_is_shared_by_absolute_volume_with_lines_of_any_transport(spark
 
 
 def test_lists_are_sorted_by_value_and_not_as_text(spark, extracts):
-    first = {"delivery_no": 1, "note_no": 10, "order_no": 7, "cost_center": "b ", "delivered_on": "2025-01-02", "volume_m3": 2}
+    first = {"delivery_no": 1, "note_no": 10, "order_no": 7, "cost_center": "b "}
+    first |= {"delivered_on": "2025-01-02", "volume_m3": 2}
     lines = [first, first, {**first, "note_no": 9, "cost_center": "C", "delivered_on": "2024-12-31", "volume_m3": None}]
     lines += [{"delivery_no": 1, "cost_center": "b"}, {"delivery_no": 2, "cost_center": " "}, {"note_no": 1}]
     expected = [(1, "9, 10", "7", "C, b", "31/12/2024, 02/01/2025", 4), (2, "", "", "", "", 0)]
@@ -100,8 +108,11 @@ def test_a_bundle_returns_to_its_older_version_when_the_newer_one_ends(spark, ex
         fixed = {"kind": "BUNDLE", "item_code": "A", "is_active": True}
         return {**fixed, "component": component, "rate": rate, "valid_from": valid_from, "valid_to": valid_to, **others}
 
-    terms = [part("old", 2, "2025-02-01"), part("old", None, "2025-02-01"), part("new", 0.5, "2025-03-01", "2025-03-31")]
-    terms += [part(None, 1, "2025-04-01"), part("off", 1, "2025-04-01", is_active=False), part("deep", 1, "2020-01-01", item_code="old")]
+    terms = [
+        part("old", 2, "2025-02-01"), part("old", None, "2025-02-01"), part("new", 0.5, "2025-03-01", "2025-03-31")
+    ]
+    terms += [part(None, 1, "2025-04-01"), part("off", 1, "2025-04-01", is_active=False)]
+    terms += [part("deep", 1, "2020-01-01", item_code="old")]
     days = ("2025-01-31 23:59", "2025-02-01", "2025-03-01", "2025-03-31 23:59", "2025-04-01", None)
     folder = extracts(dated_terms=terms, document_lines=[online(1, day, quantity=3) for day in days])
     assert rows_of(bundle_component_demand(spark, folder)) == [

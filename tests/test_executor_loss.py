@@ -37,7 +37,11 @@ def losing_shuffle_output(spark):
 
 
 @pytest.mark.parametrize(
-    "name", ["shipment_listing", "stock_running_balance", "storage_costs", "task_subtree_hours", "targets_monthly_load"]
+    "name",
+    [
+        *("shipment_listing", "stock_running_balance", "storage_costs", "task_subtree_hours", "targets_monthly_load"),
+        *("item_high_water_load", "new_lots_load", "order_promising"),
+    ],
 )
 def test_result_survives_lost_shuffle_output(spark, messy, name):
     with settings(spark, EVERYTHING_SHUFFLES), losing_shuffle_output(spark):

@@ -12,7 +12,7 @@ from millbook.reports.finance.ledger_checks import screen_ledger
 from millbook.reports.logistics.fulfilment import FULFILMENT_SLA
 from millbook.reports.planning.sheet import build_stock_control_sheet, sheet_cells
 from millbook.sources import PartitionedTable
-from tests.support import plan_of, settings, shuffled_rows, started_together, write_extracts
+from tests.support import orders_with_history, plan_of, settings, shuffled_rows, started_together, write_extracts
 
 REPORTS = catalog.reports()
 PLAIN_QUERIES = {
@@ -24,7 +24,8 @@ PLAIN_QUERIES = {
 # Queries that materialize keys or a timeline and broadcast them if their count is under a limit.
 COUNTS_ITS_KEYS = {
     *("carrier_scorecard", "machine_downtime", "source_checks", "truck_load", "order_status", "order_price_check"),
-    *("bundle_component_demand", "issues_at_historic_cost", "warehouse_utilisation", "freight_audit", "stockout_spells"),
+    *("bundle_component_demand", "issues_at_historic_cost", "warehouse_utilisation"),
+    *("freight_audit", "stockout_spells"),
 }
 
 
@@ -88,34 +89,15 @@ def test_only_repeated_ledger_rows_are_shuffled_whole(spark, extracts):
     assert {count for columns, count in shuffles if "description" in columns} == {3}
 
 
-def orders_with_history(count):
-    """Made-up orders and requests, each with a row of every kind. Only number 0 has news on the run date."""
-    tables = {name: [] for name in ("document_lines", "delivery_lines", "process_steps", "request_lines", "work_tasks")}
-    for n in range(count):
-        day, numbers = "2025-01-01" if n else "2025-06-18", {"order_no": n, "note_no": n, "party_id": 1}
-        line = {**numbers, "order_type": "V", "item_code": "A", "warehouse": "W", "quantity": 1, "created_at": day}
-        tables["document_lines"] += [{**line, "kind": kind} for kind in ("ORDER", "NOTE", "INVOICE", "ONLINE")]
-        truck = {"direction": "IN", "order_type": "SO", "delivery_type": "TRUCK", "carrier_id": 1}
-        tables["delivery_lines"].append({**numbers, **truck, "delivery_no": n, "delivered_on": day})
-        step = {"order_no": n, "request_id": n, "user_name": "u", "step_level": 3, "acted_at": day, "loaded_at": day}
-        tables["process_steps"] += [{**step, "item_code": "A", "kind": kind} for kind in ("PICK", "PACK", "WORKFLOW")]
-        request = {"request_id": n, "is_active": True, "user_name": "u", "cost_center": "C"}
-        for place, kind in enumerate(("REPAIR", "TEST", "DEVELOPMENT")):
-            dates = {"created_at": day, "modified_at": day}
-            tables["request_lines"].append({**request, **dates, "kind": kind, "line_id": 3 * n + place})
-        tables["work_tasks"].append({"task_id": n, "line_id": 3 * n})
-    codes = [{"kind": "USER", "code": "u"}, {"kind": "COST_CENTER", "code": "C"}]
-    codes.append({"kind": "WAREHOUSE", "code": "W", "division": 101, "grade": "A"})
-    return {**tables, "master_codes": codes, "item_master": [{"item_code": "A"}], "parties": [{"party_id": 1}]}
-
-
 class TestLaterRuns:
     @pytest.fixture(scope="class")
     @staticmethod
     def shuffled(request, spark, tmp_path_factory):
         folders = [write_extracts(tmp_path_factory.mktemp("history"), orders_with_history(n)) for n in (30, 300)]
         target = PartitionedTable(spark, str(tmp_path_factory.mktemp("target")), "day")
-        target.rebuild(spark.sql("SELECT 1 AS day, TIMESTAMP_NTZ '2025-06-17' AS created_at, created_at AS modified_at"))
+        target.rebuild(
+            spark.sql("SELECT 1 AS day, TIMESTAMP_NTZ '2025-06-17' AS created_at, created_at AS modified_at")
+        )
 
         def measure(name):
             runs = (replace(Run.of(spark, folder), incremental=True, target=target) for folder in folders)

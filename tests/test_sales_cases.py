@@ -44,7 +44,9 @@ def test_prices_need_a_quantity_tier_and_an_active_undiscounted_item_but_no_name
         {**SOLD_ITEM, "item_code": "discount", "is_discount": True},
         {**SOLD_ITEM, "item_code": "unflagged", "is_discount": None},
     ]
-    terms = [price(1, *year, is_active=False), price(2, *year, party_id=9, rate=None), price(3, *year, min_quantity=None)]
+    terms = [
+        price(1, *year, is_active=False), price(2, *year, party_id=9, rate=None), price(3, *year, min_quantity=None)
+    ]
     codes = ("nameless", "blocked", "discount", "unflagged", "A ", "unknown", None)
     terms += [price(term_id, *year, item_code=code) for term_id, code in enumerate(codes, 4)]
     names = [{"kind": "GROUP", "code": "100", "name": "Pans "}, {"kind": "CLASS1", "code": "C1", "name": " Steel"}]
@@ -58,7 +60,9 @@ def test_prices_need_a_quantity_tier_and_an_active_undiscounted_item_but_no_name
 
 def test_a_target_counts_once_per_role_also_for_nobody_and_for_one_person_in_two_roles(spark, extracts):
     cover = {"kind": "COVER", "month_date": "2025-06-15", "supervisor": "an"}
-    twice = {**cover, "figure_id": 50, "area_lead": "an", "director": "bo", "party_id": 1, "item_code": "A", "quantity": 3}
+    twice = {
+        **cover, "figure_id": 50, "area_lead": "an", "director": "bo", "party_id": 1, "item_code": "A", "quantity": 3
+    }
     figures = [
         twice,
         twice,
@@ -96,7 +100,9 @@ def test_repeated_rows_reconcile_but_a_note_invoiced_twice_does_not(spark, extra
         own = {"order_no": order_no, "item_code": "A"}
         for kind, quantities in (("ORDER", ordered), ("NOTE", shipped), ("INVOICE", invoiced)):
             lines += [{**own, "kind": kind, "order_type": "V", "note_no": 1, "quantity": units} for units in quantities]
-        entries += [{**own, "trans_type": "N", "sub_type": "B", "account": " 156", "quantity": -units} for units in issued]
+        entries += [
+            {**own, "trans_type": "N", "sub_type": "B", "account": " 156", "quantity": -units} for units in issued
+        ]
     lines += [{**line, "doc_line_id": n} for n, line in enumerate(lines[:2], 1)]
     lines += [{**lines[0], "order_type": "B"}, {**lines[0], "item_code": None}]
     entries += [{**entries[0], "entry_id": 1}, {**entries[0], "trans_type": "V"}, {**entries[0], "order_no": None}]
@@ -113,7 +119,8 @@ def test_a_posting_is_late_from_midnight_on(spark, extracts):
     def entry(entry_id, loaded_at, amount, posted_on="2025-06-10", division=101):
         return dict(entry_id=entry_id, loaded_at=loaded_at, amount=amount, posted_on=posted_on, division=division)
 
-    entries = [entry(1, "2025-06-10 23:59:59.999999", 100), *[entry(2, "2025-06-11", -7)] * 2, entry(3, "2025-06-14 01:00", None)]
+    entries = [entry(1, "2025-06-10 23:59:59.999999", 100), *[entry(2, "2025-06-11", -7)] * 2]
+    entries += [entry(3, "2025-06-14 01:00", None)]
     entries += [entry(4, "2025-06-20", 1, posted_on=None), entry(5, "2025-06-09", 1, division=102)]
     expected = [(101, "2025-06-10", 3, 2, 7, 4, 2.5, "2025-06-14 01:00:00")]
     assert rows_of(late_postings(spark, extracts(ledger_entries=entries))) == expected
@@ -139,7 +146,7 @@ def test_an_issue_takes_the_cost_that_starts_on_its_day_and_else_the_standard_co
 
 def test_a_margin_takes_four_costs_and_its_running_total_starts_anew_each_year(spark, extracts):
     def entry(posted_on, account, amount, **others):
-        return {"trans_type": "N", "cost_center": "C ", "posted_on": posted_on, "account": account, "amount": amount, **others}
+        return dict(trans_type="N", cost_center="C ", posted_on=posted_on, account=account, amount=amount, **others)
 
     day = "2025-01-31"
     entries = [entry(posted_on, " 511", -1000) for posted_on in ("2024-12-31", day, "2025-03-01", None)]
@@ -154,7 +161,9 @@ def test_a_margin_takes_four_costs_and_its_running_total_starts_anew_each_year(s
             {"delivered_on": day, "charge_type": "HOS", "allocated_cost": 50},
         ],
         monthly_figures=[{"kind": "STORAGE", "month_date": day, "cost_center": "C", "amount": 80, "rate": 0.25}],
-        master_codes=[{"kind": "COST_UNIT", "code": "Q1"}, {"kind": "COST_CENTER", "code": "C", "region": "MB", "channel": "GT"}],
+        master_codes=[
+            {"kind": "COST_UNIT", "code": "Q1"}, {"kind": "COST_CENTER", "code": "C", "region": "MB", "channel": "GT"}
+        ],
     )
     assert rows_of(cost_center_margin(spark, folder)) == [
         (None, "C", "MB", "GT", 1000, 0, 0, 0, 0, 1000, None),

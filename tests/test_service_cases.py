@@ -10,38 +10,51 @@ from tests.support import rows_of
 
 def test_a_receipt_is_punctual_all_through_its_earliest_due_day_and_the_limit_is_strict(spark, extracts):
     line = {"order_type": "B", "party_id": 1, "order_no": 1, "item_code": "A"}
-    lines = [{**line, "kind": "ORDER", "due_on": day, "quantity": 2, "unit_price": 5} for day in ("2025-01-10", "2025-01-20")]
+    lines = [
+        {**line, "kind": "ORDER", "due_on": day, "quantity": 2, "unit_price": 5} for day in ("2025-01-10", "2025-01-20")
+    ]
     lines += [{**line, "kind": "ORDER", "order_no": 2, "quantity": 2}, {**lines[0], "doc_line_id": 1}]
     lines += [{**line, "kind": "NOTE", "created_at": time} for time in ("2025-01-10 23:59", "2025-01-11", None)]
     lines += [{**line, "kind": "NOTE", "created_at": "2025-01-01", "order_no": n} for n in (2, 3)]
     lot = {"kind": "INSPECTION", "is_active": True, "status": "COMPLETE"}
-    lots = [{**lot, "party_id": party, "outcome": "OK" if n else "NG"} for party, count in ((1, 40), (2, 39)) for n in range(count)]
+    counts = {1: 40, 2: 39}
+    lots = [
+        {**lot, "party_id": party, "outcome": "OK" if n else "NG"} for party in counts for n in range(counts[party])
+    ]
     lots += [{**lots[0], "status": "complete"}, {**lots[0], "is_active": None}]
     parties = [{"party_id": n, "kind": "SUPPLIER"} for n in (1, 2, 3)] + [{"party_id": 4, "kind": "CARRIER"}]
     expected = [(1, 2, 20, 5, 1, 40, 1, False), (2, 0, 0, 0, 0, 39, 1, True), (3, 0, 0, 0, 0, 0, 0, False)]
-    assert rows_of(supplier_scorecard(spark, extracts(document_lines=lines, request_lines=lots, parties=parties))) == expected
+    assert rows_of(
+        supplier_scorecard(spark, extracts(document_lines=lines, request_lines=lots, parties=parties))
+    ) == expected
 
 
 def test_a_former_warehouse_code_counts_this_year_only_and_once_per_warehouse(spark, extracts):
     codes = [("W1", "W1", "A"), ("W2", "old", "D"), ("W3", "W1", "B"), ("W4", None, "K")]
-    shipped = [("W1", "2024-12-31 23:59", 1), ("W1", "2025-01-01", 2), ("old", "2024-01-01", 4), ("old", "2025-12-31", 8)]
+    shipped = [
+        ("W1", "2024-12-31 23:59", 1), ("W1", "2025-01-01", 2), ("old", "2024-01-01", 4), ("old", "2025-12-31", 8)
+    ]
     shipped += [("W3", "2024-01-01", 16), ("W4", "2025-01-01", 32), ("W1", "2023-12-31", 64), (None, "2025-01-01", 128)]
     note = {"kind": "NOTE", "order_type": "V", "item_code": "A"}
     lines = [{**note, "warehouse": code, "created_at": time, "quantity": units} for code, time, units in shipped]
     folder = extracts(
         document_lines=[*lines, {**lines[0], "item_code": "B", "quantity": None}, {**lines[0], "item_code": None}],
-        master_codes=[{"kind": "WAREHOUSE", "code": code, "old_code": old, "grade": grade} for code, old, grade in codes],
+        master_codes=[
+            {"kind": "WAREHOUSE", "code": code, "old_code": old, "grade": grade} for code, old, grade in codes
+        ],
     )
     assert rows_of(sales_by_warehouse_grade(spark, folder)) == [("A", 1, 16, 10, 2), ("B", 0, 0, 0, 0)]
 
 
 def test_the_sheets_undated_totals_cover_all_years_but_list_no_item_by_themselves(spark, extracts):
     note = {"kind": "NOTE", "order_type": "V", "warehouse": "W", "party_id": 1, "item_code": "A"}
-    notes = [{**note, "created_at": day, "quantity": units} for day, units in (("2025-01-01", 1), ("2020-01-01", 2), (None, 4))]
+    notes = [{**note, "created_at": day, "quantity": 2**n} for n, day in enumerate(["2025-01-01", "2020-01-01", None])]
     notes += [{**notes[0], "warehouse": "old", "quantity": 8}, {**notes[1], "item_code": "B"}]
     folder = extracts(
         document_lines=notes,
-        monthly_figures=[{"kind": "SELLOUT", "item_code": "A", "cost_center": "C ", "quantity": n} for n in (0.5, 0.5, 2.4, -0.5)],
+        monthly_figures=[
+            {"kind": "SELLOUT", "item_code": "A", "cost_center": "C ", "quantity": n} for n in (0.5, 0.5, 2.4, -0.5)
+        ],
         item_master=[{"item_code": code, "is_off": False, "industry": "unlisted"} for code in "AB"],
         parties=[{"party_id": 1, "chain": "CH01"}],
         master_codes=[
@@ -49,15 +62,22 @@ def test_the_sheets_undated_totals_cover_all_years_but_list_no_item_by_themselve
             {"kind": "COST_CENTER", "code": "C", "channel": "MT"},
         ],
     )
-    assert rows_of(warranty_rate_sheet(spark, folder), "item_code", "a_now", "key_sold", "mt_sellout") == [("A", 9, 7, 3)]
+    assert rows_of(
+        warranty_rate_sheet(spark, folder), "item_code", "a_now", "key_sold", "mt_sellout"
+    ) == [("A", 9, 7, 3)]
 
 
 def test_the_exact_then_the_newest_then_the_lowest_quota_wins(spark, extracts):
-    quotas = [("C", "S", "2020-01-01", None), ("C", "", "2025-01-01", 2), ("C", None, "2025-01-01", 3), ("C", None, "2024-01-01", 4)]
+    quotas = [("C", "S", "2020-01-01", None), ("C", "", "2025-01-01", 2), ("C", None, "2025-01-01", 3)]
+    quotas += [("C", None, "2024-01-01", 4)]
     quotas += [("D", "S", "2025-01-01", 5), (None, None, "2025-01-01", 6)]
-    classes = {"exact": ("C", "S"), "other": ("C", "s"), "blank": ("C", ""), "none": ("D", None), "classless": (None, None)}
+    classes = {
+        "exact": ("C", "S"), "other": ("C", "s"), "blank": ("C", ""), "none": ("D", None), "classless": (None, None)
+    }
     folder = extracts(
-        dated_terms=[{"kind": "QUOTA", **dict(zip(("class1", "class3", "created_at", "rate"), quota))} for quota in quotas],
+        dated_terms=[
+            {"kind": "QUOTA", **dict(zip(("class1", "class3", "created_at", "rate"), quota))} for quota in quotas
+        ],
         item_master=[{"item_code": code, "class1": main, "class3": sub} for code, (main, sub) in classes.items()],
     )
     assert rows_of(warranty_quota_lookup(spark, folder)) == [
@@ -70,7 +90,8 @@ def test_the_exact_then_the_newest_then_the_lowest_quota_wins(spark, extracts):
 
 
 def test_blank_beneficiaries_dilute_the_shares_and_a_repeated_one_gets_two(spark, extracts):
-    work = [("A,,B", 10, "2025-01-31"), ("A, A ", 0.01, "2025-01-01"), ("a", 1, None), (" ,", 5, None), ("A", 0, None), (None, 5, None)]
+    work = [("A,,B", 10, "2025-01-31"), ("A, A ", 0.01, "2025-01-01"), ("a", 1, None)]
+    work += [(" ,", 5, None), ("A", 0, None), (None, 5, None)]
     tasks = [
         {"task_id": n, "is_active": True, "beneficiaries": names, "work_hours": hours, "end_on": day}
         for n, (names, hours, day) in enumerate(work)
@@ -82,7 +103,9 @@ def test_blank_beneficiaries_dilute_the_shares_and_a_repeated_one_gets_two(spark
 
 def test_tasks_share_the_fate_of_their_ancestors(spark, extracts):
     parents = {"Root": None, "b": "rOOT", "c": "B", "d": "", "e": "d", "f": "f", "g": "h", "h": "G", "i": "h"}
-    placed = task_roots(spark, extracts(work_tasks=[{"task_id": task, "parent_id": up} for task, up in parents.items()]))
+    placed = task_roots(
+        spark, extracts(work_tasks=[{"task_id": task, "parent_id": up} for task, up in parents.items()])
+    )
     assert rows_of(placed) == [
         *((task, "ROOTED", "Root", depth) for depth, task in enumerate(("Root", "b", "c"))),
         *((task, "ORPHAN", None, None) for task in "de"),
@@ -94,8 +117,11 @@ def test_an_inactive_task_cuts_off_its_subtree_and_a_loop_counts_each_task_once(
     def task(task_id, parent_id, work_hours, **others):
         return {"task_id": task_id, "parent_id": parent_id, "work_hours": work_hours, "is_active": True, **others}
 
-    tasks = [task("a", None, 1, end_on="2025-01-01"), task("b", "A", None, end_on="2025-02-01", completed_on="2025-02-01")]
-    tasks += [task("cut", "b", 2, is_active=False), task("d", "cut", 4), task("x", "y", 8), task("y", "X", 16), task("z", "y", 32)]
+    tasks = [
+        task("a", None, 1, end_on="2025-01-01"), task("b", "A", None, end_on="2025-02-01", completed_on="2025-02-01")
+    ]
+    tasks += [task("cut", "b", 2, is_active=False), task("d", "cut", 4)]
+    tasks += [task("x", "y", 8), task("y", "X", 16), task("z", "y", 32)]
     assert rows_of(task_subtree_hours(spark, extracts(work_tasks=tasks))) == [
         ("a", 2, 1, 1, "2025-02-01", False),
         ("b", 1, 0, 0, "2025-02-01", True),

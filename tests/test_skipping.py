@@ -15,8 +15,17 @@ from millbook.operators.skipping import KeySet, bridge_gaps
 from millbook.sources import PartitionedTable
 from millbook.sources.footers import EVERY_ID, ids_of_days
 from millbook.sources.layout import SOURCE_LAYOUTS, arrange_source
-from tests.support import as_arrow, assert_same_table, plan_of, rows_of, settings, started_together, work_done, write_extracts
-from tests.test_plans import orders_with_history
+from tests.support import (
+    as_arrow,
+    assert_same_table,
+    orders_with_history,
+    plan_of,
+    rows_of,
+    settings,
+    started_together,
+    work_done,
+    write_extracts,
+)
 
 
 def test_ranges_leave_out_the_widest_gaps():
@@ -89,7 +98,9 @@ class TestTimestampSlices:
             shouted = steps.slice(start, size).rename_columns([name.upper() for name in steps.column_names])
             pq.write_table(shouted, folder / f"{start}.parquet", row_group_size=10)
         sources = Sources(spark).rebound(process_steps=Files(str(folder)))
-        assert [self.rows_read(sources, name) for name in ("day_slice", "year_ago_slice", "since_slice")] == [20, 20, 30]
+        assert [
+            self.rows_read(sources, name) for name in ("day_slice", "year_ago_slice", "since_slice")
+        ] == [20, 20, 30]
 
     @pytest.mark.parametrize("statistics", [False, ["step_id"], ["acted_at"]])
     def test_lose_no_row_without_statistics(self, spark, steps, tmp_path, statistics):
@@ -111,8 +122,12 @@ class TestLaterRuns:
             folders.append(write_extracts(tmp_path_factory.mktemp("history"), {}))
             for name, rows in tables.items():
                 pq.write_table(as_arrow(name, rows), f"{folders[-1]}/{name}.parquet", row_group_size=60)
-        target = PartitionedTable(spark, str(tmp_path_factory.mktemp("target")), "day", marks=["created_at", "modified_at"])
-        target.rebuild(spark.sql("SELECT 1 AS day, TIMESTAMP_NTZ '2025-06-17' AS created_at, created_at AS modified_at"))
+        target = PartitionedTable(
+            spark, str(tmp_path_factory.mktemp("target")), "day", marks=["created_at", "modified_at"]
+        )
+        target.rebuild(
+            spark.sql("SELECT 1 AS day, TIMESTAMP_NTZ '2025-06-17' AS created_at, created_at AS modified_at")
+        )
 
         def measure(name, folder):
             with work_done(spark) as work:
@@ -141,7 +156,9 @@ def test_an_arranged_source_has_the_same_rows_and_can_be_skipped(spark, extracts
     lines = [{"kind": kind, "order_no": number} for number in range(10_000) for kind in ("ORDER", "NOTE")]
     random.Random(3).shuffle(lines)
     unsorted = Sources(spark, extracts(document_lines=lines))
-    arrange_source(unsorted, "document_lines", str(tmp_path), replace(SOURCE_LAYOUTS["document_lines"], row_group_bytes=8192))
+    arrange_source(
+        unsorted, "document_lines", str(tmp_path), replace(SOURCE_LAYOUTS["document_lines"], row_group_bytes=8192)
+    )
     arranged = unsorted.rebound(document_lines=Files(f"{tmp_path}/document_lines.parquet"))
     columns, wanted = unsorted.read("document_lines").columns, KeySet(spark.range(5000, 5010).toDF("order_no"))
     assert_same_table(*(sources.read("document_lines").select(columns).toArrow() for sources in (arranged, unsorted)))

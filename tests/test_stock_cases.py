@@ -50,8 +50,12 @@ def test_stock_exactly_at_a_level_raises_no_alert(spark, extracts):
     stock = {"low": 9.4, "at minimum": 9.5, "at maximum": 26.4, "high": 26.5}
     item = {"item_type": "S", "item_group": 350, "make_days": 3, "road_days": 5}
     folder = extracts(
-        item_master=[{**item, "item_code": code} for code in (*stock, "idle")] + [{"item_code": "untyped", "item_group": 100}],
-        monthly_figures=[*(figure("FORECAST", code, "2025-08-15", 135) for code in stock), figure("SALE", "low", "2024-12-15", 720)],
+        item_master=[
+            {**item, "item_code": code} for code in (*stock, "idle")
+        ] + [{"item_code": "untyped", "item_group": 100}],
+        monthly_figures=[
+            *(figure("FORECAST", code, "2025-08-15", 135) for code in stock), figure("SALE", "low", "2024-12-15", 720)
+        ],
         stock_ages=[held(code, units) for code, units in (stock | {"untyped": 5}).items()],
         master_codes=[WAREHOUSE],
     )
@@ -60,12 +64,16 @@ def test_stock_exactly_at_a_level_raises_no_alert(spark, extracts):
 
 
 def test_issues_use_up_the_oldest_receipts_and_bands_end_with_their_month(spark, extracts):
-    days = ("2025-06-18", "2025-05-01", "2025-04-30", "2024-11-01", "2024-10-31", "2024-08-01", "2024-07-31", "2024-06-01")
+    days = (
+        "2025-06-18", "2025-05-01", "2025-04-30", "2024-11-01", "2024-10-31", "2024-08-01", "2024-07-31", "2024-06-01"
+    )
     entries = [movement(day, 2**n) for n, day in enumerate([*days, "2024-05-31"])]
     entries += [movement("2025-01-01", -250), movement("2025-06-18", 1, entry_id=1), movement("2025-06-19", 9)]
     entries += [movement(None, 9), movement("2025-01-01", None), movement("2025-01-01", 9, warehouse="TRAN")]
     entries += [movement("2025-01-01", units, warehouse="emptied") for units in (5, -5)]
-    entries += [movement(day, units, item_code="B") for day, units in (("2020-01-01", 5), ("2025-06-01", 5), ("2019-01-01", -7))]
+    entries += [
+        movement(day, units, item_code="B") for day, units in (("2020-01-01", 5), ("2025-06-01", 5), ("2019-01-01", -7))
+    ]
     expected = [("A", "W", 261, 3, 12, 48, 64, 128, 6), ("B", "W", 3, 3, 0, 0, 0, 0, 0)]
     assert rows_of(stock_age_from_ledger(spark, extracts(ledger_entries=entries))) == expected
 
@@ -105,11 +113,14 @@ def test_a_spell_lasts_until_a_day_closes_with_stock(spark, extracts):
 def test_lines_take_stock_and_then_purchases_in_order_of_due_date(spark, extracts):
     def line(doc_line_id, order_type, due_on, quantity, **others):
         fixed = {"kind": "ORDER", "order_no": 1, "item_code": "A", "approved_at": "2025-01-01", "is_closed": False}
-        return {**fixed, "doc_line_id": doc_line_id, "order_type": order_type, "due_on": due_on, "quantity": quantity, **others}
+        return dict(fixed, doc_line_id=doc_line_id, order_type=order_type, due_on=due_on, quantity=quantity, **others)
 
     purchases = [line(10, "B", "2025-06-01", 2), *[line(11, "B", "2025-07-01", 9, delivered=4)] * 2]
-    purchases += [line(12, "B", "2025-08-01", 2), line(13, "B", None, 99), line(14, "B", "2025-06-20", 99, is_closed=None)]
-    sales = [line(1, "V", None, 4), line(3, "V", "2025-06-20", 2), line(2, "V", "2025-06-20", 3), line(4, "V", "2025-06-10", 3)]
+    purchases += [
+        line(12, "B", "2025-08-01", 2), line(13, "B", None, 99), line(14, "B", "2025-06-20", 99, is_closed=None)
+    ]
+    sales = [line(1, "V", None, 4), line(3, "V", "2025-06-20", 2), line(2, "V", "2025-06-20", 3)]
+    sales += [line(4, "V", "2025-06-10", 3)]
     sales += [line(5, "V", "2025-07-10", 3), line(6, "V", "2025-01-01", 1, approved_at=None)]
     sales += [line(7, "V", "2025-01-01", 1, delivered=1), line(8, "V", "2025-06-18", 1, item_code="B")]
     folder = extracts(
