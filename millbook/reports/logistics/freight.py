@@ -49,10 +49,11 @@ def costed_consignments(run: Run) -> DataFrame:
         F.count("*").alias("lines"),
     )
     drop_volumes = run.history_of(batch, lines, *_DROP).groupBy(*_DROP).agg(F.sum("volume_m3").alias("drop_m3"))
+    tariffs = run.sources.terms("TARIFF").withColumnsRenamed({"party_id": "carrier_id", "rate": "tariff"})
     priced = band_lookup(
         attach(consignments, drop_volumes, _DROP),
         "drop_m3",
-        run.sources.terms("TARIFF").withColumnsRenamed({"party_id": "carrier_id", "rate": "tariff"}),
+        run.history_of(batch, tariffs, "carrier_id", "province"),
         ("volume_from", "volume_to"),
         "tariff",
         ["created_at", "term_id"],

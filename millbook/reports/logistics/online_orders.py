@@ -78,7 +78,8 @@ def build_order_status(run: Run) -> DataFrame:
     lines = of_moving_orders(_online_lines(run))
     items = _ordered_items(lines, run, "ordered_on", "quantity", "tracking_no", "marketplace", "warehouse")
     moving = attach(items, leading, "order_no", "inner")
-    components = best_in_force(lines, "ordered_on", _bundle_terms(run), "item_code", "component", F.min)
+    bundles = run.history_of(lines, _bundle_terms(run), "item_code")
+    components = best_in_force(lines, "ordered_on", bundles, "item_code", "component", F.min)
     resolved = attach(moving, components, ["item_code", "ordered_on"]).withColumns(
         {"ordered_item": F.col("item_code"), "item_code": F.coalesce("component", "item_code")}
     )

@@ -71,14 +71,15 @@ def orders_with_history(count):
         tables["delivery_lines"].append({**numbers, **truck, "delivery_no": n, "delivered_on": day})
         step = {"order_no": n, "request_id": n, "user_name": "u", "step_level": 3, "acted_at": day, "loaded_at": day}
         tables["process_steps"] += [{**step, "item_code": "A", "kind": kind} for kind in ("PICK", "PACK", "WORKFLOW")]
-        request = {"request_id": n, "is_active": True, "user_name": "u", "cost_center": "C"}
-        for place, kind in enumerate(("REPAIR", "TEST", "DEVELOPMENT")):
+        request = {"request_id": n, "is_active": True, "user_name": "u", "cost_center": "C", "item_code": "A"}
+        for place, kind in enumerate(("REPAIR", "TEST", "DEVELOPMENT", "CENTRE")):
             dates = {"created_at": day, "modified_at": day}
-            tables["request_lines"].append({**request, **dates, "kind": kind, "line_id": 3 * n + place})
-        tables["work_tasks"].append({"task_id": n, "line_id": 3 * n})
+            tables["request_lines"].append({**request, **dates, "kind": kind, "line_id": 4 * n + place})
+        tables["work_tasks"].append({"task_id": n, "line_id": 4 * n})
     codes = [{"kind": "USER", "code": "u"}, {"kind": "COST_CENTER", "code": "C"}]
     codes.append({"kind": "WAREHOUSE", "code": "W", "division": 101, "grade": "A"})
-    return {**tables, "master_codes": codes, "item_master": [{"item_code": "A"}], "parties": [{"party_id": 1}]}
+    item = {"item_code": "A", "is_off": False, "industry": "IND1"}
+    return {**tables, "master_codes": codes, "item_master": [item], "parties": [{"party_id": 1}]}
 
 
 def sql_of(name: str) -> str:

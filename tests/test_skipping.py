@@ -134,8 +134,10 @@ class TestLaterRuns:
                 run = replace(Run.of(spark, folder), incremental=True, target=target)
                 return catalog.reports()[name].build(run).toArrow(), work
 
-        with started_together(request, lambda name: [measure(name, folder) for folder in folders]) as futures:
-            yield futures
+        # Adaptive execution cancels scans that turn out needless, and what they have read by then varies.
+        with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+            with started_together(request, lambda name: [measure(name, folder) for folder in folders]) as futures:
+                yield futures
 
     @pytest.mark.parametrize(
         "name",
@@ -143,6 +145,7 @@ class TestLaterRuns:
             *("order_status", "fulfilment_sla", "fulfilment_by_industry", "delivery_cost", "truck_load"),
             *("branch_transfers", "inbound_delivery_trace", "shipment_punctuality", "request_versions"),
             *("maintenance_requests", "development_requests", "test_requests", "order_handling", "freight_audit"),
+            *("warranty_rate", "centre_intake"),
         ],
     )
     def test_ten_times_the_older_history_reads_no_more_rows(self, measured, name):
