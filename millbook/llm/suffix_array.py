@@ -26,16 +26,24 @@ def permuted_common_prefixes(data: np.ndarray, order: np.ndarray) -> np.ndarray:
     follows = np.zeros(len(data), bool)
     follows[1:] = (before[1:] == before[:-1] + 1) & (data[:-1] == text[before[:-1]])
 
-    ends = positions.copy()
-    open_starts = own = positions[~follows]
-    other = before[own]
-    while len(own):
-        equal = np.flatnonzero(text[own] == text[other])
-        open_starts, own, other = open_starts[equal], own[equal] + 1, other[equal] + 1
-        ends[open_starts] = own
+    ends, compared = positions.copy(), np.flatnonzero(~follows)
+    ends[compared] += _common_prefixes(data, compared, before[compared].astype(np.intp))
     return np.maximum.accumulate(ends) - positions
 
 
+def _common_prefixes(data: np.ndarray, own: np.ndarray, other: np.ndarray) -> np.ndarray:
+    """How many bytes each pair of suffixes shares, compared eight at a time."""
+    words = np.ndarray(len(data) + 1, "<u8", np.pad(data, (0, 8)), strides=1)
+    most = len(data) - np.maximum(own, other)
+    lengths, pending, done = most.copy(), np.arange(len(own)), 0
+    while len(pending):
+        differing = words[own[pending] + done] ^ words[other[pending] + done]
+        lengths[pending] = done + (np.bitwise_count(~differing & (differing - np.uint64(1))) >> 3).astype(np.intp)
+        done += 8
+        pending = pending[(differing == 0) & (most[pending] > done)]
+    return np.minimum(lengths, most).astype(np.int32)
+
+
 def _sort_suffixes(text: np.ndarray) -> np.ndarray:
     """``text`` ends with its only 0."""
     if len(text) == 1:

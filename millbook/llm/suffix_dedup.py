@@ -157,16 +157,12 @@ def _with_bytes(passages: DataFrame, texts: DataFrame) -> DataFrame:
 
 def _merge_ranges(found: DataFrame) -> DataFrame:
     """Make one of the ranges of a ``key`` and ``length`` that touch or overlap."""
-    ordered = Window.partitionBy("key", "length").orderBy("start", "end")
-    opens = F.col("start") > F.max("end").over(ordered.rowsBetween(Window.unboundedPreceding, -1))
-    return (
-        found.distinct()
-        .withColumn("opens", opens)
-        .withColumn("span", F.count_if("opens").over(ordered))
-        .groupBy("key", "length", "span")
-        .agg(F.min("start").alias("start"), F.max("end").alias("end"))
-        .drop("span")
-    )
+    ordered = Window.partitionBy("key", "length").orderBy("start")
+    frames = {"reach_before": -1, "reach": Window.unboundedFollowing}
+    reaches = {name: F.max("end").over(ordered.rowsBetween(Window.unboundedPreceding, frames[name])) for name in frames}
+    opening = found.withColumns(reaches).where("reach_before IS NULL OR start > reach_before")
+    end = F.coalesce(F.lead("reach_before").over(ordered), "reach")
+    return opening.select("key", "length", "start", end.alias("end"))
 
 
 def _locate_passages(
@@ -176,6 +172,7 @@ def _locate_passages(
     length = lengths[0]
     hasher = RollingHash(anchor_length, _BLOCK + length)
     for batch in batches:
+        batch = _without_repeats(batch)
         data, offsets = flat_bytes(batch["data"])
         changes, anchors = _anchor_changes(data, length, length - anchor_length + 1, hasher)
         window_ends = offsets[1:] - length + 1
@@ -198,6 +195,13 @@ def _locate_passages(
         )
 
 
+def _without_repeats(batch: pa.RecordBatch) -> pa.RecordBatch:
+    """One row per key with all its ``copies``, so that a mass of repeated rows doesn't crowd that key's task."""
+    keys = batch["key"].dictionary_encode().indices.to_numpy()
+    copies = np.bincount(keys, batch["copies"].to_numpy()).astype(np.int32)
+    return batch.take(np.unique(keys, return_index=True)[1]).drop_columns("copies").append_column("copies", copies)
+
+
 def _anchor_changes(data: np.ndarray, length: int, choices: int, hasher: RollingHash) -> tuple[np.ndarray, np.ndarray]:
     """The windows at which the rightmost smallest of their ``choices`` hashes moves, and that hash."""
     changes, anchors = [], []
@@ -217,16 +221,21 @@ def _anchor_changes(data: np.ndarray, length: int, choices: int, hasher: Rolling
 def _repeated_ranges(shard: pa.Table, lengths: Sequence[int]) -> pa.Table:
     """The ranges of a shard's passages that repeated windows of each length cover."""
     data, offsets = flat_bytes(shard["data"])
-    sizes, copies = np.diff(offsets), shard["copies"].to_numpy().astype(np.int8)
-    order = suffix_array(data)
-    common, window, found = permuted_common_prefixes(data, order)[order], np.empty_like(order), []
+    order, windows = suffix_array(data), shard["windows"].to_numpy()
+    common = permuted_common_prefixes(data, order)[order]
+
+    # Only the suffixes at which a passage's own windows start are judged.
+    owners = np.full(len(data), -1, np.int32)
+    owners[ranges(offsets[:-1], windows)] = np.repeat(np.arange(len(shard)), windows)
+    ranks = np.flatnonzero(owners[order] >= 0)
+    starts, found = order[ranks], []
+    copies, room = shard["copies"].to_numpy()[owners[starts]], offsets[owners[starts] + 1] - starts
     for length in lengths:
-        # Suffixes that start with the same window are neighbours. Those past their passage's windows weigh nothing.
-        own = np.clip(sizes - length + 1, 0, shard["windows"].to_numpy())
-        weights = np.zeros(len(data), np.int8)
-        weights[ranges(offsets[:-1], own)] = np.repeat(copies, own)
-        window[order] = np.cumsum(common < length)
-        first, after = true_runs((weights > 0) & (np.bincount(window, weights) > 1)[window])
+        # Suffixes that start with the same window are neighbours. Those that run past their passage weigh nothing.
+        window, weights = np.cumsum(common < length, dtype=np.int32)[ranks], copies * (room >= length)
+        repeats = np.zeros(len(data), bool)
+        repeats[starts] = (weights > 0) & (np.bincount(window, weights)[window] > 1)
+        first, after = true_runs(repeats)
 
         passage = np.searchsorted(offsets, first, "right") - 1
         start, end = ((edge - offsets[passage]).astype(np.int32) for edge in (first, after + length - 1))
