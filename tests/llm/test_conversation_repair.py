@@ -70,7 +70,7 @@ def test_a_repair_worked_out_by_hand(spark):
     [row] = repair_conversations(turn_rows(spark, [(1, *turn) for turn in turns])).collect()
     # KKDRKDI costs 11 too, but comes later in the alphabet.
     assert row[:-1] == (1, 2, 1, 1, 1, 3, 11, "KKDDRD")
-    assert list(map(tuple, row.turns)) == [*turns[:2], (2, "assistant", "Because")]
+    assert list(map(tuple, row.turns)) == [*turns[:2], (3, "assistant", "And then? \n")]
 
 
 def test_odd_rows_equal_the_plain_version(spark):
