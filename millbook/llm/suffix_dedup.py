@@ -6,6 +6,9 @@ anchor hold all occurrences of their windows. Neighbouring windows mostly share
 *passage*. Passages are first known only by a 128-bit digest, so that of equal ones just one travels, and none does
 unless another passage has its anchor.
 
+Neighbouring passages overlap in most of their bytes. Anchors that first occur close together therefore share a *home*,
+and with it a shard, in which the passages of one text lie end to end again and their overlaps are sorted only once.
+
 Windows of several lengths are judged from the same suffix arrays. A longer window goes with the shortest one that it
 begins with.
 """
@@ -24,13 +27,15 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from millbook.functions.text import or_empty
-from millbook.llm.arrays import RollingHash, flat_bytes, ranges, true_runs, use_small_batches
+from millbook.llm.arrays import RollingHash, flat_bytes, ranges, use_small_batches
 from millbook.llm.corpus import checkpoint, other_columns
 from millbook.llm.suffix_array import permuted_common_prefixes, suffix_array
 from millbook.operators.joins import attach
 
 # Windows hashed at a time. Their arrays stay in the processor's cache.
 _BLOCK = 1 << 15
+# Anchors are classed by their number of passages, in steps of this factor.
+_CROWD_STEP = 8
 _PLACES = "key binary, copies int, anchor long, offset int, windows int, size int, digest binary"
 _RANGES = "key binary, length int, start int, end int"
 
@@ -106,12 +111,43 @@ class _RepeatSearch:
         copies = F.least(F.sum("copies"), F.lit(2)).cast("int").alias("copies")
         first = F.min(F.struct("key", "offset")).alias("first")
         distinct = checkpoint(places.groupBy("anchor", "digest", "windows", "size").agg(copies, first))
-        distinct = checkpoint(attach(distinct, distinct.groupBy("anchor").count(), "anchor"))
-        searched = self._search(_with_bytes(distinct.where("count > 1"), texts), anchor_length)
+        distinct = checkpoint(attach(distinct, self._homes(distinct), "anchor"))
+        searched = self._search(self._with_bytes(distinct.where("count > 1"), texts), anchor_length)
         within = self._whole(distinct.where("count = 1")).union(searched)
         found = attach(places.select("key", "digest", "offset"), within, "digest", "inner")
         return _merge_ranges(found.selectExpr("key", "length", "offset + start AS start", "offset + end AS end"))
 
+    def _homes(self, passages: DataFrame) -> DataFrame:
+        """Each ``anchor`` with its ``count`` of distinct passages and its ``home``, a region of its first text.
+
+        The more passages anchors have, the shorter are their regions, so that a home stays about as small as a shard.
+        """
+        count = F.col("count")
+        crowd = F.pow(F.lit(_CROWD_STEP), F.ceil(F.log(float(_CROWD_STEP), count)))
+        region = F.floor(F.col("first.offset") * crowd / self.shard_bytes)
+        home = F.xxhash64("first.key", crowd, region, count > self.max_passages)
+        anchors = passages.groupBy("anchor").agg(F.count("*").alias("count"), F.min("first").alias("first"))
+        return anchors.select("anchor", "count", home.alias("home"))
+
+    def _with_bytes(self, passages: DataFrame, texts: DataFrame) -> DataFrame:
+        """Distinct passages with their digest as ``key``, and their ``data`` cut from the first ``text`` that has them.
+
+        The data stop where the next passage of that text and home takes over, unless the anchor is yet to be split.
+        """
+        place = F.struct("home", "first.offset", F.col("digest").alias("key"), "count", "copies", "windows", "size")
+        wanted = passages.groupBy("first.key").agg(F.sort_array(F.collect_list(place)).alias("places"))
+
+        def cut(data: Column, at: Column, number: Column) -> Column:
+            after = F.get("places", number + 1)
+            is_continued = (after["home"] == at["home"]) & (at["count"] <= self.max_passages)
+            size = F.least(at["size"], F.when(is_continued, after["offset"] - at["offset"]))
+            return at.withField("data", F.substring(data, at["offset"] + 1, size))
+
+        # As the argument of a function, the text is copied out of its row once and not for every passage.
+        cuts = F.transform(F.array("data"), lambda data: F.transform("places", lambda at, n: cut(data, at, n)))
+        holders = attach(texts, wanted, "key", "inner")
+        return checkpoint(holders.select(F.col("key").alias("text"), F.inline(F.flatten(cuts))))
+
     def _whole(self, passages: DataFrame) -> DataFrame:
         """The ranges of passages that have their anchor to themselves, and so repeat only as a whole."""
         lengths = passages.withColumn("length", F.explode(F.lit(self.lengths))).where("length <= size")
@@ -137,24 +173,11 @@ class _RepeatSearch:
         shards = (passages.agg(F.sum(F.length("data"))).first()[0] or 0) // self.shard_bytes + 1
         # Sorting takes long for its bytes, so the tasks must not be merged by size.
         tasks = min(shards, int(passages.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-        dealt = passages.withColumn("shard", F.pmod(F.xxhash64("anchor"), shards)).repartitionByRange(tasks, "shard")
+        dealt = passages.withColumn("shard", F.pmod("home", F.lit(shards))).repartitionByRange(tasks, "shard")
         lengths = self.lengths
         return dealt.groupBy("shard").applyInArrow(lambda shard: _repeated_ranges(shard, lengths), _RANGES)
 
 
-def _with_bytes(passages: DataFrame, texts: DataFrame) -> DataFrame:
-    """Distinct passages with their digest as ``key``, and their ``data`` cut from the ``first`` text that has them."""
-    place = F.struct(F.col("digest").alias("key"), "anchor", "count", "copies", "windows", "first.offset", "size")
-    wanted = passages.groupBy("first.key").agg(F.collect_list(place).alias("places"))
-
-    def cut_from(data: Column) -> Column:
-        return F.transform("places", lambda at: at.withField("data", F.substring(data, at["offset"] + 1, at["size"])))
-
-    # As the argument of a function, the text is copied out of its row once and not for every passage.
-    cut = F.flatten(F.transform(F.array("data"), cut_from))
-    return checkpoint(attach(texts, wanted, "key", "inner").select(F.inline(cut)).drop("offset", "size"))
-
-
 def _merge_ranges(found: DataFrame) -> DataFrame:
     """Make one of the ranges of a ``key`` and ``length`` that touch or overlap."""
     ordered = Window.partitionBy("key", "length").orderBy("start")
@@ -220,25 +243,27 @@ def _anchor_changes(data: np.ndarray, length: int, choices: int, hasher: Rolling
 
 def _repeated_ranges(shard: pa.Table, lengths: Sequence[int]) -> pa.Table:
     """The ranges of a shard's passages that repeated windows of each length cover."""
+    # Repeated rows have each sent the passages of their text.
+    once = np.unique(shard["key"].combine_chunks().dictionary_encode().indices, return_index=True)[1]
+    shard = shard.take(once).sort_by([(name, "ascending") for name in ("home", "text", "offset")])
     data, offsets = flat_bytes(shard["data"])
-    order, windows = suffix_array(data), shard["windows"].to_numpy()
+    order = suffix_array(data)
     common = permuted_common_prefixes(data, order)[order]
+    ranks = np.empty(len(data), np.int32)
+    ranks[order] = np.arange(len(data), dtype=np.int32)
 
     # Only the suffixes at which a passage's own windows start are judged.
-    owners = np.full(len(data), -1, np.int32)
-    owners[ranges(offsets[:-1], windows)] = np.repeat(np.arange(len(shard)), windows)
-    ranks = np.flatnonzero(owners[order] >= 0)
-    starts, found = order[ranks], []
-    copies, room = shard["copies"].to_numpy()[owners[starts]], offsets[owners[starts] + 1] - starts
+    windows, sizes, copies = (shard[name].to_numpy() for name in ("windows", "size", "copies"))
+    owners, starts = np.repeat(np.arange(len(shard)), windows), ranges(np.zeros_like(windows), windows)
+    ranks, room, found = ranks[offsets[owners] + starts], sizes[owners] - starts, []
     for length in lengths:
         # Suffixes that start with the same window are neighbours. Those that run past their passage weigh nothing.
-        window, weights = np.cumsum(common < length, dtype=np.int32)[ranks], copies * (room >= length)
-        repeats = np.zeros(len(data), bool)
-        repeats[starts] = (weights > 0) & (np.bincount(window, weights)[window] > 1)
-        first, after = true_runs(repeats)
-
-        passage = np.searchsorted(offsets, first, "right") - 1
-        start, end = ((edge - offsets[passage]).astype(np.int32) for edge in (first, after + length - 1))
-        columns = {"key": shard["key"].take(passage), "length": np.full_like(start, length), "start": start, "end": end}
-        found.append(pa.table(columns))
+        window, weights = np.cumsum(common < length, dtype=np.int32)[ranks], copies[owners] * (room >= length)
+        repeats = (weights > 0) & (np.bincount(window, weights)[window] > 1)
+        goes_on = repeats[1:] & repeats[:-1] & (starts[1:] > 0)
+        first, last = (np.flatnonzero(repeats & ~np.pad(goes_on, side)) for side in ((1, 0), (0, 1)))
+
+        start, end = starts[first].astype(np.int32), (starts[last] + length).astype(np.int32)
+        keys = shard["key"].take(owners[first])
+        found.append(pa.table({"key": keys, "length": np.full_like(start, length), "start": start, "end": end}))
     return pa.concat_tables(found)

@@ -71,6 +71,21 @@ def test_crowded_anchors_are_split_without_changing_the_result(spark, flag_lengt
     assert [row["flagged_spans"] for row in rows] == [spans for spans, _ in brute_force(texts, flag_length)]
 
 
+@pytest.mark.parametrize("shard_bytes", [2000, 1 << 20])
+def test_near_copies_whose_passages_overlap_in_a_shard_equal_brute_force(spark, shard_bytes):
+    rng = random.Random(11)
+    originals = [prose(rng, 300).split() for _ in range(4)]
+    texts = [
+        " ".join(prose(rng, 1) if rng.random() < 0.1 else word for word in original)
+        for original, copies in zip(originals, (2, 3, 9, 30))
+        for _ in range(copies)
+    ]
+    texts, ids = [*texts, texts[-1], texts[-1]], [*range(len(texts)), len(texts) - 1, len(texts) - 1]
+    rows = by_id(remove_repeated_bytes(documents(spark, texts, ids), 64, 40, shard_bytes=shard_bytes))
+    assert [(row["spans"], row["kept_bytes"]) for row in rows] == list(brute_force(texts, 64))
+    assert [row["flagged_spans"] for row in rows] == [spans for spans, _ in brute_force(texts, 40)]
+
+
 def test_repeated_rows_null_ids_and_clashing_columns(spark):
     docs = documents(spark, ["abcdef", "abcdef", "ghijkl", "12cdef", "mnopqr"], [1, 1, 1, None, None])
     rows = by_id(remove_repeated_bytes(with_columns_named(docs, "spans", "data", "start", "_route"), length=4))
