@@ -10,7 +10,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
-from millbook.sources.storage import BROADCAST_LIMIT_ROWS, materialize_measured
+from millbook.sources.storage import (
+    BROADCAST_LIMIT_ROWS,
+    BROADCAST_LIMIT_VALUE_BYTES,
+    materialize_measured,
+    value_bytes,
+)
 
 Range = tuple[int, int]
 
@@ -28,8 +33,9 @@ class KeySet:
     """
 
     def __init__(self, keys: DataFrame):
-        keys, measured = materialize_measured(keys.dropna(), count=F.count("*"))
-        self._keys = F.broadcast(keys) if measured["count"] <= BROADCAST_LIMIT_ROWS else keys
+        keys, measured = materialize_measured(keys.dropna(), count=F.count("*"), size=value_bytes(keys))
+        is_small = measured["count"] <= BROADCAST_LIMIT_ROWS and measured["size"] <= BROADCAST_LIMIT_VALUE_BYTES
+        self._keys = F.broadcast(keys) if is_small else keys
         integers = [field.name for field in keys.schema if isinstance(field.dataType, IntegralType)]
         #: Per integer column, inclusive ranges that hold all its values.
         self.ranges = {

@@ -7,9 +7,11 @@ import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
-# Narrow rows, such as keys, are broadcast only while they count no more than this.
+# Narrow rows, such as keys, are broadcast only while they count no more than this and hold no more than that.
 BROADCAST_LIMIT_ROWS = 500_000
+BROADCAST_LIMIT_VALUE_BYTES = 64 << 20
 
 
 class Location:
@@ -121,10 +123,22 @@ def materialize_measured(rows: DataFrame, **aggregates: Column) -> tuple[DataFra
     return rows, measurement.result() or dict(zip(aggregates, rows.agg(*aggregates.values()).first()))
 
 
+def value_bytes(rows: DataFrame) -> Column:
+    """An aggregate of about how many bytes ``rows`` hold: eight for a number, and for all else its length as text."""
+
+    def size(name: str) -> Column:
+        text = rows["`" + name.replace("`", "``") + "`"].cast("string")
+        return F.coalesce(F.octet_length(text), F.lit(0))
+
+    sizes = (8 if isinstance(field.dataType, NumericType) else size(field.name) for field in rows.schema)
+    return F.coalesce(F.sum(sum(sizes, F.lit(0).cast("bigint"))), F.lit(0))
+
+
 def broadcast_if_few(keys: DataFrame, limit: int = BROADCAST_LIMIT_ROWS) -> DataFrame:
     """Materialize a set of keys and mark it for broadcast if it has at most ``limit``; otherwise it will be shuffled.
 
-    Adaptive execution would find out the size too, but only after it has begun to shuffle the other side of the join.
+    So will few keys that hold many bytes. Adaptive execution would find out the size too, but only after it has begun
+    to shuffle the other side of the join.
     """
-    keys, measured = materialize_measured(keys, count=F.count("*"))
-    return F.broadcast(keys) if measured["count"] <= limit else keys
+    keys, measured = materialize_measured(keys, count=F.count("*"), size=value_bytes(keys))
+    return F.broadcast(keys) if measured["count"] <= limit and measured["size"] <= BROADCAST_LIMIT_VALUE_BYTES else keys

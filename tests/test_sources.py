@@ -5,9 +5,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from millbook import CatalogTable, Files, Sources
+from millbook.operators import skipping
 from millbook.reports.finance.consolidation import consolidated_balances
 from millbook.reports.logistics.fulfilment import fulfilment_by_industry
-from millbook.sources import bindings
+from millbook.sources import bindings, storage
 from millbook.sources.schemas import SCHEMAS
 from millbook.sources.storage import broadcast_if_few, shared_folder
 from tests.support import assert_same_table, plan_of, rows_of, run_sql, settings, sql_of
@@ -77,6 +78,17 @@ def test_a_set_of_keys_is_broadcast_only_up_to_its_limit(spark, count, is_broadc
         assert joined.count() == count
 
 
+@pytest.mark.parametrize(("length", "is_broadcast"), [(42, True), (43, False)])
+def test_few_keys_are_not_broadcast_if_they_hold_too_many_bytes(spark, monkeypatch, length, is_broadcast):
+    for module in (storage, skipping):
+        monkeypatch.setattr(module, "BROADCAST_LIMIT_VALUE_BYTES", 100)
+    rows, keys = (spark.range(count).withColumn("code", F.lit("x" * length)) for count in (10, 2))
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        for joined in (rows.join(broadcast_if_few(keys), "id"), skipping.KeySet(keys).matching(rows)):
+            assert ("Broadcast" in plan_of(joined)) == is_broadcast
+            assert joined.count() == 2
+
+
 def test_scratch_space_comes_from_the_session_and_a_cluster_must_name_it():
     def cluster_session(conf):
         context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None, setCheckpointDir=lambda folder: None)
