@@ -2,40 +2,59 @@
 
 A vector is turned by a random rotation and only its signs are kept. The inner product of those signs with the turned
 vector is stored as a correction factor. The error of an estimate is then the projection of a random direction, so it
-has mean zero and a known spread, whatever the data.
+has mean zero and a known spread, whatever the data. The other side of a product, the *query*, is rounded at random to
+four bits per dimension, which adds a little spread and no bias.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
+# Four bits hold the levels 0 to 15, and this one stands for zero.
+_MIDDLE_LEVEL = 7.5
+
 
 class BinaryCoder:
     """Codes for unit vectors of one dimension. Coders with equal arguments are equal."""
 
     def __init__(self, dimension: int, seed: int):
         self.dimension = dimension
-        basis, triangle = np.linalg.qr(np.random.default_rng([seed, dimension]).standard_normal((dimension, dimension)))
+        random = np.random.default_rng([seed, dimension])
+        basis, triangle = np.linalg.qr(random.standard_normal((dimension, dimension)))
         # Fixing the signs makes every rotation equally likely.
         self._rotation = basis * np.sign(np.diag(triangle))
-
-    def encode(self, units: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Packed sign bits and the correction factor of each row."""
-        turned = units @ self._rotation
-        return np.packbits(turned > 0, axis=1), np.abs(turned).sum(axis=1) / np.sqrt(self.dimension)
-
-    def estimate(self, codes: np.ndarray, factors: np.ndarray, queries: np.ndarray) -> np.ndarray:
-        """Estimated inner products of every coded vector (rows) with every unit query (columns)."""
-        corrected = self._signs(codes) / (np.sqrt(self.dimension) * factors[:, None])
-        return corrected.astype(np.float32) @ (queries @ self._rotation).T.astype(np.float32)
-
-    def distances(self, codes: np.ndarray, others: np.ndarray) -> np.ndarray:
-        """The number of differing bits of every code (rows) and every other one (columns)."""
-        return (self.dimension - self._signs(codes) @ self._signs(others).T) / 2
-
-    def standard_errors(self, factors: np.ndarray, product: float) -> np.ndarray:
-        """The spread of each coded vector's estimates for queries whose true inner product is ``product``."""
-        return np.sqrt((1 - product**2) * np.maximum(factors**-2 - 1, 0) / max(self.dimension - 1, 1))
-
-    def _signs(self, codes: np.ndarray) -> np.ndarray:
-        return 2 * np.unpackbits(codes, axis=1, count=self.dimension).astype(np.float32) - 1
+        self._dither = random.random(dimension)
+        #: What is stored of a vector: its ``signs`` and ``factor``, and as a query its ``levels``, a ``step`` apart.
+        self.record = np.dtype(
+            [
+                ("signs", np.uint8, ((dimension + 7) // 8,)),
+                ("factor", "<f4"),
+                ("levels", np.uint8, ((dimension + 1) // 2,)),
+                ("step", "<f4"),
+            ]
+        )
+
+    def encode(self, units: np.ndarray) -> np.ndarray:
+        """The record of each row."""
+        turned, codes = units @ self._rotation, np.empty(len(units), self.record)
+        codes["signs"] = np.packbits(turned > 0, axis=1)
+        codes["factor"] = np.abs(turned).sum(axis=1) / np.sqrt(self.dimension)
+        codes["step"] = steps = np.abs(turned).max(axis=1) / _MIDDLE_LEVEL
+        levels = (turned / steps[:, None] + _MIDDLE_LEVEL + self._dither).clip(0, 15).astype(np.uint8)
+        levels = np.pad(levels, [(0, 0), (0, self.dimension % 2)])
+        codes["levels"] = levels[:, ::2] << 4 | levels[:, 1::2]
+        return codes
+
+    def estimate(self, codes: np.ndarray, queries: np.ndarray) -> np.ndarray:
+        """Estimated inner products of every coded vector (rows) with every query (columns)."""
+        signs = 2 * np.unpackbits(codes["signs"], axis=1, count=self.dimension).astype(np.float32) - 1
+        levels = np.stack([queries["levels"] >> 4, queries["levels"] & 15], axis=2)
+        levels = levels.reshape(len(queries), 2 * levels.shape[1])[:, : self.dimension].astype(np.float32)
+        corrected = signs / (self.dimension**0.5 * codes["factor"][:, None])
+        return corrected @ ((levels - _MIDDLE_LEVEL) * queries["step"][:, None]).T
+
+    def standard_errors(self, codes: np.ndarray, queries: np.ndarray, sines: np.ndarray | float) -> np.ndarray:
+        """The greatest spread of those estimates, given the sine of each coded vector's angle with its queries."""
+        inverse_squares = codes["factor"] ** -2
+        of_signs = sines**2 * np.maximum(inverse_squares - 1, 0) / max(self.dimension - 1, 1)
+        return np.sqrt(of_signs[:, None] + np.outer(inverse_squares, queries["step"] ** 2 / 4))

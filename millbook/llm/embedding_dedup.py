@@ -1,17 +1,17 @@
 """Near-duplicate embeddings: binary codes rule out most pairs, and the others are recomputed exactly.
 
-Vectors of one label and dimension form a *pool*. Random hyperplanes cut a pool into *cells* of a steady mean size, in
-as many independent *tables* as the wanted recall takes, so the work per vector grows only slowly with the pool. A cell
-that is still too large is compared in *tiles* of two blocks each. Only the codes go to every table; a vector
-follows its code into those tiles in which another code comes close. No pair leaves its tile: a tile returns one row per
-linked vector, with its number of links and a representative of what it reaches.
+Vectors of one label and dimension form a *pool*. Random hyperplanes through its centre cut a pool into *cells* of a
+steady mean size, in as many independent *tables* as the wanted recall takes, so the work per vector grows only slowly
+with the pool. A cell that is still too large is compared in *tiles* of two blocks each. Only the codes go to every
+table; a vector follows its code into those tiles in which the confidence bounds leave one of its pairs undecided. No
+pair leaves its tile: a tile returns one row per linked vector, with its number of links and a representative of what
+it reaches.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
@@ -22,9 +22,9 @@ from pyspark.sql.types import ArrayType, LongType, StructType
 
 from millbook.functions.numbers import or_zero
 from millbook.llm.arrays import binary_slices, flat_bytes, use_small_batches
-from millbook.llm.binary_codes import BinaryCoder
 from millbook.llm.components import connected_components, local_roots
 from millbook.llm.corpus import checkpoint
+from millbook.llm.cosine_search import NO_CELL, CosineSearch
 from millbook.operators.joins import attach
 from millbook.operators.reshape import stack
 from millbook.sources.storage import broadcast_if_few
@@ -32,60 +32,8 @@ from millbook.sources.storage import broadcast_if_few
 _POOL = ["label", "dimension"]
 _CELL = [*_POOL, "table", "cell"]
 _TILE = [*_CELL, "low", "high"]
-# Covers the rounding of estimates in single precision.
-_ROUNDING = 1e-4
-
-
-@dataclass(frozen=True)
-class CosineSearch:
-    """How to find the pairs with a cosine of at least ``threshold``.
-
-    A pair right at the threshold shares no cell with probability ``miss_rate``, and as seldom has codes that lie too
-    far apart. Closer pairs are missed far less often. A pair is recomputed unless its estimate lies more than
-    ``deviations`` standard errors below the threshold.
-    """
-
-    threshold: float = 0.98
-    miss_rate: float = 1e-6
-    deviations: float = 6.0
-    cell_size: int = 512
-    block_size: int = 1024
-    seed: int = 0
-    _coders: dict[int, BinaryCoder] = field(default_factory=dict, init=False, repr=False, compare=False)
-
-    def __post_init__(self) -> None:
-        if not 0 < self.threshold < 1:
-            raise ValueError("threshold must lie between 0 and 1")
-
-    @property
-    def parting_chance(self) -> float:
-        """The probability that a random hyperplane, or a bit of the code, parts a pair at the threshold."""
-        return math.acos(self.threshold) / math.pi
-
-    def coder(self, dimension: int) -> BinaryCoder:
-        if dimension not in self._coders:
-            self._coders[dimension] = BinaryCoder(dimension, self.seed)
-        return self._coders[dimension]
-
-    def cells(self, units: np.ndarray, planes: int) -> np.ndarray:
-        """Each vector's cell in every table, if a table has this many hyperplanes."""
-        together = (1 - self.parting_chance) ** planes
-        tables = math.ceil(math.log(self.miss_rate) / math.log1p(-together)) if planes else 1
-        normals = np.random.default_rng([self.seed, planes, 1]).standard_normal((units.shape[1], tables * planes))
-        return (units @ normals > 0).reshape(len(units), tables, planes) @ (1 << np.arange(planes))
-
-    def code_radius(self, dimension: int) -> int:
-        """The number of differing bits that a pair at the threshold exceeds with probability ``miss_rate`` at most."""
-        counts, chance = np.arange(dimension), self.parting_chance
-        steps = np.log((dimension - counts) / (counts + 1) * chance / (1 - chance))
-        binomial = np.exp(dimension * math.log1p(-chance) + np.append(0, steps.cumsum()))
-        return int(np.searchsorted(binomial.cumsum(), 1 - self.miss_rate))
-
-    def undecided(self, codes: np.ndarray, factors: np.ndarray, queries: np.ndarray) -> np.ndarray:
-        """For each coded vector and unit query, whether their upper confidence bound reaches the threshold."""
-        coder = self.coder(queries.shape[1])
-        margins = self.deviations * coder.standard_errors(factors, self.threshold) + _ROUNDING
-        return coder.estimate(codes, factors, queries) >= (self.threshold - margins).astype(np.float32)[:, None]
+# Centres are summed in whole multiples of this, so that they don't depend on the order of the rows.
+_CENTRE_UNIT = 2.0**-16
 
 
 def embedding_groups(vectors: DataFrame, search: CosineSearch = CosineSearch()) -> DataFrame:
@@ -129,37 +77,62 @@ def embedding_groups(vectors: DataFrame, search: CosineSearch = CosineSearch())
 
 
 def _encode_distinct(rows: DataFrame, search: CosineSearch) -> DataFrame:
-    """Each distinct vector as a ``node``, with its ``copies``, ``first_id``, ``code``, ``factor`` and ``cells``."""
+    """Each distinct vector as a ``node``, with its ``copies``, ``first_id``, ``code`` and ``cells``."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            shapes = np.column_stack([batch["dimension"], batch["planes"]])
-            for dimension, planes in np.unique(shapes, axis=0).tolist():
-                part = batch.filter((shapes == (dimension, planes)).all(axis=1))
-                vectors, norms = _scaled(part["embedding"])
-                units = vectors / norms[:, None]
-                codes, factors = search.coder(dimension).encode(units)
-                cells, rows_from = search.cells(units, planes), np.arange(len(part) + 1)
-                yield (
-                    part.append_column("code", binary_slices(codes.ravel(), rows_from * codes.shape[1]))
-                    .append_column("factor", pa.array(factors))
-                    .append_column("cells", pa.ListArray.from_arrays(rows_from * cells.shape[1], cells.ravel()))
-                )
+        for (dimension, planes), part in _alike(batches, "dimension", "planes"):
+            units = _units(part["embedding"])
+            centres = _matrix(part["centre"]) if planes else np.zeros(dimension)
+            codes = binary_slices(search.encode(units, centres), np.arange(len(part) + 1))
+            cells = pa.ListArray.from_arrays(*search.cells(units, centres, planes))
+            yield part.drop_columns(["planes", "centre"]).append_column("code", codes).append_column("cells", cells)
 
     use_small_batches(rows.sparkSession)
     distinct = rows.groupBy("label", "embedding").agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
     # The checkpoint fixes the numbering. No result depends on it.
     distinct = checkpoint(distinct.withColumn("node", F.monotonically_increasing_id()))
     distinct = distinct.withColumn("dimension", F.size("embedding"))
-    planes = F.greatest(F.ceil(F.log2(F.count("*") / search.cell_size)), F.lit(0))
-    pooled = attach(distinct, broadcast_if_few(distinct.groupBy(*_POOL).agg(planes.alias("planes"))), _POOL)
-    schema = StructType(pooled.schema.fields[:]).add("code", "binary").add("factor", "double")
-    return checkpoint(pooled.mapInArrow(encode, schema.add("cells", ArrayType(LongType()))))
+    pooled = attach(distinct, broadcast_if_few(_large_pools(distinct, search.cell_size)), _POOL).fillna(0, ["planes"])
+    schema = StructType(distinct.schema.fields[:]).add("code", "binary").add("cells", ArrayType(LongType()))
+    return checkpoint(pooled.mapInArrow(encode, schema))
+
+
+def _large_pools(vectors: DataFrame, cell_size: int) -> DataFrame:
+    """The pools of more than one cell, with the ``planes`` that a table needs and their unit vectors' ``centre``."""
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for (dimension,), part in _alike(batches, "dimension"):
+            part = part.sort_by("pool")
+            _, starts, counts = np.unique(part["pool"], return_index=True, return_counts=True)
+            sums = np.add.reduceat(np.rint(_units(part["embedding"]) / _CENTRE_UNIT).astype(np.int64), starts)
+            sums = pa.ListArray.from_arrays(np.arange(len(starts) + 1) * dimension, sums.ravel())
+            yield part.select(_POOL).take(starts).append_column("count", pa.array(counts)).append_column("sums", sums)
+
+    schema = StructType(vectors.select(_POOL).schema.fields[:]).add("count", "long").add("sums", ArrayType(LongType()))
+    partial = vectors.select(*_POOL, "embedding", F.xxhash64("label").alias("pool")).mapInArrow(add_up, schema)
+    count = F.sum("count")
+    return (
+        partial.select(*_POOL, "count", F.posexplode("sums").alias("axis", "sum"))
+        .groupBy(*_POOL, "axis")
+        .agg(F.ceil(F.log2(count / cell_size)).alias("planes"), (F.sum("sum") * _CENTRE_UNIT / count).alias("mean"))
+        .where("planes > 0")
+        .groupBy(*_POOL, "planes")
+        .agg(F.sort_array(F.collect_list(F.struct("axis", "mean")))["mean"].alias("centre"))
+    )
+
+
+def _alike(batches: Iterator[pa.RecordBatch], *columns: str) -> Iterator[tuple[list[int], pa.RecordBatch]]:
+    """The values of some integer columns, each with the rows of a batch that have them."""
+    for batch in batches:
+        values = np.column_stack([batch[name] for name in columns])
+        for own in np.unique(values, axis=0):
+            yield own.tolist(), batch.filter((values == own).all(axis=1))
 
 
 def _link_in_tiles(nodes: DataFrame, search: CosineSearch) -> DataFrame:
     """``node``, its ``links`` and a ``root`` that it reaches, once for every tile in which it has links."""
     members = nodes.select(*_POOL, "node", "code", F.posexplode("cells").alias("table", "cell"))
+    members = members.where(F.col("cell") != NO_CELL)
     sizes = members.groupBy(*_CELL).agg(F.ceil(F.count("*") / search.block_size).alias("blocks"))
     placed = members.join(broadcast_if_few(sizes.where("blocks > 1")), _CELL, "left").fillna(1, ["blocks"])
     tiled = (
@@ -168,39 +141,39 @@ def _link_in_tiles(nodes: DataFrame, search: CosineSearch) -> DataFrame:
         .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
         .select(*_TILE, "block", "node", "code")
     )
-    close = tiled.groupBy(*_TILE).applyInArrow(lambda tile: _close_codes(tile, search), tiled.schema)
-    filled = attach(close, nodes.select("node", "copies", "embedding", "factor", "cells"), "node", "inner")
+    places = tiled.drop("code").schema
+    undecided = tiled.groupBy(*_TILE).applyInArrow(lambda tile: _undecided_rows(tile, search), places)
+    filled = attach(undecided, nodes.select("node", "copies", "embedding", "code", "cells"), "node", "inner")
     tiles = filled.withColumn("earlier_cells", F.slice("cells", 1, F.col("table"))).drop("cells").groupBy(*_TILE)
     return tiles.applyInArrow(lambda tile: _link_tile(tile, search), "node long, links long, root long")
 
 
-def _codes_and_blocks(tile: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """A tile's codes, and the rows of its lower and of its higher block, which may be the same."""
+def _undecided_pairs(tile: pa.Table, search: CosineSearch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The rows of a tile's lower and higher block, which may be the same, and once each the pairs to recompute."""
+    dimension = tile["dimension"][0].as_py()
+    codes = flat_bytes(tile["code"])[0].view(search.record(dimension))
     low, high = (np.flatnonzero(tile["block"].to_numpy() == tile[side].to_numpy()) for side in ("low", "high"))
-    return flat_bytes(tile["code"])[0].reshape(len(tile), -1), low, high
+    if np.array_equal(low, high):
+        return low, high, np.triu(search.undecided(codes, codes, dimension), 1)
+    return low, high, search.undecided(codes[low], codes[high], dimension)
 
 
-def _close_codes(tile: pa.Table, search: CosineSearch) -> pa.Table:
-    """The rows whose code is close to another one that they are to be compared with."""
-    (codes, low, high), dimension = _codes_and_blocks(tile), tile["dimension"][0].as_py()
-    close = search.coder(dimension).distances(codes[low], codes[high]) <= search.code_radius(dimension)
-    close &= low[:, None] != high
-    return tile.take(np.union1d(low[close.any(axis=1)], high[close.any(axis=0)]))
+def _undecided_rows(tile: pa.Table, search: CosineSearch) -> pa.Table:
+    """The rows whose vectors the tile needs."""
+    low, high, undecided = _undecided_pairs(tile, search)
+    return tile.drop_columns("code").take(np.union1d(low[undecided.any(axis=1)], high[undecided.any(axis=0)]))
 
 
 def _link_tile(tile: pa.Table, search: CosineSearch) -> pa.Table:
-    nodes, copies, factors = (tile[name].to_numpy() for name in ("node", "copies", "factor"))
+    nodes, copies = (tile[name].to_numpy() for name in ("node", "copies"))
     vectors, norms = _scaled(tile["embedding"])
-    codes, low, high = _codes_and_blocks(tile)
+    low, high, undecided = _undecided_pairs(tile, search)
 
-    first, second = np.nonzero(search.undecided(codes[low], factors[low], vectors[high] / norms[high, None]))
+    first, second = np.nonzero(undecided)
     first, second = low[first], high[second]
-    if np.array_equal(low, high):
-        once = nodes[first] < nodes[second]
-        first, second = first[once], second[once]
     # A pair counts only in the first table that gives it a common cell.
     for cells in _matrix(tile["earlier_cells"]).T:
-        new = cells[first] != cells[second]
+        new = (cells[first] != cells[second]) | (cells[first] == NO_CELL)
         first, second = first[new], second[new]
 
     linked = _inner_products(vectors, first, second) / (norms[first] * norms[second]) >= search.threshold
@@ -227,3 +200,8 @@ def _scaled(embeddings: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndar
     vectors = _matrix(embeddings).astype(np.float64)
     vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1))[1][:, None])
     return vectors, np.linalg.norm(vectors, axis=1)
+
+
+def _units(embeddings: pa.Array) -> np.ndarray:
+    vectors, norms = _scaled(embeddings)
+    return vectors / norms[:, None]

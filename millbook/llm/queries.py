@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from millbook.functions.text import or_empty
 from millbook.llm.conversation_repair import repair_conversations
 from millbook.llm.corpus import read_table
+from millbook.llm.cosine_search import CosineSearch
 from millbook.llm.decontamination import find_contamination
-from millbook.llm.embedding_dedup import CosineSearch, embedding_groups
+from millbook.llm.embedding_dedup import embedding_groups
 from millbook.llm.language_id import identify_language, train_language_model
 from millbook.llm.packing import cut_into_pieces, pack_pieces, with_checksums
 from millbook.llm.prefix_trie import gather_turns, prefix_trie, with_ending_digests

@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 
 from millbook.llm.binary_codes import BinaryCoder
-from millbook.llm.embedding_dedup import CosineSearch, embedding_groups
+from millbook.llm.cosine_search import NO_CELL, CosineSearch
+from millbook.llm.embedding_dedup import embedding_groups
 from tests.llm.support import by_id, smallest_reachable, with_columns_named
 
 SCHEMA = "vec_id long, label int, embedding array<float>"
@@ -18,30 +19,84 @@ def groups(rows, *search):
     return [tuple(row.values()) for row in by_id(embedding_groups(rows, *search), "vec_id")]
 
 
+def off_centre(rng, count, mean_cosine, dimension=64):
+    """Unrelated unit vectors that all lean the same way."""
+    noise = unit(rng.normal(size=(count, dimension)))
+    return unit(math.sqrt(mean_cosine / dimension) + math.sqrt(1 - mean_cosine) * noise)
+
+
+def partners_at(rng, vectors, cosine):
+    others = rng.normal(size=vectors.shape)
+    sideways = unit(others - (others * vectors).sum(axis=1, keepdims=True) * vectors)
+    return cosine * vectors + np.sqrt(1 - cosine**2) * sideways
+
+
+def assert_equal_to_brute_force(spark, vectors, labels, search):
+    ids = range(len(vectors))
+    linked = (unit(vectors) @ unit(vectors).T >= search.threshold) & (labels[:, None] == labels)
+    np.fill_diagonal(linked, False)
+    roots = smallest_reachable(ids, np.argwhere(linked).tolist())
+    rows = spark.createDataFrame(zip(ids, labels.tolist(), vectors.tolist()), SCHEMA).coalesce(2)
+    assert linked.any() and groups(rows, search) == [(i, linked[i].sum(), roots[i], roots[i] == i) for i in ids]
+
+
 def test_estimates_are_unbiased_and_as_precise_as_claimed():
     vector, query = np.eye(64)[:1], np.array([[0.8, 0.6] + [0] * 62])
     errors = []
     for seed in range(500):
         coder = BinaryCoder(64, seed)
-        codes, factors = coder.encode(vector)
-        errors.append((coder.estimate(codes, factors, query).item() - 0.8) / coder.standard_errors(factors, 0.8).item())
+        codes = coder.encode(vector), coder.encode(query)
+        errors.append((coder.estimate(*codes).item() - 0.8) / coder.standard_errors(*codes, 0.6).item())
     assert abs(np.mean(errors)) < 0.15 and 0.85 < np.std(errors) < 1.15
 
 
 def test_bounds_rule_out_unrelated_pairs_and_no_close_one():
     rng, search = np.random.default_rng(14), CosineSearch()
     vectors = unit(rng.normal(size=(500, 64)))
-    undecided = search.undecided(*search.coder(64).encode(vectors), unit(vectors + rng.normal(0, 0.02, vectors.shape)))
-    assert np.array_equal(undecided, np.eye(500, dtype=bool))
+    codes = (search.encode(side, np.zeros(64)) for side in (vectors, unit(vectors + rng.normal(0, 0.02, (500, 64)))))
+    assert np.array_equal(search.undecided(*codes, 64), np.eye(500, dtype=bool))
 
 
-def test_codes_of_pairs_at_the_threshold_lie_within_the_radius_and_unrelated_ones_beyond():
+@pytest.mark.parametrize("mean_cosine", [0, 0.5, 0.8])
+def test_pairs_at_the_threshold_stay_undecided_and_unrelated_ones_do_not(mean_cosine):
     rng, search = np.random.default_rng(26), CosineSearch()
-    vectors, others = (unit(rng.normal(size=(2000, 64))) for _ in range(2))
-    sideways = unit(others - (others * vectors).sum(axis=1, keepdims=True) * vectors)
-    codes = (search.coder(64).encode(side)[0] for side in (vectors, 0.98 * vectors + math.sqrt(1 - 0.98**2) * sideways))
-    close = search.coder(64).distances(*codes) <= search.code_radius(64)
-    assert close.diagonal().all() and close.sum() < 2400
+    vectors = off_centre(rng, 2000, mean_cosine)
+    codes = (search.encode(side, vectors.mean(axis=0)) for side in (vectors, partners_at(rng, vectors, 0.98)))
+    undecided = search.undecided(*codes, 64)
+    assert undecided.diagonal().all() and undecided.sum() < 2400
+
+
+@pytest.mark.parametrize("threshold", [0.98, 0.6])
+@pytest.mark.parametrize("dimension", [3, 64])
+@pytest.mark.parametrize("mean_cosine", [0, 0.8, 0.92, 0.999])
+def test_pairs_at_the_threshold_share_a_cell_however_near_the_centre(mean_cosine, dimension, threshold):
+    rng, search = np.random.default_rng(27), CosineSearch(threshold)
+    vectors = off_centre(rng, 1000, mean_cosine, dimension)
+    sides, centre = (vectors, partners_at(rng, vectors, threshold)), vectors.mean(axis=0)
+    placed = (search.cells(side, centre, planes=6) for side in sides)
+    for own, other in zip(*(np.split(cells, offsets[1:-1]) for offsets, cells in placed)):
+        assert any(one == another != NO_CELL for one, another in zip(own, other))
+    assert search.undecided(*(search.encode(side, centre) for side in sides), dimension).diagonal().all()
+
+
+def test_ten_times_the_off_centre_vectors_take_far_less_than_ten_times_the_comparisons_each():
+    def comparisons_per_vector(count):
+        vectors = off_centre(np.random.default_rng(28), count, 0.8)
+        offsets, cells = CosineSearch().cells(vectors, vectors.mean(axis=0), math.ceil(math.log2(count / 512)))
+        tables = np.arange(len(cells)) - np.repeat(offsets[:-1], np.diff(offsets))
+        return (np.bincount((tables << 16 | cells)[cells != NO_CELL]) ** 2).sum() / count
+
+    assert comparisons_per_vector(200_000) < 2.5 * comparisons_per_vector(20_000) < 30_000
+
+
+def test_off_centre_pools_equal_brute_force(spark):
+    rng = np.random.default_rng(29)
+    # Some lie so near the centre that hyperplanes tell nothing of them. The second label leans the other way.
+    vectors = np.concatenate([off_centre(rng, 150, mean_cosine, 33) for mean_cosine in (0.8, 0.9, 0.97)])
+    vectors = np.concatenate([vectors, partners_at(rng, vectors, rng.uniform(0.975, 0.985, (450, 1)))])
+    labels = np.tile(rng.integers(0, 2, 450), 2)
+    vectors = (vectors * (1 - 2 * labels[:, None])).astype(np.float32).astype(float)
+    assert_equal_to_brute_force(spark, vectors, labels, CosineSearch(cell_size=120, block_size=150))
 
 
 @pytest.mark.parametrize("search", [CosineSearch(), CosineSearch(cell_size=60, block_size=80)], ids=["whole", "tiled"])
@@ -52,11 +107,7 @@ def test_links_and_components_equal_brute_force(spark, search):
     vectors = unit(rng.normal(size=(120, 24)))[center] + rng.normal(0, 0.03, (600, 24))
     vectors = (vectors * rng.uniform(0.1, 9, (600, 1))).astype(np.float32)[rng.integers(0, 600, 700)].astype(float)
     labels = (rng.random(700) < 0.2).astype(int)
-
-    linked = (unit(vectors) @ unit(vectors).T >= 0.98) & (labels[:, None] == labels) & ~np.eye(700, dtype=bool)
-    roots = smallest_reachable(range(700), np.argwhere(linked).tolist())
-    rows = spark.createDataFrame(zip(range(700), labels.tolist(), vectors.tolist()), SCHEMA).coalesce(2)
-    assert groups(rows, search) == [(i, linked[i].sum(), roots[i], roots[i] == i) for i in range(700)]
+    assert_equal_to_brute_force(spark, vectors, labels, search)
 
 
 def test_odd_vectors_repeated_rows_null_ids_and_clashing_columns(spark):
