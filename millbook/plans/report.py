@@ -20,6 +20,8 @@ _log = logging.getLogger(__name__)
 
 # The table's note of the date whose partition holds the first load.
 _FIRST_LOAD = "first_load"
+# Lies beside the tables, which all share it.
+_BALANCES_FOLDER = "_opening_balances"
 
 
 def stamp(rows: DataFrame, data_date: dt.date) -> DataFrame:
@@ -77,7 +79,7 @@ class Report:
                 raise ValueError(f"{table.location.path} has no finished first load; it needs a full refresh")
             self._rebuild(table, run)
         else:
-            self._update(table, run)
+            self._update(table, replace(run, balances_dir=f"{target_dir}/{_BALANCES_FOLDER}"))
         _log.info("%s: loaded into %s", self.name, table.location.path)
         return table
 

@@ -16,6 +16,7 @@ from millbook.operators.skipping import KeySet, bridge_gaps, in_ranges
 from millbook.rules import Rules
 from millbook.sources import PartitionedTable, Sources
 from millbook.sources.key_index import KeyIndex
+from millbook.sources.opening_balances import OpeningBalances, unfolded
 from millbook.sources.schemas import ROW_IDS
 
 # The business date for callers that name none. Jobs never read the clock for it, so a run can always be repeated.
@@ -39,6 +40,8 @@ class Run:
     incremental: bool = False
     #: The report's own table, once it has had its first load.
     target: PartitionedTable | None = None
+    #: Where later runs keep the ledger's opening balances.
+    balances_dir: str | None = None
 
     @classmethod
     def of(
@@ -102,6 +105,15 @@ class Run:
         [day] = self.sources.spark.range(1, numPartitions=1).select(dates.day_of(mark)).first()
         return reached & self._skipping(source, column, day)
 
+    def ledger_from(self, day: dt.date) -> DataFrame:
+        """The ledger for a report that needs single entries only from ``day`` on, and of earlier ones their balances.
+
+        A later run brings those forward from the run before, and reads only the files that have arrived since.
+        """
+        if not self.incremental or self.balances_dir is None:
+            return unfolded(self.sources.ledger())
+        return OpeningBalances(self.sources, self.balances_dir).ledger_from(day)
+
     def new_keys(self, rows: DataFrame, key: str) -> DataFrame:
         """The rows whose ``key`` is null or in no partition of the target.
 

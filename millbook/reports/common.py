@@ -38,10 +38,11 @@ def stock_movements(run: Run, ledger: DataFrame | None = None) -> DataFrame:
     return postings(run, run.rules.stock_accounts, ledger)
 
 
-def booked_entries(run: Run) -> DataFrame:
+def booked_entries(run: Run, ledger: DataFrame | None = None) -> DataFrame:
     """The entries up to the run date that have really moved an item in a warehouse, on any account."""
     is_booked = F.col("trans_type").isin(*BOOKED_TYPES) & (F.col("posted_on") <= run.date)
-    return run.sources.ledger().where(is_booked).dropna(subset=["item_code", "warehouse", "account"])
+    ledger = run.sources.ledger() if ledger is None else ledger
+    return ledger.where(is_booked).dropna(subset=["item_code", "warehouse", "account"])
 
 
 def stocked_items(run: Run) -> DataFrame:

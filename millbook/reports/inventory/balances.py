@@ -29,7 +29,7 @@ _POSITION_FILTERS = ("region", "item_group", "class1")
 def build_item_position(run: Run) -> DataFrame:
     place = ["item_code", "warehouse"]
     is_today = F.col("posted_on") == run.date
-    movements = common.booked_entries(run).select(
+    movements = common.booked_entries(run, run.ledger_from(run.date)).select(
         *place,
         F.trim("account").alias("account"),
         F.when(~is_today, F.col("quantity")).alias("previous"),
@@ -93,10 +93,10 @@ def _opening_and_day(run: Run) -> DataFrame:
     is_covered = (division == run.rules.second_division) | ((division == run.rules.main_division) & F.col("is_managed"))
     is_today = F.col("posted_on") == run.date
     return (
-        common.stock_movements(run)
+        common.stock_movements(run, run.ledger_from(run.date))
         .where((F.col("posted_on") <= run.date) & (is_today | (F.col("warehouse") != run.rules.transit_warehouse)))
         .groupBy("warehouse", "item_code", F.when(is_today, "DAY").otherwise("OPENING").alias("period"))
-        .agg(F.min("posted_on").alias("stock_date"), total("quantity").alias("quantity"))
+        .agg(F.min("first_posted_on").alias("stock_date"), total("quantity").alias("quantity"))
         .join(run.sources.lookup("WAREHOUSE", "warehouse", "division", "region", where=is_covered), "warehouse")
     )
 
@@ -165,7 +165,7 @@ def build_inbound_outbound(run: Run) -> DataFrame:
     }
     items = common.with_band_industry(run.sources.items().select("item_code", "item_group", common.unit_m3()), run)
     monthly = (
-        common.stock_movements(run)
+        common.stock_movements(run, run.ledger_from(run.date.replace(day=1)))
         .where(F.col("posted_on").isNotNull() & (F.col("quantity") != 0))
         .withColumn("has_order", F.isnotnull("order_no"))
         .groupBy("item_code", month_start("posted_on"), "warehouse", "sub_type", "has_order")

@@ -15,7 +15,7 @@ from millbook.sources import Sources
 
 def build_stock_valuation(run: Run) -> DataFrame:
     balances = (
-        booked_entries(run)
+        booked_entries(run, run.ledger_from(run.date))
         .groupBy("item_code", "warehouse", F.trim("account").alias("stock_account"))
         .agg(
             F.max("posted_on").alias("last_posted_on"),
