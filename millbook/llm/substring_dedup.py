@@ -8,12 +8,17 @@ each shard one packed message and gets one answer, twice:
 
 The sketch is thus as wide as the corpus needs, without ever being in one place. A bucket names a window at most twice,
 so a passage that a third of all documents share is no burden on its shard.
+
+Buckets keep their size however large the corpus is. Where they are so many that a message would hold next to nothing,
+messages travel in two steps. Shards then form *lanes* and buckets *squads*. A bucket writes to each lane, and a *relay*
+per squad and lane merges what it gets and deals it to the lane's shards. A relay handles about as much as a bucket.
 """
 
 from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Callable
 from itertools import pairwise
 
 import numpy as np
@@ -35,15 +40,17 @@ _COUNTERS_PER_ENTRY = 4
 
 _COUNTS = ("n_words", "n_removed")
 _CANDIDATE = np.dtype([("digest", "V16"), ("start", "<i4")])
-_BUCKET_BYTES = (6 << 20, 256 << 20)
-# Bytes of text that one message should stand for, so that its envelope doesn't matter.
-_TEXT_PER_MESSAGE = 400
+_MESSAGES = "bucket long, shard long, body binary"
+# The bits of a window's key in its shard, and those in its lane, where the upper ones pick the shard.
+_KEY_BITS, _LANE_KEY_BITS = 32, 48
 _ROW_BYTES = 64
 # Lets eight bytes be read at the last word.
 _PADDING = b" " * 8
 
 
-def remove_repeated_windows(docs: DataFrame, window: int = 35, bucket_bytes: int | None = None) -> DataFrame:
+def remove_repeated_windows(
+    docs: DataFrame, window: int = 35, bucket_bytes: int = 6 << 20, max_direct: int = 16_384
+) -> DataFrame:
     """Cut from ``text`` every word that lies in a run of ``window`` words which also starts elsewhere.
 
     Adds ``n_words`` and ``n_removed``, in place of any columns of those names, and keeps all others. All occurrences
@@ -51,30 +58,56 @@ def remove_repeated_windows(docs: DataFrame, window: int = 35, bucket_bytes: int
     without repeats is unchanged. A null text has no words and stays null, and a repeated row is another occurrence.
     Ids may be null or repeated, and no documents give no rows. A text longer than a bucket is still searched whole.
 
-    ``bucket_bytes`` doesn't change the result. A task needs some thirty times as much memory. By default it grows
-    with the square root of the corpus, from 6 MB up to 100 GB of text to 200 MB at 100 TB.
+    A task needs some thirty times ``bucket_bytes`` of memory, whatever the size of the corpus. More buckets than
+    ``max_direct`` reach the shards through relays. Neither number changes the result.
     """
     if window < 1:
         raise ValueError("window must be at least 1")
-    rows, shards = _deal_into_buckets(docs, bucket_bytes)
+    rows, count = _deal_into_buckets(docs, bucket_bytes)
     buckets = rows.groupBy("bucket")
     schema = StructType(rows.drop("bucket").schema.fields[:]).add("n_words", "long").add("n_removed", "long")
-    arrow_schema, messages = to_arrow_schema(schema), "bucket long, shard long, body binary"
+    arrow_schema, is_relayed = to_arrow_schema(schema), count > max_direct
+    lanes, key_bits = (math.isqrt(count - 1) + 1, _LANE_KEY_BITS) if is_relayed else (count, _KEY_BITS)
+
+    def bucket(own: pa.Table) -> _Bucket:
+        return _Bucket(own, window, lanes, key_bits)
 
-    sketches = buckets.applyInArrow(lambda own: _Bucket(own, window, shards).sketch(), messages)
-    estimates = sketches.groupBy("shard").applyInArrow(_estimate_repeats, messages)
+    sketches = buckets.applyInArrow(lambda own: bucket(own).sketch(), _MESSAGES)
+    if is_relayed:
+        estimates = _through_relays(sketches, lanes, _Relay.sketch, _estimate_repeats, _Relay.estimates)
+    else:
+        estimates = _answered(sketches, _estimate_repeats)
     candidates = buckets.cogroup(estimates.groupBy("bucket")).applyInArrow(
-        lambda own, answers: _Bucket(own, window, shards).candidates(answers), messages
+        lambda own, answers: bucket(own).candidates(answers), _MESSAGES
     )
-    repeats = candidates.groupBy("shard").applyInArrow(_group_exactly, messages)
+    if is_relayed:
+        repeats = _through_relays(candidates, lanes, _Relay.candidates, _group_exactly, _Relay.repeats)
+    else:
+        repeats = _answered(candidates, _group_exactly)
     cleaned = buckets.cogroup(repeats.groupBy("bucket")).applyInArrow(
-        lambda own, answers: _Bucket(own, window, shards).without(answers).cast(arrow_schema), schema
+        lambda own, answers: bucket(own).without(answers).cast(arrow_schema), schema
     )
     restored = cleaned.withColumn("copies", F.explode(F.sequence(F.lit(1), "copies")))
     return restored.select("row.*", "text", *_COUNTS).select(*quoted(docs.drop(*_COUNTS).columns), *_COUNTS)
 
 
-def _deal_into_buckets(docs: DataFrame, bucket_bytes: int | None) -> tuple[DataFrame, int]:
+def _answered(messages: DataFrame, answer: Callable[[pa.Table], pa.Table]) -> DataFrame:
+    return messages.groupBy("shard").applyInArrow(lambda received: answer(received), _MESSAGES)
+
+
+def _through_relays(messages: DataFrame, lanes: int, forward: Callable, answer: Callable, back: Callable) -> DataFrame:
+    """The answers to ``messages`` that name a lane as their ``shard``. Relays ``forward`` them and hand those ``back``.
+
+    There are as many shards in a lane, and buckets in a squad, as there are lanes.
+    """
+    relay = F.expr(f"if(shard < 0, shard, bucket div {lanes} * {lanes} + shard)")
+    relays = messages.withColumn("relay", relay).groupBy("relay")
+    answers = _answered(relays.applyInArrow(lambda own: forward(_Relay(own, lanes)), _MESSAGES), answer)
+    both = relays.cogroup(answers.groupBy("bucket"))
+    return both.applyInArrow(lambda own, answered: back(_Relay(own, lanes), answered), _MESSAGES)
+
+
+def _deal_into_buckets(docs: DataFrame, bucket_bytes: int) -> tuple[DataFrame, int]:
     """``row``, ``text``, ``copies`` and ``bucket`` of every document, and the number of buckets."""
     rows = docs.select(other_columns(docs, ["text", *_COUNTS]), "text")
     content, identity = F.xxhash64("text").alias("content"), F.xxhash64("row.doc_id", "text")
@@ -82,8 +115,6 @@ def _deal_into_buckets(docs: DataFrame, bucket_bytes: int | None) -> tuple[DataF
     sizes = checkpoint(rows.groupBy(content, identity).agg(F.sum(size).alias("total"), F.max(size).alias("each")))
     total, surplus = sizes.selectExpr("sum(total)", "max(total - each)").fillna(0).first()
 
-    least, most = _BUCKET_BYTES
-    bucket_bytes = bucket_bytes or min(max(math.isqrt(total * _TEXT_PER_MESSAGE), least), most)
     # Identical rows share a bucket. If they would overfill it, they are counted beforehand.
     if surplus > bucket_bytes:
         rows = rows.groupBy("row", "text").agg(F.count("*").alias("copies"))
@@ -100,8 +131,8 @@ def _deal_into_buckets(docs: DataFrame, bucket_bytes: int | None) -> tuple[DataF
 class _Bucket:
     """The distinct texts of one bucket, end to end. Words are numbered alike in whatever order the rows arrive."""
 
-    def __init__(self, rows: pa.Table, window: int, shards: int):
-        self._rows, self._window, self._shards = rows, window, shards
+    def __init__(self, rows: pa.Table, window: int, shards: int, key_bits: int):
+        self._rows, self._window, self._shards, self._key_bits = rows, window, shards, key_bits
         self._number = rows["bucket"][0].as_py()
         self._row_texts = as_bytes(rows["text"]).to_pylist()
         copies = Counter()
@@ -119,9 +150,10 @@ class _Bucket:
         self._in_copy = np.repeat([copies[text] > 1 for text in self._texts], windows)
 
     def sketch(self) -> pa.Table:
-        """For each shard, the 32-bit keys whose counters this bucket raises by one."""
+        """For each shard, the keys whose counters this bucket raises by one."""
         entries = self._sketch_entries(self._addresses())
-        return self._messages(entries >> 32, entries.astype("<u4"))
+        mask = (1 << self._key_bits) - 1
+        return _messages(self._number, entries >> self._key_bits, (entries & mask).astype(np.min_scalar_type(mask)))
 
     def candidates(self, estimates: pa.Table) -> pa.Table:
         """For each shard, digest and start of the windows estimated to be repeated."""
@@ -133,12 +165,12 @@ class _Bucket:
         group = _group_numbers(found["digest"])
         certain = np.bincount(group, 1 + self._in_copy[chosen])[group] > 1
         # What repeats within the bucket needs no answer. It passes through a shard of its own, with a negative number.
-        settled = self._messages(np.full(certain.sum(), ~self._number), found["start"][certain])
+        settled = _messages(self._number, np.full(certain.sum(), ~self._number), found["start"][certain])
         found["start"][certain] = -1
         found = found[np.unique(group, return_index=True)[1]]
         shard = np.ascontiguousarray(found["digest"]).view("<i8")[::2] % self._shards
         order = np.argsort(shard, kind="stable")
-        return pa.concat_tables([settled, self._messages(shard[order], found[order])])
+        return pa.concat_tables([settled, _messages(self._number, shard[order], found[order])])
 
     def without(self, repeats: pa.Table) -> pa.Table:
         """The bucket's rows less the words of the windows whose starts are in ``repeats``."""
@@ -162,19 +194,17 @@ class _Bucket:
         for start in (self._word_starts, np.maximum(self._word_starts, self._word_ends - 8)):
             words = _mixed(words ^ eight_bytes[start] << beyond_word)
         hashes = RollingHash(self._window, len(words))(words)[self._window_starts]
-        return ((hashes >> 32) % self._shards << 32 | hashes & 0xFFFFFFFF).view(np.int64)
+        bits = self._key_bits
+        return ((hashes >> bits) % self._shards << bits | hashes & (1 << bits) - 1).view(np.int64)
 
     def _sketch_entries(self, addresses: np.ndarray) -> np.ndarray:
-        entries = np.sort(np.concatenate([addresses, addresses[self._in_copy]]))
-        return np.concatenate([entries[:2], entries[2:][entries[2:] != entries[:-2]]])
+        return _at_most_twice(np.concatenate([addresses, addresses[self._in_copy]]))
 
     def _estimated_repeats(self, estimates: pa.Table) -> np.ndarray:
         """Numbers of the windows whose bits are set in the answers to ``sketch``."""
         addresses = self._addresses()
         entries = self._sketch_entries(addresses)
-        packed, offsets = _items(estimates.sort_by("shard"), np.uint8)
-        sizes = np.unique(entries >> 32, return_counts=True)[1]
-        flagged = entries[np.unpackbits(packed).view(bool)[ranges(8 * offsets[:-1], sizes)]]
+        flagged = entries[_answer_bits(estimates, entries >> self._key_bits)]
         return np.flatnonzero(pc.is_in(addresses, pa.array(flagged)).to_numpy(zero_copy_only=False))
 
     def _digests(self, starts: np.ndarray) -> np.ndarray:
@@ -191,11 +221,68 @@ class _Bucket:
         runs = zip(*true_runs(~removed[own]))
         return b"".join(self._data[starts[first] : starts[after]].tobytes() for first, after in runs).rstrip()
 
-    def _messages(self, shards: np.ndarray, items: np.ndarray) -> pa.Table:
-        """One message for each run of equal ``shards``."""
-        starts = np.flatnonzero(np.diff(shards, prepend=shards[:1] - 1))
-        bodies = binary_slices(items, np.append(starts, len(items)))
-        return pa.table({"bucket": np.full(len(starts), self._number), "shard": shards[starts], "body": bodies})
+
+class _Relay:
+    """What the buckets of one squad sent to one lane. To that lane's shards it speaks like a single bucket."""
+
+    def __init__(self, received: pa.Table, shards: int):
+        self._number, self._lane = (received[name][0].as_py() for name in ("relay", "shard"))
+        self._received, self._shards = received.drop_columns("relay").sort_by("bucket"), shards
+
+    def sketch(self) -> pa.Table:
+        """The buckets' sketches, merged and divided among the shards."""
+        entries, shards = self._sketch_entries()
+        return _messages(self._number, shards, entries.astype("<u4"))
+
+    def estimates(self, answers: pa.Table) -> pa.Table:
+        """Each bucket's bits, from the answers to ``sketch``."""
+        (entries, shards), (keys, offsets) = self._sketch_entries(), _items(self._received, "<i8")
+        return _bit_answers(self._received, np.isin(keys, entries[_answer_bits(answers, shards)]), offsets)
+
+    def candidates(self) -> pa.Table:
+        """Each distinct digest, with its place among the received ones as its start."""
+        if self._lane < 0:
+            return self._received[:0]
+        found, _ = _items(self._received, _CANDIDATE)
+        places = np.unique(_group_numbers(found["digest"]), return_index=True)[1]
+        found = found[places]
+        found["start"] = places
+        shards = self._lane * self._shards + np.ascontiguousarray(found["digest"]).view("<i8")[1::2] % self._shards
+        order = np.argsort(shards, kind="stable")
+        return _messages(self._number, shards[order], found[order])
+
+    def repeats(self, answers: pa.Table) -> pa.Table:
+        """Each bucket's repeated windows, from the answers to ``candidates``."""
+        return _group_exactly(self._received, found_elsewhere=_items(answers, "<i4")[0])
+
+    def _sketch_entries(self) -> tuple[np.ndarray, np.ndarray]:
+        entries = _at_most_twice(_items(self._received, "<i8")[0])
+        within_lane = (entries >> _KEY_BITS) * self._shards >> (_LANE_KEY_BITS - _KEY_BITS)
+        return entries, self._lane * self._shards + within_lane
+
+
+def _messages(sender: int, shards: np.ndarray, items: np.ndarray) -> pa.Table:
+    """One message for each run of equal ``shards``."""
+    starts = np.flatnonzero(np.diff(shards, prepend=shards[:1] - 1))
+    bodies = binary_slices(items, np.append(starts, len(items)))
+    return pa.table({"bucket": np.full(len(starts), sender), "shard": shards[starts], "body": bodies})
+
+
+def _at_most_twice(keys: np.ndarray) -> np.ndarray:
+    """The sorted keys, without third and further copies."""
+    keys = np.sort(keys)
+    return np.concatenate([keys[:2], keys[2:][keys[2:] != keys[:-2]]])
+
+
+def _bit_answers(messages: pa.Table, bits: np.ndarray, offsets: np.ndarray) -> pa.Table:
+    bodies = [np.packbits(bits[start:end]).tobytes() for start, end in pairwise(offsets)]
+    return messages.drop_columns("body").append_column("body", pa.array(bodies, pa.binary()))
+
+
+def _answer_bits(answers: pa.Table, shards: np.ndarray) -> np.ndarray:
+    """The bit for each key that was sent to the ascending ``shards``."""
+    packed, offsets = _items(answers.sort_by("shard"), np.uint8)
+    return np.unpackbits(packed).view(bool)[ranges(8 * offsets[:-1], np.unique(shards, return_counts=True)[1])]
 
 
 def _mixed(values: np.ndarray) -> np.ndarray:
@@ -220,18 +307,20 @@ def count_min_estimates(keys: np.ndarray) -> np.ndarray:
 def _estimate_repeats(sketches: pa.Table) -> pa.Table:
     """Answer each bucket with one bit per key: whether the merged sketch counts it twice or more."""
     keys, offsets = _items(sketches, "<u4")
-    repeated = count_min_estimates(keys) > 1
-    bodies = [np.packbits(repeated[start:end]).tobytes() for start, end in pairwise(offsets)]
-    return sketches.drop_columns("body").append_column("body", pa.array(bodies, pa.binary()))
+    return _bit_answers(sketches, count_min_estimates(keys) > 1, offsets)
+
 
+def _group_exactly(candidates: pa.Table, found_elsewhere: np.ndarray | None = None) -> pa.Table:
+    """Answer each bucket with the starts of those of its windows that another bucket has too.
 
-def _group_exactly(candidates: pa.Table) -> pa.Table:
-    """Answer each bucket with the starts of those of its windows that another bucket has too."""
+    ``found_elsewhere`` are the places of candidates that buckets of other squads have.
+    """
     if candidates["shard"][0].as_py() < 0:
         return candidates
     found, offsets = _items(candidates, _CANDIDATE)
     group = _group_numbers(found["digest"])
-    repeated = (np.bincount(group)[group] > 1) & (found["start"] >= 0)
+    counts = np.bincount(group if found_elsewhere is None else np.append(group, group[found_elsewhere]))
+    repeated = (counts[group] > 1) & (found["start"] >= 0)
     offsets = offsets_of(repeated)[offsets]
     answers = candidates.drop_columns("body").append_column("body", binary_slices(found["start"][repeated], offsets))
     return answers.filter(np.diff(offsets) > 0)

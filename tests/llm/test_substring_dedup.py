@@ -44,18 +44,26 @@ def test_digests_equal_brute_force_at_the_production_length(spark, tmp_path):
     assert [list(row.values())[1:] for row in rows] == expected
 
 
+@pytest.mark.parametrize("max_direct", [100, 2], ids=["direct", "relayed"])
 @pytest.mark.parametrize("window", [1, 4])
-def test_many_buckets_and_a_hot_passage_give_the_same_result(spark, window):
+def test_many_buckets_and_a_hot_passage_give_the_same_result(spark, window, max_direct):
     rng = random.Random(13)
     common = prose(rng, 9)
     texts = [f"{prose(rng, rng.randrange(40), 'ab')} {common * (i % 3 == 0)} {prose(rng, 5)}" for i in range(300)]
     texts += texts[:20] + ODD_TEXTS
-    rows = by_id(remove_repeated_windows(documents(spark, texts), window, bucket_bytes=2500))
+    rows = by_id(remove_repeated_windows(documents(spark, texts), window, bucket_bytes=2500, max_direct=max_direct))
     found = [(row["n_words"], row["n_removed"], (row["text"] or "").encode().split()) for row in rows]
     assert found == list(brute_force(texts, window))
     assert all(row["text"] == text for row, text in zip(rows, texts) if not row["n_removed"])
 
 
+def test_relays_find_a_passage_that_only_two_distant_documents_share(spark):
+    rng = random.Random(14)
+    texts = [f"{prose(rng, 6)} {passage} {prose(rng, 6)}" for passage in [prose(rng, 5) for _ in range(100)] * 2]
+    rows = by_id(remove_repeated_windows(documents(spark, texts + ODD_TEXTS), 5, bucket_bytes=1000, max_direct=1))
+    assert [row["n_removed"] for row in rows] == [5] * 200 + [0] * len(ODD_TEXTS)
+
+
 def test_white_space_between_kept_words_survives(spark):
     texts = ["Title\n\nfirst\tline\nsame old words\nlast  line\n", "same old\nwords lead", "end: same old words"]
     rows = by_id(remove_repeated_windows(documents(spark, texts), 3))
