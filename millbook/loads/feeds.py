@@ -132,7 +132,8 @@ def request_change_load(
 
 
 def _build_new_lots(run: Run) -> DataFrame:
-    return run.new_keys(run.sources.requests("INSPECTION").select("line_id", "item_code", "outcome"), "line_id")
+    lots = run.sources.requests("INSPECTION").select("line_id", "item_code", "outcome")
+    return run.new_keys(lots, "line_id", of="request_lines")
 
 
 NEW_LOTS = Report("new_lots", _build_new_lots, key=("line_id",))

@@ -35,7 +35,9 @@ class KeySet:
     def __init__(self, keys: DataFrame):
         keys, measured = materialize_measured(keys.dropna(), count=F.count("*"), size=value_bytes(keys))
         is_small = measured["count"] <= BROADCAST_LIMIT_ROWS and measured["size"] <= BROADCAST_LIMIT_VALUE_BYTES
-        self._keys = F.broadcast(keys) if is_small else keys
+        #: The keys that hold no null.
+        self.keys = keys
+        self._joined = F.broadcast(keys) if is_small else keys
         integers = [field.name for field in keys.schema if isinstance(field.dataType, IntegralType)]
         #: Per integer column, inclusive ranges that hold all its values.
         self.ranges = {
@@ -45,9 +47,13 @@ class KeySet:
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The ``rows`` that have one of the keys. A null matches nothing."""
+        return self.near(rows).join(self._joined, self.keys.columns, "left_semi")
+
+    def near(self, rows: DataFrame) -> DataFrame:
+        """The ``rows`` within the ranges: all that are ``matching``, and maybe more."""
         for name, ranges in self.ranges.items():
             rows = rows.where(in_ranges(name, ranges))
-        return rows.join(self._keys, self._keys.columns, "left_semi")
+        return rows
 
 
 def in_ranges(column: str, ranges: Sequence[Range]) -> Column:

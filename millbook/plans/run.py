@@ -18,6 +18,7 @@ from millbook.sources import PartitionedTable, Sources
 from millbook.sources.key_index import KeyIndex
 from millbook.sources.opening_balances import OpeningBalances, unfolded
 from millbook.sources.schemas import ROW_IDS
+from millbook.sources.summaries import Fold, Summary
 
 # The business date for callers that name none. Jobs never read the clock for it, so a run can always be repeated.
 DEFAULT_RUN_DATE = dt.date(2025, 6, 18)
@@ -40,7 +41,7 @@ class Run:
     incremental: bool = False
     #: The report's own table, once it has had its first load.
     target: PartitionedTable | None = None
-    #: Where later runs keep the ledger's opening balances.
+    #: Where later runs keep the ledger's opening balances, and whatever else they bring forward.
     balances_dir: str | None = None
 
     @classmethod
@@ -72,6 +73,10 @@ class Run:
             return F.lit(True)
         return (F.col(column) >= F.lit(self.date)) & self._skipping(of, column, self.date)
 
+    def skip_before(self, day: dt.date, column: str, of: str) -> Column:
+        """Lets a later run skip files whose timestamps all lie before ``day``. Earlier rows may still pass."""
+        return self._skipping(of, column, day) if self.incremental else F.lit(True)
+
     def month_slice(self, column: str) -> Column:
         return self._slice(dates.in_months(column, self.date))
 
@@ -114,14 +119,29 @@ class Run:
             return unfolded(self.sources.ledger())
         return OpeningBalances(self.sources, self.balances_dir).ledger_from(day)
 
-    def new_keys(self, rows: DataFrame, key: str) -> DataFrame:
+    def brought_forward(self, name: str, rows: DataFrame, fold: Fold, of: str) -> DataFrame:
+        """``rows`` of the source ``of``, or on a later run their ``fold``, which must serve the caller just as well.
+
+        It is kept under ``name``, and the next run of this date or a later one reads it and the new files alone.
+        ``rows`` must filter and project that source in the same way in every run.
+        """
+        if not self.incremental or self.balances_dir is None:
+            return rows
+        folded = Summary(self.sources, of, f"{self.balances_dir}/{name}").bring_forward(rows, fold, str(self.date))
+        return rows if folded is None else folded
+
+    def new_keys(self, rows: DataFrame, key: str, of: str | None = None) -> DataFrame:
         """The rows whose ``key`` is null or in no partition of the target.
 
         Their keys alone are checked against the target's bucketed index, and only the new ones' rows are then fetched.
+        If ``rows`` only filter and project a source, in the same way in every run, name it as ``of``: the keys of its
+        files are then checked when they arrive, and not again every night.
         """
         if self.target is None:
             return rows
-        return KeySet(KeyIndex(self.target, key).absent(rows)).matching(rows).unionByName(rows.where(F.isnull(key)))
+        index = KeyIndex(self.target, key)
+        absent = index.absent(rows) if of is None else index.awaited(rows, self.sources, of)
+        return KeySet(absent).matching(rows).unionByName(rows.where(F.isnull(key)))
 
     def history_of(self, batch: DataFrame, history: DataFrame, *keys: str) -> DataFrame:
         """As much of ``history``, of any date, as a later join to ``batch`` on ``keys`` can need.

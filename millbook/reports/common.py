@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from millbook.functions import ColumnOrName, as_column
 from millbook.functions.numbers import parse_number, unsigned_zero
 from millbook.functions.text import decode
+from millbook.operators import folds
 from millbook.operators.joins import latest_per_key
 from millbook.operators.ranges import band_lookup
 from millbook.plans import Run
@@ -113,11 +114,12 @@ def class_names(run: Run) -> DataFrame:
 
 def last_purchases(run: Run, *columns: str) -> DataFrame:
     """Per item: supplier, time and further ``columns`` of its newest purchase order line with a known party."""
-    newest = ["created_at", "doc_line_id"]
+    pair, newest = ["item_code", "party_id"], ["created_at", "doc_line_id"]
     lines = documents(run, PURCHASE, "ORDER").where(F.col("created_at").isNotNull())
-    per_supplier = latest_per_key(lines, ["item_code", "party_id"], newest, *newest, *columns)
+    lines, per_supplier = lines.select(*pair, *newest, *columns), folds.latest(pair, newest)
+    lines = run.brought_forward("-".join(["last_purchases", *columns]), lines, per_supplier, of="document_lines")
     return latest_per_key(
-        per_supplier.join(run.sources.parties().select("party_id", "party_name"), "party_id"),
+        per_supplier(lines).join(run.sources.parties().select("party_id", "party_name"), "party_id"),
         "item_code",
         newest,
         F.col("party_id").alias("supplier_id"),

@@ -16,6 +16,7 @@ from millbook.functions.numbers import (
     positive_part,
     whole_multiple,
 )
+from millbook.operators import folds
 from millbook.operators.ordering import running_totals
 from millbook.operators.reshape import merge_measures, once_per_id
 from millbook.plans import Report, Run
@@ -48,6 +49,8 @@ def build_item_position(run: Run) -> DataFrame:
             F.when(order_type != PURCHASE, outstanding).alias("demand"),
         )
     )
+    per_place = folds.summed("packs_due", "sales_due", "demand")
+    open_orders = run.brought_forward("open_orders", open_orders, per_place, of="document_lines")
     pack_size = F.coalesce(F.nullifzero("pack_factor"), F.lit(1)).alias("pack_size")
     items = common.stocked_items(run).select("item_code", "stock_account", "item_group", "class1", pack_size)
 

@@ -9,6 +9,7 @@ from millbook.functions.aggregates import any_row, first_by
 from millbook.functions.dates import elapsed, elapsed_hours, midnight
 from millbook.functions.numbers import or_zero, ratio
 from millbook.functions.text import or_empty
+from millbook.operators import folds
 from millbook.operators.joins import attach, latest_with_ties
 from millbook.operators.reshape import stack
 from millbook.plans import Report, Run
@@ -69,8 +70,11 @@ def maintenance_requests(spark: SparkSession, source: str | Sources, **options)
 
 
 def build_machine_downtime(run: Run) -> DataFrame:
-    incidents = repair_requests(run).join(run.sources.lookup("MACHINE", "machine"), "machine")
-    per_machine = incidents.groupBy("machine").agg(F.count("*").alias("machine_incidents"))
+    machines, added_up = run.sources.lookup("MACHINE", "machine"), folds.summed("machine_incidents", as_type="bigint")
+    incidents = repair_requests(run).join(machines, "machine")
+    counts = repair_requests(run).select("machine", F.lit(1).alias("machine_incidents"))
+    counts = run.brought_forward("machine_incidents", counts, added_up, of="request_lines")
+    per_machine = added_up(counts.join(machines, "machine"))
     fleet_size = run.sources.codes("MACHINE").where("is_active").select(F.count("*")).scalar()
     reported = incidents.where((F.col("status") != "REJECTED") & run.high_water_slice("created_at", of="request_lines"))
     return attach(reported, broadcast_if_few(per_machine), "machine", "inner").select(
@@ -115,16 +119,21 @@ def machine_reliability(spark: SparkSession, source: str | Sources, **options) -
     return machines.join(history, "machine", "left").fillna(0, ["incidents", "open_incidents"])
 
 
+def _last_handovers(handovers: DataFrame) -> DataFrame:
+    return latest_with_ties(handovers, "machine", "handed_at")
+
+
 def build_machine_register(run: Run) -> DataFrame:
     handovers = run.sources.steps("CUSTODY").select(
         "machine", F.col("acted_at").alias("handed_at"), "step_id", "user_name", "cost_center"
     )
+    handovers = run.brought_forward("last_handovers", handovers, _last_handovers, of="process_steps")
     machines = (
         run.sources.codes("MACHINE")
         .where(F.col("is_active") & run.high_water_slice("modified_at"))
         .select(F.col("code").alias("machine"), F.col("name").alias("machine_name"), "modified_at")
     )
-    held = latest_with_ties(handovers, "machine", "handed_at").join(run.sources.broadcast_codes(machines), "machine")
+    held = _last_handovers(handovers).join(run.sources.broadcast_codes(machines), "machine")
     ever_held = handovers.where(F.col("handed_at").isNotNull()).select("machine").distinct()
     cost_centers = run.sources.lookup("COST_CENTER", "cost_center", F.col("name").alias("cost_center_name"))
     return (

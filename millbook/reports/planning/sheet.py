@@ -17,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from millbook.functions.dates import first_of_month
 from millbook.functions.numbers import positive_part
 from millbook.functions.text import label
 from millbook.operators.joins import assemble
@@ -58,16 +59,30 @@ _QUANTITIES = [
 ]
 
 
+def _recent_figures(run: Run) -> DataFrame:
+    """As far back as any block looks. The blocks' own conditions come after a join, and so don't reach the scan."""
+    oldest = first_of_month(run.date, -demand.HISTORY_MONTHS)
+    return run.sources.figures("FORECAST", "SALE", "SELLOUT").where(F.col("month_date") >= oldest)
+
+
+def _recent_lines(run: Run) -> DataFrame:
+    """Likewise: the orders due from this month on, and this year's notes."""
+    kind, new_year = F.col("kind"), run.date.replace(month=1, day=1)
+    is_due = F.col("due_on") >= first_of_month(run.date)
+    in_year = (F.col("created_at") >= F.lit(new_year)) & run.skip_before(new_year, "created_at", of="document_lines")
+    return run.sources.documents("ORDER", "NOTE").where(((kind == "ORDER") & is_due) | ((kind == "NOTE") & in_year))
+
+
 def sheet_cells(run: Run) -> DataFrame:
     """The summed cells of every block. Those of one table share a scan, unless they need an aggregate of their own."""
     # Regional history goes by the cost centre exactly as it is written.
-    figures = demand.with_cost_center(run.sources.figures("FORECAST", "SALE", "SELLOUT"), run).drop("region")
+    figures = demand.with_cost_center(_recent_figures(run), run).drop("region")
     figures = figures.join(run.sources.lookup("COST_CENTER", "cost_center", "region"), "cost_center", "left")
     area = region_name(*demand.PLANNED_REGIONS)
     regional = demand.month_block(run, -demand.RECENT_MONTHS, -1, "SALE", "actual", area)
     of_figures = [*policy.demand_blocks(run), regional, demand.year_ago_block(run), trend.sell_out_block(run)]
 
-    lines = demand.with_cost_center(run.sources.documents("ORDER", "NOTE"), run)
+    lines = demand.with_cost_center(_recent_lines(run), run)
     of_orders = [supply.purchase_block(run), supply.booking_block(run)]
     of_sales = [*demand.fulfilment_blocks(run, by_region=True), trend.year_shipments_block(run)]
     cells = [

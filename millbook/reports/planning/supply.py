@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from millbook.functions.aggregates import any_row, total
 from millbook.functions.dates import between_days, first_of_month, in_months, month_offset
 from millbook.functions.text import label
+from millbook.operators import folds
 from millbook.operators.joins import assemble, attach
 from millbook.operators.ranges import version_as_of
 from millbook.operators.reshape import Block, as_cells, block_cells, stack, sum_cells, widen
@@ -108,6 +109,7 @@ def transit_by_destination(run: Run) -> DataFrame:
     in_transit = F.col("warehouse") == run.rules.transit_warehouse
     is_recent = is_posted & between_days("posted_on", first_of_month(run.date, -1), run.date)
     is_planned_receipt = (F.col("trans_type") == PLANNED) & (F.col("sub_type") == RECEIPT)
+    entries = run.history_of(entries.where(is_recent), entries, "transfer_no")
     stops = run.sources.lookup(
         "WAREHOUSE",
         "warehouse",
@@ -148,7 +150,10 @@ def stock_in_transit(spark: SparkSession, source: str | Sources, **options) -> D
 
 def rate_by_item(run: Run, kind: str, name: str) -> DataFrame:
     """Each item's term of one kind as of the run date, active or not."""
-    return version_as_of(run.sources.terms(kind), "item_code", run.date, "term_id", F.col("rate").alias(name))
+    terms = run.sources.terms(kind).select("item_code", "valid_from", "term_id", "rate")
+    unexpired = folds.versions_from(run.date, "item_code", "term_id")
+    terms = run.brought_forward(f"{kind.lower()}_terms", terms, unexpired, of="dated_terms")
+    return version_as_of(terms, "item_code", run.date, "term_id", F.col("rate").alias(name))
 
 
 def item_latest_terms(spark: SparkSession, source: str | Sources, **options) -> DataFrame:

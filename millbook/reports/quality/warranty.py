@@ -36,9 +36,10 @@ def _sells_goods() -> Column:
     return F.col("grade").isin(*_SELLING_GRADES)
 
 
-def sold_lines(run: Run) -> DataFrame:
+def sold_lines(run: Run, shipped: DataFrame | None = None) -> DataFrame:
     """Shipped lines of any date that name a selling warehouse by its current code."""
-    return shipments(run).join(run.sources.lookup("WAREHOUSE", "warehouse", where=_sells_goods()), "warehouse")
+    shipped = shipments(run) if shipped is None else shipped
+    return shipped.join(run.sources.lookup("WAREHOUSE", "warehouse", where=_sells_goods()), "warehouse")
 
 
 def _of_both_years(rows: DataFrame, run: Run, source: str = "document_lines") -> DataFrame:

@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from millbook.functions.aggregates import pivot_totals, total
 from millbook.functions.text import is_blank
+from millbook.operators import folds
 from millbook.operators.joins import assemble, attach, flag_member
 from millbook.operators.reshape import merge_measures
 from millbook.plans import Report, Run
-from millbook.reports.common import class_names, last_purchases
+from millbook.reports.common import class_names, last_purchases, shipments
 from millbook.reports.quality import warranty
 from millbook.sources import Sources
 
@@ -100,13 +101,21 @@ def _intake(run: Run) -> DataFrame:
 
 def _all_time_totals(run: Run) -> DataFrame:
     """Per item: sales to the key chain, the modern trade's sell-out, and goods taken back and found faulty."""
-    key_stores = run.sources.parties().where(F.col("chain") == run.rules.key_chain).select("party_id")
-    sold = warranty.sold_lines(run).groupBy("item_code", "party_id").agg(total("quantity").alias("key_sold"))
-    sell_out = _with_channel(run.sources.figures("SELLOUT"), run).where(F.col("channel") == "MT")
+
+    def history(name: str, source: str, rows: DataFrame, *columns: str | Column) -> DataFrame:
+        return run.brought_forward(name, rows.select("item_code", *columns), folds.summed("quantity"), of=source)
+
+    shipped = history("shipped_units", "document_lines", shipments(run), "party_id", "warehouse", "quantity")
+    whole_units = F.round("quantity").alias("quantity")
+    sell_out = history("sell_out", "monthly_figures", run.sources.figures("SELLOUT"), "cost_center", whole_units)
     returns = run.sources.warranty_records("RETURN").where(F.col("fault_group") == "TECH")
+    returns = history("faulty_returns", "warranty_records", returns, "cost_center", "division", "quantity")
+
+    key_stores = run.sources.parties().where(F.col("chain") == run.rules.key_chain).select("party_id")
+    sold = warranty.sold_lines(run, shipped).groupBy("item_code", "party_id").agg(total("quantity").alias("key_sold"))
     facts = [
         attach(sold, key_stores, "party_id", "left_semi").drop("party_id"),
-        sell_out.select("item_code", F.round("quantity").alias("mt_sellout")),
+        _with_channel(sell_out, run).where(F.col("channel") == "MT").selectExpr("item_code", "quantity AS mt_sellout"),
         flag_member(returns, run.sources.lookup("COST_CENTER", "cost_center"), "cost_center", "is_own").select(
             "item_code",
             F.when(F.col("is_own"), F.col("quantity")).alias("tech_returns"),

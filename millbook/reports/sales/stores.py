@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from millbook.functions.aggregates import TOTAL, any_row, total
-from millbook.functions.dates import day_of, month_start, up_to
+from millbook.functions.dates import day_of, first_of_month, month_start, up_to
 from millbook.functions.numbers import or_zero, percent, positive_part
 from millbook.functions.text import decode
+from millbook.operators import folds
 from millbook.operators.joins import attach
 from millbook.plans import Report, Run
 from millbook.reports.common import of_known_items, shipments
@@ -57,6 +58,27 @@ def sales_targets(spark: SparkSession, source: str | Sources, **options) -> Data
     return SALES_TARGETS.publish(spark, source, **options)
 
 
+def _shelf_facts(run: Run) -> DataFrame:
+    """What the figures say of each store's shelves. Of past months, later runs keep no targets and no repeats."""
+    kind = F.col("kind")
+    facts = (
+        run.sources.figures("LISTING", "SELLOUT", "COVER")
+        .where(F.col("cost_center").isNotNull())
+        .select(
+            "kind", "cost_center", "item_code", "party_id",
+            ((kind == "LISTING") & F.col("is_active")).alias("is_listed"),
+            ((kind == "SELLOUT") & (F.col("display_stock") > 0)).alias("displays"),
+            F.when(kind == "COVER", F.col("month_date")).alias("month_date"),
+            F.when(kind == "COVER", F.col("quantity")).alias("target"),
+        )
+    )
+
+    def still_needed(rows: DataFrame) -> DataFrame:
+        return folds.summed("target")(rows.where((kind != "COVER") | (F.col("month_date") >= first_of_month(run.date))))
+
+    return run.brought_forward("shelf_facts", facts, still_needed, of="monthly_figures")
+
+
 def _presence_by_store(run: Run) -> DataFrame:
     """One row per cost centre, item and chain store, so that counting rows counts each store once."""
     kind = F.col("kind")
@@ -66,14 +88,14 @@ def _presence_by_store(run: Run) -> DataFrame:
         .select("party_id", "chain", "store_size", F.isnotnull("promoter").alias("has_promoter"))
     )
     return (
-        run.sources.figures("LISTING", "SELLOUT", "COVER")
-        .where(F.col("cost_center").isNotNull() & ((kind != "COVER") | run.month_slice("month_date")))
+        _shelf_facts(run)
+        .where((kind != "COVER") | run.month_slice("month_date"))
         .groupBy("cost_center", "item_code", "party_id")
         .agg(
-            any_row((kind == "LISTING") & F.col("is_active")).alias("is_listed"),
+            any_row(F.col("is_listed")).alias("is_listed"),
             any_row(kind == "SELLOUT").alias("sells"),
-            any_row((kind == "SELLOUT") & (F.col("display_stock") > 0)).alias("displays"),
-            F.sum(F.when(kind == "COVER", F.col("quantity"))).alias("target"),
+            any_row(F.col("displays")).alias("displays"),
+            F.sum("target").alias("target"),
         )
         .join(stores, "party_id")
         .withColumns(

@@ -2,16 +2,21 @@
 
 from __future__ import annotations
 
+import hashlib
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from millbook.operators.skipping import KeySet
+from millbook.sources.bindings import Sources
+from millbook.sources.summaries import Summary
 from millbook.sources.tables import PartitionedTable
 
 _FOLDER = "_keys"
+_AWAITED_FOLDER = "_awaited_keys"
 _MIN_BUCKETS = 32
 
 
@@ -34,12 +39,35 @@ class KeyIndex:
     def absent(self, rows: DataFrame) -> DataFrame:
         """The distinct non-null keys of ``rows`` that no partition holds. Only the keys of ``rows`` are shuffled."""
         keys = rows.select(self._column).dropna().distinct()
+        stored, buckets, _ = self._open(keys)
+        return keys.repartition(buckets, self._column).join(stored, self._column, "left_anti")
+
+    def awaited(self, rows: DataFrame, sources: Sources, name: str) -> DataFrame:
+        """``absent`` for ``rows`` that filter and project the source ``name``, in the same way in every run.
+
+        Only the keys that were absent last time and those of new files are looked up, in the parts of the index that
+        can hold them. So a key stays awaited until a load has really stored it. If a partition that was there last time
+        has been dropped or rewritten, all keys are looked up once more.
+        """
+        keys = rows.select(self._column).dropna()
+        stored, buckets, versions = self._open(keys)
+
+        def still_absent(candidates: DataFrame) -> DataFrame:
+            wanted = KeySet(candidates.distinct())
+            return wanted.keys.repartition(buckets, self._column).join(wanted.near(stored), self._column, "left_anti")
+
+        stages = _stages(versions)
+        summary = Summary(sources, name, (self._table.location / _AWAITED_FOLDER / self._column).path)
+        found = summary.bring_forward(keys, still_absent, stages[-1], lambda earlier: earlier in stages)
+        return still_absent(keys) if found is None else found
+
+    def _open(self, keys: DataFrame) -> tuple[DataFrame, int, list[str]]:
+        """The stored keys in the type of ``keys``, their number of buckets and the versions that they come from."""
         generation = self._generation()
         with self._registered(generation, keys.schema[0].dataType.simpleString()) as name:
             versions = self._catch_up(name, generation)
             stored = self._spark.table(name).where(F.col("version").isin(versions))
-        dealt = keys.repartition(_buckets(generation), self._column)
-        return dealt.join(stored.select(F.col("key").alias(self._column)), self._column, "left_anti")
+        return stored.select(F.col("key").alias(self._column)), _buckets(generation), versions
 
     def _generation(self) -> str:
         """The name of the folder to use: its serial number, its number of buckets and a random part."""
@@ -81,3 +109,12 @@ class KeyIndex:
 
 def _buckets(generation: str) -> int:
     return int(generation.split("-")[1])
+
+
+def _stages(versions: Sequence[str]) -> list[str]:
+    """A name for each state through which a table reaches ``versions`` by only adding later partitions."""
+    chain, stages = hashlib.blake2b(digest_size=16), ["000000"]
+    for count, version in enumerate(sorted(versions), 1):
+        chain.update(version.encode())
+        stages.append(f"{count:06d}-{chain.hexdigest()}")
+    return stages

@@ -1,36 +1,24 @@
 """Balances brought forward, so that a nightly run reads only the ledger's new files.
 
-The entries before a day are folded into one *opening entry* per account, item, warehouse and type. A *snapshot* keeps
-those, and the later entries as they are, for all files up to some modification time. The next run folds that snapshot
-together with the files that have arrived since. As it goes by files and not by dates, a late or backdated entry counts
-like any other.
+The entries before a day are folded into one *opening entry* per account, item, warehouse and type. A ``Summary`` carries
+those, and the later entries as they are, to the next run.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import logging
-import uuid
-from collections.abc import Sequence
-from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from millbook.functions.aggregates import totals
-from millbook.sources.bindings import Files, Sources
-from millbook.sources.storage import Location
+from millbook.sources.bindings import Sources
+from millbook.sources.summaries import Summary
 
-_log = logging.getLogger(__name__)
-
-_LEDGER = "ledger_entries"
 _BALANCE = ("trans_type", "account", "item_code", "warehouse")
 _MEASURES = ("quantity", "amount")
 # What else is kept of the entries that are not folded.
 _DETAILS = ("sub_type", "order_no")
-_MODIFIED = "_metadata.file_modification_time"
-# So many of the newest snapshots are tried before the ledger is read whole.
-_CANDIDATES = 8
 
 
 def unfolded(ledger: DataFrame) -> DataFrame:
@@ -55,84 +43,15 @@ def _kept_columns(entries: DataFrame) -> DataFrame:
     return entries.select(*_BALANCE, "first_posted_on", "posted_on", *_MEASURES, *_DETAILS)
 
 
-@dataclass(frozen=True, order=True)
-class _Snapshot:
-    """A folder of entries folded before ``day``. It counts once an empty file beside it is named by these fields."""
-
-    day: dt.date
-    #: The modification time of the newest file that it covers, in microseconds.
-    through: int
-    #: Of the paths, sizes and times of all files that it covers.
-    digest: int
-    folder: str
-
-    @classmethod
-    def named(cls, note: str) -> _Snapshot:
-        day, through, digest, folder = note.split(",")
-        return cls(dt.date.fromisoformat(day), int(through), int(digest), folder)
-
-    @property
-    def note(self) -> str:
-        return f"{self.day},{self.through},{self.digest},{self.folder}"
-
-
 class OpeningBalances:
-    """The snapshots of one ledger in ``folder``.
-
-    A snapshot is used only while all its files are still there with their size and time, and no older file has joined
-    them. Otherwise the ledger is read whole once more. Snapshots are never changed, so reports can share the folder,
-    also at the same time. Between runs it may be deleted.
-    """
+    """The balances of one ledger, kept in ``folder``. Reports can share it, and between runs it may be deleted."""
 
     def __init__(self, sources: Sources, folder: str):
-        self._sources, self._spark = sources, sources.spark
-        self._location = Location(sources.spark, folder)
+        self._sources = sources
+        self._summary = Summary(sources, "ledger_entries", folder)
 
     def ledger_from(self, day: dt.date) -> DataFrame:
         """The ledger, ``folded_before`` that day. It stays ``unfolded`` unless it is all the rows of some files."""
-        ledger, files = self._sources.ledger(), self._files()
-        if files is None:
-            return unfolded(ledger)
-        notes = (name for name in self._location.names() if "," in name)
-        candidates = sorted((one for one in map(_Snapshot.named, notes) if one.day <= day), reverse=True)
-        through, digest, base = _survey(files, candidates[:_CANDIDATES])
-        if base is None:
-            _log.info("no balances to bring forward to %s: reading the whole ledger", day)
-            entries = unfolded(ledger)
-        elif (base.day, base.digest) == (day, digest):
-            return self._read(base)
-        else:
-            arrived = ledger.where(F.col(_MODIFIED) > F.timestamp_micros(F.lit(base.through)))
-            entries = self._read(base).unionByName(_kept_columns(unfolded(arrived)))
-
-        snapshot = _Snapshot(day, through, digest, uuid.uuid4().hex)
-        folded_before(entries, day).hint("rebalance").write.parquet((self._location / snapshot.folder).path)
-        (self._location / snapshot.note).touch()
-        return self._read(snapshot)
-
-    def _read(self, snapshot: _Snapshot) -> DataFrame:
-        return self._spark.read.parquet((self._location / snapshot.folder).path)
-
-    def _files(self) -> DataFrame | None:
-        """When each file of the ledger was ``modified``, and its ``digest``. No file is opened."""
-        binding = self._sources.binding(_LEDGER)
-        if not isinstance(binding, Files) or self._sources.loaded_by is not None:
-            return None
-        files = self._spark.read.format("binaryFile").options(**binding.options).load(binding.path)
-        # A run keeps to the files that it first saw. A snapshot must not claim one that has arrived since.
-        if set(files.inputFiles()) != set(self._sources.ledger().inputFiles()):
-            return None
-        digest = F.xxhash64(F.lit(repr(binding)), "_metadata.file_path", "_metadata.file_size", _MODIFIED)
-        return files.select(F.unix_micros(_MODIFIED).alias("modified"), digest.alias("digest"))
-
-
-def _survey(files: DataFrame, candidates: Sequence[_Snapshot]) -> tuple[int, int, _Snapshot | None]:
-    """The newest time and the digest of all ``files``, and the first candidate whose own files are unchanged."""
-
-    def digest_of(covered: Column) -> Column:
-        return F.bit_xor(F.when(covered, F.col("digest")))
-
-    earlier = (digest_of(F.col("modified") <= one.through) for one in candidates)
-    found = files.agg(F.max("modified"), digest_of(F.lit(True)), *earlier).first()
-    through, digest, *digests = (value or 0 for value in found)
-    return through, digest, next((one for one, now in zip(candidates, digests) if one.digest == now), None)
+        entries = unfolded(self._sources.ledger())
+        folded = self._summary.bring_forward(_kept_columns(entries), lambda rows: folded_before(rows, day), str(day))
+        return entries if folded is None else folded
