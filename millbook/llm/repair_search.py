@@ -2,10 +2,14 @@
 
 A search node is a number of turns dealt with and what the repaired conversation expects next. A sequence of edits is
 written as its *audit*: Delete, Insert, Keep and Rerole by their initials.
+
+What the lower bounds leave open adds up along a conversation. So a long one is searched in *stretches*, the last first,
+and what is proved of each raises the bounds of the one before it (Russian doll search; Verfaillie et al., 1996).
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 # Faults of a turn.
@@ -25,31 +29,57 @@ _ROLES = {"u": "user", "a": "assistant"}
 class RepairSearch:
     """The search for a conversation given as one role initial and one fault per turn."""
 
-    def __init__(self, initials: str, faults: str):
-        self._initials, self._faults = initials, faults
+    def __init__(self, initials: str, faults: str, stretch: int = 64):
+        self._initials, self._faults, self._stretch = initials, faults, stretch
         self._bounds = self._suffix_bounds()
+        # Where the present stretch ends, unless it is the last, and the proved cost of going on from each state there.
+        self._border: int | None = None
+        self._beyond: dict[str, float] = {}
+        # By how much every such cost exceeds its bound.
+        self._surplus = 0
         #: How many nodes ``solve`` has branched from.
         self.expanded = 0
 
     def solve(self) -> tuple[int, str]:
-        """The least cost, and the alphabetically first audit that has it.
+        """The least cost, and the alphabetically first audit that has it. Neither depends on the stretches."""
+        self._border, self._surplus = None, 0
+        borders = range(self._stretch, len(self._faults), self._stretch)
+        ceiling, proved = self._dive(0, _START)[0] if borders else None, []
+        for border in reversed(borders):
+            # Whoever has no exchange yet has deleted all turns but one.
+            bounds, deletions = self._bounds[border], _DELETE * (border - 1)
+            states = [state for state in bounds if state in _ROLES or deletions + bounds[state] <= ceiling]
+            proved.append({state: self._search(border, state) for state in states})
+            self._border, self._beyond = border, {state: cost for state, (cost, _, _) in proved[-1].items()}
+            self._surplus = min(cost - bounds[state] for state, cost in self._beyond.items())
+
+        cost, audit, state = self._search(0, _START)
+        audits = [audit]
+        for best in reversed(proved):
+            _, audit, state = best[state]
+            audits.append(audit)
+        return cost, "".join(audits)
+
+    def _search(self, position: int, state: str) -> tuple[int, str, str]:
+        """The least cost from a node to the end, the first such audit as far as the border, and the state there.
 
         Branches are taken in alphabetical order. So whatever is reached later has a later audit, and is worth going on
         with only if it is strictly cheaper than what reached the same node, or the end, before it.
         """
-        incumbent = self._dive()
+        incumbent = self._dive(position, state)
         limit = incumbent[0]
         cheapest_at: dict[tuple[int, str], int] = {}
         audit: list[str] = []
-        stack = [("", 0, 0, _START, 0)]
+        stack = [("", 0, position, state, 0)]
         while stack:
             edit, cost, position, state, depth = stack.pop()
-            if cost + self._bounds[position][state] > limit or cost >= cheapest_at.get((position, state), limit + 1):
+            least = cost + self._bound(position, state)
+            if least > limit or cost >= cheapest_at.get((position, state), math.inf):
                 continue
             cheapest_at[position, state] = cost
             audit[depth:] = [edit]
-            if self._is_complete(position, state):
-                incumbent, limit = min(incumbent, (cost, "".join(audit))), cost - 1
+            if self._is_settled(position, state):
+                incumbent, limit = min(incumbent, (least, "".join(audit), state)), least - 1
                 continue
             self.expanded += 1
             for edit, price, *node in reversed(self._branches(position, state)):
@@ -65,8 +95,14 @@ class RepairSearch:
                 yield None if edit == "I" else position, None if edit == "K" else _ROLES[state]
             position += edit != "I"
 
-    def _is_complete(self, position: int, state: str) -> bool:
-        return position == len(self._faults) and state in _COMPLETE
+    def _is_settled(self, position: int, state: str) -> bool:
+        return position == self._border or (position == len(self._faults) and state in _COMPLETE)
+
+    def _bound(self, position: int, state: str) -> float:
+        """No edit lowers a suffix bound by more than its price, so the border's surplus holds all the way back."""
+        if position == self._border:
+            return self._beyond.get(state, math.inf)
+        return self._bounds[position][state] + self._surplus
 
     def _branches(self, position: int, state: str) -> list[tuple[str, int, int, str]]:
         """The possible edits in alphabetical order, each with its price and the position and state it leads to."""
@@ -108,12 +144,13 @@ class RepairSearch:
             bounds.append({_START: start, "s": assistant, "u": user, "a": assistant})
         return bounds[::-1]
 
-    def _dive(self) -> tuple[int, str]:
+    def _dive(self, position: int, state: str) -> tuple[int, str, str]:
         """A first incumbent: always the branch with the lowest bound, and of equal ones the last."""
-        cost, audit, position, state = 0, [], 0, _START
-        while not self._is_complete(position, state):
-            branches = reversed(self._branches(position, state))
-            edit, price, position, state = min(branches, key=lambda way: way[1] + self._bounds[way[2]][way[3]])
+        cost, audit = 0, []
+        while not self._is_settled(position, state):
+            # Two inserts in a row lead back to the same choice.
+            branches = [way for way in self._branches(position, state) if [*audit[-2:], way[0]] != ["I"] * 3]
+            edit, price, position, state = min(reversed(branches), key=lambda way: way[1] + self._bound(*way[2:]))
             cost += price
             audit.append(edit)
-        return cost, "".join(audit)
+        return cost + self._bound(position, state), "".join(audit), state

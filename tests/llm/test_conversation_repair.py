@@ -58,6 +58,34 @@ def test_the_bounds_keep_the_search_of_a_long_conversation_linear(initials):
     assert search.expanded < 5 * len(initials)
 
 
+def test_no_edit_lowers_a_bound_by_more_than_its_price():
+    for initials, faults in product(product("sua?", repeat=4), product("-tb", repeat=4)):
+        search = RepairSearch("".join(initials), "".join(faults))
+        for position, state in product(range(5), ["", *"sua"]):
+            least = min(price + search._bound(*node) for _, price, *node in search._branches(position, state))
+            assert search._bound(position, state) <= least, (initials, faults, position, state)
+
+
+@pytest.mark.parametrize("stretch", [1, 2, 5])
+def test_stretches_change_neither_cost_nor_audit(stretch):
+    rng = random.Random(stretch)
+    for size in [*range(16)] * 200:
+        initials = "".join(rng.choices("sua?", [rng.random() ** 2 for _ in range(4)], k=size))
+        faults = "".join(rng.choices("-tb", [rng.random() ** 2 for _ in range(3)], k=size))
+        assert RepairSearch(initials, faults, stretch).solve() == by_dynamic_programming(initials, faults)
+
+
+def test_a_long_conversation_with_a_third_speaker_takes_linear_work_too():
+    def work_per_turn(size):
+        rng = random.Random(7)
+        initials, faults = ("".join(rng.choices(choices, k=size)) for choices in ("sua??", "----ttb"))
+        search = RepairSearch(initials, faults)
+        search.solve()
+        return search.expanded / size
+
+    assert work_per_turn(10_000) < 1.5 * work_per_turn(1000) < 100
+
+
 def test_a_repair_worked_out_by_hand(spark):
     turns = [
         (0, "system", "Be brief."),
