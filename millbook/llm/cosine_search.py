@@ -38,6 +38,8 @@ class CosineSearch:
     cell_size: int = 512
     block_size: int = 1024
     seed: int = 0
+    #: About so many vectors of a large label, at most, are used to find its clusters.
+    sample_size: int = 2048
     _coders: dict[int, BinaryCoder] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def __post_init__(self) -> None:
@@ -82,6 +84,11 @@ class CosineSearch:
         forth = self._may_reach(records, others, dimension)
         return forth & (forth if others is records else self._may_reach(others, records, dimension)).T
 
+    @property
+    def reach(self) -> float:
+        """Half the distance of two unit vectors right at the threshold."""
+        return math.sqrt(self._squared_distance) / 2
+
     @property
     def _squared_distance(self) -> float:
         return 2 - 2 * self.threshold

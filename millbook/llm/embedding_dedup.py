@@ -1,11 +1,11 @@
 """Near-duplicate embeddings: binary codes rule out most pairs, and the others are recomputed exactly.
 
-Vectors of one label and dimension form a *pool*. Random hyperplanes through its centre cut a pool into *cells* of a
-steady mean size, in as many independent *tables* as the wanted recall takes, so the work per vector grows only slowly
-with the pool. A cell that is still too large is compared in *tiles* of two blocks each. Only the codes go to every
-table; a vector follows its code into those tiles in which the confidence bounds leave one of its pairs undecided. No
-pair leaves its tile: a tile returns one row per linked vector, with its number of links and a representative of what
-it reaches.
+Vectors of one label and dimension form a *pool*, or one for each *part* if they fall into clusters that lie well apart.
+Random hyperplanes through its centre cut a pool into *cells* of a steady mean size, in as many independent *tables* as
+the wanted recall takes, so the work per vector grows only slowly with the pool. A cell that is still too large is
+compared in *tiles* of two blocks each. Only the codes go to every table; a vector follows its code into those tiles in
+which the confidence bounds leave one of its pairs undecided. No pair leaves its tile: a tile returns one row per linked
+vector, with its number of links and a representative of what it reaches.
 """
 
 from __future__ import annotations
@@ -25,15 +25,19 @@ from millbook.llm.arrays import binary_slices, flat_bytes, use_small_batches
 from millbook.llm.components import connected_components, local_roots
 from millbook.llm.corpus import checkpoint
 from millbook.llm.cosine_search import NO_CELL, CosineSearch
+from millbook.llm.vector_clusters import fit_centres, within_reach
 from millbook.operators.joins import attach
 from millbook.operators.reshape import stack
 from millbook.sources.storage import broadcast_if_few
 
-_POOL = ["label", "dimension"]
+_LABEL = ["label", "dimension"]
+_POOL = [*_LABEL, "part"]
 _CELL = [*_POOL, "table", "cell"]
 _TILE = [*_CELL, "low", "high"]
 # Centres are summed in whole multiples of this, so that they don't depend on the order of the rows.
 _CENTRE_UNIT = 2.0**-16
+# Clusters are looked for in labels of more cells than this, and so many cells' vectors are assigned at a time.
+_CLUSTERED_CELLS = 16
 
 
 def embedding_groups(vectors: DataFrame, search: CosineSearch = CosineSearch()) -> DataFrame:
@@ -46,7 +50,8 @@ def embedding_groups(vectors: DataFrame, search: CosineSearch = CosineSearch())
     and no vectors give no rows.
 
     Equal vectors are reduced to one with a count. A mass of nearly equal ones is spread over tiles, but counting its
-    links still takes time in the square of its size.
+    links still takes time in the square of its size. A large label's clusters are fitted on about
+    ``search.sample_size`` of its vectors; all are then searched, and the fit decides only how much work that takes.
     """
     embedding = F.col("embedding")
     usable = (
@@ -56,9 +61,9 @@ def embedding_groups(vectors: DataFrame, search: CosineSearch = CosineSearch())
         & F.exists(embedding, lambda value: value != 0)
     ).eqNullSafe(True)
     rows = vectors.select("vec_id", "label", "embedding")
-    nodes = _encode_distinct(rows.where(usable), search)
+    nodes = _distinct(rows.where(usable))
 
-    found = checkpoint(_link_in_tiles(nodes, search))
+    found = checkpoint(_link_in_tiles(_encoded(_in_parts(nodes, search), search), search))
     links = found.groupBy("node").agg(F.sum("links").alias("links"))
     rooted = (
         nodes.join(links, "node", "left")
@@ -76,8 +81,61 @@ def embedding_groups(vectors: DataFrame, search: CosineSearch = CosineSearch())
     )
 
 
-def _encode_distinct(rows: DataFrame, search: CosineSearch) -> DataFrame:
-    """Each distinct vector as a ``node``, with its ``copies``, ``first_id``, ``code`` and ``cells``."""
+def _distinct(rows: DataFrame) -> DataFrame:
+    """Each distinct vector as a ``node``, with its ``copies``, ``first_id`` and ``dimension``."""
+    use_small_batches(rows.sparkSession)
+    distinct = rows.groupBy("label", "embedding").agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
+    # The checkpoint fixes the numbering. No result depends on it.
+    distinct = checkpoint(distinct.withColumn("node", F.monotonically_increasing_id()))
+    return distinct.withColumn("dimension", F.size("embedding"))
+
+
+def _in_parts(nodes: DataFrame, search: CosineSearch) -> DataFrame:
+    """Each node once for every ``part`` of its label that it joins, with its ``earlier_parts`` as bits."""
+
+    def assign(block: pa.Table, fitted: pa.Table) -> pa.Table:
+        joins = np.zeros((0, 1), bool)
+        if len(block):
+            joins = within_reach(_units(block["embedding"]), _matrix(fitted["centres"][0].values), search.reach)
+        row, part = np.nonzero(joins)
+        earlier = (joins @ (1 << np.arange(joins.shape[1])))[row] & ((1 << part) - 1)
+        block = block.drop_columns(["blocks", "block"]).take(row)
+        return block.append_column("part", pa.array(part)).append_column("earlier_parts", pa.array(earlier))
+
+    whole = nodes.withColumns(dict.fromkeys(["part", "earlier_parts"], F.lit(0).cast("long")))
+    clusters = checkpoint(_clustered_labels(nodes, search))
+    if clusters.isEmpty():
+        return whole
+    sized = attach(nodes, broadcast_if_few(clusters.select(*_LABEL, "blocks")), _LABEL).select(*nodes.columns, "blocks")
+    blocks = sized.where("blocks IS NOT NULL").withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
+    # The centres travel once per block, not once per vector.
+    centres = clusters.selectExpr("label AS of_label", "dimension AS of_dimension", "centres", "blocks")
+    centres = centres.withColumn("of_block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).drop("blocks")
+    paired = blocks.groupBy(*_LABEL, "block").cogroup(centres.groupBy("of_label", "of_dimension", "of_block"))
+    parts = stack([paired.applyInArrow(assign, whole.schema), sized.where("blocks IS NULL").drop("blocks")])
+    return checkpoint(parts.fillna(0, ["part", "earlier_parts"]))
+
+
+def _clustered_labels(nodes: DataFrame, search: CosineSearch) -> DataFrame:
+    """The large labels that have several ``centres``, and the number of ``blocks`` that their vectors fill."""
+
+    def fit(sample: pa.Table) -> pa.Table:
+        centres = fit_centres(_units(sample.sort_by("lot")["embedding"]), search.reach)
+        label = sample.select([*_LABEL, "blocks"])[:1].append_column("centres", pa.array([centres.tolist()]))
+        return label[: int(len(centres) > 1)]
+
+    sizes = nodes.groupBy(*_LABEL).agg(
+        F.ceil(F.count("*") / (_CLUSTERED_CELLS * search.cell_size)).alias("blocks"),
+        F.ceil(F.count("*") / search.sample_size).alias("stride"),
+    )
+    large = attach(nodes, broadcast_if_few(sizes.where("blocks > 1")), _LABEL, "inner")
+    sample = large.withColumn("lot", F.xxhash64("embedding")).where("pmod(lot, stride) = 0")
+    schema = sizes.select(*_LABEL, "blocks", F.lit(None).cast("array<array<double>>").alias("centres")).schema
+    return sample.select(*_LABEL, "blocks", "lot", "embedding").groupBy(*_LABEL).applyInArrow(fit, schema)
+
+
+def _encoded(nodes: DataFrame, search: CosineSearch) -> DataFrame:
+    """Add the ``code`` and the ``cells`` that each node has in its pool."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for (dimension, planes), part in _alike(batches, "dimension", "planes"):
@@ -87,13 +145,9 @@ def _encode_distinct(rows: DataFrame, search: CosineSearch) -> DataFrame:
             cells = pa.ListArray.from_arrays(*search.cells(units, centres, planes))
             yield part.drop_columns(["planes", "centre"]).append_column("code", codes).append_column("cells", cells)
 
-    use_small_batches(rows.sparkSession)
-    distinct = rows.groupBy("label", "embedding").agg(F.count("*").alias("copies"), F.min("vec_id").alias("first_id"))
-    # The checkpoint fixes the numbering. No result depends on it.
-    distinct = checkpoint(distinct.withColumn("node", F.monotonically_increasing_id()))
-    distinct = distinct.withColumn("dimension", F.size("embedding"))
-    pooled = attach(distinct, broadcast_if_few(_large_pools(distinct, search.cell_size)), _POOL).fillna(0, ["planes"])
-    schema = StructType(distinct.schema.fields[:]).add("code", "binary").add("cells", ArrayType(LongType()))
+    pooled = attach(nodes, broadcast_if_few(_large_pools(nodes, search.cell_size)), _POOL).fillna(0, ["planes"])
+    pooled = pooled.select(*nodes.columns, "planes", "centre")
+    schema = StructType(nodes.schema.fields[:]).add("code", "binary").add("cells", ArrayType(LongType()))
     return checkpoint(pooled.mapInArrow(encode, schema))
 
 
@@ -109,7 +163,7 @@ def _large_pools(vectors: DataFrame, cell_size: int) -> DataFrame:
             yield part.select(_POOL).take(starts).append_column("count", pa.array(counts)).append_column("sums", sums)
 
     schema = StructType(vectors.select(_POOL).schema.fields[:]).add("count", "long").add("sums", ArrayType(LongType()))
-    partial = vectors.select(*_POOL, "embedding", F.xxhash64("label").alias("pool")).mapInArrow(add_up, schema)
+    partial = vectors.select(*_POOL, "embedding", F.xxhash64("label", "part").alias("pool")).mapInArrow(add_up, schema)
     count = F.sum("count")
     return (
         partial.select(*_POOL, "count", F.posexplode("sums").alias("axis", "sum"))
@@ -143,7 +197,8 @@ def _link_in_tiles(nodes: DataFrame, search: CosineSearch) -> DataFrame:
     )
     places = tiled.drop("code").schema
     undecided = tiled.groupBy(*_TILE).applyInArrow(lambda tile: _undecided_rows(tile, search), places)
-    filled = attach(undecided, nodes.select("node", "copies", "embedding", "code", "cells"), "node", "inner")
+    details = nodes.select("node", "part", "earlier_parts", "copies", "embedding", "code", "cells")
+    filled = attach(undecided, details, ["node", "part"], "inner")
     tiles = filled.withColumn("earlier_cells", F.slice("cells", 1, F.col("table"))).drop("cells").groupBy(*_TILE)
     return tiles.applyInArrow(lambda tile: _link_tile(tile, search), "node long, links long, root long")
 
@@ -165,13 +220,16 @@ def _undecided_rows(tile: pa.Table, search: CosineSearch) -> pa.Table:
 
 
 def _link_tile(tile: pa.Table, search: CosineSearch) -> pa.Table:
-    nodes, copies = (tile[name].to_numpy() for name in ("node", "copies"))
+    nodes, copies, earlier_parts = (tile[name].to_numpy() for name in ("node", "copies", "earlier_parts"))
     vectors, norms = _scaled(tile["embedding"])
     low, high, undecided = _undecided_pairs(tile, search)
 
     first, second = np.nonzero(undecided)
     first, second = low[first], high[second]
-    # A pair counts only in the first table that gives it a common cell.
+    # A pair counts only in the first part that it shares, and there in the first table that gives it a common cell.
+    if earlier_parts.any():
+        new = earlier_parts[first] & earlier_parts[second] == 0
+        first, second = first[new], second[new]
     for cells in _matrix(tile["earlier_cells"]).T:
         new = (cells[first] != cells[second]) | (cells[first] == NO_CELL)
         first, second = first[new], second[new]

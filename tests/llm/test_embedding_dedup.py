@@ -3,9 +3,11 @@ import math
 import numpy as np
 import pytest
 
+from millbook.llm import embedding_dedup
 from millbook.llm.binary_codes import BinaryCoder
 from millbook.llm.cosine_search import NO_CELL, CosineSearch
 from millbook.llm.embedding_dedup import embedding_groups
+from millbook.llm.vector_clusters import fit_centres, within_reach
 from tests.llm.support import by_id, smallest_reachable, with_columns_named
 
 SCHEMA = "vec_id long, label int, embedding array<float>"
@@ -25,6 +27,12 @@ def off_centre(rng, count, mean_cosine, dimension=64):
     return unit(math.sqrt(mean_cosine / dimension) + math.sqrt(1 - mean_cosine) * noise)
 
 
+def clustered(rng, count, clusters, mean_cosine, dimension=64):
+    """Unrelated unit vectors that each lean one of a few ways."""
+    leanings = unit(rng.normal(size=(clusters, dimension)))[rng.integers(0, clusters, count)]
+    return unit(math.sqrt(mean_cosine) * leanings + math.sqrt(1 - mean_cosine) * unit(rng.normal(size=leanings.shape)))
+
+
 def partners_at(rng, vectors, cosine):
     others = rng.normal(size=vectors.shape)
     sideways = unit(others - (others * vectors).sum(axis=1, keepdims=True) * vectors)
@@ -110,6 +118,51 @@ def test_links_and_components_equal_brute_force(spark, search):
     assert_equal_to_brute_force(spark, vectors, labels, search)
 
 
+@pytest.mark.parametrize("clusters", [1, 5, 30])
+def test_each_cluster_gets_one_centre_and_hardly_a_vector_a_second_part(clusters):
+    vectors, reach = clustered(np.random.default_rng(30), 20_000, clusters, 0.8), CosineSearch().reach
+    centres = fit_centres(vectors[:2048], reach)
+    assert len(centres) == clusters and within_reach(vectors, centres, reach).sum() < 1.01 * len(vectors)
+
+
+@pytest.mark.parametrize("sample", [np.eye(3)[:1], np.eye(3)[[0] * 200], np.array([[1.0], [-1.0]])])
+def test_tiny_samples_and_equal_vectors_give_one_centre(sample):
+    assert len(fit_centres(sample, 0.1)) == 1
+
+
+@pytest.mark.parametrize("threshold", [0.98, 0.6])
+@pytest.mark.parametrize("dimension", [2, 3, 64])
+def test_pairs_at_the_threshold_share_a_part_wherever_the_centres_lie(dimension, threshold):
+    rng, reach = np.random.default_rng(31), CosineSearch(threshold).reach
+    vectors, centres = unit(rng.normal(size=(20_000, dimension))), rng.normal(size=(20, dimension))
+    own, other = (within_reach(side, centres, reach) for side in (vectors, partners_at(rng, vectors, threshold)))
+    assert (own & other).any(axis=1).all()
+
+
+def test_parts_spare_most_comparisons_within_tight_clusters():
+    def comparisons(pool):
+        offsets, cells = search.cells(pool, pool.mean(axis=0), math.ceil(math.log2(len(pool) / search.cell_size)))
+        tables = np.arange(len(cells)) - np.repeat(offsets[:-1], np.diff(offsets))
+        return (np.bincount((tables << 16 | cells)[cells != NO_CELL]) ** 2).sum()
+
+    vectors, search = clustered(np.random.default_rng(32), 200_000, 5, 0.8), CosineSearch()
+    parts = within_reach(vectors, fit_centres(vectors[: search.sample_size], search.reach), search.reach)
+    assert sum(comparisons(vectors[joins]) for joins in parts.T) < comparisons(vectors) / 3
+
+
+def test_links_across_and_within_parts_count_once(spark, monkeypatch):
+    parts, in_parts = [], embedding_dedup._in_parts
+    monkeypatch.setattr(embedding_dedup, "_in_parts", lambda *given: parts.append(in_parts(*given)) or parts[0])
+    rng = np.random.default_rng(33)
+    # Loose vectors between the clusters join several parts. The second label is too small to be looked at.
+    vectors = np.concatenate([clustered(rng, 1200, 4, 0.9, 8), unit(rng.normal(size=(150, 8)))])
+    vectors = np.concatenate([vectors, partners_at(rng, vectors, rng.uniform(0.975, 0.999, (1350, 1))), vectors[-50:]])
+    labels = (rng.random(len(vectors)) < 0.1).astype(int)
+    search = CosineSearch(cell_size=100, block_size=150, sample_size=1000)
+    assert_equal_to_brute_force(spark, vectors.astype(np.float32).astype(float), labels, search)
+    assert parts[0].where("earlier_parts > 0").count() > 20 and parts[0].where("label = 1 AND part > 0").isEmpty()
+
+
 def test_odd_vectors_repeated_rows_null_ids_and_clashing_columns(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2
     rows = [(i, 1, vector) for i, vector in enumerate(unusable)]
