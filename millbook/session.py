@@ -6,6 +6,8 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 # Results never depend on these, so the jobs also run in any other session.
 RECOMMENDED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
@@ -25,6 +27,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression makes wide reports slow to declare.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Python's working arrays are many times the size of the texts that it is handed at once.
+    _BATCH_BYTES: str(4 << 20),
     "spark.ui.enabled": "false",
 }
 
@@ -36,3 +40,9 @@ def create_session(master: str | None = None, settings: Mapping[str, str] | None
     """
     builder = SparkSession.builder.appName("millbook").config(map={**RECOMMENDED_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+def use_small_batches(spark: SparkSession) -> None:
+    """Give a session that was started elsewhere the recommended size of Arrow batches, unless it names its own."""
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, RECOMMENDED_SETTINGS[_BATCH_BYTES])
