@@ -43,6 +43,7 @@ class TokenLedger:
     folder. A batch that stopped before then is invisible and can simply be sent again. One writer at a time is assumed.
 
     Entries are sorted by id, so a commit reads only the row groups of earlier batches that its documents fall into.
+    It still opens a file of every batch since the last call of ``compact``.
     """
 
     def __init__(self, spark: SparkSession, path: str, row_group_bytes: int = 1 << 20):
@@ -69,8 +70,7 @@ class TokenLedger:
 
         name = f"{batch_id}-{uuid.uuid4().hex}"
         folder = (self._location / "batches" / name).path
-        entries = self._signed_entries(changes).repartitionByRange("doc_id")
-        self._layout.writer(self._layout.sorted(entries)).parquet(f"{folder}/entries")
+        self._write_entries(self._signed_entries(changes), folder)
         added = self._read([folder], "entries", _ENTRIES).drop("doc_id")
         _net(self.totals().unionByName(added), _GROUP).write.parquet(f"{folder}/totals")
         (self._location / "commits" / name).touch()
@@ -85,6 +85,26 @@ class TokenLedger:
         """Every signed entry. A document's entries add up to its present count."""
         return self._read(list(self._folders().values()), "entries", _ENTRIES)
 
+    def compact(self) -> None:
+        """Net the entries of all batches so far into ranges of ids, which later commits read in their place.
+
+        No result changes and nothing is deleted. Like a batch, it counts only once it has been written in full.
+        """
+        if len(folders := self._uncompacted()) > 1:
+            name = f"{max(self._folders())}-{uuid.uuid4().hex}"
+            netted = _net(self._read(folders, "entries", _ENTRIES), ["doc_id", *_GROUP])
+            self._write_entries(netted, (self._location / "batches" / name).path)
+            (self._location / "compactions" / name).touch()
+
+    def _uncompacted(self) -> list[str]:
+        """The fewest folders whose entries add up to all: the last compaction's, and those of the batches after it."""
+        through, folder = max(self._folders("compactions").items(), default=(-1, None))
+        later = [folder for batch, folder in self._folders().items() if batch > through]
+        return [folder, *later] if folder else later
+
+    def _write_entries(self, entries: DataFrame, folder: str) -> None:
+        self._layout.writer(self._layout.sorted(entries.repartitionByRange("doc_id"))).parquet(f"{folder}/entries")
+
     def _signed_entries(self, changes: DataFrame) -> DataFrame:
         """The changed documents' new counts less their entries so far. No other document's entry is shuffled."""
         key = F.struct("doc_id", "tokenizer").alias("key")
@@ -95,13 +115,14 @@ class TokenLedger:
         winner = F.max(F.struct(F.col("n_tokens").isNull(), "n_tokens", "source", "lang")).alias("winner")
         latest = named.groupBy(key).agg(winner).select("key.*", "winner.n_tokens", "winner.source", "winner.lang")
         present = latest.unionByName(changes.where("doc_id IS NULL")).where("n_tokens IS NOT NULL")
-        earlier = KeySet(named.select("doc_id", key)).matching(self.entries().select("*", key))
+        stored = self._read(self._uncompacted(), "entries", _ENTRIES)
+        earlier = KeySet(named.select("doc_id", key)).matching(stored.select("*", key))
         withdrawn = earlier.drop("key").withColumns({"n_docs": -F.col("n_docs"), "n_tokens": -F.col("n_tokens")})
         return _net(present.withColumn("n_docs", F.lit(1)).unionByName(withdrawn), ["doc_id", *_GROUP])
 
-    def _folders(self) -> dict[int, str]:
-        """The folder of each committed batch, in the order of their ids."""
-        commits = sorted((int(name.partition("-")[0]), name) for name in (self._location / "commits").names())
+    def _folders(self, notes: str = "commits") -> dict[int, str]:
+        """The folder of each committed batch, or of each compaction, in the order of their batch ids."""
+        commits = sorted((int(name.partition("-")[0]), name) for name in (self._location / notes).names())
         return {batch: f"{self._location.path}/batches/{name}" for batch, name in commits}
 
     def _read(self, folders: list[str], part: str, schema: str) -> DataFrame:
