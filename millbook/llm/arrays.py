@@ -6,20 +6,11 @@ from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import SparkSession
 
-_BATCH_BYTES = 4 << 20
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 # An odd multiplier with well mixed bits: 2^64 divided by the golden ratio.
 _BASE = 0x9E3779B97F4A7C15
 
 
-def use_small_batches(spark: SparkSession) -> None:
-    """Have Spark hand texts to Python a few megabytes at a time, unless the session names its own batch size."""
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
-
-
 def as_bytes(texts: pa.Array | pa.ChunkedArray) -> pa.LargeBinaryArray:
     """Texts as UTF-8 bytes, with null as empty."""
     values = texts.cast(pa.large_binary()).fill_null(b"")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import pickle
+import threading
 from collections.abc import Iterable
 from typing import TypeVar
 
@@ -19,6 +20,7 @@ Value = TypeVar("Value")
 WORD = r"[^\x20\x09-\x0D]+"
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_DECLARING = threading.Lock()
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -69,10 +71,15 @@ def share(spark: SparkSession, value: Value) -> Broadcast[Value]:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Materialize ``rows`` in the shared folder and have Spark free the shuffle files that led to them at once."""
     settings = rows.sparkSession.conf
-    before = settings.get(_SHUFFLE_CLEANUP)
-    settings.set(_SHUFFLE_CLEANUP, "true")
-    try:
-        # A DataFrame reads the setting when it is declared.
-        return materialize(rows.select("*"))
-    finally:
-        settings.set(_SHUFFLE_CLEANUP, before)
+    # A DataFrame reads the setting when it is declared, so the session has it only for that moment.
+    with _DECLARING:
+        before = settings.get(_SHUFFLE_CLEANUP, None)
+        settings.set(_SHUFFLE_CLEANUP, "true")
+        try:
+            rows = rows.select("*")
+        finally:
+            if before is None:
+                settings.unset(_SHUFFLE_CLEANUP)
+            else:
+                settings.set(_SHUFFLE_CLEANUP, before)
+    return materialize(rows)

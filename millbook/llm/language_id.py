@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
-from millbook.llm.arrays import WordMemo, offsets_of, use_small_batches
+from millbook.llm.arrays import WordMemo, offsets_of
 from millbook.llm.corpus import checkpoint, other_columns, share, words
 from millbook.llm.piece_lattice import Lattice, PieceTrie, long_word_likelihoods
 from millbook.llm.tokenizing import tokenizer_file
@@ -88,7 +88,6 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     names are replaced and all others are kept. Every row is treated on its own, nothing is shuffled, and no documents
     give no rows.
     """
-    use_small_batches(docs.sparkSession)
     rows = docs.select(other_columns(docs, ["lang_pred", "score"]), F.lit(None).cast(_STANDING).alias("standing"))
     for number, block in enumerate(model.blocks):
         rows = checkpoint(rows) if number else rows

@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from millbook.llm.arrays import use_small_batches
 from millbook.llm.corpus import checkpoint, other_columns
 from millbook.llm.tokenizing import TOKEN_ID, packed_token_ids
 
@@ -112,7 +111,6 @@ def pack_pieces(
             placed = {"sequence_id": pa.array(sequences, pa.int64()), "offset": pa.array(offsets, pa.int64())}
             yield pa.record_batch({"row": batch["row"], **placed})
 
-    use_small_batches(pieces.sparkSession)
     rows = checkpoint(pieces.select(other_columns(pieces, ["sequence_id", "offset"])))
     count = max(rows.count(), 1)
     streams = math.ceil(count / pieces_per_stream)

@@ -1,6 +1,7 @@
 """Each corpus operator applied to a whole table of a folder, with its production parameters.
 
-Long outputs are reduced to digests, which makes two runs easy to compare.
+Long outputs are reduced to digests, which makes two runs easy to compare. Unlike the operators, these are whole jobs:
+those that hand texts or vectors to Python see to a small batch size in their session.
 """
 
 from __future__ import annotations
@@ -26,6 +27,7 @@ from millbook.llm.simhash import simhash_groups
 from millbook.llm.streaming_bpe import decode_tokens, encode_texts
 from millbook.llm.substring_dedup import remove_repeated_windows
 from millbook.llm.suffix_dedup import remove_repeated_bytes
+from millbook.session import use_small_batches
 
 KEY_SETTING = "spark.millbook.pseudonym.secret"
 _TRIAL_KEY = "for trials only"
@@ -56,6 +58,7 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every vector's links and group among those of its label, at a cosine of 0.98 or more."""
+    use_small_batches(spark)
     return embedding_groups(read_table(spark, folder, "embeddings"), CosineSearch(threshold=0.98))
 
 
@@ -65,6 +68,7 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
     Passages of fifty to seventy words are often too short to be cut. ``n_repeated`` shows those too: it counts the
     bytes in repeated strings of 250.
     """
+    use_small_batches(spark)
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     cleaned = remove_repeated_bytes(docs, length=400, flag_length=250)
     flagged = F.aggregate("flagged_spans", F.lit(0).cast("long"), lambda sum_, span: sum_ + span["end"] - span["start"])
@@ -81,6 +85,7 @@ def repeated_bytes(spark: SparkSession, folder: str) -> DataFrame:
 
 def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's language, by a model that has not seen the quarter of them that is ``held_out``."""
+    use_small_batches(spark)
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     docs = read_table(spark, folder, "documents").withColumn("held_out", held_out)
     model = train_language_model(docs.where(~F.col("held_out")))
@@ -89,6 +94,7 @@ def predicted_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of tokens, with digests of its ids and of the text that they decode to."""
+    use_small_batches(spark)
     decoded = decode_tokens(encode_texts(read_table(spark, folder, "documents").select("doc_id", "text")))
     return decoded.select(
         "doc_id",
@@ -100,11 +106,13 @@ def bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def packing_plan(spark: SparkSession, folder: str) -> DataFrame:
     """The place of every piece of every document in sequences of 4096 tokens."""
+    use_small_batches(spark)
     return pack_pieces(with_checksums(cut_into_pieces(read_table(spark, folder, "documents"))))
 
 
 def simhash_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's fingerprint of three-word shingles, and its group at a distance of two bits or fewer."""
+    use_small_batches(spark)
     groups = simhash_groups(read_table(spark, folder, "documents"), shingle_words=3, max_distance=2)
     return groups.select("doc_id", F.format_string("%016x", "fingerprint").alias("fingerprint"), "component_id", "kept")
 

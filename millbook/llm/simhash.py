@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from millbook.llm.arrays import as_bytes, use_small_batches
+from millbook.llm.arrays import as_bytes
 from millbook.llm.components import connected_components
 from millbook.llm.corpus import checkpoint, join_keys, row_key
 from millbook.operators.joins import attach
@@ -31,7 +31,6 @@ def simhash_groups(docs: DataFrame, shingle_words: int = 3, max_distance: int =
     Every shingle counts, however long the text. Equal fingerprints are reduced to one before the search, so a mass of
     copies costs no more than one document.
     """
-    use_small_batches(docs.sparkSession)
 
     @F.arrow_udf("long")
     def fingerprints(texts: pa.Array) -> pa.Array:

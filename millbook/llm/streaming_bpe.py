@@ -10,7 +10,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from millbook.llm.arrays import flat_bytes, offsets_of, use_small_batches
+from millbook.llm.arrays import flat_bytes, offsets_of
 from millbook.llm.bpe_transducer import Merger, StreamDecoder, StreamEncoder, Vocabulary
 from millbook.llm.tokenizing import tokenizer_file
 from millbook.llm.word_splitting import character_kinds
@@ -25,7 +25,6 @@ def encode_texts(docs: DataFrame, tokenizer: str = DEFAULT_TOKENIZER, step: int
     doesn't change the result, so its memory is the same for any text. A null or empty text has no tokens. A column of
     the new name is replaced, all others are kept, and every row is treated on its own. No rows give no rows.
     """
-    use_small_batches(docs.sparkSession)
     vocabulary = _vocabulary(tokenizer)
     shared = docs.sparkSession.sparkContext.broadcast((vocabulary.ids, vocabulary.merges, character_kinds()))
     specials = vocabulary.specials
@@ -46,7 +45,6 @@ def decode_tokens(rows: DataFrame, tokenizer: str = DEFAULT_TOKENIZER, step: int
     Null and unknown ids are skipped, a null list is empty, and bytes that form no character become U+FFFD. A column of
     the new name is replaced, all others are kept, and every row is treated on its own. No rows give no rows.
     """
-    use_small_batches(rows.sparkSession)
     spellings = rows.sparkSession.sparkContext.broadcast(_vocabulary(tokenizer).spellings())
 
     @F.arrow_udf("string")

@@ -27,7 +27,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from millbook.functions.text import or_empty
-from millbook.llm.arrays import RollingHash, flat_bytes, ranges, use_small_batches
+from millbook.llm.arrays import RollingHash, flat_bytes, ranges
 from millbook.llm.corpus import checkpoint, other_columns
 from millbook.llm.suffix_array import permuted_common_prefixes, suffix_array
 from millbook.operators.joins import attach
@@ -65,7 +65,6 @@ def remove_repeated_bytes(
     lengths = sorted(set(outputs.values()))
     if lengths[0] < 2:
         raise ValueError("lengths must be at least 2")
-    use_small_batches(docs.sparkSession)
     key = F.unhex(F.md5(F.concat_ws(":", "doc_id", F.xxhash64("text"))))
     keyed = docs.select(other_columns(docs, [*outputs, "kept_bytes"]), key.alias("key"))
     data = or_empty("row.text").cast("binary")

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer, pre_tokenizers
 
 from millbook.functions import ColumnOrName
-from millbook.llm.arrays import WordMemo, binary_slices, flat_bytes, use_small_batches
+from millbook.llm.arrays import WordMemo, binary_slices, flat_bytes
 from millbook.llm.word_splitting import BYTE_SYMBOLS
 
 TOKEN_ID = np.dtype("<u4")
@@ -44,7 +44,6 @@ def packed_token_ids(spark: SparkSession, text: ColumnOrName, tokenizer: str) ->
     ``tokenizer`` is the JSON file of a tokenizer that starts a new token at the white space before every word and at
     punctuation after a letter, as byte-level and word-level BPE do. It is read on the submitting machine only.
     """
-    use_small_batches(spark)
     definition = spark.sparkContext.broadcast(tokenizer_file(tokenizer).read_text(encoding="utf-8"))
 
     @F.arrow_udf("binary")
