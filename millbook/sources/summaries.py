@@ -1,7 +1,7 @@
 """Summaries of a source that are carried from night to night, so that a run reads only the files that are new.
 
 A *snapshot* holds the summary of all files up to some modification time. The next run folds it together with the rows
-of the files that have arrived since. As it goes by files and not by dates, a late or backdated row counts like any other.
+of the files that have arrived since. As it goes by files and not by dates, late and backdated rows count as well.
 """
 
 from __future__ import annotations
