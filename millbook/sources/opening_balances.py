@@ -1,7 +1,7 @@
 """Balances brought forward, so that a nightly run reads only the ledger's new files.
 
-The entries before a day are folded into one *opening entry* per account, item, warehouse and type. A ``Summary`` carries
-those, and the later entries as they are, to the next run.
+The entries before a day are folded into one *opening entry* per account, item, warehouse and type. A ``Summary``
+carries those, and the later entries as they are, to the next run.
 """
 
 from __future__ import annotations
