@@ -22,6 +22,7 @@ _LEAST_FALL = 0.01
 _RIDGE = 1e-6
 # An estimate takes about a kilobyte.
 _BROADCAST_COHORTS = 50_000
+_COHORTS_PER_PARTITION = 10_000
 
 
 def fit_estimates(points: DataFrame, size: int, support: float = 0.5) -> DataFrame:
@@ -41,10 +42,13 @@ def fit_estimates(points: DataFrame, size: int, support: float = 0.5) -> DataFra
     )
     falling, settled = checkpoint(start), []
     falls = F.col("log_determinant") < F.col("previous") - _LEAST_FALL
-    hint = F.broadcast if falling.count() <= _BROADCAST_COHORTS else lambda rows: rows
+    n_cohorts = falling.count()
+    hint = F.broadcast if n_cohorts <= _BROADCAST_COHORTS else lambda rows: rows
+    partitions = max(math.ceil(n_cohorts / _COHORTS_PER_PARTITION), 1)
     while True:
         moments = _moments_of_nearest(points.join(hint(falling.drop("n")), "cohort"), size, support)
-        estimates = checkpoint(stack([_estimates_from(moments, size, support), *settled]))
+        # A union keeps the partitions of both sides, so each step would otherwise add its own to all later steps.
+        estimates = checkpoint(stack([_estimates_from(moments, size, support), *settled]).repartition(partitions))
         falling, settled = estimates.where(falls), [estimates.where(~falls)]
         if falling.isEmpty():
             return estimates.select("cohort", "n", "center", "covariance", "precision")
