Join only part loads to their costs in freight_audit

Symptom: freight_audit shuffled 94 MB for 0.01 GB of input.
Evidence: All truck lines were grouped and joined by consignment, with four key columns carried twice (10.2 and 12.0 MB), though only part loads can match.
Fix: Only part loads take that join, with each key once. Other lines go straight to their load's totals.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 601 -> 514 s, shuffle 0.99 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.22 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 1597 -> 1322 s, shuffle 6.33 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.29 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 377 -> 369 MB; with hot keys, at 1 GB of input CPU 637 -> 551 s, shuffle 1.02 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -14,6 +14,7 @@ from millbook.functions.numbers import exact_product, percent, ratio, rounded_ra
 from millbook.functions.text import decode, display_list
 from millbook.operators.joins import attach, latest_per_key
 from millbook.operators.ranges import asof_join, band_lookup
+from millbook.operators.reshape import stack
 from millbook.plans import Report, Run
 from millbook.sources import Sources
 
@@ -30,6 +31,11 @@ _CONSIGNMENT = [*_DROP, *_REPORTED, "charge_type", "province", "region", "is_urb
 _PART_LOAD = "ODD"
 
 
+def _is_part_load() -> Column:
+    """Never null, so its negation keeps the lines without a charge type."""
+    return F.col("charge_type").eqNullSafe(_PART_LOAD)
+
+
 def _charged_lines(run: Run) -> DataFrame:
     """All delivery lines, each with the cost centre that bears its freight."""
     reassigned = (
@@ -147,10 +153,12 @@ def truck_load(spark: SparkSession, source: str | Sources, **options) -> DataFra
 
 def build_freight_audit(run: Run) -> DataFrame:
     load, consignment = F.struct("trip_no", "delivery_no").alias("load"), F.struct(*_CONSIGNMENT).alias("consignment")
-    account, is_part_load = ["cost_center", "carrier_id", "charge_type"], F.col("charge_type") == _PART_LOAD
+    account, is_part_load = ["cost_center", "carrier_id", "charge_type"], _is_part_load()
+    lines = _truck_lines(run, _charged_lines(run))
+    # Only part loads have a tariff to share. All other lines go straight to their load's totals.
     pieces = (
-        _truck_lines(run, _charged_lines(run))
-        .groupBy(load, consignment, *account)
+        lines.where(is_part_load)
+        .groupBy("trip_no", consignment)
         .agg(
             *totals("volume_m3", "allocated_cost"),
             total(F.abs("volume_m3")).alias("own_m3"),
@@ -158,11 +166,12 @@ def build_freight_audit(run: Run) -> DataFrame:
         )
     )
     costs = costed_consignments(run).where(is_part_load).select(consignment, "cost", "absolute_m3", "lines")
+    part_loads = attach(pieces, costs, "consignment").select("*", "consignment.*")
     share = F.coalesce(ratio("own_m3", "absolute_m3"), ratio("own_lines", "lines"))
     is_priced = F.col("cost").isNotNull()
     return (
-        attach(pieces, costs, "consignment")
-        .groupBy("load", *account)
+        stack([part_loads, lines.where(~is_part_load)])
+        .groupBy(load, *account)
         .agg(
             *totals("volume_m3", "allocated_cost"),
             total("allocated_cost", is_priced).alias("priced_charge"),
