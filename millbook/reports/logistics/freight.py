Look up tariffs only for part loads in delivery_cost

Symptom: delivery_cost shuffled 76 MB for 0.01 GB of input.
Evidence: All 155,552 consignments were shuffled to their drop's volume and again to their tariff (11.2 and 10.4 MB), though only the 65,579 part loads use either.
Fix: Only part loads, and the drops that have one, enter the two joins. The other consignments are added afterwards.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 522 -> 442 s, shuffle 0.80 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.14 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 1302 -> 940 s, shuffle 4.81 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.83 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 419 -> 436 MB; with hot keys, at 1 GB of input CPU 507 -> 438 s, shuffle 0.81 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 206 -> 204 MB.

@@ -8,7 +8,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from millbook.functions.aggregates import TOTAL, reversed_id, total, totals
+from millbook.functions.aggregates import TOTAL, any_row, reversed_id, total, totals
 from millbook.functions.dates import display_date, month_start, up_to
 from millbook.functions.numbers import exact_product, percent, ratio, rounded_ratio
 from millbook.functions.text import decode, display_list
@@ -46,18 +46,27 @@ def _charged_lines(run: Run) -> DataFrame:
 
 
 def costed_consignments(run: Run) -> DataFrame:
-    """The run's consignments with their ``cost``, their number of ``lines`` and the sums of these."""
-    lines = _charged_lines(run)
+    """The run's consignments with their ``cost``, their number of ``lines`` and the sums of these.
+
+    Only part loads are priced by their drop's volume, so only they are joined to a ``drop_m3`` and a ``tariff``.
+    """
+    lines, is_part_load = _charged_lines(run), _is_part_load()
     batch = lines.where(run.day_slice("delivered_on"))
     consignments = batch.groupBy(*_CONSIGNMENT).agg(
         *(F.sum(name).alias(name) for name in ("volume_m3", "goods_value", "allocated_cost")),
         total(F.abs("volume_m3")).alias("absolute_m3"),
         F.count("*").alias("lines"),
     )
-    drop_volumes = run.history_of(batch, lines, *_DROP).groupBy(*_DROP).agg(F.sum("volume_m3").alias("drop_m3"))
+    drop_volumes = (
+        run.history_of(batch, lines, *_DROP)
+        .groupBy(*_DROP)
+        .agg(F.sum("volume_m3").alias("drop_m3"), any_row(is_part_load).alias("has_part_load"))
+        .where("has_part_load")
+        .drop("has_part_load")
+    )
     tariffs = run.sources.terms("TARIFF").withColumnsRenamed({"party_id": "carrier_id", "rate": "tariff"})
     priced = band_lookup(
-        attach(consignments, drop_volumes, _DROP),
+        attach(consignments.where(is_part_load), drop_volumes, _DROP),
         "drop_m3",
         run.history_of(batch, tariffs, "carrier_id", "province"),
         ("volume_from", "volume_to"),
@@ -72,7 +81,7 @@ def costed_consignments(run: Run) -> DataFrame:
     cost = F.when(charge_type == _PART_LOAD, exact_product(charged_m3, "tariff").cast("double") * factor).when(
         charge_type != "HOS", F.col("allocated_cost").cast("double")
     )
-    return priced.withColumn("cost", cost)
+    return stack([priced, consignments.where(~is_part_load)]).withColumn("cost", cost)
 
 
 def build_delivery_cost(run: Run) -> DataFrame:

@@ -33,6 +33,11 @@ def test_the_audit_shuffles_only_part_loads_by_consignment(few_part_loads):
     assert {count for columns, count in shuffles if "consignment" in columns} == {5}
 
 
+def test_only_part_loads_and_their_drops_are_shuffled_for_a_tariff(few_part_loads):
+    shuffles = shuffled_rows(freight.build_delivery_cost(few_part_loads))
+    assert {count for columns, count in shuffles if "drop_m3" in columns} == {5}
+
+
 def odd_lines():
     """Lines of each charge type with a null in each column in turn, and every third of them twice."""
     changes = [{}, {"volume_m3": -0.25}, {"trip_no": 2}, {"delivery_no": 2}, *({name: None} for name in LINE)]
