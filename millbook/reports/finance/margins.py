@@ -47,9 +47,10 @@ def cost_center_margin(spark: SparkSession, source: str | Sources, **options) ->
     every measure adds up to its source's total.
     """
     run = Run.of(spark, source, **options)
+    consignments = costed_consignments(run, sums=())
     measures = [
         _posted_measures(run),
-        costed_consignments(run).select(month_start("delivered_on"), "cost_center", F.col("cost").alias("freight")),
+        consignments.select(month_start("delivered_on"), "cost_center", F.col("cost").alias("freight")),
         storage_charges(run).select(month_start("month_date"), "cost_center", F.col("item_cost").alias("storage")),
     ]
     margin = (F.col("revenue") - F.col("goods_cost") - F.col("quality")) - F.col("freight") - F.col("storage")

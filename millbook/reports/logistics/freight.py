Compute the part loads of delivery_cost once

Symptom: delivery_cost grouped its lines and joined them to their drops twice.
Evidence: The tariff lookup reads its rows once for their volumes and once for the result. The first pass alone took two scans and four shuffles of 6.7 MB together.
Fix: The joined part loads are checkpointed before the lookup. Callers name the sums they use, so the checkpoint carries no others.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 522 -> 442 s, shuffle 0.80 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.14 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 235 -> 235 MB; at 6 GB of input CPU 1302 -> 940 s, shuffle 4.81 -> 2.51 GB, spill 0.00 -> 0.00 GB, read 0.80 -> 0.83 GB, longest task 11 -> 10 s, peak JVM execution memory of a task 419 -> 436 MB; with hot keys, at 1 GB of input CPU 507 -> 438 s, shuffle 0.81 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.13 -> 0.13 GB, longest task 8 -> 7 s, peak JVM execution memory of a task 206 -> 204 MB.

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,7 @@ from millbook.operators.ranges import asof_join, band_lookup
 from millbook.operators.reshape import stack
 from millbook.plans import Report, Run
 from millbook.sources import Sources
+from millbook.sources.storage import materialize
 
 # A part load under this many cubic metres pays its tariff once, not per cubic metre.
 _FLAT_RATE_VOLUME = Decimal("0.5")
@@ -28,6 +30,7 @@ _RURAL_FACTORS = {"MB": 1.4, "MT": 1.3, "MN": 1.3}
 _DROP = ["delivery_no", "party_id"]
 _REPORTED = ["delivered_on", "cost_center", "order_type", "carrier_id"]
 _CONSIGNMENT = [*_DROP, *_REPORTED, "charge_type", "province", "region", "is_urban"]
+_CONSIGNMENT_SUMS = ("goods_value", "allocated_cost", "absolute_m3", "lines")
 _PART_LOAD = "ODD"
 
 
@@ -45,8 +48,8 @@ def _charged_lines(run: Run) -> DataFrame:
     return run.sources.deliveries().withColumn("cost_center", F.coalesce(*reassigned, F.trim("cost_center")))
 
 
-def costed_consignments(run: Run) -> DataFrame:
-    """The run's consignments with their ``cost``, their number of ``lines`` and the sums of these.
+def costed_consignments(run: Run, sums: Sequence[str] = _CONSIGNMENT_SUMS) -> DataFrame:
+    """The run's consignments with their ``cost``, their ``volume_m3`` and the further ``sums`` over their lines.
 
     Only part loads are priced by their drop's volume, so only they are joined to a ``drop_m3`` and a ``tariff``.
     """
@@ -64,9 +67,12 @@ def costed_consignments(run: Run) -> DataFrame:
         .where("has_part_load")
         .drop("has_part_load")
     )
+    # The band lookup reads its rows twice, so they are computed once, with only the sums that the caller needs.
+    part_loads = consignments.where(is_part_load).select(*_CONSIGNMENT, "volume_m3", *sums)
+    part_loads = materialize(attach(part_loads, drop_volumes, _DROP))
     tariffs = run.sources.terms("TARIFF").withColumnsRenamed({"party_id": "carrier_id", "rate": "tariff"})
     priced = band_lookup(
-        attach(consignments.where(is_part_load), drop_volumes, _DROP),
+        part_loads,
         "drop_m3",
         run.history_of(batch, tariffs, "carrier_id", "province"),
         ("volume_from", "volume_to"),
@@ -77,16 +83,14 @@ def costed_consignments(run: Run) -> DataFrame:
 
     charged_m3 = F.when(F.col("drop_m3") < _FLAT_RATE_VOLUME, 1).otherwise(F.col("volume_m3"))
     factor = F.when(~F.col("is_urban"), decode("region", _RURAL_FACTORS, 1.0)).otherwise(1.0)
-    charge_type = F.col("charge_type")
-    cost = F.when(charge_type == _PART_LOAD, exact_product(charged_m3, "tariff").cast("double") * factor).when(
-        charge_type != "HOS", F.col("allocated_cost").cast("double")
-    )
-    return stack([priced, consignments.where(~is_part_load)]).withColumn("cost", cost)
+    priced = priced.withColumn("cost", exact_product(charged_m3, "tariff").cast("double") * factor)
+    allocated = F.when(F.col("charge_type") != "HOS", F.col("allocated_cost").cast("double"))
+    return stack([priced, consignments.where(~is_part_load).withColumn("cost", allocated)]).select(*priced.columns)
 
 
 def build_delivery_cost(run: Run) -> DataFrame:
     sums = (F.sum(name).cast(TOTAL).alias(name) for name in ("volume_m3", "goods_value"))
-    return costed_consignments(run).groupBy(*_REPORTED).agg(F.sum("cost").alias("cost"), *sums)
+    return costed_consignments(run, ["goods_value"]).groupBy(*_REPORTED).agg(F.sum("cost").alias("cost"), *sums)
 
 
 DELIVERY_COST = Report("delivery_cost", build_delivery_cost, key=tuple(_REPORTED))
@@ -174,7 +178,8 @@ def build_freight_audit(run: Run) -> DataFrame:
             F.count("*").alias("own_lines"),
         )
     )
-    costs = costed_consignments(run).where(is_part_load).select(consignment, "cost", "absolute_m3", "lines")
+    sizes = ["absolute_m3", "lines"]
+    costs = costed_consignments(run, sizes).where(is_part_load).select(consignment, "cost", *sizes)
     part_loads = attach(pieces, costs, "consignment").select("*", "consignment.*")
     share = F.coalesce(ratio("own_m3", "absolute_m3"), ratio("own_lines", "lines"))
     is_priced = F.col("cost").isNotNull()

@@ -4,7 +4,7 @@ import pytest
 
 from millbook import Run
 from millbook.reports.logistics import freight
-from tests.support import assert_same_table, run_sql, settings, shuffled_rows, sql_of
+from tests.support import assert_same_table, run_sql, settings, shuffled_rows, sql_of, work_done
 
 TARIFF = {"kind": "TARIFF", "party_id": 9, "province": "P", "volume_from": 0, "volume_to": 900, "rate": 100}
 LINE = {
@@ -38,6 +38,15 @@ def test_only_part_loads_and_their_drops_are_shuffled_for_a_tariff(few_part_load
     assert {count for columns, count in shuffles if "drop_m3" in columns} == {5}
 
 
+def test_the_tariff_lookup_does_not_group_the_lines_again(spark, extracts):
+    lines = [{**LINE, "delivery_no": n % 2, "charge_type": ("ODD", "NET")[n % 2]} for n in range(1000)]
+    run = Run.of(spark, extracts(delivery_lines=lines, dated_terms=[TARIFF]))
+    with work_done(spark) as work:
+        freight.build_delivery_cost(run).collect()
+    # One scan each for part loads, other consignments and drops.
+    assert work.rows_read // len(lines) == 3
+
+
 def odd_lines():
     """Lines of each charge type with a null in each column in turn, and every third of them twice."""
     changes = [{}, {"volume_m3": -0.25}, {"trip_no": 2}, {"delivery_no": 2}, *({name: None} for name in LINE)]
