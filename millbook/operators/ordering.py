Cut only busy items into slices in stock_running_balance

Symptom: stock_running_balance wrote 80 MB and read 105 MB of shuffle for 0.04 GB of input.
Evidence: Every movement was sampled (24.7 MB read again), range-partitioned (24.9 MB) and shuffled once more for its window (30.5 MB), though only a key too large for one task needs slices.
Fix: running_totals counts rows per hash bucket of the key and slices only the buckets that exceed half an average partition. All other keys take one plain window.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 489 -> 429 s, shuffle 0.84 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 503 -> 638 MB; at 6 GB of input CPU 1717 -> 1316 s, shuffle 5.09 -> 1.75 GB, spill 0.13 -> 0.05 GB, read 0.72 -> 0.72 GB, longest task 40 -> 39 s, peak JVM execution memory of a task 1443 -> 1342 MB; with hot keys, at 1 GB of input CPU 469 -> 426 s, shuffle 0.82 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 503 -> 436 MB.

@@ -1,4 +1,4 @@
-"""Row numbers and running totals that never put a whole table, or a whole key, in one task.
+"""Row numbers and running totals that never put a whole table, or all of a busy key, in one task.
 
 Rows are range-partitioned into consecutive slices of the wanted order. Each slice is processed on its own and then
 shifted by the totals of the slices before it. Range boundaries come from a sample, so the slices are written to shared
@@ -7,6 +7,7 @@ storage before they are read twice.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
@@ -15,13 +16,18 @@ from pyspark.sql import functions as F
 
 from millbook.functions import bigint_array
 from millbook.functions.aggregates import TOTAL
-from millbook.functions.numbers import add_up
+from millbook.functions.numbers import add_up, or_zero
 from millbook.operators.reshape import stack
-from millbook.sources.storage import materialize
+from millbook.sources.storage import materialize, materialize_measured
 
 # monotonically_increasing_id() holds the partition above this many bits, and the position in it below.
 _POSITION_BITS = 33
 
+# A key is busy if its rows would fill more than this much of an average shuffle partition.
+_BUSY_SHARE = 0.5
+# Keys are counted in hash buckets, so the count stays small however many keys there are.
+_BUCKETS_PER_PARTITION = 32
+
 
 def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
     """``rows`` sorted by ``order`` and numbered from 1, without gaps, in a leading column ``name``."""
@@ -42,8 +48,40 @@ def running_totals(
     """Add running totals of ``value`` within ``key``, along ``order``, which must leave no ties.
 
     ``balances`` maps each new column to further columns that it is kept separately for; none means the whole key.
+
+    Only busy keys, and the few that share a hash bucket with one, are cut into slices. Any other key fits into one
+    task, where a plain window takes a single shuffle.
     """
-    sliced = materialize(rows.repartitionByRange(key, *order).withColumn("_slice", F.spark_partition_id()))
+    rows, overall = materialize_measured(rows, count=F.count("*"))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    bucket, slice_rows = F.pmod(F.xxhash64(key), partitions * _BUCKETS_PER_PARTITION), overall["count"] / partitions
+    # Fewer than partitions / _BUSY_SHARE buckets can be this full.
+    crowded = dict(rows.groupBy(bucket).count().where(F.col("count") > _BUSY_SHARE * slice_rows).collect())
+    is_busy = bucket.isin(list(crowded))
+    quiet, busy = rows.where(~is_busy), rows.where(is_busy)
+
+    whole = _totals_of_whole_keys(quiet, value, key, order, balances)
+    if not crowded:
+        return whole
+    slices = busy.repartitionByRange(math.ceil(sum(crowded.values()) / slice_rows), key, *order)
+    return whole.unionByName(_totals_across_slices(slices, value, key, order, balances))
+
+
+def _totals_of_whole_keys(
+    rows: DataFrame, value: str, key: str, order: Sequence[str], balances: Mapping[str, Sequence[str]]
+) -> DataFrame:
+    def balance(within: Sequence[str]) -> Column:
+        window = Window.partitionBy(key, *within).orderBy(*order)
+        return or_zero(F.sum(value).over(window.rowsBetween(Window.unboundedPreceding, Window.currentRow))).cast(TOTAL)
+
+    return rows.withColumns({name: balance(within) for name, within in balances.items()})
+
+
+def _totals_across_slices(
+    rows: DataFrame, value: str, key: str, order: Sequence[str], balances: Mapping[str, Sequence[str]]
+) -> DataFrame:
+    """``rows`` must be range-partitioned by ``key`` and ``order``."""
+    sliced = materialize(rows.withColumn("_slice", F.spark_partition_id()))
 
     def earlier_slices(within: Sequence[str]) -> Column:
         window = Window.partitionBy(key, *within).orderBy("_slice").rangeBetween(Window.unboundedPreceding, -1)

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millbook.operators.ordering import number_rows, running_totals
-from tests.support import settings
+from tests.support import rows_of, settings, work_done
 
 
 @pytest.fixture(autouse=True)
@@ -45,3 +45,24 @@ def test_running_totals_carry_over_slices_of_a_hot_key(spark):
         expected[number] = (balances[item], balances[item, place])
     assert len(result) == len(moves)
     assert {row.id: (row.overall, row.in_place) for row in result} == expected
+
+
+def test_only_a_busy_key_is_shuffled_twice_and_no_task_holds_all_of_it(spark):
+    item = F.when(F.col("id") % 5 == 0, -1).otherwise(F.col("id") % 1000).alias("item")
+    rows = spark.range(20_000, numPartitions=2).select("id", item, F.lit(1).alias("units"))
+    with work_done(spark) as work:
+        totals = running_totals(rows, "units", "item", ["id"], {"so_far": []})
+        result = totals.withColumn("task", F.spark_partition_id()).collect()
+
+    assert work.rows_shuffled < 1.3 * len(result)
+    assert all(row.so_far == row.id // (5 if row.item == -1 else 1000) + 1 for row in result)
+    assert max(Counter(row.task for row in result).values()) < len(result) / 8
+
+
+@pytest.mark.parametrize("keys", [0, 1, 500], ids=["no rows", "a busy key", "no busy key"])
+def test_a_null_key_is_a_group_and_null_values_add_nothing(spark, keys):
+    items, steps = [item or None for item in range(keys)], [(None, None, 0), (1, 2, 2), (2, None, 2)]
+    moves = [(item, day, units) for item in items for day, units, _ in steps]
+    rows = spark.createDataFrame(moves, "item int, day int, units int")
+    totals = running_totals(rows, "units", "item", ["day"], {"so_far": []})
+    assert rows_of(totals) == [(item, *step) for item in items for step in steps]
