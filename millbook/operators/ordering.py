Drop copies in the window's shuffle in stock_running_balance

Symptom: stock_running_balance still shuffled every movement twice.
Evidence: Dropping repeated entries took a shuffle of its own (24.7 MB) before the one by item (23.5 MB), which brings copies together anyway.
Fix: running_totals takes the row id and has once_per_id drop copies in the window's shuffle and sort. Busy items, and so any mass of copies, are still reduced on the map side first.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 489 -> 429 s, shuffle 0.84 -> 0.29 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 16 -> 16 s, peak JVM execution memory of a task 503 -> 638 MB; at 6 GB of input CPU 1717 -> 1316 s, shuffle 5.09 -> 1.75 GB, spill 0.13 -> 0.05 GB, read 0.72 -> 0.72 GB, longest task 40 -> 39 s, peak JVM execution memory of a task 1443 -> 1342 MB; with hot keys, at 1 GB of input CPU 469 -> 426 s, shuffle 0.82 -> 0.36 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 503 -> 436 MB.

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from millbook.functions import bigint_array
 from millbook.functions.aggregates import TOTAL
 from millbook.functions.numbers import add_up, or_zero
-from millbook.operators.reshape import stack
+from millbook.operators.reshape import once_per_id, stack
 from millbook.sources.storage import materialize, materialize_measured
 
 # monotonically_increasing_id() holds the partition above this many bits, and the position in it below.
@@ -43,11 +43,17 @@ def number_rows(rows: DataFrame, order: Sequence[Column], name: str) -> DataFram
 
 
 def running_totals(
-    rows: DataFrame, value: str, key: str, order: Sequence[str], balances: Mapping[str, Sequence[str]]
+    rows: DataFrame,
+    value: str,
+    key: str,
+    order: Sequence[str],
+    balances: Mapping[str, Sequence[str]],
+    once_per: str | None = None,
 ) -> DataFrame:
     """Add running totals of ``value`` within ``key``, along ``order``, which must leave no ties.
 
     ``balances`` maps each new column to further columns that it is kept separately for; none means the whole key.
+    If rows may be repeated, name their id as ``once_per``: copies are then dropped, as in ``once_per_id``.
 
     Only busy keys, and the few that share a hash bucket with one, are cut into slices. Any other key fits into one
     task, where a plain window takes a single shuffle.
@@ -59,6 +65,10 @@ def running_totals(
     crowded = dict(rows.groupBy(bucket).count().where(F.col("count") > _BUSY_SHARE * slice_rows).collect())
     is_busy = bucket.isin(list(crowded))
     quiet, busy = rows.where(~is_busy), rows.where(is_busy)
+    if once_per:
+        # A mass of copies makes its key busy, so it is still reduced on the map side.
+        columns = [name for name in rows.columns if name != once_per]
+        quiet, busy = once_per_id(quiet, once_per, *columns, along=[key, *order]), once_per_id(busy, once_per, *columns)
 
     whole = _totals_of_whole_keys(quiet, value, key, order, balances)
     if not crowded:

@@ -94,9 +94,20 @@ def at_grains(rows: DataFrame, columns: Sequence[str], grains: Mapping[str, Sequ
     return rows.select("*", F.inline(F.array(*periods)))
 
 
-def once_per_id(rows: DataFrame, id_column: str, *columns: ColumnOrName) -> DataFrame:
-    """The id and ``columns`` with repeated rows dropped. Rows that share an id must be exact copies."""
-    return rows.select(id_column, *columns).distinct()
+def once_per_id(rows: DataFrame, id_column: str, *columns: ColumnOrName, along: Sequence[str] = ()) -> DataFrame:
+    """The id and ``columns`` with repeated rows dropped. Rows that share an id must be exact copies.
+
+    ``along`` may name the key and then the order of a window that follows. Copies are then dropped in that window's
+    shuffle and sort, and not on the map side, so no key may be hot, copies included.
+    """
+    rows = rows.select(id_column, *columns)
+    if not along:
+        return rows.distinct()
+    key, *order = dict.fromkeys([*along, *rows.columns])
+    window = Window.partitionBy(key).orderBy(*order)
+    # Copies share a rank, which is the row number of the first of them.
+    is_first = F.rank().over(window) == F.row_number().over(window)
+    return rows.withColumn("_is_first", is_first).where("_is_first").drop("_is_first")
 
 
 def repeat_rows(rows: DataFrame, times: str, number: str = "copy") -> DataFrame:

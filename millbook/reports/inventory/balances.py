@@ -18,7 +18,7 @@ from millbook.functions.numbers import (
 )
 from millbook.operators import folds
 from millbook.operators.ordering import running_totals
-from millbook.operators.reshape import merge_measures, once_per_id
+from millbook.operators.reshape import merge_measures
 from millbook.plans import Report, Run
 from millbook.reports import common
 from millbook.reports.common import ISSUE, PRODUCTION, PURCHASE, RECEIPT, RETURN, SALES
@@ -217,10 +217,9 @@ def inbound_outbound(spark: SparkSession, source: str | Sources, **options) -> D
 def stock_running_balance(spark: SparkSession, source: str | Sources, **options) -> DataFrame:
     """The stock card: the balance after every movement, per item and per item and warehouse. Repeats count once."""
     run = Run.of(spark, source, **options)
-    movements = once_per_id(
-        common.stock_movements(run).where(F.col("item_code").isNotNull() & F.col("posted_on").isNotNull()),
-        "entry_id", "item_code", "warehouse", "posted_on",
-        or_zero("quantity").alias("quantity"),
+    movements = (
+        common.stock_movements(run).where(F.col("item_code").isNotNull() & F.col("posted_on").isNotNull())
+        .select("entry_id", "item_code", "warehouse", "posted_on", or_zero("quantity").alias("quantity"))
     )
     balances = {"item_balance": [], "warehouse_balance": ["warehouse"]}
-    return running_totals(movements, "quantity", "item_code", ["posted_on", "entry_id"], balances)
+    return running_totals(movements, "quantity", "item_code", ["posted_on", "entry_id"], balances, once_per="entry_id")

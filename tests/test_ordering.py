@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from millbook.operators.ordering import number_rows, running_totals
+from millbook.reports.inventory.balances import stock_running_balance
 from tests.support import rows_of, settings, work_done
 
 
@@ -66,3 +67,28 @@ def test_a_null_key_is_a_group_and_null_values_add_nothing(spark, keys):
     rows = spark.createDataFrame(moves, "item int, day int, units int")
     totals = running_totals(rows, "units", "item", ["day"], {"so_far": []})
     assert rows_of(totals) == [(item, *step) for item in items for step in steps]
+
+
+def test_only_exact_copies_are_dropped_from_busy_and_other_keys(spark):
+    rng = random.Random(3)
+    items = ["hot"] * 100 + [None, *map(str, range(200))]
+    moves = [(n, rng.choice(items), rng.choice([None, "x"]), rng.choice([None, 1, 2])) for n in range(2000)]
+    same_ids = [(n, item, "y", None) for n, item, _, units in moves if units is None]
+    rows = spark.createDataFrame(moves + same_ids + moves[::2], "id int, item string, place string, units int")
+    result = running_totals(rows, "units", "item", ["id"], {"so_far": []}, once_per="id").collect()
+
+    balances, expected = Counter(), []
+    for number, item, place, units in sorted(moves + same_ids, key=lambda move: move[0]):
+        balances[item] += units or 0
+        expected.append((number, item, place, units, balances[item]))
+    assert Counter(map(tuple, result)) == Counter(expected)
+
+
+@pytest.mark.parametrize("copies", [0, 1, 3000])
+def test_a_stock_card_shuffles_a_movement_once_and_no_mass_of_copies(spark, extracts, copies):
+    entry = {"trans_type": "N", "account": "156", "posted_on": "2025-01-01", "quantity": 1}
+    entries = [{**entry, "entry_id": n, "item_code": n % 500} for n in range(5000)]
+    with work_done(spark) as work:
+        card = stock_running_balance(spark, extracts(ledger_entries=entries + entries[:1] * copies))
+        assert rows_of(card, "entry_id", "item_balance") == [(n, n // 500 + 1) for n in range(5000)]
+    assert work.rows_shuffled < 1.2 * len(entries)
