Spread only crowded tariffs over the grid in freight_audit

Symptom: freight_audit still shuffled 59 MB, and delivery_cost 45 MB, of which 12 MB each only prepared the tariff lookup.
Evidence: band_lookup copied every band into each grid cell it reaches: 93,600 tariffs became 158,327 rows, shuffled to be merged, counted and resolved, though no carrier and province was crowded.
Fix: Each key starts as one cell. Only a key with more than max_entries bands and values goes onto the grid, and is cut further as before, so a cell keeps its size limit.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 601 -> 514 s, shuffle 0.99 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.22 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 1597 -> 1322 s, shuffle 6.33 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.29 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 377 -> 369 MB; with hot keys, at 1 GB of input CPU 637 -> 551 s, shuffle 1.02 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -57,24 +57,32 @@ def _deal(entries: DataFrame, keys: Sequence[str], cell_of: Callable[[Column], C
     )
 
 
-def _split_crowded(entries: DataFrame, keys: Sequence[str], best: Callable, max_entries: int) -> DataFrame:
-    """Cut every cell with more than ``max_entries`` at the quantiles of its edges, and again until none is left."""
+def _split_crowded(
+    entries: DataFrame, keys: Sequence[str], cell_of: Callable[[Column], Column], best: Callable, max_entries: int
+) -> DataFrame:
+    """Cut every cell with more than ``max_entries``, and again until none is left.
+
+    Each key comes as one cell. Its first cut follows the grid ``cell_of``, and later ones the quantiles of its edges.
+    """
     cell, shares = [*keys, "_cell"], [part / _PARTS for part in range(1, _PARTS)]
 
     def part_of(edge: Column) -> Column:
         passed = F.filter(F.coalesce("_cuts", F.array()), lambda cut: cut <= edge.cast("double"))
         return F.col("_cell") * _PARTS + F.size(passed)
 
-    for _ in range(_MAX_CUTS):
+    for depth in range(1 + _MAX_CUTS):
         entries, overall = materialize_measured(entries, count=F.count("*"))
         if overall["count"] <= max_entries:
             break
         crowded = broadcast_if_few(entries.groupBy(*cell).count().where(F.col("count") > max_entries).select(*cell))
         if crowded.isEmpty():
             break
+        in_crowded = attach(entries, crowded, cell, "left_semi")
+        if depth == 0:
+            entries = attach(entries, crowded, cell, "left_anti").unionByName(_deal(in_crowded, keys, cell_of, best))
+            continue
         cuts = (
-            attach(entries, crowded, cell, "left_semi")
-            .select(*cell, F.explode(F.array("_start", "_end").cast("array<double>")).alias("_edge"))
+            in_crowded.select(*cell, F.explode(F.array("_start", "_end").cast("array<double>")).alias("_edge"))
             .groupBy(*cell)
             .agg(F.array_distinct(F.percentile_approx("_edge", shares, 20 * _PARTS)).alias("_cuts"))
         )
@@ -129,17 +137,18 @@ def band_lookup(
     """Add column ``result`` of the best band whose two inclusive ``edges`` hold ``value``; null if none does.
 
     Bands may overlap: the greatest in ``order`` wins, or the smallest. ``on`` names keys that must be equal too. Each
-    distinct value is resolved once. A busy key is spread over the cells of a grid, each ``cell_ratio`` times as wide as
-    the one before, and all bands that span a cell from end to end collapse into the best one. A cell that still
-    has more than ``max_entries`` bands and values is split.
+    distinct value is resolved once. Only a key with more than ``max_entries`` bands and values is spread over the cells
+    of a grid, each ``cell_ratio`` times as wide as the one before, where all bands that span a cell from end to end
+    collapse into the best one. A cell that still has that many is split.
     """
     keys, best, cell_of = key_list(on), F.max if greatest_wins else F.min, partial(_cell, cell_ratio=cell_ratio)
     offer = F.struct(F.struct(*order).alias("rank"), F.col(result).alias("result")).alias("_offer")
     offers = _entries(bands, keys, *edges, offer).dropna().where(F.col("_low") <= F.col("_high"))
     points = _entries(rows.select(*keys, value).dropna().distinct(), keys, value, value)
-    points = points.withColumn("_cell", cell_of(F.col("_low")))
-    entries = _deal(offers, keys, cell_of, best).unionByName(points, allowMissingColumns=True)
-    winners = _best_at_points(_split_crowded(entries, keys, best, max_entries), [*keys, "_cell"], best)
+    whole_key = F.lit(0).cast("bigint")
+    points = points.withColumn("_cell", whole_key)
+    entries = _deal(offers, keys, lambda _: whole_key, best).unionByName(points, allowMissingColumns=True)
+    winners = _best_at_points(_split_crowded(entries, keys, cell_of, best, max_entries), [*keys, "_cell"], best)
     winners = winners.select(*keys, F.col("_point").cast(rows.schema[value].dataType).alias(value), "_offer")
     return attach(rows, winners, [*keys, value]).withColumn(result, F.col("_offer.result")).drop("_offer")
 

@@ -62,6 +62,13 @@ def test_cells_are_cut_until_none_is_crowded(spark, resolved, shape):
     assert resolved[0].groupBy("carrier", "_cell").count().agg(F.max("count")).first()[0] <= 100
 
 
+def test_only_a_busy_keys_bands_are_repeated_over_the_grid(spark, resolved):
+    lows = np.arange(0, 600, 3)
+    assert_finds_the_best_bands(spark, lows, lows + 4, [0, 3, 4, 63, 255, 601, 602], max_entries=150)
+    cells = dict(resolved[0].groupBy("carrier").agg(F.count_distinct("_cell")).collect())
+    assert cells["quiet"] == 1 < cells["busy"]
+
+
 def day(number):
     return dt.date(2020, 1, 1) + dt.timedelta(number)
 

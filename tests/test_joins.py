@@ -99,7 +99,8 @@ def test_fallback_lookup_prefers_an_old_exact_entry_to_a_new_wildcard(spark):
 
 
 @pytest.mark.parametrize(("greatest_wins", "cell_ratio"), [(True, 4.0), (False, 1.1)])
-def test_band_lookup_equals_brute_force(spark, greatest_wins, cell_ratio):
+@pytest.mark.parametrize("options", [{}, {"max_entries": 15}], ids=["whole keys", "on the grid"])
+def test_band_lookup_equals_brute_force(spark, greatest_wins, cell_ratio, options):
     rng = random.Random(7)
     points = [None, -(2**62), -64, -15, -3, -1, 0, 1, 2, 3, 4, 15, 16, 63, 100, 255, 256, 10**9, 2**62]
     bands = [(rng.choice("abc"), rng.choice(points), rng.choice(points), rank) for rank in range(40)]
@@ -121,6 +122,7 @@ def test_band_lookup_equals_brute_force(spark, greatest_wins, cell_ratio):
         on="key",
         greatest_wins=greatest_wins,
         cell_ratio=cell_ratio,
+        **options,
     ).collect()
     assert sorted(map(tuple, found), key=repr) == sorted(((*probe, best(*probe)) for probe in probes), key=repr)
 
