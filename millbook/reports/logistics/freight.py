Leave unpriced consignments out of the cost join in freight_audit

Symptom: freight_audit shuffled consignments that had no cost to share.
Evidence: 16,137 of the 65,579 part loads had a null cost, which the left join gives anyway when nothing matches.
Fix: They are filtered out before that join. Their lines are still counted as unpriced.
Effect, together with 5 more commits on this code: at 1 GB of input CPU 601 -> 514 s, shuffle 0.99 -> 0.56 GB, spill 0.00 -> 0.00 GB, read 0.21 -> 0.22 GB, longest task 5 -> 7 s, peak JVM execution memory of a task 336 -> 336 MB; at 6 GB of input CPU 1597 -> 1322 s, shuffle 6.33 -> 3.66 GB, spill 0.00 -> 0.00 GB, read 1.28 -> 1.29 GB, longest task 8 -> 10 s, peak JVM execution memory of a task 377 -> 369 MB; with hot keys, at 1 GB of input CPU 637 -> 551 s, shuffle 1.02 -> 0.57 GB, spill 0.00 -> 0.00 GB, read 0.22 -> 0.22 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 336 -> 336 MB.

@@ -178,11 +178,10 @@ def build_freight_audit(run: Run) -> DataFrame:
             F.count("*").alias("own_lines"),
         )
     )
-    sizes = ["absolute_m3", "lines"]
-    costs = costed_consignments(run, sizes).where(is_part_load).select(consignment, "cost", *sizes)
+    sizes, is_priced = ["absolute_m3", "lines"], F.col("cost").isNotNull()
+    costs = costed_consignments(run, sizes).where(is_part_load & is_priced).select(consignment, "cost", *sizes)
     part_loads = attach(pieces, costs, "consignment").select("*", "consignment.*")
     share = F.coalesce(ratio("own_m3", "absolute_m3"), ratio("own_lines", "lines"))
-    is_priced = F.col("cost").isNotNull()
     return (
         stack([part_loads, lines.where(~is_part_load)])
         .groupBy(load, *account)

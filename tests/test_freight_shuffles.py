@@ -33,6 +33,13 @@ def test_the_audit_shuffles_only_part_loads_by_consignment(few_part_loads):
     assert {count for columns, count in shuffles if "consignment" in columns} == {5}
 
 
+def test_the_audit_does_not_shuffle_consignments_without_a_cost(spark, extracts):
+    lines = [{**LINE, "delivery_no": n, "province": province} for n, province in enumerate(["P", "P", "Q", None])]
+    run = Run.of(spark, extracts(delivery_lines=lines, dated_terms=[TARIFF]))
+    shuffles = shuffled_rows(freight.build_freight_audit(run))
+    assert [count for columns, count in shuffles if "consignment" in columns and "absolute_m3" in columns] == [2]
+
+
 def test_only_part_loads_and_their_drops_are_shuffled_for_a_tariff(few_part_loads):
     shuffles = shuffled_rows(freight.build_delivery_cost(few_part_loads))
     assert {count for columns, count in shuffles if "drop_m3" in columns} == {5}
